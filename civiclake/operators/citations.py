@@ -1,0 +1,103 @@
+"""Citations such as "legge n. 12/2004", found in free text and resolved to known acts."""
+
+import re
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civiclake import presets
+from civiclake.functions.dates import parse_date
+from civiclake.functions.expressions import ColumnOrName, bind, first_true, named, record, reusable
+from civiclake.functions.text import clean_lower
+from civiclake.operators.skew import latest_harvest, salted_lookup
+from civiclake.sources.storage import checkpoint
+
+CITATION = ("cited_type", "cited_number", "cited_year")
+
+
+@reusable
+def find_citations(text: ColumnOrName, act_types: Sequence[str] = presets.ACT_TYPES) -> Column:
+    """The type, number and year of every citation in a text, in order."""
+    types = "|".join(map(re.escape, sorted(act_types, key=len, reverse=True)))
+    pattern = rf"(?<![\p{{L}}\p{{N}}])({types}) n\. ?([0-9]+)/([0-9]{{4}})(?![\p{{L}}\p{{N}}])"
+
+    def matches(cleaned: Column) -> Column:
+        return F.when(cleaned.contains(" n."), F.regexp_extract_all(cleaned, F.lit(pattern), 0))
+
+    def parts(citation: Column) -> Column:
+        groups = enumerate(CITATION, start=1)
+        return record(**{name: F.regexp_extract(citation, pattern, at) for at, name in groups})
+
+    return F.transform(bind(clean_lower(text), matches), parts)
+
+
+def _citable_acts(acts: DataFrame) -> DataFrame:
+    """The `act_id` and `repeal_date` that each citation stands for; the smallest id wins a tie."""
+    described_by = dict(zip(CITATION, map(clean_lower, ("act_type", "act_number", "act_year"))))
+    described = acts.select("act_id", "retrieved_at", "repeal_date", *named(described_by))
+    return (
+        latest_harvest(described, "act_id")
+        .groupBy(*CITATION)
+        .agg(F.min(F.struct("act_id", "repeal_date")).alias("act"))
+        .select(*CITATION, "act.act_id", parse_date("act.repeal_date").alias("repeal_date"))
+    )
+
+
+def citations_between_acts(provisions: DataFrame, acts: DataFrame) -> DataFrame:
+    """How often each act's provisions mention each citation, and the act that it resolves to."""
+    found = provisions.select(
+        "provision_id",
+        "retrieved_at",
+        F.col("act_id").alias("citing_act_id"),
+        find_citations("provision_text").alias("citations"),
+    )
+    mentions = (
+        latest_harvest(found, "provision_id")
+        .where(F.col("citing_act_id").isNotNull())
+        .select("citing_act_id", F.inline("citations"))
+        .groupBy("citing_act_id", *CITATION)
+        .agg(F.count("*").alias("mention_count"))
+    )
+    resolved = salted_lookup(checkpoint(mentions), _citable_acts(acts), CITATION, ["citing_act_id"])
+    return resolved.select(
+        "citing_act_id", *CITATION, F.col("act_id").alias("cited_act_id"), "mention_count"
+    )
+
+
+def legal_bases(procedures: DataFrame, acts: DataFrame, day: date = presets.LAW_AS_OF) -> DataFrame:
+    """The acts that each procedure cites as its basis, and whether they still stand on a day."""
+    found = procedures.select(
+        "procedure_id",
+        "retrieved_at",
+        F.array_distinct(find_citations("legal_basis")).alias("citations"),
+    )
+    cited = latest_harvest(found, "procedure_id").select(
+        "procedure_id", F.inline_outer("citations")
+    )
+    citation = F.concat("cited_type", F.lit(" n. "), "cited_number", F.lit("/"), "cited_year")
+    states = {
+        "no_citation": citation.isNull(),
+        "unresolved": F.col("act_id").isNull(),
+        "repealed": F.col("repeal_date") <= day,
+    }
+    return salted_lookup(checkpoint(cited), _citable_acts(acts), CITATION, ["procedure_id"]).select(
+        "procedure_id",
+        citation.alias("citation"),
+        "act_id",
+        "repeal_date",
+        first_true(states, "not_repealed").alias("basis_state"),
+    )
+
+
+def citation_graph(provisions: DataFrame, acts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The acts as a table of `node`s, and the distinct links from a citing `source` to a `target`."""
+    nodes = checkpoint(acts.select(F.col("act_id").alias("node")).distinct())
+    links = (
+        citations_between_acts(provisions, acts)
+        .select(F.col("citing_act_id").alias("source"), F.col("cited_act_id").alias("target"))
+        .where(F.col("source") != F.col("target"))
+    )
+    known = salted_lookup(checkpoint(links), nodes.toDF("source"), ["source"], ["target"], "inner")
+    return nodes, checkpoint(known)

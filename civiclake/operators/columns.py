@@ -1,0 +1,53 @@
+"""Checks and changes of a table's columns."""
+
+from collections import Counter
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import record
+from civiclake.functions.text import normalize_column_name
+
+
+def present_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of `names` that the table has, in the order given."""
+    columns = set(rows.columns)
+    return [name for name in names if name in columns]
+
+
+def absent_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of `names` that the table lacks, in the order given."""
+    columns = set(rows.columns)
+    return [name for name in names if name not in columns]
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], dataset: str) -> DataFrame:
+    """Pass the table on, or fail with the names of the columns that it lacks."""
+    if absent := absent_columns(rows, names):
+        raise ValueError(f"{dataset} lacks required columns: {', '.join(absent)}")
+    return rows
+
+
+def with_optional_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add each absent column as null text."""
+    nulls = {name: F.lit(None).cast("string") for name in absent_columns(rows, names)}
+    return rows.withColumns(nulls) if nulls else rows
+
+
+def normalize_column_names(rows: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Give every column its plain name, then apply `renames`. Names that clash are an error."""
+    plain = map(normalize_column_name, rows.columns)
+    names = [(renames or {}).get(name, name) for name in plain]
+    if clashes := sorted(name for name, count in Counter(names).items() if count > 1):
+        raise ValueError(f"Several columns would be named: {', '.join(clashes)}")
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that must be computed only once per row.
+
+    Spark copies a projected expression into the filters and lambdas that use it, which would
+    parse a document again for each use. The output of a generator is never copied.
+    """
+    return rows.select("*", F.inline(F.array(record(**columns))))

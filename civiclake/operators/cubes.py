@@ -1,0 +1,214 @@
+"""Tables made from statistical cubes: catalogue, code lists, full grid and observations."""
+
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civiclake import presets
+from civiclake.functions.dates import whole_year
+from civiclake.functions.expressions import named, record
+from civiclake.operators.columns import with_costly_columns
+from civiclake.operators.skew import latest_per_key, shuffle_width
+from civiclake.sources import jsonstat
+
+RELEASE_ORDER = ("retrieved_at", "document_id")
+
+# The columns that describe a cell in all of its dimensions, in the document's order.
+ALL_DIMENSIONS = ("dimension_names", "codes", "labels")
+
+
+def catalog(documents: DataFrame) -> DataFrame:
+    """Each document's title, source, update time and size, or the error that makes it invalid."""
+    return jsonstat.inspect_documents(documents).drop("payload", "dimensions")
+
+
+def require_valid_documents(entries: DataFrame) -> None:
+    """Fail if the catalogue lists an invalid document, naming the first few."""
+    if invalid := entries.where(F.col("error").isNotNull()).orderBy("document_id").take(5):
+        examples = ", ".join(f"{row.document_id} ({row.error})" for row in invalid)
+        raise ValueError(f"Invalid cube documents, starting with {examples}")
+
+
+def valid_releases(entries: DataFrame) -> DataFrame:
+    """The dataset, retrieval time and id of each valid document in a catalogue."""
+    return entries.where(F.col("error").isNull()).select("dataset_code", *RELEASE_ORDER)
+
+
+def current_releases(entries: DataFrame) -> DataFrame:
+    """The newest valid release of each dataset in a catalogue."""
+    return latest_per_key(valid_releases(entries), ["dataset_code"], RELEASE_ORDER)
+
+
+def keep_current(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The documents or observations that belong to a current release of the catalogue."""
+    return rows.join(current_releases(entries).select("document_id"), "document_id", "left_semi")
+
+
+def code_lists(documents: DataFrame) -> DataFrame:
+    """One row per valid document, dimension and code, with the code's ordinal and label."""
+    return (
+        jsonstat.valid_cubes(documents)
+        .select("document_id", F.inline(F.arrays_zip("axes", "code_lists")))
+        .select("document_id", "axes", F.posexplode("code_lists").alias("ordinal", "category"))
+        .select(
+            "document_id",
+            F.col("axes.number").alias("dimension_number"),
+            "ordinal",
+            F.col("axes.name").alias("dimension_name"),
+            "category.*",
+        )
+    )
+
+
+def _codes_and_labels() -> list[Column]:
+    return named({"codes": "categories.code", "labels": "categories.label"})
+
+
+def full_grid(documents: DataFrame) -> DataFrame:
+    """One row per combination of codes, filled or not.
+
+    A sparse cube's grid can be far larger than its document, so the grid is cut into blocks of
+    positions, and the blocks are spread over the cluster before they are expanded.
+    """
+    size = F.lit(jsonstat.BLOCK_SIZE)
+    cubes = jsonstat.with_stored_cells(jsonstat.valid_cubes(documents), keep_empty=True)
+
+    def block_of(position: Column) -> Column:
+        return F.call_function("div", position, size)
+
+    # Cells are in position order, so each block's cells are one run. A run also stands for the
+    # empty blocks up to the next run.
+    cells = F.col("cells")
+    openings = F.array_compact(
+        F.transform(
+            cells,
+            lambda cell, index: F.when(
+                block_of(cell.position)
+                > F.coalesce(block_of(F.get(cells, index - 1).position), F.lit(0)),
+                record(block=block_of(cell.position), index=index),
+            ),
+        )
+    )
+    first = record(block=F.lit(0).cast("bigint"), index=F.lit(0))
+    end = record(block=block_of(F.col("cell_count") - 1) + 1, index=F.size(cells))
+    runs = F.zip_with(
+        F.concat(F.array(first), openings),
+        F.concat(openings, F.array(end)),
+        lambda run, after: record(
+            first_block=run.block,
+            last_block=after.block - 1,
+            stored=F.slice(cells, run.index + 1, after.index - run.index),
+        ),
+    )
+    cube_columns = ("document_id", "cell_count", "axes", "code_lists")
+    blocks = (
+        cubes.where(F.col("cell_count") > 0)
+        .select(*cube_columns, F.inline(runs))
+        .withColumn("block", F.explode(F.sequence("first_block", "last_block")))
+        .withColumn(
+            "stored",
+            F.when(F.col("block") == F.col("first_block"), F.col("stored")).otherwise(F.array()),
+        )
+        .repartition(shuffle_width(documents), "document_id", "block")
+    )
+
+    start = F.col("block") * size
+    positions = F.sequence(start, F.least(start + size, "cell_count") - 1)
+    empty_cells = F.transform(
+        F.array_except(positions, "stored.position"),
+        lambda position: record(
+            position=position, value=F.lit(None).cast("double"), status=F.lit(None).cast("string")
+        ),
+    )
+    filled = blocks.withColumns(
+        {"cells": F.concat("stored", empty_cells), "dimension_names": F.col("axes.name")}
+    )
+    return jsonstat.expand_cells(filled).select(
+        "document_id", "position", "dimension_names", *_codes_and_labels(), "value", "status"
+    )
+
+
+def _numeric_cells(documents: DataFrame, **per_cube: Column) -> DataFrame:
+    """The cells that hold a number, each with the `per_cube` columns of its document."""
+    cubes = with_costly_columns(jsonstat.valid_cubes(documents), **per_cube)
+    return jsonstat.expand_cells(jsonstat.split_into_blocks(jsonstat.with_stored_cells(cubes)))
+
+
+def observations(
+    documents: DataFrame,
+    dimensions: Sequence[str] = presets.CUBE_DIMENSIONS,
+    peers_along: str | None = None,
+) -> DataFrame:
+    """One row per numeric cell, with a code and a label column for each of `dimensions`.
+
+    Dimensions are found by their plain name; the last one counts if a document repeats a name.
+    With `peers_along`, cells of a document that differ only in that dimension share a `peer_group`.
+    """
+
+    def axis_named(name: Column) -> Column:
+        return F.try_element_at(F.filter("axes", lambda axis: axis.plain_name == name), F.lit(-1))
+
+    cells = _numeric_cells(
+        documents,
+        dimension_names=F.col("axes.name"),
+        chosen=F.transform(
+            F.lit(list(dimensions)).cast("array<string>"), lambda name: axis_named(name).number
+        ),
+        along=axis_named(F.lit(peers_along)).dropFields("name", "plain_name"),
+    )
+    shown = []
+    for index, name in enumerate(dimensions):
+        category = F.get("categories", F.col("chosen")[index])
+        shown += [category.code.alias(name), category.label.alias(f"{name}_label")]
+    position, along = F.col("position"), F.col("along")
+    offset = jsonstat.ordinal(along, position) * F.coalesce(along.stride, F.lit(0))
+    table = cells.select(
+        *("document_id", "position", "dataset_code", "retrieved_at", *shown, "value", "status"),
+        *("dimension_names", *_codes_and_labels()),
+        *([(position - offset).alias("peer_group")] if peers_along else []),
+    )
+    if clashes := sorted(name for name, count in Counter(table.columns).items() if count > 1):
+        raise ValueError(f"Dimensions would hide the columns: {', '.join(clashes)}")
+    return table
+
+
+def dimensions_in_use(documents: DataFrame, limit: int = 1000) -> list[str]:
+    """The plain names of all dimensions, to ask `observations` for a column pair for each."""
+    names = (
+        jsonstat.valid_cubes(documents)
+        .select(F.inline("axes"))
+        .where(F.col("plain_name") != "")
+        .groupBy("plain_name")
+        .agg(F.avg("number").alias("place"))
+        .orderBy("place", "plain_name")
+        .take(limit + 1)
+    )
+    if len(names) > limit:
+        raise ValueError(f"More than {limit} dimensions: use the codes and labels arrays instead")
+    return [row.plain_name for row in names]
+
+
+def slice_observations(
+    rows: DataFrame,
+    geographies: Sequence[str] = presets.COMPARED_GEOGRAPHIES,
+    first_year: int = presets.FIRST_ANALYSIS_YEAR,
+    last_year: int = presets.LAST_ANALYSIS_YEAR,
+) -> DataFrame:
+    """The observations of some geographies whose period, a year or part of one, is in range."""
+    year = whole_year(F.substring("time", 1, 4))
+    return rows.where(F.col("geo").isin(*geographies) & year.between(first_year, last_year))
+
+
+def keyed_cells(documents: DataFrame) -> DataFrame:
+    """The numeric cells, each with a `cell_key` that stays the same when dimensions move.
+
+    The other columns of `documents` pass through. A key can occur twice in one document.
+    """
+    cells = _numeric_cells(documents, plain_names=F.col("axes.plain_name"))
+    parts = F.zip_with(
+        "plain_names", "categories", lambda name, category: F.concat_ws("=", name, category.code)
+    )
+    keyed = cells.withColumn("cell_key", F.array_join(F.sort_array(parts), "|"))
+    return keyed.drop("plain_names", "categories", "cell_count")

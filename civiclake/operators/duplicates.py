@@ -1,0 +1,50 @@
+"""Registry rows that stand for the same body: repeats, clusters and nearly equal names."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import named
+from civiclake.functions.text import clean_code
+from civiclake.operators.graphs import connected_components
+from civiclake.operators.similarity import close_pairs
+from civiclake.operators.skew import mark_duplicates, with_group_aggregates
+from civiclake.sources.storage import checkpoint
+
+
+def mark_repeated_authorities(authorities: DataFrame) -> DataFrame:
+    """Mark the rows whose id, and those whose code, occurs more than once."""
+    rows = checkpoint(authorities.select("entry_id", "authority_id", "authority_code"))
+    by_id = mark_duplicates(rows, ["authority_id"], ["entry_id"], "duplicate_id")
+    return mark_duplicates(by_id, ["authority_code"], ["entry_id"], "duplicate_code")
+
+
+def cluster_authorities(authorities: DataFrame) -> DataFrame:
+    """Group the rows that are chained by a shared code, tax code or digital address.
+
+    Rows that share a value are linked to the first of them, not to each other, so a value that a
+    third of the registry carries still gives one link per row.
+    """
+    kinds = {
+        "code": F.lower("authority_code"),
+        "tax_code": F.regexp_replace(F.lower(clean_code("tax_code")), r"\A0+\z", ""),
+        "address": F.lower("digital_address"),
+    }
+    rows = checkpoint(authorities.select("entry_id", *named(kinds)))
+    values = rows.unpivot("entry_id", list(kinds), "kind", "value").where(F.col("value") != "")
+    links = with_group_aggregates(
+        values, ["kind", "value"], ["entry_id"], F.min, {"target": "entry_id"}
+    ).withColumnRenamed("entry_id", "source")
+    components = connected_components(links).withColumnRenamed("node", "entry_id")
+    clustered = rows.join(components, "entry_id", "left").select(
+        "entry_id", F.coalesce("component", "entry_id").alias("cluster_id")
+    )
+    return with_group_aggregates(
+        clustered, ["cluster_id"], ["entry_id"], F.sum, {"cluster_size": F.lit(1)}
+    )
+
+
+def similar_names(authorities: DataFrame, edits: int = 2) -> DataFrame:
+    """All pairs of canonical names in one municipality that differ by at most `edits` edits."""
+    name = "authority_name_standardized"
+    pairs = close_pairs(authorities.where(F.col(name) != ""), "municipality_code", name, edits)
+    return pairs.withColumnsRenamed({"text_a": "name_a", "text_b": "name_b"})

@@ -1,0 +1,179 @@
+"""Graph algorithms as repeated joins and aggregates.
+
+Nodes are a table with a `node` column, links a table of distinct `source` and `target` pairs. Loops
+checkpoint their state, so plans stay short and a lost executor costs one pass at most.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import record
+from civiclake.operators.skew import with_group_aggregates
+from civiclake.sources.storage import checkpoint, stage
+
+
+class Adjacency:
+    """Links grouped by source. A hub's targets are dealt into chunks that go to different tasks."""
+
+    def __init__(self, links: DataFrame, chunk_size: int = 10_000):
+        links = links.withColumnRenamed("source", "node")
+        degrees = links.groupBy("node").agg(F.count("*").alias("hub_degree"))
+        hubs = degrees.where(F.col("hub_degree") > chunk_size).withColumn(
+            "chunks", F.ceil(F.col("hub_degree") / chunk_size)
+        )
+        self._hubs = None if hubs.isEmpty() else stage(hubs)
+        if self._hubs is None:
+            chunked = links.withColumns({"chunk": F.lit(0), "hub_degree": F.lit(None)})
+        else:
+            chunk = F.coalesce(F.pmod(F.xxhash64("target"), "chunks"), F.lit(0))
+            chunked = links.join(self._hubs, "node", "left").withColumn("chunk", chunk)
+        self._chunks = stage(
+            chunked.groupBy("node", "chunk", "hub_degree")
+            .agg(F.collect_list("target").alias("targets"))
+            .withColumn("out_degree", F.coalesce("hub_degree", F.size("targets")))
+            .drop("hub_degree")
+        )
+
+    def follow(self, state: DataFrame) -> DataFrame:
+        """Copy each node's row to the nodes it links to, marked `sent`, and keep it at home too.
+
+        Copies carry the `out_degree` of the node that sent them.
+        """
+        if self._hubs is None:
+            joined = state.join(self._chunks, "node", "left")
+        else:
+            chunks = F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1)
+            joined = (
+                state.join(self._hubs, "node", "left")
+                .withColumn("chunk", F.explode(chunks))
+                .join(self._chunks, ["node", "chunk"], "left")
+            )
+        stops = F.concat(F.array("node"), F.coalesce("targets", F.array()))
+        carried = [*state.drop("node").columns, "out_degree"]
+        return (
+            joined.select(*carried, "chunk", F.posexplode(stops).alias("stop", "node"))
+            .where((F.col("stop") > 0) | (F.coalesce("chunk", F.lit(0)) == 0))
+            .select("node", *carried, (F.col("stop") > 0).alias("sent"))
+        )
+
+
+def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    for _ in range(times):
+        state = step(state)
+    return state
+
+
+def degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The `out_degree` and `in_degree` of every node."""
+    ends = links.unpivot([], ["source", "target"], "end", "node")
+    return (
+        nodes.unionByName(ends, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.count_if(F.col("end") == "source").alias("out_degree"),
+            F.count_if(F.col("end") == "target").alias("in_degree"),
+        )
+    )
+
+
+def page_rank(
+    nodes: DataFrame,
+    adjacency: Adjacency,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    steps_per_pass: int = 8,
+) -> DataFrame:
+    """Each node's PageRank `score`, within a relative error of `tolerance`.
+
+    A node without links shares its score among all nodes. That only rescales the solution of
+    weight = 1 + damping * received, so the weights are iterated and normalised once at the end.
+    The largest change of a weight in one step bounds the relative error of every weight.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
+    weight, sent = F.col("weight"), F.col("sent")
+    received = F.sum(F.when(sent, weight / F.col("out_degree")).otherwise(0.0))
+    updated = [
+        (1 + damping * received).alias("weight"),
+        F.max(F.when(~sent, weight)).alias("previous"),
+    ]
+    # Very large weights cannot settle closer than floating point allows.
+    change = F.abs(weight - F.col("previous")) - 1e-13 * weight
+
+    def step(state: DataFrame) -> DataFrame:
+        return adjacency.follow(state).groupBy("node").agg(*updated)
+
+    state = nodes.withColumn("weight", F.lit(1.0))
+    while True:
+        state = stage(_repeat(step, state, steps_per_pass))
+        largest_change, total = state.agg(F.max(change), F.sum(weight)).first()
+        if total is None or largest_change <= tolerance:
+            return state.select("node", (weight / (total or 1.0)).alias("score"))
+
+
+def shortest_depths(starts: DataFrame, adjacency: Adjacency, steps_per_pass: int = 5) -> DataFrame:
+    """The fewest links, as `depth`, from any start to each node that can be reached."""
+    nearest = F.min(F.col("depth") + F.col("sent").cast("int")).alias("depth")
+
+    def step(state: DataFrame) -> DataFrame:
+        return adjacency.follow(state).groupBy("node").agg(nearest)
+
+    reached = frontier = starts.select("node", F.lit(0).alias("depth"))
+    horizon = 0
+    while not frontier.isEmpty():
+        horizon += steps_per_pass
+        explored = reached.unionByName(_repeat(step, frontier, steps_per_pass))
+        reached = stage(explored.groupBy("node").agg(F.min("depth").alias("depth")))
+        frontier = reached.where(F.col("depth") == horizon)
+    return reached
+
+
+def estimate_reach(
+    nodes: DataFrame, links: DataFrame, steps: int, precision: int = 11
+) -> DataFrame:
+    """About how many nodes each node reaches in `steps` links, itself included, as `reach`.
+
+    Each node holds a HyperLogLog sketch of 2**precision registers and passes it to the nodes that
+    link to it (Boldi, Rosa and Vigna, "HyperANF", 2011). Paths are never listed.
+    """
+    backwards = Adjacency(links.select("target", "source").toDF("source", "target"))
+
+    def step(state: DataFrame) -> DataFrame:
+        return backwards.follow(state).groupBy("node").agg(F.hll_union_agg("seen").alias("seen"))
+
+    itself = nodes.groupBy("node").agg(F.hll_sketch_agg(F.xxhash64("node"), precision).alias("seen"))
+    return _repeat(step, itself, steps).select("node", F.hll_sketch_estimate("seen").alias("reach"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node of its `component`, for every linked `node` but that one.
+
+    Large-star and small-star steps alternate (Kiveris et al., "Connected components in MapReduce
+    and beyond", 2014). The number of passes grows with the logarithm of the longest chain, and the
+    number of edges never grows.
+    """
+    node, other, least = F.col("node"), F.col("other"), F.col("least")
+
+    def with_least_neighbour(pairs: DataFrame) -> DataFrame:
+        return with_group_aggregates(pairs, ["node"], ["other"], F.min, {"least": other})
+
+    def downward(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.where(node != other).select(F.greatest(node, other), F.least(node, other))
+        return stage(ordered.toDF("node", "other").distinct())
+
+    def both_ways(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.inline(F.array(F.struct(node, other), record(node=other, other=node))))
+
+    def are_stars(pairs: DataFrame) -> bool:
+        tangled = (F.count("*") > 1) & (F.min(other) < node)
+        return both_ways(pairs).groupBy(node).agg(tangled.alias("it")).where("it").isEmpty()
+
+    edges = downward(links.select("source", "target").toDF("node", "other"))
+    while not are_stars(edges):
+        larger = with_least_neighbour(both_ways(edges)).where(other > node)
+        lifted = checkpoint(larger.select(other, F.least(least, node)).toDF("node", "other"))
+        moved = F.when(other == least, node).otherwise(other)
+        edges = downward(with_least_neighbour(lifted).select(moved, least).toDF("node", "other"))
+    return edges.toDF("node", "component")

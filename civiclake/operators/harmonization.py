@@ -1,0 +1,105 @@
+"""One name for the many local wordings of a procedure.
+
+A name usually reads "action - subject (local detail)". Bodies vary the spelling, add details and,
+above all, reword the action: "Cessazione dell'attività" and "Chiusura" share no word. What they do
+share is how bodies classify them, so two wordings are one procedure if they have the same subject
+and their actions are mostly filed under the same type and life event. Wordings without such
+evidence are merged only with those that have the same content words.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import ColumnOrName, bind, record
+from civiclake.functions.text import clean_text, normalize_header
+from civiclake.operators.procedures import standardize_procedures
+from civiclake.operators.skew import latest_per_key, salted_lookup
+from civiclake.sources.storage import checkpoint
+
+# Italian articles, prepositions and conjunctions, without accents or apostrophes.
+STOP_WORDS = (
+    "il lo la i gli le l un uno una di d del dello della dei degli delle dell a ad al allo alla ai "
+    "agli alle all da dal dalla dall in nel nella nell con su sul sulla sull per e ed o"
+).split()
+
+_NAME = "procedure_name_standardized"
+_LOCAL_DETAIL = r"\([^()]*\)"
+_SEPARATOR = r" [-–—] |[:,;] "
+
+
+def content_words(text: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """A text's sorted words, without accents, stop words and anything in brackets."""
+    plain = bind(F.regexp_replace(text, _LOCAL_DETAIL, " "), normalize_header)
+    words = F.array_except(F.split(plain, "_"), F.lit(["", *stop_words]))
+    return F.array_join(F.sort_array(words), " ")
+
+
+def _elect(rows: DataFrame, key: str, choice: str) -> DataFrame:
+    """The `choice` with most procedures for each key, with its `votes` and `all_votes`."""
+    votes = rows.groupBy(key, choice).agg(F.sum("count").alias("votes"))
+    order = ["votes", -F.length(choice), choice]
+    return latest_per_key(votes, [key], order, all_votes=F.sum("votes"))
+
+
+def harmonize_names(raw: DataFrame) -> DataFrame:
+    """Map each canonical name to its group's most used one, with the territories each covers."""
+    procedures = standardize_procedures(
+        raw, _NAME, "procedure_name_original", "procedure_type", "life_event", "territorial_code"
+    )
+    parts = F.split(
+        F.regexp_replace(clean_text("procedure_name_original"), _LOCAL_DETAIL, ""), _SEPARATOR, 2
+    )
+    wordings = checkpoint(
+        procedures.where(F.col(_NAME) != "")
+        .withColumn("parts", parts)
+        .select(
+            _NAME,
+            "territorial_code",
+            content_words(_NAME).alias("words"),
+            content_words(F.get("parts", 0)).alias("action"),
+            content_words(F.get("parts", 1)).alias("subject"),
+            F.concat("procedure_type", F.lit("|"), "life_event").alias("filing"),
+        )
+        .groupBy(_NAME, "territorial_code", "words", "action", "subject", "filing")
+        .count()
+    )
+
+    separated = wordings.where((F.col("action") != "") & (F.col("subject") != ""))
+    filings = (
+        _elect(separated.dropna(subset="filing"), "action", "filing")
+        .where(2 * F.col("votes") > F.col("all_votes"))
+        .select("action", "filing")
+    )
+    readings = separated.groupBy("words", "action", "subject").agg(F.sum("count").alias("count"))
+    meanings = salted_lookup(checkpoint(readings), filings, ["action"], ["words"], "inner")
+    meanings = _elect(
+        meanings.withColumn("meaning", F.concat_ws("|", "filing", "subject")), "words", "meaning"
+    )
+    group = F.coalesce("meaning", F.nullif("words", F.lit("")), _NAME)
+    grouped = checkpoint(
+        salted_lookup(wordings, meanings, ["words"], [_NAME, "territorial_code"]).select(
+            group.alias("group"), _NAME, "territorial_code", "count"
+        )
+    )
+
+    territories = F.count_distinct("territorial_code")
+    names = checkpoint(
+        grouped.groupBy("group", _NAME).agg(
+            F.sum("count").alias("count"), territories.alias("territory_count")
+        )
+    )
+    groups = (
+        _elect(names, "group", _NAME)
+        .join(grouped.groupBy("group").agg(territories.alias("territories")), "group")
+        .select("group", record(name=_NAME, size="all_votes", reach="territories").alias("whole"))
+    )
+    return salted_lookup(names, groups, ["group"], [_NAME]).select(
+        _NAME,
+        F.col("whole.name").alias("harmonized_name"),
+        F.col("count").alias("procedure_count"),
+        "territory_count",
+        F.col("whole.size").alias("harmonized_procedure_count"),
+        F.col("whole.reach").alias("harmonized_territory_count"),
+    )

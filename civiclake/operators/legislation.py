@@ -1,0 +1,101 @@
+"""The law over time: dates of acts, the stock of rules, amendments and wordings in force."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civiclake import presets
+from civiclake.functions.dates import parse_date
+from civiclake.functions.expressions import named
+from civiclake.functions.numbers import safe_share
+from civiclake.functions.text import clean_lower, has_text
+from civiclake.operators.screening import ANY_FLAG, latest_flags
+from civiclake.operators.skew import latest_harvest, latest_per_key
+from civiclake.schemas import PLACE_COLUMNS
+
+ACT_DATES = ("publication_date", "effective_date", "repeal_date")
+
+
+def _parsed(*names: str) -> dict:
+    return {name: parse_date(name) for name in names}
+
+
+def act_dates(acts: DataFrame) -> DataFrame:
+    """The dates of each harvest of an act, and how many of them were stated but unreadable."""
+    dates = _parsed(*ACT_DATES)
+    unparsed = sum(
+        F.when(has_text(name) & day.isNull(), 1).otherwise(0) for name, day in dates.items()
+    )
+    return acts.select(
+        "act_id", "retrieved_at", *named(dates), unparsed.alias("unparsed_count")
+    ).distinct()
+
+
+def stock_by_year(
+    acts: DataFrame,
+    first_year: int = presets.FIRST_ANALYSIS_YEAR,
+    last_year: int = presets.LAST_ANALYSIS_YEAR,
+) -> DataFrame:
+    """Per type of act and year: the acts published, repealed, and in force at the year's end."""
+    latest = latest_harvest(acts.select("act_id", "retrieved_at", "act_type", *ACT_DATES), "act_id")
+    lifetimes = (
+        latest.withColumns({"act_type": clean_lower("act_type"), **_parsed(*ACT_DATES)})
+        .groupBy(
+            "act_type",
+            F.year("publication_date").alias("published"),
+            F.year(F.coalesce("effective_date", "publication_date")).alias("started"),
+            F.year("repeal_date").alias("repealed"),
+        )
+        .count()
+    )
+    year, repealed = F.col("analysis_year"), F.col("repealed")
+    states = {
+        "published_count": F.col("published") == year,
+        "repealed_count": repealed == year,
+        "in_force_count": (F.col("started") <= year) & (repealed.isNull() | (repealed > year)),
+    }
+    counts = {
+        name: F.sum(F.when(applies, F.col("count")).otherwise(0))
+        for name, applies in states.items()
+    }
+    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
+    return (
+        lifetimes.withColumn("analysis_year", years)
+        .groupBy("act_type", "analysis_year")
+        .agg(*named(counts))
+    )
+
+
+def amendments(provisions: DataFrame) -> DataFrame:
+    """How often each place in an act got a new wording, and the mean days between changes."""
+    wordings = provisions.select("provision_id", "retrieved_at", *PLACE_COLUMNS, "valid_from")
+    places = (
+        latest_harvest(wordings, "provision_id")
+        .withColumns(_parsed("valid_from"))
+        .dropna(subset=["act_id", "valid_from"])
+        .groupBy(*PLACE_COLUMNS)
+        .agg(
+            (F.count_distinct("valid_from") - 1).alias("amendment_count"),
+            F.min("valid_from").alias("first_valid_from"),
+            F.max("valid_from").alias("last_valid_from"),
+        )
+    )
+    days = F.datediff("last_valid_from", "first_valid_from")
+    return places.withColumn("mean_days_between", safe_share(days, "amendment_count"))
+
+
+def wordings_in_force(provisions: DataFrame, day: date = presets.LAW_AS_OF) -> DataFrame:
+    """The newest wording that applies at each place on a day, and how many apply there."""
+    shown = ["provision_id", *PLACE_COLUMNS, "valid_from", "valid_to"]
+    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") >= day)
+    applying = (
+        latest_flags(provisions, *PLACE_COLUMNS, "valid_from", "valid_to")
+        .withColumns(_parsed("valid_from", "valid_to"))
+        .where(F.col("act_id").isNotNull() & (F.col("valid_from") <= day) & still_valid)
+        .select(*shown, ANY_FLAG)
+    )
+    chosen = latest_per_key(
+        applying, PLACE_COLUMNS, ["valid_from", "provision_id"], applying_count=F.count("*")
+    )
+    return chosen.select(*shown, "applying_count", ANY_FLAG)

@@ -1,0 +1,152 @@
+"""Models learned from labelled rows: the type of a body, and whether a provision obliges.
+
+Both use MLlib with a bounded number of features, so their size does not grow with the data and
+scoring is a single pass without a shuffle.
+"""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import ColumnOrName, bind, first_true
+from civiclake.functions.numbers import safe_share
+from civiclake.functions.text import clean_lower
+from civiclake.operators.screening import ANY_FLAG, flag_provisions
+from civiclake.operators.sequences import Sequences
+from civiclake.operators.skew import latest_harvest, latest_per_key
+from civiclake.sources.storage import checkpoint, stage
+
+
+def holdout_split(label: str, hex_digest: ColumnOrName) -> Column:
+    """Hold out 3 in 16 labelled rows by their hash, so copies of a record stay on one side."""
+    held_out = F.substring(hex_digest, -1, 1).isin("0", "1", "2")
+    return first_true({"unlabelled": F.col(label).isNull(), "test": held_out}, "train")
+
+
+def words_and_pairs(text: ColumnOrName) -> Column:
+    """The distinct words of a text and its pairs of neighbouring words, with the start as a word."""
+
+    def terms(words: Column) -> Column:
+        before = F.array_prepend(words, "^")
+        pairs = F.zip_with(before, words, lambda left, right: F.concat(left, F.lit(" "), right))
+        return F.array_union(words, F.array_compact(pairs))
+
+    return bind(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}+"), 0), terms)
+
+
+def predict_types(
+    authorities: DataFrame, vocabulary_size: int = 4096, type_count: int = 256
+) -> DataFrame:
+    """Propose a type for every named body, by naive Bayes on the words of its name.
+
+    The model knows the most frequent terms and types; rarer ones are proper names and typing slips.
+    """
+    name = "authority_name_standardized"
+    rows = checkpoint(
+        authorities.where(F.col(name) != "").select(
+            "entry_id",
+            holdout_split("authority_type", "authority_id").alias("split"),
+            "authority_type",
+            words_and_pairs(name).alias("terms"),
+        )
+    )
+    train = rows.where("split = 'train'")
+    counts = train.groupBy("authority_type").count().orderBy(F.desc("count"), "authority_type")
+    types = [row.authority_type for row in counts.take(type_count)]
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=0.0005
+    )
+    terms = vectorizer.fit(train) if len(types) > 1 else None
+    if terms is None or not terms.vocabulary:
+        commonest = F.lit(types[0] if types else None).cast("string")
+        return rows.drop("terms").withColumn("predicted_type", commonest)
+
+    labels = StringIndexerModel.from_labels(types, "authority_type", "label")
+    model = NaiveBayes(smoothing=0.1).fit(labels.transform(terms.transform(train)))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
+    predicted = naming.transform(model.transform(terms.transform(rows)))
+    return predicted.select("entry_id", "split", "authority_type", "predicted_type")
+
+
+def type_accuracy(predictions: DataFrame) -> DataFrame:
+    """The accuracy on held-out rows, beside that of always answering the commonest type."""
+    actual = F.col("authority_type")
+    counts = predictions.where("split = 'train'").groupBy(actual).count()
+    commonest = counts.orderBy(F.desc("count"), actual).limit(1).select(actual).scalar()
+    hits = predictions.where("split = 'test'").select(
+        (actual == F.col("predicted_type")).alias("model"), (actual == commonest).alias("baseline")
+    )
+    return hits.agg(
+        F.count("*").alias("test_rows"),
+        safe_share(F.count_if("model"), F.count("*")).alias("accuracy"),
+        safe_share(F.count_if("baseline"), F.count("*")).alias("baseline_accuracy"),
+    )
+
+
+def final_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each reviewed provision's `label`: the last verdict that was not undecided."""
+    decided = reviews.select(
+        "provision_id", "reviewed_at", "review_id", F.col("imposes_obligation").alias("label")
+    ).dropna(subset="label")
+    latest = latest_per_key(decided, ["provision_id"], ["reviewed_at", "review_id"])
+    return latest.select("provision_id", "label")
+
+
+def score_provisions(
+    provisions: DataFrame, reviews: DataFrame, feature_count: int = 2**15
+) -> DataFrame:
+    """Score each provision's latest text by logistic regression on its words and word pairs.
+
+    The result also carries the screening flag, as a baseline to compare the score with.
+    """
+    split = holdout_split("label", F.sha2("provision_id", 256))
+    labels = stage(final_verdicts(reviews))
+    texts = provisions.select("provision_id", "retrieved_at", "provision_text")
+    terms = words_and_pairs(clean_lower("provision_text"))
+    labelled = texts.join(labels.where(split == "train"), "provision_id")
+    train = checkpoint(
+        latest_harvest(labelled, "provision_id").select(
+            terms.alias("terms"), F.col("label").cast("double")
+        )
+    )
+
+    positive_share = train.agg(F.avg("label")).first()[0]
+    if positive_share in (None, 0, 1):
+        scored = texts.withColumn("score", F.coalesce(F.lit(positive_share), F.lit(0.5)))
+    else:
+        hashing = HashingTF(
+            inputCol="terms", outputCol="features", numFeatures=feature_count, binary=True
+        )
+        model = Pipeline(stages=[hashing, LogisticRegression(regParam=0.5, maxIter=20)]).fit(train)
+        scored = model.transform(texts.withColumn("terms", terms)).withColumn(
+            "score", vector_to_array(F.col("probability"))[1]
+        )
+    scores = flag_provisions(scored).select("provision_id", "retrieved_at", "score", ANY_FLAG)
+    return (
+        latest_harvest(scores, "provision_id")
+        .join(labels, "provision_id", "left")
+        .select("provision_id", split.alias("split"), "label", "score", ANY_FLAG)
+    )
+
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """The exact area under the ROC curve on held-out rows, for the score and for the flag."""
+    rankings = ["score", ANY_FLAG]
+    levels = (
+        scored.where("split = 'test'")
+        .select("label", *(F.col(name).cast("double") for name in rankings))
+        .unpivot("label", rankings, "ranking", "level")
+        .groupBy("ranking", "level")
+        .agg(F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no"))
+    )
+    ranked = Sequences.of(levels, ["ranking"], ["level"]).with_columns(
+        running_sum={"no_upto": F.col("no")}
+    )
+    pairs_in_order = F.sum(F.col("yes") * (F.col("no_upto") - F.col("no") / 2))
+    return ranked.rows.groupBy("ranking").agg(
+        F.sum(F.col("yes") + F.col("no")).alias("test_rows"),
+        safe_share(pairs_in_order, F.sum("yes").cast("double") * F.sum("no")).alias("roc_area"),
+    )

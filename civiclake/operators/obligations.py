@@ -1,0 +1,108 @@
+"""Obligation records from flagged provisions: who must do what, by when and how often.
+
+The grammar is deliberately small and readable: a subject, a phrase of duty and the rest of the
+clause. Negated duties are exemptions and give no record.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civiclake import presets
+from civiclake.functions.expressions import first_true, named
+from civiclake.functions.identifiers import stable_id
+from civiclake.functions.text import clean_lower, whole_words
+from civiclake.operators.screening import ANY_FLAG, deadline_days, flag_provisions
+from civiclake.operators.skew import latest_harvest
+
+# Phrases that impose the action after them.
+DUTY_PHRASES = (
+    r"(?:è|sono) (?:tenut|obbligat)[oaie] ad?",
+    r"dev(?:e|ono)|dovr(?:à|anno)",
+    r"ha(?:nno)? l['’]obbligo di",
+)
+
+# Verbs that state a duty on their own, since laws command in the present indicative.
+DUTY_VERBS = (
+    r"(?:alleg|comunic|consegn|deposit|dichiar|invi|notific|pag|present|vers)a(?:no)?",
+    r"(?:corrispond|esibisc|trasmett)(?:e|ono)",
+)
+
+# Word beginnings that tell the kind of subject, in order of precedence.
+SUBJECT_TYPES = {
+    "professionista": "professionist|tecnic[oi]|legal[ei] incaricat|avvocat|notai|perit|progettist",
+    "impresa": "impres|societ|aziend|gestor|operator|esercent|esercizio|titolar|subentrant|dator",
+    "cittadino": "cittadin|richiedent|proprietari|interessat|resident|contribuent|utent",
+    "ente": (
+        "ent[ei]|amministrazion|autorit|minister|region|provinci|comun[ei]|giunta|consigli[oi]"
+        "|commission|comitat|consulta|osservatori|uffici|servizi|sportell"
+    ),
+}
+
+# Word beginnings that tell the kind of duty, in order of precedence.
+OBLIGATION_TYPES = {
+    "pagamento": "versa|paga|corrispond",
+    "domanda": "domand|istanz|richied|richiest",
+    "dichiarazione": "dichiar|attest|autocertific",
+    "rinnovo": "rinnov",
+    "comunicazione": "comunica|notifica|segnala|informa",
+    "trasmissione_documenti": "presenta|trasmett|invia|deposita|consegna|esibi|allega",
+    "registrazione": "iscriv|registr|annota",
+}
+
+_ARTICLE = r"(?:(?:il|lo|la|i|gli|le|chi) |l['’])"
+_DUTY = rf"(?:(?:{'|'.join(DUTY_PHRASES)}) |(?=(?:{'|'.join(DUTY_VERBS)}) ))"
+_SENTENCE_END = r"(?<!\b(?:art|artt|lett|co|[a-z]))[.;!?](?: |\z)"
+_NEXT_CLAUSE = rf",? e (?={_ARTICLE}[^,]{{1,60}}? {_DUTY})"
+# Captures the subject, a negation and the action.
+_CLAUSE = rf"\G(.+?) (non )?{_DUTY}(.+?)(?:{_NEXT_CLAUSE}|\z)"
+# What precedes the subject when it only begins after a long clause about something else.
+_EARLIER_CLAUSE = rf"\A.{{40,}}(?:,| e) (?={_ARTICLE})"
+_FREQUENCY = r"con cadenza \p{L}+|(?:annual|semestral|trimestral|mensil)mente"
+_SANCTION = r"(?<!senza |senza alcuna )(?:sanzion[ei]|decadenza)"
+
+
+def _classify(text: Column, beginnings: Mapping[str, str]) -> Column:
+    """The first kind with a keyword among the opening words, where a phrase has its head."""
+    head = F.substring_index(text, " ", 4)
+    matches = {kind: head.rlike(rf"(?<!\p{{L}})(?:{words})") for kind, words in beginnings.items()}
+    return first_true(matches, presets.OTHER)
+
+
+def obligations(provisions: DataFrame) -> DataFrame:
+    """One row per duty in the latest text of each flagged provision, in text order."""
+    sentences = F.split(clean_lower("provision_text"), _SENTENCE_END)
+    clauses = F.flatten(
+        F.transform(sentences, lambda text: F.regexp_extract_all(text, F.lit(_CLAUSE), 0))
+    )
+    duties = F.filter(clauses, lambda text: F.regexp_extract(text, _CLAUSE, 2) == "")
+    found = flag_provisions(provisions).select(
+        "provision_id", "retrieved_at", "act_id", F.when(F.col(ANY_FLAG), duties).alias("duties")
+    )
+
+    clause, subject, action = F.col("clause"), F.col("subject"), F.col("action")
+    parts = {
+        "obligation_number": F.col("place") + 1,
+        "subject": F.regexp_replace(F.regexp_extract(clause, _CLAUSE, 1), _EARLIER_CLAUSE, ""),
+        "action": F.regexp_extract(clause, _CLAUSE, 3),
+    }
+    columns = {
+        "obligation_id": stable_id("obligation", "provision_id", "obligation_number"),
+        "provision_id": "provision_id",
+        "obligation_number": "obligation_number",
+        "act_id": "act_id",
+        "subject_type": _classify(subject, SUBJECT_TYPES),
+        "obligation_type": _classify(action, OBLIGATION_TYPES),
+        "subject": subject,
+        "action": action,
+        "deadline_days": F.array_min(deadline_days(action)),
+        "frequency": F.nullif(F.regexp_extract(action, whole_words(_FREQUENCY), 0), F.lit("")),
+        "has_sanction": action.rlike(whole_words(_SANCTION)),
+    }
+    return (
+        latest_harvest(found, "provision_id")
+        .select("provision_id", "act_id", F.posexplode("duties").alias("place", "clause"))
+        .withColumns(parts)
+        .select(*named(columns))
+    )

@@ -1,0 +1,235 @@
+"""Administrative procedures: cleaning, links to the registry, and what they cost a business."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from civiclake import presets
+from civiclake.functions.expressions import first_true, named
+from civiclake.functions.numbers import (
+    non_negative,
+    parse_italian_number,
+    parse_number,
+    parse_yes_no,
+    safe_share,
+)
+from civiclake.functions.text import canonical_name, clean_code, clean_lower, has_text
+from civiclake.operators.sequences import exact_medians
+from civiclake.operators.skew import latest_harvest, salted_lookup
+from civiclake.operators.territories import keep_listed_regions, quality_flag
+from civiclake.sources.storage import checkpoint
+
+CLEAN_COLUMNS = (
+    "procedure_id",
+    "procedure_name_original",
+    "procedure_name_standardized",
+    "procedure_type",
+    "life_event",
+    "economic_sector",
+    "authority_name_standardized",
+    "authority_code",
+    "territorial_code",
+    "region_code",
+    "deadline_days",
+    "deadline_day_type",
+    "fee_amount",
+    "is_digital_submission",
+    "is_end_to_end",
+    "needs_presence",
+    "source_id",
+    "retrieved_at",
+)
+
+QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
+
+
+def fees_and_deadlines(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The fee and deadline of each harvest as numbers, telling a missing fee from an invalid one."""
+    states = {"ok": F.col("fee_amount").isNotNull(), "invalid": has_text("fee_eur")}
+    return (
+        raw.withColumn("fee_amount", parse_italian_number("fee_eur", strict))
+        .select(
+            "procedure_id",
+            "retrieved_at",
+            "fee_amount",
+            first_true(states, "missing").alias("fee_state"),
+            parse_number("statutory_deadline_days").alias("deadline_days"),
+        )
+        .distinct()
+    )
+
+
+def standardize_procedures(raw: DataFrame, *columns: str) -> DataFrame:
+    """The latest harvest of each procedure, cleaned.
+
+    Only `columns` are computed and shuffled. Without any, the result has all clean columns,
+    followed by the raw ones that they do not replace.
+    """
+    categories = ("procedure_type", "life_event", "economic_sector", "deadline_day_type")
+    cleaned = raw.withColumns(
+        {
+            "procedure_name_standardized": canonical_name("procedure_name_original"),
+            "authority_name_standardized": canonical_name("competent_authority"),
+            "authority_code": clean_code("authority_code"),
+            "territorial_code": clean_code("territorial_code"),
+            **{name: clean_lower(name) for name in categories},
+            "deadline_days": parse_number("statutory_deadline_days"),
+            "fee_amount": parse_italian_number("fee_eur"),
+            "is_digital_submission": parse_yes_no("digital_submission"),
+            "is_end_to_end": parse_yes_no("end_to_end_digital"),
+            "needs_presence": parse_yes_no("physical_presence_required"),
+        }
+    ).withColumn("region_code", F.substring("territorial_code", 1, 2))
+    wanted = ["procedure_id", *(columns or (*CLEAN_COLUMNS, *raw.columns)), "retrieved_at"]
+    return latest_harvest(cleaned.select(*dict.fromkeys(wanted)), "procedure_id")
+
+
+def _calendar_deadline() -> Column:
+    """Deadlines in working days are left out, since they cannot be compared with the others."""
+    in_calendar_days = F.col("deadline_day_type") == presets.CALENDAR_DAYS
+    return F.when(in_calendar_days, non_negative("deadline_days"))
+
+
+def link_to_authorities(raw: DataFrame, authorities: DataFrame) -> DataFrame:
+    """Find each procedure's body by code, else by name. Several candidates give no link."""
+
+    def clues(rows: DataFrame, owner: str) -> DataFrame:
+        kinds = {"code": "authority_code", "name": "authority_name_standardized"}
+        return rows.select(owner, *named(kinds)).unpivot(owner, list(kinds), "match_kind", "clue")
+
+    candidates = (
+        clues(authorities, "authority_id")
+        .where(F.col("clue") != "")
+        .distinct()
+        .groupBy("match_kind", "clue")
+        .agg(F.count("*").alias("candidate_count"), F.min("authority_id").alias("authority_id"))
+    )
+    procedures = standardize_procedures(raw, "authority_code", "authority_name_standardized")
+    asked = clues(checkpoint(procedures), "procedure_id")
+    # "code" sorts before "name", so the smallest match is the preferred one.
+    match = F.when(
+        F.col("candidate_count") > 0, F.struct("match_kind", "candidate_count", "authority_id")
+    )
+    best = F.col("best")
+    return (
+        salted_lookup(asked, candidates, ["match_kind", "clue"], ["procedure_id"])
+        .groupBy("procedure_id")
+        .agg(F.min(match).alias("best"))
+        .select(
+            "procedure_id",
+            F.coalesce(best.match_kind, F.lit("none")).alias("match_kind"),
+            F.coalesce(best.candidate_count, F.lit(0)).alias("candidate_count"),
+            F.when(best.candidate_count == 1, best.authority_id).alias("authority_id"),
+        )
+    )
+
+
+def digital_shares(raw: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region and type, the share that can be completed online, among those that say."""
+    return (
+        standardize_procedures(raw, "region_code", "procedure_type", "is_end_to_end")
+        .groupBy("region_code", "procedure_type")
+        .agg(
+            F.count("*").alias("procedure_count"),
+            F.count("is_end_to_end").alias("observation_count"),
+            F.count_if("is_end_to_end").alias("online_count"),
+        )
+        .join(regions, "region_code")
+        .select(
+            *("region_code", "procedure_type", "region_name"),
+            *("procedure_count", "observation_count"),
+            safe_share("online_count", "observation_count").alias("end_to_end_share"),
+            safe_share("observation_count", "procedure_count").alias("coverage_rate"),
+        )
+        .withColumn("quality_flag", quality_flag("observation_count", "coverage_rate"))
+    )
+
+
+def variation_between_regions(raw: DataFrame, regions: DataFrame) -> DataFrame:
+    """The exact median fee and deadline of each procedure name per region, and nationally."""
+    name = "procedure_name_standardized"
+    procedures = standardize_procedures(
+        raw, name, "region_code", "fee_amount", "deadline_days", "deadline_day_type"
+    )
+    measures = {"fee": non_negative("fee_amount"), "deadline": _calendar_deadline()}
+    tallies = procedures.where(F.col(name) != "").groupBy(name, "region_code", *named(measures))
+    tallies = checkpoint(keep_listed_regions(tallies.count(), regions))
+
+    # A null region stands for the whole country.
+    values = (
+        tallies.unpivot([name, "region_code", "count"], list(measures), "measure", "value")
+        .where(F.col("value").isNotNull())
+        .withColumn("region_code", F.explode(F.array("region_code", F.lit(None))))
+        .groupBy(name, "region_code", "measure", "value")
+        .agg(F.sum("count").alias("weight"))
+    )
+    medians = exact_medians(values, [name, "region_code", "measure"], "value", "weight")
+
+    def median_of(measure: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col("median")))
+
+    def national(median: str) -> Column:
+        of_country = F.when(F.col("region_code").isNull(), F.col(median))
+        return F.max(of_country).over(Window.partitionBy(name))
+
+    with_fee = F.when(F.col("fee").isNotNull(), F.col("count")).otherwise(0)
+    return (
+        tallies.unionByName(medians, allowMissingColumns=True)
+        .groupBy(name, "region_code")
+        .agg(
+            F.sum("count").alias("procedure_count"),
+            F.sum(with_fee).alias("fee_count"),
+            median_of("fee").alias("median_fee"),
+            median_of("deadline").alias("median_deadline_days"),
+        )
+        .select(
+            *(name, "region_code", "procedure_count", "fee_count", "median_fee"),
+            national("median_fee").alias("national_median_fee"),
+            safe_share("median_fee", national("median_fee")).alias("fee_ratio"),
+            "median_deadline_days",
+            national("median_deadline_days").alias("national_median_deadline_days"),
+        )
+        .where(F.col("region_code").isNotNull())
+    )
+
+
+def burden_by_life_event(raw: DataFrame) -> DataFrame:
+    """The procedures, bodies, fees and visits that a business event takes in a territory."""
+    keys = ("territorial_code", "life_event", "economic_sector")
+    costs = ("fee_amount", "deadline_days", "deadline_day_type", "needs_presence")
+    fee = non_negative("fee_amount")
+    return (
+        standardize_procedures(raw, *keys, "authority_code", *costs)
+        .dropna(subset=["territorial_code", "life_event"])
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("procedure_count"),
+            F.count_distinct("authority_code").alias("authority_count"),
+            F.sum(fee).alias("total_fee"),
+            F.count_if(fee.isNull()).alias("unknown_fee_count"),
+            F.max(_calendar_deadline()).alias("longest_deadline_days"),
+            F.count_if("needs_presence").alias("presence_count"),
+        )
+    )
+
+
+def quantiles_by_type(
+    raw: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 2000
+) -> DataFrame:
+    """Quantiles of fees and deadlines per type, each within 1/`accuracy` of its true rank.
+
+    The summaries are small and merge, so a dominant type does not load one task with its rows.
+    """
+    measures = ["fee_amount", "deadline_days"]
+    estimates = F.percentile_approx("value", list(quantiles.values()), accuracy)
+    return (
+        standardize_procedures(raw, "procedure_type", *measures)
+        .unpivot("procedure_type", measures, "measure", "value")
+        .where(F.col("value") >= 0)
+        .groupBy("procedure_type", "measure")
+        .agg(
+            F.count("*").alias("value_count"),
+            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+        )
+    )

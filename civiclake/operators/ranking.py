@@ -1,0 +1,41 @@
+"""Sorting, numbering and top-k selection."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import ColumnOrName
+from civiclake.operators.columns import present_columns
+
+
+def sort_nulls_last(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort ascending with nulls last, skipping keys that the table lacks."""
+    keys = present_columns(rows, keys)
+    return rows.orderBy(*map(F.asc_nulls_last, keys)) if keys else rows
+
+
+def number_rows(report: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add `position`, counted from 1. This uses one task, so `report` must be of bounded size."""
+    return report.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first `count` rows of a table of any size, with their `position`."""
+    return number_rows(rows.orderBy(*order).limit(count), order)
+
+
+def top_rows_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str
+) -> DataFrame:
+    """The first `count` rows of each group, numbered in column `name`.
+
+    Each input partition first picks its own best rows, so a large group never meets in one task.
+    `order` must not leave ties.
+    """
+
+    def best(candidates: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order))
+        return candidates.withColumn(name, place).where(F.col(name) <= count).drop(*within)
+
+    return best(best(rows.withColumn("_partition", F.spark_partition_id()), "_partition"))

@@ -1,0 +1,76 @@
+"""Standardisation of the registry of public bodies. Nothing here shuffles, drops or merges rows."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civiclake import presets, schemas
+from civiclake.functions.expressions import ColumnOrName, any_of, bind, first_true, reusable
+from civiclake.functions.identifiers import stable_id
+from civiclake.functions.text import canonical_name, clean_code, clean_lower, clean_text
+from civiclake.operators.columns import (
+    normalize_column_names,
+    require_columns,
+    with_optional_columns,
+)
+
+
+@reusable
+def territorial_level(
+    authority_type: ColumnOrName,
+    name: ColumnOrName,
+    keywords: Mapping[str, Sequence[str]] = presets.LEVEL_KEYWORDS,
+) -> Column:
+    """The first level with a keyword anywhere in the cleaned type and name."""
+
+    def classify(text: Column) -> Column:
+        matches = {level: any_of(map(text.contains, words)) for level, words in keywords.items()}
+        return first_true({presets.UNCLASSIFIED_LEVEL: text == "", **matches}, presets.OTHER)
+
+    return bind(F.lower(F.concat_ws(" ", authority_type, name)), classify)
+
+
+def digital_address(slots: Sequence[tuple[str, str]] = schemas.REGISTRY_MAIL_SLOTS) -> Column:
+    """The first certified ("pec") address among the address and kind columns, else the first."""
+    addresses = [clean_text(address) for address, _ in slots]
+    certified = [
+        F.when(clean_lower(kind).contains("pec"), address)
+        for address, (_, kind) in zip(addresses, slots)
+    ]
+    return F.coalesce(*certified, *addresses)
+
+
+@reusable
+def _cleaned_fields() -> dict[str, Column]:
+    return {
+        "authority_code": clean_code("codice_ipa"),
+        "authority_name_original": clean_text("denominazione_ente"),
+        "authority_name_standardized": canonical_name("denominazione_ente"),
+        "authority_type": clean_text("authority_type_original"),
+        "municipality_code": clean_code("codice_comune_istat", width=6),
+        "website": clean_text("sito_istituzionale"),
+        "digital_address": digital_address(),
+    }
+
+
+def standardize_registry(raw: DataFrame) -> DataFrame:
+    """Turn raw registry rows into authority rows: standard names, codes, level, contact and id.
+
+    Headers may be spelled in any way and optional fields may be absent. Columns that are not
+    registry fields pass through. Spark computes only the derived columns that are selected later.
+    """
+    fields = require_columns(
+        normalize_column_names(raw), schemas.REQUIRED_REGISTRY_FIELDS, "The registry"
+    )
+    fields = with_optional_columns(fields, [*schemas.REGISTRY_FIELDS, "retrieved_at"])
+    cleaned = _cleaned_fields()
+    copied = {old: new for old, new in presets.REGISTRY_COLUMN_NAMES.items() if new not in cleaned}
+    derived = {
+        "authority_id": stable_id("authority", "authority_code", "authority_name_standardized"),
+        "territorial_level": territorial_level("authority_type", "authority_name_original"),
+        "region_code": F.substring("municipality_code", 1, 2),
+        "province_code": F.substring("municipality_code", 1, 3),
+    }
+    standard = fields.withColumnsRenamed(copied).withColumns(cleaned).withColumns(derived)
+    return standard.drop(*schemas.REGISTRY_FIELDS)

@@ -1,0 +1,109 @@
+"""The registry over time: its current state, its version history and what an update changed."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import first_true, record
+from civiclake.operators.registry import standardize_registry
+from civiclake.operators.sequences import Sequences
+from civiclake.operators.skew import latest_per_key
+
+# What is kept of a body's record, besides its code.
+STATE_COLUMNS = (
+    "authority_id",
+    "authority_name_standardized",
+    "authority_type",
+    "territorial_level",
+    "municipality_code",
+    "region_code",
+    "website",
+    "digital_address",
+    "retrieved_at",
+)
+
+# A change in one of these fields opens a new version of a body.
+TRACKED_FIELDS = (
+    "authority_name_standardized",
+    "authority_type",
+    "municipality_code",
+    "website",
+    "digital_address",
+)
+
+# "entry" sorts before "update", so every update comes after the full download.
+RECORD_ORDER = ("origin", "retrieved_at", "record_id")
+
+
+def has_code() -> Column:
+    """Whether a record can be told from other bodies. Never null."""
+    return F.coalesce(F.col("authority_code") != "", F.lit(False))
+
+
+def registry_records(raw: DataFrame, origin: str) -> DataFrame:
+    """Clean rows of the full download (origin "entry") or of nightly updates ("update")."""
+    return standardize_registry(raw).select(
+        "authority_code",
+        F.lit(origin).alias("origin"),
+        F.col(f"{origin}_id").alias("record_id"),
+        *STATE_COLUMNS,
+    )
+
+
+def current_records(records: DataFrame) -> DataFrame:
+    """The last record of each code, whole. Repeats and the order of arrival change nothing."""
+    return latest_per_key(records.where(has_code()), ["authority_code"], RECORD_ORDER)
+
+
+def version_history(records: DataFrame) -> DataFrame:
+    """One row for each stretch of a body's records in which no tracked field changes."""
+    tracked = F.struct(*TRACKED_FIELDS)
+    distinct_records = (
+        records.where(has_code())
+        .select("authority_code", *RECORD_ORDER, *TRACKED_FIELDS)
+        .distinct()
+    )
+    versions = (
+        Sequences.of(distinct_records, ["authority_code"], RECORD_ORDER)
+        .with_columns(previous={"before": tracked})
+        .where(~tracked.eqNullSafe(F.col("before")))
+        .with_columns(
+            running_sum={"version_number": F.lit(1)}, following={"next": F.struct("retrieved_at")}
+        )
+    )
+    return versions.rows.select(
+        "authority_code",
+        F.col("version_number").cast("int"),
+        *TRACKED_FIELDS,
+        F.col("retrieved_at").alias("valid_from"),
+        F.col("next.retrieved_at").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
+    )
+
+
+def field_changes(records: DataFrame) -> DataFrame:
+    """One row per body and tracked field that the updates left different from the full download."""
+    tracked, order = F.struct(*TRACKED_FIELDS), F.struct(*RECORD_ORDER)
+    states = (
+        records.where(has_code())
+        .groupBy("authority_code")
+        .agg(
+            F.max_by(tracked, F.when(F.col("origin") == "entry", order)).alias("before"),
+            F.max_by(tracked, order).alias("after"),
+        )
+    )
+    fields = [
+        record(field=F.lit(name), old_value=f"before.{name}", new_value=f"after.{name}")
+        for name in TRACKED_FIELDS
+    ]
+    kinds = {
+        "new_authority": F.col("before").isNull(),
+        "filled": F.col("old_value").isNull(),
+        "cleared": F.col("new_value").isNull(),
+    }
+    return (
+        states.where(~F.col("before").eqNullSafe(F.col("after")))
+        .select("authority_code", "before", F.inline(F.array(*fields)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .withColumn("change_kind", first_true(kinds, "changed"))
+        .drop("before")
+    )

@@ -1,0 +1,117 @@
+"""International comparisons and trends, computed on the indicator rows of statistical cubes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from civiclake import presets
+from civiclake.functions.dates import whole_year
+from civiclake.functions.expressions import record
+from civiclake.sources.storage import checkpoint
+
+SERIES_COLUMNS = (
+    "document_id",
+    "position",
+    "indicator_code",
+    "indicator_name",
+    "breakdown_code",
+    "unit_code",
+    "unit",
+    "territorial_code",
+    "territorial_name",
+    "reference_period",
+    "value",
+)
+
+
+def comparable_series(
+    indicators: DataFrame,
+    headline: str = presets.HEADLINE_INDICATOR,
+    totals: Sequence[str] = presets.TOTAL_BREAKDOWNS,
+    unit_prefix: str = presets.PERCENT_UNIT_PREFIX,
+) -> DataFrame:
+    """Narrow to the headline indicator, else the first by code, then to totals, then percentages.
+
+    A preference applies only if some remaining row meets it. That is the same as keeping the rows
+    whose list of unmet preferences sorts first, which takes one aggregate instead of three.
+    """
+    is_headline = F.upper("indicator_code") == headline
+    unmet = record(
+        indicator=F.when(~is_headline, F.col("indicator_code")),
+        breakdown=~F.upper("breakdown_code").isin(*totals),
+        unit=~F.upper("unit_code").startswith(unit_prefix),
+    )
+    rows = checkpoint(indicators.select(*SERIES_COLUMNS))
+    return rows.where(unmet == rows.agg(F.min(unmet)).scalar())
+
+
+def years_by_territory(
+    series: DataFrame, territories: Sequence[str] = presets.COMPARED_GEOGRAPHIES
+) -> DataFrame:
+    """One row per year and one column per territory, holding its first value, never a sum.
+
+    The title and unit of the very first row are spread by a window over the four-digit years.
+    """
+    order = F.struct(
+        *("indicator_code", "territorial_code", "reference_period", "breakdown_code"),
+        *("document_id", "position"),
+    )
+    territory = F.col("territorial_code")
+    values = [
+        F.min_by("value", F.when(territory == code, order)).alias(f"value_{code.lower()}")
+        for code in territories
+    ]
+    years = (
+        series.withColumn("period_year", whole_year("reference_period"))
+        .where(territory.isin(*territories) & F.col("period_year").isNotNull())
+        .groupBy("period_year")
+        .agg(*values, F.min(record(order=order, title="indicator_name", unit="unit")).alias("head"))
+    )
+    head = F.min("head").over(Window.partitionBy())
+    return years.withColumns({"title": head.title, "unit": head.unit}).drop("head")
+
+
+def gaps_to_benchmark(indicators: DataFrame, benchmark: str = presets.EUROPEAN_UNION) -> DataFrame:
+    """Set each country's value against the benchmark's and rank it within its `peer_group`.
+
+    A peer group is no larger than the list of geographies in one document.
+    """
+    peers = Window.partitionBy("document_id", "peer_group")
+    code = F.col("territorial_code")
+    benchmark_value = F.min_by("value", F.when(code == benchmark, F.col("position")))
+    return (
+        indicators.withColumn("european_value", benchmark_value.over(peers))
+        .where((F.col("territorial_level") == "country") & (code != ""))
+        .select(
+            *("document_id", "position", "indicator_code", "territorial_code", "reference_period"),
+            *("value", "european_value"),
+            (F.col("value") - F.col("european_value")).alias("gap"),
+            F.count("*").over(peers).cast("int").alias("country_count"),
+            F.rank().over(peers.orderBy(F.desc("value"))).alias("country_rank"),
+        )
+    )
+
+
+def linear_trends(indicators: DataFrame, min_years: int = 3) -> DataFrame:
+    """Fit a least-squares line to the yearly values of each `peer_group`, and extend it a year."""
+    fits = (
+        indicators.withColumn("year", whole_year("reference_period"))
+        .where(F.col("year").isNotNull())
+        .groupBy("document_id", "peer_group", "indicator_code", "territorial_code")
+        .agg(
+            F.min("position").alias("first_position"),
+            F.count("*").alias("point_count"),
+            F.count_distinct("year").alias("year_count"),
+            F.max("year").alias("last_year"),
+            F.regr_slope("value", "year").alias("slope"),
+            F.avg("year").alias("mean_year"),
+            F.avg("value").alias("mean_value"),
+        )
+    )
+    years_ahead = F.col("last_year") + 1 - F.col("mean_year")
+    return fits.where(F.col("year_count") >= min_years).select(
+        *("document_id", "first_position", "indicator_code", "territorial_code"),
+        *("point_count", "last_year", "slope"),
+        (F.col("mean_value") + F.col("slope") * years_ahead).alias("projected_value"),
+    )

@@ -1,0 +1,89 @@
+"""An exact self-join of texts within a small edit distance, without comparing all pairs.
+
+Cut a text into one more piece than there are edits, and some piece survives unchanged in every
+close text, at nearly the same place (Li et al., "Pass-Join", 2011). Texts that share such a piece
+form a block. Small blocks are compared. In a large block, such as all names that start alike, the
+shared piece is cut out, which keeps the distances, and the rest is split in the same way.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import named, record
+from civiclake.operators.skew import with_group_aggregates
+from civiclake.sources.storage import stage
+
+
+def _split(members: DataFrame, edits: int) -> DataFrame:
+    """Move each member of a block into one new block per piece and possible shift.
+
+    A block's anchors all have `length` characters left, and are cut at fixed places. The other
+    members, of equal or greater length, look for the anchors' pieces.
+    """
+    rest, length, piece, shift = map(F.col, ("rest", "length", "piece", "shift"))
+    moves = [
+        record(piece=F.lit(number), shift=F.lit(offset))
+        for number in range(edits + 1)
+        for offset in range(-number, number + 1)
+    ]
+    start, end = ((cut * length / (edits + 1)).cast("int") + shift for cut in (piece, piece + 1))
+    columns = {
+        "block": F.xxhash64("block", piece, F.substring(rest, start + 1, end - start)),
+        "length": length - (end - start),
+        "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
+        "anchor": F.col("anchor") & (shift == 0),
+    }
+    return (
+        members.select("*", F.inline(F.array(*moves)))
+        .where((F.abs(F.length(rest) - length - shift) <= edits - piece) & (start >= 0))
+        .select("group", "text", *named(columns))
+    )
+
+
+def close_pairs(
+    rows: DataFrame, group: str, text: str, edits: int = 2, block_limit: int = 256
+) -> DataFrame:
+    """Every two different texts of a group within `edits` edits: `text_a`, `text_b`, `distance`.
+
+    `block_limit` only decides when a block is split further; the result does not depend on it.
+    """
+    texts = stage(rows.select(group, text).toDF("group", "text").dropna().distinct())
+    shorter_by = F.explode(F.sequence(F.lit(0), F.least(F.lit(edits), F.length("text"))))
+    length = F.length("text") - F.col("shorter_by")
+    members = texts.withColumn("shorter_by", shorter_by).withColumns(
+        {
+            "block": F.xxhash64("group", length),
+            "length": length,
+            "rest": F.col("text"),
+            "anchor": F.col("shorter_by") == 0,
+        }
+    )
+
+    block = ["block", "length"]
+    counted = {"members": F.lit(1), "anchors": F.col("anchor").cast("int")}
+    has_pairs = (F.col("members") > 1) & (F.col("anchors") > 0)
+    # With no more characters left than edits, a block cannot be split, but its anchors all match.
+    crowded = (F.col("members") > block_limit) & (F.col("length") > edits)
+    settled = []
+    while not settled or not members.isEmpty():
+        pieces = _split(members, edits)
+        sized = stage(with_group_aggregates(pieces, block, ["text"], F.sum, counted, has_pairs))
+        settled.append(sized.where(~crowded))
+        members = sized.where(crowded)
+
+    blocks = reduce(DataFrame.union, settled)
+    anchors = blocks.where("anchor").select(*block, "group", F.col("text").alias("other"))
+    return (
+        blocks.join(anchors, [*block, "group"])
+        .where(~F.col("anchor") | (F.col("text") < F.col("other")))
+        .select(
+            F.col("group").alias(group),
+            F.least("text", "other").alias("text_a"),
+            F.greatest("text", "other").alias("text_b"),
+            F.levenshtein("text", "other", edits).alias("distance"),
+        )
+        .where(F.col("distance") > 0)
+        .distinct()
+    )

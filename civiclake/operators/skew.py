@@ -1,0 +1,109 @@
+"""Per-key operations that stay balanced when one key holds a large share of all rows."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from civiclake.functions.expressions import ColumnOrName
+from civiclake.operators.columns import present_columns
+
+_SALT = "_salt"
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Split every key into a few parts per task. A retried task computes the same salts."""
+    parts = F.lit(4 * shuffle_width(rows))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), parts))
+
+
+def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join on `keys` in which null equals null."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column
+) -> DataFrame:
+    """Keep each key's last row by `order`, nulls first, and add the aggregates in `totals`.
+
+    This is an aggregate, not a window, so each task sends on only one row per key.
+    """
+    carried = [name for name in rows.columns if name not in keys and name not in totals]
+    latest = F.max_by(F.struct(*carried), F.struct(*order)).alias("_latest")
+    return (
+        rows.groupBy(*keys)
+        .agg(latest, *(total.alias(name) for name, total in totals.items()))
+        .select(*keys, "_latest.*", *totals)
+    )
+
+
+def latest_harvest(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the most recently retrieved row of each record."""
+    return latest_per_key(rows, [key], ["retrieved_at"])
+
+
+def with_group_aggregates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    aggregate: Callable[[ColumnOrName], Column],
+    values: Mapping[str, ColumnOrName],
+    having: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Give each row the sum, minimum or maximum of `values` over its key; null keys are equal.
+
+    `spread_by` names columns that differ between the rows of a key. Only one partial result per
+    salt ever meets in a task. Rows of groups that fail `having` are dropped, or in a left join
+    get nulls.
+    """
+    salted = _salted(rows, spread_by)
+    whole_group = Window.partitionBy(*keys)
+    totals = (
+        salted.groupBy(*keys, _SALT)
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .withColumns({name: aggregate(name).over(whole_group) for name in values})
+        .where(F.lit(True) if having is None else having)
+    )
+    return join_nulls_equal(salted, totals, [*keys, _SALT], how).drop(_SALT)
+
+
+def mark_duplicates(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str = "is_duplicate"
+) -> DataFrame:
+    """Mark every row of a repeated key, the first too.
+
+    Key columns that the table lacks are ignored; if none is left, nothing is marked.
+    """
+    keys = present_columns(rows, keys)
+    if not keys:
+        return rows.withColumn(name, F.lit(False))
+    sized = with_group_aggregates(
+        rows, keys, spread_by, F.sum, {name: F.lit(1)}, having=F.col(name) > 1, how="left"
+    )
+    return sized.withColumn(name, F.col(name).isNotNull())
+
+
+def salted_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join `rows`, whose keys may be hot, to a `lookup` of any size with one row per key.
+
+    A lookup row is copied only for the salts under which it is asked for, so rare keys cost
+    nothing extra. `rows` is read twice; checkpoint it if it is costly.
+    """
+    salted = _salted(rows, spread_by)
+    answers = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
+    return salted.join(answers, [*keys, _SALT], how).drop(_SALT)

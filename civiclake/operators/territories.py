@@ -1,0 +1,215 @@
+"""Comparisons of the registry between territories, with flags for how far they can be trusted.
+
+Rows are tallied before any join. The windows without a partition run over one row per listed
+region, plus one row for everything unlisted.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from civiclake import presets
+from civiclake.functions.expressions import ColumnOrName, as_column, first_true, named
+from civiclake.functions.numbers import safe_share
+from civiclake.operators.indicators import (
+    dating,
+    latest_day,
+    summed_tallies,
+    tally_registry,
+    unpivot_measures,
+)
+from civiclake.operators.ranking import number_rows
+
+COMPARISON_METHOD = (
+    "Ogni ente conta nella regione del comune in cui ha sede, anche se opera altrove."
+)
+
+
+def quality_flag(
+    observations: ColumnOrName,
+    coverage: ColumnOrName,
+    min_observations: int = presets.MIN_OBSERVATIONS,
+    min_coverage: float = presets.MIN_COVERAGE,
+) -> Column:
+    """Whether a figure rests on enough observations and on enough of the data."""
+    doubts = {
+        "insufficient_observations": as_column(observations) < min_observations,
+        "limited_coverage": F.coalesce(as_column(coverage) < min_coverage, F.lit(True)),
+    }
+    return first_true(doubts, "sufficient")
+
+
+def keep_listed_regions(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """The rows whose `region_code` is on the list."""
+    return rows.join(regions, "region_code", "left_semi")
+
+
+def with_region_name(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add `region_name`, which is the code itself for an unlisted region."""
+    named_rows = rows.join(regions.select("region_code", "region_name"), "region_code", "left")
+    return named_rows.withColumn("region_name", F.coalesce("region_name", "region_code"))
+
+
+def _overall(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy())
+
+
+def _with_coverage(by_region: DataFrame) -> DataFrame:
+    """Rate the regions against the group with a null code, which is then dropped."""
+    placed = F.col("region_code").isNotNull()
+    covered = _overall(F.sum(F.when(placed, F.col("row_count"))))
+    return (
+        by_region.withColumn("coverage_rate", safe_share(covered, _overall(F.sum("row_count"))))
+        .where(placed)
+        .withColumn("quality_flag", quality_flag("row_count", "coverage_rate"))
+    )
+
+
+def _shares() -> list[Column]:
+    return named(
+        {
+            "website_share": safe_share("website_count", "row_count"),
+            "digital_address_share": safe_share("address_count", "row_count"),
+        }
+    )
+
+
+def compare_regions(authorities: DataFrame, regions: DataFrame) -> DataFrame:
+    """The registry's measures for each listed region, from a single pass over the rows."""
+    listed_code = F.when(F.col("region_name").isNotNull(), F.col("region_code"))
+    by_region = (
+        tally_registry(authorities, "region_code", *dating())
+        .join(regions, "region_code", "left")
+        .groupBy(listed_code.alias("region_code"), "region_name")
+        .agg(
+            *summed_tallies(),
+            F.max("retrieved_on").alias("retrieved_on"),
+            F.max("edited_on").alias("edited_on"),
+        )
+        .withColumn(
+            "period", latest_day(_overall(F.max("retrieved_on")), _overall(F.max("edited_on")))
+        )
+    )
+    columns = {
+        "indicator_name": "measure.regional_name",
+        "territorial_level": F.lit("regionale"),
+        "territorial_code": "region_code",
+        "territorial_name": "region_name",
+        "reference_period": "period",
+        "value": "value",
+        "unit": "measure.unit",
+        "observation_count": "row_count",
+        "coverage_rate": "coverage_rate",
+        "source_count": F.lit(1).cast("bigint"),
+        "quality_flag": "quality_flag",
+        "methodology_note": F.lit(COMPARISON_METHOD),
+    }
+    return unpivot_measures(_with_coverage(by_region)).select(*named(columns))
+
+
+def compare_true_regions(
+    authorities: DataFrame, provinces: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """Compare regions by the province list, and count the rows that it moves to another region."""
+    moved = F.col("assumed_region") != F.col("region_code")
+    by_region = (
+        tally_registry(authorities, "province_code", F.col("region_code").alias("assumed_region"))
+        .join(provinces.select("province_code", "region_code"), "province_code", "left")
+        .groupBy("region_code")
+        .agg(
+            *summed_tallies(),
+            F.sum(F.when(moved, F.col("row_count")).otherwise(0)).alias("reassigned_count"),
+        )
+    )
+    return with_region_name(_with_coverage(by_region), regions).select(
+        "region_code",
+        "region_name",
+        F.col("row_count").alias("authority_count"),
+        *_shares(),
+        "reassigned_count",
+        "coverage_rate",
+        "quality_flag",
+    )
+
+
+def coverage_rate(authorities: DataFrame, regions: DataFrame) -> Column:
+    """The share of all rows that lie in a listed region, as a scalar subquery."""
+    counts = authorities.groupBy("region_code").count().join(regions, "region_code", "left")
+    covered = F.when(F.col("region_name").isNotNull(), F.col("count")).otherwise(0)
+    return counts.agg(safe_share(F.sum(covered), F.sum("count"))).scalar()
+
+
+def roll_up_territories(authorities: DataFrame, regions: DataFrame) -> DataFrame:
+    """Counts and shares for the country and every listed region, province and municipality."""
+    hierarchy = ("region_code", "province_code", "municipality_code")
+    level = first_true(
+        {
+            "comunale": F.col("municipality_code").isNotNull(),
+            "provinciale": F.col("province_code").isNotNull(),
+            "regionale": F.col("region_code").isNotNull(),
+        },
+        "nazionale",
+    )
+    territories = (
+        keep_listed_regions(authorities, regions)
+        .rollup(*hierarchy)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("website").alias("website_count"),
+            F.count("digital_address").alias("address_count"),
+            F.count_distinct("authority_id").alias("distinct_authorities"),
+        )
+    )
+    return territories.select(
+        level.alias("territorial_level"),
+        F.coalesce(*reversed(hierarchy), F.lit(presets.COUNTRY_CODE)).alias("territorial_code"),
+        F.col("row_count").alias("authority_count"),
+        "distinct_authorities",
+        *_shares(),
+        quality_flag("row_count", coverage_rate(authorities, regions)).alias("quality_flag"),
+    )
+
+
+def rank_regions(comparisons: DataFrame, indicator_name: str) -> DataFrame:
+    """The regions by one share, as a percentage, highest first. Doubtful ones keep their flag."""
+    chosen = comparisons.where(F.col("indicator_name") == indicator_name)
+    return number_rows(chosen, [F.desc("value"), "territorial_code"]).select(
+        "territorial_code",
+        "territorial_name",
+        (F.col("value") * 100).alias("value_percent"),
+        "observation_count",
+        "quality_flag",
+        "position",
+    )
+
+
+def coverage_by_region(comparisons: DataFrame) -> DataFrame:
+    """The evidence behind each region's figures, weakest first."""
+    shown = ["territorial_name", "observation_count", "coverage_rate", "quality_flag"]
+    order = ["quality_flag", "observation_count", "territorial_name"]
+    return number_rows(comparisons.select(*shown).distinct(), order).select("position", *shown)
+
+
+def regional_variation(
+    before: DataFrame,
+    after: DataFrame,
+    regions: DataFrame,
+    max_change: float = presets.MAX_RELATIVE_CHANGE,
+) -> DataFrame:
+    """Compare each region's measures between two states of the registry and flag large moves."""
+
+    def measures(authorities: DataFrame, name: str) -> DataFrame:
+        return unpivot_measures(tally_registry(authorities, "region_code")).select(
+            "region_code", F.col("measure.code").alias("measure"), F.col("value").alias(name)
+        )
+
+    previous, current = F.col("previous_value"), F.col("current_value")
+    change = safe_share(current - previous, previous)
+    stayed_zero = previous.eqNullSafe(0) & current.eqNullSafe(0)
+    # Nine decimals keep floating-point noise from tipping a change that equals the limit.
+    too_large = F.abs(F.round(change, 9)) > max_change
+    both = measures(before, "previous_value").join(
+        measures(after, "current_value"), ["region_code", "measure"], "full"
+    )
+    return keep_listed_regions(both, regions).withColumns(
+        {"relative_change": change, "is_anomalous": F.coalesce(too_large, ~stayed_zero)}
+    )

@@ -1,0 +1,100 @@
+"""Folder operations on any Hadoop file system, and scratch space that all executors share."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def join_path(folder: str, *names: str) -> str:
+    """Append names to a path or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme and without percent-encoding."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the names directly inside a folder; nothing if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        children = file_system.listStatusIterator(location)
+        while children.hasNext():
+            yield children.next().getPath().getName()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; fail if it is already there."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This session's folder under `spark.checkpoint.dir`, which outlives any executor.
+
+    Only a session on a single machine falls back to a temporary folder when the setting is unset.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="civiclake-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut their lineage, keeping them in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet and read them back.
+
+    Unlike a checkpoint, the copy can be read column by column and tells Spark its true size, on
+    which the choice between a broadcast and a shuffle join rests.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
