@@ -81,8 +81,9 @@ WITH RECURSIVE clues AS (
         [authority_code, regexp_replace({code("tax_code")}, '^0+$', ''), digital_address])) AS clue
     FROM ({AUTHORITIES})),
 links AS MATERIALIZED (
-    SELECT DISTINCT a.entry_id AS one, b.entry_id AS other
-    FROM clues a JOIN clues b USING (kind, clue) WHERE clue <> ''),
+    SELECT unnest([entry_id, hub]) AS one, unnest([hub, entry_id]) AS other
+    FROM (SELECT *, min(entry_id) OVER (PARTITION BY kind, clue) AS hub FROM clues)
+    WHERE clue <> ''),
 reached(entry_id, start) AS (
     SELECT entry_id, entry_id FROM registry_entries
     UNION SELECT other, start FROM reached JOIN links ON one = entry_id WHERE start < other)

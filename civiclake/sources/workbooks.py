@@ -65,7 +65,7 @@ def workbook_layouts(
         F.coalesce(header_cells, F.array()).alias("headers"),
         F.count_if(F.col("sheet_row") > 1).alias("row_count"),
     )
-    readable, names = F.col("damage").isNull(), F.col("names")
+    readable, names = F.col("damage").isNull(), F.array_compact("names")
     findings = {
         "row_count": F.col("row_count"),
         "missing_required": F.sort_array(F.array_except(F.lit(list(required)), names)),
