@@ -11,6 +11,7 @@ from civiclake import presets
 from civiclake.functions.dates import parse_date
 from civiclake.functions.expressions import ColumnOrName, bind, first_true, named, record, reusable
 from civiclake.functions.text import clean_lower
+from civiclake.operators.graphs import Graph
 from civiclake.operators.skew import latest_harvest, salted_lookup
 from civiclake.sources.storage import checkpoint
 
@@ -91,8 +92,8 @@ def legal_bases(procedures: DataFrame, acts: DataFrame, day: date = presets.LAW_
     )
 
 
-def citation_graph(provisions: DataFrame, acts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The acts as a table of `node`s, and the distinct links from a citing `source` to a `target`."""
+def citation_graph(provisions: DataFrame, acts: DataFrame) -> Graph:
+    """The known acts, with a link from each to every other act that it cites."""
     nodes = checkpoint(acts.select(F.col("act_id").alias("node")).distinct())
     links = (
         citations_between_acts(provisions, acts)
@@ -100,4 +101,4 @@ def citation_graph(provisions: DataFrame, acts: DataFrame) -> tuple[DataFrame, D
         .where(F.col("source") != F.col("target"))
     )
     known = salted_lookup(checkpoint(links), nodes.toDF("source"), ["source"], ["target"], "inner")
-    return nodes, checkpoint(known)
+    return Graph(nodes, checkpoint(known))

@@ -1,150 +1,193 @@
 """Graph algorithms as repeated joins and aggregates.
 
-Nodes are a table with a `node` column, links a table of distinct `source` and `target` pairs. Loops
-checkpoint their state, so plans stay short and a lost executor costs one pass at most.
+Loops keep their state in the shared folder, so plans stay short and a lost executor costs one pass
+at most.
 """
 
-from collections.abc import Callable
+import math
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import record
-from civiclake.operators.skew import with_group_aggregates
-from civiclake.sources.storage import checkpoint, stage
+from civiclake.functions.expressions import named, record
+from civiclake.operators.skew import shuffle_width, with_group_aggregates
+from civiclake.sources.storage import checkpoint, release, stage
 
+_MIN_ROWS_PER_TASK = 20_000
 
-class Adjacency:
-    """Links grouped by source. A hub's targets are dealt into chunks that go to different tasks."""
 
-    def __init__(self, links: DataFrame, chunk_size: int = 10_000):
-        links = links.withColumnRenamed("source", "node")
-        degrees = links.groupBy("node").agg(F.count("*").alias("hub_degree"))
-        hubs = degrees.where(F.col("hub_degree") > chunk_size).withColumn(
-            "chunks", F.ceil(F.col("hub_degree") / chunk_size)
-        )
-        self._hubs = None if hubs.isEmpty() else stage(hubs)
-        if self._hubs is None:
-            chunked = links.withColumns({"chunk": F.lit(0), "hub_degree": F.lit(None)})
-        else:
-            chunk = F.coalesce(F.pmod(F.xxhash64("target"), "chunks"), F.lit(0))
-            chunked = links.join(self._hubs, "node", "left").withColumn("chunk", chunk)
-        self._chunks = stage(
-            chunked.groupBy("node", "chunk", "hub_degree")
-            .agg(F.collect_list("target").alias("targets"))
-            .withColumn("out_degree", F.coalesce("hub_degree", F.size("targets")))
-            .drop("hub_degree")
-        )
+class Graph:
+    """A table of `node`s, and a table of distinct links from a `source` to a `target`.
+
+    Both are read several times, so they should be checkpointed. The links of a node with more than
+    `chunk_size` targets are dealt into chunks, which go to different tasks.
+    """
 
-    def follow(self, state: DataFrame) -> DataFrame:
-        """Copy each node's row to the nodes it links to, marked `sent`, and keep it at home too.
+    def __init__(self, nodes: DataFrame, links: DataFrame, chunk_size: int = 10_000):
+        self.nodes = nodes
+        self.links = links
+        self.chunk_size = chunk_size
 
-        Copies carry the `out_degree` of the node that sent them.
-        """
-        if self._hubs is None:
-            joined = state.join(self._chunks, "node", "left")
-        else:
-            chunks = F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1)
-            joined = (
-                state.join(self._hubs, "node", "left")
-                .withColumn("chunk", F.explode(chunks))
-                .join(self._chunks, ["node", "chunk"], "left")
-            )
-        stops = F.concat(F.array("node"), F.coalesce("targets", F.array()))
-        carried = [*state.drop("node").columns, "out_degree"]
+    def degrees(self) -> DataFrame:
+        """The `out_degree` and `in_degree` of every node."""
+        ends = self.links.unpivot([], ["source", "target"], "end", "node")
         return (
-            joined.select(*carried, "chunk", F.posexplode(stops).alias("stop", "node"))
-            .where((F.col("stop") > 0) | (F.coalesce("chunk", F.lit(0)) == 0))
-            .select("node", *carried, (F.col("stop") > 0).alias("sent"))
+            self.nodes.unionByName(ends, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.count_if(F.col("end") == "source").alias("out_degree"),
+                F.count_if(F.col("end") == "target").alias("in_degree"),
+            )
         )
 
+    def page_rank(
+        self, damping: float = 0.85, tolerance: float = 1e-9, steps_per_pass: int = 10
+    ) -> DataFrame:
+        """Each node's PageRank `score`, within a relative error of about `tolerance`.
 
-def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
-    for _ in range(times):
-        state = step(state)
-    return state
-
+        A node without links shares its score among all nodes. That only rescales the solution of
+        weight = 1 + damping * received, so these weights are iterated and normalised at the end.
+        The largest change in one step bounds the relative error of every weight.
 
-def degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The `out_degree` and `in_degree` of every node."""
-    ends = links.unpivot([], ["source", "target"], "end", "node")
-    return (
-        nodes.unionByName(ends, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.count_if(F.col("end") == "source").alias("out_degree"),
-            F.count_if(F.col("end") == "target").alias("in_degree"),
+        Closed circles of citations settle slowly, so each pass starts from the mix of the last
+        pass's weights that changes least, as long as that beats plain iteration.
+        """
+        if not 0 <= damping < 1:
+            raise ValueError("damping must be at least 0 and less than 1")
+        weight, sent = F.col("weight"), F.col("hop") > 0
+        # Each node remembers its weights since the start of the pass, oldest first.
+        names = [*(f"weight_{step}" for step in range(steps_per_pass)), "weight"]
+        history = list(map(F.col, names))
+        received = F.sum(F.when(sent, weight / F.col("out_degree")).otherwise(0.0))
+        updates = {older: F.max(F.when(~sent, newer)) for older, newer in zip(names, history[1:])}
+        updates["weight"] = 1 + damping * received
+        changes = [after - before for before, after in zip(history, history[1:])]
+        summary = {
+            # Very large weights cannot settle closer than floating point allows.
+            "largest_change": F.max(F.abs(changes[-1]) - 1e-12 * weight),
+            "total_change": F.sum(F.abs(changes[-1])),
+            "total_weight": F.sum(weight),
+            "products": F.array(*(F.sum(one * other) for one in changes for other in changes)),
+        }
+
+        state, start, allowed_change = self.nodes, F.lit(1.0), math.inf
+        while True:
+            fresh = state.withColumns(dict.fromkeys(names, F.lit(0.0)) | {"weight": start})
+            earlier, state = state, self._propagate(fresh, updates, steps_per_pass)
+            if earlier is not self.nodes:
+                release(earlier)
+            found = state.agg(*named(summary)).first()
+            if found.total_weight is None or found.largest_change <= tolerance:
+                return state.select("node", (weight / (found.total_weight or 1.0)).alias("score"))
+            if found.total_change <= allowed_change:
+                shares = _steadiest_mix(np.reshape(found.products, (steps_per_pass, -1)))
+                start = sum(values * share for values, share in zip(history[1:], shares))
+                allowed_change = found.total_change * damping**steps_per_pass
+            else:
+                start, allowed_change = weight, -1
+
+    def depths_from(self, starts: DataFrame, steps_per_pass: int = 5) -> DataFrame:
+        """The fewest links, as `depth`, from any of the `starts` to each node that they reach."""
+        updates = {"depth": F.min(F.col("depth") + F.least("hop", F.lit(1)))}
+        reached = frontier = starts.select("node", F.lit(0).alias("depth"))
+        horizon = 0
+        while not frontier.isEmpty():
+            horizon += steps_per_pass
+            earlier, explored = reached, self._propagate(frontier, updates, steps_per_pass)
+            nearest = earlier.union(explored).groupBy("node").agg(F.min("depth").alias("depth"))
+            reached = checkpoint(nearest)
+            release(earlier, explored)
+            frontier = reached.where(F.col("depth") == horizon)
+        return reached
+
+    def estimate_reach(self, steps: int, precision: int = 11) -> DataFrame:
+        """About how many nodes each node reaches in `steps` links, itself included, as `reach`.
+
+        Each node holds a HyperLogLog sketch of 2**precision registers and passes it to the nodes
+        that link to it (Boldi, Rosa and Vigna, "HyperANF", 2011). Paths are never listed.
+        """
+        turned = self.links.select("target", "source").toDF("source", "target")
+        itself = F.hll_sketch_agg(F.xxhash64("node"), precision).alias("seen")
+        sketches = Graph(self.nodes, turned, self.chunk_size)._propagate(
+            self.nodes.groupBy("node").agg(itself), {"seen": F.hll_union_agg("seen")}, steps
         )
-    )
+        return sketches.select("node", F.hll_sketch_estimate("seen").alias("reach"))
 
+    @cached_property
+    def _loop_session(self) -> SparkSession:
+        """A session in which a pass is one job that shuffles the links once.
 
-def page_rank(
-    nodes: DataFrame,
-    adjacency: Adjacency,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    steps_per_pass: int = 8,
-) -> DataFrame:
-    """Each node's PageRank `score`, within a relative error of `tolerance`.
+        Adaptive execution would stop to plan again after every step, and has nothing to add here,
+        where sizes are known and hubs are already split.
+        """
+        spark = self.links.sparkSession
+        tasks = 1 + (self.nodes.count() + self.links.count()) // _MIN_ROWS_PER_TASK
+        broadcast_limit = "spark.sql.autoBroadcastJoinThreshold"
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", False)
+        session.conf.set("spark.sql.shuffle.partitions", min(tasks, shuffle_width(self.links)))
+        session.conf.set(broadcast_limit, spark.conf.get(broadcast_limit))
+        return session
+
+    @cached_property
+    def _hubs(self) -> DataFrame | None:
+        """The nodes whose links need more than one chunk, or None if there are none."""
+        hubs = (
+            self.links.groupBy(F.col("source").alias("node"))
+            .agg(F.count("*").alias("hub_degree"))
+            .where(F.col("hub_degree") > self.chunk_size)
+            .withColumn("chunks", F.ceil(F.col("hub_degree") / self.chunk_size))
+        )
+        return None if hubs.isEmpty() else stage(hubs, self._loop_session)
 
-    A node without links shares its score among all nodes. That only rescales the solution of
-    weight = 1 + damping * received, so the weights are iterated and normalised once at the end.
-    The largest change of a weight in one step bounds the relative error of every weight.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and less than 1")
-    weight, sent = F.col("weight"), F.col("sent")
-    received = F.sum(F.when(sent, weight / F.col("out_degree")).otherwise(0.0))
-    updated = [
-        (1 + damping * received).alias("weight"),
-        F.max(F.when(~sent, weight)).alias("previous"),
-    ]
-    # Very large weights cannot settle closer than floating point allows.
-    change = F.abs(weight - F.col("previous")) - 1e-13 * weight
-
-    def step(state: DataFrame) -> DataFrame:
-        return adjacency.follow(state).groupBy("node").agg(*updated)
-
-    state = nodes.withColumn("weight", F.lit(1.0))
-    while True:
-        state = stage(_repeat(step, state, steps_per_pass))
-        largest_change, total = state.agg(F.max(change), F.sum(weight)).first()
-        if total is None or largest_change <= tolerance:
-            return state.select("node", (weight / (total or 1.0)).alias("score"))
-
-
-def shortest_depths(starts: DataFrame, adjacency: Adjacency, steps_per_pass: int = 5) -> DataFrame:
-    """The fewest links, as `depth`, from any start to each node that can be reached."""
-    nearest = F.min(F.col("depth") + F.col("sent").cast("int")).alias("depth")
-
-    def step(state: DataFrame) -> DataFrame:
-        return adjacency.follow(state).groupBy("node").agg(nearest)
-
-    reached = frontier = starts.select("node", F.lit(0).alias("depth"))
-    horizon = 0
-    while not frontier.isEmpty():
-        horizon += steps_per_pass
-        explored = reached.unionByName(_repeat(step, frontier, steps_per_pass))
-        reached = stage(explored.groupBy("node").agg(F.min("depth").alias("depth")))
-        frontier = reached.where(F.col("depth") == horizon)
-    return reached
-
-
-def estimate_reach(
-    nodes: DataFrame, links: DataFrame, steps: int, precision: int = 11
-) -> DataFrame:
-    """About how many nodes each node reaches in `steps` links, itself included, as `reach`.
-
-    Each node holds a HyperLogLog sketch of 2**precision registers and passes it to the nodes that
-    link to it (Boldi, Rosa and Vigna, "HyperANF", 2011). Paths are never listed.
-    """
-    backwards = Adjacency(links.select("target", "source").toDF("source", "target"))
+    @cached_property
+    def _chunks(self) -> DataFrame:
+        """One row per node and chunk, with the chunk's `targets` and the node's `out_degree`."""
+        links = self.links.withColumnRenamed("source", "node")
+        if self._hubs is None:
+            dealt = links.withColumns({"chunk": F.lit(0), "hub_degree": F.lit(None)})
+        else:
+            chunk = F.coalesce(F.pmod(F.xxhash64("target"), "chunks"), F.lit(0))
+            dealt = links.join(self._hubs, "node", "left").withColumn("chunk", chunk)
+        chunks = (
+            dealt.groupBy("node", "chunk", "hub_degree")
+            .agg(F.collect_list("target").alias("targets"))
+            .withColumn("out_degree", F.coalesce("hub_degree", F.size("targets")))
+        )
+        return stage(chunks.drop("hub_degree"), self._loop_session)
 
-    def step(state: DataFrame) -> DataFrame:
-        return backwards.follow(state).groupBy("node").agg(F.hll_union_agg("seen").alias("seen"))
+    def _propagate(self, state: DataFrame, updates: dict[str, Column], steps: int) -> DataFrame:
+        """In each step, send every node's row along its links and aggregate what each node holds.
 
-    itself = nodes.groupBy("node").agg(F.hll_sketch_agg(F.xxhash64("node"), precision).alias("seen"))
-    return _repeat(step, itself, steps).select("node", F.hll_sketch_estimate("seen").alias("reach"))
+        `updates` see the node's own row, whose `hop` is 0, and the rows that were sent to it, each
+        with the `out_degree` of its sender.
+        """
+        own_chunks = F.explode(F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1))
+        stops = F.concat(F.array("node"), F.coalesce("targets", F.array()))
+        sending = [*map(F.col, (*updates, "out_degree")), F.posexplode(stops).alias("hop", "node")]
+        aggregates = named(updates)
+        for _ in range(steps):
+            if self._hubs is None:
+                held = self._chunks.join(state, "node", "right").select(*sending)
+            else:
+                copies = state.join(self._hubs, "node", "left").withColumn("chunk", own_chunks)
+                joined = self._chunks.join(copies, ["node", "chunk"], "right")
+                held = joined.select("chunk", *sending).where("hop > 0 OR chunk = 0")
+            state = held.groupBy("node").agg(*aggregates)
+        return stage(state, self.links.sparkSession)
+
+
+def _steadiest_mix(products: np.ndarray) -> list[float]:
+    """The shares, adding up to one, whose mix of some vectors is shortest, given their products.
+
+    This is reduced-rank extrapolation. The small ridge keeps nearly parallel vectors solvable.
+    """
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+    shares = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return (shares / shares.sum()).tolist()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -175,5 +218,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = with_least_neighbour(both_ways(edges)).where(other > node)
         lifted = checkpoint(larger.select(other, F.least(least, node)).toDF("node", "other"))
         moved = F.when(other == least, node).otherwise(other)
+        release(edges)
         edges = downward(with_least_neighbour(lifted).select(moved, least).toDF("node", "other"))
+        release(lifted)
     return edges.toDF("node", "component")

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import ColumnOrName, bind, first_true
+from civiclake.functions.expressions import ColumnOrName, first_true
 from civiclake.functions.numbers import safe_share
 from civiclake.functions.text import clean_lower
 from civiclake.operators.screening import ANY_FLAG, flag_provisions
@@ -26,15 +26,9 @@ def holdout_split(label: str, hex_digest: ColumnOrName) -> Column:
     return first_true({"unlabelled": F.col(label).isNull(), "test": held_out}, "train")
 
 
-def words_and_pairs(text: ColumnOrName) -> Column:
-    """The distinct words of a text and its pairs of neighbouring words, with the start as a word."""
-
-    def terms(words: Column) -> Column:
-        before = F.array_prepend(words, "^")
-        pairs = F.zip_with(before, words, lambda left, right: F.concat(left, F.lit(" "), right))
-        return F.array_union(words, F.array_compact(pairs))
-
-    return bind(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}+"), 0), terms)
+def words(text: ColumnOrName) -> Column:
+    """The runs of letters in a text; none for null."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}+"), 0)
 
 
 def predict_types(
@@ -50,7 +44,7 @@ def predict_types(
             "entry_id",
             holdout_split("authority_type", "authority_id").alias("split"),
             "authority_type",
-            words_and_pairs(name).alias("terms"),
+            words(name).alias("terms"),
         )
     )
     train = rows.where("split = 'train'")
@@ -98,14 +92,14 @@ def final_verdicts(reviews: DataFrame) -> DataFrame:
 def score_provisions(
     provisions: DataFrame, reviews: DataFrame, feature_count: int = 2**15
 ) -> DataFrame:
-    """Score each provision's latest text by logistic regression on its words and word pairs.
+    """Score each provision's latest text by logistic regression on the words in it.
 
     The result also carries the screening flag, as a baseline to compare the score with.
     """
     split = holdout_split("label", F.sha2("provision_id", 256))
     labels = stage(final_verdicts(reviews))
     texts = provisions.select("provision_id", "retrieved_at", "provision_text")
-    terms = words_and_pairs(clean_lower("provision_text"))
+    terms = words(clean_lower("provision_text"))
     labelled = texts.join(labels.where(split == "train"), "provision_id")
     train = checkpoint(
         latest_harvest(labelled, "provision_id").select(

@@ -57,13 +57,9 @@ def current_records(records: DataFrame) -> DataFrame:
 def version_history(records: DataFrame) -> DataFrame:
     """One row for each stretch of a body's records in which no tracked field changes."""
     tracked = F.struct(*TRACKED_FIELDS)
-    distinct_records = (
-        records.where(has_code())
-        .select("authority_code", *RECORD_ORDER, *TRACKED_FIELDS)
-        .distinct()
-    )
+    coded = records.where(has_code()).select("authority_code", *RECORD_ORDER, *TRACKED_FIELDS)
     versions = (
-        Sequences.of(distinct_records, ["authority_code"], RECORD_ORDER)
+        Sequences.of(coded, ["authority_code"], RECORD_ORDER)
         .with_columns(previous={"before": tracked})
         .where(~tracked.eqNullSafe(F.col("before")))
         .with_columns(

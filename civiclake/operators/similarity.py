@@ -8,12 +8,25 @@ shared piece is cut out, which keeps the distances, and the rest is split in the
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import named, record
-from civiclake.operators.skew import with_group_aggregates
-from civiclake.sources.storage import stage
+from civiclake.operators.skew import shuffle_width
+from civiclake.sources.storage import checkpoint, stage
+
+
+def _parities(text: str) -> Column:
+    """One bit per class of characters, set if the text has an odd number of them.
+
+    An edit flips at most two bits, which rules most pairs out without looking at their texts.
+    """
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(
+        F.split(text, ""),
+        one - one,
+        lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(letter))),
+    )
 
 
 def _split(members: DataFrame, edits: int) -> DataFrame:
@@ -38,18 +51,21 @@ def _split(members: DataFrame, edits: int) -> DataFrame:
     return (
         members.select("*", F.inline(F.array(*moves)))
         .where((F.abs(F.length(rest) - length - shift) <= edits - piece) & (start >= 0))
-        .select("group", "text", *named(columns))
+        .select("group", "text", "parities", *named(columns))
     )
 
 
 def close_pairs(
-    rows: DataFrame, group: str, text: str, edits: int = 2, block_limit: int = 256
+    rows: DataFrame, group: str, text: str, edits: int = 2, block_limit: int = 512
 ) -> DataFrame:
     """Every two different texts of a group within `edits` edits: `text_a`, `text_b`, `distance`.
 
     `block_limit` only decides when a block is split further; the result does not depend on it.
     """
-    texts = stage(rows.select(group, text).toDF("group", "text").dropna().distinct())
+    texts = rows.select(group, text).toDF("group", "text").dropna().distinct()
+    # Each text is about to become a dozen rows, so its tasks are not sized by its bytes.
+    spread = texts.repartition(shuffle_width(rows), "group", "text")
+    texts = checkpoint(spread.withColumn("parities", _parities("text")))
     shorter_by = F.explode(F.sequence(F.lit(0), F.least(F.lit(edits), F.length("text"))))
     length = F.length("text") - F.col("shorter_by")
     members = texts.withColumn("shorter_by", shorter_by).withColumns(
@@ -61,28 +77,33 @@ def close_pairs(
         }
     )
 
-    block = ["block", "length"]
-    counted = {"members": F.lit(1), "anchors": F.col("anchor").cast("int")}
-    has_pairs = (F.col("members") > 1) & (F.col("anchors") > 0)
     # With no more characters left than edits, a block cannot be split, but its anchors all match.
-    crowded = (F.col("members") > block_limit) & (F.col("length") > edits)
+    block = ["block", "length"]
+    too_large = (F.col("count") > block_limit) & (F.col("length") > edits)
     settled = []
-    while not settled or not members.isEmpty():
+    while True:
         pieces = _split(members, edits)
-        sized = stage(with_group_aggregates(pieces, block, ["text"], F.sum, counted, has_pairs))
-        settled.append(sized.where(~crowded))
-        members = sized.where(crowded)
+        sizes = pieces.groupBy(*block).agg(F.count("*").alias("count"), F.max("anchor").alias("used"))
+        crowded = stage(sizes.where(too_large))
+        settled.append(pieces.join(crowded, block, "left_anti"))
+        if crowded.where("used").isEmpty():
+            break
+        members = checkpoint(pieces.join(crowded.where("used"), block, "left_semi"))
 
     blocks = reduce(DataFrame.union, settled)
-    anchors = blocks.where("anchor").select(*block, "group", F.col("text").alias("other"))
+    anchors = blocks.where("anchor").select(
+        *block, "group", F.col("text").alias("other"), F.col("parities").alias("other_parities")
+    )
+    may_be_close = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * edits
+    first_meeting = ~F.col("anchor") | (F.col("text") < F.col("other"))
+    distance = F.when(may_be_close & first_meeting, F.levenshtein("text", "other", edits))
     return (
-        blocks.join(anchors, [*block, "group"])
-        .where(~F.col("anchor") | (F.col("text") < F.col("other")))
+        blocks.join(anchors.hint("merge"), [*block, "group"])
         .select(
             F.col("group").alias(group),
             F.least("text", "other").alias("text_a"),
             F.greatest("text", "other").alias("text_b"),
-            F.levenshtein("text", "other", edits).alias("distance"),
+            distance.alias("distance"),
         )
         .where(F.col("distance") > 0)
         .distinct()

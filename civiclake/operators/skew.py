@@ -1,4 +1,8 @@
-"""Per-key operations that stay balanced when one key holds a large share of all rows."""
+"""Per-key operations that stay balanced when one key holds a large share of all rows.
+
+The salted joins ask for a sort-merge join. Both of their sides grow with the data, and Spark's
+estimate of such a side can be far too small to trust it with a broadcast.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -73,7 +77,7 @@ def with_group_aggregates(
         .withColumns({name: aggregate(name).over(whole_group) for name in values})
         .where(F.lit(True) if having is None else having)
     )
-    return join_nulls_equal(salted, totals, [*keys, _SALT], how).drop(_SALT)
+    return join_nulls_equal(salted, totals.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def mark_duplicates(
@@ -106,4 +110,4 @@ def salted_lookup(
     """
     salted = _salted(rows, spread_by)
     answers = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
-    return salted.join(answers, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(answers.hint("merge"), [*keys, _SALT], how).drop(_SALT)

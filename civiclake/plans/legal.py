@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.operators import citations, graphs, legislation, models, screening
+from civiclake.operators import citations, legislation, models, screening
+from civiclake.operators.graphs import Graph
 from civiclake.operators.obligations import obligations
 from civiclake.sources.lake import LEGAL_ACTS, LEGAL_PROVISIONS, Dataset, Lake
 from civiclake.sources.storage import checkpoint
@@ -24,7 +25,7 @@ def _provisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_input(spark, data_dir, "legal_provisions")
 
 
-def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return citations.citation_graph(_provisions(spark, data_dir), _acts(spark, data_dir))
 
 
@@ -119,15 +120,14 @@ def act_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def act_citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score acts by PageRank: simplifying a high scorer would reach furthest."""
-    acts, links = _graph(spark, data_dir)
-    scores = graphs.page_rank(acts, graphs.Adjacency(links))
-    ranked = graphs.degrees(acts, links).join(scores, "node")
+    graph = _graph(spark, data_dir)
+    ranked = graph.degrees().join(graph.page_rank(), "node")
     return ranked.toDF("act_id", "cites_count", "cited_by_count", "score")
 
 
 def act_reference_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many citations lie between each act and one that a procedure rests on directly."""
-    acts, links = _graph(spark, data_dir)
+    graph = _graph(spark, data_dir)
     procedures = load_input(spark, data_dir, "administrative_procedures")
     direct = checkpoint(
         citations.legal_bases(procedures, _acts(spark, data_dir))
@@ -135,9 +135,8 @@ def act_reference_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("procedure_count"))
         .dropna()
     )
-    depths = graphs.shortest_depths(direct, graphs.Adjacency(links))
     return (
-        acts.join(depths, "node", "left")
+        graph.nodes.join(graph.depths_from(direct), "node", "left")
         .join(direct, "node", "left")
         .fillna({"procedure_count": 0})
         .withColumnRenamed("node", "act_id")
@@ -146,7 +145,6 @@ def act_reference_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_act_reach(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
     """About how many acts a reader must open to follow an act's citations a few steps deep."""
-    acts, links = _graph(spark, data_dir)
-    direct = graphs.degrees(acts, links).drop("in_degree")
-    reach = direct.join(graphs.estimate_reach(acts, links, steps), "node")
+    graph = _graph(spark, data_dir)
+    reach = graph.degrees().drop("in_degree").join(graph.estimate_reach(steps), "node")
     return reach.toDF("act_id", "direct_count", "reach_estimate")

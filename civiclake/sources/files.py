@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from civiclake.functions.expressions import any_of
+from civiclake.operators.skew import shuffle_width
 from civiclake.sources import storage
 
 # Each escape, what it stands for, and where in a path it is needed.
@@ -117,7 +118,9 @@ def scan_files(spark: SparkSession, folder: str, extensions: Sequence[str] = ())
     else:
         empty = _empty_files(spark, folder)
         files = files.unionByName(empty.where(has_extension(*extensions)) if extensions else empty)
-    return files.select(
+    # Spark gives a task only a few dozen small files, too few to pay for starting a decoder.
+    tasks = max(shuffle_width(files), spark.sparkContext.defaultParallelism)
+    return files.coalesce(tasks).select(
         _delivered_path(F.substr("path", F.lit(len(folder) + 2))).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         "content",

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import presets, schemas
@@ -82,16 +81,21 @@ class Lake:
         return self.folder(dataset.layer, f"{dataset.name}.{file_format or dataset.formats[0]}")
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        """Replace a dataset in all its formats, and return it as stored."""
+        """Replace a dataset in all its formats, and return it as stored.
+
+        Sorting samples its input, and every format reads it again, so checkpoints see to it that
+        the rows are computed once and sorted once.
+        """
         require_columns(rows, dataset.required, dataset.name)
-        ordered = sort_nulls_last(rows, dataset.order)
+        computed = ready = rows
+        if dataset.order:
+            computed = storage.checkpoint(rows)
+            ready = sort_nulls_last(computed, dataset.order)
         if len(dataset.formats) > 1:
-            ordered.persist(StorageLevel.DISK_ONLY)
-        try:
-            for file_format in dataset.formats:
-                write_table(ordered, self.path(dataset, file_format))
-        finally:
-            ordered.unpersist()
+            ready = storage.checkpoint(ready)
+        for file_format in dataset.formats:
+            write_table(ready, self.path(dataset, file_format))
+        storage.release(*(copy for copy in (computed, ready) if copy is not rows))
         return read_table(self.spark, self.path(dataset), rows.schema)
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:

@@ -3,9 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that `checkpoint` and `stage` made in this run. No other path is ever removed.
+_SCRATCH_COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -85,16 +89,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, keeping them in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _SCRATCH_COPIES[saved] = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return saved
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder as Parquet and read them back.
+def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet and read them back, in `session` if given.
 
     Unlike a checkpoint, the copy can be read column by column and tells Spark its true size, on
     which the choice between a broadcast and a shuffle join rests.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    saved = (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    _SCRATCH_COPIES[saved] = folder
+    return saved
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `checkpoint` or `stage` that nothing will read again.
+
+    Any other table is left alone.
+    """
+    for rows in tables:
+        if folder := _SCRATCH_COPIES.pop(rows, None):
+            file_system, location = _locate(rows.sparkSession, folder)
+            file_system.delete(location, True)

@@ -13,6 +13,10 @@ from tests.support import frame, read_input, run_sql, tuples
 LINKS = "source long, target long"
 
 
+def graph_of(spark, size: int, links, **options) -> graphs.Graph:
+    return graphs.Graph(spark.range(size).toDF("node"), frame(spark, LINKS, links), **options)
+
+
 def depths_from(starts, links, limit=None) -> dict:
     targets = defaultdict(set)
     for source, target in links:
@@ -47,14 +51,13 @@ def tangle() -> list[tuple[int, int]]:
 
 
 def test_page_rank_with_a_hub_in_chunks(spark, tangle):
-    adjacency = graphs.Adjacency(frame(spark, LINKS, tangle), chunk_size=10)
-    scores = graphs.page_rank(spark.range(100).toDF("node"), adjacency, tolerance=1e-6)
-    assert dict(tuples(scores)) == pytest.approx(solved_page_rank(range(100), tangle), rel=1e-6)
+    scores = graph_of(spark, 100, tangle, chunk_size=10).page_rank()
+    assert dict(tuples(scores)) == pytest.approx(solved_page_rank(range(100), tangle), rel=1e-8)
 
 
 def test_depths_follow_long_chains_and_ignore_circles(spark, tangle):
-    adjacency = graphs.Adjacency(frame(spark, LINKS, tangle), chunk_size=10)
-    depths = graphs.shortest_depths(frame(spark, "node long", [(0,), (99,)]), adjacency)
+    starts = frame(spark, "node long", [(0,), (99,)])
+    depths = graph_of(spark, 100, tangle, chunk_size=10).depths_from(starts)
     assert dict(tuples(depths)) == depths_from([0, 99], tangle)
 
 
@@ -70,17 +73,15 @@ def test_components_of_a_shuffled_chain_a_star_and_pairs(spark):
 
 def test_reach_estimates_stay_close_beyond_the_exact_range(spark):
     links = [(node // 20, node) for node in range(1, 12_000)]
-    reach = graphs.estimate_reach(spark.range(12_000).toDF("node"), frame(spark, LINKS, links), 3)
+    reach = graph_of(spark, 12_000, links).estimate_reach(3)
     for node, estimate in tuples(reach.where("node < 25")):
         assert estimate == pytest.approx(len(depths_from([node], links, 3)), rel=0.1)
 
 
 def test_graphs_without_links_or_nodes(spark):
-    links = frame(spark, LINKS, [])
-    adjacency = graphs.Adjacency(links)
-    assert tuples(graphs.page_rank(spark.range(2).toDF("node"), adjacency)) == [(0, 0.5), (1, 0.5)]
-    assert graphs.page_rank(spark.range(0).toDF("node"), adjacency).count() == 0
-    assert graphs.connected_components(links).count() == 0
+    assert tuples(graph_of(spark, 2, []).page_rank()) == [(0, 0.5), (1, 0.5)]
+    assert graph_of(spark, 0, []).page_rank().count() == 0
+    assert graphs.connected_components(frame(spark, LINKS, [])).count() == 0
 
 
 @pytest.fixture(scope="module")

@@ -71,10 +71,10 @@ def test_latest_row_is_taken_whole_with_nulls_first(spark):
     assert tuples(latest) == [("a", "t1", 1, None, 2), ("b", None, 2, "y", 2)]
 
 
-@pytest.mark.parametrize("slices", [1, 23])
-def test_sequences_equal_plain_windows(skewed, slices):
+@pytest.mark.parametrize("max_whole", [0, 100, 10_000])
+def test_sequences_equal_plain_windows(skewed, shuffle_joins, max_whole):
     value, kept = F.col("value"), F.col("id") % 700 < 200
-    sequences = Sequences.of(skewed, ["key"], ["value", "id"], slices).where(kept)
+    sequences = Sequences.of(skewed, ["key"], ["value", "id"], max_whole).where(kept)
     result = sequences.with_columns(
         previous={"before": value},
         following={"after": value},
@@ -94,7 +94,8 @@ def test_sequences_equal_plain_windows(skewed, slices):
 
 
 def test_sequences_cut_a_hot_group_into_slices(skewed, shuffle_joins):
-    assert largest_task_share(Sequences.of(skewed, ["key"], ["id"]).rows) < 0.25
+    sliced = Sequences.of(skewed, ["key"], ["id"], max_whole=100).sliced
+    assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 300
 
 
 def test_exact_medians(skewed, shuffle_joins):
@@ -103,7 +104,7 @@ def test_exact_medians(skewed, shuffle_joins):
         values[key].append(value)
     counted = skewed.dropna(subset="value").groupBy("key", "value").count()
     expected = [(key, float(statistics.median(found))) for key, found in values.items()]
-    assert_same_rows(exact_medians(counted, ["key"], "value", "count"), expected)
+    assert_same_rows(exact_medians(counted, ["key"], "value", "count", max_whole=20), expected)
 
 
 def test_top_rows(skewed):
