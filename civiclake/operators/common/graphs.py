@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import named, record
-from civiclake.operators.skew import shuffle_width, with_group_aggregates
-from civiclake.sources.storage import checkpoint, release, stage
+from civiclake.operators.common.skew import with_group_aggregates
+from civiclake.session import shuffle_width
+from civiclake.storage import checkpoint, release, stage
 
 _MIN_ROWS_PER_TASK = 20_000
 
@@ -207,7 +208,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         return stage(ordered.toDF("node", "other").distinct())
 
     def both_ways(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.inline(F.array(F.struct(node, other), record(node=other, other=node))))
+        turned = record(node=other, other=node)
+        return pairs.select(F.inline(F.array(F.struct(node, other), turned)))
 
     def are_stars(pairs: DataFrame) -> bool:
         tangled = (F.count("*") > 1) & (F.min(other) < node)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import ColumnOrName
-from civiclake.operators.columns import present_columns
+from civiclake.operators.common.columns import present_columns
 
 
 def sort_nulls_last(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import named, record
-from civiclake.operators.skew import shuffle_width
-from civiclake.sources.storage import checkpoint, stage
+from civiclake.session import shuffle_width
+from civiclake.storage import checkpoint, stage
 
 
 def _parities(text: str) -> Column:
@@ -83,12 +83,14 @@ def close_pairs(
     settled = []
     while True:
         pieces = _split(members, edits)
-        sizes = pieces.groupBy(*block).agg(F.count("*").alias("count"), F.max("anchor").alias("used"))
+        sizes = pieces.groupBy(*block).agg(
+            F.count("*").alias("count"), F.max("anchor").alias("has_anchor")
+        )
         crowded = stage(sizes.where(too_large))
         settled.append(pieces.join(crowded, block, "left_anti"))
-        if crowded.where("used").isEmpty():
+        if crowded.where("has_anchor").isEmpty():
             break
-        members = checkpoint(pieces.join(crowded.where("used"), block, "left_semi"))
+        members = checkpoint(pieces.join(crowded.where("has_anchor"), block, "left_semi"))
 
     blocks = reduce(DataFrame.union, settled)
     anchors = blocks.where("anchor").select(

@@ -10,16 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import ColumnOrName
-from civiclake.operators.columns import present_columns
+from civiclake.operators.common.columns import present_columns
+from civiclake.session import shuffle_width
 
 _SALT = "_salt"
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Split every key into a few parts per task. A retried task computes the same salts."""
     parts = F.lit(4 * shuffle_width(rows))

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from civiclake import presets
 from civiclake.functions.dates import whole_year
 from civiclake.functions.expressions import named, record
-from civiclake.operators.columns import with_costly_columns
-from civiclake.operators.skew import latest_per_key, shuffle_width
+from civiclake.operators.common.columns import with_costly_columns
+from civiclake.session import shuffle_width
 from civiclake.sources import jsonstat
 
-RELEASE_ORDER = ("retrieved_at", "document_id")
-
 # The columns that describe a cell in all of its dimensions, in the document's order.
 ALL_DIMENSIONS = ("dimension_names", "codes", "labels")
 
@@ -31,21 +29,6 @@ def require_valid_documents(entries: DataFrame) -> None:
         raise ValueError(f"Invalid cube documents, starting with {examples}")
 
 
-def valid_releases(entries: DataFrame) -> DataFrame:
-    """The dataset, retrieval time and id of each valid document in a catalogue."""
-    return entries.where(F.col("error").isNull()).select("dataset_code", *RELEASE_ORDER)
-
-
-def current_releases(entries: DataFrame) -> DataFrame:
-    """The newest valid release of each dataset in a catalogue."""
-    return latest_per_key(valid_releases(entries), ["dataset_code"], RELEASE_ORDER)
-
-
-def keep_current(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """The documents or observations that belong to a current release of the catalogue."""
-    return rows.join(current_releases(entries).select("document_id"), "document_id", "left_semi")
-
-
 def code_lists(documents: DataFrame) -> DataFrame:
     """One row per valid document, dimension and code, with the code's ordinal and label."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake import presets
 from civiclake.functions.dates import whole_year
 from civiclake.functions.expressions import record
-from civiclake.sources.storage import checkpoint
+from civiclake.storage import checkpoint
 
 SERIES_COLUMNS = (
     "document_id",

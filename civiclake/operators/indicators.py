@@ -114,7 +114,7 @@ def observation_indicators(
     keep: Sequence[str] = ("document_id", "position"),
     source_id: str = presets.CUBE_SOURCE_ID,
 ) -> DataFrame:
-    """One indicator row per cube observation, after the columns in `keep`. Nothing is aggregated."""
+    """One indicator row per cube observation, with the columns in `keep` in front."""
 
     def code(dimension: str, fallback: str = "") -> Column:
         return F.coalesce(clean_text(dimension), F.lit(fallback))

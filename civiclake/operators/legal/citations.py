@@ -11,9 +11,9 @@ from civiclake import presets
 from civiclake.functions.dates import parse_date
 from civiclake.functions.expressions import ColumnOrName, bind, first_true, named, record, reusable
 from civiclake.functions.text import clean_lower
-from civiclake.operators.graphs import Graph
-from civiclake.operators.skew import latest_harvest, salted_lookup
-from civiclake.sources.storage import checkpoint
+from civiclake.operators.common.graphs import Graph
+from civiclake.operators.common.skew import latest_harvest, salted_lookup
+from civiclake.storage import checkpoint
 
 CITATION = ("cited_type", "cited_number", "cited_year")
 

@@ -10,8 +10,8 @@ from civiclake.functions.dates import parse_date
 from civiclake.functions.expressions import named
 from civiclake.functions.numbers import safe_share
 from civiclake.functions.text import clean_lower, has_text
-from civiclake.operators.screening import ANY_FLAG, latest_flags
-from civiclake.operators.skew import latest_harvest, latest_per_key
+from civiclake.operators.common.skew import latest_harvest, latest_per_key
+from civiclake.operators.legal.screening import ANY_FLAG, latest_flags
 from civiclake.schemas import PLACE_COLUMNS
 
 ACT_DATES = ("publication_date", "effective_date", "repeal_date")

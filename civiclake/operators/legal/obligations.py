@@ -13,8 +13,8 @@ from civiclake import presets
 from civiclake.functions.expressions import first_true, named
 from civiclake.functions.identifiers import stable_id
 from civiclake.functions.text import clean_lower, whole_words
-from civiclake.operators.screening import ANY_FLAG, deadline_days, flag_provisions
-from civiclake.operators.skew import latest_harvest
+from civiclake.operators.common.skew import latest_harvest
+from civiclake.operators.legal.screening import ANY_FLAG, deadline_days, flag_provisions
 
 # Phrases that impose the action after them.
 DUTY_PHRASES = (

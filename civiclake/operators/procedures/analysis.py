@@ -1,4 +1,4 @@
-"""Administrative procedures: cleaning, links to the registry, and what they cost a business."""
+"""Which bodies handle procedures, what they cost a business, and how territories differ."""
 
 from collections.abc import Mapping
 
@@ -6,85 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.functions.expressions import first_true, named
-from civiclake.functions.numbers import (
-    non_negative,
-    parse_italian_number,
-    parse_number,
-    parse_yes_no,
-    safe_share,
-)
-from civiclake.functions.text import canonical_name, clean_code, clean_lower, has_text
-from civiclake.operators.sequences import exact_medians
-from civiclake.operators.skew import latest_harvest, salted_lookup
-from civiclake.operators.territories import keep_listed_regions, quality_flag
-from civiclake.sources.storage import checkpoint
-
-CLEAN_COLUMNS = (
-    "procedure_id",
-    "procedure_name_original",
-    "procedure_name_standardized",
-    "procedure_type",
-    "life_event",
-    "economic_sector",
-    "authority_name_standardized",
-    "authority_code",
-    "territorial_code",
-    "region_code",
-    "deadline_days",
-    "deadline_day_type",
-    "fee_amount",
-    "is_digital_submission",
-    "is_end_to_end",
-    "needs_presence",
-    "source_id",
-    "retrieved_at",
-)
+from civiclake.functions.expressions import named
+from civiclake.functions.numbers import non_negative, safe_share
+from civiclake.operators.common.sequences import exact_medians
+from civiclake.operators.common.skew import salted_lookup
+from civiclake.operators.procedures.cleaning import standardize_procedures
+from civiclake.operators.registry.territories import keep_listed_regions, quality_flag
+from civiclake.storage import checkpoint
 
 QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
 
-def fees_and_deadlines(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """The fee and deadline of each harvest as numbers, telling a missing fee from an invalid one."""
-    states = {"ok": F.col("fee_amount").isNotNull(), "invalid": has_text("fee_eur")}
-    return (
-        raw.withColumn("fee_amount", parse_italian_number("fee_eur", strict))
-        .select(
-            "procedure_id",
-            "retrieved_at",
-            "fee_amount",
-            first_true(states, "missing").alias("fee_state"),
-            parse_number("statutory_deadline_days").alias("deadline_days"),
-        )
-        .distinct()
-    )
-
-
-def standardize_procedures(raw: DataFrame, *columns: str) -> DataFrame:
-    """The latest harvest of each procedure, cleaned.
-
-    Only `columns` are computed and shuffled. Without any, the result has all clean columns,
-    followed by the raw ones that they do not replace.
-    """
-    categories = ("procedure_type", "life_event", "economic_sector", "deadline_day_type")
-    cleaned = raw.withColumns(
-        {
-            "procedure_name_standardized": canonical_name("procedure_name_original"),
-            "authority_name_standardized": canonical_name("competent_authority"),
-            "authority_code": clean_code("authority_code"),
-            "territorial_code": clean_code("territorial_code"),
-            **{name: clean_lower(name) for name in categories},
-            "deadline_days": parse_number("statutory_deadline_days"),
-            "fee_amount": parse_italian_number("fee_eur"),
-            "is_digital_submission": parse_yes_no("digital_submission"),
-            "is_end_to_end": parse_yes_no("end_to_end_digital"),
-            "needs_presence": parse_yes_no("physical_presence_required"),
-        }
-    ).withColumn("region_code", F.substring("territorial_code", 1, 2))
-    wanted = ["procedure_id", *(columns or (*CLEAN_COLUMNS, *raw.columns)), "retrieved_at"]
-    return latest_harvest(cleaned.select(*dict.fromkeys(wanted)), "procedure_id")
-
-
 def _calendar_deadline() -> Column:
     """Deadlines in working days are left out, since they cannot be compared with the others."""
     in_calendar_days = F.col("deadline_day_type") == presets.CALENDAR_DAYS

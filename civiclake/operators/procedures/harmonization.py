@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import ColumnOrName, bind, record
 from civiclake.functions.text import clean_text, normalize_header
-from civiclake.operators.procedures import standardize_procedures
-from civiclake.operators.skew import latest_per_key, salted_lookup
-from civiclake.sources.storage import checkpoint
+from civiclake.operators.common.skew import latest_per_key, salted_lookup
+from civiclake.operators.procedures.cleaning import standardize_procedures
+from civiclake.storage import checkpoint
 
 # Italian articles, prepositions and conjunctions, without accents or apostrophes.
 STOP_WORDS = (

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from civiclake import presets, schemas
 from civiclake.functions.expressions import first_true
 from civiclake.functions.json import is_json_value, utf8_text
-from civiclake.operators.columns import require_columns
-from civiclake.operators.sequences import Sequences
-from civiclake.operators.skew import latest_per_key
+from civiclake.operators.common.columns import require_columns
+from civiclake.operators.common.sequences import Sequences
+from civiclake.operators.common.skew import latest_per_key
 
 
 def official_url(catalogue: DataFrame, source_id: str) -> Column:
@@ -111,7 +111,7 @@ def freshness(
 
 
 def verify_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Compare each file with the size and hash in its current manifest. Only hashes are shuffled."""
+    """Compare each file with the size and hash in its current manifest, shuffling no content."""
     actual = files.select(
         "path",
         F.sha2("content", 256).alias("actual_sha256"),

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 from civiclake import presets
 from civiclake.functions.expressions import record
 from civiclake.functions.numbers import parse_number, safe_share
-from civiclake.operators.columns import absent_columns, present_columns
+from civiclake.operators.common.columns import absent_columns, present_columns
 
 REPORT_SCHEMA = (
     "check_name string, dataset_name string, check_status string, affected_rows bigint, "

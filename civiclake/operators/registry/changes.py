@@ -1,12 +1,14 @@
 """The registry over time: its current state, its version history and what an update changed."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import first_true, record
-from civiclake.operators.registry import standardize_registry
-from civiclake.operators.sequences import Sequences
-from civiclake.operators.skew import latest_per_key
+from civiclake.operators.common.sequences import Sequences
+from civiclake.operators.common.skew import latest_per_key
+from civiclake.operators.registry.cleaning import standardize_registry
 
 # What is kept of a body's record, besides its code.
 STATE_COLUMNS = (
@@ -54,6 +56,12 @@ def current_records(records: DataFrame) -> DataFrame:
     return latest_per_key(records.where(has_code()), ["authority_code"], RECORD_ORDER)
 
 
+def records_as_of(records: DataFrame, day: date) -> DataFrame:
+    """The last record of each code among those retrieved by the end of a day, or undated."""
+    later = F.substring("retrieved_at", 1, 10) > day.isoformat()
+    return current_records(records.where(~later.eqNullSafe(True)))
+
+
 def version_history(records: DataFrame) -> DataFrame:
     """One row for each stretch of a body's records in which no tracked field changes."""
     tracked = F.struct(*TRACKED_FIELDS)

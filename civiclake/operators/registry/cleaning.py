@@ -9,7 +9,7 @@ from civiclake import presets, schemas
 from civiclake.functions.expressions import ColumnOrName, any_of, bind, first_true, reusable
 from civiclake.functions.identifiers import stable_id
 from civiclake.functions.text import canonical_name, clean_code, clean_lower, clean_text
-from civiclake.operators.columns import (
+from civiclake.operators.common.columns import (
     normalize_column_names,
     require_columns,
     with_optional_columns,

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import named
 from civiclake.functions.text import clean_code
-from civiclake.operators.graphs import connected_components
-from civiclake.operators.similarity import close_pairs
-from civiclake.operators.skew import mark_duplicates, with_group_aggregates
-from civiclake.sources.storage import checkpoint
+from civiclake.operators.common.graphs import connected_components
+from civiclake.operators.common.similarity import close_pairs
+from civiclake.operators.common.skew import mark_duplicates, with_group_aggregates
+from civiclake.storage import checkpoint
 
 
 def mark_repeated_authorities(authorities: DataFrame) -> DataFrame:

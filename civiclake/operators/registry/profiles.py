@@ -1,25 +1,13 @@
-"""Quick summaries of a table: missing values, largest groups, row counts and distinct counts."""
+"""Quick profiles of the registry: its commonest types and its numbers of distinct values."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.operators.ranking import top_rows
-
-
-def missing_shares(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The share of null values in each field."""
-    shares = (F.avg(F.col(field).isNull().cast("double")).alias(field) for field in fields)
-    return rows.agg(*shares).unpivot([], list(fields), "field", "missing_share")
-
-
-def largest_groups(rows: DataFrame, keys: Sequence[str], count: int, name: str) -> DataFrame:
-    """The `count` groups with most rows, their size in column `name`. Smaller keys win ties."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(name))
-    return top_rows(sizes, [F.desc(name), *map(F.asc_nulls_last, keys)], count)
+from civiclake.functions.expressions import named
+from civiclake.operators.common.summaries import largest_groups
 
 
 def most_frequent_types(authorities: DataFrame, count: int = 15) -> DataFrame:
@@ -28,15 +16,6 @@ def most_frequent_types(authorities: DataFrame, count: int = 15) -> DataFrame:
     return largest_groups(labelled, ["authority_type"], count, "authority_count")
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `row_count` of each table under its `dataset_name`."""
-    counts = (
-        rows.agg(F.lit(name).alias("dataset_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
-
-
 def estimate_distincts_by_region(
     authorities: DataFrame, regions: DataFrame, columns: Mapping[str, str], precision: int = 14
 ) -> DataFrame:
@@ -46,15 +25,19 @@ def estimate_distincts_by_region(
     errs by about 2**(-precision / 2) beyond, and depends neither on repeats nor on row order.
     Sketches are merged in two steps, so that no task receives one from every input partition.
     """
-    lane = (F.spark_partition_id() % 256).alias("lane")
-    sketches = authorities.select("*", lane).groupBy("region_code", "lane").agg(
-        F.count("*").alias("row_count"),
-        *(F.theta_sketch_agg(column, precision).alias(name) for name, column in columns.items()),
+    sketched = {name: F.theta_sketch_agg(column, precision) for name, column in columns.items()}
+    sketches = (
+        authorities.withColumn("lane", F.spark_partition_id() % 256)
+        .groupBy("region_code", "lane")
+        .agg(F.count("*").alias("row_count"), *named(sketched))
     )
+    # The country keeps its row even if the registry has none.
+    no_rows = authorities.sparkSession.range(1, numPartitions=1).toDF("row_count")
     listed_code = F.when(F.col("region_name").isNotNull(), F.col("region_code"))
     territories = F.array_compact(F.array(listed_code, F.lit(presets.COUNTRY_CODE)))
     return (
         sketches.join(regions, "region_code", "left")
+        .unionByName(no_rows, allowMissingColumns=True)
         .withColumn("territorial_code", F.explode(territories))
         .groupBy("territorial_code")
         .agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civiclake import presets
 from civiclake.functions.expressions import ColumnOrName, as_column, first_true, named
 from civiclake.functions.numbers import safe_share
+from civiclake.operators.common.ranking import number_rows
 from civiclake.operators.indicators import (
     dating,
     latest_day,
@@ -17,7 +18,6 @@ from civiclake.operators.indicators import (
     tally_registry,
     unpivot_measures,
 )
-from civiclake.operators.ranking import number_rows
 
 COMPARISON_METHOD = (
     "Ogni ente conta nella regione del comune in cui ha sede, anche se opera altrove."

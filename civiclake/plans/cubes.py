@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.operators import cube_releases, cubes, series
+from civiclake.operators.cubes import decoding, releases, series
 from civiclake.operators.indicators import observation_indicators
 from civiclake.sources.lake import CUBE_CATALOG, CUBE_OBSERVATIONS, Lake
 from civiclake.sources.merge_table import MergeTable
@@ -16,21 +16,21 @@ class MergedReleases:
 
     def __init__(self, lake: Lake):
         self.table = MergeTable(
-            lake.spark, lake.folder("clean", "merged_observations"), cube_releases.combine_releases
+            lake.spark, lake.folder("clean", "merged_observations"), releases.combine_releases
         )
 
     def merge(self, documents: DataFrame) -> None:
         """Merge releases in any order. Documents that were merged before are skipped."""
         if (merged := self.table.receipts()) is not None:
             documents = documents.join(merged, "document_id", "left_anti")
-        self.table.merge(cube_releases.merged_cells(documents), documents.select("document_id"))
+        self.table.merge(releases.merged_cells(documents), documents.select("document_id"))
 
 
 def current_indicators(documents: DataFrame, peers_along: str | None = None) -> DataFrame:
     """The indicator rows of each dataset's newest valid release; older ones are not expanded."""
-    current = cubes.keep_current(documents, cubes.catalog(documents))
+    current = releases.keep_current(documents, decoding.catalog(documents))
     keep = ["document_id", "position", *(["peer_group"] if peers_along else [])]
-    return observation_indicators(cubes.observations(current, peers_along=peers_along), keep)
+    return observation_indicators(decoding.observations(current, peers_along=peers_along), keep)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +39,20 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_catalog(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Describe and validate every cube document. With `strict`, an invalid one stops the job."""
-    entries = cubes.catalog(_documents(spark, data_dir)).drop("retrieved_at")
+    entries = decoding.catalog(_documents(spark, data_dir)).drop("retrieved_at")
     if strict:
-        cubes.require_valid_documents(entries)
+        decoding.require_valid_documents(entries)
     return entries
 
 
 def cube_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered codes and labels of every dimension of every valid cube."""
-    return cubes.code_lists(_documents(spark, data_dir))
+    return decoding.code_lists(_documents(spark, data_dir))
 
 
 def cube_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every valid cube, empty ones too, so that missing differs from zero."""
-    return cubes.full_grid(_documents(spark, data_dir))
+    return decoding.full_grid(_documents(spark, data_dir))
 
 
 def clean_cube_observations(
@@ -64,18 +64,18 @@ def clean_cube_observations(
     """
     lake = Lake(spark, output_dir)
     documents = load_optional_input(spark, data_dir, "cube_documents")
-    entries = lake.publish(CUBE_CATALOG, cubes.catalog(documents))
+    entries = lake.publish(CUBE_CATALOG, decoding.catalog(documents))
     invalid = entries.where(F.col("error").isNotNull())
     lake.set_aside("cube_documents", invalid.select("document_id", "dataset_code", "error"))
-    stored = lake.publish(CUBE_OBSERVATIONS, cubes.observations(documents))
-    return stored.drop(*cubes.ALL_DIMENSIONS)
+    stored = lake.publish(CUBE_OBSERVATIONS, decoding.observations(documents))
+    return stored.drop(*decoding.ALL_DIMENSIONS)
 
 
 def cube_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations, with a code and a label column for every dimension that any cube has."""
     documents = _documents(spark, data_dir)
-    table = cubes.observations(documents, cubes.dimensions_in_use(documents))
-    return table.drop(*cubes.ALL_DIMENSIONS)
+    table = decoding.observations(documents, decoding.dimensions_in_use(documents))
+    return table.drop(*decoding.ALL_DIMENSIONS)
 
 
 def slice_cube(
@@ -86,8 +86,8 @@ def slice_cube(
     last_year: int = presets.LAST_ANALYSIS_YEAR,
 ) -> DataFrame:
     """The observations of the compared geographies in the years under study."""
-    observations = cubes.observations(_documents(spark, data_dir))
-    return cubes.slice_observations(observations, geographies, first_year, last_year).select(
+    observations = decoding.observations(_documents(spark, data_dir))
+    return decoding.slice_observations(observations, geographies, first_year, last_year).select(
         "document_id", "position", "dataset_code", *presets.CUBE_DIMENSIONS, "value", "status"
     )
 
@@ -119,15 +119,15 @@ def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many observations each release added, removed, revised and left alone."""
-    return cube_releases.revisions(_documents(spark, data_dir))
+    return releases.revisions(_documents(spark, data_dir))
 
 
 def upsert_cube_releases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Merge all releases, in several runs, into a table that takes revisions and forgets nothing."""
-    releases = MergedReleases(Lake(spark, output_dir))
+    """Merge all releases, in several runs, into a table that takes revisions and drops no cell."""
+    merged = MergedReleases(Lake(spark, output_dir))
     for delivery in in_arrival_order(_documents(spark, data_dir), "document_id", runs):
-        releases.merge(delivery)
-    releases.table.compact()
-    return releases.table.read().drop("retrieved_at")
+        merged.merge(delivery)
+    merged.table.compact()
+    return merged.table.read().drop("retrieved_at")

@@ -20,7 +20,7 @@ def _last_place(dimension: str) -> str:
 
 
 def _ordinals_except(dimension: str) -> str:
-    return f"list_filter(ordinals, lambda o, place: place IS DISTINCT FROM {_last_place(dimension)})"
+    return f"list_filter(ordinals, lambda o, nth: nth IS DISTINCT FROM {_last_place(dimension)})"
 
 
 _DIMENSION_COLUMNS = ", ".join(

@@ -10,7 +10,8 @@ _FULL_WIDTH_LETTERS = "".join(chr(ord(letter) + 0xFEE0) for letter in string.asc
 
 def clean(text: str) -> str:
     """Cleaned text. DuckDB has no NFKC, so NFC is helped along for the forms that typists use."""
-    plain = f"translate(replace({text}, 'ﬁ', 'fi'), '{_FULL_WIDTH_LETTERS}', '{string.ascii_letters}')"
+    split = f"replace({text}, 'ﬁ', 'fi')"
+    plain = f"translate({split}, '{_FULL_WIDTH_LETTERS}', '{string.ascii_letters}')"
     return f"nullif(trim(regexp_replace(nfc_normalize({plain}), '{SPACE}+', ' ', 'g')), '')"
 
 

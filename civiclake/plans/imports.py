@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from civiclake import schemas
 from civiclake.operators.provenance import current_manifests, inspect_deliveries
-from civiclake.operators.registry import standardize_registry
-from civiclake.plans.provenance import scan_manifests
+from civiclake.operators.registry.cleaning import standardize_registry
 from civiclake.sources import deliveries, workbooks
 from civiclake.sources.files import has_extension, scan_files, unpack_files
 from civiclake.sources.lake import PARQUET_AND_CSV, Dataset, Lake
-from civiclake.sources.storage import checkpoint, new_folder
-from civiclake.sources.tables import load_input
+from civiclake.sources.manifests import parse_manifests
+from civiclake.sources.tables import load_input, load_optional_input
+from civiclake.storage import checkpoint, new_folder
 
 
 def _delivered(
@@ -84,11 +84,16 @@ def ingest_registry_workbooks(
     addresses = load_input(spark, data_dir, "source_catalogue").select(
         "source_id", F.col("official_url").alias("source_url")
     )
+    sidecars = parse_manifests(load_optional_input(spark, data_dir, "download_manifests"))
+    manifests = current_manifests(sidecars, "source_id", "retrieved_at")
+    # The archive names each file's source; for other files, their manifest does.
+    archived = load_optional_input(spark, data_dir, "landed_files", spread=False).select(
+        "path", F.col("source_id").alias("archived_under")
+    )
     origins = (
-        load_input(spark, data_dir, "landed_files", spread=False)
-        .select("path", "source_id")
+        archived.join(manifests, "path", "full")
+        .withColumn("source_id", F.coalesce("archived_under", "source_id"))
         .join(addresses, "source_id", "left")
-        .join(current_manifests(scan_manifests(spark, data_dir), "retrieved_at"), "path", "left")
     )
     authorities = standardize_registry(records.join(origins, "path", "left"))
     return lake.publish(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.common.ranking import top_rows
 from civiclake.operators.indicators import combine_indicators, indicators_by_type
-from civiclake.operators.ranking import top_rows
 from civiclake.plans.cubes import current_indicators
 from civiclake.plans.registry import load_authorities
 from civiclake.sources.lake import INDICATORS, Lake

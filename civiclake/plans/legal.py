@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.operators import citations, legislation, models, screening
-from civiclake.operators.graphs import Graph
-from civiclake.operators.obligations import obligations
+from civiclake.operators.common.graphs import Graph
+from civiclake.operators.legal import citations, legislation, scoring, screening
+from civiclake.operators.legal.obligations import obligations
 from civiclake.sources.lake import LEGAL_ACTS, LEGAL_PROVISIONS, Dataset, Lake
-from civiclake.sources.storage import checkpoint
 from civiclake.sources.tables import load_input, load_optional_input
+from civiclake.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,12 @@ def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.count_flags(screening.flag_provisions(_provisions(spark, data_dir)))
 
 
+def flag_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often manual review confirms each flag, and how many obligations the flag finds."""
+    reviews = load_input(spark, data_dir, "provision_reviews")
+    return scoring.flag_accuracy(_provisions(spark, data_dir), reviews)
+
+
 def act_screening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each act, how many of its provisions may hold duties, deadlines or sanctions."""
     return screening.flags_by_act(_acts(spark, data_dir), _provisions(spark, data_dir))
@@ -78,9 +84,9 @@ def score_provisions_for_review(
     reviews = load_input(spark, data_dir, "provision_reviews")
     scores = lake.publish(
         Dataset("provision_scores", "processed"),
-        models.score_provisions(_provisions(spark, data_dir), reviews),
+        scoring.score_provisions(_provisions(spark, data_dir), reviews),
     )
-    quality = models.ranking_quality(scores)
+    quality = scoring.ranking_quality(scores)
     report = lake.publish(Dataset("provision_score_quality", "quality"), quality)
     log.info("Obligation model: %s", [row.asDict() for row in report.take(2)])
     return scores.drop(screening.ANY_FLAG)

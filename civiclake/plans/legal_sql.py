@@ -13,7 +13,6 @@ _FLAGS = ", ".join(
     for flag, phrase in _PHRASES.items()
 )
 
-FLAG_NAMES = str(list(_PHRASES))
 FLAG_VALUES = f"[{', '.join(_PHRASES)}]"
 
 FLAGGED_PROVISIONS = f"""
@@ -30,6 +29,18 @@ FROM (
     ON * INTO NAME flag VALUE true_count)
 """
 
+FLAG_PRECISION = f"""
+SELECT flag, count(*) FILTER (raised) AS reviewed_count,
+    count(*) FILTER (raised AND obliges) AS confirmed_count,
+    confirmed_count / nullif(reviewed_count, 0) AS "precision",
+    confirmed_count / nullif(count(*) FILTER (obliges), 0) AS recall
+FROM (UNPIVOT {LATEST_PROVISIONS} ON COLUMNS('^candidate_') INTO NAME flag VALUE raised)
+JOIN (
+    SELECT provision_id, last(imposes_obligation ORDER BY reviewed_at, review_id) AS obliges
+    FROM provision_reviews WHERE imposes_obligation IS NOT NULL GROUP BY ALL) USING (provision_id)
+GROUP BY flag
+"""
+
 FLAGS_BY_ACT = f"""
 SELECT act_id, title, count(provision_id) AS provision_count,
     count(*) FILTER (candidate_for_review) AS review_count,

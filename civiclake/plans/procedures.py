@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import presets
-from civiclake.operators import procedures
-from civiclake.operators.citations import legal_bases
-from civiclake.operators.harmonization import harmonize_names
+from civiclake.operators.legal.citations import legal_bases
+from civiclake.operators.procedures import analysis, cleaning
+from civiclake.operators.procedures.harmonization import harmonize_names
 from civiclake.plans.registry import load_authorities
 from civiclake.sources.lake import PROCEDURES, Lake
 from civiclake.sources.tables import load_input, load_optional_input
@@ -19,7 +19,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_procedure_numbers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Fees and deadlines as numbers. With `strict`, an invalid fee is an error that quotes it."""
-    return procedures.fees_and_deadlines(_raw(spark, data_dir), strict)
+    return cleaning.fees_and_deadlines(_raw(spark, data_dir), strict)
 
 
 def clean_procedures(
@@ -27,35 +27,35 @@ def clean_procedures(
 ) -> DataFrame:
     """Publish the latest harvest of each procedure, cleaned. Raw columns stay in storage."""
     raw = load_optional_input(spark, data_dir, "administrative_procedures")
-    stored = Lake(spark, output_dir).publish(PROCEDURES, procedures.standardize_procedures(raw))
-    return stored.select(*procedures.CLEAN_COLUMNS)
+    stored = Lake(spark, output_dir).publish(PROCEDURES, cleaning.standardize_procedures(raw))
+    return stored.select(*cleaning.CLEAN_COLUMNS)
 
 
 def link_procedures_to_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each procedure's competent body in the registry, by code or else by canonical name."""
-    return procedures.link_to_authorities(_raw(spark, data_dir), load_authorities(spark, data_dir))
+    return analysis.link_to_authorities(_raw(spark, data_dir), load_authorities(spark, data_dir))
 
 
 def procedure_digital_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and type, the share of procedures that can be completed wholly online."""
     regions = load_input(spark, data_dir, "region_codes")
-    return procedures.digital_shares(_raw(spark, data_dir), regions)
+    return analysis.digital_shares(_raw(spark, data_dir), regions)
 
 
 def procedure_territorial_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the fee and the deadline of the same procedure differ between regions."""
     regions = load_input(spark, data_dir, "region_codes")
-    return procedures.variation_between_regions(_raw(spark, data_dir), regions)
+    return analysis.variation_between_regions(_raw(spark, data_dir), regions)
 
 
 def life_event_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a business event involves in each territory and sector."""
-    return procedures.burden_by_life_event(_raw(spark, data_dir))
+    return analysis.burden_by_life_event(_raw(spark, data_dir))
 
 
 def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usual and extreme fees and deadlines for each type of procedure."""
-    return procedures.quantiles_by_type(_raw(spark, data_dir))
+    return analysis.quantiles_by_type(_raw(spark, data_dir))
 
 
 def procedure_legal_basis(

@@ -10,8 +10,8 @@ from civiclake.operators import provenance
 from civiclake.sources.files import store_files
 from civiclake.sources.lake import SOURCE_INVENTORY, Dataset, Lake
 from civiclake.sources.manifests import parse_manifests
-from civiclake.sources.storage import checkpoint
 from civiclake.sources.tables import load_input, load_optional_input
+from civiclake.storage import checkpoint
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that check raw inputs and published datasets. They report and never change data."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civiclake import presets, schemas
 from civiclake.functions.text import clean_code
 from civiclake.operators import quality
-from civiclake.operators.profiles import row_counts
+from civiclake.operators.common.summaries import row_counts
 from civiclake.operators.quality import (
     Exists,
     HasColumns,
@@ -23,6 +23,7 @@ from civiclake.plans.indicators import build_indicators
 from civiclake.plans.provenance import build_source_inventory
 from civiclake.plans.registry import clean_registry
 from civiclake.plans.territories import publish_comparisons
+from civiclake.session import run_together
 from civiclake.sources.lake import (
     AUTHORITIES,
     INDICATORS,
@@ -32,8 +33,8 @@ from civiclake.sources.lake import (
     Dataset,
     Lake,
 )
-from civiclake.sources.storage import exists
 from civiclake.sources.tables import input_path, load_input, load_optional_input
+from civiclake.storage import exists
 
 VALID_STATUS = OneOf("status", presets.SOURCE_STATUSES, "valid_source_status")
 
@@ -99,20 +100,28 @@ def publish_quality_report(
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the inventory, authorities, indicators and comparisons, and report on their quality."""
+    """Check the inventory, authorities, indicators and comparisons stored under `output_dir`.
+
+    Without that folder, they are first published from the inputs to a scratch folder, which shows
+    what a refresh would give.
+    """
     lake = Lake(spark, output_dir)
-    publish_comparisons(lake, data_dir, clean_registry(spark, data_dir, lake.root))
-    build_source_inventory(spark, data_dir, lake.root)
-    build_indicators(spark, data_dir, lake.root)
+
+    def publish_registry() -> None:
+        publish_comparisons(lake, data_dir, clean_registry(spark, data_dir, lake.root))
+
+    if output_dir is None:
+        others = (build_source_inventory, build_indicators)
+        jobs = [partial(job, spark, data_dir, lake.root) for job in others]
+        run_together(spark, [publish_registry, *jobs])
     return publish_quality_report(lake)
 
 
 def failing_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The warnings and failures in the saved quality report, which is made first if there is none."""
-    lake = Lake(spark, output_dir)
-    report = lake.find(QUALITY_REPORT, quality.REPORT_SCHEMA)
+    """The warnings and failures in the saved quality report, which is made if there is none."""
+    report = Lake(spark, output_dir).find(QUALITY_REPORT, quality.REPORT_SCHEMA)
     if report is None:
-        report = quality_report(spark, data_dir, lake.root)
+        report = quality_report(spark, data_dir, output_dir)
     return quality.needing_attention(report).drop(*_PROSE)
 
 

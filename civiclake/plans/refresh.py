@@ -5,17 +5,20 @@ run alone, and a stopped refresh can simply be started again.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.operators import cubes, profiles, series, territories
+from civiclake.operators.common import summaries
+from civiclake.operators.cubes import releases, series
 from civiclake.operators.indicators import (
     combine_indicators,
     indicators_by_type,
     observation_indicators,
 )
+from civiclake.operators.registry import profiles, territories
 from civiclake.plans.cubes import clean_cube_observations
 from civiclake.plans.legal import screen_legal_provisions
 from civiclake.plans.procedures import clean_procedures
@@ -23,6 +26,7 @@ from civiclake.plans.provenance import build_source_inventory
 from civiclake.plans.quality import publish_quality_report
 from civiclake.plans.registry import clean_registry
 from civiclake.plans.territories import publish_comparisons
+from civiclake.session import run_together
 from civiclake.sources import lake as datasets
 from civiclake.sources.lake import Dataset, Lake
 from civiclake.sources.tables import load_input
@@ -43,8 +47,8 @@ PUBLISHED = (
 
 
 def _stored_cube_indicators(lake: Lake) -> DataFrame:
-    observations = lake.read(datasets.CUBE_OBSERVATIONS)
-    return observation_indicators(cubes.keep_current(observations, lake.read(datasets.CUBE_CATALOG)))
+    observations, catalog = lake.read(datasets.CUBE_OBSERVATIONS), lake.read(datasets.CUBE_CATALOG)
+    return observation_indicators(releases.keep_current(observations, catalog))
 
 
 def _indicators(spark: SparkSession, data_dir: str, output_dir: str) -> None:
@@ -81,37 +85,40 @@ def _charts(spark: SparkSession, data_dir: str, output_dir: str) -> None:
         lake.publish(Dataset(name, "charts", ("csv",), (order,)), rows)
 
 
-# The registry comes first: if it is missing or empty, the refresh stops with nothing replaced.
-STEPS = {
-    "registry": clean_registry,
-    "inventory": build_source_inventory,
-    "legal": screen_legal_provisions,
-    "procedures": clean_procedures,
-    "cubes": clean_cube_observations,
-    "indicators": _indicators,
-    "comparisons": _comparisons,
-    "quality": _quality,
-    "charts": _charts,
-}
+# Steps of one phase read nothing of each other's, so they share the cluster. The registry comes
+# first: if it is missing or empty, the refresh stops with nothing replaced.
+PHASES = (
+    {"registry": clean_registry},
+    {
+        "inventory": build_source_inventory,
+        "legal": screen_legal_provisions,
+        "procedures": clean_procedures,
+        "cubes": clean_cube_observations,
+    },
+    {"indicators": _indicators, "comparisons": _comparisons},
+    {"quality": _quality, "charts": _charts},
+)
+STEPS = tuple(name for phase in PHASES for name in phase)
 
 
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    steps: tuple[str, ...] = tuple(STEPS),
+    steps: tuple[str, ...] = STEPS,
 ) -> DataFrame:
     """Run all steps, or the chosen ones, in order, and count the rows of each stored dataset."""
     if not steps or not set(steps) <= set(STEPS):
         raise ValueError(f"Cannot run {list(steps)}: choose steps from {', '.join(STEPS)}")
     lake = Lake(spark, output_dir)
-    for name, step in STEPS.items():
-        if name in steps:
-            log.info("Refresh step %s, writing to %s", name, lake.root)
-            step(spark, data_dir, lake.root)
+    for phase in PHASES:
+        if chosen := [name for name in phase if name in steps]:
+            log.info("Refreshing %s under %s", ", ".join(chosen), lake.root)
+            jobs = (partial(phase[name], spark, data_dir, lake.root) for name in chosen)
+            run_together(spark, jobs)
 
     stored = {item.name: rows for item in PUBLISHED if (rows := lake.find(item)) is not None}
     layers = F.create_map(*(F.lit(text) for item in PUBLISHED for text in (item.name, item.layer)))
-    return profiles.row_counts(stored).select(
+    return summaries.row_counts(stored).select(
         "dataset_name", layers[F.col("dataset_name")].alias("layer"), "row_count"
     )

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import presets, schemas
-from civiclake.operators import duplicates, models, profiles
-from civiclake.operators.columns import present_columns
+from civiclake.operators.common import summaries
+from civiclake.operators.common.columns import present_columns
 from civiclake.operators.provenance import with_source
-from civiclake.operators.registry import standardize_registry
+from civiclake.operators.registry import duplicates, profiles, type_model
+from civiclake.operators.registry.cleaning import standardize_registry
 from civiclake.sources.lake import AUTHORITIES, Dataset, Lake
 from civiclake.sources.tables import load_input, read_table, write_table
 
@@ -82,7 +83,7 @@ def similar_authority_names(spark: SparkSession, data_dir: str, edits: int = 2)
 def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the website, the digital address and the municipality are missing."""
     fields = ["website", "digital_address", "municipality_code"]
-    return profiles.missing_shares(load_authorities(spark, data_dir), fields)
+    return summaries.missing_shares(load_authorities(spark, data_dir), fields)
 
 
 def top_authority_types(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
@@ -94,7 +95,7 @@ def top_level_type_groups(spark: SparkSession, data_dir: str, count: int = 30) -
     """The largest groups of bodies by territorial level and type."""
     keys = ["territorial_level", "authority_type"]
     authorities = load_authorities(spark, data_dir)
-    groups = profiles.largest_groups(authorities, keys, count, "authority_count")
+    groups = summaries.largest_groups(authorities, keys, count, "authority_count")
     return groups.select("position", *keys, "authority_count")
 
 
@@ -120,9 +121,9 @@ def predict_authority_type(
     lake = Lake(spark, output_dir)
     predictions = lake.publish(
         Dataset("authority_type_predictions", "processed"),
-        models.predict_types(load_authorities(spark, data_dir)),
+        type_model.predict_types(load_authorities(spark, data_dir)),
     )
-    accuracy = models.type_accuracy(predictions)
+    accuracy = type_model.type_accuracy(predictions)
     report = lake.publish(Dataset("authority_type_accuracy", "quality"), accuracy)
     log.info("Type model: %s", report.first().asDict())
     return predictions
@@ -131,7 +132,7 @@ def predict_authority_type(
 def export_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sort_by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Export the raw registry as Parquet, CSV and JSON, and show its fragile fields as read back."""
+    """Export the raw registry as Parquet, CSV and JSON, and return fragile fields as read back."""
     lake = Lake(spark, output_dir)
     registry = load_input(spark, data_dir, "registry_entries")
     shown = ["entry_id", "codice_ipa", "denominazione_ente", "codice_fiscale_ente"]

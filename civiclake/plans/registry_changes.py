@@ -1,15 +1,17 @@
 """Jobs that follow the registry through its nightly updates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.operators import registry_changes as changes
-from civiclake.operators.territories import regional_variation
+from civiclake.operators.registry import changes
+from civiclake.operators.registry.territories import regional_variation
 from civiclake.sources.lake import Dataset, Lake
 from civiclake.sources.merge_table import MergeTable
-from civiclake.sources.storage import checkpoint
 from civiclake.sources.tables import in_arrival_order, load_input
+from civiclake.storage import checkpoint
 
 
 class CurrentRegistry:
@@ -24,7 +26,7 @@ class CurrentRegistry:
         )
 
     def merge(self, raw: DataFrame, origin: str) -> None:
-        """Merge a full download ("entry") or updates ("update"), in any order, any number of times."""
+        """Merge a full download ("entry") or updates ("update"), in any order and repeatedly."""
         records = checkpoint(changes.registry_records(raw, origin))
         self.quarantine.merge(records.where(~changes.has_code()))
         self.table.merge(changes.current_records(records))
@@ -57,6 +59,11 @@ def registry_history(
     return Lake(spark, output_dir).publish(Dataset("authority_history", "processed"), history)
 
 
+def registry_as_of(spark: SparkSession, data_dir: str, day: date = date(2026, 2, 28)) -> DataFrame:
+    """The registry as it stood at the end of a day, to reproduce figures published then."""
+    return changes.records_as_of(_all_records(spark, data_dir), day)
+
+
 def registry_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the updates changed in the registry, body by body and field by field."""
     return changes.field_changes(_all_records(spark, data_dir))

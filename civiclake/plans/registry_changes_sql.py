@@ -10,7 +10,9 @@ from civiclake.plans.registry_sql import (
 STATE = """authority_id, authority_name_standardized, authority_type, territorial_level,
     municipality_code, region_code, website, digital_address, retrieved_at"""
 
-_TRACKED = "authority_name_standardized, authority_type, municipality_code, website, digital_address"
+_TRACKED = (
+    "authority_name_standardized, authority_type, municipality_code, website, digital_address"
+)
 
 _RECORDS = f"""records AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY authority_code
@@ -27,6 +29,12 @@ later AS (FROM records QUALIFY turn = max(turn) OVER (PARTITION BY authority_cod
 
 CURRENT_RECORDS = f"WITH {_RECORDS} SELECT * EXCLUDE (turn) FROM later"
 
+STATE_AT_END_OF_FEBRUARY = f"""
+WITH {_RECORDS}
+SELECT * EXCLUDE (turn) FROM records WHERE coalesce(retrieved_at < '2026-02-29', true)
+QUALIFY turn = max(turn) OVER (PARTITION BY authority_code)
+"""
+
 VERSION_HISTORY = f"""
 WITH {_RECORDS},
 openings AS (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import presets, schemas
-from civiclake.operators import territories
 from civiclake.operators.provenance import with_source
+from civiclake.operators.registry import territories
 from civiclake.plans.registry import load_authorities
 from civiclake.sources.lake import TERRITORIAL_COMPARISONS, Lake
 from civiclake.sources.tables import load_input

@@ -1,6 +1,6 @@
 """The territorial comparisons, restated in DuckDB SQL."""
 
-from civiclake.operators.territories import COMPARISON_METHOD
+from civiclake.operators.registry.territories import COMPARISON_METHOD
 from civiclake.plans.fragments_sql import quality_flag
 from civiclake.plans.registry_sql import AUTHORITIES, MEASURE_VALUES, REFERENCE_PERIOD
 

@@ -1,8 +1,10 @@
-"""A Spark session with the settings that the jobs are run and tested with."""
+"""The Spark session: the settings that jobs are run and tested with, and sharing its cores."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -10,16 +12,51 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Loops and streams repeat their plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs leave one checkpoint per step; Spark drops each once it is unreachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Streaming state grows with the number of keys, so on a cluster it is kept off the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("civiclake").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not is_local(spark):
+        for key, value in CLUSTER_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks over which a table's session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent actions side by side, so that one fills the cores that another leaves idle.
+
+    All of them finish before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civiclake import presets
 from civiclake.functions.expressions import first_true
 from civiclake.functions.json import is_json_value, read_json, utf8_text
-from civiclake.operators.columns import with_costly_columns
+from civiclake.operators.common.columns import with_costly_columns
 from civiclake.schemas import text_schema
 from civiclake.sources.files import has_extension
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from civiclake import storage
 from civiclake.functions.expressions import any_of
-from civiclake.operators.skew import shuffle_width
-from civiclake.sources import storage
+from civiclake.session import shuffle_width
 
 # Each escape, what it stands for, and where in a path it is needed.
 _ESCAPES = (

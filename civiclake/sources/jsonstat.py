@@ -13,7 +13,7 @@ from civiclake.functions.expressions import bind, first_true, record, reusable
 from civiclake.functions.json import is_json_object, json_integer, json_string, read_json
 from civiclake.functions.numbers import plain_number
 from civiclake.functions.text import normalize_header
-from civiclake.operators.columns import with_costly_columns
+from civiclake.operators.common.columns import with_costly_columns
 
 # Cells are expanded this many at a time, so that a large cube never becomes one huge row.
 BLOCK_SIZE = 4096

@@ -1,13 +1,14 @@
 """The published datasets, and the layered folder that holds them."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake import presets, schemas
-from civiclake.operators.columns import require_columns
-from civiclake.operators.ranking import sort_nulls_last
-from civiclake.sources import storage
+from civiclake import presets, schemas, storage
+from civiclake.operators.common.columns import require_columns
+from civiclake.operators.common.ranking import sort_nulls_last
+from civiclake.session import run_together
 from civiclake.sources.tables import read_table, write_table
 
 
@@ -88,13 +89,16 @@ class Lake:
         """
         require_columns(rows, dataset.required, dataset.name)
         computed = ready = rows
-        if dataset.order:
+        if dataset.order or len(dataset.formats) > 1:
             computed = storage.checkpoint(rows)
             ready = sort_nulls_last(computed, dataset.order)
-        if len(dataset.formats) > 1:
-            ready = storage.checkpoint(ready)
-        for file_format in dataset.formats:
-            write_table(ready, self.path(dataset, file_format))
+            if computed.rdd.getNumPartitions() == 1:
+                # Told that there is one partition, Spark sorts without sampling or shuffling.
+                ready = sort_nulls_last(computed.coalesce(1), dataset.order)
+            elif dataset.order and len(dataset.formats) > 1:
+                ready = storage.checkpoint(ready)
+        paths = [self.path(dataset, file_format) for file_format in dataset.formats]
+        run_together(self.spark, [partial(write_table, ready, path) for path in paths])
         storage.release(*(copy for copy in (computed, ready) if copy is not rows))
         return read_table(self.spark, self.path(dataset), rows.schema)
 

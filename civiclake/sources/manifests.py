@@ -12,7 +12,7 @@ from civiclake.functions.json import (
     read_json,
 )
 from civiclake.functions.text import clean_text
-from civiclake.operators.columns import with_costly_columns
+from civiclake.operators.common.columns import with_costly_columns
 
 _TEXT_MEMBERS = ("retrieved_at", "checked_at", "sha256")
 _MEMBERS = (*_TEXT_MEMBERS, "downloaded", "content_length", "http_status")

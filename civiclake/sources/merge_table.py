@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.sources import storage
+from civiclake import storage
 
 _STEP_NAME = re.compile(r"\d{9}-(changes|snapshot)")
 _MARKER = "_COMMITTED"

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civiclake.operators.ranking import sort_nulls_last
+from civiclake import storage
+from civiclake.operators.common.ranking import sort_nulls_last
 from civiclake.schemas import INPUT_SCHEMAS
-from civiclake.sources import storage
 from civiclake.sources.workbooks import read_first_sheets
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,9 @@ _READ_OPTIONS = {
     "json": {},
 }
 
-# A table in too few files is spread over the cores only if each task's part lies in this range.
-_SPREAD_BYTES_PER_TASK = (128 * 1024, 32 * 1024 * 1024)
+# Stored bytes per task: fewer are not worth a task, and more are not worth spreading by a shuffle.
+_MIN_TASK_BYTES = 128 * 1024
+_MAX_SPREAD_BYTES = 32 * 1024 * 1024
 
 
 def _format_of(path: str, known: Sequence[str]) -> str:
@@ -108,6 +109,11 @@ def input_path(data_dir: str, name: str) -> str:
     return storage.join_path(data_dir, f"{name}.parquet")
 
 
+def useful_tasks(spark: SparkSession, size: int) -> int:
+    """How many cores are worth giving to the cleaning of so many stored bytes."""
+    return max(1, min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES))
+
+
 def load_input(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read an input table.
 
@@ -119,9 +125,8 @@ def load_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     if not spread:
         return rows
     files, size = storage.usage(spark, path)
-    least, most = _SPREAD_BYTES_PER_TASK
-    tasks = min(spark.sparkContext.defaultParallelism, size // least)
-    return rows.repartition(tasks) if files < tasks and size <= tasks * most else rows
+    tasks = useful_tasks(spark, size)
+    return rows.repartition(tasks) if files < tasks and size <= tasks * _MAX_SPREAD_BYTES else rows
 
 
 def load_optional_input(

@@ -12,7 +12,7 @@ from civiclake.functions.expressions import first_true
 from civiclake.functions.text import normalize_header
 from civiclake.sources import xlsx
 from civiclake.sources.files import has_extension, scan_files
-from civiclake.sources.storage import stage
+from civiclake.storage import stage
 
 _SHEET_ROWS = pa.schema(
     {

@@ -7,6 +7,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.session import is_local
+
 # The folders that `checkpoint` and `stage` made in this run. No other path is ever removed.
 _SCRATCH_COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -75,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.split("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="civiclake-"))
     return context.getCheckpointDir()

@@ -1,18 +1,19 @@
 """Input tables as streams of arriving Parquet files."""
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake import storage
 from civiclake.schemas import INPUT_SCHEMAS
-from civiclake.sources import storage
-from civiclake.sources.tables import input_path, read_table, write_table
+from civiclake.sources.tables import input_path, read_table, useful_tasks, write_table
+
+MAX_FILES_PER_BATCH = 1000
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The files that arrive in a folder, read with the declared schema of an input table."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
@@ -28,12 +29,13 @@ def replay_input(
     run. A table in a single file is first cut into pieces under `work_dir`, once.
     """
     folder = input_path(data_dir, table)
+    files, size = storage.usage(spark, folder)
     if storage.is_file(spark, folder):
         whole, folder = folder, input_path(storage.join_path(work_dir, "arrivals"), table)
+        files = batches * useful_tasks(spark, size // batches)
         if not storage.exists(spark, storage.join_path(folder, "_SUCCESS")):
-            write_table(read_table(spark, whole).repartition(batches), folder)
-    files = len(read_table(spark, folder, INPUT_SCHEMAS[table]).inputFiles())
-    return read_arrivals(spark, folder, table, min(1000, max(1, math.ceil(files / batches))))
+            write_table(read_table(spark, whole).repartition(files), folder)
+    return read_arrivals(spark, folder, table, min(MAX_FILES_PER_BATCH, max(1, files // batches)))
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

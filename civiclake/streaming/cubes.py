@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from civiclake.operators import cubes
+from civiclake.operators.cubes import decoding, releases
 from civiclake.sources.merge_table import MergeTable
-from civiclake.sources.storage import join_path, stage
+from civiclake.storage import join_path, stage
 from civiclake.streaming.sinks import Sink
 
 
@@ -22,7 +22,7 @@ class PublishedCubes(Sink):
         self.table = MergeTable(
             spark,
             join_path(self.folder, "table"),
-            lambda rows: cubes.keep_current(rows, self.table.receipts()),
+            lambda rows: releases.keep_current(rows, self.table.receipts()),
         )
         self.quarantine = MergeTable(
             spark,
@@ -38,18 +38,19 @@ class PublishedCubes(Sink):
         known = self.table.receipts()
         if known is not None:
             documents = documents.join(known, "document_id", "left_anti")
-        entries = stage(cubes.catalog(documents))
+        entries = stage(decoding.catalog(documents))
         errors = entries.select("document_id", "error").dropna()
         self.quarantine.merge(documents.join(errors, "document_id"))
-        newest = cubes.keep_current(documents, entries if known is None else entries.union(known))
-        self.table.merge(cubes.observations(newest), entries)
+        all_entries = entries if known is None else entries.union(known)
+        newest = releases.keep_current(documents, all_entries)
+        self.table.merge(decoding.observations(newest), entries)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def summary(self) -> DataFrame:
         """Per dataset: its documents, the invalid ones, the current one and what is published."""
-        valid_release = F.when(F.col("error").isNull(), F.struct(*cubes.RELEASE_ORDER))
+        valid_release = F.when(F.col("error").isNull(), F.struct(*releases.RELEASE_ORDER))
         received = (
             self.table.receipts()
             .groupBy("dataset_code")

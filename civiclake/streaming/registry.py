@@ -9,9 +9,9 @@ from civiclake import presets
 from civiclake.functions.dates import leading_day
 from civiclake.functions.expressions import record
 from civiclake.functions.numbers import safe_share
-from civiclake.operators.registry import standardize_registry
-from civiclake.operators.registry_changes import STATE_COLUMNS, has_code
-from civiclake.operators.skew import latest_per_key
+from civiclake.operators.common.skew import latest_per_key
+from civiclake.operators.registry.changes import STATE_COLUMNS, has_code
+from civiclake.operators.registry.cleaning import standardize_registry
 from civiclake.streaming.arrivals import first_sightings
 
 MONITORED_FIELDS = ("website", "digital_address", "municipality_code")
@@ -35,7 +35,7 @@ def current_authorities(updates: DataFrame) -> DataFrame:
 
 
 def weekly_activity(updates: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per week and listed region: the updates, the bodies behind them and the share with an address.
+    """Per week and listed region: updates, the bodies behind them and the share with an address.
 
     A stream cannot count distinct values, so each row states two facts, "this update happened" and
     "this body was active", and the first sighting of each fact is counted.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import record
-from civiclake.operators.screening import flag_provisions, single_flags
+from civiclake.operators.legal.screening import flag_provisions, single_flags
 
 
 def review_states(provisions: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from civiclake.operators.skew import latest_per_key
+from civiclake.operators.common.skew import latest_per_key
 from civiclake.sources.merge_table import MergeTable
-from civiclake.sources.storage import join_path
+from civiclake.storage import join_path
 
 
 class Sink(ABC):

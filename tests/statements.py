@@ -43,6 +43,7 @@ STATEMENTS = {
     "export_round_trip": registry_sql.EXPORTED_FIELDS,
     "upsert_registry": registry_changes_sql.CURRENT_RECORDS,
     "registry_history": registry_changes_sql.VERSION_HISTORY,
+    "registry_as_of": registry_changes_sql.STATE_AT_END_OF_FEBRUARY,
     "registry_field_changes": registry_changes_sql.FIELD_CHANGES,
     "refresh_variation": registry_changes_sql.REGIONAL_VARIATION,
     "regional_comparisons": territories_sql.REGIONAL_COMPARISONS,
@@ -67,6 +68,7 @@ STATEMENTS = {
     "indicator_preview": indicators_sql.FIRST_INDICATORS,
     "screen_legal_provisions": legal_sql.FLAGGED_PROVISIONS,
     "flag_totals": legal_sql.FLAG_TOTALS,
+    "flag_precision": legal_sql.FLAG_PRECISION,
     "act_screening_profile": legal_sql.FLAGS_BY_ACT,
     "extract_deadlines": legal_sql.DEADLINES,
     "parse_act_dates": legal_sql.ACT_DATES,

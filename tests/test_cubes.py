@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from civiclake.operators import cube_releases, cubes, series
+from civiclake.operators.cubes import decoding, releases, series
 from civiclake.plans import cubes as jobs
 from civiclake.sources.lake import CUBE_OBSERVATIONS, Lake
 from tests.support import assert_same_rows, frame, in_order, tuples, write_inputs
@@ -28,7 +28,8 @@ def cube(dimensions: dict, value, **members) -> dict:
 
 def stored(*payloads, times=()) -> list[tuple]:
     texts = (text if isinstance(text, str) else json.dumps(text) for text in payloads)
-    return [(n, "set", at, text) for n, (text, at) in enumerate(itertools.zip_longest(texts, times))]
+    timed = itertools.zip_longest(times, texts)
+    return [(number, "set", *document) for number, document in enumerate(timed)]
 
 
 def documents(spark, *payloads, times=()):
@@ -59,13 +60,13 @@ def test_structural_errors_are_named_in_order_of_precedence(spark):
         (good | {"size": [1, "2"]}, "size_mismatch"),
         (good | {"dimension": []}, "size_mismatch"),
     ]
-    entries = cubes.catalog(documents(spark, *(payload for payload, _ in cases)))
+    entries = decoding.catalog(documents(spark, *(payload for payload, _ in cases)))
     rows = sorted(entries.collect())
     assert [row.error for row in rows] == [error for _, error in cases]
     assert rows[0][3:] == ("Title", None, None, 2, 2, None)
     assert (rows[2].label, rows[6].label, rows[6].cell_count) == (None, "Title", None)
     with pytest.raises(ValueError, match=r"2 \(not_json_object\)"):
-        cubes.require_valid_documents(entries)
+        decoding.require_valid_documents(entries)
 
 
 def test_grids_of_random_cubes_equal_the_product_of_their_codes(spark):
@@ -73,10 +74,11 @@ def test_grids_of_random_cubes_equal_the_product_of_their_codes(spark):
     numbers = {0: 0.0, 2.5: 2.5, " 1e2 ": 100.0, ":": None, "12,5": None, None: None, True: None}
     shapes = [[chance.randint(1, 4) for _ in range(chance.randint(1, 4))] for _ in range(30)]
     payloads, expected = [], []
-    for number, sizes in enumerate([*shapes, [3, 0], [70, 130], [150, 140], [4096], [5000]]):
+    sparse = {(150, 140): [3, 13_000], (5000,): []}
+    for number, sizes in enumerate([*shapes, [3, 0], [70, 130], [4096], *sparse]):
         codes = {f"D{axis}": [f"c{n}" for n in range(size)] for axis, size in enumerate(sizes)}
         combinations = list(itertools.product(*codes.values()))
-        filled = {21_000: [3, 13_000], 5000: []}.get(len(combinations), range(len(combinations) + 2))
+        filled = sparse.get(tuple(sizes), range(len(combinations) + 2))
         values = {at: chance.choice(list(numbers)) for at in filled}
         statuses = {at: chance.choice("pe") for at in filled if chance.random() < 0.3}
 
@@ -97,10 +99,10 @@ def test_grids_of_random_cubes_equal_the_product_of_their_codes(spark):
             expected.append((number, at, list(codes), list(cell), labels, value, statuses.get(at)))
 
     table = documents(spark, *payloads)
-    grid = cubes.full_grid(table)
+    grid = decoding.full_grid(table)
     assert tuples(grid) == in_order(expected)
     numeric = [row for row in expected if row[5] is not None]
-    assert tuples(cubes.observations(table), *grid.columns) == in_order(numeric)
+    assert tuples(decoding.observations(table), *grid.columns) == in_order(numeric)
 
 
 def test_ties_repeats_and_odd_keys(spark):
@@ -111,20 +113,20 @@ def test_ties_repeats_and_odd_keys(spark):
             "b": {"category": {"index": [7, 7], "label": {"7": "seven"}}}},
         "value": {"0": 1, "0": 2, "1": 3, "1": null, "02": 4, "-1": 5, "x": 6, "5": NaN}}"""
     table = documents(spark, text)
-    assert tuples(cubes.code_lists(table), "dimension_name", "ordinal", "code", "label") == [
+    assert tuples(decoding.code_lists(table), "dimension_name", "ordinal", "code", "label") == [
         ("a", 0, "z", "z"),
         ("a", 1, "y", "last"),
         ("a", 2, "x", "x"),
         ("b", 0, "7", "seven"),
         ("b", 1, "7", "seven"),
     ]
-    assert tuples(cubes.observations(table), "position", "value", "status") == [(0, 2.0, None)]
+    assert tuples(decoding.observations(table), "position", "value", "status") == [(0, 2.0, None)]
 
 
 def test_a_vast_sparse_cube_costs_only_its_stored_cells(spark):
     codes = [str(number) for number in range(1000)]
     vast = cube({name: codes for name in "abcdef"}, {"123456789012345678": 1})
-    assert tuples(cubes.observations(documents(spark, vast)), "codes") == [
+    assert tuples(decoding.observations(documents(spark, vast)), "codes") == [
         (["123", "456", "789", "12", "345", "678"],)
     ]
 
@@ -141,7 +143,7 @@ def test_dimensions_are_found_by_plain_name_and_the_last_counts(spark, tmp_path)
     assert tuples(refused) == [(1, "set", "not_json_object")]
     assert tuples(jobs.cube_long_table(spark, data_dir), "eta", "eta_label") == [("Y1", "Y1")]
     with pytest.raises(ValueError, match="hide the columns: value"):
-        cubes.observations(documents(spark, payload), ["value"])
+        decoding.observations(documents(spark, payload), ["value"])
 
 
 @pytest.mark.parametrize(
@@ -176,7 +178,7 @@ def test_gaps_and_trends_keep_hidden_dimensions_apart(spark):
 
 
 @pytest.fixture(scope="module")
-def releases(spark):
+def successive(spark):
     """By time: 2, 0, a broken one, 1 with its dimensions swapped, and an empty one."""
     return documents(
         spark,
@@ -189,17 +191,17 @@ def releases(spark):
     )
 
 
-def test_revisions_match_cells_by_key(releases):
+def test_revisions_match_cells_by_key(successive):
     assert_same_rows(
-        cube_releases.revisions(releases).drop("dataset_code"),
+        releases.revisions(successive).drop("dataset_code"),
         [(0, 2, 2, 0, 1, 0, 1.0), (1, 0, 1, 1, 1, 1, 0.5), (4, 1, 0, 3, 0, 0, None)],
     )
 
 
-def test_merging_releases_ignores_order_and_repeats(spark, releases, tmp_path):
+def test_merging_releases_ignores_order_and_repeats(spark, successive, tmp_path):
     for wanted in ("document_id = 1", "document_id != 0", "true"):
         merged = jobs.MergedReleases(Lake(spark, tmp_path))
-        merged.merge(releases.where(wanted))
+        merged.merge(successive.where(wanted))
     assert tuples(merged.table.read(), "cell_key", "value", "status", "release_count") == [
         ("geo=IT|time=1", 1.0, None, 2),
         ("geo=IT|time=2", 2.0, None, 2),

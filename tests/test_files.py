@@ -71,8 +71,9 @@ def test_landing_stores_good_files_and_reuses_fresh_ones(spark, tmp_path):
 
 
 def test_procedure_files_are_matched_by_column_name(spark, tmp_path):
+    ragged = '\ufefffee_eur,extra,procedure_id\r\n" 1,5""\r\n€",x,007,y\r\n\r\nN/A\r\n'
     files = {
-        "a.CSV": '\ufefffee_eur,extra,procedure_id\r\n" 1,5""\r\n€",x,007,y\r\n\r\nN/A\r\n'.encode(),
+        "a.CSV": ragged.encode(),
         "b.parquet": parquet_bytes(fee_eur=["N/A", ""], procedure_id=[8, None], extra=[1, 2]),
         "header.csv": b"procedure_id\n",
         "page.csv": b"<html>\nService paused",

@@ -8,17 +8,11 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from civiclake.functions.dates import leading_day, parse_date, whole_year
 from civiclake.functions.identifiers import stable_id
 from civiclake.functions.json import is_json_object, is_json_value
-from civiclake.functions.numbers import (
-    parse_italian_number,
-    parse_yes_no,
-    plain_number,
-    safe_share,
-)
+from civiclake.functions.numbers import parse_italian_number, parse_yes_no, plain_number, safe_share
 from civiclake.functions.text import (
     canonical_name,
     clean_code,

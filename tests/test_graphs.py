@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from civiclake.operators import graphs
+from civiclake.operators.common import graphs
 from civiclake.plans import legal, legal_sql
 from tests.support import frame, read_input, run_sql, tuples
 

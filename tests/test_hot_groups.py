@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from civiclake.operators.ranking import sort_nulls_last, top_rows, top_rows_per_group
-from civiclake.operators.sequences import Sequences, exact_medians
-from civiclake.operators.skew import (
+from civiclake.operators.common.ranking import sort_nulls_last, top_rows, top_rows_per_group
+from civiclake.operators.common.sequences import Sequences, exact_medians
+from civiclake.operators.common.skew import (
     latest_per_key,
     mark_duplicates,
     salted_lookup,

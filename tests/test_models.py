@@ -5,7 +5,8 @@ from datetime import datetime
 
 import pytest
 
-from civiclake.operators import models
+from civiclake.operators.legal import scoring
+from civiclake.operators.registry import type_model
 from civiclake.plans import legal, registry
 from civiclake.sources.tables import read_table
 from tests.support import frame, read_input, tuples
@@ -32,7 +33,7 @@ def test_held_out_types_are_never_learned(spark):
     rows = [("f", "LICEO ALFA", "school"), ("e", "COMUNE DI BETA", "town"), ("d", "", "town")]
     rows += [("0", "LICEO GAMMA", "secret"), ("1", "LICEO GAMMA", None), ("c", "COMUNE 12", None)]
     authorities = frame(spark, AUTHORITIES, [(at, *row) for at, row in enumerate(rows)])
-    assert tuples(models.predict_types(authorities), "entry_id", "split", "predicted_type") == [
+    assert tuples(type_model.predict_types(authorities), "entry_id", "split", "predicted_type") == [
         (0, "train", "school"),
         (1, "train", "town"),
         (3, "test", "school"),
@@ -41,6 +42,13 @@ def test_held_out_types_are_never_learned(spark):
     ]
 
 
+def test_types_beyond_the_most_frequent_are_left_out_of_training(spark):
+    types = ["a", "a", "b", "b", "slip"]
+    rows = [(at, "f", kind.upper(), kind) for at, kind in enumerate(types)]
+    predictions = type_model.predict_types(frame(spark, AUTHORITIES, rows), type_count=2)
+    assert [row[-1] for row in tuples(predictions)] == ["a", "a", "b", "b", "a"]
+
+
 @pytest.mark.parametrize(
     "rows, answers",
     [
@@ -50,7 +58,7 @@ def test_held_out_types_are_never_learned(spark):
     ],
 )
 def test_types_with_too_little_to_learn_from(spark, rows, answers):
-    predictions = models.predict_types(frame(spark, AUTHORITIES, rows))
+    predictions = type_model.predict_types(frame(spark, AUTHORITIES, rows))
     assert {row.predicted_type for row in predictions.collect()} == answers
 
 
@@ -77,7 +85,7 @@ def test_the_last_verdict_counts_and_one_class_still_gives_scores(spark):
     provisions = [{"provision_id": name, "retrieved_at": "1"} for name in ("a", "b")]
     verdicts = [(1, 2, False), (2, 2, True), (3, 1, False), (4, 3, None)]
     reviews = [(at, "a", datetime(2026, 1, day), verdict) for at, day, verdict in verdicts]
-    scored = models.score_provisions(
+    scored = scoring.score_provisions(
         frame(spark, "legal_provisions", provisions), frame(spark, "provision_reviews", reviews)
     )
     assert tuples(scored, "provision_id", "split", "label", "score") == [

@@ -2,8 +2,8 @@
 
 import random
 
-from civiclake.operators import procedures
-from civiclake.operators.harmonization import harmonize_names
+from civiclake.operators.procedures import analysis
+from civiclake.operators.procedures.harmonization import harmonize_names
 from civiclake.plans import procedures as jobs
 from civiclake.schemas import PROCEDURE_FIELDS
 from civiclake.sources.lake import PROCEDURES, Lake
@@ -32,7 +32,7 @@ def test_links_prefer_the_code_and_never_guess(spark):
     )
     asked = [("a.0", "due"), ("b", "due"), ("A", "tre."), (".0", "..."), (None, None)]
     raw = raw_procedures(spark, ["authority_code", "competent_authority"], asked)
-    assert [row[1:] for row in tuples(procedures.link_to_authorities(raw, authorities))] == [
+    assert [row[1:] for row in tuples(analysis.link_to_authorities(raw, authorities))] == [
         ("code", 1, "i1"),
         ("code", 2, None),
         ("name", 1, "i3"),
@@ -47,10 +47,10 @@ def test_quantiles_lie_near_their_true_ranks(spark):
     rows = [(None, str(fee), "-1") for fee in chance.sample(fees, len(fees))]
     columns = ["procedure_type", "fee_eur", "statutory_deadline_days"]
     raw = raw_procedures(spark, columns, [*rows, ("SCIA", "gratuito", "0")])
-    single, many = tuples(procedures.quantiles_by_type(raw))
+    single, many = tuples(analysis.quantiles_by_type(raw))
     assert single == ("scia", "deadline_days", 1, 0.0, 0.0, 0.0, 0.0)
     assert many[:3] == (None, "fee_amount", len(fees))
-    for quantile, estimate in zip(procedures.QUANTILES.values(), many[3:]):
+    for quantile, estimate in zip(analysis.QUANTILES.values(), many[3:]):
         assert abs(fees.index(estimate) + 1 - quantile * len(fees)) <= 0.002 * len(fees)
 
 

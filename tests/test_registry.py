@@ -3,12 +3,12 @@
 import pytest
 
 from civiclake import schemas
-from civiclake.operators import profiles, registry_changes, territories
-from civiclake.operators.duplicates import cluster_authorities
 from civiclake.operators.indicators import indicators_by_type
-from civiclake.operators.registry import standardize_registry
-from civiclake.plans import registry as jobs
+from civiclake.operators.registry import changes, profiles, territories
+from civiclake.operators.registry.cleaning import standardize_registry
+from civiclake.operators.registry.duplicates import cluster_authorities
 from civiclake.plans import registry_sql
+from civiclake.plans import registry as jobs
 from civiclake.plans.registry_changes import CurrentRegistry
 from civiclake.sources.lake import Lake
 from tests.support import assert_same_rows, frame, run_sql, tuples, write_inputs
@@ -93,10 +93,9 @@ def test_coverage_and_period_count_unlisted_regions_too(spark, regions):
 def test_a_type_named_like_the_total_stays_apart(spark, edited, period):
     raw = entries(spark, {"tipologia": "Totale", "data_aggiornamento": edited}, {}, {})
     counts = indicators_by_type(standardize_registry(raw)).where("unit = 'enti'")
-    assert_same_rows(
-        counts.select("breakdown_value", "reference_period", "value"),
-        [("Totale", period, 3.0), ("Totale", period, 1.0), ("Tipologia non disponibile", period, 2.0)],
-    )
+    sizes = [("Totale", 3.0), ("Totale", 1.0), ("Tipologia non disponibile", 2.0)]
+    assert_same_rows(counts.select("breakdown_value", "value"), sizes)
+    assert tuples(counts, "reference_period") == [(period,)] * 3
 
 
 def test_clusters_follow_chains_within_one_kind_of_value(spark):
@@ -165,17 +164,17 @@ def test_upserts_ignore_order_and_repeats(spark, download, updates, tmp_path):
 
 
 def test_versions_and_field_changes(download, updates):
-    records = registry_changes.registry_records(download, "entry").union(
-        registry_changes.registry_records(updates, "update")
+    records = changes.registry_records(download, "entry").union(
+        changes.registry_records(updates, "update")
     )
-    history = registry_changes.version_history(records).where("authority_code = 'a'")
+    history = changes.version_history(records).where("authority_code = 'a'")
     assert tuples(history, "version_number", "website", "valid_from", "valid_to", "is_current") == [
         (1, "w1", "9", None, False),
         (2, "w2", None, "3", False),
         (3, "w1", "3", "4", False),
         (4, None, "4", None, True),
     ]
-    assert tuples(registry_changes.field_changes(records)) == [
+    assert tuples(changes.field_changes(records)) == [
         ("a", "website", "w1", None, "cleared"),
         ("b", "website", None, "w", "new_authority"),
     ]

@@ -5,14 +5,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from civiclake.operators.similarity import close_pairs
+from civiclake.operators.common.similarity import close_pairs
 from tests.support import frame, tuples
 
 
 def with_slips(text: str, count: int, chance: random.Random) -> str:
     for _ in range(count):
         at = chance.randrange(len(text) + 1)
-        text = text[:at] + chance.choice(["", "A", "È", "😀", " "]) + text[at + chance.randrange(2) :]
+        typed = chance.choice(["", "A", "È", "😀", " "])
+        text = text[:at] + typed + text[at + chance.randrange(2) :]
     return text
 
 

@@ -1,13 +1,12 @@
 """Reading and writing tables, and merging into them."""
 
 import itertools
-from pathlib import Path
 
 import pyarrow.parquet as parquet
 import pytest
 from pyspark.sql import functions as F
 
-from civiclake.sources import storage
+from civiclake import storage
 from civiclake.sources.merge_table import MergeTable
 from civiclake.sources.tables import in_arrival_order, read_table, write_table
 from tests.support import frame, in_order, tuples
@@ -88,8 +87,9 @@ def test_merges_add_up_across_compactions_and_keep_their_receipts(spark, totals)
         totals.merge(changes, spark.range(number, number + 1))
     assert tuples(totals.read()) == [("0", 20), ("1", 20), ("all", 4)]
     assert tuples(totals.receipts()) == [(0,), (1,), (2,), (3,)]
-    in_use = {str(Path(file.removeprefix("file://")).parents[1]) for file in totals.read().inputFiles()}
-    assert len(totals.superseded()) == 3 and in_use.isdisjoint(totals.superseded())
+    assert len(totals.superseded()) == 3
+    in_use = totals.read().inputFiles()
+    assert not any(folder in file for folder in totals.superseded() for file in in_use)
 
 
 def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(spark, totals):
