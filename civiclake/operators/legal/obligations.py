@@ -48,7 +48,7 @@ OBLIGATION_TYPES = {
     "rinnovo": "rinnov",
     "comunicazione": "comunica|notifica|segnala|informa",
     "trasmissione_documenti": "presenta|trasmett|invia|deposita|consegna|esibi|allega",
-    "registrazione": "iscriv|registr|annota",
+    "registrazione": "iscriv|registr|annota|aggiorna|conserva",
 }
 
 _ARTICLE = r"(?:(?:il|lo|la|i|gli|le|chi) |l['’])"
@@ -56,7 +56,7 @@ _DUTY = rf"(?:(?:{'|'.join(DUTY_PHRASES)}) |(?=(?:{'|'.join(DUTY_VERBS)}) ))"
 _SENTENCE_END = r"(?<!\b(?:art|artt|lett|co|[a-z]))[.;!?](?: |\z)"
 _NEXT_CLAUSE = rf",? e (?={_ARTICLE}[^,]{{1,60}}? {_DUTY})"
 # Captures the subject, a negation and the action.
-_CLAUSE = rf"\G(.+?) (non )?{_DUTY}(.+?)(?:{_NEXT_CLAUSE}|\z)"
+_CLAUSE = rf"\G(.+?) (non )?{_DUTY}(.+?)(?:{_NEXT_CLAUSE}|(?:,? e )?\z)"
 # What precedes the subject when it only begins after a long clause about something else.
 _EARLIER_CLAUSE = rf"\A.{{40,}}(?:,| e) (?={_ARTICLE})"
 _FREQUENCY = r"con cadenza \p{L}+|(?:annual|semestral|trimestral|mensil)mente"

@@ -14,13 +14,17 @@ from civiclake.sources.tables import read_table, write_table
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where and how a table is stored. It is read back from the first of its formats."""
+    """Where and how a table is stored. It is read back from the first of its formats.
+
+    A `cheap` dataset comes straight from a scan or a shuffle, so it is not worth a checkpoint.
+    """
 
     name: str
     layer: str
     formats: tuple[str, ...] = ("parquet",)
     order: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    cheap: bool = False
 
 
 PARQUET_AND_CSV = ("parquet", "csv")
@@ -32,9 +36,9 @@ AUTHORITIES = Dataset(
     order=("territorial_level", "authority_type", "authority_name_standardized", "entry_id"),
     required=schemas.REQUIRED_AUTHORITY_COLUMNS,
 )
-LEGAL_ACTS = Dataset("legal_acts", "clean", order=("publication_date", "act_id"))
+LEGAL_ACTS = Dataset("legal_acts", "clean", order=("publication_date", "act_id"), cheap=True)
 LEGAL_PROVISIONS = Dataset("legal_provisions", "clean", order=schemas.PLACE_COLUMNS)
-PROCEDURES = Dataset("administrative_procedures", "clean", order=("procedure_id",))
+PROCEDURES = Dataset("administrative_procedures", "clean", order=("procedure_id",), cheap=True)
 CUBE_CATALOG = Dataset("cube_catalog", "clean")
 CUBE_OBSERVATIONS = Dataset("cube_observations", "clean", order=presets.CUBE_DIMENSIONS)
 SOURCE_INVENTORY = Dataset(
@@ -89,7 +93,9 @@ class Lake:
         """
         require_columns(rows, dataset.required, dataset.name)
         computed = ready = rows
-        if dataset.order or len(dataset.formats) > 1:
+        if dataset.cheap:
+            ready = sort_nulls_last(rows, dataset.order)
+        elif dataset.order or len(dataset.formats) > 1:
             computed = storage.checkpoint(rows)
             ready = sort_nulls_last(computed, dataset.order)
             if computed.rdd.getNumPartitions() == 1:

@@ -1,18 +1,20 @@
 """The JSON sidecars that are written after each download or freshness check."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import bind
+from civiclake.functions.expressions import bind, named
 from civiclake.functions.json import (
     is_json_object,
     json_boolean,
     json_integer,
     json_string,
     read_json,
+    utf8_text,
 )
 from civiclake.functions.text import clean_text
 from civiclake.operators.common.columns import with_costly_columns
+from civiclake.sources.files import scan_files
 
 _TEXT_MEMBERS = ("retrieved_at", "checked_at", "sha256")
 _MEMBERS = (*_TEXT_MEMBERS, "downloaded", "content_length", "http_status")
@@ -42,3 +44,10 @@ def parse_manifests(sidecars: DataFrame) -> DataFrame:
         )
         .drop("body", "members")
     )
+
+
+def read_sidecars(spark: SparkSession, folder: str, suffix: str = ".metadata.json") -> DataFrame:
+    """Parse the sidecar files below a folder: one row each, with its `path` and `written_at`."""
+    sidecars = scan_files(spark, folder, ["json"]).where(F.col("path").endswith(suffix))
+    columns = {"path": "path", "written_at": "modified_at", "body": utf8_text("content")}
+    return parse_manifests(sidecars.select(*named(columns)))

@@ -1,17 +1,36 @@
 """Stored tables that follow a stream. Each keeps its data and its checkpoint in one folder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from civiclake.operators.common.skew import latest_per_key
+from civiclake.session import is_local
 from civiclake.sources.merge_table import MergeTable
 from civiclake.storage import join_path
 
 
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts on one machine no more state stores than there are cores.
+
+    A stream takes the session's shuffle partitions when it starts, and every batch then writes
+    files for each of them.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    if is_local(spark):
+        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 class Sink(ABC):
     """Where a stream ends."""
 
@@ -30,7 +49,8 @@ class Sink(ABC):
     def follow(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume, with a Spark trigger such as `processingTime="5 minutes"`."""
         checkpoint = join_path(self.folder, "checkpoint")
-        return self._writer(stream).trigger(**trigger).start(checkpointLocation=checkpoint)
+        with _state_sized_for_machine(self.spark):
+            return self._writer(stream).trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, batch by batch, then stop and return the table."""

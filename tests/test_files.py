@@ -14,7 +14,7 @@ import pytest
 from civiclake import presets, schemas
 from civiclake.plans import imports, provenance
 from civiclake.sources.files import scan_files, unpack_files
-from civiclake.sources.manifests import parse_manifests
+from civiclake.sources.manifests import parse_manifests, read_sidecars
 from civiclake.sources.tables import read_table
 from tests.support import frame, in_order, read_input, tuples, write_inputs
 
@@ -154,6 +154,16 @@ def test_manifest_members_must_have_their_json_type(spark):
     ]
 
 
+def test_sidecars_are_read_from_a_folder(spark, tmp_path):
+    bodies = {"a.metadata.json": '{"retrieved_at": "t"}', "b.metadata.json": "", "a.json": "{}"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    assert tuples(read_sidecars(spark, tmp_path), "path", "is_object", "retrieved_at") == [
+        ("a.metadata.json", True, "t"),
+        ("b.metadata.json", False, None),
+    ]
+
+
 def test_exactly_seven_days_is_fresh(spark, tmp_path):
     week = timedelta(days=7)
     files = [
