@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames. They name no input or output location.
 
-No operator forces a broadcast. Spark broadcasts a side only after checking its size, and uses a
-shuffle join beyond that size.
+A table is broadcast only after its size has been checked, by Spark or by `common.skew.look_up`, and
+every such join has a shuffle join to fall back on.
 """

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import named, record
-from civiclake.operators.common.skew import with_group_aggregates
+from civiclake.operators.common.skew import look_up, with_group_aggregates
 from civiclake.session import shuffle_width
 from civiclake.storage import checkpoint, release, stage
 
@@ -151,7 +151,7 @@ class Graph:
             dealt = links.withColumns({"chunk": F.lit(0), "hub_degree": F.lit(None)})
         else:
             chunk = F.coalesce(F.pmod(F.xxhash64("target"), "chunks"), F.lit(0))
-            dealt = links.join(self._hubs, "node", "left").withColumn("chunk", chunk)
+            dealt = look_up(links, self._hubs, ["node"], ["target"]).withColumn("chunk", chunk)
         chunks = (
             dealt.groupBy("node", "chunk", "hub_degree")
             .agg(F.collect_list("target").alias("targets"))

@@ -10,9 +10,12 @@ from civiclake.operators.common.columns import present_columns
 
 
 def sort_nulls_last(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last, skipping keys that the table lacks."""
+    """Sort ascending with nulls last, skipping keys that the table lacks.
+
+    Ties go by input partition, so that the rows of a hot key can be split over several tasks.
+    """
     keys = present_columns(rows, keys)
-    return rows.orderBy(*map(F.asc_nulls_last, keys)) if keys else rows
+    return rows.orderBy(*map(F.asc_nulls_last, keys), F.spark_partition_id()) if keys else rows
 
 
 def number_rows(report: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -6,15 +6,22 @@ form a block. Small blocks are compared. In a large block, such as all names tha
 shared piece is cut out, which keeps the distances, and the rest is split in the same way.
 """
 
+import itertools
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import named, record
+from civiclake.functions.expressions import bind, named, record
+from civiclake.operators.common.columns import with_costly_columns
+from civiclake.operators.common.skew import look_up
 from civiclake.session import shuffle_width
 from civiclake.storage import checkpoint, stage
 
+_BLOCK = ["block", "length"]
+_LONG_TEXT = 200
+
 
 def _parities(text: str) -> Column:
     """One bit per class of characters, set if the text has an odd number of them.
@@ -24,7 +31,7 @@ def _parities(text: str) -> Column:
     one = F.lit(1).cast("bigint")
     return F.aggregate(
         F.split(text, ""),
-        one - one,
+        F.lit(0).cast("bigint"),
         lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(letter))),
     )
 
@@ -55,6 +62,64 @@ def _split(members: DataFrame, edits: int) -> DataFrame:
     )
 
 
+def _shared_start(one: Column, other: Column) -> Column:
+    """The number of characters with which two texts both begin."""
+    same = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+
+def _distance(one: Column, other: Column, edits: int) -> Column:
+    """The edit distance, or -1 beyond `edits`.
+
+    Even with a limit, Spark's time grows with the square of the length, so long texts first lose
+    their shared start and end.
+    """
+
+    def of_middles(shared: Column) -> Column:
+        dropped = F.least(shared.head + shared.tail, F.length(one), F.length(other))
+        middles = (F.substring(it, shared.head + 1, F.length(it) - dropped) for it in (one, other))
+        return F.levenshtein(*middles, edits)
+
+    ends = record(
+        head=_shared_start(one, other), tail=_shared_start(F.reverse(one), F.reverse(other))
+    )
+    directly = F.levenshtein(one, other, edits)
+    return F.when(F.length(one) < _LONG_TEXT, directly).otherwise(bind(ends, of_middles))
+
+
+def _trim(members: DataFrame) -> DataFrame:
+    """Drop the start and end that a whole block shares, since they cannot tell its texts apart."""
+    rest, length, head, tail = map(F.col, ("rest", "length", "head", "tail"))
+    shared = members.groupBy(*_BLOCK).agg(
+        _shared_start(F.min(rest), F.max(rest)).alias("head"),
+        _shared_start(F.min(F.reverse(rest)), F.max(F.reverse(rest))).alias("tail"),
+    )
+    dropped = F.least(head + tail, length)
+    return look_up(members, stage(shared), _BLOCK, ["text"]).withColumns(
+        {"rest": F.substring(rest, head + 1, F.length(rest) - dropped), "length": length - dropped}
+    )
+
+
+def _small_blocks(members: DataFrame, edits: int, block_limit: int) -> Iterator[DataFrame]:
+    """Split blocks again and again, and yield at each depth the members of those small enough."""
+    # With no more characters left than edits, a block cannot be split, but its anchors all match.
+    too_large = (F.col("count") > block_limit) & (F.col("length") > edits)
+    for depth in itertools.count():
+        pieces = _split(members, edits)
+        sizes = pieces.groupBy(*_BLOCK).agg(
+            F.count("*").alias("count"), F.max("anchor").alias("has_anchor")
+        )
+        crowded = checkpoint(sizes.where(too_large))
+        yield look_up(pieces, crowded, _BLOCK, ["text"], "left_anti")
+        promising = crowded.where("has_anchor")
+        if promising.isEmpty():
+            return
+        members = checkpoint(look_up(pieces, promising, _BLOCK, ["text"], "left_semi"))
+        # A block that outlasts two splits is made from a template.
+        if depth > 0:
+            members = _trim(members)
+
+
 def close_pairs(
     rows: DataFrame, group: str, text: str, edits: int = 2, block_limit: int = 512
 ) -> DataFrame:
@@ -77,36 +142,21 @@ def close_pairs(
         }
     )
 
-    # With no more characters left than edits, a block cannot be split, but its anchors all match.
-    block = ["block", "length"]
-    too_large = (F.col("count") > block_limit) & (F.col("length") > edits)
-    settled = []
-    while True:
-        pieces = _split(members, edits)
-        sizes = pieces.groupBy(*block).agg(
-            F.count("*").alias("count"), F.max("anchor").alias("has_anchor")
-        )
-        crowded = stage(sizes.where(too_large))
-        settled.append(pieces.join(crowded, block, "left_anti"))
-        if crowded.where("has_anchor").isEmpty():
-            break
-        members = checkpoint(pieces.join(crowded.where("has_anchor"), block, "left_semi"))
-
-    blocks = reduce(DataFrame.union, settled)
-    anchors = blocks.where("anchor").select(
-        *block, "group", F.col("text").alias("other"), F.col("parities").alias("other_parities")
-    )
-    may_be_close = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * edits
-    first_meeting = ~F.col("anchor") | (F.col("text") < F.col("other"))
-    distance = F.when(may_be_close & first_meeting, F.levenshtein("text", "other", edits))
-    return (
-        blocks.join(anchors.hint("merge"), [*block, "group"])
+    blocks = reduce(DataFrame.union, _small_blocks(members, edits, block_limit))
+    compared = {f"anchor_{name}": name for name in ("text", "rest", "parities")}
+    anchors = blocks.where("anchor").select(*_BLOCK, "group", *named(compared))
+    may_be_close = F.bit_count(F.col("parities").bitwiseXOR(F.col("anchor_parities"))) <= 2 * edits
+    first_meeting = ~F.col("anchor") | (F.col("text") < F.col("anchor_text"))
+    worth_comparing = may_be_close & first_meeting & (F.col("text") != F.col("anchor_text"))
+    candidates = (
+        blocks.join(anchors.hint("merge"), [*_BLOCK, "group"])
+        .where(F.when(worth_comparing, F.levenshtein("rest", "anchor_rest", edits)) >= 0)
         .select(
             F.col("group").alias(group),
-            F.least("text", "other").alias("text_a"),
-            F.greatest("text", "other").alias("text_b"),
-            distance.alias("distance"),
+            F.least("text", "anchor_text").alias("text_a"),
+            F.greatest("text", "anchor_text").alias("text_b"),
         )
-        .where(F.col("distance") > 0)
         .distinct()
     )
+    distance = _distance(F.col("text_a"), F.col("text_b"), edits)
+    return with_costly_columns(candidates, distance=distance).where(F.col("distance") > 0)

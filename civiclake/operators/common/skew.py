@@ -107,3 +107,20 @@ def salted_lookup(
     salted = _salted(rows, spread_by)
     answers = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
     return salted.join(answers.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join by broadcast if `lookup` is measured to fit the session's limit, else with salt.
+
+    `lookup` is read twice; checkpoint it if it is costly.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_lookup(rows, lookup, keys, spread_by, how)

@@ -49,46 +49,46 @@ def _codes_and_labels() -> list[Column]:
     return named({"codes": "categories.code", "labels": "categories.label"})
 
 
+def _block_of(position: Column) -> Column:
+    return F.call_function("div", position, F.lit(jsonstat.BLOCK_SIZE))
+
+
+def _block_runs() -> Column:
+    """A cube's grid as runs of blocks, of which only the first may have `stored` cells.
+
+    The cells are in position order, so a run begins wherever a cell opens a new block.
+    """
+    cells = F.col("cells")
+
+    def opening(cell: Column, index: Column) -> Column:
+        block = _block_of(cell.position)
+        block_before = F.coalesce(_block_of(F.get(cells, index - 1).position), F.lit(0))
+        return F.when(block > block_before, record(block=block, index=index))
+
+    def run(start: Column, end: Column) -> Column:
+        stored = F.slice(cells, start.index + 1, end.index - start.index)
+        return record(first_block=start.block, last_block=end.block - 1, stored=stored)
+
+    openings = F.array_compact(F.transform(cells, opening))
+    grid_start = record(block=F.lit(0).cast("bigint"), index=F.lit(0))
+    grid_end = record(block=_block_of(F.col("cell_count") - 1) + 1, index=F.size(cells))
+    return F.zip_with(
+        F.concat(F.array(grid_start), openings), F.concat(openings, F.array(grid_end)), run
+    )
+
+
 def full_grid(documents: DataFrame) -> DataFrame:
     """One row per combination of codes, filled or not.
 
     A sparse cube's grid can be far larger than its document, so the grid is cut into blocks of
     positions, and the blocks are spread over the cluster before they are expanded.
     """
-    size = F.lit(jsonstat.BLOCK_SIZE)
+    size = jsonstat.BLOCK_SIZE
     cubes = jsonstat.with_stored_cells(jsonstat.valid_cubes(documents), keep_empty=True)
-
-    def block_of(position: Column) -> Column:
-        return F.call_function("div", position, size)
-
-    # Cells are in position order, so each block's cells are one run. A run also stands for the
-    # empty blocks up to the next run.
-    cells = F.col("cells")
-    openings = F.array_compact(
-        F.transform(
-            cells,
-            lambda cell, index: F.when(
-                block_of(cell.position)
-                > F.coalesce(block_of(F.get(cells, index - 1).position), F.lit(0)),
-                record(block=block_of(cell.position), index=index),
-            ),
-        )
-    )
-    first = record(block=F.lit(0).cast("bigint"), index=F.lit(0))
-    end = record(block=block_of(F.col("cell_count") - 1) + 1, index=F.size(cells))
-    runs = F.zip_with(
-        F.concat(F.array(first), openings),
-        F.concat(openings, F.array(end)),
-        lambda run, after: record(
-            first_block=run.block,
-            last_block=after.block - 1,
-            stored=F.slice(cells, run.index + 1, after.index - run.index),
-        ),
-    )
     cube_columns = ("document_id", "cell_count", "axes", "code_lists")
     blocks = (
         cubes.where(F.col("cell_count") > 0)
-        .select(*cube_columns, F.inline(runs))
+        .select(*cube_columns, F.inline(_block_runs()))
         .withColumn("block", F.explode(F.sequence("first_block", "last_block")))
         .withColumn(
             "stored",

@@ -12,7 +12,7 @@ from civiclake.functions.dates import parse_date
 from civiclake.functions.expressions import ColumnOrName, bind, first_true, named, record, reusable
 from civiclake.functions.text import clean_lower
 from civiclake.operators.common.graphs import Graph
-from civiclake.operators.common.skew import latest_harvest, salted_lookup
+from civiclake.operators.common.skew import latest_harvest, look_up
 from civiclake.storage import checkpoint
 
 CITATION = ("cited_type", "cited_number", "cited_year")
@@ -38,7 +38,7 @@ def _citable_acts(acts: DataFrame) -> DataFrame:
     """The `act_id` and `repeal_date` that each citation stands for; the smallest id wins a tie."""
     described_by = dict(zip(CITATION, map(clean_lower, ("act_type", "act_number", "act_year"))))
     described = acts.select("act_id", "retrieved_at", "repeal_date", *named(described_by))
-    return (
+    return checkpoint(
         latest_harvest(described, "act_id")
         .groupBy(*CITATION)
         .agg(F.min(F.struct("act_id", "repeal_date")).alias("act"))
@@ -61,7 +61,7 @@ def citations_between_acts(provisions: DataFrame, acts: DataFrame) -> DataFrame:
         .groupBy("citing_act_id", *CITATION)
         .agg(F.count("*").alias("mention_count"))
     )
-    resolved = salted_lookup(checkpoint(mentions), _citable_acts(acts), CITATION, ["citing_act_id"])
+    resolved = look_up(mentions, _citable_acts(acts), CITATION, ["citing_act_id"])
     return resolved.select(
         "citing_act_id", *CITATION, F.col("act_id").alias("cited_act_id"), "mention_count"
     )
@@ -83,7 +83,7 @@ def legal_bases(procedures: DataFrame, acts: DataFrame, day: date = presets.LAW_
         "unresolved": F.col("act_id").isNull(),
         "repealed": F.col("repeal_date") <= day,
     }
-    return salted_lookup(checkpoint(cited), _citable_acts(acts), CITATION, ["procedure_id"]).select(
+    return look_up(cited, _citable_acts(acts), CITATION, ["procedure_id"]).select(
         "procedure_id",
         citation.alias("citation"),
         "act_id",
@@ -100,5 +100,5 @@ def citation_graph(provisions: DataFrame, acts: DataFrame) -> Graph:
         .select(F.col("citing_act_id").alias("source"), F.col("cited_act_id").alias("target"))
         .where(F.col("source") != F.col("target"))
     )
-    known = salted_lookup(checkpoint(links), nodes.toDF("source"), ["source"], ["target"], "inner")
+    known = look_up(links, nodes.toDF("source"), ["source"], ["target"], "left_semi")
     return Graph(nodes, checkpoint(known))

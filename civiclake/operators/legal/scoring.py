@@ -91,16 +91,16 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 
 def flag_accuracy(provisions: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Judge each flag on the provisions that have a verdict.
+    """Measure each flag on the provisions that have a verdict.
 
     Its `precision` is the share of obligations among those it selects, and its `recall` the share
     of all obligations that it selects.
     """
-    judged = latest_flags(provisions).join(final_verdicts(reviews), "provision_id")
+    labelled = latest_flags(provisions).join(final_verdicts(reviews), "provision_id")
     raised, obliges = F.col("raised"), F.col("label")
     confirmed = F.count_if(raised & obliges)
     return (
-        judged.unpivot("label", [*single_flags(judged), ANY_FLAG], "flag", "raised")
+        labelled.unpivot("label", [*single_flags(labelled), ANY_FLAG], "flag", "raised")
         .groupBy("flag")
         .agg(
             F.count_if(raised).alias("reviewed_count"),

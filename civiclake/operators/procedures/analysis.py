@@ -9,9 +9,9 @@ from civiclake import presets
 from civiclake.functions.expressions import named
 from civiclake.functions.numbers import non_negative, safe_share
 from civiclake.operators.common.sequences import exact_medians
-from civiclake.operators.common.skew import salted_lookup
+from civiclake.operators.common.skew import look_up, salted_lookup
 from civiclake.operators.procedures.cleaning import standardize_procedures
-from civiclake.operators.registry.territories import keep_listed_regions, quality_flag
+from civiclake.operators.registry.territories import quality_flag
 from civiclake.storage import checkpoint
 
 QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
@@ -86,7 +86,8 @@ def variation_between_regions(raw: DataFrame, regions: DataFrame) -> DataFrame:
     )
     measures = {"fee": non_negative("fee_amount"), "deadline": _calendar_deadline()}
     tallies = procedures.where(F.col(name) != "").groupBy(name, "region_code", *named(measures))
-    tallies = checkpoint(keep_listed_regions(tallies.count(), regions))
+    listed = look_up(tallies.count(), regions, ["region_code"], [name, *measures], "left_semi")
+    tallies = checkpoint(listed)
 
     # A null region stands for the whole country.
     values = (

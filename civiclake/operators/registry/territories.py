@@ -11,6 +11,8 @@ from civiclake import presets
 from civiclake.functions.expressions import ColumnOrName, as_column, first_true, named
 from civiclake.functions.numbers import safe_share
 from civiclake.operators.common.ranking import number_rows
+from civiclake.operators.common.columns import present_columns
+from civiclake.operators.common.skew import look_up
 from civiclake.operators.indicators import (
     dating,
     latest_day,
@@ -39,7 +41,7 @@ def quality_flag(
 
 
 def keep_listed_regions(rows: DataFrame, regions: DataFrame) -> DataFrame:
-    """The rows whose `region_code` is on the list."""
+    """The rows, already aggregated, whose `region_code` is on the list."""
     return rows.join(regions, "region_code", "left_semi")
 
 
@@ -149,8 +151,9 @@ def roll_up_territories(authorities: DataFrame, regions: DataFrame) -> DataFrame
         },
         "nazionale",
     )
+    row_identity = present_columns(authorities, ["entry_id", "authority_id"])
     territories = (
-        keep_listed_regions(authorities, regions)
+        look_up(authorities, regions, ["region_code"], row_identity, "left_semi")
         .rollup(*hierarchy)
         .agg(
             F.count("*").alias("row_count"),

@@ -69,7 +69,7 @@ def extract_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 30, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of provisions per flag, for judging each rule by hand."""
+    """A repeatable random sample of provisions per flag, for checking each rule by hand."""
     return screening.sample_per_flag(_provisions(spark, data_dir), size, seed)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake import presets
 from civiclake.operators import provenance
+from civiclake.operators.common.skew import look_up
 from civiclake.sources.files import store_files
 from civiclake.sources.lake import SOURCE_INVENTORY, Dataset, Lake
 from civiclake.sources.manifests import parse_manifests
@@ -79,15 +80,12 @@ def land_raw_files(
         reuse_days=None if force else presets.MAX_FILE_AGE_DAYS,
     )
     attributes = ("source_name", "institution", "official_url", "license")
-    landed = (
-        checkpoint(stored)
-        .join(_catalogue(spark, data_dir).select("source_id", *attributes), "source_id", "left")
-        .select(
-            *("path", "source_id", "verdict", "sha256", "content_length"),
-            F.col("modified_at").alias("retrieved_at"),
-            *attributes,
-            "reused",
-        )
+    sources = _catalogue(spark, data_dir).select("source_id", *attributes)
+    landed = look_up(checkpoint(stored), sources, ["source_id"], ["path"]).select(
+        *("path", "source_id", "verdict", "sha256", "content_length"),
+        F.col("modified_at").alias("retrieved_at"),
+        *attributes,
+        "reused",
     )
     manifest = landed.where(accepted).withColumn("checked_at", F.current_timestamp())
     lake.publish(Dataset("raw_files", "manifests", ("json",)), manifest.drop("verdict"))

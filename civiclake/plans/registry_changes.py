@@ -59,7 +59,9 @@ def registry_history(
     return Lake(spark, output_dir).publish(Dataset("authority_history", "processed"), history)
 
 
-def registry_as_of(spark: SparkSession, data_dir: str, day: date = date(2026, 2, 28)) -> DataFrame:
+def registry_as_of(
+    spark: SparkSession, data_dir: str, day: date = presets.REGISTRY_AS_OF
+) -> DataFrame:
     """The registry as it stood at the end of a day, to reproduce figures published then."""
     return changes.records_as_of(_all_records(spark, data_dir), day)
 

@@ -20,10 +20,11 @@ SOURCE_STATUSES = (
     "excluded",
 )
 
-# The period under study, the day at which the law is read, and the end of collection.
+# The period under study, the days at which law and registry are read, and the end of collection.
 FIRST_ANALYSIS_YEAR = 2022
 LAST_ANALYSIS_YEAR = 2026
 LAW_AS_OF = date(2025, 12, 31)
+REGISTRY_AS_OF = date(2026, 2, 28)
 COLLECTION_END = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 # Thresholds for trusting a figure, a column and a downloaded file.

@@ -9,8 +9,10 @@ import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as arrow_compute
 import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,41 +59,40 @@ def _connect(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return file_system, bucket.rstrip("/") + path
 
 
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], folder: str, recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder in a listing by its empty files, and by the subfolders left to open."""
+    file_system, root = _connect(folder)
+    for batch in batches:
+        yield batch.filter(arrow_compute.invert(batch["is_folder"])).cast(_LISTING)
+        for location in batch.filter(batch["is_folder"])["location"].to_pylist():
+            selector = arrow_fs.FileSelector(root + location, recursive=recursive)
+            found = [
+                {
+                    "location": info.path.removeprefix(root),
+                    "is_folder": not info.is_file,
+                    "modified_ns": info.mtime_ns,
+                }
+                for info in file_system.get_file_info(selector)
+                if (info.size == 0 if info.is_file else not recursive)
+            ]
+            yield pa.RecordBatch.from_pylist(found, _LISTING)
+
+
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files without bytes, which Spark's readers leave out.
 
-    The top two levels are listed one at a time, so that the folders below them are spread over
-    the executors.
+    One task opens the top two levels; the folders below them are spread over the executors.
     """
-
-    def look_inside(recursive: bool):
-        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = _connect(folder)
-            for entry in (entry for batch in batches for entry in batch.to_pylist()):
-                found = [entry]
-                if entry["is_folder"]:
-                    selector = arrow_fs.FileSelector(root + entry["location"], recursive=recursive)
-                    found = [
-                        {
-                            "location": info.path.removeprefix(root),
-                            "is_folder": not info.is_file,
-                            "modified_ns": info.mtime_ns,
-                        }
-                        for info in file_system.get_file_info(selector)
-                        if (info.size == 0 if info.is_file else not recursive)
-                    ]
-                yield pa.RecordBatch.from_pylist(found, _LISTING)
-
-        return look
-
-    listing = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS location", "true AS is_folder", "CAST(NULL AS bigint) AS modified_ns"
-    )
+    one_level = partial(_open_folders, folder=folder, recursive=False)
     schema = "location string, is_folder boolean, modified_ns bigint"
     listing = (
-        listing.mapInArrow(lambda top: look_inside(False)(look_inside(False)(top)), schema)
+        spark.range(1, numPartitions=1)
+        .selectExpr("'' AS location", "true AS is_folder", "id AS modified_ns")
+        .mapInArrow(lambda top: one_level(one_level(top)), schema)
         .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(look_inside(True), schema)
+        .mapInArrow(partial(_open_folders, folder=folder, recursive=True), schema)
     )
     return listing.where(~F.col("location").rlike("/[._]")).select(
         F.concat(F.lit(folder), "location").alias("path"),

@@ -23,7 +23,7 @@ _HEADER = (
 )
 
 # Read as raw text, a string that starts with a bracket would pass for a list or an object.
-_BRACKET_IN_STRING = r'("(?:dimension|category|index|value|status)"\s*:\s*")(?=[\[{])'
+_BRACKET_IN_STRING = r'("(?:dimension|index|value|status)"\s*:\s*")(?=[\[{])'
 
 
 @reusable
@@ -88,7 +88,7 @@ def _join_entries(left: Column, right: Column) -> Column:
 
 
 def _describe_dimension(name: Column, size: Column, declared: Column) -> Column:
-    """A dimension's name, size, raw index and labels, and what is wrong with it, if anything."""
+    """A dimension's name and size, its raw index and labels, and how many codes the index has."""
 
     def describe(category: Column) -> Column:
         index = _member(category, "index")
@@ -105,8 +105,8 @@ def _describe_dimension(name: Column, size: Column, declared: Column) -> Column:
             labels=_member(category, "label").value,
         )
 
-    dimension = _members(_member(declared, name).value)
-    return bind(_members(_member(dimension, "category").value), describe)
+    dimension = read_json(_member(declared, name).value, "category map<string, string>")
+    return bind(F.map_entries(dimension.category), describe)
 
 
 @reusable

@@ -88,12 +88,11 @@ def write_table(
     """
     path = str(path)
     file_format = _format_of(path, list(_WRITE_OPTIONS))
-    table_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
-    for name in storage.child_names(rows.sparkSession, path):
-        if name == "_SUCCESS":
-            break
-        if not name.startswith(table_parts):
-            raise FileExistsError(f"Refusing to replace {path}: {name} is not part of a table")
+    if not storage.exists(rows.sparkSession, storage.join_path(path, "_SUCCESS")):
+        unfinished_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
+        for name in storage.child_names(rows.sparkSession, path):
+            if not name.startswith(unfinished_parts):
+                raise FileExistsError(f"Refusing to replace {path}: {name} is not part of a table")
     sort_nulls_last(rows, [*partition_by, *order] if order else []).write.save(
         path, file_format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS[file_format]
     )

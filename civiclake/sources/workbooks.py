@@ -1,4 +1,4 @@
-"""Many workbooks as one table. Tasks unpack the cells; Spark matches headers and judges layouts."""
+"""Many workbooks as one table. Tasks unpack the cells; Spark matches headers and checks layouts."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice

@@ -12,11 +12,12 @@ from civiclake.operators.common.ranking import sort_nulls_last, top_rows, top_ro
 from civiclake.operators.common.sequences import Sequences, exact_medians
 from civiclake.operators.common.skew import (
     latest_per_key,
+    look_up,
     mark_duplicates,
-    salted_lookup,
     with_group_aggregates,
 )
-from tests.support import assert_same_rows, frame, tuples
+from civiclake.storage import checkpoint
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +51,14 @@ def test_group_aggregates_equal_a_window_and_spread_the_hot_key(skewed, shuffle_
     assert largest_task_share(result) < 0.25
 
 
-def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, skewed, shuffle_joins):
+@pytest.mark.parametrize("limit, join", [("1MB", "BroadcastHashJoin"), ("20b", "SortMergeJoin")])
+def test_lookups_spread_the_hot_key_within_and_beyond_the_broadcast_limit(
+    spark, skewed, shuffle_joins, settings, limit, join
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     names = frame(spark, "key string, name string", [("hot", "H"), ("k1", "K"), (None, "N")])
-    result = salted_lookup(skewed, names, ["key"], ["id"])
+    result = look_up(skewed, names, ["key"], ["id"])
+    assert join in plan_of(result)
     assert tuples(result) == tuples(skewed.join(names, "key", "left"))
     assert largest_task_share(result) < 0.25
 
@@ -98,6 +104,14 @@ def test_sequences_cut_a_hot_group_into_slices(skewed, shuffle_joins):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 300
 
 
+def test_sorting_and_slicing_split_a_group_of_exact_copies(spark, shuffle_joins):
+    copies = spark.range(4000, numPartitions=8).selectExpr("'same' AS key", "1 AS day")
+    assert largest_task_share(checkpoint(sort_nulls_last(checkpoint(copies), ["key"]))) <= 0.25
+    numbered = Sequences.of(copies, ["key"], ["day"], 100).with_columns(running_sum={"n": F.lit(1)})
+    assert numbered.sliced.select("_slice").distinct().count() >= 4
+    assert sorted(row.n for row in numbered.rows.collect()) == list(range(1, 4001))
+
+
 def test_exact_medians(skewed, shuffle_joins):
     values = defaultdict(list)
     for key, value in tuples(skewed.dropna(subset="value"), "key", "value"):

@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out rows and tried on degenerate input."""
+"""The learned models, measured on held-out rows and tried on degenerate input."""
 
 from collections import Counter
 from datetime import datetime

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiclake.operators.common.similarity import close_pairs
-from tests.support import frame, tuples
+from tests.support import frame, in_order, tuples
 
 
 def with_slips(text: str, count: int, chance: random.Random) -> str:
@@ -44,5 +44,19 @@ def test_every_close_pair_is_found_once(names, edits, block_limit):
     assert tuples(close_pairs(names, "town", "name", edits, block_limit)) == expected
 
 
+def test_a_long_template_does_not_multiply_the_work(spark):
+    chance = random.Random(9)
+    serials = ("".join(chance.choices("ABCDEFG", k=chance.randint(4, 6))) for _ in range(200))
+    bare = frame(spark, "town string, name string", [("x", serial) for serial in serials])
+    template = "E SERVIZI " * 200
+    padded = bare.withColumn("name", F.concat(F.lit(template), "name", F.lit(template)))
+    expected = [
+        (town, template + one + template, template + other + template, distance)
+        for town, one, other, distance in tuples(all_close_pairs(bare, 2))
+    ]
+    found = tuples(close_pairs(padded, "town", "name", block_limit=30))
+    assert found == in_order((town, *sorted(pair), edits) for town, *pair, edits in expected)
+
+
 def test_no_names_give_no_pairs(names):
     assert close_pairs(names.limit(0), "town", "name").count() == 0
