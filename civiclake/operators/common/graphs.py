@@ -4,7 +4,9 @@ Loops keep their state in the shared folder, so plans stay short and a lost exec
 at most.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -17,6 +19,7 @@ from civiclake.session import shuffle_width
 from civiclake.storage import checkpoint, release, stage
 
 _MIN_ROWS_PER_TASK = 20_000
+_PASSES_BEFORE_LEAPING = 3
 
 
 class Graph:
@@ -90,18 +93,32 @@ class Graph:
                 start, allowed_change = weight, -1
 
     def depths_from(self, starts: DataFrame, steps_per_pass: int = 5) -> DataFrame:
-        """The fewest links, as `depth`, from any of the `starts` to each node that they reach."""
-        updates = {"depth": F.min(F.col("depth") + F.least("hop", F.lit(1)))}
-        reached = frontier = starts.select("node", F.lit(0).alias("depth"))
-        horizon = 0
-        while not frontier.isEmpty():
-            horizon += steps_per_pass
+        """The fewest links, as `depth`, from any of the `starts` to each node that they reach.
+
+        A node passes its depth on whenever that has improved. A search that is still going after
+        a few passes is walking down long chains, so it also takes leaps of doubling length. Leaps
+        follow real paths, so they can only bring the exact result sooner.
+        """
+        depth, hop = F.col("depth"), F.col("hop")
+        updates = {
+            "depth": F.min(depth + F.least(hop, F.lit(1))),
+            "passed_on": F.min(F.when(hop == 0, depth)),
+        }
+        reached = starts.selectExpr("node", "0 AS depth", "CAST(NULL AS int) AS passed_on")
+        leaps = iter(())
+        for passes in itertools.count():
+            frontier = reached.where(~depth.eqNullSafe(F.col("passed_on")))
+            if frontier.isEmpty():
+                return reached.drop("passed_on")
+            if passes == _PASSES_BEFORE_LEAPING:
+                leaps = self._leaps(avoiding=reached)
             earlier, explored = reached, self._propagate(frontier, updates, steps_per_pass)
-            nearest = earlier.union(explored).groupBy("node").agg(F.min("depth").alias("depth"))
-            reached = checkpoint(nearest)
+            found = earlier.union(explored)
+            if (leap := next(leaps, None)) is not None:
+                landed = found.join(leap, "node").select("landing", depth + F.col("length"))
+                found = found.unionByName(landed.toDF("node", "depth"), allowMissingColumns=True)
+            reached = stage(found.groupBy("node").min(*updates).toDF("node", *updates))
             release(earlier, explored)
-            frontier = reached.where(F.col("depth") == horizon)
-        return reached
 
     def estimate_reach(self, steps: int, precision: int = 11) -> DataFrame:
         """About how many nodes each node reaches in `steps` links, itself included, as `reach`.
@@ -116,6 +133,20 @@ class Graph:
         )
         return sketches.select("node", F.hll_sketch_estimate("seen").alias("reach"))
 
+    def _leaps(self, avoiding: DataFrame) -> Iterator[DataFrame]:
+        """Yield the `landing` of each node after 1, 2, 4 and more steps along one link per node."""
+        avoided = avoiding.select(F.col("node").alias("target"))
+        leap = (
+            look_up(self.links, avoided, ["target"], ["source"], "left_anti")
+            .groupBy(F.col("source").alias("node"))
+            .agg(F.min("target").alias("landing"))
+        )
+        for power in range(self.nodes.count().bit_length()):
+            leap = stage(leap)
+            yield leap.withColumn("length", F.lit(2**power))
+            first, second = leap.toDF("node", "halfway"), leap.toDF("halfway", "landing")
+            leap = look_up(first, second, ["halfway"], ["node"], "inner").drop("halfway")
+
     @cached_property
     def _loop_session(self) -> SparkSession:
         """A session in which a pass is one job that shuffles the links once.

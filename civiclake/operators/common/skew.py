@@ -16,10 +16,14 @@ from civiclake.session import shuffle_width
 _SALT = "_salt"
 
 
+def parts_of_hot_key(rows: DataFrame) -> int:
+    """Into how many parts a hot key is cut: a few per task, so that hashing deals them evenly."""
+    return 4 * shuffle_width(rows)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Split every key into a few parts per task. A retried task computes the same salts."""
-    parts = F.lit(4 * shuffle_width(rows))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), parts))
+    """Add a salt that a retried task computes again to the same value."""
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(parts_of_hot_key(rows))))
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

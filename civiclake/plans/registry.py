@@ -1,8 +1,10 @@
 """Jobs on the registry of public bodies: cleaning it, profiling it and finding its duplicates."""
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake import presets, schemas
 from civiclake.operators.common import summaries
@@ -10,6 +12,7 @@ from civiclake.operators.common.columns import present_columns
 from civiclake.operators.provenance import with_source
 from civiclake.operators.registry import duplicates, profiles, type_model
 from civiclake.operators.registry.cleaning import standardize_registry
+from civiclake.session import run_together
 from civiclake.sources.lake import AUTHORITIES, Dataset, Lake
 from civiclake.sources.tables import load_input, read_table, write_table
 
@@ -138,10 +141,13 @@ def export_round_trip(
     shown = ["entry_id", "codice_ipa", "denominazione_ente", "codice_fiscale_ente"]
     shown += ["codice_comune_istat", "indirizzo", "sito_istituzionale"]
 
-    def exported(file_format: str) -> DataFrame:
-        path = lake.folder("exports", f"registry_entries.{file_format}")
-        write_table(registry, path, sort_by)
-        stored = read_table(spark, path, registry.schema)
-        return stored.selectExpr(f"'{file_format}' AS file_format", *shown)
-
-    return exported("parquet").union(exported("csv")).union(exported("json"))
+    paths = {
+        file_format: lake.folder("exports", f"registry_entries.{file_format}")
+        for file_format in ("parquet", "csv", "json")
+    }
+    run_together(spark, [partial(write_table, registry, path, sort_by) for path in paths.values()])
+    copies = (
+        read_table(spark, path, registry.schema).select(F.lit(name).alias("file_format"), *shown)
+        for name, path in paths.items()
+    )
+    return reduce(DataFrame.union, copies)

@@ -24,6 +24,7 @@ REGISTRY_FIELDS = (
     "data_aggiornamento",
 )
 
+# The registry fields without which a body cannot be described.
 REQUIRED_REGISTRY_FIELDS = (
     "codice_ipa",
     "denominazione_ente",
@@ -32,6 +33,7 @@ REQUIRED_REGISTRY_FIELDS = (
     "sito_istituzionale",
 )
 
+# The fields of a harvested legal act.
 ACT_FIELDS = (
     "act_id",
     "source_id",
@@ -51,6 +53,7 @@ ACT_FIELDS = (
     "content_hash",
 )
 
+# The fields of a harvested provision.
 PROVISION_FIELDS = (
     "provision_id",
     "act_id",
@@ -68,6 +71,7 @@ PROVISION_FIELDS = (
 # A place in an act. An amended place has several provisions, one per wording.
 PLACE_COLUMNS = ("act_id", "article", "paragraph", "letter")
 
+# The fields of a harvested procedure.
 PROCEDURE_FIELDS = (
     "procedure_id",
     "procedure_name_original",
@@ -92,6 +96,7 @@ PROCEDURE_FIELDS = (
     "retrieved_at",
 )
 
+# The columns of the source inventory, all of them required.
 INVENTORY_COLUMNS = (
     "source_id",
     "source_name",
@@ -115,6 +120,7 @@ INVENTORY_COLUMNS = (
 
 CATALOGUE_FIELDS = tuple(name for name in INVENTORY_COLUMNS if name != "last_successful_update")
 
+# The columns of the authorities table, in published order.
 AUTHORITY_COLUMNS = (
     "authority_id",
     "authority_code",
@@ -144,6 +150,7 @@ AUTHORITY_COLUMNS = (
     "retrieved_at",
 )
 
+# The columns that the authorities table must have.
 REQUIRED_AUTHORITY_COLUMNS = (
     "authority_id",
     "authority_code",
@@ -161,6 +168,7 @@ REQUIRED_AUTHORITY_COLUMNS = (
     "retrieved_at",
 )
 
+# The columns that the indicator table must have.
 REQUIRED_INDICATOR_COLUMNS = (
     "indicator_id",
     "indicator_name",
@@ -187,6 +195,7 @@ INDICATOR_COLUMNS = (
     "status",
 )
 
+# The columns that the table of territorial comparisons must have.
 REQUIRED_COMPARISON_COLUMNS = (
     "indicator_name",
     "territorial_level",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake import presets
 from civiclake.functions.dates import leading_day
-from civiclake.functions.expressions import record
+from civiclake.functions.expressions import named, record
 from civiclake.functions.numbers import safe_share
 from civiclake.operators.common.skew import latest_per_key
 from civiclake.operators.registry.changes import STATE_COLUMNS, has_code
@@ -53,15 +53,17 @@ def weekly_activity(updates: DataFrame, regions: DataFrame) -> DataFrame:
     )
     update_count = F.count_if("is_update")
     with_address = F.count_if(F.col("is_update") & F.col("has_address"))
+    figures = {
+        "update_count": update_count,
+        "authority_count": F.count_if(~F.col("is_update")),
+        "digital_address_share": safe_share(with_address, update_count),
+    }
     return (
         first_sightings(stated, [*group, "is_update", "subject"])
+        .groupBy(*group)
+        .agg(*named(figures))
         .join(regions, "region_code")
-        .groupBy(*group, "region_name")
-        .agg(
-            update_count.alias("update_count"),
-            F.count_if(~F.col("is_update")).alias("authority_count"),
-            safe_share(with_address, update_count).alias("digital_address_share"),
-        )
+        .select(*group, "region_name", *figures)
     )
 
 

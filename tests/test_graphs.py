@@ -61,6 +61,13 @@ def test_depths_follow_long_chains_and_ignore_circles(spark, tangle):
     assert dict(tuples(depths)) == depths_from([0, 99], tangle)
 
 
+def test_leaps_down_a_very_long_chain_do_not_hide_its_shortcuts(spark):
+    chain = random.Random(10).sample(range(600), 600)
+    links = [*zip(chain, chain[1:]), (chain[599], chain[30]), (chain[570], chain[590])]
+    depths = graph_of(spark, 600, links).depths_from(frame(spark, "node long", [(chain[0],)]))
+    assert dict(tuples(depths)) == depths_from(chain[:1], links)
+
+
 def test_components_of_a_shuffled_chain_a_star_and_pairs(spark):
     nodes = random.Random(3).sample(range(10_000), 700)
     chain, star, pairs = nodes[:300], nodes[300:600], nodes[600:]
