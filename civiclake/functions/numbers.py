@@ -14,18 +14,15 @@ def plain_number(value: ColumnOrName) -> Column:
 
     A bare cast would also accept "1d", "0x1p3", "NaN" and "Infinity".
     """
-
-    def read(text: Column) -> Column:
-        return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
-
-    number = bind(as_column(value).cast("string"), read)
-    return bind(number, lambda found: F.when(F.abs(found) < float("inf"), found))
+    text = as_column(value)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 @reusable
 def parse_number(value: ColumnOrName) -> Column:
     """`plain_number` of hand-typed text, which is cleaned first."""
-    return plain_number(clean_text(value))
+    return bind(clean_text(value), plain_number)
 
 
 @reusable
@@ -40,7 +37,8 @@ def parse_italian_number(value: ColumnOrName, strict: bool = False) -> Column:
         return F.when(amount.contains(","), F.translate(amount, ",.", ".")).otherwise(amount)
 
     text = as_column(value).cast("string")
-    number = plain_number(bind(F.translate(clean_text(text), "€% ", ""), with_decimal_point))
+    bare = F.translate(clean_text(text), "€% ", "")
+    number = bind(bind(bare, with_decimal_point), plain_number)
     if not strict:
         return number
     failure = F.raise_error(F.format_string("Not a valid amount: '%s'", text))

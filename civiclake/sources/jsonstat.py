@@ -6,6 +6,8 @@ JSON text and then parsed by shape. Decoding needs no shuffle, and its work foll
 stored cells, not the size of the grid.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +54,14 @@ def _product(sizes: Column) -> Column:
     return F.aggregate(sizes, F.lit(1).cast("bigint"), F.try_multiply)
 
 
-def _join_entries(left: Column, right: Column) -> Column:
-    """Give each `left` entry the value of the last `right` entry with its key, as `match`.
+def _join_entries(
+    left: Column, right: Column, combine: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """The non-null results of `combine(entry, match, repeated)` for `left`, in key order.
 
-    An entry whose key comes again later in `left` is marked `repeated` instead. Spark searches
-    maps linearly, so one sort of both lists replaces what would be a quadratic number of steps.
+    An entry has a `key`, a `value` and its `place` in the list. Its match is the value of the last
+    `right` entry with its key, unless it is repeated later in `left`. Spark searches maps linearly,
+    so one sort of both lists replaces what would be a quadratic number of steps.
     """
 
     def tagged(entries: Column, side: int) -> Column:
@@ -69,16 +74,8 @@ def _join_entries(left: Column, right: Column) -> Column:
 
     def paired(entry: Column, after: Column) -> Column:
         next_side = F.when(after.key == entry.key, after.side)
-        return F.when(
-            entry.side == 0,
-            record(
-                key=entry.key,
-                place=entry.place,
-                value=entry.value,
-                match=F.when(next_side == 1, after.value),
-                repeated=next_side.eqNullSafe(0),
-            ),
-        )
+        match = F.when(next_side == 1, after.value)
+        return F.when(entry.side == 0, combine(entry, match, next_side.eqNullSafe(0)))
 
     merged = F.sort_array(F.concat(tagged(left, 0), F.coalesce(tagged(right, 1), F.array())))
     return bind(
@@ -160,21 +157,18 @@ def _categories(dimension: Column) -> Column:
         _items(dimension.index), lambda code: record(key=code, value=F.lit(None).cast("string"))
     )
     labels = _members(dimension.labels)
-    entries = F.filter(
-        _join_entries(F.coalesce(listed, _members(dimension.index)), labels),
-        lambda entry: ~entry.repeated | dimension.index.startswith("["),
-    )
 
-    def sortable(entry: Column) -> Column:
-        label_of_repeat = F.when(entry.repeated, _member(labels, entry.key).value)
-        label = F.coalesce(entry.match, label_of_repeat, entry.key)
-        return record(
-            rank=entry.value.try_cast("double"),
-            place=entry.place,
-            category=record(code=entry.key, label=label),
+    # A list may hold a code twice; in an object, the last member of a name replaces the others.
+    def sortable(entry: Column, label: Column, repeated: Column) -> Column:
+        label = F.when(repeated, _member(labels, entry.key).value).otherwise(label)
+        category = record(code=entry.key, label=F.coalesce(label, entry.key))
+        return F.when(
+            ~repeated | dimension.index.startswith("["),
+            record(rank=entry.value.try_cast("double"), place=entry.place, category=category),
         )
 
-    return F.sort_array(F.transform(entries, sortable)).category
+    codes = F.coalesce(listed, _members(dimension.index))
+    return F.sort_array(_join_entries(codes, labels, sortable)).category
 
 
 @reusable
@@ -219,8 +213,7 @@ def _by_position(text: Column) -> Column:
             record(key=member.key.cast("bigint"), value=member.value),
         ),
     )
-    grid_end = F.coalesce("cell_count", F.lit(2**63 - 1))
-    return F.filter(F.coalesce(listed, keyed, F.array()), lambda entry: entry.key < grid_end)
+    return F.array_compact(F.coalesce(listed, keyed, F.array()))
 
 
 @reusable
@@ -231,12 +224,13 @@ def _cells(keep_empty: bool) -> Column:
         values = F.concat(
             F.transform(statuses, lambda entry: record(key=entry.key, value=no_value)), values
         )
-    cells = F.transform(
-        F.filter(_join_entries(values, statuses), lambda entry: ~entry.repeated),
-        lambda entry: record(
-            position=entry.key, value=plain_number(entry.value), status=entry.match
-        ),
-    )
+    grid_end = F.coalesce("cell_count", F.lit(2**63 - 1))
+
+    def cell_of(entry: Column, status: Column, repeated: Column) -> Column:
+        cell = record(position=entry.key, value=plain_number(entry.value), status=status)
+        return F.when(~repeated & (entry.key < grid_end), cell)
+
+    cells = _join_entries(values, statuses, cell_of)
     return cells if keep_empty else F.filter(cells, lambda cell: cell.value.isNotNull())
 
 
