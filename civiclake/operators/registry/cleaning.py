@@ -72,5 +72,5 @@ def standardize_registry(raw: DataFrame) -> DataFrame:
         "region_code": F.substring("municipality_code", 1, 2),
         "province_code": F.substring("municipality_code", 1, 3),
     }
-    standard = fields.withColumnsRenamed(copied).withColumns(cleaned).withColumns(derived)
+    standard = normalize_column_names(fields, copied).withColumns(cleaned).withColumns(derived)
     return standard.drop(*schemas.REGISTRY_FIELDS)

@@ -11,7 +11,7 @@ from civiclake.operators.registry.territories import regional_variation
 from civiclake.sources.lake import Dataset, Lake
 from civiclake.sources.merge_table import MergeTable
 from civiclake.sources.tables import in_arrival_order, load_input
-from civiclake.storage import checkpoint
+from civiclake.storage import checkpoint, release
 
 
 class CurrentRegistry:
@@ -30,6 +30,7 @@ class CurrentRegistry:
         records = checkpoint(changes.registry_records(raw, origin))
         self.quarantine.merge(records.where(~changes.has_code()))
         self.table.merge(changes.current_records(records))
+        release(records)
 
 
 def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civiclake.operators.cubes import decoding, releases
+from civiclake.session import shuffle_width
 from civiclake.sources.merge_table import MergeTable
-from civiclake.storage import join_path, stage
+from civiclake.storage import join_path, release, stage
 from civiclake.streaming.sinks import Sink
 
 
@@ -36,14 +37,21 @@ class PublishedCubes(Sink):
     def merge(self, documents: DataFrame) -> None:
         """Take in a batch of documents. Those seen before are skipped."""
         known = self.table.receipts()
-        if known is not None:
-            documents = documents.join(known, "document_id", "left_anti")
-        entries = stage(decoding.catalog(documents))
+        entries = decoding.catalog(documents)
+        if known is None:
+            entries = all_entries = stage(entries)
+        else:
+            entries = stage(entries.join(known, "document_id", "left_anti"))
+            all_entries = entries.unionByName(known)
         errors = entries.select("document_id", "error").dropna()
         self.quarantine.merge(documents.join(errors, "document_id"))
-        all_entries = entries if known is None else entries.union(known)
-        newest = releases.keep_current(documents, all_entries)
-        self.table.merge(decoding.observations(newest), entries)
+
+        winners = releases.keep_current(entries, all_entries)
+        newest = documents.join(winners, "document_id", "left_semi")
+        # Expanding cubes takes far more than their bytes suggest, so all tasks take part.
+        spread = newest.repartition(shuffle_width(newest), "dataset_code")
+        self.table.merge(decoding.observations(spread), entries)
+        release(entries)
 
     def read(self) -> DataFrame:
         return self.table.read()

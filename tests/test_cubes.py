@@ -75,7 +75,8 @@ def test_grids_of_random_cubes_equal_the_product_of_their_codes(spark):
     shapes = [[chance.randint(1, 4) for _ in range(chance.randint(1, 4))] for _ in range(30)]
     payloads, expected = [], []
     sparse = {(150, 140): [3, 13_000], (5000,): []}
-    for number, sizes in enumerate([*shapes, [3, 0], [70, 130], [4096], *sparse]):
+    shapes += [[3, 0], [2] * 8, [2] * 11, [70, 130], [4096], *sparse]
+    for number, sizes in enumerate(shapes):
         codes = {f"D{axis}": [f"c{n}" for n in range(size)] for axis, size in enumerate(sizes)}
         combinations = list(itertools.product(*codes.values()))
         filled = sparse.get(tuple(sizes), range(len(combinations) + 2))

@@ -1,5 +1,6 @@
 """Streaming jobs resume after a stop without losing or doubling input."""
 
+import json
 import random
 from pathlib import Path
 
@@ -7,8 +8,9 @@ import pyarrow.parquet as parquet
 import pytest
 
 from civiclake.jobs import JOBS
+from civiclake.streaming.cubes import PublishedCubes
 from tests.statements import STATEMENTS
-from tests.support import arrow_table, assert_matches_sql, read_input, write_inputs
+from tests.support import arrow_table, assert_matches_sql, frame, read_input, tuples, write_inputs
 
 STREAMED_TABLES = {
     "stream_clean_registry": ["registry_updates"],
@@ -29,6 +31,23 @@ def lose_last_commit(output: Path) -> None:
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def test_late_and_broken_cubes_displace_nothing(spark, tmp_path):
+    def release(number: int, retrieved_at: str, values: list) -> tuple:
+        index = {"geo": {"category": {"index": ["IT", "FR"]}}}
+        payload = {"id": ["geo"], "size": [2], "dimension": index, "value": values}
+        return (number, "set", retrieved_at, json.dumps(payload))
+
+    published = PublishedCubes(spark, tmp_path)
+    published.merge(frame(spark, "cube_documents", [release(1, "b", [1, 2])]))
+    published.merge(frame(spark, "cube_documents", [release(2, "a", [3]), (3, "set", "z", "{")]))
+    assert tuples(published.read(), "value") == [(1.0,), (2.0,)]
+    assert tuples(published.quarantine.read(), "payload", "error") == [("{", "not_json_object")]
+
+    published.table.compact()
+    published.merge(frame(spark, "cube_documents", [release(4, "c", [])]))
+    assert tuples(published.summary()) == [("set", 4, 1, 4, 0, None)]
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_a_stopped_stream_resumes_with_shuffled_arrivals(spark, tiny_dir, tmp_path, job):
     lookups = {name: read_input(tiny_dir, name) for name in ("region_codes", "source_catalogue")}

@@ -66,6 +66,18 @@ def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_scratch_copies_are_ever_released(spark, tmp_path):
+    def scratch() -> set[str]:
+        return set(storage.child_names(spark, storage.shared_folder(spark)))
+
+    write_table(spark.range(3), tmp_path / "t.parquet")
+    stored, before = read_table(spark, tmp_path / "t.parquet"), scratch()
+    copies = storage.stage(stored), storage.checkpoint(stored)
+    assert len(scratch() - before) == 2
+    storage.release(stored, *copies)
+    assert not scratch() - before and stored.count() == 3
+
+
 @pytest.mark.parametrize("ids", [[], [5], [-3, 0, 0, 1, 2**63 - 1]])
 def test_arrival_ranges_hold_every_row_once(spark, ids):
     parts = in_arrival_order(frame(spark, "id long", zip(ids)), "id", 3)
