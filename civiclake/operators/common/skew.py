@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.expressions import ColumnOrName
 from civiclake.operators.common.columns import present_columns
 from civiclake.session import shuffle_width
+from civiclake.storage import checkpoint
 
 _SALT = "_salt"
 
@@ -60,14 +61,11 @@ def with_group_aggregates(
     spread_by: Sequence[str],
     aggregate: Callable[[ColumnOrName], Column],
     values: Mapping[str, ColumnOrName],
-    having: Column | None = None,
-    how: str = "inner",
 ) -> DataFrame:
     """Give each row the sum, minimum or maximum of `values` over its key; null keys are equal.
 
     `spread_by` names columns that differ between the rows of a key. Only one partial result per
-    salt ever meets in a task. Rows of groups that fail `having` are dropped, or in a left join
-    get nulls.
+    salt ever meets in a task.
     """
     salted = _salted(rows, spread_by)
     whole_group = Window.partitionBy(*keys)
@@ -75,25 +73,8 @@ def with_group_aggregates(
         salted.groupBy(*keys, _SALT)
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
         .withColumns({name: aggregate(name).over(whole_group) for name in values})
-        .where(F.lit(True) if having is None else having)
     )
-    return join_nulls_equal(salted, totals.hint("merge"), [*keys, _SALT], how).drop(_SALT)
-
-
-def mark_duplicates(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str = "is_duplicate"
-) -> DataFrame:
-    """Mark every row of a repeated key, the first too.
-
-    Key columns that the table lacks are ignored; if none is left, nothing is marked.
-    """
-    keys = present_columns(rows, keys)
-    if not keys:
-        return rows.withColumn(name, F.lit(False))
-    sized = with_group_aggregates(
-        rows, keys, spread_by, F.sum, {name: F.lit(1)}, having=F.col(name) > 1, how="left"
-    )
-    return sized.withColumn(name, F.col(name).isNotNull())
+    return join_nulls_equal(salted, totals.hint("merge"), [*keys, _SALT], "inner").drop(_SALT)
 
 
 def salted_lookup(
@@ -128,3 +109,20 @@ def look_up(
     if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_lookup(rows, lookup, keys, spread_by, how)
+
+
+def mark_duplicates(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str = "is_duplicate"
+) -> DataFrame:
+    """Mark every row of a repeated key, the first too; null keys are equal.
+
+    Key columns that the table lacks are ignored; if none is left, nothing is marked.
+    """
+    keys = present_columns(rows, keys)
+    if not keys:
+        return rows.withColumn(name, F.lit(False))
+    group = F.struct(*keys).alias("_group")
+    repeated = rows.groupBy(*keys).agg((F.count("*") > 1).alias(name)).where(name)
+    lookup = checkpoint(repeated.select(group, name))
+    marked = look_up(rows.select("*", group), lookup, ["_group"], spread_by)
+    return marked.drop("_group").fillna({name: False})

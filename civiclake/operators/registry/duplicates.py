@@ -7,7 +7,7 @@ from civiclake.functions.expressions import named
 from civiclake.functions.text import clean_code
 from civiclake.operators.common.graphs import connected_components
 from civiclake.operators.common.similarity import close_pairs
-from civiclake.operators.common.skew import mark_duplicates, with_group_aggregates
+from civiclake.operators.common.skew import look_up, mark_duplicates
 from civiclake.storage import checkpoint
 
 
@@ -31,15 +31,20 @@ def cluster_authorities(authorities: DataFrame) -> DataFrame:
     }
     rows = checkpoint(authorities.select("entry_id", *named(kinds)))
     values = rows.unpivot("entry_id", list(kinds), "kind", "value").where(F.col("value") != "")
-    links = with_group_aggregates(
-        values, ["kind", "value"], ["entry_id"], F.min, {"target": "entry_id"}
-    ).withColumnRenamed("entry_id", "source")
-    components = connected_components(links).withColumnRenamed("node", "entry_id")
-    clustered = rows.join(components, "entry_id", "left").select(
-        "entry_id", F.coalesce("component", "entry_id").alias("cluster_id")
+    shared = (
+        values.groupBy("kind", "value")
+        .agg(F.min("entry_id").alias("target"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
-    return with_group_aggregates(
-        clustered, ["cluster_id"], ["entry_id"], F.sum, {"cluster_size": F.lit(1)}
+    links = look_up(values, checkpoint(shared), ["kind", "value"], ["entry_id"], "inner")
+    followers = connected_components(links.withColumnRenamed("entry_id", "source"))
+    followers = followers.toDF("entry_id", "cluster_id")
+    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    clustered = rows.join(followers, "entry_id", "left").select(
+        "entry_id", F.coalesce("cluster_id", "entry_id").alias("cluster_id")
+    )
+    return look_up(clustered, sizes, ["cluster_id"], ["entry_id"]).select(
+        "entry_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )
 
 

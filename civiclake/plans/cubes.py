@@ -1,12 +1,12 @@
 """Jobs on statistical cubes: decoding, merging releases, and international comparisons."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civiclake import presets
 from civiclake.operators.cubes import decoding, releases, series
 from civiclake.operators.indicators import observation_indicators
-from civiclake.sources.lake import CUBE_CATALOG, CUBE_OBSERVATIONS, Lake
+from civiclake.session import run_together
+from civiclake.sources.lake import CUBE_CATALOG, CUBE_OBSERVATIONS, Lake, quarantine
 from civiclake.sources.merge_table import MergeTable
 from civiclake.sources.tables import in_arrival_order, load_input, load_optional_input
 
@@ -64,10 +64,16 @@ def clean_cube_observations(
     """
     lake = Lake(spark, output_dir)
     documents = load_optional_input(spark, data_dir, "cube_documents")
-    entries = lake.publish(CUBE_CATALOG, decoding.catalog(documents))
-    invalid = entries.where(F.col("error").isNotNull())
-    lake.set_aside("cube_documents", invalid.select("document_id", "dataset_code", "error"))
-    stored = lake.publish(CUBE_OBSERVATIONS, decoding.observations(documents))
+
+    def publish_catalog() -> None:
+        entries = lake.publish(CUBE_CATALOG, decoding.catalog(documents))
+        invalid = entries.select("document_id", "dataset_code", "error").dropna(subset="error")
+        lake.publish(quarantine("cube_documents"), invalid)
+
+    def publish_observations() -> DataFrame:
+        return lake.publish(CUBE_OBSERVATIONS, decoding.observations(documents))
+
+    stored, _ = run_together(spark, [publish_observations, publish_catalog])
     return stored.drop(*decoding.ALL_DIMENSIONS)
 
 

@@ -14,7 +14,7 @@ from civiclake.operators.provenance import current_manifests, inspect_deliveries
 from civiclake.operators.registry.cleaning import standardize_registry
 from civiclake.sources import deliveries, workbooks
 from civiclake.sources.files import has_extension, scan_files, unpack_files
-from civiclake.sources.lake import PARQUET_AND_CSV, Dataset, Lake
+from civiclake.sources.lake import WORKBOOK_AUTHORITIES, Dataset, Lake, quarantine
 from civiclake.sources.manifests import parse_manifests
 from civiclake.sources.tables import load_input, load_optional_input
 from civiclake.storage import checkpoint, new_folder
@@ -44,8 +44,8 @@ def _read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _publish_import(lake: Lake, name: str, decoded: DataFrame) -> DataFrame:
     records, refused = deliveries.split_refusals(checkpoint(decoded))
-    lake.set_aside(f"{name}_files", refused)
-    return lake.publish(Dataset(f"imported_{name}s", "clean"), records)
+    imported = Dataset(f"imported_{name}s", "clean")
+    return lake.publish_all({imported: records, quarantine(f"{name}_files"): refused})[imported]
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,9 @@ def ingest_registry_workbooks(
     """
     lake = Lake(spark, output_dir)
     records, layouts = _read_workbooks(_delivered(spark, data_dir, landing_dir, ["xlsx"]))
-    refused = layouts.where("verdict != 'ok'").withColumnRenamed("verdict", "reason")
-    lake.set_aside("workbooks", refused.select("path", "reason", "missing_required", "damage"))
+    refused = layouts.where("verdict != 'ok'").select(
+        "path", F.col("verdict").alias("reason"), "missing_required", "damage"
+    )
 
     addresses = load_input(spark, data_dir, "source_catalogue").select(
         "source_id", F.col("official_url").alias("source_url")
@@ -96,10 +97,11 @@ def ingest_registry_workbooks(
         .join(addresses, "source_id", "left")
     )
     authorities = standardize_registry(records.join(origins, "path", "left"))
-    return lake.publish(
-        Dataset("workbook_authorities", "clean", PARQUET_AND_CSV),
-        authorities.select("path", "sheet_row", *schemas.AUTHORITY_COLUMNS),
-    )
+    outputs = {
+        WORKBOOK_AUTHORITIES: authorities.select("path", "sheet_row", *schemas.AUTHORITY_COLUMNS),
+        quarantine("workbooks"): refused,
+    }
+    return lake.publish_all(outputs)[WORKBOOK_AUTHORITIES]
 
 
 def import_procedure_files(

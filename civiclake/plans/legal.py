@@ -38,8 +38,8 @@ def screen_legal_provisions(
     """
     lake = Lake(spark, output_dir)
     flagged = screening.flag_provisions(load_optional_input(spark, data_dir, "legal_provisions"))
-    lake.publish(LEGAL_ACTS, load_optional_input(spark, data_dir, "legal_acts"))
-    return lake.publish(LEGAL_PROVISIONS, flagged)
+    acts = load_optional_input(spark, data_dir, "legal_acts", spread=False)
+    return lake.publish_all({LEGAL_PROVISIONS: flagged, LEGAL_ACTS: acts})[LEGAL_PROVISIONS]
 
 
 def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from civiclake import presets
 from civiclake.operators import provenance
 from civiclake.operators.common.skew import look_up
 from civiclake.sources.files import store_files
-from civiclake.sources.lake import SOURCE_INVENTORY, Dataset, Lake
+from civiclake.sources.lake import SOURCE_INVENTORY, Dataset, Lake, quarantine
 from civiclake.sources.manifests import parse_manifests
 from civiclake.sources.tables import load_input, load_optional_input
 from civiclake.storage import checkpoint
@@ -37,10 +37,10 @@ def build_source_inventory(
     inventory = provenance.source_inventory(catalogue, manifests)
     if strict:
         provenance.require_valid_statuses(catalogue)
-    lake.set_aside("sources", provenance.refused_sources(catalogue))
     # CSV reads empty text back as null, so the rows are returned as they were written.
     inventory = checkpoint(inventory)
-    lake.publish(SOURCE_INVENTORY, inventory)
+    refused = provenance.refused_sources(catalogue)
+    lake.publish_all({SOURCE_INVENTORY: inventory, quarantine("sources"): refused})
     return inventory
 
 
@@ -88,8 +88,12 @@ def land_raw_files(
         "reused",
     )
     manifest = landed.where(accepted).withColumn("checked_at", F.current_timestamp())
-    lake.publish(Dataset("raw_files", "manifests", ("json",)), manifest.drop("verdict"))
-    lake.set_aside("landed_files", landed.where(~accepted).select("path", "verdict"))
+    lake.publish_all(
+        {
+            Dataset("raw_files", "manifests", ("json",)): manifest.drop("verdict"),
+            quarantine("landed_files"): landed.where(~accepted).select("path", "verdict"),
+        }
+    )
     return landed.drop("reused")
 
 

@@ -1,5 +1,6 @@
 """The published datasets, and the layered folder that holds them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,6 +37,7 @@ AUTHORITIES = Dataset(
     order=("territorial_level", "authority_type", "authority_name_standardized", "entry_id"),
     required=schemas.REQUIRED_AUTHORITY_COLUMNS,
 )
+WORKBOOK_AUTHORITIES = Dataset("workbook_authorities", "clean", PARQUET_AND_CSV)
 LEGAL_ACTS = Dataset("legal_acts", "clean", order=("publication_date", "act_id"), cheap=True)
 LEGAL_PROVISIONS = Dataset("legal_provisions", "clean", order=schemas.PLACE_COLUMNS)
 PROCEDURES = Dataset("administrative_procedures", "clean", order=("procedure_id",), cheap=True)
@@ -67,6 +69,11 @@ QUALITY_REPORT = Dataset(
 )
 
 
+def quarantine(name: str) -> Dataset:
+    """The list of one kind of refused records, each with its reason."""
+    return Dataset(name, "quarantine")
+
+
 class Lake:
     """An output folder with one subfolder per layer.
 
@@ -108,9 +115,10 @@ class Lake:
         storage.release(*(copy for copy in (computed, ready) if copy is not rows))
         return read_table(self.spark, self.path(dataset), rows.schema)
 
-    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a list of refused records in the quarantine layer, and return it as stored."""
-        return self.publish(Dataset(name, "quarantine"), rows)
+    def publish_all(self, outputs: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
+        """Publish several datasets side by side, and return each as stored."""
+        writes = [partial(self.publish, dataset, rows) for dataset, rows in outputs.items()]
+        return dict(zip(outputs, run_together(self.spark, writes)))
 
     def find(self, dataset: Dataset, schema: str | None = None) -> DataFrame | None:
         """A stored dataset, or None if it was never written or its last write did not finish."""

@@ -47,10 +47,10 @@ class Sink(ABC):
         """The table as of the last finished batch."""
 
     def follow(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start, or resume, with a Spark trigger such as `processingTime="5 minutes"`."""
-        checkpoint = join_path(self.folder, "checkpoint")
+        """Start, or resume, optionally with a trigger such as `processingTime="5 minutes"`."""
+        writer = self._writer(stream).trigger(**trigger) if trigger else self._writer(stream)
         with _state_sized_for_machine(self.spark):
-            return self._writer(stream).trigger(**trigger).start(checkpointLocation=checkpoint)
+            return writer.start(checkpointLocation=join_path(self.folder, "checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, batch by batch, then stop and return the table."""

@@ -69,6 +69,34 @@ def test_structural_errors_are_named_in_order_of_precedence(spark):
         decoding.require_valid_documents(entries)
 
 
+def test_no_member_of_the_wrong_type_stops_the_decoder(spark):
+    geo = {"index": {"IT": 1, "FR": 0}, "label": {"IT": "Italia"}}
+    good = {"label": "x"} | cube({"geo": geo, "time": ["1"]}, [1, 2], status={"1": "p"})
+    wrong = [None, True, -1, 2.5, 1e400, 10**30, "", "[1]", "{}", [], {}, [[None]], {"a": [{}]}]
+
+    def variants(node):
+        """Every copy of a JSON value in which one part is replaced."""
+        yield from wrong
+        if isinstance(node, dict):
+            yield from (node | {key: new} for key in node for new in variants(node[key]))
+        elif isinstance(node, list):
+            for at, item in enumerate(node):
+                yield from ([*node[:at], new, *node[at + 1 :]] for new in variants(item))
+
+    payloads = list(variants(good))
+    table = documents(spark, *map(json.dumps, payloads))
+    entries = decoding.catalog(table).where("error IS NULL")
+    valid = dict(tuples(entries, "document_id", "cell_count"))
+    assert dict(tuples(decoding.full_grid(table).groupBy("document_id").count())) == valid
+    assert decoding.keyed_cells(table).count() == decoding.observations(table).count() > 0
+    structure = ("id", "size", "dimension")
+    assert all(
+        number in valid
+        for number, payload in enumerate(payloads)
+        if isinstance(payload, dict) and all(payload.get(key) is good[key] for key in structure)
+    )
+
+
 def test_grids_of_random_cubes_equal_the_product_of_their_codes(spark):
     chance = random.Random(5)
     numbers = {0: 0.0, 2.5: 2.5, " 1e2 ": 100.0, ":": None, "12,5": None, None: None, True: None}

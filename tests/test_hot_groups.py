@@ -63,7 +63,9 @@ def test_lookups_spread_the_hot_key_within_and_beyond_the_broadcast_limit(
     assert largest_task_share(result) < 0.25
 
 
-def test_duplicates_are_marked_with_nulls_equal_and_absent_keys_ignored(spark):
+@pytest.mark.parametrize("limit", ["1MB", "-1"])
+def test_duplicates_are_marked_with_nulls_equal_and_absent_keys_ignored(spark, settings, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     rows = frame(spark, "id long, key string", enumerate(["a", "a", "b", None, None, "A"]))
     marked = mark_duplicates(rows, ["key", "absent"], ["id"])
     assert [row[2] for row in tuples(marked)] == [True, True, False, True, True, False]

@@ -53,3 +53,11 @@ def awkward_dir(sample_dir, tmp_path_factory, spark) -> str:
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, awkward_dir, job):
     assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, STATEMENTS[job])
+
+
+@pytest.mark.parametrize(
+    "job", ["authority_clusters", "territorial_rollup", "act_citations", "procedure_legal_basis"]
+)
+def test_job_matches_its_sql_when_nothing_is_broadcast(spark, awkward_dir, settings, job):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, STATEMENTS[job])

@@ -6,9 +6,13 @@ from pathlib import Path
 
 import pyarrow.parquet as parquet
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.jobs import JOBS
+from civiclake.streaming.arrivals import read_arrivals
 from civiclake.streaming.cubes import PublishedCubes
+from civiclake.streaming.reviews import review_states
+from civiclake.streaming.sinks import UpdatedTable
 from tests.statements import STATEMENTS
 from tests.support import arrow_table, assert_matches_sql, frame, read_input, tuples, write_inputs
 
@@ -31,6 +35,29 @@ def lose_last_commit(output: Path) -> None:
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def test_a_running_queue_drops_a_provision_when_its_verdict_arrives(spark, tmp_path):
+    def arrive(table: str, name: str, rows: list[dict]) -> None:
+        (tmp_path / table).mkdir(exist_ok=True)
+        parquet.write_table(arrow_table(table, rows), tmp_path / name)
+        (tmp_path / name).rename(tmp_path / table / name)
+
+    flagged = {"provision_text": "rinnovo", "retrieved_at": "1"}
+    arrive("legal_provisions", "0", [flagged | {"provision_id": name} for name in "ab"])
+    arrive("provision_reviews", "0", [{"provision_id": "a"}])
+    queue = UpdatedTable(spark, tmp_path / "queue", ["provision_id"], keep=F.col("waiting"))
+    tables = STREAMED_TABLES["stream_review_queue"]
+    streams = [read_arrivals(spark, tmp_path / table, table) for table in tables]
+    query = queue.follow(review_states(*streams))
+    try:
+        query.processAllAvailable()
+        assert tuples(queue.read(), "provision_id", "undecided_reviews") == [("a", 1), ("b", 0)]
+        arrive("provision_reviews", "1", [{"provision_id": "a", "imposes_obligation": False}])
+        query.processAllAvailable()
+        assert tuples(queue.read(), "provision_id") == [("b",)]
+    finally:
+        query.stop()
+
+
 def test_late_and_broken_cubes_displace_nothing(spark, tmp_path):
     def release(number: int, retrieved_at: str, values: list) -> tuple:
         index = {"geo": {"category": {"index": ["IT", "FR"]}}}

@@ -6,6 +6,8 @@ from datetime import datetime
 import pytest
 
 from civiclake import presets, schemas
+from civiclake.operators.quality import MostlyFilled, UniqueKey, run_checks
+from civiclake.operators.registry.cleaning import standardize_registry
 from civiclake.plans import imports, registry
 from civiclake.sources.tables import read_table
 from civiclake.sources.xlsx import first_sheet_rows
@@ -139,6 +141,15 @@ def test_scanned_rows_are_those_that_the_check_counted(spark, sample_dir):
     assert scanned and scanned == tuples(sound, "path", "row_count")
 
 
+def test_a_workbook_can_be_cleaned_and_checked_directly(spark, tmp_path):
+    path = tmp_path / "registry.xlsx"
+    path.write_bytes(workbook(text_rows(HEADERS, ["c", "Ente", "t", "1"], ["c", "ENTE", "t", "1"])))
+    bodies = standardize_registry(read_table(spark, path))
+    rules = {"bodies": [UniqueKey(["authority_id"]), MostlyFilled("website", 0.1)]}
+    report = run_checks(spark, {"bodies": bodies}, rules)
+    assert tuples(report, "check_status", "affected_rows") == [("fail", 2), ("warn", 2)]
+
+
 def test_a_single_workbook_reads_as_a_table(spark, tmp_path):
     path = tmp_path / "list.xlsx"
     path.write_bytes(workbook(text_rows(["N. civico", "path"], ["007", "NA"], [None, "x"])))
