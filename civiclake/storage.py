@@ -3,14 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.session import is_local
 
-# The folders that `checkpoint` and `stage` made in this run. No other path is ever removed.
-_SCRATCH_COPIES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Where `checkpoint` and `stage` note on their result the folder they made. No other is removed.
+_OWN_FOLDER = "_own_scratch_folder"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -92,7 +91,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, keeping them in the shared folder."""
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    _SCRATCH_COPIES[saved] = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    vars(saved)[_OWN_FOLDER] = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
     return saved
 
 
@@ -105,7 +104,7 @@ def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     saved = (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
-    _SCRATCH_COPIES[saved] = folder
+    vars(saved)[_OWN_FOLDER] = folder
     return saved
 
 
@@ -115,6 +114,6 @@ def release(*tables: DataFrame) -> None:
     Any other table is left alone.
     """
     for rows in tables:
-        if folder := _SCRATCH_COPIES.pop(rows, None):
+        if folder := vars(rows).pop(_OWN_FOLDER, None):
             file_system, location = _locate(rows.sparkSession, folder)
             file_system.delete(location, True)
