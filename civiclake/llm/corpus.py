@@ -18,6 +18,9 @@ from civiclake.llm.arrays import slab_bounds, slabs
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Work that needs no shuffle gains nothing from large slabs, and small ones stay in the cache.
+_NARROW_SLAB_BYTES = 1 << 19
+
 
 def text_or_empty(text: ColumnOrName) -> Column:
     """A text, with null taken as empty."""
@@ -59,7 +62,8 @@ def slab_udf(compute: Callable[[pa.Array], pa.Array], return_type: str) -> Calla
     """A column function that hands `compute` the texts of one slab at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in slab_bounds(texts)])
+        bounds = slab_bounds(texts, _NARROW_SLAB_BYTES)
+        return pa.concat_arrays([compute(texts[rows]) for rows in bounds])
 
     return F.arrow_udf(apply, return_type)
 
@@ -94,7 +98,7 @@ def extend(
     plain, added = with_plain_names(rows, content), AddedFields(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, by=content):
+        for slab in slabs(batches, _NARROW_SLAB_BYTES, content):
             yield added.attach(slab, compute(slab[content]))
 
     extended = plain.mapInArrow(run, added.schema_after(plain))

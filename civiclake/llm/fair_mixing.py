@@ -27,14 +27,22 @@ Weigher = Callable[[DataFrame], DataFrame]
 
 def named_weights(weights: Mapping[str | None, float]) -> Weigher:
     """Weigh sources by name. A source that is not named gets nothing."""
-    choices = [F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items()]
-    return lambda sources: sources.withColumn("weight", F.coalesce(*choices, F.lit(0)))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = (F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0)))
+
+    return weigh
 
 
 def repeating_weights(cycle: Sequence[float]) -> Weigher:
     """Deal the weights of `cycle` to the sources in the order of their names."""
-    weight = F.get(F.lit(list(cycle)), ((F.col("source_rank") - 1) % len(cycle)).cast("int"))
-    return lambda sources: sources.withColumn("weight", weight)
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        turn = ((F.col("source_rank") - 1) % len(cycle)).cast("int")
+        return sources.withColumn("weight", F.get(F.lit(list(cycle)), turn))
+
+    return weigh
 
 
 def with_running_totals(rows: DataFrame, order: Sequence, **values: Column) -> DataFrame:

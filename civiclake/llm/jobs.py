@@ -11,6 +11,7 @@ from civiclake.llm.bloom_lm import BloomLanguageModel, with_unigram_baseline
 from civiclake.llm.cascade import Cascade
 from civiclake.llm.corpus import words_of
 from civiclake.llm.debruijn import remove_repeated_spans
+from civiclake.llm.exchange import settle
 from civiclake.llm.fair_mixing import Mix, repeating_weights
 from civiclake.llm.jaccard_join import jaccard_components
 from civiclake.llm.quality_rules import FORM_RULES, fails_base_rules, text_measures
@@ -93,8 +94,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document by a model of six sevenths of the corpus, beside a unigram baseline."""
     docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(7, 2))
-    scored = BloomLanguageModel.train(docs.where("NOT held_out")).score(docs)
-    return with_unigram_baseline(scored, "held_out").select(
+    model = BloomLanguageModel.train(docs.where("NOT held_out"))
+    # With the text's hash, and as a struct, even null and repeated ids find their own score.
+    document = F.struct("doc_id", F.xxhash64("text")).alias("document")
+    baseline = with_unigram_baseline(docs, "held_out").select("*", document)
+    scores = model.score(docs).groupBy(document).agg(F.max("score").alias("score"))
+    return baseline.join(settle(scores), "document").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
