@@ -20,16 +20,21 @@ def registry_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators_by_type(load_authorities(spark, data_dir))
 
 
+def publish_indicators(lake: Lake, data_dir: str, authorities: DataFrame) -> DataFrame:
+    """Publish the indicators of these authorities and of the current cubes as one table."""
+    indicators = combine_indicators(
+        indicators_by_type(authorities),
+        _cube_indicators_if_any(lake.spark, data_dir),
+        load_input(lake.spark, data_dir, "source_catalogue"),
+    )
+    return lake.publish(INDICATORS, indicators)
+
+
 def build_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish registry and cube indicators as one table. Without cubes, the former remain."""
-    indicators = combine_indicators(
-        registry_indicators(spark, data_dir),
-        _cube_indicators_if_any(spark, data_dir),
-        load_input(spark, data_dir, "source_catalogue"),
-    )
-    return Lake(spark, output_dir).publish(INDICATORS, indicators)
+    return publish_indicators(Lake(spark, output_dir), data_dir, load_authorities(spark, data_dir))
 
 
 def indicator_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:

@@ -19,7 +19,7 @@ from civiclake.operators.quality import (
     Rule,
     UniqueKey,
 )
-from civiclake.plans.indicators import build_indicators
+from civiclake.plans.indicators import publish_indicators
 from civiclake.plans.provenance import build_source_inventory
 from civiclake.plans.registry import clean_registry
 from civiclake.plans.territories import publish_comparisons
@@ -107,13 +107,14 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     lake = Lake(spark, output_dir)
 
-    def publish_registry() -> None:
-        publish_comparisons(lake, data_dir, clean_registry(spark, data_dir, lake.root))
+    def publish_from_registry() -> None:
+        authorities = clean_registry(spark, data_dir, lake.root)
+        derived = (publish_indicators, publish_comparisons)
+        run_together(spark, [partial(publish, lake, data_dir, authorities) for publish in derived])
 
     if output_dir is None:
-        others = (build_source_inventory, build_indicators)
-        jobs = [partial(job, spark, data_dir, lake.root) for job in others]
-        run_together(spark, [publish_registry, *jobs])
+        inventory = partial(build_source_inventory, spark, data_dir, lake.root)
+        run_together(spark, [publish_from_registry, inventory])
     return publish_quality_report(lake)
 
 

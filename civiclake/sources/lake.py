@@ -95,24 +95,24 @@ class Lake:
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Replace a dataset in all its formats, and return it as stored.
 
-        Sorting samples its input, and every format reads it again, so checkpoints see to it that
-        the rows are computed once and sorted once.
+        Sorting samples its input, so a checkpoint sees to it that the rows are computed once. That
+        is the only scratch copy: all formats are written from the files of one sort.
         """
         require_columns(rows, dataset.required, dataset.name)
-        computed = ready = rows
-        if dataset.cheap:
-            ready = sort_nulls_last(rows, dataset.order)
-        elif dataset.order or len(dataset.formats) > 1:
-            computed = storage.checkpoint(rows)
-            ready = sort_nulls_last(computed, dataset.order)
+        several_formats = len(dataset.formats) > 1
+        computed = unsorted = rows
+        if not dataset.cheap and (dataset.order or several_formats):
+            computed = unsorted = storage.checkpoint(rows)
             if computed.rdd.getNumPartitions() == 1:
                 # Told that there is one partition, Spark sorts without sampling or shuffling.
-                ready = sort_nulls_last(computed.coalesce(1), dataset.order)
-            elif dataset.order and len(dataset.formats) > 1:
-                ready = storage.checkpoint(ready)
+                unsorted = computed.coalesce(1)
+        ready = sort_nulls_last(unsorted, dataset.order)
+        if dataset.order and several_formats:
+            ready = storage.shuffle_once(ready)
         paths = [self.path(dataset, file_format) for file_format in dataset.formats]
         run_together(self.spark, [partial(write_table, ready, path) for path in paths])
-        storage.release(*(copy for copy in (computed, ready) if copy is not rows))
+        if computed is not rows:
+            storage.release(computed)
         return read_table(self.spark, self.path(dataset), rows.schema)
 
     def publish_all(self, outputs: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:

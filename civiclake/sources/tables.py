@@ -119,13 +119,14 @@ def load_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     Cleaning costs far more than reading, so with `spread` a small table in too few files to occupy
     the cores is first dealt out to them. A large table is never shuffled for this.
     """
-    path = input_path(data_dir, name)
-    rows = read_table(spark, path)
+    rows = read_table(spark, input_path(data_dir, name))
     if not spread:
         return rows
-    files, size = storage.usage(spark, path)
+    # Spark has listed the table already, so asking it for the size opens no folder again.
+    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     tasks = useful_tasks(spark, size)
-    return rows.repartition(tasks) if files < tasks and size <= tasks * _MAX_SPREAD_BYTES else rows
+    is_lumpy = size <= tasks * _MAX_SPREAD_BYTES and len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if is_lumpy else rows
 
 
 def load_optional_input(

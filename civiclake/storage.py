@@ -41,6 +41,13 @@ def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's bytes, and when it was last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme and without percent-encoding."""
     file_system, location = _locate(spark, path)
@@ -108,6 +115,17 @@ def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     return saved
 
 
+def shuffle_once(rows: DataFrame) -> DataFrame:
+    """Run the shuffles behind `rows` now, and let every later action read their files.
+
+    Nothing is copied, all actions see the same partitions, and a lost shuffle file is made again.
+    """
+    spark, plan = rows.sparkSession, rows._jdf
+    partitions = plan.queryExecution().toRdd()
+    same = spark._jsparkSession.internalCreateDataFrame(partitions, plan.schema(), False)
+    return DataFrame(same, spark)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of `checkpoint` or `stage` that nothing will read again.
 
