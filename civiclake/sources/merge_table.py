@@ -3,7 +3,8 @@
 Each merge writes only its own rows, to a new numbered folder, and then sets a marker. Readers see
 marked folders only, so a merge that stops halfway leaves the earlier table readable. Reading
 combines the latest snapshot with the changes after it, and compaction stores that result as the
-next snapshot. There must be one writer at a time.
+next snapshot. When too many changes wait, they are gathered into one folder, and only once they
+weigh as much as the snapshot is that written again. There must be one writer at a time.
 """
 
 import re
@@ -13,15 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import storage
 
-_STEP_NAME = re.compile(r"\d{9}-(changes|snapshot)")
+_STEP_NAME = re.compile(r"(\d{9})-(?:changes(?:-from-(\d{9}))?|snapshot)")
 _MARKER = "_COMMITTED"
 
 
+def _first_number(step: str) -> str:
+    """The number of the earliest merge whose changes a step holds."""
+    own, first = _STEP_NAME.fullmatch(step).groups()
+    return first or own
+
+
 class MergeTable:
     """A stored table and the rule that reduces old and new rows to the rows that count.
 
     `combine` must give the same result whether it sees all rows at once or its own earlier result
-    together with the newer rows.
+    together with the newer rows. The same holds for `combine_receipts`.
     """
 
     def __init__(
@@ -30,11 +37,13 @@ class MergeTable:
         path: str,
         combine: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
+        combine_receipts: Callable[[DataFrame], DataFrame] = lambda receipts: receipts,
     ):
         self.spark = spark
         self.path = str(path)
         self.combine = combine
         self.compact_after = compact_after
+        self.combine_receipts = combine_receipts
 
     def exists(self) -> bool:
         """Whether any merge has finished."""
@@ -50,7 +59,7 @@ class MergeTable:
 
     def receipts(self) -> DataFrame | None:
         """The receipts of all finished merges, or None if there are none."""
-        return self._read(self._live_steps(), "receipts")
+        return self._receipts(self._live_steps())
 
     def merge(self, changes: DataFrame, receipts: DataFrame | None = None) -> None:
         """Add `changes`, and with them, atomically, `receipts` for the inputs they came from.
@@ -58,8 +67,8 @@ class MergeTable:
         Receipts let a job whose rule is not idempotent, such as a count, skip what it has merged.
         """
         self._commit("changes", changes, receipts)
-        if len(self._live_steps()) > self.compact_after:
-            self.compact()
+        if len(steps := self._live_steps()) > self.compact_after:
+            self._gather(steps)
 
     def compact(self) -> None:
         """Fold the pending changes into a snapshot, which is read without a shuffle."""
@@ -68,16 +77,30 @@ class MergeTable:
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use; a retention policy may remove them."""
-        oldest_live = min(self._live_steps(), default="")
-        return [storage.join_path(self.path, step) for step in self._steps() if step < oldest_live]
+        live = self._live_steps()
+        unused = (step for step in self._steps() if live and step < live[0] and step not in live)
+        return [storage.join_path(self.path, step) for step in unused]
+
+    def _gather(self, steps: list[str]) -> None:
+        """Rewrite the newest steps as one, back to the oldest that those after it outweigh."""
+        sizes = [storage.usage(self.spark, storage.join_path(self.path, step))[1] for step in steps]
+        outweighed = [at for at, size in enumerate(sizes) if size <= sum(sizes[:at])]
+        gathered = steps[: 1 + max([1, *outweighed])]
+        if gathered == steps:
+            self.compact()
+        else:
+            kind = f"changes-from-{_first_number(gathered[-1])}"
+            self._commit(kind, self._read(gathered, "rows"), self._receipts(gathered))
 
     def _steps(self) -> list[str]:
         return sorted(filter(_STEP_NAME.fullmatch, storage.child_names(self.spark, self.path)))
 
     def _live_steps(self) -> list[str]:
-        """The finished steps back to the latest snapshot."""
+        """The finished steps that no later one has taken in, from the newest to the snapshot."""
         live = []
         for step in reversed(self._steps()):
+            if live and step >= _first_number(live[-1]):
+                continue
             if storage.exists(self.spark, storage.join_path(self.path, step, _MARKER)):
                 live.append(step)
                 if step.endswith("snapshot"):
@@ -89,6 +112,10 @@ class MergeTable:
         folders = [folder for folder in folders if storage.exists(self.spark, folder)]
         return self.spark.read.parquet(*folders) if folders else None
 
+    def _receipts(self, steps: list[str]) -> DataFrame | None:
+        receipts = self._read(steps, "receipts")
+        return None if receipts is None else self.combine_receipts(receipts)
+
     def _commit(self, kind: str, rows: DataFrame, receipts: DataFrame | None) -> None:
         number = 1 + max((int(step.split("-")[0]) for step in self._steps()), default=0)
         folder = storage.join_path(self.path, f"{number:09d}-{kind}")

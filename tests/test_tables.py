@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiclake import storage
+from civiclake.sources.lake import PARQUET_AND_CSV, Dataset, Lake
 from civiclake.sources.merge_table import MergeTable
 from civiclake.sources.tables import in_arrival_order, read_table, write_table
 from tests.support import frame, in_order, tuples
@@ -35,6 +36,20 @@ def test_rows_are_sorted_across_part_files(spark, tmp_path, settings):
     assert parquet.read_table(parts)["key"].to_pylist() == [*range(1, 500), None]
 
 
+def test_formats_share_one_order_and_one_scratch_copy(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies, checkpoint = [], storage.checkpoint
+    monkeypatch.setattr(storage, "checkpoint", lambda rows: copies.append(1) or checkpoint(rows))
+    rows = spark.range(500).withColumn("key", F.col("id") * 37 % 100)
+    Lake(spark, tmp_path).publish(Dataset("t", "clean", PARQUET_AND_CSV, ("key",)), rows)
+    stored = parquet.read_table(sorted(tmp_path.glob("clean/t.parquet/part-*")))
+    texts = [part.read_text() for part in sorted(tmp_path.glob("clean/t.csv/part-*"))]
+    assert stored["key"].to_pylist() == sorted([*range(100)] * 5)
+    lines = [line for text in texts for line in text.split()[1:]]
+    assert lines == ["{id},{key}".format(**row) for row in stored.to_pylist()]
+    assert len(copies) == 1 < len(texts)
+
+
 def test_json_is_written_with_nulls_and_read_as_lines_or_arrays(spark, tmp_path):
     write_table(frame(spark, "a string, b long", [(None, 1)]).coalesce(1), tmp_path / "t.json")
     assert next((tmp_path / "t.json").glob("part-*")).read_text() == '{"a":null,"b":1}\n'
@@ -104,6 +119,17 @@ def test_merges_add_up_across_compactions_and_keep_their_receipts(spark, totals)
     assert not any(folder in file for folder in totals.superseded() for file in in_use)
 
 
+def test_small_changes_are_gathered_without_rewriting_a_large_snapshot(spark, totals):
+    totals.merge(spark.range(20_000).selectExpr("string(id) AS key", "id AS amount"))
+    totals.compact()
+    snapshot = set(totals.read().inputFiles())
+    for number in range(4):
+        totals.merge(frame(spark, "key string, amount long", [("0", 1)]), spark.range(number))
+    assert snapshot < set(totals.read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in totals.read().inputFiles()}) == 2
+    assert tuples(totals.read().where("key = '0'")) == [("0", 4)] and totals.receipts().count() == 6
+
+
 def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(spark, totals):
     changes = frame(spark, "key string, amount long", [("a", 1)])
     totals.merge(changes)
