@@ -1,13 +1,13 @@
 """Data-quality rules, given as data and evaluated into one report. Checks never change data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from civiclake import presets
 from civiclake.functions.expressions import record
@@ -23,15 +23,23 @@ REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Measurement:
-    """How a rule is measured on one table. Exactly one of the first three fields is set."""
+    """How a rule is measured on one table. Exactly one of the first three fields is set.
+
+    A share above `warn_above` is a warning of the given `severity`; without that limit, anything
+    affected is a failure. `needs` are the columns whose absence the rule reports.
+    """
 
     counts: tuple[int, int] | None = None
     affected_row: Column | None = None
     repeated_key: Sequence[str] | None = None
     warn_above: float | None = None
+    severity: str = "warning"
+    needs: Sequence[str] = ()
 
 
-_ABSENT = Measurement(counts=(1, 1))
+def _without(*columns: str) -> Measurement:
+    """The failure of a rule for want of a column, or of the whole dataset."""
+    return Measurement(counts=(1, 1), needs=columns)
 
 
 @dataclass(frozen=True)
@@ -54,10 +62,11 @@ class HasColumns:
 
     @property
     def description(self) -> str:
-        return f"These columns must be present: {', '.join(self.columns)}."
+        return f"The {len(self.columns)} required columns are present."
 
     def measure(self, rows: DataFrame) -> Measurement:
-        return Measurement(counts=(len(absent_columns(rows, self.columns)), len(self.columns)))
+        counts = len(absent_columns(rows, self.columns)), len(self.columns)
+        return Measurement(counts=counts, needs=self.columns)
 
 
 @dataclass(frozen=True)
@@ -78,10 +87,11 @@ class UniqueKey:
 
 @dataclass(frozen=True)
 class MostlyFilled:
-    """A column is null in no more than a share of the rows; more gives a warning."""
+    """A column is null in no more than a share of the rows; more is a warning of that severity."""
 
     column: str
     max_missing_share: float = presets.MAX_MISSING_SHARE
+    severity: str = "warning"
 
     @property
     def name(self) -> str:
@@ -93,11 +103,16 @@ class MostlyFilled:
 
     def measure(self, rows: DataFrame) -> Measurement:
         if self.column not in rows.columns:
-            return _ABSENT
+            return _without(self.column)
         missing = F.col(self.column).isNull()
         if isinstance(rows.schema[self.column].dataType, (FloatType, DoubleType)):
             missing |= F.isnan(self.column)
-        return Measurement(affected_row=missing, warn_above=self.max_missing_share)
+        return Measurement(
+            affected_row=missing,
+            warn_above=self.max_missing_share,
+            severity=self.severity,
+            needs=[self.column],
+        )
 
 
 @dataclass(frozen=True)
@@ -118,12 +133,13 @@ class InRange:
 
     def measure(self, rows: DataFrame) -> Measurement:
         if self.column not in rows.columns:
-            return _ABSENT
+            return _without(self.column)
         if isinstance(rows.schema[self.column].dataType, NumericType):
             number = F.nanvl(F.col(self.column).cast("double"), F.lit(None))
         else:
             number = parse_number(self.column)
-        return Measurement(affected_row=~number.between(self.minimum, self.maximum))
+        outside = ~number.between(self.minimum, self.maximum)
+        return Measurement(affected_row=outside, needs=[self.column])
 
 
 @dataclass(frozen=True)
@@ -147,18 +163,38 @@ class OneOf:
 Rule = Exists | HasColumns | UniqueKey | MostlyFilled | InRange | OneOf
 
 
-def _findings(rows: DataFrame, measured: Sequence[tuple[Rule, Measurement]]) -> DataFrame:
-    """One row of counts per rule. All rules about single rows share one aggregate."""
+def _names(columns: Sequence[str]) -> Column:
+    return F.lit(list(columns)).cast("array<string>")
+
+
+def _finding(
+    name: str, description: str, how: Measurement, affected: Column, total: Column, absent: Column
+) -> Column:
+    """A graded row of a report. If columns are `absent`, it fails and names them instead."""
+    affected, total = (F.coalesce(count, F.lit(0)).cast("bigint") for count in (affected, total))
+    share = safe_share(affected, total)
+    lacking = F.nullif(F.array_join(absent, ", "), F.lit(""))
+    fails = lacking.isNotNull() | ((affected > 0) & F.lit(how.warn_above is None))
+    warns = share > F.lit(how.warn_above).cast("double")
+    return record(
+        check_name=F.lit(name),
+        check_status=F.when(fails, "fail").when(warns, "warn").otherwise("pass"),
+        affected_rows=affected,
+        total_rows=total,
+        affected_share=share,
+        severity=F.when(fails, "error").when(warns, how.severity).otherwise("info"),
+        absent_columns=lacking,
+        description=F.coalesce(F.concat(F.lit("Absent columns: "), lacking), F.lit(description)),
+    )
 
-    def finding(rule: Rule, how: Measurement, affected: Column, total: Column) -> Column:
-        return record(
-            check_name=F.lit(rule.name),
-            description=F.lit(rule.description),
-            warn_above=F.lit(how.warn_above).cast("double"),
-            affected_rows=F.coalesce(affected, F.lit(0)).cast("bigint"),
-            total_rows=F.coalesce(total, F.lit(0)).cast("bigint"),
-        )
 
+def _findings(
+    rows: DataFrame,
+    measured: Sequence[tuple[Rule, Measurement]],
+    finding: Callable[[Rule, Measurement, Column, Column], Column],
+    per: Sequence[str] = (),
+) -> DataFrame:
+    """One `finding` for each rule and group. All rules about single rows share one aggregate."""
     marks, shared, separate = [], [], []
     for number, (rule, how) in enumerate(measured):
         if how.counts:
@@ -166,14 +202,15 @@ def _findings(rows: DataFrame, measured: Sequence[tuple[Rule, Measurement]]) ->
         elif how.repeated_key:
             size = F.col("_size")
             repeats = finding(rule, how, F.sum(F.when(size > 1, size)), F.sum(size))
-            groups = rows.groupBy(*how.repeated_key).agg(F.count("*").alias("_size"))
-            separate.append(groups.agg(F.array(repeats).alias("findings")))
+            groups = rows.groupBy(*per, *how.repeated_key).agg(F.count("*").alias("_size"))
+            separate.append(groups.groupBy(*per).agg(F.array(repeats).alias("findings")))
         else:
             marks.append(how.affected_row.alias(f"_rule{number}"))
             shared.append(finding(rule, how, F.count_if(f"_rule{number}"), F.count("*")))
     if shared:
-        separate.append(rows.select(*marks).agg(F.array(*shared).alias("findings")))
-    return reduce(DataFrame.union, separate).select(F.inline("findings"))
+        marked = rows.select(*per, *marks).groupBy(*per)
+        separate.append(marked.agg(F.array(*shared).alias("findings")))
+    return reduce(DataFrame.union, separate).select(*per, F.inline("findings"))
 
 
 def run_checks(
@@ -186,32 +223,60 @@ def run_checks(
 
     A dataset that is missing or None fails `Exists`, and its other rules are skipped.
     """
+
+    def report(rows: DataFrame, measured: Sequence[tuple[Rule, Measurement]]) -> DataFrame:
+        def finding(rule: Rule, how: Measurement, *counts: Column) -> Column:
+            absent = _names(absent_columns(rows, how.needs))
+            return _finding(rule.name, rule.description, how, *counts, absent)
+
+        return _findings(rows, measured, finding)
+
     parts = []
     for name, suite in rules.items():
         rows = datasets.get(name)
         if rows is None:
-            rows, measured = spark.range(0), [(Exists(), _ABSENT)]
+            rows, measured = spark.range(0), [(Exists(), _without())]
         else:
             measured = [(rule, how) for rule in suite if (how := rule.measure(rows))]
         if measured:
-            parts.append(_findings(rows, measured).withColumn("dataset_name", F.lit(name)))
+            parts.append(report(rows, measured).withColumn("dataset_name", F.lit(name)))
     if not parts:
         raise ValueError("No rule applies to any of the datasets")
+    moment = F.lit((generated_at or datetime.now(timezone.utc)).isoformat())
+    whole = reduce(DataFrame.unionByName, parts).withColumn("generated_at", moment)
+    return whole.select(*StructType.fromDDL(REPORT_SCHEMA).names)
 
-    share = safe_share("affected_rows", "total_rows")
-    fails = F.col("warn_above").isNull() & (F.col("affected_rows") > 0)
-    warns = share > F.col("warn_above")
-    return reduce(DataFrame.unionByName, parts).select(
-        "check_name",
-        "dataset_name",
-        F.when(fails, "fail").when(warns, "warn").otherwise("pass").alias("check_status"),
-        "affected_rows",
-        "total_rows",
-        share.alias("affected_share"),
-        F.when(fails, "error").when(warns, "warning").otherwise("info").alias("severity"),
-        "description",
-        F.lit((generated_at or datetime.now(timezone.utc)).isoformat()).alias("generated_at"),
-    )
+
+def check_each_file(paths: DataFrame, records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Evaluate the rules on every delivered file alone, in one report row per `path` and rule.
+
+    `records` carry their file's `path` and its `absent_columns`, which are null in them. A file
+    among `paths` that has no records fails `has_records` and gets no other check.
+    """
+    measured = [(rule, how) for rule in rules if (how := rule.measure(records))]
+    if not measured:
+        raise ValueError("No rule applies to these files")
+
+    def finding(rule: Rule, how: Measurement, affected: Column, total: Column) -> Column:
+        nowhere = _names(absent_columns(records, how.needs))
+        absent = F.array_union(F.array_intersect("_absent", _names(how.needs)), nowhere)
+        if isinstance(rule, HasColumns):
+            affected = F.size(absent)
+        else:
+            one_if_lacking = F.when(F.size(absent) > 0, 1)
+            affected, total = one_if_lacking.otherwise(affected), one_if_lacking.otherwise(total)
+        found = _finding(rule.name, rule.description, how, affected, total, absent)
+        if isinstance(rule, OneOf):
+            return F.when(~F.array_contains("_absent", rule.column), found)
+        return found
+
+    by_file = records.withColumnRenamed("absent_columns", "_absent")
+    checked = _findings(by_file, measured, finding, ["path", "_absent"]).drop("_absent")
+    about = "The file must be readable and hold at least one record."
+    failure = _finding("has_records", about, _without(), F.lit(1), F.lit(1), _names([]))
+    barren = paths.join(records.select("path").distinct(), "path", "left_anti")
+    failed = barren.select("path", F.inline(F.array(failure)))
+    return checked.dropna(subset="check_name").unionByName(failed)
 
 
 def needing_attention(report: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ def test_rules_pass_warn_and_fail(spark):
         (MostlyFilled("note"), ("pass", "info", 1, 5)),
         (MostlyFilled("note", max_missing_share=0.1), ("warn", "warning", 1, 5)),
         (MostlyFilled("share"), ("warn", "warning", 2, 5)),
+        (MostlyFilled("share", severity="error"), ("warn", "error", 2, 5)),
+        (MostlyFilled("note", severity="error"), ("pass", "info", 1, 5)),
         (MostlyFilled("absent"), ("fail", "error", 1, 1)),
         (InRange("id", minimum=1), ("pass", "info", 0, 5)),
         (InRange("share", 0, 1), ("fail", "error", 1, 5)),
@@ -52,6 +54,13 @@ def test_rules_pass_warn_and_fail(spark):
     assert outcomes(spark, frame(spark, SCHEMA, ROWS), rules) == [wanted for _, wanted in cases]
 
 
+def test_the_report_names_just_the_absent_columns(spark):
+    rules = {"rows": [HasColumns(["b", "id", "c"]), MostlyFilled("d"), InRange("e", 0, 9)]}
+    report = run_checks(spark, {"rows": frame(spark, SCHEMA, ROWS)}, rules)
+    expected = [(f"Absent columns: {names}",) for names in ("b, c", "d", "e")]
+    assert tuples(report, "description") == expected
+
+
 def test_an_empty_dataset_passes_with_a_null_share(spark):
     rules = {"empty": [Exists(), UniqueKey(["id"]), MostlyFilled("key")]}
     report = run_checks(spark, {"empty": frame(spark, SCHEMA, [])}, rules)
