@@ -18,6 +18,19 @@ def read_json(text: ColumnOrName, schema: str) -> Column:
     return F.from_json(text, schema, _PARSER_OPTIONS)
 
 
+def quote_numbers(text: ColumnOrName) -> Column:
+    """Valid JSON text with each number turned into a string of the same characters."""
+    up_to_a_number = r"""(?:"(?:[^"\\]++|\\.)*+"|-I|[^"\d-]++)*+"""
+    return F.regexp_replace(text, rf"\G({up_to_a_number})([\d.eE+-]++)", '$1"$2"')
+
+
+def _without_extra_tokens(text: Column) -> Column:
+    """A copy for checking, in which the parser's own spellings of infinity are errors."""
+    for token in ("INF", "+Infinity"):
+        text = F.replace(text, F.lit(token), F.lit(token.lower()))
+    return text
+
+
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
@@ -27,9 +40,9 @@ def _ends_after_seal(elements: Column, text: Column) -> Column:
 
 
 def is_json_value(value: ColumnOrName) -> Column:
-    """Whether the text is exactly one JSON value. Repeated keys and NaN are allowed."""
+    """Whether the text is exactly one JSON value. Repeated keys, NaN and Infinity are allowed."""
     text = as_column(value)
-    sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+    sealed = F.concat(F.lit("["), _without_extra_tokens(text), F.lit(","), _seal(text), F.lit("]"))
     return _ends_after_seal(read_json(sealed, "array<string>"), text)
 
 
@@ -37,7 +50,8 @@ def is_json_value(value: ColumnOrName) -> Column:
 def is_json_object(value: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON object. Its members are checked but not copied."""
     text = as_column(value)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":'), _seal(text), F.lit("}]"))
+    checked = _without_extra_tokens(text)
+    sealed = F.concat(F.lit("["), checked, F.lit(',{"__seal":'), _seal(text), F.lit("}]"))
     seals = read_json(sealed, "array<struct<__seal: string>>")["__seal"]
     return text.rlike(r"\A\s*\{") & _ends_after_seal(seals, text)
 

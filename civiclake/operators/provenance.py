@@ -42,9 +42,11 @@ def refused_sources(
 
 
 def require_valid_statuses(catalogue: DataFrame, named: int = 100) -> None:
-    """Fail if a source has an invalid status, naming the first such statuses in sorted order."""
-    if invalid := invalid_statuses(catalogue).orderBy("status").take(named):
-        raise ValueError(f"Invalid source statuses: {[row.status for row in invalid]}")
+    """Fail if a source has an invalid status. The error names the first and counts the others."""
+    invalid = invalid_statuses(catalogue)
+    if first := [row.status for row in invalid.orderBy("status").take(named)]:
+        others = invalid.count() - len(first)
+        raise ValueError(f"Invalid source statuses: {first}" + f" and {others} more" * (others > 0))
 
 
 def source_inventory(

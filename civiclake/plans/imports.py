@@ -1,33 +1,68 @@
 """Jobs that turn delivered workbooks, CSV, Parquet and JSON files into tables.
 
-They read a folder of deliveries, `landing_dir`. Without one, they first restore the deliveries
-archived in the `landed_files` table to a scratch folder.
+They read a folder of deliveries, `landing_dir`. Without one, they first restore those of the
+deliveries archived in the `landed_files` table that they need to a scratch folder.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import schemas
+from civiclake.functions.expressions import first_true
+from civiclake.operators import quality
 from civiclake.operators.provenance import current_manifests, inspect_deliveries
 from civiclake.operators.registry.cleaning import standardize_registry
-from civiclake.sources import deliveries, workbooks
-from civiclake.sources.files import has_extension, scan_files, unpack_files
+from civiclake.session import run_together
+from civiclake.sources import deliveries, landing, workbooks
+from civiclake.sources.deliveries import TABULAR_EXTENSIONS
+from civiclake.sources.files import Folder, has_extension, unpack_files
 from civiclake.sources.lake import WORKBOOK_AUTHORITIES, Dataset, Lake, quarantine
+from civiclake.sources.landing import LandingZone
 from civiclake.sources.manifests import parse_manifests
 from civiclake.sources.tables import load_input, load_optional_input
 from civiclake.storage import checkpoint, new_folder
 
+# The dataset that deliveries with these extensions belong to.
+DELIVERED_DATASETS = {
+    "authorities": ("xlsx",),
+    "administrative_procedures": TABULAR_EXTENSIONS,
+    "legal_acts": ("json",),
+}
+
+PROCEDURE_DELIVERY_RULES = (
+    quality.HasColumns(schemas.PROCEDURE_FIELDS),
+    quality.UniqueKey(["procedure_id"]),
+    quality.InRange("statutory_deadline_days", minimum=0),
+    quality.MostlyFilled("authority_code", severity="error"),
+    quality.MostlyFilled("fee_eur"),
+)
+DELIVERY_REPORT = Dataset(
+    "procedure_delivery_report", "quality", ("csv",), order=("severity", "path", "check_name")
+)
+
 
 def _delivered(
-    spark: SparkSession, data_dir: str, landing_dir: str | None, extensions: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str | None,
+    wanted: Column,
+    listed: Column | None = None,
 ) -> DataFrame:
-    if landing_dir is None:
-        archive = load_input(spark, data_dir, "landed_files")
-        wanted = archive.where(has_extension(*extensions)) if extensions else archive
-        landing_dir = unpack_files(wanted, new_folder(spark, "landing"))
-    return scan_files(spark, landing_dir, extensions)
+    """The `wanted` files. Any others that are `listed` come without content and are not opened."""
+    listed = wanted if listed is None else listed
+    if landing_dir is not None:
+        folder = Folder(spark, landing_dir)
+        return folder.read(folder.listing.where(listed), wanted)
+    archive = load_input(spark, data_dir, "landed_files")
+    folder = Folder(spark, unpack_files(archive.where(wanted), new_folder(spark, "landing")))
+    files = folder.read(folder.listing)
+    if listed is wanted:
+        return files
+    unopened = archive.where(listed & ~wanted).select("path")
+    return files.unionByName(unopened, allowMissingColumns=True)
 
 
 def _archived_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +71,31 @@ def _archived_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The registry rows of the sound workbooks, and the layouts of all. Each is opened once."""
+    """The registry rows of the sound workbooks, and the others' faults. Each is opened once."""
     sheet_rows = checkpoint(workbooks.unpack_workbooks(files))
     layouts = workbooks.workbook_layouts(sheet_rows)
-    return workbooks.workbook_records(sheet_rows, layouts), layouts
+    refused = layouts.where("verdict != 'ok'").select(
+        "path", F.col("verdict").alias("reason"), "missing_required", "damage"
+    )
+    return workbooks.workbook_records(sheet_rows, layouts), refused
+
+
+def _as_authorities(records: DataFrame, origins: DataFrame) -> DataFrame:
+    authorities = standardize_registry(records.join(origins, "path", "left"))
+    return authorities.select("path", "sheet_row", *schemas.AUTHORITY_COLUMNS)
+
+
+def _decode_procedures(files: DataFrame) -> DataFrame:
+    decoded = deliveries.decode_tabular_files(files, schemas.PROCEDURE_FIELDS, "procedure_id")
+    return checkpoint(decoded)
+
+
+def _decode_acts(files: DataFrame) -> DataFrame:
+    return checkpoint(deliveries.decode_json_files(files, schemas.ACT_FIELDS))
 
 
 def _publish_import(lake: Lake, name: str, decoded: DataFrame) -> DataFrame:
-    records, refused = deliveries.split_refusals(checkpoint(decoded))
+    records, refused = deliveries.split_refusals(decoded)
     imported = Dataset(f"imported_{name}s", "clean")
     return lake.publish_all({imported: records, quarantine(f"{name}_files"): refused})[imported]
 
@@ -62,27 +114,13 @@ def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The rows of all sound registry workbooks as one all-text table."""
-    records, _ = _read_workbooks(_delivered(spark, data_dir, landing_dir, ["xlsx"]))
+    records, _ = _read_workbooks(_delivered(spark, data_dir, landing_dir, has_extension("xlsx")))
     return records
 
 
-def ingest_registry_workbooks(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    landing_dir: str | None = None,
-) -> DataFrame:
-    """Publish registry workbooks as authorities, each row with its file's source and manifest.
-
-    Unreadable, empty and incomplete workbooks are set aside with the reason.
-    """
-    lake = Lake(spark, output_dir)
-    records, layouts = _read_workbooks(_delivered(spark, data_dir, landing_dir, ["xlsx"]))
-    refused = layouts.where("verdict != 'ok'").select(
-        "path", F.col("verdict").alias("reason"), "missing_required", "damage"
-    )
-
-    addresses = load_input(spark, data_dir, "source_catalogue").select(
+def _archived_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provenance of each path according to the archive, the manifests and the catalogue."""
+    addresses = load_optional_input(spark, data_dir, "source_catalogue").select(
         "source_id", F.col("official_url").alias("source_url")
     )
     sidecars = parse_manifests(load_optional_input(spark, data_dir, "download_manifests"))
@@ -91,17 +129,39 @@ def ingest_registry_workbooks(
     archived = load_optional_input(spark, data_dir, "landed_files", spread=False).select(
         "path", F.col("source_id").alias("archived_under")
     )
-    origins = (
+    return (
         archived.join(manifests, "path", "full")
         .withColumn("source_id", F.coalesce("archived_under", "source_id"))
         .join(addresses, "source_id", "left")
+        .select("path", *landing.PROVENANCE)
     )
-    authorities = standardize_registry(records.join(origins, "path", "left"))
+
+
+def ingest_registry_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Publish registry workbooks as authorities, each row with its file's source and manifest.
+
+    In a `landing_dir`, a sound sidecar beside a workbook comes before what the tables say of it.
+    Unreadable, empty and incomplete workbooks are set aside with the reason.
+    """
+    origins = _archived_origins(spark, data_dir)
+    if landing_dir is None:
+        files = _delivered(spark, data_dir, None, has_extension("xlsx"))
+    else:
+        zone = LandingZone(Folder(spark, landing_dir))
+        files = zone.read(["xlsx"])
+        beside = zone.provenance().where("sidecar_state = 'ok'").drop("sidecar_state")
+        origins = beside.unionByName(origins.join(beside, "path", "left_anti"))
+    records, refused = _read_workbooks(files)
     outputs = {
-        WORKBOOK_AUTHORITIES: authorities.select("path", "sheet_row", *schemas.AUTHORITY_COLUMNS),
+        WORKBOOK_AUTHORITIES: _as_authorities(records, origins),
         quarantine("workbooks"): refused,
     }
-    return lake.publish_all(outputs)[WORKBOOK_AUTHORITIES]
+    return Lake(spark, output_dir).publish_all(outputs)[WORKBOOK_AUTHORITIES]
 
 
 def import_procedure_files(
@@ -114,8 +174,8 @@ def import_procedure_files(
 
     Refused files, and files with an extension that no import takes, are set aside with the reason.
     """
-    files = _delivered(spark, data_dir, landing_dir).where(~has_extension("xlsx", "json"))
-    decoded = deliveries.decode_tabular_files(files, schemas.PROCEDURE_FIELDS, "procedure_id")
+    wanted, listed = has_extension(*TABULAR_EXTENSIONS), ~has_extension("xlsx", "json")
+    decoded = _decode_procedures(_delivered(spark, data_dir, landing_dir, wanted, listed))
     return _publish_import(Lake(spark, output_dir), "procedure", decoded)
 
 
@@ -126,12 +186,92 @@ def import_act_files(
     landing_dir: str | None = None,
 ) -> DataFrame:
     """Load the acts in delivered JSON arrays into one all-text table, and set bad files aside."""
-    files = _delivered(spark, data_dir, landing_dir, ["json"])
-    decoded = deliveries.decode_json_files(files, schemas.ACT_FIELDS)
+    decoded = _decode_acts(_delivered(spark, data_dir, landing_dir, has_extension("json")))
     return _publish_import(Lake(spark, output_dir), "act", decoded)
 
 
 def file_manifest(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Fingerprint a folder of deliveries: each file's hash, size and whether it would be taken."""
-    files = inspect_deliveries(_delivered(spark, data_dir, landing_dir))
+    files = inspect_deliveries(_delivered(spark, data_dir, landing_dir, F.lit(True)))
     return files.select("path", "sha256", "content_length", "verdict")
+
+
+def check_procedure_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    rules: Sequence[quality.Rule] = PROCEDURE_DELIVERY_RULES,
+) -> DataFrame:
+    """Check each delivered procedure catalogue on its own, and name the columns that it lacks.
+
+    A file that would give no records fails `has_records` and gets no other check. Failures stop
+    nothing, and no file is changed.
+    """
+    files = checkpoint(_delivered(spark, data_dir, landing_dir, has_extension(*TABULAR_EXTENSIONS)))
+    records = _decode_procedures(files).where(F.col("reason").isNull())
+    report = checkpoint(quality.check_each_file(files.select("path"), records, rules))
+    Lake(spark, output_dir).publish(DELIVERY_REPORT, report)
+    return report
+
+
+def _landing_zone(spark: SparkSession, data_dir: str, landing_dir: str | None) -> LandingZone:
+    if landing_dir is not None:
+        return LandingZone(Folder(spark, landing_dir))
+    archive = load_input(spark, data_dir, "landed_files")
+    manifests = load_optional_input(spark, data_dir, "download_manifests", spread=False)
+    files = landing.with_sidecar_files(archive, manifests)
+    return LandingZone(Folder(spark, unpack_files(files, new_folder(spark, "landing"))), archive)
+
+
+def ingest_landing_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Load a folder of mixed deliveries into the clean layer, and account for every file.
+
+    Workbooks become authorities, CSV and Parquet files procedures, and JSON files acts. Each row
+    gets its file's path, and beside its own provenance that of the file's sidecar. Refused and
+    unsupported files, and sidecars whose file is gone, are listed in the quarantine. The result
+    says for each delivery how many rows it gave, and what its sidecar held.
+    """
+    lake, zone = Lake(spark, output_dir), _landing_zone(spark, data_dir, landing_dir)
+    origins = checkpoint(zone.provenance())
+    stamps = origins.select(
+        "path", *(F.col(name).alias(f"sidecar_{name}") for name in landing.PROVENANCE)
+    )
+
+    def read_authorities(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        records, refused = _read_workbooks(files)
+        return _as_authorities(records, origins), refused.select("path", "reason")
+
+    readers = {
+        "authorities": read_authorities,
+        "administrative_procedures": lambda it: deliveries.split_refusals(_decode_procedures(it)),
+        "legal_acts": lambda it: deliveries.split_refusals(_decode_acts(it)),
+    }
+
+    def load(name: str) -> tuple[DataFrame, DataFrame]:
+        records, refused = readers[name](zone.read(DELIVERED_DATASETS[name]))
+        stored = lake.publish(Dataset(name, "clean/landed"), records.join(stamps, "path"))
+        return stored.select("path"), refused
+
+    loaded = run_together(spark, [partial(load, name) for name in DELIVERED_DATASETS])
+    stored, refused = (reduce(DataFrame.union, tables) for tables in zip(*loaded))
+    dataset = first_true({name: has_extension(*ends) for name, ends in DELIVERED_DATASETS.items()})
+    unsupported = origins.where(dataset.isNull()).select("path", F.lit("unsupported_extension"))
+    lake.publish_all(
+        {
+            quarantine("landing_files"): refused.union(unsupported),
+            quarantine("orphaned_sidecars"): zone.orphaned_sidecars(),
+        }
+    )
+    return origins.join(stored.groupBy("path").count(), "path", "left").select(
+        "path",
+        dataset.alias("dataset_name"),
+        F.zeroifnull("count").alias("row_count"),
+        "sidecar_state",
+        *landing.PROVENANCE,
+    )

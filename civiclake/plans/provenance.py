@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from civiclake import presets
 from civiclake.operators import provenance
-from civiclake.operators.common.skew import look_up
+from civiclake.operators.common.skew import latest_per_key, look_up
 from civiclake.sources.files import store_files
 from civiclake.sources.lake import SOURCE_INVENTORY, Dataset, Lake, quarantine
 from civiclake.sources.manifests import parse_manifests
+from civiclake.sources.merge_table import MergeTable
 from civiclake.sources.tables import load_input, load_optional_input
 from civiclake.storage import checkpoint
 
@@ -69,7 +70,8 @@ def land_raw_files(
     """Store the sound deliveries untouched in the raw layer, with a manifest record for each.
 
     Empty files and malformed JSON are listed in the quarantine and never replace a stored file.
-    A stored file with the same bytes is reused for seven days, unless `force` is set.
+    A stored file with the same bytes is reused for seven days, unless `force` is set. The manifest
+    is merged by path, so a file keeps its record for as long as it stays stored.
     """
     lake = Lake(spark, output_dir)
     accepted = F.col("verdict") == "accepted"
@@ -85,16 +87,21 @@ def land_raw_files(
         *("path", "source_id", "verdict", "sha256", "content_length"),
         F.col("modified_at").alias("retrieved_at"),
         *attributes,
-        "reused",
+        *("stored_as", "reused"),
     )
-    manifest = landed.where(accepted).withColumn("checked_at", F.current_timestamp())
+    manifest = MergeTable(
+        spark,
+        lake.folder("manifests", "history"),
+        lambda records: latest_per_key(records, ["path"], ["checked_at"]),
+    )
+    manifest.merge(landed.where(accepted).withColumn("checked_at", F.current_timestamp()))
     lake.publish_all(
         {
-            Dataset("raw_files", "manifests", ("json",)): manifest.drop("verdict"),
+            Dataset("raw_files", "manifests", ("json",)): manifest.read().drop("verdict"),
             quarantine("landed_files"): landed.where(~accepted).select("path", "verdict"),
         }
     )
-    return landed.drop("reused")
+    return landed.drop("stored_as", "reused")
 
 
 def file_freshness(

@@ -8,26 +8,35 @@ import csv
 import io
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import presets
 from civiclake.functions.expressions import first_true
-from civiclake.functions.json import is_json_value, read_json, utf8_text
+from civiclake.functions.json import is_json_value, quote_numbers, read_json, utf8_text
 from civiclake.operators.common.columns import with_costly_columns
 from civiclake.schemas import text_schema
 from civiclake.sources.files import has_extension
 
+TABULAR_EXTENSIONS = ("csv", "parquet")
+
 
 def _csv_columns(content: bytes, fields: Sequence[str]) -> dict[str, pa.Array]:
+    """Split with the standard library's C parser, and gather the columns in Arrow.
+
+    Arrow's own parser takes neither short nor long rows, and lets an unclosed quote pass.
+    """
     csv.field_size_limit(2**31 - 1)
-    lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
-    header, *records = [line for line in lines if line] or [[]]
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
+    lines = filter(None, csv.reader(text, strict=True))
+    header, records = next(lines, []), pa.array(lines, pa.list_(pa.string()))
+    starts, widths = records.offsets.to_numpy()[:-1], np.diff(records.offsets)
     places = {name: header.index(name) for name in fields if name in header}
     return {
-        name: pa.array([row[place] if place < len(row) else None for row in records], pa.string())
+        name: records.values.take(pa.array(starts + place, mask=widths <= place))
         for name, place in places.items()
     }
 
@@ -48,7 +57,8 @@ def decode_tabular_files(
     """Decode CSV and Parquet files, matching columns by name in each file.
 
     Spark's readers take CSV columns by position and cannot say which files they skipped, so the
-    tasks decode their own files with Arrow. A file must have the `key` column.
+    tasks decode their own files. A file must have the `key` column. Each record also lists the
+    fields that its file lacks, as `absent_columns`.
     """
 
     def table_of(path: str, content: bytes, reason: str | None) -> pa.Table:
@@ -61,7 +71,8 @@ def decode_tabular_files(
             except (csv.Error, UnicodeDecodeError, pa.ArrowException, OSError, KeyError):
                 reason = "unreadable"
         columns, count = ({}, 1) if reason else (columns, len(columns[key]))
-        constants = {"path": path, "reason": reason, **dict.fromkeys(fields)}
+        absent = ",".join(name for name in fields if name not in columns)
+        constants = dict(path=path, reason=reason, absent_columns=absent) | dict.fromkeys(fields)
         filled = {name: pa.scalar(text, pa.string()) for name, text in constants.items()}
         return pa.table({name: pa.repeat(text, count) for name, text in filled.items()} | columns)
 
@@ -70,28 +81,30 @@ def decode_tabular_files(
             if tables := [table_of(**file) for file in batch.to_pylist()]:
                 yield from pa.concat_tables(tables).combine_chunks().to_batches(10_000)
 
-    supported = has_extension("csv", "parquet")
+    supported = has_extension(*TABULAR_EXTENSIONS)
     faults = {"unsupported_extension": ~supported, "empty": F.length("content") == 0}
     decoded = files.select(
         "path",
         F.when(supported, F.col("content")).alias("content"),
         first_true(faults).alias("reason"),
-    ).mapInArrow(decode, text_schema("path", "reason", *fields))
+    ).mapInArrow(decode, text_schema("path", "reason", "absent_columns", *fields))
     from_csv = has_extension("csv")
     return decoded.withColumns(
         {name: F.when(~(from_csv & F.col(name).isin(*null_tokens)), F.col(name)) for name in fields}
+        | {"absent_columns": F.array_remove(F.split("absent_columns", ","), "")}
     )
 
 
 def decode_json_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Decode .json files that each hold exactly one array of objects."""
-    text = utf8_text("content")
+    """Decode .json files that each hold exactly one array of objects.
+
+    A number keeps the digits with which it was written.
+    """
+    text, schema = utf8_text("content"), f"array<struct<{text_schema(*fields)}>>"
     parsed = with_costly_columns(
         files.where(has_extension("json")),
         is_json=is_json_value(text),
-        records=F.when(
-            text.rlike(r"\A\s*\["), read_json(text, f"array<struct<{text_schema(*fields)}>>")
-        ),
+        records=F.when(text.rlike(r"\A\s*\["), read_json(text, schema)),
     )
     all_objects = F.forall("records", lambda item: item.isNotNull())
     faults = {
@@ -99,16 +112,26 @@ def decode_json_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
         "invalid_json": ~F.col("is_json"),
         "not_an_array_of_objects": ~all_objects.eqNullSafe(True),
     }
-    accepted_records = F.when(F.col("reason").isNull(), F.col("records"))
+    # Spark rewrites every number but a plain integer, so files with such numbers are read again.
+    rewritten = text.rlike(r'"\s*+:\s*+(?:-0|-?\d++[.eE])')
+    exact = F.when(rewritten, read_json(quote_numbers(text), schema)).otherwise(F.col("records"))
+    readings = F.when(F.col("reason").isNull(), F.arrays_zip("records", exact.alias("exact")))
+
+    def as_written(name: str) -> Column:
+        plain = F.col("reading.records")[name]
+        is_nested = plain.startswith("[") | plain.startswith("{")
+        return F.when(is_nested, plain).otherwise(F.col("reading.exact")[name]).alias(name)
+
     return (
         parsed.withColumn("reason", first_true(faults))
-        .select("path", "reason", F.explode_outer(accepted_records).alias("record"))
-        .where(F.col("reason").isNotNull() | F.col("record").isNotNull())
-        .select("path", "reason", "record.*")
+        .select("path", "reason", F.explode_outer(readings).alias("reading"))
+        .where(F.col("reason").isNotNull() | F.col("reading").isNotNull())
+        .select("path", "reason", *map(as_written, fields))
     )
 
 
 def split_refusals(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A decoder's records, and the `path` and `reason` of the files that it refused."""
     refused = F.col("reason").isNotNull()
-    return decoded.where(~refused).drop("reason"), decoded.where(refused).select("path", "reason")
+    records = decoded.where(~refused).drop("reason", "absent_columns")
+    return records, decoded.where(refused).select("path", "reason")

@@ -1,37 +1,48 @@
-"""Folders of raw files, read and written by the executors.
+"""Folders of raw files, listed, read and written by the executors.
 
 A file is a row with a relative `path` and its `content`. Paths come from outside, so the few
 characters that would leave the folder, hide a file from Spark or upset Hadoop are percent-encoded
-on disk and decoded again on reading.
+on disk and decoded again on reading. Where one name is wanted both for a file and for a folder, the
+later comer gets a mark that is dropped on reading too.
 """
 
 import re
 import time
 import uuid
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as arrow_compute
 import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructType
 
 from civiclake import storage
 from civiclake.functions.expressions import any_of
-from civiclake.session import shuffle_width
+from civiclake.session import is_local, shuffle_width
+
+_CLASH_MARK = "%00"
 
 # Each escape, what it stands for, and where in a path it is needed.
 _ESCAPES = (
-    ("%25", "%", r"%(?=25|2E|2F|3A|5F)"),
+    ("%25", "%", r"%(?=00|25|2E|2F|3A|5F)"),
+    (_CLASH_MARK, "", r"\A\z"),
     ("%2E", ".", r"(?<![^/])\.|\.(?=_COPYING_)"),
     ("%2F", "/", r"(?<![^/])/|/\z"),
     ("%3A", ":", r":"),
     ("%5F", "_", r"(?<![^/])_"),
 )
 
-_LISTING = pa.schema({"location": pa.string(), "is_folder": pa.bool_(), "modified_ns": pa.int64()})
+_LISTING = pa.schema(
+    {"name": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_ns": pa.int64()}
+)
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 << 20
 
 
 def has_extension(*extensions: str) -> Column:
@@ -51,7 +62,7 @@ def _delivered_path(name: Column) -> Column:
     return name
 
 
-def _connect(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+def connect(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and root path for a qualified Hadoop path."""
     scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", folder).groups()
     scheme = "s3" if scheme == "s3a" else scheme
@@ -60,72 +71,109 @@ def _connect(folder: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def _open_folders(
-    batches: Iterator[pa.RecordBatch], folder: str, recursive: bool
+    batches: Iterator[pa.RecordBatch], folder: str, enough: float = float("inf")
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each folder in a listing by its empty files, and by the subfolders left to open."""
-    file_system, root = _connect(folder)
+    """Replace the folders in a listing by what they hold, until `enough` folders are waiting."""
+    file_system, root = connect(folder)
+
+    def entries(waiting: deque) -> Iterator[dict]:
+        while 0 < len(waiting) < enough:
+            for info in file_system.get_file_info(arrow_fs.FileSelector(root + waiting.popleft())):
+                name = info.path.removeprefix(root)
+                if info.base_name.startswith((".", "_")) or name.endswith("._COPYING_"):
+                    continue
+                if info.is_file:
+                    yield dict(zip(_LISTING.names, (name, False, info.size, info.mtime_ns)))
+                elif info.type == arrow_fs.FileType.Directory:
+                    waiting.append(name)
+        yield from ({"name": name, "is_folder": True} for name in waiting)
+
     for batch in batches:
         yield batch.filter(arrow_compute.invert(batch["is_folder"])).cast(_LISTING)
-        for location in batch.filter(batch["is_folder"])["location"].to_pylist():
-            selector = arrow_fs.FileSelector(root + location, recursive=recursive)
-            found = [
-                {
-                    "location": info.path.removeprefix(root),
-                    "is_folder": not info.is_file,
-                    "modified_ns": info.mtime_ns,
-                }
-                for info in file_system.get_file_info(selector)
-                if (info.size == 0 if info.is_file else not recursive)
-            ]
-            yield pa.RecordBatch.from_pylist(found, _LISTING)
+        folders = deque(batch.filter(batch["is_folder"])["name"].to_pylist())
+        for found in batched(entries(folders), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(found), _LISTING)
+
 
+def _read_contents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Add the `content` of the file with each `name`, in batches of bounded size."""
+    file_system, root = connect(folder)
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files without bytes, which Spark's readers leave out.
+    def read(name: str) -> bytes:
+        with file_system.open_input_stream(root + name, compression=None) as stream:
+            return stream.read()
 
-    One task opens the top two levels; the folders below them are spread over the executors.
+    for batch in batches:
+        contents, held = [], 0
+        for row, name in enumerate(batch["name"].to_pylist(), 1):
+            contents.append(name and read(name))
+            held += len(contents[-1] or b"")
+            if held >= _BYTES_PER_BATCH or row == len(batch):
+                files = batch[row - len(contents) : row]
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+class Folder:
+    """The files below a folder, or a single file. No list of them reaches the session's process.
+
+    `listing` has each file's `path`, its `name` on disk, its `size` and `modified_at`. One task
+    opens folders until it has found one for every task, and the others list on from there. The
+    entries of any single folder come from one call to the file system.
     """
-    one_level = partial(_open_folders, folder=folder, recursive=False)
-    schema = "location string, is_folder boolean, modified_ns bigint"
-    listing = (
-        spark.range(1, numPartitions=1)
-        .selectExpr("'' AS location", "true AS is_folder", "id AS modified_ns")
-        .mapInArrow(lambda top: one_level(one_level(top)), schema)
-        .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(partial(_open_folders, folder=folder, recursive=True), schema)
-    )
-    return listing.where(~F.col("location").rlike("/[._]")).select(
-        F.concat(F.lit(folder), "location").alias("path"),
-        F.timestamp_micros(F.expr("modified_ns div 1000")).alias("modificationTime"),
-        F.lit(b"").alias("content"),
-    )
-
-
-def scan_files(spark: SparkSession, folder: str, extensions: Sequence[str] = ()) -> DataFrame:
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not storage.exists(spark, path):
+            raise FileNotFoundError(f"No folder at {path}")
+        self.root = storage.qualified(spark, path)
+        seed = spark.range(1, numPartitions=1)
+        cores = spark.sparkContext.defaultParallelism
+        self.tasks = cores if is_local(spark) else max(cores, shuffle_width(seed))
+
+        def entry(*values) -> DataFrame:
+            fields = zip(values, from_arrow_schema(_LISTING))
+            return seed.select(*(F.lit(it).cast(to.dataType).alias(to.name) for it, to in fields))
+
+        def opened(entries: DataFrame, **options) -> DataFrame:
+            opener = partial(_open_folders, folder=self.root, **options)
+            return entries.mapInArrow(opener, from_arrow_schema(_LISTING))
+
+        if storage.is_file(spark, path):
+            size, modified_ms = storage.size_and_time(spark, path)
+            self.root, _, name = self.root.rpartition("/")
+            found = entry(f"/{name}", False, size, modified_ms * 10**6)
+        else:
+            top = opened(entry("", True, None, None), enough=self.tasks)
+            found = opened(self.spread(top))
+        self.listing = found.select(
+            _delivered_path(F.substr("name", F.lit(2))).alias("path"),
+            "name",
+            "size",
+            F.timestamp_micros(F.expr("modified_ns div 1000")).alias("modified_at"),
+        )
+
+    def spread(self, entries: DataFrame) -> DataFrame:
+        """Deal entries to all tasks; they are tiny, but the work behind them is not."""
+        return entries.repartition(self.tasks, "name")
+
+    def read(self, entries: DataFrame, wanted: Column | None = None) -> DataFrame:
+        """Add the `content` to some of the listing. It is null for files that are not `wanted`."""
+        entries = self.spread(entries)
+        if wanted is not None:
+            entries = entries.withColumn("name", F.when(wanted, F.col("name")))
+        schema = StructType(list(entries.schema)).add("content", BinaryType())
+        files = entries.mapInArrow(partial(_read_contents, folder=self.root), schema)
+        return files.drop("name", "size")
+
+
+def scan_files(spark: SparkSession, path: str, extensions: Sequence[str] = ()) -> DataFrame:
     """The `path`, `modified_at` and `content` of the files below a folder, empty ones included.
 
     With `extensions`, other files are not opened. A single file may be given instead of a folder.
     """
-    if not storage.exists(spark, folder):
-        raise FileNotFoundError(f"No folder at {folder}")
-    folder = storage.qualified(spark, folder)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if extensions:
-        any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in end) for end in extensions)
-        reader = reader.option("pathGlobFilter", f"*.{{{','.join(any_case)}}}")
-    files = reader.load(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)).drop("length")
-    if storage.is_file(spark, folder):
-        folder = folder.rpartition("/")[0]
-    else:
-        empty = _empty_files(spark, folder)
-        files = files.unionByName(empty.where(has_extension(*extensions)) if extensions else empty)
-    # Spark gives a task only a few dozen small files, too few to pay for starting a decoder.
-    tasks = max(shuffle_width(files), spark.sparkContext.defaultParallelism)
-    return files.coalesce(tasks).select(
-        _delivered_path(F.substr("path", F.lit(len(folder) + 2))).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    folder = Folder(spark, path)
+    entries = folder.listing
+    return folder.read(entries.where(has_extension(*extensions)) if extensions else entries)
 
 
 def _holds(file_system: arrow_fs.FileSystem, target: str, content: pa.Buffer, days: float) -> bool:
@@ -137,45 +185,70 @@ def _holds(file_system: arrow_fs.FileSystem, target: str, content: pa.Buffer, da
         return stored.read_buffer().equals(content)
 
 
-def _write_atomically(file_system: arrow_fs.FileSystem, target: str, content: pa.Buffer) -> None:
+def write_atomically(file_system: arrow_fs.FileSystem, target: str, content: pa.Buffer) -> None:
     """Write under a hidden name, then move, so that no half-written file is ever visible."""
     parent = target.rpartition("/")[0]
-    partial = f"{parent}/.{uuid.uuid4().hex}.partial"
+    hidden = f"{parent}/.{uuid.uuid4().hex}.partial"
     file_system.create_dir(parent)
-    with file_system.open_output_stream(partial, compression=None) as stream:
+    with file_system.open_output_stream(hidden, compression=None) as stream:
         stream.write(content)
-    file_system.move(partial, target)
+    try:
+        file_system.move(hidden, target)
+    except OSError:
+        file_system.delete_file(hidden)
+        raise
+
+
+def _free_name(file_system: arrow_fs.FileSystem, root: str, name: str) -> str:
+    """Mark each step of a name at which a file stands for a folder, or a folder for the file."""
+    *folders, file = name.split("/")
+    steps = [(folder, arrow_fs.FileType.File) for folder in folders]
+    free = ""
+    for step, obstacle in [*steps, (file, arrow_fs.FileType.Directory)]:
+        free += f"/{step}"
+        if file_system.get_file_info(root + free).type == obstacle:
+            free += _CLASH_MARK
+    return free[1:]
 
 
 def store_files(files: DataFrame, folder: str, reuse_days: float | None = None) -> DataFrame:
     """Write each file byte for byte under its path, once the result is computed.
 
-    The result has the other columns of `files`, and `reused` for a file that was already there
-    with the same bytes and at most `reuse_days` old. Rows with null content only pass through.
-    Repeating a task is harmless.
+    The result has the other columns of `files`, the name on disk as `stored_as`, and `reused` for
+    a file that was already there with the same bytes and at most `reuse_days` old. Rows with null
+    content only pass through. Repeating a task is harmless.
     """
     storage.make_folder(files.sparkSession, folder)
     folder = storage.qualified(files.sparkSession, folder)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _connect(folder)
+        file_system, root = connect(folder)
 
-        def reuse_or_write(name: str, content: pa.Buffer) -> bool:
+        def reuse_or_write(name: str, content: pa.Buffer) -> tuple[str, bool]:
             target = f"{root}/{name}"
             if reuse_days is not None and _holds(file_system, target, content, reuse_days):
-                return True
-            _write_atomically(file_system, target, content)
-            return False
+                return name, True
+            try:
+                write_atomically(file_system, target, content)
+            except OSError:
+                if (free := _free_name(file_system, root, name)) == name:
+                    raise
+                return reuse_or_write(free, content)
+            return name, False
 
         for batch in batches:
-            reused = [
-                reuse_or_write(name, content.as_buffer()) if content.is_valid else None
+            outcomes = [
+                reuse_or_write(name, content.as_buffer()) if content.is_valid else (None, None)
                 for name, content in zip(batch["_name"].to_pylist(), batch["content"])
             ]
-            others = batch.drop_columns(["_name", "content"])
-            yield others.append_column("reused", pa.array(reused, pa.bool_()))
-
-    schema = StructType(list(files.drop("content").schema)).add("reused", BooleanType())
+            yield (
+                batch.drop_columns(["_name", "content"])
+                .append_column("stored_as", pa.array([name for name, _ in outcomes], pa.string()))
+                .append_column("reused", pa.array([reused for _, reused in outcomes], pa.bool_()))
+            )
+
+    others = StructType(list(files.drop("content").schema))
+    schema = others.add("stored_as", StringType()).add("reused", BooleanType())
     return files.withColumn("_name", _name_on_disk(F.col("path"))).mapInArrow(store, schema)
 
 

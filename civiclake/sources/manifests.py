@@ -1,32 +1,32 @@
 """The JSON sidecars that are written after each download or freshness check."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import bind, named
+from civiclake.functions.expressions import bind
 from civiclake.functions.json import (
     is_json_object,
     json_boolean,
     json_integer,
     json_string,
     read_json,
-    utf8_text,
 )
 from civiclake.functions.text import clean_text
 from civiclake.operators.common.columns import with_costly_columns
-from civiclake.sources.files import scan_files
 
 _TEXT_MEMBERS = ("retrieved_at", "checked_at", "sha256")
-_MEMBERS = (*_TEXT_MEMBERS, "downloaded", "content_length", "http_status")
+_OTHER_MEMBERS = ("downloaded", "content_length", "http_status")
 
 
-def parse_manifests(sidecars: DataFrame) -> DataFrame:
+def parse_manifests(sidecars: DataFrame, text_members: Sequence[str] = _TEXT_MEMBERS) -> DataFrame:
     """Replace each `body` by its typed members.
 
     A body that is not exactly one JSON object keeps its row, with `is_object` false. A member that
     is absent or of the wrong JSON type is null.
     """
-    schema = ", ".join(f"{name} variant" for name in _MEMBERS)
+    schema = ", ".join(f"{name} variant" for name in (*text_members, *_OTHER_MEMBERS))
     members = F.when(is_json_object("body"), read_json("body", schema))
     return (
         with_costly_columns(sidecars, members=members)
@@ -35,7 +35,7 @@ def parse_manifests(sidecars: DataFrame) -> DataFrame:
                 "is_object": F.col("members").isNotNull(),
                 **{
                     name: bind(json_string(F.col(f"members.{name}")), clean_text)
-                    for name in _TEXT_MEMBERS
+                    for name in text_members
                 },
                 "downloaded": json_boolean(F.col("members.downloaded")),
                 "content_length": json_integer(F.col("members.content_length")),
@@ -44,10 +44,3 @@ def parse_manifests(sidecars: DataFrame) -> DataFrame:
         )
         .drop("body", "members")
     )
-
-
-def read_sidecars(spark: SparkSession, folder: str, suffix: str = ".metadata.json") -> DataFrame:
-    """Parse the sidecar files below a folder: one row each, with its `path` and `written_at`."""
-    sidecars = scan_files(spark, folder, ["json"]).where(F.col("path").endswith(suffix))
-    columns = {"path": "path", "written_at": "modified_at", "body": utf8_text("content")}
-    return parse_manifests(sidecars.select(*named(columns)))

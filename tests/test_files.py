@@ -10,11 +10,13 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as parquet
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake import presets, schemas
+from civiclake.operators.provenance import require_valid_statuses
 from civiclake.plans import imports, provenance
-from civiclake.sources.files import scan_files, unpack_files
-from civiclake.sources.manifests import parse_manifests, read_sidecars
+from civiclake.sources.files import Folder, scan_files, unpack_files
+from civiclake.sources.manifests import parse_manifests
 from civiclake.sources.tables import read_table
 from tests.support import frame, in_order, read_input, tuples, write_inputs
 
@@ -59,7 +61,8 @@ def test_landing_stores_good_files_and_reuses_fresh_ones(spark, tmp_path):
     eight_days_ago = time.time() - 8 * 86400
     os.utime(output / "raw/old.csv", (eight_days_ago, eight_days_ago))
     files |= {"edited.csv": b"4", "d/acts.JSON": b"[1] junk", "new.csv": b"", "bad.json": b'"\xff"'}
-    assert land(files) == {"same.csv": True, "old.csv": False, "edited.csv": False}
+    reused = {"same.csv": True, "old.csv": False, "edited.csv": False, "d/acts.JSON": False}
+    assert land(files) == reused
     assert (output / "raw/d/acts.JSON").read_bytes() == b"null"
     assert sorted(os.listdir(output / "raw")) == ["d", "edited.csv", "old.csv", "same.csv"]
     assert tuples(read_table(spark, output / "quarantine/landed_files.parquet")) == [
@@ -68,6 +71,28 @@ def test_landing_stores_good_files_and_reuses_fresh_ones(spark, tmp_path):
         ("new.csv", "empty"),
     ]
     assert not any(land(files, force=True).values())
+    assert set(land({"later.csv": b"5"})) == {*reused, "later.csv"}
+
+
+def test_a_path_may_be_both_a_file_and_a_folder(spark, tmp_path):
+    runs = [{"s/a": b"1", "s/a/b.csv": b"2", "t/u/v": b"3"}, {"t": b"4", "t/u/v/w": b"5"}]
+    runs.append({"s/a": b"6", "s/a/b.csv": b"7", "100%00": b"8"})
+    for files in runs:
+        data_dir = write_inputs(tmp_path / "in", landed_files=landed(files), source_catalogue=[])
+        assert provenance.land_raw_files(spark, data_dir, tmp_path).count() == len(files)
+    expected = runs[0] | runs[1] | runs[2]
+    stored = tuples(scan_files(spark, tmp_path / "raw"), "path", "content")
+    assert stored == in_order(expected.items())
+    manifest = tuples(read_table(spark, tmp_path / "manifests/raw_files.json"), "path", "stored_as")
+    assert {path: (tmp_path / "raw" / name).read_bytes() for path, name in manifest} == expected
+
+
+def test_a_wide_tree_is_listed_whole_and_only_wanted_files_are_opened(spark, tmp_path):
+    files = {f"{top}/{sub}/f.txt": b"x" * sub for top in range(40) for sub in range(3)}
+    folder = Folder(spark, unpack_files(frame(spark, "landed_files", landed(files)), str(tmp_path)))
+    assert dict(tuples(folder.listing, "path", "size")) == {at: len(files[at]) for at in files}
+    opened = folder.read(folder.listing, F.col("path") == "7/2/f.txt").dropna()
+    assert tuples(opened, "path", "content") == [("7/2/f.txt", b"xx")]
 
 
 def test_procedure_files_are_matched_by_column_name(spark, tmp_path):
@@ -154,14 +179,16 @@ def test_manifest_members_must_have_their_json_type(spark):
     ]
 
 
-def test_sidecars_are_read_from_a_folder(spark, tmp_path):
-    bodies = {"a.metadata.json": '{"retrieved_at": "t"}', "b.metadata.json": "", "a.json": "{}"}
-    for name, body in bodies.items():
-        (tmp_path / name).write_text(body)
-    assert tuples(read_sidecars(spark, tmp_path), "path", "is_object", "retrieved_at") == [
-        ("a.metadata.json", True, "t"),
-        ("b.metadata.json", False, None),
-    ]
+def test_numbers_in_act_files_keep_their_digits(spark, tmp_path):
+    numbers = ["1.50", "1e3", "12345678.5", "-0", "-2.0E-3", "0." + "1" * 40, "7"]
+    others = r'"title": "\": 1.50 \\", "other": -Infinity, "status": [1, "2"]'
+    acts = ", ".join(f'{{{others}, "act_number" : {number}}}' for number in numbers)
+    long = f'[{{"title": "{"ab\\n" * 50_000}", "act_number": 1.0}}]'
+    files = {"a.json": f"[{acts}]".encode(), "long.json": long.encode()}
+    imported = imports.import_act_files(spark, write_inputs(tmp_path, landed_files=landed(files)))
+    expected = [(number, '": 1.50 \\', '[1,"2"]') for number in numbers]
+    expected.append(("1.0", "ab\n" * 50_000, None))
+    assert tuples(imported, "act_number", "title", "status") == in_order(expected)
 
 
 def test_exactly_seven_days_is_fresh(spark, tmp_path):
@@ -188,6 +215,8 @@ def test_invalid_statuses_are_set_aside_or_stop_a_strict_run(spark, tmp_path):
     with pytest.raises(ValueError, match=r"\['Active', 'retired'\]"):
         provenance.build_source_inventory(spark, data_dir, tmp_path / "out", strict=True)
     assert not (tmp_path / "out").exists()
+    with pytest.raises(ValueError, match=r"\['Active'\] and 1 more"):
+        require_valid_statuses(frame(spark, "source_catalogue", catalogue), named=1)
 
     provenance.build_source_inventory(spark, data_dir, tmp_path / "out")
     published = read_table(spark, tmp_path / "out/processed/source_inventory.csv")

@@ -141,6 +141,8 @@ def test_json_checks_agree_with_python(spark):
     texts += [whole + tail for tail in (" ", "x", "]", ",1", ",{}", ',{"__seal":1}]', whole)]
     texts += ["null", "1 2", "[]", "[{}]", '{"a":NaN,"a":2}', "{'a':1}", '{"a":oops,"b":1}', "[1,]"]
     texts += ['{"a":"\x01"}', '{"a":"\\x"}', "\ufeff{}", '{"a":01}', '"{}"', "/**/{}"]
+    infinities = ("INF", "+INF", "-INF", "Infinity", "+Infinity", "-Infinity", '"+INF"')
+    texts += [f'{{"a":{token}}}' for token in infinities]
 
     def parsed_type(text: str) -> type | None:
         try:
