@@ -1,21 +1,24 @@
 """Tables made from statistical cubes: catalogue, code lists, full grid and observations."""
 
-from collections import Counter
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import presets
 from civiclake.functions.dates import whole_year
-from civiclake.functions.expressions import named, record
+from civiclake.functions.expressions import named
+from civiclake.functions.text import normalize_column_name
 from civiclake.operators.common.columns import with_costly_columns
-from civiclake.session import shuffle_width
 from civiclake.sources import jsonstat
+from civiclake.storage import checkpoint
 
 # The columns that describe a cell in all of its dimensions, in the document's order.
 ALL_DIMENSIONS = ("dimension_names", "codes", "labels")
 
+_CELL_KEYS = ("document_id", "position", "dataset_code", "retrieved_at")
+
 
 def catalog(documents: DataFrame) -> DataFrame:
     """Each document's title, source, update time and size, or the error that makes it invalid."""
@@ -49,66 +52,11 @@ def _codes_and_labels() -> list[Column]:
     return named({"codes": "categories.code", "labels": "categories.label"})
 
 
-def _block_of(position: Column) -> Column:
-    return F.call_function("div", position, F.lit(jsonstat.BLOCK_SIZE))
-
-
-def _block_runs() -> Column:
-    """A cube's grid as runs of blocks, of which only the first may have `stored` cells.
-
-    The cells are in position order, so a run begins wherever a cell opens a new block.
-    """
-    cells = F.col("cells")
-
-    def opening(cell: Column, index: Column) -> Column:
-        block = _block_of(cell.position)
-        block_before = F.coalesce(_block_of(F.get(cells, index - 1).position), F.lit(0))
-        return F.when(block > block_before, record(block=block, index=index))
-
-    def run(start: Column, end: Column) -> Column:
-        stored = F.slice(cells, start.index + 1, end.index - start.index)
-        return record(first_block=start.block, last_block=end.block - 1, stored=stored)
-
-    openings = F.array_compact(F.transform(cells, opening))
-    grid_start = record(block=F.lit(0).cast("bigint"), index=F.lit(0))
-    grid_end = record(block=_block_of(F.col("cell_count") - 1) + 1, index=F.size(cells))
-    return F.zip_with(
-        F.concat(F.array(grid_start), openings), F.concat(openings, F.array(grid_end)), run
-    )
-
-
 def full_grid(documents: DataFrame) -> DataFrame:
-    """One row per combination of codes, filled or not.
-
-    A sparse cube's grid can be far larger than its document, so the grid is cut into blocks of
-    positions, and the blocks are spread over the cluster before they are expanded.
-    """
-    size = jsonstat.BLOCK_SIZE
+    """One row per combination of codes, filled or not."""
     cubes = jsonstat.with_stored_cells(jsonstat.valid_cubes(documents), keep_empty=True)
-    cube_columns = ("document_id", "cell_count", "axes", "code_lists")
-    blocks = (
-        cubes.where(F.col("cell_count") > 0)
-        .select(*cube_columns, F.inline(_block_runs()))
-        .withColumn("block", F.explode(F.sequence("first_block", "last_block")))
-        .withColumn(
-            "stored",
-            F.when(F.col("block") == F.col("first_block"), F.col("stored")).otherwise(F.array()),
-        )
-        .repartition(shuffle_width(documents), "document_id", "block")
-    )
-
-    start = F.col("block") * size
-    positions = F.sequence(start, F.least(start + size, "cell_count") - 1)
-    empty_cells = F.transform(
-        F.array_except(positions, "stored.position"),
-        lambda position: record(
-            position=position, value=F.lit(None).cast("double"), status=F.lit(None).cast("string")
-        ),
-    )
-    filled = blocks.withColumns(
-        {"cells": F.concat("stored", empty_cells), "dimension_names": F.col("axes.name")}
-    )
-    return jsonstat.expand_cells(filled).select(
+    blocks = jsonstat.grid_blocks(cubes).withColumn("dimension_names", F.col("axes.name"))
+    return jsonstat.expand_cells(blocks).select(
         "document_id", "position", "dimension_names", *_codes_and_labels(), "value", "status"
     )
 
@@ -116,13 +64,42 @@ def full_grid(documents: DataFrame) -> DataFrame:
 def _numeric_cells(documents: DataFrame, **per_cube: Column) -> DataFrame:
     """The cells that hold a number, each with the `per_cube` columns of its document."""
     cubes = with_costly_columns(jsonstat.valid_cubes(documents), **per_cube)
-    return jsonstat.expand_cells(jsonstat.split_into_blocks(jsonstat.with_stored_cells(cubes)))
+    return jsonstat.expand_cells(jsonstat.stored_blocks(jsonstat.with_stored_cells(cubes)))
+
+
+def _plain_name(axis: Column) -> Column:
+    return axis.plain_name
+
+
+def _telling_name(axis: Column) -> Column:
+    """The plain name, or the name as written where the plain one has lost a script or is empty."""
+    is_telling = (axis.plain_name != "") & ~axis["name"].rlike(r"[\p{L}&&\P{IsLatin}]")
+    return F.coalesce(F.when(is_telling, axis.plain_name), axis["name"], F.lit(""))
+
+
+def _column_names(dimensions: Sequence[str]) -> list[str]:
+    """A column name for each dimension, such that it and its `_label` twin hide no other column.
+
+    A name that is not plain is replaced by a hash, and one that is taken gets a prefix.
+    """
+    taken = {*_CELL_KEYS, *ALL_DIMENSIONS, "value", "status", "peer_group"}
+    names = {}
+    for dimension in sorted(dimensions):
+        name = dimension
+        if not name or name != normalize_column_name(name):
+            name = f"dimension_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+        while taken & {name, f"{name}_label"}:
+            name = f"dimension_{name}"
+        taken |= {name, f"{name}_label"}
+        names[dimension] = name
+    return [names[dimension] for dimension in dimensions]
 
 
 def observations(
     documents: DataFrame,
     dimensions: Sequence[str] = presets.CUBE_DIMENSIONS,
     peers_along: str | None = None,
+    name_of: Callable[[Column], Column] = _plain_name,
 ) -> DataFrame:
     """One row per numeric cell, with a code and a label column for each of `dimensions`.
 
@@ -131,7 +108,7 @@ def observations(
     """
 
     def axis_named(name: Column) -> Column:
-        return F.try_element_at(F.filter("axes", lambda axis: axis.plain_name == name), F.lit(-1))
+        return F.try_element_at(F.filter("axes", lambda axis: name_of(axis) == name), F.lit(-1))
 
     cells = _numeric_cells(
         documents,
@@ -142,35 +119,38 @@ def observations(
         along=axis_named(F.lit(peers_along)).dropFields("name", "plain_name"),
     )
     shown = []
-    for index, name in enumerate(dimensions):
+    for index, name in enumerate(_column_names(dimensions)):
         category = F.get("categories", F.col("chosen")[index])
         shown += [category.code.alias(name), category.label.alias(f"{name}_label")]
     position, along = F.col("position"), F.col("along")
     offset = jsonstat.ordinal(along, position) * F.coalesce(along.stride, F.lit(0))
-    table = cells.select(
-        *("document_id", "position", "dataset_code", "retrieved_at", *shown, "value", "status"),
-        *("dimension_names", *_codes_and_labels()),
+    return cells.select(
+        *(*_CELL_KEYS, *shown, "value", "status", "dimension_names", *_codes_and_labels()),
         *([(position - offset).alias("peer_group")] if peers_along else []),
     )
-    if clashes := sorted(name for name, count in Counter(table.columns).items() if count > 1):
-        raise ValueError(f"Dimensions would hide the columns: {', '.join(clashes)}")
-    return table
 
 
-def dimensions_in_use(documents: DataFrame, limit: int = 1000) -> list[str]:
-    """The plain names of all dimensions, to ask `observations` for a column pair for each."""
-    names = (
-        jsonstat.valid_cubes(documents)
-        .select(F.inline("axes"))
-        .where(F.col("plain_name") != "")
-        .groupBy("plain_name")
-        .agg(F.avg("number").alias("place"))
-        .orderBy("place", "plain_name")
-        .take(limit + 1)
+def long_table(documents: DataFrame, max_dimensions: int) -> DataFrame:
+    """The observations with a pair of columns for every dimension that any cube has.
+
+    None is left out. If there are over `max_dimensions`, too many for one table, this fails.
+    """
+    inspected = checkpoint(jsonstat.inspect_documents(documents))
+    found = (
+        jsonstat.valid_cubes(inspected)
+        .select(F.explode("axes").alias("axis"))
+        .groupBy(_telling_name(F.col("axis")).alias("name"))
+        .agg(F.avg("axis.number").alias("place"))
+        .orderBy("place", "name")
+        .take(max_dimensions + 1)
     )
-    if len(names) > limit:
-        raise ValueError(f"More than {limit} dimensions: use the codes and labels arrays instead")
-    return [row.plain_name for row in names]
+    if len(found) > max_dimensions:
+        raise ValueError(
+            f"More than {max_dimensions} dimensions: raise max_dimensions, or read the arrays of"
+            " codes and labels in the stored observations"
+        )
+    table = observations(inspected, [row.name for row in found], name_of=_telling_name)
+    return table.drop(*ALL_DIMENSIONS)
 
 
 def slice_observations(

@@ -6,9 +6,11 @@ from civiclake import presets
 from civiclake.operators.cubes import decoding, releases, series
 from civiclake.operators.indicators import observation_indicators
 from civiclake.session import run_together
+from civiclake.sources.jsonstat import inspect_documents
 from civiclake.sources.lake import CUBE_CATALOG, CUBE_OBSERVATIONS, Lake, quarantine
 from civiclake.sources.merge_table import MergeTable
 from civiclake.sources.tables import in_arrival_order, load_input, load_optional_input
+from civiclake.storage import checkpoint, release
 
 
 class MergedReleases:
@@ -28,7 +30,7 @@ class MergedReleases:
 
 def current_indicators(documents: DataFrame, peers_along: str | None = None) -> DataFrame:
     """The indicator rows of each dataset's newest valid release; older ones are not expanded."""
-    current = releases.keep_current(documents, decoding.catalog(documents))
+    current = releases.current_documents(documents)
     keep = ["document_id", "position", *(["peer_group"] if peers_along else [])]
     return observation_indicators(decoding.observations(current, peers_along=peers_along), keep)
 
@@ -63,7 +65,8 @@ def clean_cube_observations(
     The stored table also has the names, codes and labels of all dimensions, as arrays.
     """
     lake = Lake(spark, output_dir)
-    documents = load_optional_input(spark, data_dir, "cube_documents")
+    raw = load_optional_input(spark, data_dir, "cube_documents")
+    documents = checkpoint(inspect_documents(raw))
 
     def publish_catalog() -> None:
         entries = lake.publish(CUBE_CATALOG, decoding.catalog(documents))
@@ -74,14 +77,16 @@ def clean_cube_observations(
         return lake.publish(CUBE_OBSERVATIONS, decoding.observations(documents))
 
     stored, _ = run_together(spark, [publish_observations, publish_catalog])
+    release(documents)
     return stored.drop(*decoding.ALL_DIMENSIONS)
 
 
-def cube_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All observations, with a code and a label column for every dimension that any cube has."""
-    documents = _documents(spark, data_dir)
-    table = decoding.observations(documents, decoding.dimensions_in_use(documents))
-    return table.drop(*decoding.ALL_DIMENSIONS)
+def cube_long_table(spark: SparkSession, data_dir: str, max_dimensions: int = 1000) -> DataFrame:
+    """All observations, with a code and a label column for every dimension that any cube has.
+
+    A dimension whose name is taken or not in Latin letters gets one that starts with "dimension_".
+    """
+    return decoding.long_table(_documents(spark, data_dir), max_dimensions)
 
 
 def slice_cube(

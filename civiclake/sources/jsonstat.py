@@ -2,8 +2,9 @@
 
 A document lists its dimensions and stores its cells by flat position, the last dimension varying
 fastest. Indexes, values and statuses may each be a list or an object, so they are first read as raw
-JSON text and then parsed by shape. Decoding needs no shuffle, and its work follows the number of
-stored cells, not the size of the grid.
+JSON text and then parsed by shape. The cells are then cut into blocks that carry only the codes
+they need, and the blocks are spread over the cluster, so the work and the shuffle both follow the
+number of cells and no single task has to expand a large cube.
 """
 
 from collections.abc import Callable
@@ -11,11 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import bind, first_true, record, reusable
+from civiclake.functions.expressions import any_of, bind, first_true, record, reusable
 from civiclake.functions.json import is_json_object, json_integer, json_string, read_json
 from civiclake.functions.numbers import plain_number
 from civiclake.functions.text import normalize_header
 from civiclake.operators.common.columns import with_costly_columns
+from civiclake.session import shuffle_width
 
 # Cells are expanded this many at a time, so that a large cube never becomes one huge row.
 BLOCK_SIZE = 4096
@@ -24,15 +26,24 @@ _HEADER = (
     "id variant, size variant, label variant, source variant, updated variant, dimension string"
 )
 
-# Read as raw text, a string that starts with a bracket would pass for a list or an object.
-_BRACKET_IN_STRING = r'("(?:dimension|index|value|status)"\s*:\s*")(?=[\[{])'
+# The columns that `inspect_documents` adds.
+FINDINGS = ("dimensions", "label", "source", "updated", "dimension_count", "cell_count", "error")
 
 
 @reusable
-def _payload() -> Column:
-    payload = F.col("payload")
-    defused = F.regexp_replace(payload, _BRACKET_IN_STRING, "$1 ")
-    return F.when(payload.contains('"[') | payload.contains('"{'), defused).otherwise(payload)
+def _typed(schema: str) -> Column:
+    """Members of the payload as variants, which know their JSON type.
+
+    As raw text, a string that starts with a bracket would pass for a list or an object. Few
+    payloads can hold such a string, and for the others this is null and costs nothing.
+    """
+    doubtful = any_of(map(F.col("payload").contains, ('"[', '"{', '"\\u00')))
+    return F.when(doubtful, read_json("payload", schema))
+
+
+def _unless_string(raw: Column, typed: Column, path: str = "$") -> Column:
+    """A member's raw text, or null if the member is a string."""
+    return F.when(json_string(F.try_variant_get(typed, path, "variant")).isNull(), raw)
 
 
 def _members(text: Column) -> Column:
@@ -86,24 +97,26 @@ def _join_entries(
 
 def _describe_dimension(name: Column, size: Column, declared: Column) -> Column:
     """A dimension's name and size, its raw index and labels, and how many codes the index has."""
+    typed = F.try_element_at(F.col("typed").try_cast("map<string, variant>"), name)
 
     def describe(category: Column) -> Column:
-        index = _member(category, "index")
+        member = _member(category, "index")
+        index = _unless_string(member.value, typed, "$.category.index")
         code_count = F.coalesce(
-            F.when(index.isNull(), 0),
-            F.array_size(_items(index.value)),
-            F.array_size(F.array_distinct(_members(index.value).key)),
+            F.when(member.isNull(), 0),
+            bind(index, lambda raw: F.array_size(_items(raw))),
+            bind(index, lambda raw: F.array_size(F.array_distinct(_members(raw).key))),
         )
         return record(
             name=name,
             size=json_integer(size),
             code_count=code_count,
-            index=index.value,
-            labels=_member(category, "label").value,
+            index=index,
+            labels=_unless_string(_member(category, "label").value, typed, "$.category.label"),
         )
 
-    dimension = read_json(_member(declared, name).value, "category map<string, string>")
-    return bind(F.map_entries(dimension.category), describe)
+    raw = _unless_string(_member(declared, name).value, typed)
+    return bind(F.map_entries(read_json(raw, "category map<string, string>").category), describe)
 
 
 @reusable
@@ -112,7 +125,7 @@ def _dimensions() -> Column:
     names = F.col("header.id").try_cast("array<string>")
     sizes = F.col("header.size").try_cast("array<variant>")
     described = bind(
-        _members(F.col("header.dimension")),
+        _members(_unless_string(F.col("header.dimension"), F.col("typed"))),
         lambda declared: F.zip_with(
             names, sizes, lambda name, size: _describe_dimension(name, size, declared)
         ),
@@ -144,11 +157,17 @@ def _findings() -> dict[str, Column]:
 
 
 def inspect_documents(documents: DataFrame) -> DataFrame:
-    """Add each document's `label`, `source`, `updated`, size and structural `error`, if any."""
-    header = F.when(is_json_object("payload"), read_json(_payload(), _HEADER))
-    headed = with_costly_columns(documents, header=header)
+    """Add each document's `label`, `source`, `updated`, size and structural `error`, if any.
+
+    Documents that have been inspected already pass as they are, so that none is parsed twice.
+    """
+    if set(FINDINGS) <= set(documents.columns):
+        return documents
+    header = F.when(is_json_object("payload"), read_json("payload", _HEADER))
+    typed = _typed("dimension variant").dimension
+    headed = with_costly_columns(documents, header=header, typed=typed)
     described = with_costly_columns(headed, dimensions=_dimensions())
-    return described.withColumns(_findings()).drop("header")
+    return described.withColumns(_findings()).drop("header", "typed")
 
 
 def _categories(dimension: Column) -> Column:
@@ -196,7 +215,7 @@ def valid_cubes(documents: DataFrame) -> DataFrame:
     An axis has a `name` as written, a `plain_name`, its `number`, `size` and `stride`.
     """
     valid = inspect_documents(documents).where(F.col("error").isNull())
-    cubes = valid.select(*documents.columns, "cell_count", "dimensions")
+    cubes = valid.drop(*(name for name in FINDINGS if name not in ("cell_count", "dimensions")))
     return with_costly_columns(cubes, **_layout()).drop("dimensions")
 
 
@@ -218,7 +237,10 @@ def _by_position(text: Column) -> Column:
 
 @reusable
 def _cells(keep_empty: bool) -> Column:
-    values, statuses = (_by_position(F.col(f"stores.{name}")) for name in ("value", "status"))
+    values, statuses = (
+        _by_position(_unless_string(F.col("stores")[name], F.col("typed")[name]))
+        for name in ("value", "status")
+    )
     if keep_empty:
         no_value = F.lit(None).cast("string")
         values = F.concat(
@@ -239,34 +261,147 @@ def with_stored_cells(cubes: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     Only cells with a number are listed, unless `keep_empty` asks for all that the payload names.
     """
-    stores = with_costly_columns(cubes, stores=read_json(_payload(), "value string, status string"))
-    return with_costly_columns(stores, cells=_cells(keep_empty)).drop("payload", "stores")
+    stores = with_costly_columns(
+        cubes,
+        stores=read_json("payload", "value string, status string"),
+        typed=_typed("value variant, status variant"),
+    )
+    return with_costly_columns(stores, cells=_cells(keep_empty)).drop("payload", "stores", "typed")
 
 
-def split_into_blocks(cubes: DataFrame) -> DataFrame:
-    """Cut each cube's `cells` into rows of at most one block."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("cells"), F.lit(1)), F.lit(BLOCK_SIZE))
-    blocks = F.transform(starts, lambda start: F.slice("cells", start, BLOCK_SIZE))
-    return cubes.withColumn("cells", F.explode(blocks))
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def ordinal(axis: Column, position: Column) -> Column:
     """The place along an axis of the cell at a flat position; 0 for an absent axis."""
-    return F.coalesce(F.call_function("div", position, axis.stride) % axis.size, F.lit(0))
+    return F.coalesce(_div(position, axis.stride) % axis.size, F.lit(0))
 
 
-def expand_cells(blocks: DataFrame) -> DataFrame:
-    """One row per cell, whose `categories` hold its code and label in every dimension."""
+def _block(first: Column, last: Column, cells: Column) -> Column:
+    """The `cells` between two positions, with at most one block's worth of each code list.
 
-    def with_categories(cell: Column) -> Column:
-        categories = F.zip_with(
-            "axes",
-            "code_lists",
-            lambda axis, codes: codes[ordinal(axis, cell.position).cast("int")],
-        )
+    An `excerpt` goes on from the ordinal `start`, round the end of the list. If cells lie too far
+    apart for that, it has no start and holds one category per cell.
+    """
+
+    def excerpt(axis: Column, codes: Column) -> Column:
+        start = ordinal(axis, first).cast("int")
+        count = F.least(_div(last, axis.stride) - _div(first, axis.stride) + 1, axis.size)
+        wrapped = F.greatest(start + count - axis.size, F.lit(0)).cast("int")
+        ring = F.concat(F.slice(codes, start + 1, count.cast("int")), F.slice(codes, 1, wrapped))
+        picked = F.transform(cells, lambda cell: codes[ordinal(axis, cell.position).cast("int")])
+        is_close = count <= BLOCK_SIZE
+        return record(start=F.when(is_close, start), codes=F.when(is_close, ring).otherwise(picked))
+
+    excerpts = F.zip_with("axes", "code_lists", excerpt)
+    return record(first=first, last=last, cells=cells, excerpts=excerpts)
+
+
+def _spread(cubes: DataFrame, blocks: Column) -> DataFrame:
+    """One row per block, dealt to all tasks: expanding takes far more than the bytes suggest."""
+    others = cubes.drop("cells", "code_lists").columns
+    spread = cubes.select(*others, F.inline(blocks))
+    return spread.repartition(shuffle_width(cubes), "document_id", "first")
+
+
+@reusable
+def _stored_blocks() -> Column:
+    def block(cells: Column) -> Column:
+        return _block(cells[0].position, F.element_at(cells, -1).position, cells)
+
+    starts = F.sequence(F.lit(1), F.size("cells"), F.lit(BLOCK_SIZE))
+    blocks = F.transform(starts, lambda start: bind(F.slice("cells", start, BLOCK_SIZE), block))
+    return F.when(F.size("cells") > 0, blocks)
+
+
+def stored_blocks(cubes: DataFrame) -> DataFrame:
+    """Cut each cube's `cells` into blocks, and spread them."""
+    return _spread(cubes, _stored_blocks())
+
+
+def _runs(width: Column | int, first: Column, end: Column) -> Column:
+    """The stretches of `width` positions numbered from `first` up to `end`, in runs.
+
+    Only the first stretch of a run has stored `cells`. Those are in position order, so a run begins
+    wherever a cell opens a new stretch.
+    """
+    cells = F.col("cells")
+
+    def opening(cell: Column, index: Column) -> Column:
+        stretch = _div(cell.position, width)
+        before = F.coalesce(_div(F.get(cells, index - 1).position, width), first)
+        return F.when(stretch > before, record(stretch=stretch, index=index))
+
+    def run(start: Column, stop: Column) -> Column:
+        stored = F.slice(cells, start.index + 1, stop.index - start.index)
+        return record(first=start.stretch, last=stop.stretch - 1, cells=stored)
+
+    openings = F.array_compact(F.transform(cells, opening))
+    starts = F.array_prepend(openings, record(stretch=first, index=F.lit(0)))
+    stops = F.array_append(openings, record(stretch=end, index=F.size(cells)))
+    return F.zip_with(starts, stops, run)
+
+
+def _cells_of(run: Column, stretch: Column) -> Column:
+    return F.when(stretch == run.first, run.cells).otherwise(F.array())
+
+
+def grid_blocks(cubes: DataFrame) -> DataFrame:
+    """Cut each cube's whole grid into blocks, spread them, and fill in the empty cells.
+
+    A sparse cube's grid can be far larger than its document, so it is first cut into spans. A span
+    has about as many positions as the cube has codes, which pays for its copy of the code lists.
+    """
+    code_count = F.aggregate("axes.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
+    blocks_per_span, span, run = F.col("blocks_per_span"), F.col("span"), F.col("run")
+    block_count = _div(F.col("cell_count") - 1, BLOCK_SIZE) + 1
+    span_count = _div(block_count - 1, blocks_per_span) + 1
+    span_runs = _runs(blocks_per_span * BLOCK_SIZE, F.lit(0).cast("bigint"), span_count)
+    spans = (
+        cubes.where(F.col("cell_count") > 0)
+        .withColumn("blocks_per_span", _div(code_count, BLOCK_SIZE) + 1)
+        .withColumn("run", F.explode(span_runs))
+        .withColumn("span", F.explode(F.sequence(run.first, run.last)))
+        .withColumn("cells", _cells_of(run, span))
+    )
+
+    def blocks_of(run: Column) -> Column:
+        def block(number: Column) -> Column:
+            end = F.least((number + 1) * BLOCK_SIZE, "cell_count")
+            return _block(number * BLOCK_SIZE, end - 1, _cells_of(run, number))
+
+        return F.transform(F.sequence(run.first, run.last), block)
+
+    first_block = span * blocks_per_span
+    runs = _runs(BLOCK_SIZE, first_block, F.least(first_block + blocks_per_span, block_count))
+    blocks = _spread(spans.drop("run"), F.flatten(F.transform(runs, blocks_of)))
+    empty_cells = F.transform(
+        F.array_except(F.sequence("first", "last"), "cells.position"),
+        lambda position: record(
+            position=position, value=F.lit(None).cast("double"), status=F.lit(None).cast("string")
+        ),
+    )
+    filled = blocks.withColumn("cells", F.concat("cells", empty_cells))
+    return filled.drop("span", "blocks_per_span")
+
+
+@reusable
+def _expanded_cells() -> Column:
+    def with_categories(cell: Column, place: Column) -> Column:
+        def category(axis: Column, excerpt: Column) -> Column:
+            offset = F.pmod(ordinal(axis, cell.position) - excerpt.start, axis.size)
+            return excerpt.codes[F.coalesce(offset.cast("int"), place)]
+
+        categories = F.zip_with("axes", "excerpts", category)
         return record(
             position=cell.position, categories=categories, value=cell.value, status=cell.status
         )
 
-    expanded = blocks.select("*", F.inline(F.transform("cells", with_categories)))
-    return expanded.drop("cells", "axes", "code_lists")
+    return F.transform("cells", with_categories)
+
+
+def expand_cells(blocks: DataFrame) -> DataFrame:
+    """One row per cell, whose `categories` hold its code and label in every dimension."""
+    expanded = blocks.select("*", F.inline(_expanded_cells()))
+    return expanded.drop("first", "last", "cells", "axes", "excerpts")

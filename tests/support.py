@@ -97,3 +97,15 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan, without shortened field lists."""
     utilities = rows.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of all shuffles behind a table that has been collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())

@@ -5,11 +5,12 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.operators.cubes import decoding, releases, series
 from civiclake.plans import cubes as jobs
 from civiclake.sources.lake import CUBE_OBSERVATIONS, Lake
-from tests.support import assert_same_rows, frame, in_order, tuples, write_inputs
+from tests.support import assert_same_rows, frame, in_order, shuffled_bytes, tuples, write_inputs
 
 
 def cube(dimensions: dict, value, **members) -> dict:
@@ -102,7 +103,7 @@ def test_grids_of_random_cubes_equal_the_product_of_their_codes(spark):
     numbers = {0: 0.0, 2.5: 2.5, " 1e2 ": 100.0, ":": None, "12,5": None, None: None, True: None}
     shapes = [[chance.randint(1, 4) for _ in range(chance.randint(1, 4))] for _ in range(30)]
     payloads, expected = [], []
-    sparse = {(150, 140): [3, 13_000], (5000,): []}
+    sparse = {(150, 140): [3, 13_000], (5000,): [], (3, 9000): [5000, 12_288, 26_999]}
     shapes += [[3, 0], [2] * 8, [2] * 11, [70, 130], [4096], *sparse]
     for number, sizes in enumerate(shapes):
         codes = {f"D{axis}": [f"c{n}" for n in range(size)] for axis, size in enumerate(sizes)}
@@ -160,6 +161,12 @@ def test_a_vast_sparse_cube_costs_only_its_stored_cells(spark):
     ]
 
 
+def test_cells_far_apart_on_a_long_dimension_find_their_codes(spark):
+    sparse = cube({"a": ["x", "y"], "b": list(map(str, range(9000)))}, {"17999": 1, "3": 2})
+    codes = tuples(decoding.observations(documents(spark, sparse)), "codes")
+    assert codes == [(["x", "3"],), (["y", "8999"],)]
+
+
 def test_dimensions_are_found_by_plain_name_and_the_last_counts(spark, tmp_path):
     payload = cube({"GEO": ["FR"], "INDIC IS": [" i "], "geo": ["IT"], "Età": ["Y1"]}, [1])
     data_dir = write_inputs(tmp_path, cube_documents=stored(payload, "{"))
@@ -171,8 +178,47 @@ def test_dimensions_are_found_by_plain_name_and_the_last_counts(spark, tmp_path)
     refused = spark.read.parquet(lake.folder("quarantine", "cube_documents.parquet"))
     assert tuples(refused) == [(1, "set", "not_json_object")]
     assert tuples(jobs.cube_long_table(spark, data_dir), "eta", "eta_label") == [("Y1", "Y1")]
-    with pytest.raises(ValueError, match="hide the columns: value"):
-        decoding.observations(documents(spark, payload), ["value"])
+
+
+def test_every_dimension_gets_its_own_columns_whatever_its_name(spark):
+    names = ["STATUS", "value", "φύλο", "φύλο 1", "έτος 1", "geo", "geo_label", "..."]
+    table = documents(spark, cube({name: [f"of {name}"] for name in names}, [1], status=["p"]))
+    (row,) = decoding.long_table(table, max_dimensions=8).collect()
+    assert list(row[4:]) == [*(f"of {name}" for name in names for _ in "ab"), 1.0, "p"]
+    assert (row.dimension_status, row.dimension_geo_label) == ("of STATUS", "of geo_label")
+    assert len(row.asDict()) == len(row)
+    with pytest.raises(ValueError, match="More than 7 dimensions"):
+        decoding.long_table(table, max_dimensions=7)
+
+
+def test_strings_that_look_like_json_stay_as_they_are(spark):
+    labels = {"index": "[2015=100]", "value": "{a}", "status": "[]", "dimension": '{"b": 1}'}
+    table = documents(
+        spark,
+        cube({"unit": {"index": list(labels), "label": labels}}, [1, 2, 3, 4], status='["p"]'),
+        cube({"unit": {"index": ["x"], "label": '{"x": "posing"}'}}, "[1]"),
+    )
+    assert dict(tuples(decoding.code_lists(table), "code", "label")) == labels | {"x": "x"}
+    grid = tuples(decoding.full_grid(table), "labels", "value", "status")
+    cells = [([label], value, None) for value, label in enumerate(labels.values(), 1)]
+    assert grid == in_order([*cells, (["x"], None, None)])
+    for cells in (decoding.observations(table), decoding.long_table(table, 1)):
+        assert dict(tuples(cells, "unit", "unit_label")) == labels
+
+
+@pytest.mark.parametrize("expand", [decoding.full_grid, decoding.observations])
+def test_one_large_cube_is_expanded_by_many_tasks_after_a_linear_shuffle(spark, expand):
+    def measure(length: int) -> tuple[int, int]:
+        codes = [f"c{number}" for number in range(length)]
+        cells = expand(documents(spark, cube({"a": ["x", "y"], "b": codes}, [1] * 2 * length)))
+        right = F.count_if(F.expr(f"codes[1] = concat('c', position % {length})")).alias("right")
+        by_task = cells.groupBy(F.spark_partition_id()).agg(right)
+        counts = [row.right for row in by_task.collect()]
+        assert sum(counts) == 2 * length
+        return len(counts), shuffled_bytes(by_task)
+
+    (_, small), (tasks, large) = measure(20_000), measure(40_000)
+    assert tasks >= 6 and 1.8 < large / small < 2.2
 
 
 @pytest.mark.parametrize(
