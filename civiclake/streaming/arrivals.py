@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import storage
 from civiclake.schemas import INPUT_SCHEMAS
-from civiclake.sources.tables import input_path, read_table, useful_tasks, write_table
+from civiclake.sources.tables import input_path, read_table, useful_tasks
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -20,21 +20,42 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
+def _cut_into_arrivals(spark: SparkSession, file: str, folder: str, pieces: int) -> None:
+    """Add to a folder, in several files, the rows of a file that the folder does not hold yet.
+
+    A marker named after the file's size and time spares an unchanged file the comparison.
+    """
+    marker = storage.join_path(folder, "_copied-{}-{}".format(*storage.size_and_time(spark, file)))
+    if storage.exists(spark, marker):
+        return
+    rows = read_table(spark, file)
+    if any(name.startswith("part-") for name in storage.child_names(spark, folder)):
+        copied = read_table(spark, folder, rows.schema)
+        if copied.exceptAll(rows).count():
+            raise ValueError(
+                f"Rows of {file} were changed or removed after they had been streamed;"
+                " start again with a new output folder"
+            )
+        rows = rows.exceptAll(copied)
+    rows.repartition(pieces).write.mode("append").parquet(folder)
+    storage.touch(spark, marker)
+
+
 def replay_input(
     spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int
 ) -> DataFrame:
     """A stored input table as a stream of several batches, to backfill a streaming job.
 
     A folder of files is streamed where it lies, so files added later are picked up by the next
-    run. A table in a single file is first cut into pieces under `work_dir`, once.
+    run. A table in a single file is first cut into pieces under `work_dir`. Rows that it gains
+    later arrive in the next run; rows that it loses are an error, as a stream cannot unsee them.
     """
     folder = input_path(data_dir, table)
     files, size = storage.usage(spark, folder)
     if storage.is_file(spark, folder):
         whole, folder = folder, input_path(storage.join_path(work_dir, "arrivals"), table)
         files = batches * useful_tasks(spark, size // batches)
-        if not storage.exists(spark, storage.join_path(folder, "_SUCCESS")):
-            write_table(read_table(spark, whole).repartition(files), folder)
+        _cut_into_arrivals(spark, whole, folder, files)
     return read_arrivals(spark, folder, table, min(MAX_FILES_PER_BATCH, max(1, files // batches)))
 
 

@@ -5,26 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civiclake.operators.cubes import decoding, releases
-from civiclake.session import shuffle_width
+from civiclake.sources import jsonstat
 from civiclake.sources.merge_table import MergeTable
 from civiclake.storage import join_path, release, stage
 from civiclake.streaming.sinks import Sink
 
 
+def _per_dataset(tallies: DataFrame) -> DataFrame:
+    """One row per dataset: its counts, its `current` release and the last batch that it was in."""
+    return tallies.groupBy("dataset_code").agg(
+        *(F.sum(name).alias(name) for name in ("document_count", "invalid_count")),
+        *(F.max(name).alias(name) for name in ("current", "batch_id")),
+    )
+
+
 class PublishedCubes(Sink):
     """The observations of each dataset's current release, and a quarantine of broken responses.
 
-    A batch commits its observations together with its catalogue entries, and those entries decide
-    which release readers see. A broken or late response is recorded but never expanded.
+    A batch commits its observations together with one tally per dataset, and those tallies decide
+    which release readers see. So a batch looks only at its own datasets, and never at earlier
+    documents. A broken or late response is counted but not expanded.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergeTable(
-            spark,
-            join_path(self.folder, "table"),
-            lambda rows: releases.keep_current(rows, self.table.receipts()),
-        )
+
+        def of_current_releases(rows: DataFrame) -> DataFrame:
+            current = self.table.receipts().select("current.document_id")
+            return rows.join(current, "document_id", "left_semi")
+
+        path = join_path(self.folder, "table")
+        self.table = MergeTable(spark, path, of_current_releases, combine_receipts=_per_dataset)
         self.quarantine = MergeTable(
             spark,
             join_path(self.folder, "quarantine"),
@@ -32,41 +43,43 @@ class PublishedCubes(Sink):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda documents, _: self.merge(documents))
+        return stream.writeStream.foreachBatch(self.merge)
 
-    def merge(self, documents: DataFrame) -> None:
-        """Take in a batch of documents. Those seen before are skipped."""
-        known = self.table.receipts()
-        entries = decoding.catalog(documents)
-        if known is None:
-            entries = all_entries = stage(entries)
-        else:
-            entries = stage(entries.join(known, "document_id", "left_anti"))
-            all_entries = entries.unionByName(known)
-        errors = entries.select("document_id", "error").dropna()
-        self.quarantine.merge(documents.join(errors, "document_id"))
+    def merge(self, documents: DataFrame, batch_id: int) -> None:
+        """Take in a batch of documents. Ids must rise, and a repeated batch changes nothing."""
+        inspected = stage(jsonstat.inspect_documents(documents), self.spark)
+        is_valid = F.col("error").isNull()
+        self.quarantine.merge(inspected.where(~is_valid).select(*documents.columns, "error"))
 
-        winners = releases.keep_current(entries, all_entries)
-        newest = documents.join(winners, "document_id", "left_semi")
-        # Expanding cubes takes far more than their bytes suggest, so all tasks take part.
-        spread = newest.repartition(shuffle_width(newest), "dataset_code")
-        self.table.merge(decoding.observations(spread), entries)
-        release(entries)
+        tallies = winners = _per_dataset(
+            inspected.select(
+                "dataset_code",
+                F.lit(1).alias("document_count"),
+                (~is_valid).cast("int").alias("invalid_count"),
+                F.when(is_valid, F.struct(*releases.RELEASE_ORDER)).alias("current"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+        )
+        if (known := self.table.receipts()) is not None:
+            concerned = known.join(tallies, "dataset_code", "left_semi")
+            before = concerned.select("dataset_code", F.struct("*").alias("before"))
+            compared = tallies.join(before, "dataset_code", "left").where(
+                "before IS NULL OR before.batch_id < batch_id"
+            )
+            tallies = compared.drop("before")
+            winners = compared.where("before.current IS NULL OR before.current < current")
+        newest = inspected.join(winners.select("current.document_id"), "document_id", "left_semi")
+        self.table.merge(decoding.observations(newest), tallies)
+        release(inspected)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def summary(self) -> DataFrame:
         """Per dataset: its documents, the invalid ones, the current one and what is published."""
-        valid_release = F.when(F.col("error").isNull(), F.struct(*releases.RELEASE_ORDER))
-        received = (
-            self.table.receipts()
-            .groupBy("dataset_code")
-            .agg(
-                F.count("*").alias("document_count"),
-                F.count("error").alias("invalid_count"),
-                F.max_by("document_id", valid_release).alias("current_document_id"),
-            )
+        received = self.table.receipts().select(
+            *("dataset_code", "document_count", "invalid_count"),
+            F.col("current.document_id").alias("current_document_id"),
         )
         published = (
             self.read()

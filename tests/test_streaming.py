@@ -65,14 +65,27 @@ def test_late_and_broken_cubes_displace_nothing(spark, tmp_path):
         return (number, "set", retrieved_at, json.dumps(payload))
 
     published = PublishedCubes(spark, tmp_path)
-    published.merge(frame(spark, "cube_documents", [release(1, "b", [1, 2])]))
-    published.merge(frame(spark, "cube_documents", [release(2, "a", [3]), (3, "set", "z", "{")]))
+    published.merge(frame(spark, "cube_documents", [release(1, "b", [1, 2])]), 0)
+    published.merge(frame(spark, "cube_documents", [release(2, "a", [3]), (3, "set", "z", "{")]), 1)
     assert tuples(published.read(), "value") == [(1.0,), (2.0,)]
     assert tuples(published.quarantine.read(), "payload", "error") == [("{", "not_json_object")]
 
     published.table.compact()
-    published.merge(frame(spark, "cube_documents", [release(4, "c", [])]))
+    published.merge(frame(spark, "cube_documents", [release(4, "c", [])]), 2)
     assert tuples(published.summary()) == [("set", 4, 1, 4, 0, None)]
+    assert spark.read.parquet(*published.table.receipts().inputFiles()).count() == 2
+
+
+def test_a_single_file_may_grow_between_runs_but_not_shrink(spark, tmp_path):
+    updates = [{"update_id": number} for number in range(12)]
+
+    def run(rows: list[dict]) -> int:
+        data_dir = write_inputs(tmp_path / "in", registry_updates=rows)
+        return JOBS["stream_clean_registry"](spark, data_dir, tmp_path / "out", 1).count()
+
+    assert (run(updates[:6]), run(updates)) == (6, 12)
+    with pytest.raises(ValueError, match="changed or removed"):
+        run(updates[1:])
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
