@@ -101,25 +101,41 @@ def _trim(members: DataFrame) -> DataFrame:
 
 
 def _small_blocks(members: DataFrame, edits: int, block_limit: int) -> Iterator[DataFrame]:
-    """Split blocks again and again, and yield at each depth the members of those small enough."""
-    # With no more characters left than edits, a block cannot be split, but its anchors all match.
-    too_large = (F.col("count") > block_limit) & (F.col("length") > edits)
+    """Split blocks again and again, and yield at each depth the members of those that are done.
+
+    A small block is one part. A large one with no more characters left than edits cannot be split,
+    so it is dealt into `parts` of the allowed size.
+    """
+    can_split = F.col("length") > edits
     for depth in itertools.count():
         pieces = _split(members, edits)
         sizes = pieces.groupBy(*_BLOCK).agg(
             F.count("*").alias("count"), F.max("anchor").alias("has_anchor")
         )
-        crowded = checkpoint(sizes.where(too_large))
-        yield look_up(pieces, crowded, _BLOCK, ["text"], "left_anti")
+        crowded = checkpoint(sizes.where(F.col("count") > block_limit))
+        yield look_up(pieces, crowded, _BLOCK, ["text"], "left_anti").withColumn("parts", F.lit(1))
         promising = crowded.where("has_anchor")
-        if promising.isEmpty():
+        to_split, to_deal = promising.agg(F.count_if(can_split), F.count_if(~can_split)).first()
+        if to_deal:
+            parts = F.ceil(F.col("count") / block_limit).alias("parts")
+            dealt = promising.where(~can_split).select(*_BLOCK, parts)
+            yield look_up(pieces, dealt, _BLOCK, ["text"], "inner")
+        if not to_split:
             return
-        members = checkpoint(look_up(pieces, promising, _BLOCK, ["text"], "left_semi"))
+        splitting = promising.where(can_split)
+        members = checkpoint(look_up(pieces, splitting, _BLOCK, ["text"], "left_semi"))
         # A block that outlasts two splits is made from a template.
         if depth > 0:
             members = _trim(members)
 
 
+def _tiled(members: DataFrame, own: str, other: str) -> DataFrame:
+    """Send each member from its `own` part of a block to meet every `other` part."""
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    own_part = F.pmod(F.xxhash64("text"), "parts")
+    return members.withColumn(own, own_part).withColumn(other, every_part)
+
+
 def close_pairs(
     rows: DataFrame, group: str, text: str, edits: int = 2, block_limit: int = 512
 ) -> DataFrame:
@@ -142,14 +158,16 @@ def close_pairs(
         }
     )
 
-    blocks = reduce(DataFrame.union, _small_blocks(members, edits, block_limit))
+    blocks = reduce(DataFrame.unionByName, _small_blocks(members, edits, block_limit))
     compared = {f"anchor_{name}": name for name in ("text", "rest", "parities")}
-    anchors = blocks.where("anchor").select(*_BLOCK, "group", *named(compared))
+    tile = [*_BLOCK, "group", "part", "anchor_part"]
+    anchors = _tiled(blocks.where("anchor"), "anchor_part", "part").select(*tile, *named(compared))
     may_be_close = F.bit_count(F.col("parities").bitwiseXOR(F.col("anchor_parities"))) <= 2 * edits
     first_meeting = ~F.col("anchor") | (F.col("text") < F.col("anchor_text"))
     worth_comparing = may_be_close & first_meeting & (F.col("text") != F.col("anchor_text"))
     candidates = (
-        blocks.join(anchors.hint("merge"), [*_BLOCK, "group"])
+        _tiled(blocks, "part", "anchor_part")
+        .join(anchors.hint("merge"), tile)
         .where(F.when(worth_comparing, F.levenshtein("rest", "anchor_rest", edits)) >= 0)
         .select(
             F.col("group").alias(group),

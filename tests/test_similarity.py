@@ -1,10 +1,13 @@
 """The edit-distance join against a comparison of all pairs."""
 
+import itertools
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake.operators.common import similarity
 from civiclake.operators.common.similarity import close_pairs
 from tests.support import frame, in_order, tuples
 
@@ -58,5 +61,16 @@ def test_a_long_template_does_not_multiply_the_work(spark):
     assert found == in_order((town, *sorted(pair), edits) for town, *pair, edits in expected)
 
 
+def test_a_block_of_short_names_is_dealt_into_tiles(spark, monkeypatch):
+    tiled, seen = similarity._tiled, []
+    monkeypatch.setattr(similarity, "_tiled", lambda *how: seen.append(tiled(*how)) or seen[-1])
+    letters = itertools.product(string.ascii_uppercase[:20], repeat=2)
+    short = frame(spark, "town string, name string", [("x", "".join(pair)) for pair in letters])
+    assert close_pairs(short, "town", "name", block_limit=50).count() == 400 * 399 // 2
+    for side in seen:
+        sizes = side.groupBy("block", "length", "part", "anchor_part").count()
+        assert sizes.agg(F.max("count")).first()[0] < 100
+
+
 def test_no_names_give_no_pairs(names):
     assert close_pairs(names.limit(0), "town", "name").count() == 0
