@@ -1,58 +1,83 @@
-"""A body's type, learned from its name.
+"""A body's type, learned from its name by naive Bayes.
 
-The model has a bounded vocabulary, so its size does not grow with the registry and scoring is a
-single pass without a shuffle.
+The model is a table of counts by word and type, and scoring is a join with it. So every type and
+every word is kept, however many there are and however rare they become as the registry grows.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import safe_share
 from civiclake.operators.common.learning import holdout_split, words
+from civiclake.operators.common.skew import look_up
 from civiclake.storage import checkpoint
 
+_NAME, _TYPE = "authority_name_standardized", "authority_type"
 
-def predict_types(
-    authorities: DataFrame, vocabulary_size: int = 4096, type_count: int = 256
-) -> DataFrame:
-    """Propose a type for every named body, by naive Bayes on the words of its name.
-
-    The model knows the most frequent terms and types; rarer ones are proper names and typing slips.
-    """
-    name = "authority_name_standardized"
-    rows = checkpoint(
-        authorities.where(F.col(name) != "").select(
-            "entry_id",
-            holdout_split("authority_type", "authority_id").alias("split"),
-            "authority_type",
-            words(name).alias("terms"),
-        )
-    )
-    train = rows.where("split = 'train'")
-    counts = train.groupBy("authority_type").count().orderBy(F.desc("count"), "authority_type")
-    types = [row.authority_type for row in counts.take(type_count)]
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=0.0005
+
+def _commonest_type(rows: DataFrame) -> Column:
+    counts = rows.where("split = 'train'").groupBy(_TYPE).count()
+    return counts.orderBy(F.desc("count"), _TYPE).limit(1).select(_TYPE).scalar()
+
+
+def _each_word() -> Column:
+    return F.explode(F.array_distinct(words(_NAME))).alias("word")
+
+
+def _count_words(train: DataFrame) -> DataFrame:
+    """For each word, its `word_rows`, and its `uses`: the types it occurs in, and how often."""
+    types = checkpoint(train.groupBy(_TYPE).agg(F.count("*").alias("type_rows")))
+    pairs = train.select(_TYPE, _each_word()).groupBy(_TYPE, "word").count()
+    uses = F.collect_list(F.struct(_TYPE, "type_rows", "count")).alias("uses")
+    by_word = look_up(pairs, types, [_TYPE], ["word"]).groupBy("word")
+    return checkpoint(by_word.agg(F.sum("count").alias("word_rows"), uses))
+
+
+def _likeliest_types(names: DataFrame, counts: DataFrame, train_rows: int) -> DataFrame:
+    """The `predicted_type` of each name, among the types that share a word with it."""
+    type_rows = F.col("type_rows")
+
+    def smoothing(word_rows: Column) -> Column:
+        """The count that chance would give a word in a type, but below one.
+
+        A fixed count would swamp a small type and let a large one claim that type's own words.
+        """
+        expected = word_rows * (type_rows / train_rows)
+        return expected / (1 + expected)
+
+    def add_unseen(total: Column, word_rows: Column) -> Column:
+        return total + F.log(smoothing(word_rows) / type_rows)
+
+    gain = F.sum(F.log1p(F.col("count") / smoothing(F.col("word.word_rows"))))
+    score = F.aggregate(F.first("frequencies"), F.log(type_rows), add_unseen) + gain
+    return (
+        look_up(names.select(_NAME, _each_word()), counts, ["word"], [_NAME], "inner")
+        .groupBy(_NAME)
+        .agg(F.collect_list(F.struct("word_rows", "uses")).alias("known"))
+        .selectExpr(_NAME, "known.word_rows AS frequencies", "explode(known) AS word")
+        .select("*", F.inline("word.uses"))
+        .groupBy(_NAME, _TYPE, "type_rows")
+        .agg(F.round(score, 9).alias("score"))
+        .groupBy(_NAME)
+        .agg(F.max_by(_TYPE, F.struct("score", "type_rows", _TYPE)).alias("predicted_type"))
     )
-    terms = vectorizer.fit(train) if len(types) > 1 else None
-    if terms is None or not terms.vocabulary:
-        commonest = F.lit(types[0] if types else None).cast("string")
-        return rows.drop("terms").withColumn("predicted_type", commonest)
 
-    labels = StringIndexerModel.from_labels(types, "authority_type", "label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=0.1).fit(labels.transform(terms.transform(train)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-    predicted = naming.transform(model.transform(terms.transform(rows)))
-    return predicted.select("entry_id", "split", "authority_type", "predicted_type")
+
+def predict_types(authorities: DataFrame) -> DataFrame:
+    """Propose a type for every named body. A name with no known word gets the commonest type."""
+    split = holdout_split(_TYPE, "authority_id").alias("split")
+    rows = checkpoint(authorities.where(F.col(_NAME) != "").select("entry_id", split, _TYPE, _NAME))
+    train = rows.where("split = 'train'")
+    names = rows.select(_NAME).distinct()
+    proposals = checkpoint(_likeliest_types(names, _count_words(train), train.count()))
+    predicted = F.coalesce("predicted_type", _commonest_type(rows)).alias("predicted_type")
+    answered = look_up(rows, proposals, [_NAME], ["entry_id"])
+    return answered.select("entry_id", "split", _TYPE, predicted)
 
 
 def type_accuracy(predictions: DataFrame) -> DataFrame:
     """The accuracy on held-out rows, beside that of always answering the commonest type."""
-    actual = F.col("authority_type")
-    counts = predictions.where("split = 'train'").groupBy(actual).count()
-    commonest = counts.orderBy(F.desc("count"), actual).limit(1).select(actual).scalar()
+    actual, commonest = F.col(_TYPE), _commonest_type(predictions)
     hits = predictions.where("split = 'test'").select(
         (actual == F.col("predicted_type")).alias("model"), (actual == commonest).alias("baseline")
     )

@@ -1,9 +1,11 @@
 """The learned models, measured on held-out rows and tried on degenerate input."""
 
+import itertools
 from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.operators.legal import scoring
 from civiclake.operators.registry import type_model
@@ -42,11 +44,25 @@ def test_held_out_types_are_never_learned(spark):
     ]
 
 
-def test_types_beyond_the_most_frequent_are_left_out_of_training(spark):
-    types = ["a", "a", "b", "b", "slip"]
-    rows = [(at, "f", kind.upper(), kind) for at, kind in enumerate(types)]
-    predictions = type_model.predict_types(frame(spark, AUTHORITIES, rows), type_count=2)
-    assert [row[-1] for row in tuples(predictions)] == ["a", "a", "b", "b", "a"]
+def test_every_one_of_many_types_is_learned(spark):
+    kinds = ["".join(letters) for letters in itertools.product("ABCDEFGHI", repeat=3)][:600]
+    rows = [(0, last_digit, f"ENTE {kind}", kind) for kind in kinds for last_digit in "f0"]
+    predictions = type_model.predict_types(frame(spark, AUTHORITIES, rows))
+    assert tuples(type_model.type_accuracy(predictions)) == [(600, 1.0, 1 / 600)]
+
+
+def test_a_rare_type_is_not_forgotten_in_a_large_registry(spark):
+    rare = F.col("id") < 30
+    place = F.translate((F.col("id") % 20_000).cast("string"), "0123456789", "ABCDEFGHIJ")
+    authorities = spark.range(100_000).select(
+        F.col("id").alias("entry_id"),
+        F.hex("id").alias("authority_id"),
+        F.concat(F.when(rare, "MINISTERO DI S").otherwise("COMUNE DI S"), place).alias(
+            "authority_name_standardized"
+        ),
+        F.when(rare, "ministry").otherwise("town").alias("authority_type"),
+    )
+    assert type_model.predict_types(authorities).where("predicted_type != authority_type").isEmpty()
 
 
 @pytest.mark.parametrize(
