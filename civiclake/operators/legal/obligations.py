@@ -1,26 +1,29 @@
-"""Obligation records from flagged provisions: who must do what, by when and how often.
+"""Obligation records from provisions: who must do what, by when and how often.
 
-The grammar is deliberately small and readable: a subject, a phrase of duty and the rest of the
-clause. Negated duties are exemptions and give no record.
+The grammar is small and sets no limit on the length of anything. A sentence is cut into clauses,
+each around one phrase of duty. The subject is a noun phrase that no preposition governs, before
+the verb or else after it, and each coordinated action is a duty of its own. Negated duties and
+duties of "nessuno" are exemptions and give no record.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.functions.expressions import first_true, named
+from civiclake.functions.expressions import ColumnOrName, bind, first_true, named, record, reusable
 from civiclake.functions.identifiers import stable_id
+from civiclake.functions.numbers import safe_share
 from civiclake.functions.text import clean_lower, whole_words
 from civiclake.operators.common.skew import latest_harvest
-from civiclake.operators.legal.screening import ANY_FLAG, deadline_days, flag_provisions
+from civiclake.operators.legal.screening import ANY_FLAG, flag_provisions
 
 # Phrases that impose the action after them.
 DUTY_PHRASES = (
-    r"(?:è|sono) (?:tenut|obbligat)[oaie] ad?",
-    r"dev(?:e|ono)|dovr(?:à|anno)",
-    r"ha(?:nno)? l['’]obbligo di",
+    r"(?:è|sono) (?:altresì |inoltre |comunque )?(?:tenut|obbligat)[oaie](?:, [^,]+,)? ad?",
+    r"(?:dev(?:e|ono)|dovr(?:à|anno)),?",
+    r"ha(?:nno)? l'obbligo di",
 )
 
 # Verbs that state a duty on their own, since laws command in the present indicative.
@@ -29,80 +32,251 @@ DUTY_VERBS = (
     r"(?:corrispond|esibisc|trasmett)(?:e|ono)",
 )
 
-# Word beginnings that tell the kind of subject, in order of precedence.
+# Word beginnings that tell the kind of subject. The first in the text wins, then the first here.
 SUBJECT_TYPES = {
-    "professionista": "professionist|tecnic[oi]|legal[ei] incaricat|avvocat|notai|perit|progettist",
-    "impresa": "impres|societ|aziend|gestor|operator|esercent|esercizio|titolar|subentrant|dator",
-    "cittadino": "cittadin|richiedent|proprietari|interessat|resident|contribuent|utent",
     "ente": (
-        "ent[ei]|amministrazion|autorit|minister|region|provinci|comun[ei]|giunta|consigli[oi]"
-        "|commission|comitat|consulta|osservatori|uffici|servizi|sportell"
+        r"ent[ei]\b|amministrazion|autorit|minister|region[ei]|provinci[ae]\b|comun[ei]\b|giunta"
+        r"|consigli[oi]?\b|commission|comitat|consulta\b|osservatori|uffici|servizi|sportell"
+        r"|prefett|questur|sindac[oi]|aziend[ae] (?:sanitari|ospedalier)|camer[ae] di commercio"
     ),
+    "professionista": (
+        r"professionist|tecnic[oi]|legal[ei] incaricat|avvocat|notai|perit|progettist|architett"
+        r"|ingegner|geometr|commercialist|medic[oi]|revisor|consulent|agronom|geolog"
+    ),
+    "impresa": (
+        r"impres|imprenditor|societ|aziend|gestor|operator|esercent|esercizi|titolar|subentrant"
+        r"|dator|ditt[ae]|cooperativ|commerciant|appaltator|artigian|produttor|fornitor"
+    ),
+    "cittadino": (
+        r"cittadin|richiedent|proprietari|interessat|resident|contribuent|utent|genitor|student"
+        r"|pensionat|elettor|elettric|person[ae] fisic|lavorator|inquilin|ered[ei]"
+    ),
+    presets.OTHER: r"associazion|condomin|parrocchi|fondazion",
 }
 
-# Word beginnings that tell the kind of duty, in order of precedence.
+# For each kind of duty: the verbs that state it, and the nouns that do so as a verb's object.
 OBLIGATION_TYPES = {
-    "pagamento": "versa|paga|corrispond",
-    "domanda": "domand|istanz|richied|richiest",
-    "dichiarazione": "dichiar|attest|autocertific",
-    "rinnovo": "rinnov",
-    "comunicazione": "comunica|notifica|segnala|informa",
-    "trasmissione_documenti": "presenta|trasmett|invia|deposita|consegna|esibi|allega",
-    "registrazione": "iscriv|registr|annota|aggiorna|conserva",
+    "pagamento": ("versa|paga|corrispond|salda", "pagament|versament"),
+    "domanda": ("(?:ri)?chied", "domand|istanz|richiest"),
+    "dichiarazione": ("dichiara|attesta|autocertifica", "dichiarazion|autocertificazion"),
+    "rinnovo": ("rinnova|proroga", "rinnov|prorog"),
+    "comunicazione": ("comunica|notifica|segnala|informa", "comunicazion|segnalazion|avvis"),
+    "registrazione": ("iscriv|registra|annota|aggiorna|conserva", "iscrizion|registrazion"),
 }
+# Verbs of sending. Unless their object says more, the duty is to hand over documents.
+SENDING_VERBS = "presenta|trasmett|invia|inoltra|deposita|consegna|esibi|allega|produ|forni"
+
+# Numbers of days that deadlines spell out.
+NUMBER_WORDS = {
+    "tre": 3,
+    "cinque": 5,
+    "sette": 7,
+    "dieci": 10,
+    "quindici": 15,
+    "venti": 20,
+    "trenta": 30,
+    "quarantacinque": 45,
+    "sessanta": 60,
+    "novanta": 90,
+    "centoventi": 120,
+    "centottanta": 180,
+}
+
 
-_ARTICLE = r"(?:(?:il|lo|la|i|gli|le|chi) |l['’])"
-_DUTY = rf"(?:(?:{'|'.join(DUTY_PHRASES)}) |(?=(?:{'|'.join(DUTY_VERBS)}) ))"
+def _either(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(patterns)})"
+
+
+_START = r"(?<![\p{L}\p{N}])"
+_ARTICLE = r"(?:(?:il|lo|la|i|gli|le|uno?|una) |l'|un')"
+_DETERMINER = rf"{_START}(?:{_ARTICLE}|(?:ogni|chi|chiunque|tutt[ie]|(?:ciasc|ness)un[oa]?)\b)"
+_PREPOSITION = (
+    rf"{_START}(?:(?:di|ad?|da|in|con|su|per|tra|fra|entro|dopo|secondo|presso|verso|oltre|senza"
+    r"|tramite|mediante|durante|salv[oa]|previ[oa]|almeno|tutt[ie]"
+    r"|(?:de|a|da|ne|su)(?:l|llo|lla|i|gli|lle)) |(?:de|a|da|ne|su)ll')"
+)
+_FREE_PHRASE = rf"(?={_DETERMINER})(?<!{_PREPOSITION})"
+_RELATIVE = rf"{_START}(?:che|cui|chi|chiunque|qual[ei]|se|qualora|quando) "
+_INFINITIVE = (
+    r"(?!(?:titolare|opere|lettere|parere|ingegnere|cantiere|quartiere)\b)"
+    r"(?:\p{L}+(?:[aei]re|rre|[aei]r(?:si|ne|l[oaie]))|far|dar)\b"
+)
+_PERMISSION = r"(?:può|possono|potr(?:à|anno)|ha(?:nno)? facoltà di) "
+
+_DUTY_PHRASE = f"{_either(DUTY_PHRASES)} "
+# After an article these words are nouns, and after "che" or "si" they command nobody.
+_DUTY_VERB = (
+    rf"(?={_either(DUTY_VERBS)},? )"
+    rf"(?<!{_PREPOSITION}|{_START}(?:{_ARTICLE}|ogni |si )|{_RELATIVE}(?:non )?)"
+)
+_DUTY = rf"{_START}(?:{_DUTY_PHRASE}|{_DUTY_VERB})"
 _SENTENCE_END = r"(?<!\b(?:art|artt|lett|co|[a-z]))[.;!?](?: |\z)"
-_NEXT_CLAUSE = rf",? e (?={_ARTICLE}[^,]{{1,60}}? {_DUTY})"
-# Captures the subject, a negation and the action.
-_CLAUSE = rf"\G(.+?) (non )?{_DUTY}(.+?)(?:{_NEXT_CLAUSE}|(?:,? e )?\z)"
-# What precedes the subject when it only begins after a long clause about something else.
-_EARLIER_CLAUSE = rf"\A.{{40,}}(?:,| e) (?={_ARTICLE})"
+_JOINT = r"(?:,? (?:ed?|ma|mentre)|,) "
+# A noun phrase opens a clause if a duty follows it, but not just after "e". Another noun phrase in
+# between takes its place, unless that stands in a relative clause about a known kind of party.
+_PARTY = rf"{_DETERMINER} ?(?:{_ARTICLE})?{_either(SUBJECT_TYPES.values())}"
+_FURTHER_DUTY = rf" (?:ed?|ma|nonché) (?:non )?{_DUTY}"
+_UNBROKEN = rf"(?:(?!{_JOINT}{_DETERMINER}|{_FURTHER_DUTY}).)*?"
+_DESCRIBED_PARTY = rf"{_PARTY}{_UNBROKEN}{_RELATIVE}(?:(?!{_JOINT}{_PARTY}|{_FURTHER_DUTY}).)*?"
+_NEXT_CLAUSE = rf"{_JOINT}(?=(?:{_DETERMINER}{_UNBROKEN}|{_DESCRIBED_PARTY}){_DUTY})"
+# Captures what stands before the duty, a negation, and what follows the duty.
+_CLAUSE = rf"\G(.*?)({_START}non )?{_DUTY}(.+?)(?:{_NEXT_CLAUSE}|{_JOINT}\z|\z)"
+_NEXT_ACTION = (
+    rf",? (?:ed?|ma|nonché) (?:(?:ad? |di )?(?={_INFINITIVE})"
+    rf"|(?=(?:non )?(?:{_DUTY}|{_PERMISSION})))"
+)
+# A subject's kind is told by its head and its genitives, not by where or with what it is found.
+_SUBJECT_TAIL = r" (?:che|di cui|con|in|per|presso|(?:a|da|ne|su)(?:l|ll|llo|lla|i|gli|lle)?)\b.*"
+_DEADLINE = rf"(?:entro|non oltre) (?:il termine di )?([0-9]+|{_either(NUMBER_WORDS)}) giorn[oi]"
 _FREQUENCY = r"con cadenza \p{L}+|(?:annual|semestral|trimestral|mensil)mente"
 _SANCTION = r"(?<!senza |senza alcuna )(?:sanzion[ei]|decadenza)"
 
 
-def _classify(text: Column, beginnings: Mapping[str, str]) -> Column:
-    """The first kind with a keyword among the opening words, where a phrase has its head."""
-    head = F.substring_index(text, " ", 4)
-    matches = {kind: head.rlike(rf"(?<!\p{{L}})(?:{words})") for kind, words in beginnings.items()}
-    return first_true(matches, presets.OTHER)
+def _extract(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
+def _subject_before(opening: Column) -> Column:
+    """The subject in what precedes the verb, passing over adverbials and asides.
+
+    Between commas, only a stretch that opens with a determiner can be the subject. In the stretch
+    next to the verb, the subject may also follow an adverbial, as in "entro un mese l'impresa".
+    """
+    stretches = F.split(opening, ", ")
+    opens = F.filter(stretches, lambda stretch: stretch.rlike(rf"\A{_DETERMINER}"))
+    nearest = _extract(F.element_at(stretches, -1), f"{_FREE_PHRASE}.*")
+    # What precedes "e" and a new noun phrase is an earlier clause, unless it is a relative one.
+    earlier_clause = rf"\A(?:(?!{_RELATIVE}).)*? ed? (?={_DETERMINER})"
+    phrase = F.coalesce(F.try_element_at(opens, F.lit(-1)), nearest)
+    return F.trim(F.regexp_replace(phrase, rf"{earlier_clause}| (?:non )?{_PERMISSION}.*", ""))
+
+
+def _subject_after(rest: Column) -> Column:
+    """The subject that follows the action: a known kind of party, or else a second noun phrase."""
+    party = rf"{_FREE_PHRASE}{_PARTY}[^,]*"
+    first_phrase = rf"\A(?>.*?{_START}(?:{_ARTICLE}|all'))"
+    second_phrase = rf"{first_phrase}.* (?<!, |\be |\bed |[aei]re )({_FREE_PHRASE}[^,]*)"
+    return F.coalesce(_extract(rest, party), _extract(rest, second_phrase, 1))
+
+
+def _subject_type(subject: Column) -> Column:
+    def kind(keyword: Column) -> Column:
+        starts = {name: keyword.rlike(rf"\A(?:{words})") for name, words in SUBJECT_TYPES.items()}
+        return first_true(starts, presets.OTHER)
+
+    core = F.regexp_replace(subject, _SUBJECT_TAIL, "")
+    return bind(_extract(core, f"{_START}{_either(SUBJECT_TYPES.values())}.*"), kind)
+
+
+def _obligation_type(action: Column) -> Column:
+    """The kind that the verb states, or else that of its object, or else the sending of papers."""
+
+    def kind(verb_on: Column) -> Column:
+        by_verb, by_object = {}, {}
+        for name, (verbs, nouns) in OBLIGATION_TYPES.items():
+            seeing_to = rf"(?:provved|proced)ere al(?:la |l'| )(?:{nouns})"
+            by_verb[name] = verb_on.rlike(rf"\A(?:(?:fare? )?(?:{verbs})|{seeing_to})")
+            by_object[name] = verb_on.rlike(rf"{_START}(?={nouns})(?<!{_PREPOSITION}{_ARTICLE}?)")
+        sending = {"trasmissione_documenti": verb_on.rlike(rf"\A(?:{SENDING_VERBS})")}
+        return F.coalesce(first_true(by_verb), first_true(by_object | sending, presets.OTHER))
+
+    return bind(_extract(action, rf"(?:\A{_either(DUTY_VERBS)}\b|{_START}{_INFINITIVE}).*"), kind)
+
+
+def _deadline_days(text: Column) -> Column:
+    spelled = F.create_map(*(F.lit(item) for pair in NUMBER_WORDS.items() for item in pair))
+    found = F.regexp_extract_all(text, F.lit(whole_words(_DEADLINE)), 1)
+    return F.transform(found, lambda days: F.coalesce(spelled[days], days.try_cast("int")))
+
+
+def _duties_in(clause: Column) -> Column:
+    """The duties of one clause, given as its `text`, `opening`, `negation` and `rest`."""
+
+    def duties(subject: Column) -> Column:
+        def is_duty(action: Column) -> Column:
+            is_imposed = (clause.negation == "") | action.rlike(rf"\A{_DUTY_PHRASE}")
+            return is_imposed & ~action.rlike(rf"\A(?:non |{_PERMISSION})")
+
+        def duty(action: Column) -> Column:
+            # Terms that stand only with another action of the clause hold for this one too.
+            own = F.concat(clause.opening, action)
+            days = F.coalesce(F.nullif(_deadline_days(own), F.array()), _deadline_days(clause.text))
+            frequencies = (_extract(text, whole_words(_FREQUENCY)) for text in (own, clause.text))
+            return record(
+                subject_type=_subject_type(subject),
+                obligation_type=_obligation_type(action),
+                subject=subject,
+                action=F.regexp_replace(action, rf"\A{_DUTY_PHRASE}", ""),
+                deadline_days=days,
+                frequency=F.coalesce(*frequencies),
+                has_sanction=clause.text.rlike(whole_words(_SANCTION)),
+            )
+
+        follows = ~clause.opening.contains(subject)
+        rest = F.when(follows, F.replace(clause.rest, F.concat(F.lit(" "), subject)))
+        actions = F.filter(F.split(rest.otherwise(clause.rest), _NEXT_ACTION), is_duty)
+        return F.when(subject.startswith("nessun"), F.array()).otherwise(F.transform(actions, duty))
+
+    return bind(F.coalesce(_subject_before(clause.opening), _subject_after(clause.rest)), duties)
+
+
+@reusable
+def find_duties(text: ColumnOrName) -> Column:
+    """All duties in a text, in order; null for a blank text."""
+
+    def parsed(clause: Column) -> Column:
+        groups = enumerate(("opening", "negation", "rest"), 1)
+        parts = {name: F.regexp_extract(clause, _CLAUSE, group) for group, name in groups}
+        return record(text=clause, **parts)
+
+    sentences = F.split(F.replace(clean_lower(text), F.lit("’"), F.lit("'")), _SENTENCE_END)
+    clauses = F.transform(sentences, lambda it: F.regexp_extract_all(it, F.lit(_CLAUSE), 0))
+    return F.flatten(F.transform(F.transform(F.flatten(clauses), parsed), _duties_in))
 
 
 def obligations(provisions: DataFrame) -> DataFrame:
-    """One row per duty in the latest text of each flagged provision, in text order."""
-    sentences = F.split(clean_lower("provision_text"), _SENTENCE_END)
-    clauses = F.flatten(
-        F.transform(sentences, lambda text: F.regexp_extract_all(text, F.lit(_CLAUSE), 0))
-    )
-    duties = F.filter(clauses, lambda text: F.regexp_extract(text, _CLAUSE, 2) == "")
-    found = flag_provisions(provisions).select(
-        "provision_id", "retrieved_at", "act_id", F.when(F.col(ANY_FLAG), duties).alias("duties")
+    """One row per duty in the latest text of each flagged provision, in text order.
+
+    `deadline_days` lists every deadline of the duty, and is empty if it has none.
+    """
+    duties = F.when(F.col(ANY_FLAG), find_duties("provision_text")).alias("duties")
+    found = flag_provisions(provisions).select("provision_id", "retrieved_at", "act_id", duties)
+    return (
+        latest_harvest(found, "provision_id")
+        .select("provision_id", "act_id", F.posexplode("duties").alias("place", "duty"))
+        .withColumn("obligation_number", F.col("place") + 1)
+        .withColumn("obligation_id", stable_id("obligation", "provision_id", "obligation_number"))
+        .select("obligation_id", "provision_id", "obligation_number", "act_id", "duty.*")
     )
 
-    clause, subject, action = F.col("clause"), F.col("subject"), F.col("action")
-    parts = {
-        "obligation_number": F.col("place") + 1,
-        "subject": F.regexp_replace(F.regexp_extract(clause, _CLAUSE, 1), _EARLIER_CLAUSE, ""),
-        "action": F.regexp_extract(clause, _CLAUSE, 3),
-    }
-    columns = {
-        "obligation_id": stable_id("obligation", "provision_id", "obligation_number"),
-        "provision_id": "provision_id",
-        "obligation_number": "obligation_number",
-        "act_id": "act_id",
-        "subject_type": _classify(subject, SUBJECT_TYPES),
-        "obligation_type": _classify(action, OBLIGATION_TYPES),
-        "subject": subject,
-        "action": action,
-        "deadline_days": F.array_min(deadline_days(action)),
-        "frequency": F.nullif(F.regexp_extract(action, whole_words(_FREQUENCY), 0), F.lit("")),
-        "has_sanction": action.rlike(whole_words(_SANCTION)),
+
+def duty_accuracy(annotated: DataFrame) -> DataFrame:
+    """Compare found and noted duties, text by text, for each kind of subject and of obligation.
+
+    Texts that nobody read are left out. Mistakes in the notes count against the grammar.
+    """
+    kinds = ["subject_type", "obligation_type"]
+
+    def tagged(duties: Column, is_noted: bool) -> Column:
+        def tag(duty: Column) -> Column:
+            return record(**{kind: duty[kind] for kind in kinds}, is_noted=F.lit(is_noted))
+
+        return F.coalesce(F.transform(duties, tag), F.array())
+
+    both = tagged(F.col("noted_duties"), True), tagged(find_duties("provision_text"), False)
+    found, noted, agreed = F.sum("found"), F.sum("noted"), F.sum(F.least("found", "noted"))
+    figures = {
+        "found_count": found,
+        "noted_count": noted,
+        "agreed_count": agreed,
+        "precision": safe_share(agreed, found),
+        "recall": safe_share(agreed, noted),
     }
     return (
-        latest_harvest(found, "provision_id")
-        .select("provision_id", "act_id", F.posexplode("duties").alias("place", "clause"))
-        .withColumns(parts)
-        .select(*named(columns))
+        annotated.dropna(subset="noted_duties")
+        .select("sample_id", F.inline(F.concat(*both)))
+        .groupBy("sample_id", *kinds)
+        .agg(F.count_if(~F.col("is_noted")).alias("found"), F.count_if("is_noted").alias("noted"))
+        .groupBy(*kinds)
+        .agg(*named(figures))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civiclake import presets
 from civiclake.operators.common.graphs import Graph
 from civiclake.operators.legal import citations, legislation, scoring, screening
-from civiclake.operators.legal.obligations import obligations
+from civiclake.operators.legal.obligations import duty_accuracy, obligations
 from civiclake.sources.lake import LEGAL_ACTS, LEGAL_PROVISIONS, Dataset, Lake
 from civiclake.sources.tables import load_input, load_optional_input
 from civiclake.storage import checkpoint
@@ -68,6 +68,11 @@ def extract_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
     return obligations(_provisions(spark, data_dir))
 
 
+def obligation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the extracted duties agree with those that the review desks noted, by kind."""
+    return duty_accuracy(load_input(spark, data_dir, "annotated_provisions"))
+
+
 def review_sample(spark: SparkSession, data_dir: str, size: int = 30, seed: int = 0) -> DataFrame:
     """A repeatable random sample of provisions per flag, for checking each rule by hand."""
     return screening.sample_per_flag(_provisions(spark, data_dir), size, seed)

@@ -236,6 +236,15 @@ INPUT_SCHEMAS = {
         "review_id bigint, provision_id string, reviewed_at timestamp, imposes_obligation boolean"
     ),
     "administrative_procedures": text_schema(*PROCEDURE_FIELDS),
+    "annotated_provisions": (
+        "sample_id bigint, provision_text string, "
+        "noted_duties array<struct<subject_type: string, obligation_type: string>>"
+    ),
+    "procedure_wordings": text_schema(
+        *("wording_id", "procedure_name_original", "procedure_type", "life_event"),
+        *("economic_sector", "authority_code", "territorial_code", "filed_under"),
+        wording_id="bigint",
+    ),
     "source_catalogue": text_schema(
         *CATALOGUE_FIELDS, automated_download="boolean", authentication_required="boolean"
     ),
