@@ -19,16 +19,24 @@ CITATION = ("cited_type", "cited_number", "cited_year")
 
 
 @reusable
-def find_citations(text: ColumnOrName, act_types: Sequence[str] = presets.ACT_TYPES) -> Column:
-    """The type, number and year of every citation in a text, in order."""
+def find_citations(
+    text: ColumnOrName, act_types: Sequence[str] = presets.ACT_TYPES, with_article: bool = False
+) -> Column:
+    """The type, number and year of every citation in a text, in order.
+
+    `with_article` adds the `cited_article`: X if "art. X, " stands just before, else empty text.
+    """
     types = "|".join(map(re.escape, sorted(act_types, key=len, reverse=True)))
     pattern = rf"(?<![\p{{L}}\p{{N}}])({types}) n\. ?([0-9]+)/([0-9]{{4}})(?![\p{{L}}\p{{N}}])"
+    fields = CITATION
+    if with_article:
+        pattern, fields = rf"(?:art\. ([^ ,]+), )?{pattern}", ("cited_article", *CITATION)
 
     def matches(cleaned: Column) -> Column:
         return F.when(cleaned.contains(" n."), F.regexp_extract_all(cleaned, F.lit(pattern), 0))
 
     def parts(citation: Column) -> Column:
-        groups = enumerate(CITATION, start=1)
+        groups = enumerate(fields, start=1)
         return record(**{name: F.regexp_extract(citation, pattern, at) for at, name in groups})
 
     return F.transform(bind(clean_lower(text), matches), parts)
@@ -92,6 +100,29 @@ def legal_bases(procedures: DataFrame, acts: DataFrame, day: date = presets.LAW_
     )
 
 
+def cited_scopes(procedures: DataFrame, acts: DataFrame) -> DataFrame:
+    """For each procedure, the sorted `scopes` of its legal basis: acts, or articles of acts.
+
+    A whole act has an empty `article`, and takes in that act's articles, so no two scopes overlap.
+    """
+    citations = F.array_distinct(find_citations("legal_basis", with_article=True))
+    found = procedures.select("procedure_id", "retrieved_at", citations.alias("citations"))
+    latest = latest_harvest(found, "procedure_id")
+    cited = latest.select("procedure_id", F.inline_outer("citations"))
+    scope = F.when(F.col("act_id").isNotNull(), record(act_id="act_id", article="cited_article"))
+
+    def stands_alone(one: Column) -> Column:
+        whole_act = one.withField("article", F.lit(""))
+        return (one == whole_act) | ~F.array_contains("scopes", whole_act)
+
+    return (
+        look_up(cited, _citable_acts(acts), CITATION, ["procedure_id"])
+        .groupBy("procedure_id")
+        .agg(F.collect_set(scope).alias("scopes"))
+        .withColumn("scopes", F.sort_array(F.filter("scopes", stands_alone)))
+    )
+
+
 def citation_graph(provisions: DataFrame, acts: DataFrame) -> Graph:
     """The known acts, with a link from each to every other act that it cites."""
     nodes = checkpoint(acts.select(F.col("act_id").alias("node")).distinct())

@@ -10,9 +10,10 @@ from civiclake.functions.dates import parse_date
 from civiclake.functions.expressions import named
 from civiclake.functions.numbers import safe_share
 from civiclake.functions.text import clean_lower, has_text
-from civiclake.operators.common.skew import latest_harvest, latest_per_key
+from civiclake.operators.common.skew import latest_harvest, latest_per_key, look_up
 from civiclake.operators.legal.screening import ANY_FLAG, latest_flags
 from civiclake.schemas import PLACE_COLUMNS
+from civiclake.storage import checkpoint
 
 ACT_DATES = ("publication_date", "effective_date", "repeal_date")
 
@@ -67,13 +68,21 @@ def stock_by_year(
     )
 
 
-def amendments(provisions: DataFrame) -> DataFrame:
-    """How often each place in an act got a new wording, and the mean days between changes."""
+def _dated_wordings(provisions: DataFrame) -> DataFrame:
+    """The place and first day of the latest harvest of each wording that has an act and a date."""
     wordings = provisions.select("provision_id", "retrieved_at", *PLACE_COLUMNS, "valid_from")
-    places = (
+    return (
         latest_harvest(wordings, "provision_id")
         .withColumns(_parsed("valid_from"))
         .dropna(subset=["act_id", "valid_from"])
+        .select(*PLACE_COLUMNS, "valid_from")
+    )
+
+
+def amendments(provisions: DataFrame) -> DataFrame:
+    """How often each place in an act got a new wording, and the mean days between changes."""
+    places = (
+        _dated_wordings(provisions)
         .groupBy(*PLACE_COLUMNS)
         .agg(
             (F.count_distinct("valid_from") - 1).alias("amendment_count"),
@@ -85,6 +94,53 @@ def amendments(provisions: DataFrame) -> DataFrame:
     return places.withColumn("mean_days_between", safe_share(days, "amendment_count"))
 
 
+def _changes_by_scope(provisions: DataFrame) -> DataFrame:
+    """For each act and each article, its `places`, its `changes` and their distinct `days`.
+
+    Only lists of distinct days are gathered, and the calendar bounds those.
+    """
+    places = (
+        _dated_wordings(provisions)
+        .groupBy(*PLACE_COLUMNS)
+        .agg(F.sort_array(F.collect_set("valid_from")).alias("days"))
+        .withColumn("article", clean_lower("article"))
+    )
+    is_change = F.col("pos") > 0
+    return (
+        places.withColumn("article", F.explode(F.array_compact(F.array(F.lit(""), "article"))))
+        .select(F.struct("act_id", "article").alias("scope"), F.posexplode("days"))
+        .groupBy("scope")
+        .agg(
+            F.count_if(~is_change).alias("places"),
+            F.count_if(is_change).alias("changes"),
+            F.collect_set(F.when(is_change, F.col("col"))).alias("days"),
+        )
+    )
+
+
+def rule_changes(scoped: DataFrame, provisions: DataFrame) -> DataFrame:
+    """How many places govern each procedure, and how often and when their wording changed.
+
+    `scoped` has the `scopes` of each procedure's legal basis. Procedures with the same basis are
+    measured once, and an act is summed up before it meets them. Without places, changes are null.
+    """
+    scoped = checkpoint(scoped)
+    bases = scoped.select("scopes").distinct().withColumn("scope", F.explode("scopes"))
+    days = F.array_distinct(F.flatten(F.collect_list("days")))
+    measured = (
+        look_up(bases, checkpoint(_changes_by_scope(provisions)), ["scope"], ["scopes"], "inner")
+        .groupBy("scopes")
+        .agg(
+            F.sum("places").alias("place_count"),
+            F.sum("changes").alias("change_count"),
+            F.size(days).cast("bigint").alias("change_day_count"),
+            F.array_max(days).alias("last_change_date"),
+        )
+    )
+    joined = look_up(scoped, checkpoint(measured), ["scopes"], ["procedure_id"])
+    return joined.drop("scopes").fillna({"place_count": 0})
+
+
 def wordings_in_force(provisions: DataFrame, day: date = presets.LAW_AS_OF) -> DataFrame:
     """The newest wording that applies at each place on a day, and how many apply there."""
     shown = ["provision_id", *PLACE_COLUMNS, "valid_from", "valid_to"]

@@ -1,20 +1,24 @@
 """One name for the many local wordings of a procedure.
 
-A name usually reads "action - subject (local detail)". Bodies vary the spelling, add details and,
-above all, reword the action: "Cessazione dell'attività" and "Chiusura" share no word. What they do
-share is how bodies classify them, so two wordings are one procedure if they have the same subject
-and their actions are mostly filed under the same type and life event. Wordings without such
-evidence are merged only with those that have the same content words.
-"""
+A name usually reads "action - subject", sometimes the other way round, mistyped, or with a place
+added. Above all, bodies reword the action: "Cessazione dell'attività" and "Chiusura" share no word.
+What they do share is how bodies classify them. So two wordings are one procedure if they have the
+same subject and their actions are mostly filed under the same type and life event, unless
+
+- one action undoes something and the other does not, or
+- the same bodies offer both, which they would not do for two names of one thing.
 
-from collections.abc import Sequence
+Wordings without such evidence are merged only with those that have the same content words.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import ColumnOrName, bind, record
-from civiclake.functions.text import clean_text, normalize_header
-from civiclake.operators.common.skew import latest_per_key, salted_lookup
+from civiclake.functions.expressions import ColumnOrName, record
+from civiclake.functions.numbers import safe_share
+from civiclake.functions.text import canonical_name, clean_code, clean_lower
+from civiclake.operators.common.similarity import close_pairs
+from civiclake.operators.common.skew import latest_per_key, look_up
 from civiclake.operators.procedures.cleaning import standardize_procedures
 from civiclake.storage import checkpoint
 
@@ -24,78 +28,158 @@ STOP_WORDS = (
     "agli alle all da dal dalla dall in nel nella nell con su sul sulla sull per e ed o"
 ).split()
 
+# Word beginnings of actions that end, shrink or take back what another action begins or grants.
+UNDOING = (
+    "cessa chius riduz restring diminu sosp interru rimoz smont disinst dismiss demoli cancell "
+    "revoc rinunc annull disattiv recess"
+).split()
+
+# A word is a slip of one that is this many times as frequent.
+SLIP_RATIO = 3
+# An action is its own procedure if this share of its offers stand beside a similar action's.
+MIN_SHARE_OFFERED_TOGETHER = 0.25
+
 _NAME = "procedure_name_standardized"
-_LOCAL_DETAIL = r"\([^()]*\)"
-_SEPARATOR = r" [-–—] |[:,;] "
+_EVIDENCE = ("procedure_type", "life_event", "authority_code", "territorial_code")
+
+# These patterns apply to tokens joined by spaces, in which "|" stands for any separator.
+_PREFIX = r"\A(?:pratica|procedimento|procedura) \| "
+_PLACE = r" \| (?:zona|municipio|(?:comune|sportello|ufficio) d[ie]\w*) [^|]*(?:\| ?)?\z"
+_SEPARATOR = r" (?:\||in materia di) "
+_LETTER_AS_LABEL = r"(?<=\b(?:categoria|classe|tipo|fascia) )\p{L}\b|\b\p{L}(?= \||\z)"
+
+
+def _tokens(name: ColumnOrName) -> Column:
+    """A name's words without case, accents or the dots of acronyms, with "|" for separators."""
+    text = F.translate(clean_lower(name), "àèéìòù", "aeeiou")
+    text = F.regexp_replace(text, r"(?<=\b\p{L})\.(?=\p{L}\b)", "")
+    text = F.regexp_replace(text, r"(?: ?[:,;()]| [-–—](?= ))+", " | ")
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|\|"), 0)
 
 
-def content_words(text: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """A text's sorted words, without accents, stop words and anything in brackets."""
-    plain = bind(F.regexp_replace(text, _LOCAL_DETAIL, " "), normalize_header)
-    words = F.array_except(F.split(plain, "_"), F.lit(["", *stop_words]))
-    return F.array_join(F.sort_array(words), " ")
+def _content_words(text: Column) -> Column:
+    """The sorted words but stop words. A letter that is a label, as in "categoria A", stays."""
+    words = F.split(F.regexp_replace(text, _LETTER_AS_LABEL, "#$0"), " ")
+    return F.array_join(F.sort_array(F.array_except(words, F.lit(["", "|", *STOP_WORDS]))), " ")
 
 
 def _elect(rows: DataFrame, key: str, choice: str) -> DataFrame:
     """The `choice` with most procedures for each key, with its `votes` and `all_votes`."""
     votes = rows.groupBy(key, choice).agg(F.sum("count").alias("votes"))
     order = ["votes", -F.length(choice), choice]
-    return latest_per_key(votes, [key], order, all_votes=F.sum("votes"))
+    return checkpoint(latest_per_key(votes, [key], order, all_votes=F.sum("votes")))
 
 
-def harmonize_names(raw: DataFrame) -> DataFrame:
-    """Map each canonical name to its group's most used one, with the territories each covers."""
-    procedures = standardize_procedures(
-        raw, _NAME, "procedure_name_original", "procedure_type", "life_event", "territorial_code"
+def _corrections(words: DataFrame) -> DataFrame:
+    """The `intended` word for each `word` with one letter dropped, added or swapped with the next.
+
+    A changed letter is no slip here, since it too often makes another word, as in "fieno", "freno".
+    """
+    counts = checkpoint(
+        words.where(F.col("word").rlike(r"\A\p{L}{4,}\z")).groupBy("word").sum("count")
     )
-    parts = F.split(
-        F.regexp_replace(clean_text("procedure_name_original"), _LOCAL_DETAIL, ""), _SEPARATOR, 2
+    pairs = close_pairs(counts.withColumn("all", F.lit(0)), "all", "word")
+    for side in ("a", "b"):
+        counted = counts.toDF(f"text_{side}", f"count_{side}")
+        pairs = look_up(pairs, counted, [f"text_{side}"], ["text_a", "text_b"])
+    sides = [record(count=f"count_{side}", word=f"text_{side}") for side in ("a", "b")]
+    rare, usual = F.least(*sides), F.greatest(*sides)
+    letters = [F.split(side.word, "") for side in sides]
+    is_swap = F.sort_array(letters[0]) == F.sort_array(letters[1])
+    is_gap = (F.col("distance") == 1) & (F.length("text_a") != F.length("text_b"))
+    slips = pairs.where((is_swap | is_gap) & (usual["count"] >= SLIP_RATIO * rare["count"]))
+    choices = slips.select(rare.word, usual.word, usual["count"]).toDF("word", "intended", "count")
+    return _elect(choices, "word", "intended").select("word", "intended")
+
+
+def _readings(listings: DataFrame) -> DataFrame:
+    """For each sequence of `tokens`, its content `words`, and its `action` and `subject` if any."""
+    spellings = listings.groupBy("tokens").agg(F.sum("count").alias("count"))
+    words = spellings.select("*", F.posexplode("tokens").alias("place", "word"))
+    corrected = F.collect_list(F.struct("place", F.coalesce("intended", "word").alias("word")))
+    spelled_out = F.array_join(F.sort_array(corrected).word, " ")
+    text = F.regexp_replace(spelled_out, f"{_PREFIX}|{_PLACE}", "")
+    parts = F.transform(F.split("text", _SEPARATOR, 2), _content_words)
+    readings = checkpoint(
+        look_up(words, _corrections(words), ["word"], ["tokens"])
+        .groupBy("tokens", "count")
+        .agg(text.alias("text"))
+        .withColumns({"words": _content_words(F.col("text")), "parts": F.array_remove(parts, "")})
     )
-    wordings = checkpoint(
-        procedures.where(F.col(_NAME) != "")
-        .withColumn("parts", parts)
-        .select(
-            _NAME,
-            "territorial_code",
-            content_words(_NAME).alias("words"),
-            content_words(F.get("parts", 0)).alias("action"),
-            content_words(F.get("parts", 1)).alias("subject"),
-            F.concat("procedure_type", F.lit("|"), "life_event").alias("filing"),
-        )
-        .groupBy(_NAME, "territorial_code", "words", "action", "subject", "filing")
-        .count()
+
+    # Of a name's two parts, the action is the one that more often comes first in all names.
+    placed = readings.where(F.size("parts") == 2).select("*", F.posexplode("parts"))
+    lead = F.sum(F.col("count") * (1 - F.col("pos"))) / F.sum("count")
+    leads = checkpoint(placed.groupBy("col").agg(lead.alias("lead")))
+    precedence = F.struct(F.col("lead") >= 0.5, -F.col("pos"))
+    roles = (
+        look_up(placed, leads, ["col"], ["tokens"])
+        .groupBy("tokens")
+        .agg(F.max_by("col", precedence), F.min_by("col", precedence))
+        .toDF("tokens", "action", "subject")
     )
+    return checkpoint(readings.select("tokens", "words").join(roles, "tokens", "left"))
+
 
-    separated = wordings.where((F.col("action") != "") & (F.col("subject") != ""))
-    filings = (
-        _elect(separated.dropna(subset="filing"), "action", "filing")
+def _meanings(offers: DataFrame) -> DataFrame:
+    """A `meaning` that is shared by the actions which name one thing; other actions have none."""
+    undoes = F.col("action").rlike(rf"\b(?:{'|'.join(UNDOING)})")
+    filed = (
+        _elect(offers.dropna(subset=["action", "filing"]), "action", "filing")
         .where(2 * F.col("votes") > F.col("all_votes"))
-        .select("action", "filing")
+        .select("action", F.concat_ws("|", "filing", undoes).alias("meaning"))
     )
-    readings = separated.groupBy("words", "action", "subject").agg(F.sum("count").alias("count"))
-    meanings = salted_lookup(checkpoint(readings), filings, ["action"], ["words"], "inner")
-    meanings = _elect(
-        meanings.withColumn("meaning", F.concat_ws("|", "filing", "subject")), "words", "meaning"
-    )
-    group = F.coalesce("meaning", F.nullif("words", F.lit("")), _NAME)
-    grouped = checkpoint(
-        salted_lookup(wordings, meanings, ["words"], [_NAME, "territorial_code"]).select(
-            group.alias("group"), _NAME, "territorial_code", "count"
-        )
+    slot = ["body", "subject", "meaning"]
+    offered = look_up(offers.dropna(subset="body"), filed, ["action"], ["body"], "inner")
+    offered = offered.select(*slot, "action").distinct()
+    distinct_actions = (
+        offered.join(offered.groupBy(*slot).count(), slot)
+        .groupBy("action")
+        .agg(F.avg((F.col("count") > 1).cast("int")).alias("share"))
+        .where(F.col("share") >= MIN_SHARE_OFFERED_TOGETHER)
     )
+    return checkpoint(filed.join(distinct_actions, "action", "left_anti"))
+
 
-    territories = F.count_distinct("territorial_code")
-    names = checkpoint(
-        grouped.groupBy("group", _NAME).agg(
-            F.sum("count").alias("count"), territories.alias("territory_count")
+def _groups(procedures: DataFrame) -> DataFrame:
+    """The `group` of each canonical name in a table of clean procedures, and its `count`."""
+    listings = checkpoint(
+        procedures.select(
+            _NAME,
+            _tokens("procedure_name_original").alias("tokens"),
+            F.concat("procedure_type", F.lit("|"), "life_event").alias("filing"),
+            F.coalesce("authority_code", "territorial_code").alias("body"),
         )
+        .groupBy(_NAME, "tokens", "filing", "body")
+        .count()
+    )
+    offers = checkpoint(look_up(listings, _readings(listings), ["tokens"], [_NAME, "body"]))
+    understood = look_up(offers, _meanings(offers), ["action"], [_NAME, "body"], "inner")
+    # A name without a separator goes with the names that have its words and do have one.
+    senses = _elect(
+        understood.withColumn("sense", F.concat_ws("|", "meaning", "subject")), "words", "sense"
     )
-    groups = (
+    group = F.coalesce("sense", F.nullif("words", F.lit("")), _NAME)
+    grouped = look_up(offers, senses, ["words"], [_NAME, "body"]).withColumn("group", group)
+    return _elect(grouped, _NAME, "group").select(_NAME, "group", F.col("all_votes").alias("count"))
+
+
+def harmonize_names(raw: DataFrame) -> DataFrame:
+    """Map each canonical name to its group's most used one, with the territories each covers."""
+    procedures = standardize_procedures(raw, _NAME, "procedure_name_original", *_EVIDENCE)
+    procedures = checkpoint(procedures.where(F.col(_NAME) != ""))
+    names = _groups(procedures)
+    places = procedures.select(_NAME, "territorial_code").distinct()
+    places = look_up(places, names, [_NAME], ["territorial_code"])
+    territories = F.count_distinct("territorial_code").alias("territory_count")
+    whole = record(name=_NAME, size="all_votes", reach="territory_count")
+    groups = checkpoint(
         _elect(names, "group", _NAME)
-        .join(grouped.groupBy("group").agg(territories.alias("territories")), "group")
-        .select("group", record(name=_NAME, size="all_votes", reach="territories").alias("whole"))
+        .join(places.groupBy("group").agg(territories), "group")
+        .select("group", whole.alias("whole"))
     )
-    return salted_lookup(names, groups, ["group"], [_NAME]).select(
+    reach = places.groupBy(_NAME, "group", "count").agg(territories)
+    return look_up(reach, groups, ["group"], [_NAME]).select(
         _NAME,
         F.col("whole.name").alias("harmonized_name"),
         F.col("count").alias("procedure_count"),
@@ -103,3 +187,31 @@ def harmonize_names(raw: DataFrame) -> DataFrame:
         F.col("whole.size").alias("harmonized_procedure_count"),
         F.col("whole.reach").alias("harmonized_territory_count"),
     )
+
+
+def grouping_accuracy(wordings: DataFrame) -> DataFrame:
+    """Group listings without looking at `filed_under`, and score the groups against it.
+
+    For a listing filed under a procedure, `recall` is the share of that procedure's listings that
+    are in its group, and `precision` the share of its group's filed listings that are of that
+    procedure. Both are averaged per procedure, so false merges lower the precision.
+    """
+    cleaners = zip(_EVIDENCE, (clean_lower, clean_lower, clean_code, clean_code))
+    cleaned = wordings.withColumns({name: clean(name) for name, clean in cleaners})
+    named = cleaned.withColumn(_NAME, canonical_name("procedure_name_original"))
+    listings = checkpoint(named.where(F.col(_NAME) != ""))
+    filed = listings.dropna(subset="filed_under")
+    grouped = look_up(filed, _groups(listings).drop("count"), [_NAME], ["wording_id"])
+    cells = checkpoint(grouped.groupBy("filed_under", "group").count())
+    sizes = cells.groupBy("group").agg(F.sum("count").alias("group_size"))
+    agreeing, total = F.pow("count", 2), F.sum("count")
+    return (
+        look_up(cells, sizes, ["group"], ["filed_under"])
+        .groupBy("filed_under")
+        .agg(
+            total.alias("listing_count"),
+            F.count("*").alias("group_count"),
+            safe_share(F.sum(agreeing / F.col("group_size")), total).alias("precision"),
+            safe_share(F.sum(agreeing), F.pow(total, 2)).alias("recall"),
+        )
+    )

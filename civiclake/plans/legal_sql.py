@@ -145,6 +145,31 @@ LEFT JOIN (SELECT procedure_id, {_citations_in("legal_basis")} FROM procedures)
 {_RESOLVED}
 """
 
+_ARTICLE_AND_CITATION = rf"(?:art\. ([^ ,]+), )?\b{_CITATION}\b"
+
+RULE_CHANGES = f"""
+WITH procedures AS {latest("administrative_procedures", "procedure_id")},
+cited AS (
+    SELECT procedure_id, unnest(regexp_extract(found, '{_ARTICLE_AND_CITATION}',
+        ['cited_article', 'cited_type', 'cited_number', 'cited_year']))
+    FROM procedures, unnest(
+        regexp_extract_all(lower({clean("legal_basis")}), '{_ARTICLE_AND_CITATION}')) AS t(found)),
+wordings AS (
+    SELECT act_id, lower({clean("article")}) AS plain_article, valid_from,
+        dense_rank() OVER (ORDER BY act_id, article, paragraph, letter) AS place,
+        valid_from > min(valid_from) OVER (PARTITION BY act_id, article, paragraph, letter) AS new
+    FROM {_DATED_PROVISIONS} WHERE valid_from IS NOT NULL),
+covered AS (
+    SELECT DISTINCT procedure_id, place, valid_from, new
+    FROM cited {_RESOLVED}
+    JOIN wordings ON act_id = cited_act_id AND cited_article IN ('', plain_article))
+SELECT procedure_id, count(DISTINCT place) AS place_count,
+    if(place_count > 0, count(*) FILTER (new), NULL) AS change_count,
+    if(place_count > 0, count(DISTINCT valid_from) FILTER (new), NULL) AS change_day_count,
+    max(valid_from) FILTER (new) AS last_change_date
+FROM procedures LEFT JOIN covered USING (procedure_id) GROUP BY procedure_id
+"""
+
 CITATION_LINKS = f"""
 SELECT DISTINCT citing_act_id, cited_act_id FROM ({ACT_CITATIONS})
 WHERE citing_act_id <> cited_act_id AND citing_act_id IN (SELECT act_id FROM legal_acts)

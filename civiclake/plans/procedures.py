@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import presets
-from civiclake.operators.legal.citations import legal_bases
+from civiclake.operators.legal.citations import cited_scopes, legal_bases
+from civiclake.operators.legal.legislation import rule_changes
 from civiclake.operators.procedures import analysis, cleaning
-from civiclake.operators.procedures.harmonization import harmonize_names
+from civiclake.operators.procedures.harmonization import grouping_accuracy, harmonize_names
 from civiclake.plans.registry import load_authorities
 from civiclake.sources.lake import PROCEDURES, Lake
 from civiclake.sources.tables import load_input, load_optional_input
@@ -65,6 +66,17 @@ def procedure_legal_basis(
     return legal_bases(_raw(spark, data_dir), load_input(spark, data_dir, "legal_acts"), day)
 
 
+def procedure_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the acts and articles that each procedure rests on have changed their wording."""
+    scoped = cited_scopes(_raw(spark, data_dir), load_input(spark, data_dir, "legal_acts"))
+    return rule_changes(scoped, load_input(spark, data_dir, "legal_provisions"))
+
+
 def harmonize_procedure_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every local wording of a procedure to one shared name."""
     return harmonize_names(_raw(spark, data_dir))
+
+
+def harmonization_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wholly and how purely the wordings that desks filed under one procedure are grouped."""
+    return grouping_accuracy(load_input(spark, data_dir, "procedure_wordings"))

@@ -84,6 +84,7 @@ STATEMENTS = {
     "procedure_territorial_variation": procedures_sql.VARIATION_BETWEEN_REGIONS,
     "life_event_burden": procedures_sql.BURDEN_BY_LIFE_EVENT,
     "procedure_legal_basis": legal_sql.LEGAL_BASES,
+    "procedure_rule_changes": legal_sql.RULE_CHANGES,
     "failing_checks": quality_sql.FAILING_CHECKS,
     "raw_input_checks": quality_sql.RAW_CHECKS,
     "orphan_references": quality_sql.ORPHAN_COUNTS,

@@ -1,13 +1,15 @@
 """Procedure jobs whose results SQL cannot state, and the rules for linking."""
 
 import random
+from collections import defaultdict
 
+from civiclake.functions.text import canonical_name
 from civiclake.operators.procedures import analysis
 from civiclake.operators.procedures.harmonization import harmonize_names
 from civiclake.plans import procedures as jobs
 from civiclake.schemas import PROCEDURE_FIELDS
 from civiclake.sources.lake import PROCEDURES, Lake
-from tests.support import frame, tuples
+from tests.support import evaluate, frame, tuples
 
 
 def raw_procedures(spark, columns, rows):
@@ -80,6 +82,35 @@ def test_wordings_are_grouped_by_subject_and_filing(spark):
     }
 
 
+def test_close_but_different_procedures_stay_apart_and_slips_join(spark):
+    # Made-up names, each list one procedure; some have deliberate typing slips.
+    procedures = [
+        ["Ampliamento - superficie di vendita"] * 3 + ["Ampliamento - superficie di vendta"],
+        ["Riduzione - superficie di vendita", "superficie di vendita - Riduzione"],
+        ["Riduzione - orari", "Pratica: Riduzoine in materia di orari - Comune di Alfa"],
+        *([f"Patente categoria {letter}"] for letter in "ADE"),
+        ["Collaudo - vasche (classe 1)"],
+        ["Collaudo - vasche (classe 2)"],
+    ]
+    names = [name for wordings in procedures for name in wordings]
+    rows = [(name, "scia", "modifica", f"body{at}") for at, name in enumerate(names)]
+    offered_together = ["Acquisto - posteggi", "Affitto - posteggi"]
+    rows += [(name, "scia", "modifica", body) for name in offered_together for body in "ab"]
+    columns = ["procedure_name_original", "procedure_type", "life_event", "authority_code"]
+    groups = defaultdict(set)
+    for name, shared, *_ in tuples(harmonize_names(raw_procedures(spark, columns, rows))):
+        groups[shared].add(name)
+    expected = (evaluate(spark, canonical_name, it) for it in [*procedures, *zip(offered_together)])
+    assert set(map(frozenset, groups.values())) == set(map(frozenset, expected))
+
+
+def test_groups_agree_with_how_the_desks_filed_the_listings(spark, data_root):
+    scores = jobs.harmonization_accuracy(spark, str(data_root / "sf0.1")).collect()
+    listings = sum(row.listing_count for row in scores)
+    for measure in ("precision", "recall"):
+        assert sum(row[measure] * row.listing_count for row in scores) > 0.93 * listings
+
+
 def test_the_sample_wordings_shrink_to_about_a_hundred_procedures(spark, sample_dir):
     names = dict(row[:2] for row in tuples(jobs.harmonize_procedure_names(spark, sample_dir)))
     assert 90 <= len(set(names.values())) <= 115 < len(names)
