@@ -57,9 +57,19 @@ def current_records(records: DataFrame) -> DataFrame:
 
 
 def records_as_of(records: DataFrame, day: date) -> DataFrame:
-    """The last record of each code among those retrieved by the end of a day, or undated."""
-    later = F.substring("retrieved_at", 1, 10) > day.isoformat()
-    return current_records(records.where(~later.eqNullSafe(True)))
+    """The last record of each code among those that were known by the end of a day.
+
+    Nothing is known before the first dated download. From then on an undated row of the full
+    download counts, and an undated update counts if it was delivered before the first update that
+    is dated after the day.
+    """
+    is_later = F.substring("retrieved_at", 1, 10) > day.isoformat()
+    is_update, record_id = F.col("origin") == "update", F.col("record_id")
+    has_begun, first_later_id = records.agg(
+        F.count_if(~is_later) > 0, F.min(F.when(is_later & is_update, record_id))
+    ).first()
+    came_later = F.coalesce(is_later, is_update & (record_id > first_later_id), F.lit(False))
+    return current_records(records.where(F.lit(has_begun) & ~came_later))
 
 
 def version_history(records: DataFrame) -> DataFrame:

@@ -31,7 +31,12 @@ CURRENT_RECORDS = f"WITH {_RECORDS} SELECT * EXCLUDE (turn) FROM later"
 
 STATE_AT_END_OF_FEBRUARY = f"""
 WITH {_RECORDS}
-SELECT * EXCLUDE (turn) FROM records WHERE coalesce(retrieved_at < '2026-02-29', true)
+SELECT * EXCLUDE (turn) FROM records
+WHERE EXISTS (FROM records WHERE retrieved_at < '2026-02-29') AND coalesce(
+    retrieved_at < '2026-02-29',
+    origin = 'entry' OR record_id < (
+        SELECT min(update_id) FROM registry_updates WHERE retrieved_at >= '2026-02-29'),
+    true)
 QUALIFY turn = max(turn) OVER (PARTITION BY authority_code)
 """
 
