@@ -20,7 +20,6 @@ within a bucket of about a million, and step 3 keeps even such a collision from
 """
 
 from collections.abc import Iterator
-from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -41,12 +40,15 @@ from civiclake.storage import release
 EDGE_COPIES = 4
 
 _NO_EDGE = 0
+# The low bits of a coordinate travel apart from the high ones, which then compress to nothing.
 _VISIT = {
     "nodes": np.uint32,
     "arriving": np.uint32,
     "leaving": np.uint32,
-    "docs": np.int64,
-    "positions": np.uint32,
+    "docs_high": np.int64,
+    "docs_low": np.uint8,
+    "positions_high": np.uint16,
+    "positions_low": np.uint16,
 }
 _HEAD, _TAIL, _SURPLUS = range(3)
 _ORIGIN = ["origin_id", "origin_start"]
@@ -74,56 +76,55 @@ def _surplus(edges: np.ndarray, copies: int) -> tuple[np.ndarray, np.ndarray]:
     return order[late], order[late - 1]
 
 
-def _walks(
-    batches: Iterator[pa.RecordBatch], k: int, buckets: int, copies: int
-) -> Iterator[pa.RecordBatch]:
-    """Each slab's visits to nodes, packed by bucket, and its runs of surplus edges."""
-    for slab in arrays.slabs(batches):
-        slab = slab.sort_by("doc_id")
-        words = Words.of(slab["text"])
-        owners = arrays.owners_of(words.offsets)
-        docs = slab["doc_id"].to_numpy()[owners]
-        positions = np.arange(len(owners)) - words.offsets[owners]
-        nodes = arrays.window_hashes(words.hashes(), k - 1)
-        starts = words.window_starts(k)
-        edges = arrays.chain(nodes[starts], nodes[starts + 1])
-
-        late, before = (starts[found] for found in _surplus(edges, copies))
-        runs = arrays.run_offsets(late - np.arange(len(late)), late - before)
-        first, origin = late[runs[:-1]], before[runs[:-1]]
-        yield _batch(
-            _PARCELS,
-            bucket=bucket_of(arrays.scramble(docs[first] ^ first), buckets),
-            kind=np.full(len(first), _SURPLUS),
-            doc_id=docs[first],
-            start=positions[first],
-            origin_id=docs[origin],
-            origin_start=positions[origin],
-            edges=np.diff(runs),
-        )
+def _walks(slab: pa.RecordBatch, k: int, buckets: int, copies: int) -> Iterator[pa.RecordBatch]:
+    """A slab's runs of surplus edges, and then its visits to nodes, packed by bucket."""
+    slab = slab.sort_by("doc_id")
+    words = Words.of(slab["text"])
+    owners = arrays.owners_of(words.offsets)
+    docs = slab["doc_id"].to_numpy()[owners]
+    positions = np.arange(len(owners)) - words.offsets[owners]
+    nodes = arrays.window_hashes(words.hashes(), k - 1)
+    starts = words.window_starts(k)
+    edges = arrays.chain(nodes[starts], nodes[starts + 1])
+
+    late, before = (starts[found] for found in _surplus(edges, copies))
+    runs = arrays.run_offsets(late - np.arange(len(late)), late - before)
+    first, origin = late[runs[:-1]], before[runs[:-1]]
+    yield _batch(
+        _PARCELS,
+        bucket=bucket_of(arrays.scramble(docs[first] ^ first), buckets),
+        kind=np.full(len(first), _SURPLUS),
+        doc_id=docs[first],
+        start=positions[first],
+        origin_id=docs[origin],
+        origin_start=positions[origin],
+        edges=np.diff(runs),
+    )
 
-        leaving = np.full(len(owners), _NO_EDGE, np.uint32)
-        leaving[starts] = np.maximum(edges.astype(np.uint32), _NO_EDGE + 1)
-        leaving[late] = _NO_EDGE
-        arriving = np.roll(leaving, 1)
-        visits = np.flatnonzero((leaving != _NO_EDGE) | (arriving != _NO_EDGE))
-        bucket = bucket_of(nodes[visits], buckets)
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        visits, bucket = visits[order], bucket[order]
-        cells = arrays.run_offsets(bucket)
-        fields = zip(_VISIT.items(), (nodes, arriving, leaving, docs, positions))
-        packed = {
-            name: arrays.to_blobs(values[visits].astype(dtype), cells)
-            for (name, dtype), values in fields
-        }
-        yield _batch(_PARCELS, bucket=bucket[cells[:-1]], **packed)
+    leaving = np.full(len(owners), _NO_EDGE, np.uint32)
+    leaving[starts] = np.maximum(edges.astype(np.uint32), _NO_EDGE + 1)
+    leaving[late] = _NO_EDGE
+    arriving = np.roll(leaving, 1)
+    visits = np.flatnonzero((leaving != _NO_EDGE) | (arriving != _NO_EDGE))
+    bucket = bucket_of(nodes[visits], buckets)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    visits, bucket = visits[order], bucket[order]
+    cells = arrays.run_offsets(bucket)
+    fields = nodes, arriving, leaving, docs >> 8, docs, positions >> 16, positions
+    packed = {
+        name: arrays.to_blobs(values.astype(dtype)[visits], cells)
+        for (name, dtype), values in zip(_VISIT.items(), fields)
+    }
+    yield _batch(_PARCELS, bucket=bucket[cells[:-1]], **packed)
 
 
 def _path_ends(parcels: pa.Table) -> pa.Table:
     """Mark every occurrence of a head, and the first occurrence of a tail, in one bucket."""
-    nodes, arriving, leaving, docs, positions = (
-        arrays.from_blobs(parcels[name], dtype)[0] for name, dtype in _VISIT.items()
-    )
+
+    def field(name: str) -> np.ndarray:
+        return arrays.from_blobs(parcels[name], _VISIT[name])[0]
+
+    nodes, arriving, leaving = map(field, ("nodes", "arriving", "leaving"))
     order = np.argsort(nodes)
     runs = arrays.run_offsets(nodes[order])
 
@@ -132,11 +133,14 @@ def _path_ends(parcels: pa.Table) -> pa.Table:
         return (least != _NO_EDGE) & (least == np.maximum.reduceat(edges[order], runs[:-1]))
 
     is_junction = (np.diff(runs) > 1) & ~(has_one(arriving) & has_one(leaving))
-    at_junctions = order[np.repeat(is_junction, np.diff(runs))]
+    kept = order[np.repeat(is_junction, np.diff(runs))]
+    nodes, arriving, leaving = nodes[kept], arriving[kept], leaving[kept]
+    docs = field("docs_high")[kept] << 8 | field("docs_low")[kept]
+    positions = field("positions_high")[kept].astype(np.int64) << 16 | field("positions_low")[kept]
 
     marks = parcels.select(_MARKS.names).filter(pc.field("kind") == _SURPLUS).to_batches()
     for kind, edges in ((_HEAD, leaving), (_TAIL, arriving)):
-        visits = at_junctions[edges[at_junctions] != _NO_EDGE]
+        visits = np.flatnonzero(edges != _NO_EDGE)
         visits = visits[np.lexsort([key[visits] for key in (positions, docs, edges, nodes)])]
         same_edge = arrays.run_offsets(nodes[visits], edges[visits])
         counts = np.diff(same_edge)
@@ -231,7 +235,12 @@ def _verified_repeats(slabs: Slabs, k: int, edge_copies: int) -> DataFrame:
     if k < 2 or edge_copies < 1:
         raise ValueError("k must be at least 2 and edge_copies at least 1")
     texts = slabs.docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    walks = partial(_walks, k=k, buckets=slabs.count, copies=edge_copies)
+    buckets = slabs.count
+
+    def walks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in arrays.slabs(batches):
+            yield from _walks(slab, k, buckets, edge_copies)
+
     marks = settle(
         texts.mapInArrow(walks, from_arrow_schema(_PARCELS))
         .groupBy("bucket")
