@@ -13,7 +13,7 @@ import uuid
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.llm.corpus import extend
 from civiclake.llm.html_text import Page
@@ -25,6 +25,8 @@ from civiclake.llm.warc import (
     format_record,
     matches_digest,
 )
+from civiclake.llm.warc_files import read_archives, write_archives
+from civiclake.storage import join_path, stage
 
 MAX_INFLATED_BYTES = 256 << 20
 
@@ -182,3 +184,12 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     return extend(records, "record", _derive_all, fields)
+
+
+def convert_archives(spark: SparkSession, warc_dir: str, output_dir: str) -> DataFrame:
+    """Turn a folder of WARC files into the folders `wat` and `wet`, and report on each record."""
+    derived = stage(build_derivatives(read_archives(spark, warc_dir)).drop("record", "text"))
+    for kind, column in (("wat", "metadata_record"), ("wet", "conversion_record")):
+        records = derived.select(column).toDF("record")
+        write_archives(records, join_path(output_dir, kind), f"warc.{kind}.gz")
+    return derived.drop("metadata_record", "conversion_record")

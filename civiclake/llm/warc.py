@@ -1,4 +1,4 @@
-"""WARC records (ISO 28500), and folders of WARC files as tables with one `record` per row."""
+"""The syntax of WARC records (ISO 28500) and of their digests."""
 
 import base64
 import hashlib
