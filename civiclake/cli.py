@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from civiclake.jobs import JOBS
+from civiclake.jobs import JOBS, Jobs
 from civiclake.session import build_session
 from civiclake.sources.tables import write_table
 
@@ -32,11 +32,11 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="civiclake", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -52,12 +52,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Jobs = JOBS
+) -> None:
     """Run the job named in the arguments, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civiclake").setLevel(logging.INFO)
-    job, target = JOBS[options.pop("job")], options.pop("save")
+    job, target = jobs[options.pop("job")], options.pop("save")
     result = job(spark or build_session(), **options)
     if target:
         write_table(result, target)

@@ -1,7 +1,8 @@
 """All runnable jobs by name: the public functions of (spark, data_dir) in the job modules."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,8 @@ from civiclake.plans import (
 )
 from civiclake.streaming import jobs as streams
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (
     refresh,
     provenance,
@@ -35,12 +38,18 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith(("_", "load_"))
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    """The jobs that some modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith(("_", "load_"))
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(_MODULES)
