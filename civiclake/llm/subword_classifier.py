@@ -3,7 +3,7 @@
 Words, word pairs and character n-grams are hashed into a fixed number of learned vectors. A text
 is the mean of its vectors, and a linear layer with a softmax turns that into class probabilities.
 
-Training is stochastic gradient descent in NumPy. In each round every shard of the sample descends
+Training is stochastic gradient descent in NumPy. In each cycle every shard of the sample descends
 from the same weights in its own task, and the results are averaged (McDonald, Hall and Mann,
 "Distributed training strategies for the structured perceptron", 2010).
 """
@@ -30,7 +30,7 @@ class Settings:
 
     The model has 2**`bucket_bits` vectors of `dimensions` floats, 8 MB by default, whatever the
     data. It is fitted on at most `max_labelled_rows` labelled documents, chosen by a hash of their
-    ids, in `shards` tasks that each take `steps` steps in each of the `rounds`.
+    ids, in `shards` tasks that each take `steps` steps in each of the `cycles`.
     """
 
     bucket_bits: int = 18
@@ -39,7 +39,7 @@ class Settings:
     classes: int = 2
     max_labelled_rows: int = 20_000
     shards: int = 8
-    rounds: int = 3
+    cycles: int = 3
     steps: int = 3000
     learning_rate: float = 2.0
     seed: int = 0
@@ -114,12 +114,12 @@ class SubwordClassifier:
         weights[-settings.classes :] = 0
         model = cls(settings, weights.astype(np.float32))
         sample = stage(_labelled_sample(docs, labels, settings))
-        for turn in range(settings.rounds):
-            model = model._after_round(sample, turn)
+        for turn in range(settings.cycles):
+            model = model._after_cycle(sample, turn)
         release(sample)
         return model
 
-    def _after_round(self, sample: DataFrame, turn: int) -> "SubwordClassifier":
+    def _after_cycle(self, sample: DataFrame, turn: int) -> "SubwordClassifier":
         def descend(shard: pa.Table) -> pa.Table:
             weights = self._descend(shard.sort_by("doc_id"), turn)
             return pa.table({"shard": shard["shard"][:1], "weights": [weights.tobytes()]})
@@ -133,7 +133,7 @@ class SubwordClassifier:
         return replace(self, weights=total.reshape(self.weights.shape) / len(results))
 
     def _descend(self, shard: pa.Table, turn: int) -> np.ndarray:
-        """One round of gradient steps on single texts, at a rate that falls to zero overall."""
+        """One cycle of gradient steps on single texts, at a rate that falls to zero overall."""
         settings, weights, examples = self.settings, self.weights.copy(), []
         output = weights[-settings.classes :]
         for text, label in zip(shard["text"], shard["label"].to_pylist()):
@@ -146,7 +146,7 @@ class SubwordClassifier:
         order = np.concatenate([random.permutation(len(examples)) for _ in epochs])
         for step, chosen in enumerate(order):
             buckets, shares, label = examples[chosen]
-            rate = settings.learning_rate * (1 - (turn + step / len(order)) / settings.rounds)
+            rate = settings.learning_rate * (1 - (turn + step / len(order)) / settings.cycles)
             vectors = weights.take(buckets, axis=0)
             hidden = shares @ vectors
             error = _softmax(output @ hidden)

@@ -20,10 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import ColumnOrName, first_true, record
+from civiclake.functions.expressions import ColumnOrName, bind, first_true, record
 from civiclake.llm.corpus import spare_name, spread_last, text_or_empty
 from civiclake.llm.html_text import visible_text_column
 from civiclake.llm.quality_rules import FORM_RULES
+from civiclake.operators.common.columns import present_columns
 from civiclake.operators.common.skew import look_up, salted_lookup, with_group_aggregates
 from civiclake.storage import release, stage
 
@@ -57,7 +58,7 @@ def is_bad_page(html: ColumnOrName) -> Column:
         flaws = {"spam": text.rlike(spam)} | {name: rule(text) for name, rule in FORM_RULES.items()}
         return F.when(text.isNotNull(), first_true(flaws).isNotNull())
 
-    return F.transform(F.array(visible_text_column(html)), is_bad)[0]
+    return bind(visible_text_column(html), is_bad)
 
 
 def _longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
@@ -105,8 +106,9 @@ class TemplateFilter:
         templates = self._templates(pages.select(leaf, is_bad.alias("is_bad")))
 
         parts = record(host=host, path=path).alias("parts")
-        rows = pages.select(F.struct("*").alias("row"), "url", parts, leaf)
-        judged = look_up(rows, templates, ["leaf"], ["url"])
+        identity = present_columns(pages, ["page_id", "url"])
+        rows = pages.select(F.struct("*").alias("row"), *identity, parts, leaf)
+        judged = look_up(rows, templates, ["leaf"], identity)
         host, path = F.col("parts.host"), F.col("parts.path")
         fixed = _longest_rule(host, path, rules)
         learned = F.when(F.col("purity") >= self.min_purity, "block").otherwise("allow")

@@ -9,7 +9,7 @@ from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tests.support import frame
 
-SMALL = Settings(bucket_bits=14, shards=2, rounds=2, steps=1500)
+SMALL = Settings(bucket_bits=14, shards=2, cycles=2, steps=1500)
 
 
 def labels_of(spark, rows):
