@@ -49,14 +49,14 @@ def _likeliest_types(names: DataFrame, counts: DataFrame, train_rows: int) -> Da
         return total + F.log(smoothing(word_rows) / type_rows)
 
     gain = F.sum(F.log1p(F.col("count") / smoothing(F.col("word.word_rows"))))
-    score = F.aggregate(F.first("frequencies"), F.log(type_rows), add_unseen) + gain
+    score = F.aggregate("frequencies", F.log(type_rows), add_unseen) + gain
     return (
         look_up(names.select(_NAME, _each_word()), counts, ["word"], [_NAME], "inner")
         .groupBy(_NAME)
         .agg(F.collect_list(F.struct("word_rows", "uses")).alias("known"))
         .selectExpr(_NAME, "known.word_rows AS frequencies", "explode(known) AS word")
         .select("*", F.inline("word.uses"))
-        .groupBy(_NAME, _TYPE, "type_rows")
+        .groupBy(_NAME, "frequencies", _TYPE, "type_rows")
         .agg(F.round(score, 9).alias("score"))
         .groupBy(_NAME)
         .agg(F.max_by(_TYPE, F.struct("score", "type_rows", _TYPE)).alias("predicted_type"))
