@@ -16,7 +16,6 @@ import unicodedata
 from array import array
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -44,7 +43,6 @@ _NEWER = {
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
-@cache
 def _piece_pattern(code_points: int) -> re.Pattern:
     """What splits a text with no higher code point into the pieces that no token may cross."""
     kinds = [unicodedata.category(chr(code))[0] for code in range(code_points)]
@@ -62,6 +60,10 @@ def _piece_pattern(code_points: int) -> re.Pattern:
     )
 
 
+# Character classes without the astral planes are matched several times as fast.
+_BASIC_PIECES, _ALL_PIECES = _piece_pattern(0x10000), _piece_pattern(sys.maxunicode + 1)
+
+
 def _byte_of_character() -> dict[int, int]:
     """How tokenizer files spell bytes: visible ones as themselves, the others from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -198,8 +200,6 @@ class Encoder:
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._special_reach = len(specials[0]) - 1 if specials else 0
-        # Character classes without the astral planes are matched several times as fast.
-        self._splitters = _piece_pattern(0x10000), _piece_pattern(sys.maxunicode + 1)
         self.held_text, self.held_bytes = "", b""
 
     def feed(self, chunk: str, final: bool = False) -> array:
@@ -217,7 +217,7 @@ class Encoder:
 
     def _emit(self, ids: array, text: str, ends: bool) -> str:
         """Append the stable tokens of ordinary text, and return the characters held back."""
-        pieces, held = self._splitters[bool(_ASTRAL.search(text))].findall(text), []
+        pieces, held = (_ALL_PIECES if _ASTRAL.search(text) else _BASIC_PIECES).findall(text), []
         # The splitter looks at no more than two characters past a piece.
         while pieces and not ends and sum(map(len, held)) < 2:
             held.insert(0, pieces.pop())

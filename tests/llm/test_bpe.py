@@ -1,12 +1,14 @@
 import itertools
 import os
 import random
+import subprocess
 import sys
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from civiclake.llm import bpe
@@ -55,7 +57,7 @@ def test_every_character_is_split_as_in_the_library(library):
     codes = itertools.chain(range(0xD800), range(0xE000, sys.maxunicode + 1))
     text = "".join(map(chr, codes))
     expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
-    pieces = bpe._piece_pattern(sys.maxunicode + 1).finditer(text)
+    pieces = bpe._ALL_PIECES.finditer(text)
     assert [piece.span() for piece in pieces] == expected
 
 
@@ -91,6 +93,13 @@ def test_the_lookahead_suffices_for_any_merge_list(chance):
     assert in_chunks(bpe.Encoder(small), text.decode(), 7) == small.merge(text)
 
 
+def test_an_encoder_works_where_the_package_is_not_installed(encoder, library, tmp_path):
+    script = "import pickle, sys; print(*pickle.load(sys.stdin.buffer).feed('a test', True))"
+    command = [sys.executable, "-E", "-c", script]
+    printed = subprocess.check_output(command, input=cloudpickle.dumps(encoder), cwd=tmp_path)
+    assert list(map(int, printed.split())) == library.encode("a test").ids
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
