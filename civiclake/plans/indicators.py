@@ -11,7 +11,8 @@ from civiclake.sources.lake import INDICATORS, Lake
 from civiclake.sources.tables import load_input, load_optional_input
 
 
-def _cube_indicators_if_any(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_cube_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator rows of the current cubes; none if there is no table of cubes."""
     return current_indicators(load_optional_input(spark, data_dir, "cube_documents"))
 
 
@@ -20,28 +21,23 @@ def registry_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators_by_type(load_authorities(spark, data_dir))
 
 
-def publish_indicators(lake: Lake, data_dir: str, authorities: DataFrame) -> DataFrame:
-    """Publish the indicators of these authorities and of the current cubes as one table."""
-    indicators = combine_indicators(
-        indicators_by_type(authorities),
-        _cube_indicators_if_any(lake.spark, data_dir),
-        load_input(lake.spark, data_dir, "source_catalogue"),
-    )
-    return lake.publish(INDICATORS, indicators)
-
-
 def build_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish registry and cube indicators as one table. Without cubes, the former remain."""
-    return publish_indicators(Lake(spark, output_dir), data_dir, load_authorities(spark, data_dir))
+    indicators = combine_indicators(
+        registry_indicators(spark, data_dir),
+        load_cube_indicators(spark, data_dir),
+        load_input(spark, data_dir, "source_catalogue"),
+    )
+    return Lake(spark, output_dir).publish(INDICATORS, indicators)
 
 
 def indicator_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The first rows of the indicator table in its published order."""
     shown = ["indicator_id", *INDICATORS.order, "value"]
     indicators = registry_indicators(spark, data_dir).unionByName(
-        _cube_indicators_if_any(spark, data_dir), allowMissingColumns=True
+        load_cube_indicators(spark, data_dir), allowMissingColumns=True
     )
     order = [F.asc_nulls_last(name) for name in (*INDICATORS.order, "indicator_id", "value")]
     return top_rows(indicators.select(*shown), order, count).select("position", *shown)

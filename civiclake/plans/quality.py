@@ -1,6 +1,7 @@
 """Jobs that check raw inputs and published datasets. They report and never change data."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from civiclake import presets, schemas
 from civiclake.functions.text import clean_code
 from civiclake.operators import quality
 from civiclake.operators.common.summaries import row_counts
+from civiclake.operators.indicators import combine_indicators, indicators_by_type
 from civiclake.operators.quality import (
     Exists,
     HasColumns,
@@ -19,7 +21,7 @@ from civiclake.operators.quality import (
     Rule,
     UniqueKey,
 )
-from civiclake.plans.indicators import publish_indicators
+from civiclake.plans.indicators import load_cube_indicators
 from civiclake.plans.provenance import build_source_inventory
 from civiclake.plans.registry import clean_registry
 from civiclake.plans.territories import publish_comparisons
@@ -34,7 +36,7 @@ from civiclake.sources.lake import (
     Lake,
 )
 from civiclake.sources.tables import input_path, load_input, load_optional_input
-from civiclake.storage import exists
+from civiclake.storage import checkpoint, exists, release
 
 VALID_STATUS = OneOf("status", presets.SOURCE_STATUSES, "valid_source_status")
 
@@ -99,6 +101,27 @@ def publish_quality_report(
     return lake.publish(QUALITY_REPORT, quality.run_checks(lake.spark, stored, suites))
 
 
+def _publish_checked_datasets(lake: Lake, data_dir: str) -> None:
+    """Clean the registry once, and derive indicators and comparisons from the stored table."""
+    spark = lake.spark
+    authorities, cubes, _ = run_together(
+        spark,
+        [
+            partial(clean_registry, spark, data_dir, lake.root),
+            lambda: checkpoint(load_cube_indicators(spark, data_dir)),
+            partial(build_source_inventory, spark, data_dir, lake.root),
+        ],
+    )
+    catalogue = load_input(spark, data_dir, "source_catalogue")
+    indicators = combine_indicators(indicators_by_type(authorities), cubes, catalogue)
+    writes = [
+        partial(lake.publish, replace(INDICATORS, cheap=True), indicators),
+        partial(publish_comparisons, lake, data_dir, authorities),
+    ]
+    run_together(spark, writes)
+    release(cubes)
+
+
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the inventory, authorities, indicators and comparisons stored under `output_dir`.
 
@@ -106,15 +129,8 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     what a refresh would give.
     """
     lake = Lake(spark, output_dir)
-
-    def publish_from_registry() -> None:
-        authorities = clean_registry(spark, data_dir, lake.root)
-        derived = (publish_indicators, publish_comparisons)
-        run_together(spark, [partial(publish, lake, data_dir, authorities) for publish in derived])
-
     if output_dir is None:
-        inventory = partial(build_source_inventory, spark, data_dir, lake.root)
-        run_together(spark, [publish_from_registry, inventory])
+        _publish_checked_datasets(lake, data_dir)
     return publish_quality_report(lake)
 
 
