@@ -52,6 +52,7 @@ _VISIT = {
 }
 _HEAD, _TAIL, _SURPLUS = range(3)
 _ORIGIN = ["origin_id", "origin_start"]
+_IS_ORIGIN = "doc_id = origin_id AND start = origin_start"
 _MARKS = pa.schema(dict.fromkeys(["kind", "doc_id", "start", *_ORIGIN, "edges"], pa.int64()))
 _PARCELS = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in _VISIT), *_MARKS])
 
@@ -166,7 +167,7 @@ def _compact(marks: DataFrame, k: int) -> DataFrame:
     # The paths that a document is the first to walk do not overlap, so their ends alternate.
     turn = F.row_number().over(Window.partitionBy("origin_id").orderBy("origin_start"))
     heads = marks.where(kind == _HEAD).drop("kind", "edges")
-    first_heads = heads.where("doc_id = origin_id AND start = origin_start")
+    first_heads = heads.where(_IS_ORIGIN)
     tails = marks.where(kind == _TAIL).select("origin_id", "start", turn.alias("turn"))
     paths = (
         first_heads.select(*_ORIGIN, turn.alias("turn"))
@@ -252,7 +253,8 @@ def _verified_repeats(slabs: Slabs, k: int, edge_copies: int) -> DataFrame:
     release(marks)
     place = ["doc_id", "start", "stop"]
     earliest = spans.groupBy("digest").agg(F.min(F.struct(*place)).alias("place"))
-    return spans.join(earliest.select("place.*"), place, "left_anti").drop("digest")
+    copies = spans.where(f"NOT ({_IS_ORIGIN})").drop("digest")
+    return copies.join(earliest.select("place.*"), place, "left_anti")
 
 
 def repeated_spans(docs: DataFrame, k: int = 20, edge_copies: int = EDGE_COPIES) -> DataFrame:

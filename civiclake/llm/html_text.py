@@ -29,6 +29,12 @@ _BLOCK_TAGS = re.compile(rf"(?i)</?(?:{'|'.join(_BLOCKS)})(?![\w-])")
 _TITLE = re.compile(rf"(?i)<title\b{_TAG_REST}([^<]*)")
 _LINK_TAGS = re.compile(rf"(?i)<(a|link|img|iframe)(\s{_TAG_REST})")
 _TARGET = re.compile(r"""(?i)\s(?:href|src)\s*+=\s*+(?:"([^"]*)|'([^']*)|([^\s>]+))""")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
+
+def _unescape(text: str) -> str:
+    """Resolve entities. Python would refuse to read a number of thousands of digits."""
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
 def visible_text_column(html: ColumnOrName) -> Column:
@@ -45,13 +51,13 @@ class Page:
     def title(self) -> str | None:
         """The text of the first title element."""
         found = _TITLE.search(self._markup)
-        return " ".join(unescape(found[1]).split()) if found else None
+        return " ".join(_unescape(found[1]).split()) if found else None
 
     def links(self) -> list[dict[str, str]]:
         """The `tag` and `url` of every link and embedded resource, as written."""
         targets = ((tag, _TARGET.search(rest)) for tag, rest in _LINK_TAGS.findall(self._markup))
         return [
-            {"tag": tag.lower(), "url": unescape(found[found.lastindex])}
+            {"tag": tag.lower(), "url": _unescape(found[found.lastindex])}
             for tag, found in targets
             if found
         ]
@@ -60,5 +66,5 @@ class Page:
         """The words that a reader sees, with one line for each block."""
         flat = self._markup.replace("\n", " ")
         blocks = _TAGS.sub(lambda tag: "\n" if _BLOCK_TAGS.match(tag[0]) else "", flat)
-        lines = (" ".join(line.split()) for line in unescape(blocks).split("\n"))
+        lines = (" ".join(line.split()) for line in _unescape(blocks).split("\n"))
         return "\n".join(filter(None, lines))

@@ -112,5 +112,5 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL: by rule, or else by how the pages of its template read."""
     pages = load_input(spark, data_dir, "pages")
-    judged = TemplateFilter().judge(pages, is_bad_page("html"), URL_RULES)
+    judged = TemplateFilter().decide(pages, is_bad_page("html"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")

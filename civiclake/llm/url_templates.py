@@ -86,7 +86,7 @@ class TemplateFilter:
     smoothing: float = 2.0
     min_purity: float = 0.8
 
-    def judge(self, pages: DataFrame, is_bad: Column, rules: Mapping[str, str]) -> DataFrame:
+    def decide(self, pages: DataFrame, is_bad: Column, rules: Mapping[str, str]) -> DataFrame:
         """Add to each `url` its `host`, `path`, `rule`, `verdict`, `template` and `purity`.
 
         `is_bad` is a row's label, null where there is none. `rules` map a host and the start of a

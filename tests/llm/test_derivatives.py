@@ -113,6 +113,7 @@ def test_odd_rows_stay_with_the_reason(spark):
         ('<p title="1 > 0">1 < 2 &lt;p&gt;\n  and<LI>on', "1 < 2 <p> and\non"),
         ("kept<script>never closed", "kept"),
         ("<p class=it's>text", "text"),
+        pytest.param(f"&#{'9' * 5000};&#xD800;", "\N{REPLACEMENT CHARACTER}" * 2, id="bad codes"),
     ],
 )
 def test_visible_text(html, text):

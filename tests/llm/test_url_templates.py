@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, evaluate, frame
 
 def judged(spark, rows, rules=URL_RULES):
     pages = corpora.with_clashing_columns(frame(spark, "url string, bad boolean", rows))
-    return TemplateFilter().judge(pages, F.col("bad"), rules)
+    return TemplateFilter().decide(pages, F.col("bad"), rules)
 
 
 def test_the_longest_fitting_rule_decides_even_among_odd_rows(spark):
