@@ -20,6 +20,7 @@ from civiclake.llm import arrays
 from civiclake.llm.corpus import slab_udf
 from civiclake.storage import release, stage
 
+_WEIGHT_BLOCKS = 64
 _BASE = np.uint64(0x100000001B3)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -120,17 +121,34 @@ class SubwordClassifier:
         return model
 
     def _after_cycle(self, sample: DataFrame, turn: int) -> "SubwordClassifier":
+        """Descend on every shard. Tasks also average the results, so only one model comes back."""
+
         def descend(shard: pa.Table) -> pa.Table:
-            weights = self._descend(shard.sort_by("doc_id"), turn)
-            return pa.table({"shard": shard["shard"][:1], "weights": [weights.tobytes()]})
-
-        shards = sample.withColumn("shard", F.col("shard").cast("int"))
-        by_shard = shards.repartitionById(self.settings.shards, "shard").groupBy("shard")
-        results = sorted(by_shard.applyInArrow(descend, "shard int, weights binary").collect())
-        if not results:
-            return self
-        total = sum(np.frombuffer(result.weights, np.float32) for result in results)
-        return replace(self, weights=total.reshape(self.weights.shape) / len(results))
+            blocks = np.array_split(self._descend(shard.sort_by("doc_id"), turn), _WEIGHT_BLOCKS)
+            return pa.table(
+                {
+                    "shard": pa.repeat(shard["shard"][0], len(blocks)),
+                    "block": np.arange(len(blocks)),
+                    "weights": [block.tobytes() for block in blocks],
+                }
+            )
+
+        def average(versions: pa.Table) -> pa.Table:
+            weights = arrays.from_blobs(versions.sort_by("shard")["weights"], np.float32)[0]
+            mean = weights.reshape(len(versions), -1).mean(axis=0)
+            return pa.table({"block": versions["block"][:1], "weights": [mean.tobytes()]})
+
+        averaged = (
+            sample.withColumn("shard", F.col("shard").cast("int"))
+            .repartitionById(self.settings.shards, "shard")
+            .groupBy("shard")
+            .applyInArrow(descend, "shard int, block bigint, weights binary")
+            .groupBy("block")
+            .applyInArrow(average, "block bigint, weights binary")
+            .toArrow()
+        )
+        weights = arrays.from_blobs(averaged.sort_by("block")["weights"], np.float32)[0]
+        return replace(self, weights=weights.reshape(self.weights.shape)) if len(weights) else self
 
     def _descend(self, shard: pa.Table, turn: int) -> np.ndarray:
         """One cycle of gradient steps on single texts, at a rate that falls to zero overall."""
