@@ -10,7 +10,7 @@ needs no shuffle. Otherwise the slabs send their probes to the shards, with the
 """
 
 import itertools
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,10 @@ MAX_BROADCAST_BYTES = 256 << 20
 _END = np.uint64(0x5EED0F7E87)
 _ONE = np.uint64(1)
 _FINGERPRINT = np.uint32
+# Words with three bits set, one in each third, chosen by the scrambled numbers from 0 on.
+_THREE_BITS = sum(
+    _ONE << (arrays.scramble(np.arange(third, 3 << 13, 3)) % 21 + 21 * third) for third in range(3)
+)
 
 
 class Tokens:
@@ -62,49 +66,47 @@ class Tokens:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """Shards of a Bloom filter, end to end: shard `s` starts at byte `offsets[s]` of `bits`."""
+    """Shards of a Bloom filter, end to end: shard `s` starts at `offsets[s]` of the 64-bit `words`.
 
-    bits: np.ndarray
+    An entry has three bits in each of two words. That is nearly as selective as six scattered bits
+    and takes a third of the reads (Putze, Sanders and Singler, "Cache-, hash- and space-efficient
+    Bloom filters", 2007).
+    """
+
+    words: np.ndarray
     offsets: np.ndarray
-    probes: int
 
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int, probes: int):
+    def build(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int):
         """One shard that holds these fingerprints and counts."""
         levels = np.frexp(counts)[1]
-        size = 64 + int(levels.sum()) * bits_per_entry // 8
-        marks = np.zeros(8 * size, bool)
+        words = np.zeros(8 + int(levels.sum()) * bits_per_entry // 64, np.uint64)
         for level in range(1, levels.max() + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            entries = _entries(keys, level)
-            for probe in range(probes):
-                marks[_bit(entries, probe, np.uint64(len(marks)))] = True
-        return cls(np.packbits(marks, bitorder="little"), np.array([0, size]), probes)
+            for places, bits in _probes(keys, level, np.uint64(len(words))):
+                np.bitwise_or.at(words, places, bits)
+        return cls(words, np.array([0, len(words)]))
 
     def levels(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """The level of each fingerprint in its shard; 0 if it was never inserted."""
-        starts, sizes = self.offsets[shards], (8 * np.diff(self.offsets)).astype(np.uint64)[shards]
+        starts, sizes = self.offsets[shards], np.diff(self.offsets).astype(np.uint64)[shards]
         levels, rising = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
         for level in itertools.count(1):
-            entries = _entries(keys[rising], level)
-            start, size, present = starts[rising], sizes[rising], np.ones(len(rising), np.uint8)
-            for probe in range(self.probes):
-                bit = _bit(entries, probe, size)
-                present &= self.bits[start + (bit >> 3)] >> (bit & 7).astype(np.uint8)
-            rising = rising[present == 1]
+            start, present = starts[rising], True
+            for places, bits in _probes(keys[rising], level, sizes[rising]):
+                present &= self.words.take(start + places) & bits == bits
+            rising = rising[np.flatnonzero(present)]
             if not len(rising):
                 return levels
             levels[rising] = level
 
 
-def _entries(keys: np.ndarray, level: int) -> np.ndarray:
-    return arrays.scramble(keys.astype(np.uint64) | np.uint64(level << 32))
-
-
-def _bit(entries: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
-    """The bit that a probe tests, by double hashing with the two halves of an entry."""
-    halves = entries.view(np.uint32)
-    return ((halves[0::2] + halves[1::2] * np.uint32(probe)) * size >> np.uint64(32)).view(np.int64)
+def _probes(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For both halves of each entry's hash, a word of its shard and the bits wanted there."""
+    entries = arrays.scramble(keys.astype(np.uint64) | np.uint64(level << 32))
+    for half in (entries >> 32, entries & 0xFFFFFFFF):
+        pattern = (half & (len(_THREE_BITS) - 1)).view(np.int64)
+        yield (half * sizes >> 32).view(np.int64), _THREE_BITS.take(pattern)
 
 
 def _expected_count(levels: np.ndarray) -> np.ndarray:
@@ -160,18 +162,16 @@ class BloomLanguageModel:
     shards: DataFrame
     shard_count: int
     filter_bytes: int
-    probes: int
     smoothing: Smoothing
 
     @classmethod
     def train(
         cls, docs: DataFrame, order: int = 3, bits_per_entry: int = 8, prior_weight: float = 1000.0
     ) -> "BloomLanguageModel":
-        """Count all n-grams of all texts up to `order`. At 8 bits, 2% of probes pass wrongly."""
+        """Count all n-grams of all texts up to `order`. At 8 bits, 1 probe in 40 passes wrongly."""
         if order < 1 or bits_per_entry < 2 or prior_weight <= 0:
             raise ValueError("order and prior_weight must be positive, bits_per_entry at least 2")
         shard_count = exchange.slab_count(docs, keys_per_word=max(1, order - 1))
-        probes = round(bits_per_entry * math.log(2))
 
         def count(batches):
             for slab in arrays.slabs(batches):
@@ -181,7 +181,7 @@ class BloomLanguageModel:
         def build(cells: pa.Table) -> pa.Table:
             keys, counts, _ = exchange.sum_counts(cells, _FINGERPRINT)
             single = counts[keys & 1 == 1]
-            bits = LogFrequencyFilter.build(keys, counts, bits_per_entry, probes).bits.tobytes()
+            bits = LogFrequencyFilter.build(keys, counts, bits_per_entry).words.tobytes()
             summary = {"bits": [bits], "tokens": [single.sum()], "distinct": [len(single)]}
             return pa.table({"bucket": cells["bucket"][:1], **summary})
 
@@ -194,7 +194,7 @@ class BloomLanguageModel:
         sums = (F.zeroifnull(F.sum(of)) for of in (F.octet_length("bits"), "tokens", "distinct"))
         filter_bytes, *totals = shards.agg(*sums).first()
         smoothing = Smoothing(order, prior_weight, *totals)
-        return cls(shards.select("bucket", "bits"), shard_count, filter_bytes, probes, smoothing)
+        return cls(shards.select("bucket", "bits"), shard_count, filter_bytes, smoothing)
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Add the log10 probability of each `text` as `score`."""
@@ -203,17 +203,17 @@ class BloomLanguageModel:
         return self._score_by_shuffle(docs)
 
     def _score_by_broadcast(self, docs: DataFrame) -> DataFrame:
-        smoothing, probes, shard_count = self.smoothing, self.probes, self.shard_count
+        smoothing, shard_count = self.smoothing, self.shard_count
         sizes = np.zeros(shard_count, np.int64)
         for bucket, size in self.shards.select("bucket", F.octet_length("bits")).collect():
             sizes[bucket] = size
         bits, offsets = np.empty(self.filter_bytes, np.uint8), arrays.offsets_of(sizes)
         for bucket, content in self.shards.toLocalIterator():
             bits[offsets[bucket] : offsets[bucket + 1]] = np.frombuffer(content, np.uint8)
-        shared = docs.sparkSession.sparkContext.broadcast((bits, offsets))
+        shared = docs.sparkSession.sparkContext.broadcast((bits.view(np.uint64), offsets // 8))
 
         def levels_of(keys: np.ndarray) -> np.ndarray:
-            whole = LogFrequencyFilter(*shared.value, probes)
+            whole = LogFrequencyFilter(*shared.value)
             return whole.levels(keys.astype(_FINGERPRINT), exchange.bucket_of(keys, shard_count))
 
         def compute(texts: pa.Array) -> dict:
@@ -222,7 +222,7 @@ class BloomLanguageModel:
         return extend(docs, "text", compute, "score double")
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
-        smoothing, probes = self.smoothing, self.probes
+        smoothing = self.smoothing
 
         def wanted(slab: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             keys, counts = Tokens(slab["text"]).counted(smoothing.order)
@@ -230,8 +230,8 @@ class BloomLanguageModel:
 
         def probe(questions: pa.Table, shard: pa.Table) -> pa.Table:
             keys = arrays.from_blobs(questions["keys"], _FINGERPRINT)[0]
-            bits = arrays.from_blobs(shard["bits"], np.uint8)[0]
-            alone = LogFrequencyFilter(bits, np.array([0, len(bits)]), probes)
+            words = arrays.from_blobs(shard["bits"], np.uint64)[0]
+            alone = LogFrequencyFilter(words, np.array([0, len(words)]))
             levels = alone.levels(keys, np.zeros(len(keys), np.int64))
             return exchange.pack_answers(questions, levels, _FINGERPRINT)
 

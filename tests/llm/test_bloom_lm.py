@@ -42,7 +42,7 @@ def plain_scores(training: list, texts: list, order: int, prior: float) -> list[
 def test_the_filter_never_understates_and_rarely_overstates():
     keys = np.arange(100_000, dtype=np.uint32)
     counts = np.resize([1, 1, 2, 3, 4, 7, 8, 1000], 50_000)
-    shard = LogFrequencyFilter.build(keys[:50_000], counts, bits_per_entry=8, probes=6)
+    shard = LogFrequencyFilter.build(keys[:50_000], counts, bits_per_entry=8)
     levels = shard.levels(keys, np.zeros(100_000, int))
     true_levels = np.append(np.resize([1, 1, 2, 2, 3, 3, 4, 10], 50_000), np.zeros(50_000))
     assert (levels >= true_levels).all()
