@@ -173,10 +173,8 @@ class BloomLanguageModel:
             raise ValueError("order and prior_weight must be positive, bits_per_entry at least 2")
         shard_count = exchange.slab_count(docs, keys_per_word=max(1, order - 1))
 
-        def count(batches):
-            for slab in arrays.slabs(batches):
-                counted = Tokens(slab["text"]).counted(order, first_place=1)
-                yield exchange.pack_counts(*counted, shard_count, _FINGERPRINT)
+        def count(slab: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            return Tokens(slab["text"]).counted(order, first_place=1)
 
         def build(cells: pa.Table) -> pa.Table:
             keys, counts, _ = exchange.sum_counts(cells, _FINGERPRINT)
@@ -185,12 +183,9 @@ class BloomLanguageModel:
             summary = {"bits": [bits], "tokens": [single.sum()], "distinct": [len(single)]}
             return pa.table({"bucket": cells["bucket"][:1], **summary})
 
-        shards = exchange.settle(
-            docs.select("text")
-            .mapInArrow(count, exchange.COUNTED_KEYS)
-            .groupBy("bucket")
-            .applyInArrow(build, "bucket bigint, bits binary, tokens bigint, distinct bigint")
-        )
+        by_bucket = exchange.counts_by_bucket(docs.select("text"), count, shard_count, _FINGERPRINT)
+        schema = "bucket bigint, bits binary, tokens bigint, distinct bigint"
+        shards = exchange.settle(by_bucket.applyInArrow(build, schema))
         sums = (F.zeroifnull(F.sum(of)) for of in (F.octet_length("bits"), "tokens", "distinct"))
         filter_bytes, *totals = shards.agg(*sums).first()
         smoothing = Smoothing(order, prior_weight, *totals)
@@ -259,7 +254,6 @@ def with_unigram_baseline(docs: DataFrame, held_out: str) -> DataFrame:
     `base_score`. The vocabulary stays spread over the cluster. Odd rows are treated as in
     `BloomLanguageModel`.
     """
-    slabs = Slabs(docs, held_out)
 
     def count_tokens(slab: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens = Tokens(slab["text"])
@@ -271,15 +265,11 @@ def with_unigram_baseline(docs: DataFrame, held_out: str) -> DataFrame:
         totals = exchange.sum_counts(cells, np.uint64)[1]
         return pa.table({"tokens": [totals.sum()], "distinct": [np.count_nonzero(totals)]})
 
-    train_tokens, distinct = (
-        slabs.ask(count_tokens, slabs.count, np.uint64)
-        .groupBy("bucket")
-        .applyInArrow(summarise, "tokens bigint, distinct bigint")
-        .agg(F.zeroifnull(F.sum("tokens")), F.zeroifnull(F.sum("distinct")))
-        .toDF("tokens", "distinct")
-        .transform(exchange.settle)
-        .first()
-    )
+    slabs = Slabs(docs, held_out)
+    texts = docs.select("text", held_out)
+    by_bucket = exchange.counts_by_bucket(texts, count_tokens, slabs.count, np.uint64)
+    sums = exchange.settle(by_bucket.applyInArrow(summarise, "tokens bigint, distinct bigint"))
+    train_tokens, distinct = sums.agg(*(F.zeroifnull(F.sum(of)) for of in sums.columns)).first()
 
     def compute(slab: pa.Table, answers: pa.Table) -> dict:
         tokens = Tokens(slab["text"])

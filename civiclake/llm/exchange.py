@@ -5,14 +5,14 @@ distinct ones, which also tames hot keys, and sends those of one bucket together
 The number of buckets grows with the corpus, so that each stays about as large as a slab.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import SLAB_BYTES, from_blobs, run_offsets, to_blobs
+from civiclake.llm.arrays import SLAB_BYTES, from_blobs, run_offsets, slabs, to_blobs
 from civiclake.llm.corpus import AddedFields, spare_name, spread_last, with_plain_names
 from civiclake.session import shuffle_width
 from civiclake.storage import stage
@@ -52,7 +52,7 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def pack_counts(keys: np.ndarray, counts: np.ndarray, buckets: int, key_type) -> pa.RecordBatch:
+def _pack_counts(keys: np.ndarray, counts: np.ndarray, buckets: int, key_type) -> pa.RecordBatch:
     """Sorted distinct hashes and their counts as one `COUNTED_KEYS` row per bucket.
 
     A `key_type` of 32 bits halves the shuffle; about one key in 5,000 then shares its count with
@@ -69,6 +69,18 @@ def pack_counts(keys: np.ndarray, counts: np.ndarray, buckets: int, key_type) ->
     )
 
 
+def counts_by_bucket(
+    docs: DataFrame, count_keys: KeyCounter, buckets: int, key_type
+) -> GroupedData:
+    """The `COUNTED_KEYS` of each bucket, when no answer is needed and texts can stay in place."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches):
+            yield _pack_counts(*count_keys(pa.table(slab)), buckets, key_type)
+
+    return docs.mapInArrow(pack, COUNTED_KEYS).groupBy("bucket")
+
+
 def sum_counts(cells: pa.Table, key_type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys of a bucket, their total counts, and which of them each sent key is."""
     keys, which = np.unique(from_blobs(cells["keys"], key_type)[0], return_inverse=True)
@@ -110,7 +122,7 @@ class Slabs:
         """Each slab's sorted distinct keys and counts, as `COUNTED_KEYS` rows with their `slab`."""
 
         def pack(slab: pa.Table) -> pa.Table:
-            cells = pa.table(pack_counts(*count_keys(slab), buckets, key_type))
+            cells = pa.table(_pack_counts(*count_keys(slab), buckets, key_type))
             return cells.append_column("slab", pa.repeat(slab["slab"][0], len(cells)))
 
         return self.rows.groupBy("slab").applyInArrow(pack, f"{COUNTED_KEYS}, slab bigint")
