@@ -5,8 +5,9 @@
 2. Sets that agree in size and in all shared elements are joined once, through a representative.
 3. Similar sets must share an element of their short prefixes. Sets that do so form families, which
    are partitioned by set length and cut into blocks of bounded size.
-4. A tile is a block, or a pair of blocks of compatible length with a prefix element in common.
-   Each pair of sets lies in at most one tile, and each tile is one call of the matcher.
+4. A tile is a block alone, or a block with a bounded party of lighter ones that are of compatible
+   length and have a prefix element in common with it. Each pair of sets meets in at most one tile,
+   and each tile is one call of the matcher.
 5. A tile returns a link count and a local root per set, never the pairs, and the roots are merged
    into connected components.
 
@@ -30,12 +31,15 @@ from civiclake.llm.corpus import one_row_per_id
 from civiclake.llm.exchange import Slabs, settle, unpack_answers
 from civiclake.operators.common.graphs import connected_components
 from civiclake.operators.common.skew import salted_lookup, with_group_aggregates
+from civiclake.session import shuffle_width
 from civiclake.storage import release
 
 BLOCK_SETS = 1000
 
 # A set counts against the size of its block once, and once more for this many elements.
 _ELEMENTS_PER_SET = 1000
+_MIN_BLOCK_SETS = 50
+_ALONE = -1
 
 
 class Tile:
@@ -161,7 +165,11 @@ def _prefixes(sets: DataFrame, percent: int, *kept: str) -> DataFrame:
 
 
 def _with_blocks(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Give each set its `block`: a family, a partition by length and a chunk of that."""
+    """Give each set its `block`: a family, a partition by length and a chunk of that.
+
+    Blocks sort by their load. They are made smaller than `block_sets` where that is needed to give
+    every task about two tiles, since the work in a family grows with the square of its load.
+    """
     postings = _prefixes(sets, percent, "id").drop("indexed")
     eldest = {"family": F.xxhash64("id")}
     families = (
@@ -171,18 +179,25 @@ def _with_blocks(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
     )
     # Partitions widen a little faster than partners can differ, so partners are never two apart.
     partition = F.floor(F.log("size") / math.log(100.01 / percent)).alias("partition")
-    load = (F.size("shared") + _ELEMENTS_PER_SET).alias("own_load")
-    members = sets.select("id", partition, load).join(families, "id")
-    loaded = with_group_aggregates(
-        members, ["family", "partition"], ["id"], F.sum, {"load": "own_load"}
+    own_load = (F.size("shared") + _ELEMENTS_PER_SET).alias("own_load")
+    members = settle(sets.select("id", partition, own_load).join(families, "id"))
+    loads = members.groupBy("family", "partition").agg(F.sum("own_load").alias("load"))
+    work = loads.agg(F.sum(F.pow("load", 2))).first()[0] or 0
+    even = math.sqrt(work / (4 * shuffle_width(sets))) / _ELEMENTS_PER_SET
+    capacity = min(block_sets, max(_MIN_BLOCK_SETS, round(even))) * _ELEMENTS_PER_SET
+    chunks = F.ceil(F.col("load") / capacity)
+    block = record(
+        load=F.ceil(F.col("load") / chunks),
+        family="family",
+        partition="partition",
+        chunk=F.pmod(F.xxhash64("id"), chunks),
     )
-    chunks = F.ceil(F.col("load") / (block_sets * _ELEMENTS_PER_SET))
-    block = record(family="family", partition="partition", chunk=F.pmod(F.hash("id"), chunks))
+    loaded = salted_lookup(members, loads, ["family", "partition"], ["id"], "inner")
     return sets.join(loaded.select("id", block.alias("block")), "id")
 
 
-def _tiles(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks, `low` and `high`, that may hold two sets which link."""
+def _neighbours(sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a `host` block and a `guest`, no heavier, that may hold two sets which link."""
     lists = (
         _prefixes(sets, percent, "block")
         .groupBy("element", "block")
@@ -194,7 +209,26 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
         " AND abs(a.block.partition - b.block.partition) <= 1"
     )
     pairs = lists.alias("a").join(lists.alias("b").hint("merge"), may_link)
-    return pairs.selectExpr("a.block AS low", "b.block AS high").distinct()
+    return pairs.selectExpr("b.block AS host", "a.block AS guest").distinct()
+
+
+def _seats(neighbours: DataFrame) -> DataFrame:
+    """Each `block` of each tile, which is named by its `host` and `party`.
+
+    Guests come in parties about as heavy as their host, so a large block with many small
+    neighbours is not shipped once for each of them.
+    """
+    is_guest = F.col("guest") != F.col("host")
+    guest_load = {"guest_load": F.when(is_guest, F.col("guest.load"))}
+    parties = F.ceil(F.col("guest_load") / F.col("host.load"))
+    # The chunks of one family are the heavy guests, so they take turns instead of drawing lots.
+    turn = F.hash("guest.family", "guest.partition") + F.col("guest.chunk")
+    party = F.when(is_guest, F.pmod(turn, parties)).otherwise(_ALONE)
+    return (
+        with_group_aggregates(neighbours, ["host"], ["guest"], F.sum, guest_load)
+        .select("host", party.alias("party"), F.explode(F.array("host", "guest")).alias("block"))
+        .distinct()
+    )
 
 
 def _match_tile(rows: pa.Table, match: Matcher, percent: int) -> pa.Table:
@@ -204,11 +238,11 @@ def _match_tile(rows: pa.Table, match: Matcher, percent: int) -> pa.Table:
     elements = pc.list_flatten(rows["shared"]).to_numpy()
     lengths = pc.list_value_length(rows["shared"]).to_numpy().astype(np.int64)
     tile = Tile(rows["size"].to_numpy(), elements, lengths, percent)
-    is_low = rows["is_low"].to_numpy()
-    low, high = np.flatnonzero(is_low), np.flatnonzero(~is_low)
+    is_host = rows["is_host"].to_numpy()
+    host, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
 
     links, roots = np.zeros(len(tile), np.int64), ids.copy()
-    for probes, indexed in [(low, high), (high, low)] if len(high) else [(low, low)]:
+    for probes, indexed in [(host, guests), (guests, host)] if len(guests) else [(host, host)]:
         for member, partners in match(tile, probes, indexed):
             links[member] += copies[partners].sum()
             links[partners] += copies[member]
@@ -240,11 +274,10 @@ def similarity_classes(
     placed = settle(_with_blocks(distinct, percent, block_sets))
     release(distinct)
 
-    block = F.explode(F.array_distinct(F.array("low", "high")))
     matches = settle(
-        placed.join(_tiles(placed, percent).withColumn("block", block).hint("merge"), "block")
-        .selectExpr("low", "high", "block = low AS is_low", "id", "size", "copies", "shared")
-        .groupBy("low", "high")
+        placed.join(_seats(_neighbours(placed, percent)).hint("merge"), "block")
+        .selectExpr("host", "party", "block = host AS is_host", "id", "size", "copies", "shared")
+        .groupBy("host", "party")
         .applyInArrow(
             lambda rows: _match_tile(rows, match, percent), "id bigint, links bigint, root bigint"
         )
