@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm import arrays
 from civiclake.llm.corpus import slab_udf
+from civiclake.llm.exchange import settle
 from civiclake.storage import release, stage
 
 _WEIGHT_BLOCKS = 64
@@ -138,16 +139,16 @@ class SubwordClassifier:
             mean = weights.reshape(len(versions), -1).mean(axis=0)
             return pa.table({"block": versions["block"][:1], "weights": [mean.tobytes()]})
 
-        averaged = (
+        averaged = settle(
             sample.withColumn("shard", F.col("shard").cast("int"))
             .repartitionById(self.settings.shards, "shard")
             .groupBy("shard")
             .applyInArrow(descend, "shard int, block bigint, weights binary")
             .groupBy("block")
             .applyInArrow(average, "block bigint, weights binary")
-            .toArrow()
         )
-        weights = arrays.from_blobs(averaged.sort_by("block")["weights"], np.float32)[0]
+        weights = arrays.from_blobs(averaged.toArrow().sort_by("block")["weights"], np.float32)[0]
+        release(averaged)
         return replace(self, weights=weights.reshape(self.weights.shape)) if len(weights) else self
 
     def _descend(self, shard: pa.Table, turn: int) -> np.ndarray:
