@@ -10,8 +10,9 @@ needs no shuffle. Otherwise the slabs send their probes to the shards, with the
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,15 @@ MAX_BROADCAST_BYTES = 256 << 20
 _END = np.uint64(0x5EED0F7E87)
 _ONE = np.uint64(1)
 _FINGERPRINT = np.uint32
-# Words with three bits set, one in each third, chosen by the scrambled numbers from 0 on.
-_THREE_BITS = sum(
-    _ONE << (arrays.scramble(np.arange(third, 3 << 13, 3)) % 21 + 21 * third) for third in range(3)
-)
+_NO_CEILING = 64
+# The middle of the counts that share a level: 0, 1, 2.5, 5.5 and so on.
+_EXPECTED_COUNTS = np.append(0, 1.5 * 2.0 ** np.arange(_NO_CEILING) - 0.5)
+_CACHE_BITS = 20
+_LINE_WORDS = 8
+# Patterns of three bits, one in each third of a word, chosen by the scrambled numbers from 0 on.
+_THIRDS = np.array([[0], [21], [42]], np.uint64)
+_PATTERN_BITS = _THIRDS + arrays.scramble(np.arange(3 << 13)).reshape(3, -1) % 21
+_PATTERNS = np.bitwise_or.reduce(_ONE << _PATTERN_BITS)
 
 
 class Tokens:
@@ -68,9 +74,9 @@ class Tokens:
 class LogFrequencyFilter:
     """Shards of a Bloom filter, end to end: shard `s` starts at `offsets[s]` of the 64-bit `words`.
 
-    An entry has three bits in each of two words. That is nearly as selective as six scattered bits
-    and takes a third of the reads (Putze, Sanders and Singler, "Cache-, hash- and space-efficient
-    Bloom filters", 2007).
+    An entry has three bits in each of two words of one cache line. That is nearly as selective as
+    six scattered bits, for a single read from memory (Putze, Sanders and Singler, "Cache-, hash-
+    and space-efficient Bloom filters", 2007).
     """
 
     words: np.ndarray
@@ -80,38 +86,62 @@ class LogFrequencyFilter:
     def build(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int):
         """One shard that holds these fingerprints and counts."""
         levels = np.frexp(counts)[1]
-        words = np.zeros(8 + int(levels.sum()) * bits_per_entry // 64, np.uint64)
+        size = _LINE_WORDS * (1 + int(levels.sum()) * bits_per_entry // (64 * _LINE_WORDS))
+        marks = np.zeros(64 * size, bool)
         for level in range(1, levels.max() + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for places, bits in _probes(keys, level, np.uint64(len(words))):
-                np.bitwise_or.at(words, places, bits)
-        return cls(words, np.array([0, len(words)]))
-
-    def levels(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
-        """The level of each fingerprint in its shard; 0 if it was never inserted."""
-        starts, sizes = self.offsets[shards], np.diff(self.offsets).astype(np.uint64)[shards]
-        levels, rising = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
+            for places, patterns in _probes(keys, level, size):
+                for bits in _PATTERN_BITS.view(np.int64):
+                    marks[64 * places + bits.take(patterns)] = True
+        return cls(np.packbits(marks, bitorder="little").view("<u8"), np.array([0, size]))
+
+    def levels(
+        self, keys: np.ndarray, shards: np.ndarray, ceilings: np.ndarray | int = _NO_CEILING
+    ) -> np.ndarray:
+        """The level of each fingerprint in its shard, probed no higher than its ceiling."""
+        starts, sizes = self.offsets.take(shards), np.diff(self.offsets).take(shards)
+        ceilings = np.where(sizes > 0, ceilings, 0)
+        levels, rising = np.zeros(len(keys), np.uint8), np.flatnonzero(ceilings)
         for level in itertools.count(1):
-            start, present = starts[rising], True
-            for places, bits in _probes(keys[rising], level, sizes[rising]):
-                present &= self.words.take(start + places) & bits == bits
-            rising = rising[np.flatnonzero(present)]
             if not len(rising):
                 return levels
+            start, absent = starts.take(rising), np.uint64(0)
+            for places, patterns in _probes(keys.take(rising), level, sizes.take(rising)):
+                absent |= _PATTERNS.take(patterns) & ~self.words.take(start + places)
+            rising = rising.compress(absent == 0)
             levels[rising] = level
+            rising = rising.compress(ceilings.take(rising) > level)
 
 
-def _probes(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For both halves of each entry's hash, a word of its shard and the bits wanted there."""
-    entries = arrays.scramble(keys.astype(np.uint64) | np.uint64(level << 32))
-    for half in (entries >> 32, entries & 0xFFFFFFFF):
-        pattern = (half & (len(_THREE_BITS) - 1)).view(np.int64)
-        yield (half * sizes >> 32).view(np.int64), _THREE_BITS.take(pattern)
+def _probes(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> list[tuple[np.ndarray, ...]]:
+    """The two words of its shard that hold each entry, with the number of the pattern in each."""
+    entries = arrays.scramble(keys | np.uint64(level << 32))
+    place, rest = (entries >> 32).view(np.int64) * sizes >> 32, entries.view(np.int64)
+    neighbour = place ^ ((rest >> 26 & (_LINE_WORDS - 1)) | 1)
+    last = len(_PATTERNS) - 1
+    return [(place, rest & last), (neighbour, rest >> 13 & last)]
 
 
-def _expected_count(levels: np.ndarray) -> np.ndarray:
-    """The middle of the counts that share a level: 0, 1, 2.5, 5.5 and so on."""
-    return np.where(levels > 0, (np.ldexp(1.5, levels) - 1) / 2, 0.0)
+class _CachedLevels:
+    """Lookups in a whole filter that remember frequent n-grams, as those take the most probes."""
+
+    def __init__(self, load: Callable[[], LogFrequencyFilter]):
+        self._load = load
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros(1 << _CACHE_BITS, np.uint64), np.zeros(1 << _CACHE_BITS, np.uint8)
+
+    def __call__(self, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+        whole, (known_keys, known_levels) = self._load(), self._slots
+        slots = (keys >> (64 - _CACHE_BITS)).view(np.int64)
+        levels, new = known_levels.take(slots), np.flatnonzero(known_keys.take(slots) != keys)
+        shards = exchange.bucket_of(keys[new], len(whole.offsets) - 1)
+        found = whole.levels(keys[new].astype(_FINGERPRINT), shards, ceilings[new])
+        better = new[found > np.maximum(levels[new], 1)]
+        levels[new] = found
+        known_keys[slots[better]], known_levels[slots[better]] = keys[better], levels[better]
+        return levels
 
 
 @dataclass(frozen=True)
@@ -129,23 +159,28 @@ class Smoothing:
     distinct_tokens: int
 
     def log_probabilities(self, tokens: Tokens, levels_of) -> np.ndarray:
-        """The log10 probability of each text, given the levels of sorted distinct keys."""
-        lower = probabilities = None
+        """The log10 probability of each text.
+
+        `levels_of` takes sorted distinct keys and their ceilings. No n-gram is more frequent than
+        its parts, which spares many probes and undoes most false positives.
+        """
+        levels = probabilities = None
         for order in range(1, self.order + 1):
             ends, keys = tokens.ngrams(order)
             distinct, which = np.unique(keys, return_inverse=True)
-            counts = np.zeros(len(tokens.hashes))
-            counts[ends] = _expected_count(levels_of(distinct).astype(np.int32))[which]
+            ceilings = np.full(len(distinct), _NO_CEILING, np.uint8)
+            if order > 1:
+                history = np.roll(levels, 1) * (tokens.places >= order - 1)
+                ceilings[which] = np.minimum(history, levels).take(ends)
+            levels = np.zeros(len(tokens.hashes), np.uint8)
+            levels[ends] = levels_of(distinct, ceilings).take(which)
+            counts = _EXPECTED_COUNTS.take(levels)
             if order == 1:
-                counts = np.minimum(counts, self.tokens)
-                probabilities = (counts + 1) / (self.tokens + self.distinct_tokens + 1)
+                mass = self.tokens + self.distinct_tokens + 1
+                probabilities = (np.minimum(counts, self.tokens) + 1) / mass
             else:
-                # No n-gram is more frequent than its parts, which undoes most false positives.
-                history = np.where(tokens.places >= order - 1, np.roll(lower, 1), 0)
-                counts = np.minimum(counts, np.minimum(history, lower))
-                prior = self.prior_weight
-                probabilities = (counts + prior * probabilities) / (history + prior)
-            lower = counts
+                mass = _EXPECTED_COUNTS.take(history) + self.prior_weight
+                probabilities = (counts + self.prior_weight * probabilities) / mass
         return tokens.totals(np.log10(probabilities))
 
 
@@ -206,10 +241,7 @@ class BloomLanguageModel:
         for bucket, content in self.shards.toLocalIterator():
             bits[offsets[bucket] : offsets[bucket + 1]] = np.frombuffer(content, np.uint8)
         shared = docs.sparkSession.sparkContext.broadcast((bits.view(np.uint64), offsets // 8))
-
-        def levels_of(keys: np.ndarray) -> np.ndarray:
-            whole = LogFrequencyFilter(*shared.value)
-            return whole.levels(keys.astype(_FINGERPRINT), exchange.bucket_of(keys, shard_count))
+        levels_of = _CachedLevels(lambda: LogFrequencyFilter(*shared.value))
 
         def compute(texts: pa.Array) -> dict:
             return {"score": smoothing.log_probabilities(Tokens(texts), levels_of)}
@@ -234,8 +266,8 @@ class BloomLanguageModel:
             tokens, levels = Tokens(slab["text"]), exchange.unpack_answers(answers, np.uint8)
             asked = tokens.counted(smoothing.order)[0]
 
-            def levels_of(keys: np.ndarray) -> np.ndarray:
-                return levels[asked.searchsorted(keys)]
+            def levels_of(keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+                return np.minimum(levels[asked.searchsorted(keys)], ceilings)
 
             return {"score": smoothing.log_probabilities(tokens, levels_of)}
 
