@@ -16,7 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from civiclake.llm import arrays, exchange
@@ -271,10 +271,12 @@ class BloomLanguageModel:
 
             return {"score": smoothing.log_probabilities(tokens, levels_of)}
 
+        def respond(questions: GroupedData) -> DataFrame:
+            with_shard = questions.cogroup(self.shards.groupBy("bucket"))
+            return with_shard.applyInArrow(probe, exchange.ANSWERS)
+
         slabs = Slabs(docs)
-        questions = slabs.ask(wanted, self.shard_count, _FINGERPRINT).groupBy("bucket")
-        with_shard = questions.cogroup(self.shards.groupBy("bucket"))
-        answers = with_shard.applyInArrow(probe, exchange.ANSWERS)
+        answers = slabs.ask(wanted, self.shard_count, _FINGERPRINT, respond)
         return slabs.extend(answers, compute, "score double")
 
 

@@ -19,7 +19,7 @@ The graph holds hashes. Nodes that collide only cut a path in two. Edges are tol
 within a bucket of about a million, and step 3 keeps even such a collision from removing a word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import numpy as np
@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from civiclake.llm import arrays
 from civiclake.llm.arrays import Words
 from civiclake.llm.corpus import one_row_per_id
-from civiclake.llm.exchange import Slabs, bucket_of, settle
+from civiclake.llm.exchange import Slabs, bucket_of, by_relay, relay_reach, settle
 from civiclake.operators.common.skew import salted_lookup
 from civiclake.storage import release
 
@@ -54,7 +54,9 @@ _HEAD, _TAIL, _SURPLUS = range(3)
 _ORIGIN = ["origin_id", "origin_start"]
 _IS_ORIGIN = "doc_id = origin_id AND start = origin_start"
 _MARKS = pa.schema(dict.fromkeys(["kind", "doc_id", "start", *_ORIGIN, "edges"], pa.int64()))
-_PARCELS = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in _VISIT), *_MARKS])
+_PARCELS = pa.schema(
+    [("bucket", pa.int64()), *((name, pa.binary()) for name in (*_VISIT, "onward")), *_MARKS]
+)
 
 
 def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
@@ -77,7 +79,38 @@ def _surplus(edges: np.ndarray, copies: int) -> tuple[np.ndarray, np.ndarray]:
     return order[late], order[late - 1]
 
 
-def _walks(slab: pa.RecordBatch, k: int, buckets: int, copies: int) -> Iterator[pa.RecordBatch]:
+def _parcels(
+    fields: Sequence[np.ndarray], visits: np.ndarray, bucket: np.ndarray, reach: int
+) -> pa.RecordBatch:
+    """The `_VISIT` fields of some visits, as one row for every `reach` buckets.
+
+    For a relay, `onward` tells how far each visit's bucket lies beyond that of its row.
+    """
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    visits, bucket = visits[order], bucket[order]
+    cells = arrays.run_offsets(bucket // reach)
+    packed = {
+        name: arrays.to_blobs(values.astype(dtype)[visits], cells)
+        for (name, dtype), values in zip(_VISIT.items(), fields)
+    }
+    if reach > 1:
+        packed["onward"] = arrays.to_blobs((bucket % reach).astype(np.uint16), cells)
+    return _batch(_PARCELS, bucket=bucket[cells[:-1]] // reach * reach, **packed)
+
+
+def _forward(parcels: pa.Table) -> pa.Table:
+    """Pack the visits that reach a relay by bucket. Runs of surplus edges pass as they are."""
+    fields = [arrays.from_blobs(parcels[name], dtype)[0] for name, dtype in _VISIT.items()]
+    onward, cells = arrays.from_blobs(parcels["onward"], np.uint16)
+    bucket = np.repeat(parcels["bucket"].to_numpy(), np.diff(cells)) + onward
+    surplus = parcels.select(_PARCELS.names).filter(pc.field("kind") == _SURPLUS).to_batches()
+    visits = _parcels(fields, np.arange(len(bucket)), bucket, 1)
+    return pa.Table.from_batches([*surplus, visits], _PARCELS)
+
+
+def _walks(
+    slab: pa.RecordBatch, k: int, buckets: int, reach: int, copies: int
+) -> Iterator[pa.RecordBatch]:
     """A slab's runs of surplus edges, and then its visits to nodes, packed by bucket."""
     slab = slab.sort_by("doc_id")
     words = Words.of(slab["text"])
@@ -107,16 +140,8 @@ def _walks(slab: pa.RecordBatch, k: int, buckets: int, copies: int) -> Iterator[
     leaving[late] = _NO_EDGE
     arriving = np.roll(leaving, 1)
     visits = np.flatnonzero((leaving != _NO_EDGE) | (arriving != _NO_EDGE))
-    bucket = bucket_of(nodes[visits], buckets)
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    visits, bucket = visits[order], bucket[order]
-    cells = arrays.run_offsets(bucket)
     fields = nodes, arriving, leaving, docs >> 8, docs, positions >> 16, positions
-    packed = {
-        name: arrays.to_blobs(values.astype(dtype)[visits], cells)
-        for (name, dtype), values in zip(_VISIT.items(), fields)
-    }
-    yield _batch(_PARCELS, bucket=bucket[cells[:-1]], **packed)
+    yield _parcels(fields, visits, bucket_of(nodes[visits], buckets), reach)
 
 
 def _path_ends(parcels: pa.Table) -> pa.Table:
@@ -236,17 +261,16 @@ def _verified_repeats(slabs: Slabs, k: int, edge_copies: int) -> DataFrame:
     if k < 2 or edge_copies < 1:
         raise ValueError("k must be at least 2 and edge_copies at least 1")
     texts = slabs.docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    buckets = slabs.count
+    buckets, reach = slabs.count, relay_reach(slabs.count)
 
     def walks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.slabs(batches):
-            yield from _walks(slab, k, buckets, edge_copies)
+            yield from _walks(slab, k, buckets, reach, edge_copies)
 
-    marks = settle(
-        texts.mapInArrow(walks, from_arrow_schema(_PARCELS))
-        .groupBy("bucket")
-        .applyInArrow(_path_ends, from_arrow_schema(_MARKS))
-    )
+    parcels = texts.mapInArrow(walks, from_arrow_schema(_PARCELS))
+    if reach > 1:
+        parcels = by_relay(parcels, reach).applyInArrow(_forward, parcels.schema)
+    marks = settle(parcels.groupBy("bucket").applyInArrow(_path_ends, from_arrow_schema(_MARKS)))
     claimed = _compact(marks, k)
     with_digest = claimed.withColumn("digest", F.lit(None).cast("binary")).schema
     spans = settle(slabs.meet(_addressed(claimed, slabs), _read_back, with_digest))

@@ -3,8 +3,14 @@
 A row per key would cost many times the text itself. So a slab first reduces its keys to the
 distinct ones, which also tames hot keys, and sends those of one bucket together as a binary cell.
 The number of buckets grows with the corpus, so that each stays about as large as a slab.
+
+With very many buckets, a slab would have but a key or two for each. It then fills one cell for a
+whole stretch of buckets and sends it to a relay, which adds up the cells of many slabs and cuts
+them by bucket. Answers go back the same way. Slabs and relays each write to about the square root
+of the number of buckets, so cells stay full, and a hot key reaches its bucket only that often.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -18,8 +24,12 @@ from civiclake.session import shuffle_width
 from civiclake.storage import stage
 
 COUNTED_KEYS = "bucket bigint, keys binary, counts binary"
+QUESTIONS = f"{COUNTED_KEYS}, slab bigint"
 ANSWERS = "slab bigint, bucket bigint, answers binary"
 
+# Up to this many buckets, a slab of prose has ten keys or more for each and needs no relay.
+DIRECT_BUCKETS = 1 << 16
+
 _ROW_BYTES = 32
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -52,39 +62,88 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _pack_counts(keys: np.ndarray, counts: np.ndarray, buckets: int, key_type) -> pa.RecordBatch:
-    """Sorted distinct hashes and their counts as one `COUNTED_KEYS` row per bucket.
+def relay_reach(buckets: int) -> int:
+    """How many consecutive buckets a relay serves; 1 if cells go straight to their bucket."""
+    return 1 if buckets <= DIRECT_BUCKETS else math.isqrt(buckets)
+
+
+def by_relay(cells: DataFrame, reach: int) -> GroupedData:
+    """Group cells by `relay`: each stretch of buckets has `reach` of them, which share the senders.
+
+    Cells without a `slab` go by their task, so a task that is run again uses the same relays.
+    """
+    sender = F.col("slab") if "slab" in cells.columns else F.spark_partition_id()
+    relay = F.col("bucket") - F.col("bucket") % reach + sender % reach
+    return cells.withColumn("relay", relay).repartition("relay").groupBy("relay")
+
+
+def _pack_counts(
+    keys: np.ndarray, counts: np.ndarray, buckets: int, key_type, reach: int, count_type=np.uint32
+) -> pa.RecordBatch:
+    """Sorted distinct hashes and their counts as one `COUNTED_KEYS` row per `reach` buckets.
 
     A `key_type` of 32 bits halves the shuffle; about one key in 5,000 then shares its count with
-    another of its bucket.
+    another of its bucket. A relay gets whole keys, as it has yet to find their buckets.
     """
-    bucket = bucket_of(keys, buckets)
-    cells = run_offsets(bucket)
+    stretch = bucket_of(keys, buckets) // reach
+    cells = run_offsets(stretch)
     return pa.record_batch(
         {
-            "bucket": bucket[cells[:-1]],
-            "keys": to_blobs(keys.astype(key_type), cells),
-            "counts": to_blobs(counts.astype(np.uint32), cells),
+            "bucket": stretch[cells[:-1]] * reach,
+            "keys": to_blobs(keys.astype(key_type if reach == 1 else np.uint64), cells),
+            "counts": to_blobs(counts.astype(count_type), cells),
         }
     )
 
 
+def _as_questions(cells: pa.RecordBatch, sender: pa.Scalar) -> pa.Table:
+    return pa.table(cells).append_column("slab", pa.repeat(sender, len(cells)))
+
+
+def _numbers(cells: pa.ChunkedArray, count: int) -> np.ndarray:
+    """The `count` numbers in some cells, in whichever width they were sent."""
+    content = from_blobs(cells, np.uint8)[0]
+    return content.view(f"u{len(content) // count}")
+
+
+def _forward(relays: GroupedData, buckets: int, key_type) -> GroupedData:
+    """Each bucket's `QUESTIONS` from the relays, which ask in the place of their slabs."""
+
+    def merge(cells: pa.Table) -> pa.Table:
+        keys, totals, _ = sum_counts(cells, np.uint64)
+        merged = _pack_counts(keys, totals, buckets, key_type, 1, np.uint64)
+        return _as_questions(merged, cells["relay"][0])
+
+    return relays.applyInArrow(merge, QUESTIONS).groupBy("bucket")
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    """Deal the answers that a relay received to the slabs for which it asked."""
+    keys, _, which = sum_counts(questions, np.uint64)
+    received = _numbers(answers.sort_by("bucket")["answers"], len(keys))
+    return pack_answers(questions, received[which], np.uint64)
+
+
 def counts_by_bucket(
     docs: DataFrame, count_keys: KeyCounter, buckets: int, key_type
 ) -> GroupedData:
     """The `COUNTED_KEYS` of each bucket, when no answer is needed and texts can stay in place."""
+    reach = relay_reach(buckets)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
-            yield _pack_counts(*count_keys(pa.table(slab)), buckets, key_type)
+            yield _pack_counts(*count_keys(pa.table(slab)), buckets, key_type, reach)
 
-    return docs.mapInArrow(pack, COUNTED_KEYS).groupBy("bucket")
+    cells = docs.mapInArrow(pack, COUNTED_KEYS)
+    if reach == 1:
+        return cells.groupBy("bucket")
+    return _forward(by_relay(cells, reach), buckets, key_type)
 
 
 def sum_counts(cells: pa.Table, key_type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys of a bucket, their total counts, and which of them each sent key is."""
     keys, which = np.unique(from_blobs(cells["keys"], key_type)[0], return_inverse=True)
-    totals = np.bincount(which, from_blobs(cells["counts"], np.uint32)[0])
+    totals = np.bincount(which, _numbers(cells["counts"], len(which)))
     return keys, totals.astype(np.int64), which
 
 
@@ -118,14 +177,29 @@ class Slabs:
         """The slab that holds an id."""
         return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(self.count))
 
-    def ask(self, count_keys: KeyCounter, buckets: int, key_type) -> DataFrame:
-        """Each slab's sorted distinct keys and counts, as `COUNTED_KEYS` rows with their `slab`."""
+    def ask(
+        self,
+        count_keys: KeyCounter,
+        buckets: int,
+        key_type,
+        respond: Callable[[GroupedData], DataFrame],
+    ) -> DataFrame:
+        """Send each slab's sorted distinct keys and counts to their buckets, and fetch `ANSWERS`.
+
+        `respond` makes those from the `QUESTIONS`, which it gets grouped by bucket.
+        """
+        reach = relay_reach(buckets)
 
         def pack(slab: pa.Table) -> pa.Table:
-            cells = pa.table(_pack_counts(*count_keys(slab), buckets, key_type))
-            return cells.append_column("slab", pa.repeat(slab["slab"][0], len(cells)))
+            cells = _pack_counts(*count_keys(slab), buckets, key_type, reach)
+            return _as_questions(cells, slab["slab"][0])
 
-        return self.rows.groupBy("slab").applyInArrow(pack, f"{COUNTED_KEYS}, slab bigint")
+        questions = self.rows.groupBy("slab").applyInArrow(pack, QUESTIONS)
+        if reach == 1:
+            return respond(questions.groupBy("bucket"))
+        relays = by_relay(questions, reach)
+        answers = respond(_forward(relays, buckets, key_type))
+        return relays.cogroup(answers.groupBy("slab")).applyInArrow(_hand_back, ANSWERS)
 
     def corpus_counts(self, count_keys: KeyCounter, key_type) -> DataFrame:
         """`ANSWERS` that tell each slab the total count of its keys, as 64-bit integers."""
@@ -134,8 +208,9 @@ class Slabs:
             _, totals, which = sum_counts(questions, key_type)
             return pack_answers(questions, totals[which], key_type)
 
-        questions = self.ask(count_keys, self.count, key_type)
-        return questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
+        return self.ask(
+            count_keys, self.count, key_type, lambda asked: asked.applyInArrow(answer, ANSWERS)
+        )
 
     def meet(
         self, others: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema
