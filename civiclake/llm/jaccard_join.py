@@ -109,13 +109,18 @@ def skipping_join(
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 75, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    block_sets: int = BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles are at least `percent` alike.
 
     Gives `doc_id`, `n_shingles`, the smallest id that links lead to as `component_id`, and the
     number of linked documents as `n_links`. A to Z are lower-cased, and shingles are compared by
-    64-bit hashes. `block_sets` bounds the size of a task and never changes the result.
+    64-bit hashes. `block_sets` bounds the size of a task and never changes the result. Without
+    `count_links`, `n_links` is left out, and a large group of near copies costs far less.
 
     A similarity of exactly `percent` links. A null or blank text has no shingles and no links, and
     a text of any length is used whole. Rows that share a `doc_id` become one, with the greatest
@@ -123,7 +128,7 @@ def jaccard_components(
     and other columns are ignored.
     """
     make_sets = partial(shingle_sets, width=width)
-    classes = similarity_classes(docs, make_sets, skipping_join, percent, block_sets)
+    classes = similarity_classes(docs, make_sets, skipping_join, percent, block_sets, count_links)
     return classes.withColumnRenamed("size", "n_shingles")
 
 
@@ -132,7 +137,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
     Rows without id stay, and rows that share an id become one.
     """
-    later = jaccard_components(docs, width, percent).where("doc_id != component_id")
-    later = later.select(F.col("doc_id").alias("later_id"))
+    groups = jaccard_components(docs, width, percent, count_links=False)
+    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias("later_id"))
     docs = one_row_per_id(docs)
     return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")

@@ -13,6 +13,10 @@
 
 Counting the links inside a group of n different near copies takes work in proportion to n squared.
 The tiles spread that work over the cluster in pieces of bounded size. Exact copies cost nothing.
+
+Where only the components are wanted, that square is avoided. Each block of a crowded family first
+meets one other, and the large components that this finds become cores. Two sets of one core need
+never meet, as a link between them would change nothing. All other pairs meet as before.
 """
 
 import math
@@ -22,7 +26,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import record
@@ -39,6 +43,8 @@ BLOCK_SETS = 1000
 # A set counts against the size of its block once, and once more for this many elements.
 _ELEMENTS_PER_SET = 1000
 _MIN_BLOCK_SETS = 50
+# In a family of up to this many blocks, looking for cores costs as many tiles as it can save.
+_CROWD_BLOCKS = 3
 _ALONE = -1
 
 
@@ -164,19 +170,23 @@ def _prefixes(sets: DataFrame, percent: int, *kept: str) -> DataFrame:
     )
 
 
-def _with_blocks(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Give each set its `block`: a family, a partition by length and a chunk of that.
-
-    Blocks sort by their load. They are made smaller than `block_sets` where that is needed to give
-    every task about two tiles, since the work in a family grows with the square of its load.
-    """
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's `family`: the least hash among the sets that share a prefix element with it."""
     postings = _prefixes(sets, percent, "id").drop("indexed")
     eldest = {"family": F.xxhash64("id")}
-    families = (
+    return (
         with_group_aggregates(postings, ["element"], ["id"], F.min, eldest)
         .groupBy("id")
         .agg(F.min("family").alias("family"))
     )
+
+
+def _with_blocks(sets: DataFrame, families: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Give each set its `block`: a family, a partition by length and a chunk of that.
+
+    Blocks sort by their load. They are made smaller than `block_sets` where that is needed to give
+    every task about two tiles, since the work in a family grows with the square of its load.
+    """
     # Partitions widen a little faster than partners can differ, so partners are never two apart.
     partition = F.floor(F.log("size") / math.log(100.01 / percent)).alias("partition")
     own_load = (F.size("shared") + _ELEMENTS_PER_SET).alias("own_load")
@@ -196,22 +206,50 @@ def _with_blocks(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
     return sets.join(loaded.select("id", block.alias("block")), "id")
 
 
-def _neighbours(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a `host` block and a `guest`, no heavier, that may hold two sets which link."""
-    lists = (
-        _prefixes(sets, percent, "block")
-        .groupBy("element", "block")
+def _block_lists(sets: DataFrame, percent: int, *kept: str) -> DataFrame:
+    """One row per prefix `element` and `block`, with the number of `sets` that have it there."""
+    return (
+        _prefixes(sets, percent, "block", *kept)
+        .groupBy("element", "block", *kept)
         .agg(F.count("*").alias("sets"), F.bool_or("indexed").alias("indexed"))
     )
+
+
+def _neighbours(lists: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs of a `host` block and a `guest`, no heavier, that may hold two sets which link."""
     may_link = F.expr(
         "a.element = b.element AND (a.indexed OR b.indexed)"
         " AND (a.block < b.block OR a.block = b.block AND a.sets + b.sets > 2)"
         " AND abs(a.block.partition - b.block.partition) <= 1"
     )
-    pairs = lists.alias("a").join(lists.alias("b").hint("merge"), may_link)
+    pairs = lists.alias("a").join(others.alias("b").hint("merge"), may_link)
     return pairs.selectExpr("b.block AS host", "a.block AS guest").distinct()
 
 
+def _neighbours_across_cores(lists: DataFrame) -> DataFrame:
+    """The `_neighbours` that are not of one `core`.
+
+    The core is part of the join key, so the pairs within one are never formed.
+    """
+    rivals = lists.select("element", F.col("core").alias("rival")).distinct()
+    seeking = lists.join(rivals, "element").where("core IS NULL OR NOT core <=> rival")
+    return _neighbours(
+        seeking.withColumn("element", record(element="element", core="rival")),
+        lists.withColumn("element", record(element="element", core="core")),
+    )
+
+
+def _chain(lists: DataFrame) -> DataFrame:
+    """One `guest` for each `host`: the block before it among those with its commonest element."""
+    by_length = Window.partitionBy("element").orderBy("block.partition", "block")
+    return (
+        lists.withColumn("guest", F.lag("block").over(by_length))
+        .where("guest IS NOT NULL")
+        .groupBy(F.col("block").alias("host"))
+        .agg(F.max(F.struct("sets", "guest")).guest.alias("guest"))
+    )
+
+
 def _seats(neighbours: DataFrame) -> DataFrame:
     """Each `block` of each tile, which is named by its `host` and `party`.
 
@@ -252,13 +290,67 @@ def _match_tile(rows: pa.Table, match: Matcher, percent: int) -> pa.Table:
     return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
+def _matches(placed: DataFrame, neighbours: DataFrame, match: Matcher, percent: int) -> DataFrame:
+    """The `links` and the local `root` of each set in each tile of these neighbours, stored."""
+    return settle(
+        placed.join(_seats(neighbours).hint("merge"), "block")
+        .selectExpr("host", "party", "block = host AS is_host", "id", "size", "copies", "shared")
+        .groupBy("host", "party")
+        .applyInArrow(
+            lambda rows: _match_tile(rows, match, percent), "id bigint, links bigint, root bigint"
+        )
+    )
+
+
+def _all_matches(placed: DataFrame, match: Matcher, percent: int) -> DataFrame:
+    lists = _block_lists(placed, percent)
+    return _matches(placed, _neighbours(lists, lists), match, percent)
+
+
+def _components(matches: DataFrame) -> DataFrame:
+    found = connected_components(matches.selectExpr("id AS source", "root AS target"))
+    return found.withColumnRenamed("node", "id")
+
+
+def _in_groups_above(sets: DataFrame, key: str, size: int) -> DataFrame:
+    large = sets.groupBy(key).count().where(F.col("count") > size).drop("count")
+    return salted_lookup(sets, large, [key], ["id"], "inner")
+
+
+def _spanning_matches(
+    placed: DataFrame, match: Matcher, percent: int, block_sets: int
+) -> DataFrame:
+    """Matches that give the same components as `_all_matches`, but count only some of the links."""
+    sets = placed.withColumn("family", F.col("block.family"))
+    crowded = _in_groups_above(sets, "family", _CROWD_BLOCKS * block_sets)
+    if crowded.isEmpty():
+        return _all_matches(placed, match, percent)
+    chained = _matches(crowded, _chain(_block_lists(crowded, percent)), match, percent)
+    cores = _in_groups_above(_components(chained), "component", block_sets)
+    cores = settle(cores.selectExpr("id", "component AS core"))
+
+    sets = sets.drop("block").join(cores, "id", "left")
+    families = sets.select("id", F.coalesce("core", "family").alias("family"))
+    regrouped = settle(_with_blocks(sets, families, percent, block_sets))
+    neighbours = _neighbours_across_cores(_block_lists(regrouped, percent, "core"))
+    matches = _matches(regrouped, neighbours, match, percent)
+    release(chained, regrouped)
+    return matches.unionByName(cores.selectExpr("id", "1L AS links", "core AS root"))
+
+
 def similarity_classes(
-    docs: DataFrame, make_sets: SetMaker, match: Matcher, percent: int, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    make_sets: SetMaker,
+    match: Matcher,
+    percent: int,
+    block_sets: int = BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets have a Jaccard similarity of `percent` or more.
 
-    Gives `doc_id`, the set's `size`, the smallest id that links lead to as `component_id`, and the
-    number of linked documents as `n_links`. An empty set and a row without id link with nothing.
+    Gives `doc_id`, the set's `size`, the smallest id that links lead to as `component_id`, and with
+    `count_links` the number of linked documents as `n_links`. An empty set and a row without id
+    link with nothing.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
@@ -271,18 +363,13 @@ def similarity_classes(
         .agg(F.min("doc_id"), F.count("*"), F.first("shared"))
         .toDF("profile", "size", "id", "copies", "shared")
     )
-    placed = settle(_with_blocks(distinct, percent, block_sets))
+    placed = settle(_with_blocks(distinct, _families(distinct, percent), percent, block_sets))
     release(distinct)
 
-    matches = settle(
-        placed.join(_seats(_neighbours(placed, percent)).hint("merge"), "block")
-        .selectExpr("host", "party", "block = host AS is_host", "id", "size", "copies", "shared")
-        .groupBy("host", "party")
-        .applyInArrow(
-            lambda rows: _match_tile(rows, match, percent), "id bigint, links bigint, root bigint"
-        )
-    )
-    components = connected_components(matches.selectExpr("id AS source", "root AS target"))
+    if count_links:
+        matches = _all_matches(placed, match, percent)
+    else:
+        matches = _spanning_matches(placed, match, percent, block_sets)
 
     # Documents of one profile overlap in exactly its shared elements.
     overlap = F.size("shared").cast("bigint")
@@ -291,7 +378,7 @@ def similarity_classes(
     classes = (
         placed.select("profile", "id", F.when(copies_link, F.col("copies") - 1).alias("own_links"))
         .join(matches.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .join(_components(matches), "id", "left")
         .select("profile", F.coalesce("component", "id").alias("root"), links.alias("links"))
         .where("links > 0")
     )
@@ -303,6 +390,6 @@ def similarity_classes(
             "doc_id",
             "size",
             F.coalesce("root", "doc_id").alias("component_id"),
-            F.zeroifnull("links").alias("n_links"),
+            *([F.zeroifnull("links").alias("n_links")] if count_links else []),
         )
     )

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from civiclake.llm import set_join
 from civiclake.llm.jaccard_join import (
     BlockIndex,
     drop_near_duplicates,
@@ -74,6 +75,27 @@ def test_components_and_link_counts_are_those_of_all_pairs(spark, width, percent
     assert_same_rows(result, corpora.classes_by_all_pairs(sets, percent))
 
 
+@pytest.mark.parametrize("width, percent, block_sets", [(5, 75, 4), (2, 80, 2)])
+def test_components_stay_exact_when_links_are_not_counted(spark, width, percent, block_sets):
+    rows = list(enumerate(corpora.families(width, 300), -50))
+    sets = {doc_id: shingles(text, width) for doc_id, text in rows}
+    docs = documents(spark, rows)
+    result = jaccard_components(docs, width, percent, block_sets, count_links=False)
+    assert_same_rows(result, [row[:3] for row in corpora.classes_by_all_pairs(sets, percent)])
+
+
+def test_a_crowd_of_near_copies_needs_only_a_few_tiles_per_block(spark, monkeypatch):
+    base, copies, block_sets = prose(1, 400).split(), 390, 10
+    rows = [(gap, " ".join(base[:gap] + base[gap + 1 :])) for gap in range(copies)]
+    rows.append((copies, " ".join(base[:280])))
+    tiles, seats = [], set_join._seats
+    monkeypatch.setattr(set_join, "_seats", lambda met: tiles.append(met.count()) or seats(met))
+    result = jaccard_components(documents(spark, rows), block_sets=block_sets, count_links=False)
+    expected = [*((gap, 0) for gap in range(copies)), (copies, copies)]
+    assert_same_rows(result.drop("n_shingles"), expected)
+    assert sum(tiles) < 3 * copies / block_sets
+
+
 def test_odd_rows(spark):
     base, long = prose(1, 8).split(), prose(2, 200_000)
     frame = prose(3, 7)
