@@ -86,16 +86,25 @@ class SpotSigs:
         return slab_udf(compute, "array<bigint>")(text)
 
     def near_duplicates(
-        self, docs: DataFrame, percent: int = 75, block_sets: int = BLOCK_SETS
+        self,
+        docs: DataFrame,
+        percent: int = 75,
+        block_sets: int = BLOCK_SETS,
+        count_links: bool = True,
     ) -> DataFrame:
         """Find all documents whose signature sets are at least `percent` alike; ties link.
 
         Gives `doc_id`, `n_signatures`, the smallest id that links lead to as `class_id`, and
-        `n_links`. A text without signatures and a row without id link with nothing. Rows that
-        share a `doc_id` become one, with the greatest text. An empty table gives an empty table,
-        and other columns are ignored.
+        `n_links`. Without `count_links` that is left out, and the work in a large group of near
+        copies follows its size instead of its square.
+
+        A text without signatures and a row without id link with nothing. Rows that share a
+        `doc_id` become one, with the greatest text. An empty table gives an empty table, and other
+        columns are ignored.
         """
-        classes = similarity_classes(docs, self.sets, pruned_matches, percent, block_sets)
+        classes = similarity_classes(
+            docs, self.sets, pruned_matches, percent, block_sets, count_links
+        )
         return classes.withColumnsRenamed({"size": "n_signatures", "component_id": "class_id"})
 
 

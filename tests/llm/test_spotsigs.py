@@ -66,6 +66,15 @@ def test_near_duplicates_are_those_of_all_pairs_even_among_odd_rows(spark):
     assert_same_rows(SpotSigs().near_duplicates(docs, block_sets=10), expected)
 
 
+def test_classes_stay_exact_when_links_are_not_counted(spark):
+    base = prose(1, 400).split()
+    crowd = [" ".join(base[:gap] + base[gap + 1 :]) for gap in range(0, 400, 4)]
+    rows = list(enumerate([*corpora.families(3, 150), *crowd, None, ""]))
+    sets = {doc_id: plain_signatures(text) for doc_id, text in rows}
+    result = SpotSigs().near_duplicates(documents(spark, rows), block_sets=4, count_links=False)
+    assert_same_rows(result, [row[:3] for row in corpora.classes_by_all_pairs(sets, 75)])
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert SpotSigs().near_duplicates(docs).isEmpty()
