@@ -11,6 +11,7 @@ from civiclake.llm.bloom_lm import BloomLanguageModel, with_unigram_baseline
 from civiclake.llm.cascade import Cascade
 from civiclake.llm.corpus import words_of
 from civiclake.llm.debruijn import remove_repeated_spans
+from civiclake.llm.decontamination import BenchmarkIndex
 from civiclake.llm.exchange import settle
 from civiclake.llm.fair_mixing import Mix, repeating_weights
 from civiclake.llm.jaccard_join import jaccard_components
@@ -114,3 +115,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load_input(spark, data_dir, "pages")
     judged = TemplateFilter().decide(pages, is_bad_page("html"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in a benchmark passage, and of which items."""
+    index = BenchmarkIndex.build(load_input(spark, data_dir, "benchmark"))
+    return index.mark(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

@@ -65,3 +65,27 @@ NEAR_DUPLICATE_GROUPS = f"""
         min(other) AS component_id,
         (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
     FROM reached r GROUP BY doc_id"""
+
+_PLAIN_WORDS = (
+    rf"regexp_extract_all(coalesce({_LOWER_TEXT}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w"
+)
+
+BENCHMARK_OVERLAP = f"""
+    WITH words AS (SELECT doc_id, {_PLAIN_WORDS} FROM documents),
+    items AS (SELECT item_id, {_PLAIN_WORDS}, least(len(w), 10) AS width FROM benchmark),
+    item_windows AS (
+        SELECT item_id, array_to_string(w[start:start + width - 1], ' ') AS content
+        FROM (SELECT *, unnest(range(1, len(w) - width + 2)) AS start FROM items WHERE width > 0)),
+    windows AS (
+        SELECT doc_id, start, width, array_to_string(w[start:start + width - 1], ' ') AS content
+        FROM (SELECT *, unnest(range(1, len(w) - width + 2)) AS start
+            FROM words, (SELECT DISTINCT width FROM items WHERE width > 0))),
+    hits AS (
+        SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+            string_agg(DISTINCT item, ',' ORDER BY item) AS listed
+        FROM (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS place
+            FROM windows JOIN item_windows USING (content))
+        GROUP BY doc_id)
+    SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+        sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+    FROM words LEFT JOIN hits USING (doc_id)"""

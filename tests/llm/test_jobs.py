@@ -63,3 +63,9 @@ def test_every_page_gets_one_verdict(spark, sample_dir):
     verdicts = jobs.url_verdicts(spark, sample_dir).cache()
     assert tuples(verdicts, "page_id") == tuples(load_input(spark, sample_dir, "pages"), "page_id")
     assert dict(tuples(verdicts.dropna(), "rule", "verdict")) == jobs.URL_RULES
+
+
+def test_benchmark_overlap_matches_sql(spark, sample_dir):
+    overlap = jobs.benchmark_overlap(spark, sample_dir)
+    assert_matches_sql(overlap, sample_dir, jobs_sql.BENCHMARK_OVERLAP)
+    assert not overlap.where("contaminated").isEmpty()
