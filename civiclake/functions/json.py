@@ -5,17 +5,20 @@ exactly one value, it is put in an array in front of a seal, and the seal must c
 second and last element. The seal is a hash of the text, so the text cannot supply it itself.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import ColumnOrName, as_column, reusable
+from civiclake.functions.expressions import ColumnOrName, as_column, bind, reusable
+from civiclake.schemas import text_schema
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
 
 
-def read_json(text: ColumnOrName, schema: str) -> Column:
+def read_json(text: ColumnOrName, schema: str, **options: str) -> Column:
     """`from_json` without single-quoted strings and without a limit on string length."""
-    return F.from_json(text, schema, _PARSER_OPTIONS)
+    return F.from_json(text, schema, _PARSER_OPTIONS | options)
 
 
 def quote_numbers(text: ColumnOrName) -> Column:
@@ -56,6 +59,39 @@ def is_json_object(value: ColumnOrName) -> Column:
     return text.rlike(r"\A\s*\{") & _ends_after_seal(seals, text)
 
 
+def json_records(text: Column, fields: Sequence[str]) -> Column:
+    """The `fields` of each object as text, or null unless this is exactly one array of objects.
+
+    One parse both checks and reads. Spark rewrites every number but a plain integer, so only a text
+    with such a number is read again, to keep its digits.
+    """
+    sealed = F.concat(F.lit('{"both":['), text, F.lit(',[{"__seal":'), _seal(text), F.lit("}]]}"))
+    record = f"struct<{text_schema(*fields, '__seal')}>"
+    schema = f"both array<array<{record}>>, damage string"
+    is_strict = (_without_extra_tokens(text) == text) | is_json_value(text)
+    rewritten = text.rlike(r'"\s*+:\s*+(?:-0|-?\d++[.eE])')
+
+    def as_written(plain: Column, exact: Column) -> Column:
+        def field(name: str) -> Column:
+            is_nested = plain[name].startswith("[") | plain[name].startswith("{")
+            return F.when(is_nested, plain[name]).otherwise(exact[name]).alias(name)
+
+        return F.struct(*map(field, [*fields, "__seal"]))
+
+    def checked(parsed: Column) -> Column:
+        records = F.get(parsed.both, 0)
+        seals = F.flatten(F.slice(parsed.both, 2, 2))["__seal"]
+        is_whole = (F.size(parsed.both) == 2) & (seals == F.array(_seal(text)))
+        all_objects = F.forall(records, lambda item: item.isNotNull())
+        exact = F.zip_with(records, read_json(quote_numbers(text), f"array<{record}>"), as_written)
+        return F.when(
+            parsed.damage.isNull() & is_whole & all_objects & is_strict,
+            F.when(rewritten, exact).otherwise(records),
+        )
+
+    return bind(read_json(sealed, schema, columnNameOfCorruptRecord="damage"), checked)
+
+
 def json_string(variant: Column) -> Column:
     """The text of a variant that holds a JSON string; null for any other type."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

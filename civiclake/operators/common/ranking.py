@@ -1,21 +1,73 @@
 """Sorting, numbering and top-k selection."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake import jvm, storage
 from civiclake.functions.expressions import ColumnOrName
 from civiclake.operators.common.columns import present_columns
 
+INPUT_ORDER = "_input_order"
 
-def sort_nulls_last(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last, skipping keys that the table lacks.
+# `monotonically_increasing_id` counts the rows of a partition in so many low bits.
+_ROW_BITS = 33
 
-    Ties go by input partition, so that the rows of a hot key can be split over several tasks.
+
+def _file_facts(rows: DataFrame) -> dict[str, Column]:
+    """What Spark knows of the file that each row comes from; nothing if that is no longer one."""
+    try:
+        facts = rows.metadataColumn("_metadata")
+        return {name: facts[name] for name in rows.select(facts).schema[0].dataType.names}
+    except AnalysisException:
+        return {}
+
+
+def with_input_order(rows: DataFrame) -> DataFrame:
+    """Add the column `INPUT_ORDER`, which sorts the rows as they came in.
+
+    Rows read from files go by path and by their place in the file, however Spark has dealt the
+    files to tasks. Other rows go by their place in the table.
+    """
+    facts, place = _file_facts(rows), F.monotonically_increasing_id()
+    if "row_index" in facts:
+        place = F.struct(facts["file_path"], facts["row_index"])
+    elif facts:
+        place = F.struct(facts["file_path"], facts["file_block_start"], place)
+    return rows.withColumn(INPUT_ORDER, place)
+
+
+def sort_nulls_last(
+    rows: DataFrame, keys: Sequence[str], ties: Sequence[str] | None = None
+) -> DataFrame:
+    """A stable ascending sort with nulls last, which skips keys that the table lacks.
+
+    Ties keep their input order, or go by the columns in `ties`. Either way the rows of a hot key
+    can be split over several tasks. Only Parquet numbers its rows itself; any other input order is
+    checkpointed, as a repeated task might meet its rows in another.
     """
     keys = present_columns(rows, keys)
-    return rows.orderBy(*map(F.asc_nulls_last, keys), F.spark_partition_id()) if keys else rows
+    if not keys:
+        return rows
+    if ties is None:
+        numbered, ties = with_input_order(rows), [INPUT_ORDER]
+        rows = numbered if "row_index" in _file_facts(rows) else storage.checkpoint(numbered)
+    return rows.orderBy(*map(F.asc_nulls_last, [*keys, *ties])).drop(INPUT_ORDER)
+
+
+def with_positions(ordered: DataFrame) -> DataFrame:
+    """Add `position`, counted from 1, to a table of any size that is sorted without ties.
+
+    The sort runs now. Only the number of rows in each of its partitions is gathered.
+    """
+    rows, partition = jvm.shuffle_once(ordered), F.spark_partition_id()
+    sizes = dict(rows.select(partition.alias("partition")).groupBy("partition").count().collect())
+    firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    first = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[partition]
+    return rows.withColumn("position", first + F.monotonically_increasing_id() % (1 << _ROW_BITS))
 
 
 def number_rows(report: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import ColumnOrName
+from civiclake.jvm import broadcast_limit
 from civiclake.operators.common.columns import present_columns
 from civiclake.session import shuffle_width
 from civiclake.storage import checkpoint
@@ -106,7 +107,7 @@ def look_up(
     `lookup` is read twice; checkpoint it if it is costly.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_lookup(rows, lookup, keys, spread_by, how)
 

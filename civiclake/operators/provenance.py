@@ -89,6 +89,12 @@ def inspect_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def is_fresh(as_of: datetime, max_age_days: float = presets.MAX_FILE_AGE_DAYS) -> Column:
+    """Whether a file has a `content_length` and was `modified_at` a recent time; never null."""
+    recent = F.col("modified_at") >= F.lit(as_of - timedelta(days=max_age_days))
+    return ((F.col("content_length") > 0) & recent).eqNullSafe(True)
+
+
 def freshness(
     files: DataFrame,
     expected: DataFrame,
@@ -96,12 +102,9 @@ def freshness(
     force: bool = False,
     max_age_days: float = presets.MAX_FILE_AGE_DAYS,
 ) -> DataFrame:
-    """Say for every present or expected path whether it must be downloaded again."""
-    present = files.select(
-        "path", F.length("content").cast("bigint").alias("content_length"), "modified_at"
-    )
-    recent = F.col("modified_at") >= F.lit(as_of - timedelta(days=max_age_days))
-    fresh = F.coalesce((F.col("content_length") > 0) & recent, F.lit(False))
+    """Say for every listed or expected path, by `size` and `modified_at`, if it must be fetched."""
+    present = files.select("path", F.col("size").alias("content_length"), "modified_at")
+    fresh = is_fresh(as_of, max_age_days)
     return present.join(expected.select("path").distinct(), "path", "full").select(
         "path",
         F.col("content_length").isNotNull().alias("file_exists"),
@@ -113,11 +116,11 @@ def freshness(
 
 
 def verify_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Compare each file with the size and hash in its current manifest, shuffling no content."""
+    """Compare each file's `sha256` and `content_length` with those in its current manifest."""
     actual = files.select(
         "path",
-        F.sha2("content", 256).alias("actual_sha256"),
-        F.length("content").cast("bigint").alias("actual_length"),
+        F.col("sha256").alias("actual_sha256"),
+        F.col("content_length").alias("actual_length"),
     )
     expected = current_manifests(manifests, "sha256", "content_length").select(
         "path",

@@ -5,23 +5,27 @@ deliveries archived in the `landed_files` table that they need to a scratch fold
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake import schemas
+from civiclake import presets, schemas
 from civiclake.functions.expressions import first_true
 from civiclake.operators import quality
-from civiclake.operators.provenance import current_manifests, inspect_deliveries
+from civiclake.operators.common.ranking import sort_nulls_last
+from civiclake.operators.common.skew import look_up
+from civiclake.operators.provenance import current_manifests, is_fresh
 from civiclake.operators.registry.cleaning import standardize_registry
 from civiclake.session import run_together
-from civiclake.sources import deliveries, landing, workbooks
-from civiclake.sources.deliveries import TABULAR_EXTENSIONS
+from civiclake.sources import landing, workbooks
+from civiclake.sources.deliveries import TABULAR_EXTENSIONS, Decoded, Deliveries
 from civiclake.sources.files import Folder, has_extension, unpack_files
 from civiclake.sources.lake import WORKBOOK_AUTHORITIES, Dataset, Lake, quarantine
-from civiclake.sources.landing import LandingZone
+from civiclake.sources.landing import LandingZone, find_deliveries
 from civiclake.sources.manifests import parse_manifests
+from civiclake.sources.releases import Releases
 from civiclake.sources.tables import load_input, load_optional_input
 from civiclake.storage import checkpoint, new_folder
 
@@ -42,42 +46,57 @@ PROCEDURE_DELIVERY_RULES = (
 DELIVERY_REPORT = Dataset(
     "procedure_delivery_report", "quality", ("csv",), order=("severity", "path", "check_name")
 )
+RELEASE_ORDER = ("territorial_code", "procedure_type")
 
 
-def _delivered(
-    spark: SparkSession,
-    data_dir: str,
-    landing_dir: str | None,
-    wanted: Column,
-    listed: Column | None = None,
-) -> DataFrame:
-    """The `wanted` files. Any others that are `listed` come without content and are not opened."""
-    listed = wanted if listed is None else listed
-    if landing_dir is not None:
-        folder = Folder(spark, landing_dir)
-        return folder.read(folder.listing.where(listed), wanted)
-    archive = load_input(spark, data_dir, "landed_files")
-    folder = Folder(spark, unpack_files(archive.where(wanted), new_folder(spark, "landing")))
-    files = folder.read(folder.listing)
-    if listed is wanted:
-        return files
-    unopened = archive.where(listed & ~wanted).select("path")
-    return files.unionByName(unopened, allowMissingColumns=True)
+class ProcedureCatalogue:
+    """The published releases of the procedures in a folder of deliveries."""
+
+    def __init__(self, lake: Lake, sort_by: Sequence[str] = RELEASE_ORDER):
+        self.releases = Releases(lake.spark, lake.folder("releases", "procedures"), "procedures")
+        self.sort_by = sort_by
+
+    def publish(self, files: Deliveries, as_of: datetime) -> int:
+        """Release the records of these files. Ties go by path, and by their place in the file."""
+
+        def sorted_rows() -> DataFrame:
+            records = _decode_procedures(files).records
+            ordered = sort_nulls_last(records, [*self.sort_by, "path"], ties=["place"])
+            return ordered.select("path", *schemas.PROCEDURE_FIELDS)
+
+        manifest = files.fingerprints().select(
+            *("path", "content_length", "modified_at", "sha256"),
+            F.lit(as_of).alias("as_of"),
+            is_fresh(as_of).alias("is_fresh"),
+        )
+        settings = [as_of.timestamp(), *self.sort_by]
+        return self.releases.publish(checkpoint(manifest), settings, sorted_rows)
+
+    def read(self, number: int) -> DataFrame:
+        """A release's rows in each `file_format`, and whether their file `is_fresh`."""
+        copies = (
+            self.releases.read(number, file_format).withColumn("file_format", F.lit(file_format))
+            for file_format in self.releases.formats
+        )
+        freshness = self.releases.deliveries(number).select("path", "is_fresh")
+        rows = look_up(reduce(DataFrame.union, copies), freshness, ["path"], ["position"])
+        return rows.withColumn("release_number", F.lit(number))
 
 
 def _archived_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = load_input(spark, data_dir, "landed_files")
+    archive = load_input(spark, data_dir, "landed_files").where(has_extension("xlsx"))
+    files = archive.withColumn("name", F.col("path"))
     return workbooks.workbook_layouts(workbooks.unpack_workbooks(files))
 
 
-def _read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _read_workbooks(files: Deliveries) -> Decoded:
     """The registry rows of the sound workbooks, and the others' faults. Each is opened once."""
-    sheet_rows = checkpoint(workbooks.unpack_workbooks(files))
+    sheet_rows = checkpoint(workbooks.unpack_workbooks(files.stream()))
     layouts = workbooks.workbook_layouts(sheet_rows)
     refused = layouts.where("verdict != 'ok'").select(
         "path", F.col("verdict").alias("reason"), "missing_required", "damage"
     )
-    return workbooks.workbook_records(sheet_rows, layouts), refused
+    return Decoded(workbooks.workbook_records(sheet_rows, layouts), refused)
 
 
 def _as_authorities(records: DataFrame, origins: DataFrame) -> DataFrame:
@@ -85,17 +104,20 @@ def _as_authorities(records: DataFrame, origins: DataFrame) -> DataFrame:
     return authorities.select("path", "sheet_row", *schemas.AUTHORITY_COLUMNS)
 
 
-def _decode_procedures(files: DataFrame) -> DataFrame:
-    decoded = deliveries.decode_tabular_files(files, schemas.PROCEDURE_FIELDS, "procedure_id")
-    return checkpoint(decoded)
+def _decode_procedures(files: Deliveries) -> Decoded:
+    return files.tabular_records(schemas.PROCEDURE_FIELDS, "procedure_id")
 
 
-def _decode_acts(files: DataFrame) -> DataFrame:
-    return checkpoint(deliveries.decode_json_files(files, schemas.ACT_FIELDS))
+def _decode_acts(files: Deliveries) -> Decoded:
+    return files.json_records(schemas.ACT_FIELDS)
 
 
-def _publish_import(lake: Lake, name: str, decoded: DataFrame) -> DataFrame:
-    records, refused = deliveries.split_refusals(decoded)
+def _unsupported(files: DataFrame) -> DataFrame:
+    known = (extension for extensions in DELIVERED_DATASETS.values() for extension in extensions)
+    return files.where(~has_extension(*known)).select("path", F.lit("unsupported_extension"))
+
+
+def _publish_import(lake: Lake, name: str, records: DataFrame, refused: DataFrame) -> DataFrame:
     imported = Dataset(f"imported_{name}s", "clean")
     return lake.publish_all({imported: records, quarantine(f"{name}_files"): refused})[imported]
 
@@ -114,8 +136,8 @@ def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The rows of all sound registry workbooks as one all-text table."""
-    records, _ = _read_workbooks(_delivered(spark, data_dir, landing_dir, has_extension("xlsx")))
-    return records
+    files = find_deliveries(spark, data_dir, landing_dir, has_extension("xlsx"))
+    return _read_workbooks(files).records
 
 
 def _archived_origins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +172,10 @@ def ingest_registry_workbooks(
     """
     origins = _archived_origins(spark, data_dir)
     if landing_dir is None:
-        files = _delivered(spark, data_dir, None, has_extension("xlsx"))
+        files = find_deliveries(spark, data_dir, None, has_extension("xlsx"))
     else:
         zone = LandingZone(Folder(spark, landing_dir))
-        files = zone.read(["xlsx"])
+        files = zone.deliveries.where(has_extension("xlsx"))
         beside = zone.provenance().where("sidecar_state = 'ok'").drop("sidecar_state")
         origins = beside.unionByName(origins.join(beside, "path", "left_anti"))
     records, refused = _read_workbooks(files)
@@ -174,9 +196,15 @@ def import_procedure_files(
 
     Refused files, and files with an extension that no import takes, are set aside with the reason.
     """
-    wanted, listed = has_extension(*TABULAR_EXTENSIONS), ~has_extension("xlsx", "json")
-    decoded = _decode_procedures(_delivered(spark, data_dir, landing_dir, wanted, listed))
-    return _publish_import(Lake(spark, output_dir), "procedure", decoded)
+    if landing_dir is None:
+        files = find_deliveries(spark, data_dir, None, has_extension(*TABULAR_EXTENSIONS))
+        listed = load_input(spark, data_dir, "landed_files", spread=False)
+    else:
+        files = Deliveries.of(Folder(spark, landing_dir))
+        listed = files.entries
+    decoded = _decode_procedures(files)
+    refused = decoded.refused.union(_unsupported(listed))
+    return _publish_import(Lake(spark, output_dir), "procedure", decoded.table(), refused)
 
 
 def import_act_files(
@@ -186,13 +214,13 @@ def import_act_files(
     landing_dir: str | None = None,
 ) -> DataFrame:
     """Load the acts in delivered JSON arrays into one all-text table, and set bad files aside."""
-    decoded = _decode_acts(_delivered(spark, data_dir, landing_dir, has_extension("json")))
-    return _publish_import(Lake(spark, output_dir), "act", decoded)
+    decoded = _decode_acts(find_deliveries(spark, data_dir, landing_dir, has_extension("json")))
+    return _publish_import(Lake(spark, output_dir), "act", decoded.table(), decoded.refused)
 
 
 def file_manifest(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Fingerprint a folder of deliveries: each file's hash, size and whether it would be taken."""
-    files = inspect_deliveries(_delivered(spark, data_dir, landing_dir, F.lit(True)))
+    files = find_deliveries(spark, data_dir, landing_dir, F.lit(True)).inspect()
     return files.select("path", "sha256", "content_length", "verdict")
 
 
@@ -208,9 +236,9 @@ def check_procedure_deliveries(
     A file that would give no records fails `has_records` and gets no other check. Failures stop
     nothing, and no file is changed.
     """
-    files = checkpoint(_delivered(spark, data_dir, landing_dir, has_extension(*TABULAR_EXTENSIONS)))
-    records = _decode_procedures(files).where(F.col("reason").isNull())
-    report = checkpoint(quality.check_each_file(files.select("path"), records, rules))
+    files = find_deliveries(spark, data_dir, landing_dir, has_extension(*TABULAR_EXTENSIONS))
+    records = _decode_procedures(files).records
+    report = checkpoint(quality.check_each_file(files.entries.select("path"), records, rules))
     Lake(spark, output_dir).publish(DELIVERY_REPORT, report)
     return report
 
@@ -243,28 +271,28 @@ def ingest_landing_folder(
         "path", *(F.col(name).alias(f"sidecar_{name}") for name in landing.PROVENANCE)
     )
 
-    def read_authorities(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def read_authorities(files: Deliveries) -> Decoded:
         records, refused = _read_workbooks(files)
-        return _as_authorities(records, origins), refused.select("path", "reason")
+        return Decoded(_as_authorities(records, origins), refused.select("path", "reason"))
 
     readers = {
         "authorities": read_authorities,
-        "administrative_procedures": lambda it: deliveries.split_refusals(_decode_procedures(it)),
-        "legal_acts": lambda it: deliveries.split_refusals(_decode_acts(it)),
+        "administrative_procedures": _decode_procedures,
+        "legal_acts": _decode_acts,
     }
 
     def load(name: str) -> tuple[DataFrame, DataFrame]:
-        records, refused = readers[name](zone.read(DELIVERED_DATASETS[name]))
-        stored = lake.publish(Dataset(name, "clean/landed"), records.join(stamps, "path"))
-        return stored.select("path"), refused
+        decoded = readers[name](zone.deliveries.where(has_extension(*DELIVERED_DATASETS[name])))
+        # One file may hold most of the rows, so they are not simply shuffled by their path.
+        stamped = look_up(decoded.table(), stamps, ["path"], decoded.table().columns[:3])
+        return lake.publish(Dataset(name, "clean/landed"), stamped).select("path"), decoded.refused
 
     loaded = run_together(spark, [partial(load, name) for name in DELIVERED_DATASETS])
     stored, refused = (reduce(DataFrame.union, tables) for tables in zip(*loaded))
     dataset = first_true({name: has_extension(*ends) for name, ends in DELIVERED_DATASETS.items()})
-    unsupported = origins.where(dataset.isNull()).select("path", F.lit("unsupported_extension"))
     lake.publish_all(
         {
-            quarantine("landing_files"): refused.union(unsupported),
+            quarantine("landing_files"): refused.union(_unsupported(origins)),
             quarantine("orphaned_sidecars"): zone.orphaned_sidecars(),
         }
     )
@@ -275,3 +303,30 @@ def ingest_landing_folder(
         "sidecar_state",
         *landing.PROVENANCE,
     )
+
+
+def publish_procedure_releases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    interim: datetime = presets.INTERIM_RELEASE,
+    as_of: datetime = presets.COLLECTION_END,
+    sort_by: tuple[str, ...] = RELEASE_ORDER,
+) -> DataFrame:
+    """Publish an interim and a full release of the delivered procedures, and read both back.
+
+    The first has the files that were modified before `interim`. Each release becomes current as
+    Parquet and CSV at once, lists its files with their sizes and hashes, and stays readable after
+    the next. A failed publication changes nothing, and a rerun publishes only what is missing.
+    """
+    files = find_deliveries(spark, data_dir, landing_dir, has_extension(*TABULAR_EXTENSIONS))
+    catalogue = ProcedureCatalogue(Lake(spark, output_dir), sort_by)
+    numbers = {
+        catalogue.publish(files.where(F.col("modified_at") < interim), interim),
+        catalogue.publish(files, as_of),
+    }
+    return reduce(DataFrame.union, map(catalogue.read, numbers)).select(
+        *("release_number", "file_format", "position", "path", "is_fresh", "procedure_id"),
+        *("procedure_name_original", "procedure_type", "territorial_code", "fee_eur"),
+    )

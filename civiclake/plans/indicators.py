@@ -39,5 +39,5 @@ def indicator_preview(spark: SparkSession, data_dir: str, count: int = 20) -> Da
     indicators = registry_indicators(spark, data_dir).unionByName(
         load_cube_indicators(spark, data_dir), allowMissingColumns=True
     )
-    order = [F.asc_nulls_last(name) for name in (*INDICATORS.order, "indicator_id", "value")]
+    order = [F.asc_nulls_last(name) for name in (*INDICATORS.order, *INDICATORS.ties)]
     return top_rows(indicators.select(*shown), order, count).select("position", *shown)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from civiclake import presets
 from civiclake.operators import provenance
 from civiclake.operators.common.skew import latest_per_key, look_up
-from civiclake.sources.files import store_files
+from civiclake.sources.deliveries import Deliveries
+from civiclake.sources.files import Folder, store_files
 from civiclake.sources.lake import SOURCE_INVENTORY, Dataset, Lake, quarantine
+from civiclake.sources.landing import LandingZone
 from civiclake.sources.manifests import parse_manifests
 from civiclake.sources.merge_table import MergeTable
 from civiclake.sources.tables import load_input, load_optional_input
@@ -20,6 +22,10 @@ def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_input(spark, data_dir, "source_catalogue")
 
 
+def _without_sidecars(spark: SparkSession, landing_dir: str) -> Deliveries:
+    return LandingZone(Folder(spark, landing_dir)).deliveries
+
+
 def scan_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All download sidecars as one typed table; broken ones keep their row."""
     return parse_manifests(load_input(spark, data_dir, "download_manifests"))
@@ -65,21 +71,36 @@ def invalid_source_statuses(spark: SparkSession, data_dir: str, strict: bool = F
 
 
 def land_raw_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    force: bool = False,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Store the sound deliveries untouched in the raw layer, with a manifest record for each.
 
     Empty files and malformed JSON are listed in the quarantine and never replace a stored file.
     A stored file with the same bytes is reused for seven days, unless `force` is set. The manifest
     is merged by path, so a file keeps its record for as long as it stays stored.
+
+    The deliveries are the archived ones, or those of a `landing_dir`. These may be of any size, and
+    take their source from their sidecar.
     """
     lake = Lake(spark, output_dir)
     accepted = F.col("verdict") == "accepted"
-    deliveries = provenance.inspect_deliveries(load_input(spark, data_dir, "landed_files"))
+    if landing_dir is None:
+        origin, source = None, "content"
+        deliveries = provenance.inspect_deliveries(load_input(spark, data_dir, "landed_files"))
+    else:
+        origin, source = Folder(spark, landing_dir), "name"
+        zone = LandingZone(origin)
+        sources = zone.provenance().select("path", "source_id")
+        deliveries = origin.spread(zone.deliveries.inspect().join(sources, "path"))
     stored = store_files(
-        deliveries.withColumn("content", F.when(accepted, F.col("content"))),
+        deliveries.withColumn(source, F.when(accepted, F.col(source))),
         lake.folder("raw"),
         reuse_days=None if force else presets.MAX_FILE_AGE_DAYS,
+        origin=origin,
     )
     attributes = ("source_name", "institution", "official_url", "license")
     sources = _catalogue(spark, data_dir).select("source_id", *attributes)
@@ -109,16 +130,30 @@ def file_freshness(
     data_dir: str,
     as_of: datetime = presets.COLLECTION_END,
     force: bool = False,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Which raw files must be downloaded again because they are absent, empty or stale."""
-    files = load_input(spark, data_dir, "landed_files", spread=False)
-    expected = load_input(spark, data_dir, "download_manifests", spread=False)
+    """Which raw files must be downloaded again because they are absent, empty or stale.
+
+    A `landing_dir` is judged from its listing alone, so that none of its files is opened.
+    """
+    if landing_dir is None:
+        archive = load_input(spark, data_dir, "landed_files", spread=False)
+        files = archive.withColumn("size", F.length("content").cast("bigint"))
+    else:
+        files = _without_sidecars(spark, landing_dir).entries
+    expected = load_optional_input(spark, data_dir, "download_manifests", spread=False)
     return provenance.freshness(files, expected, as_of, force)
 
 
-def verify_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_landed_files(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """Whether each landed file still has the size and hash that its manifest recorded."""
-    files = load_input(spark, data_dir, "landed_files", spread=False)
+    if landing_dir is None:
+        archive = load_input(spark, data_dir, "landed_files", spread=False)
+        files = provenance.inspect_deliveries(archive)
+    else:
+        files = _without_sidecars(spark, landing_dir).fingerprints()
     return provenance.verify_files(files, scan_manifests(spark, data_dir))
 
 

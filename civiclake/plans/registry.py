@@ -1,7 +1,7 @@
 """Jobs on the registry of public bodies: cleaning it, profiling it and finding its duplicates."""
 
 import logging
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from civiclake.operators.common.columns import present_columns
 from civiclake.operators.provenance import with_source
 from civiclake.operators.registry import duplicates, profiles, type_model
 from civiclake.operators.registry.cleaning import standardize_registry
-from civiclake.session import run_together
 from civiclake.sources.lake import AUTHORITIES, Dataset, Lake
-from civiclake.sources.tables import load_input, read_table, write_table
+from civiclake.sources.tables import load_input, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +144,7 @@ def export_round_trip(
         file_format: lake.folder("exports", f"registry_entries.{file_format}")
         for file_format in ("parquet", "csv", "json")
     }
-    run_together(spark, [partial(write_table, registry, path, sort_by) for path in paths.values()])
+    replace_table(sort_nulls_last(registry, sort_by), list(paths.values()))
     copies = (
         read_table(spark, path, registry.schema).select(F.lit(name).alias("file_format"), *shown)
         for name, path in paths.items()

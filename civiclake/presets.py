@@ -26,6 +26,7 @@ LAST_ANALYSIS_YEAR = 2026
 LAW_AS_OF = date(2025, 12, 31)
 REGISTRY_AS_OF = date(2026, 2, 28)
 COLLECTION_END = datetime(2026, 4, 1, tzinfo=timezone.utc)
+INTERIM_RELEASE = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 # Thresholds for trusting a figure, a column and a downloaded file.
 MIN_OBSERVATIONS = 30

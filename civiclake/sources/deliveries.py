@@ -1,137 +1,204 @@
-"""Records delivered as CSV, Parquet or JSON files, loaded into one fixed all-text schema.
+"""Delivered files: their fingerprints, and their records in one fixed all-text schema.
 
-Each decoder gives one row per record, with the file's `path`, and for a file that it refuses a
-single row with the `reason`. A file is taken whole or not at all.
+Files of any size are decoded in `pieces`, but taken whole or not at all: one bad piece refuses its
+file. Spark's own readers cannot say which files they passed over, and take CSV columns by position,
+while each delivery has its own header. CSV and JSON are decoded in the JVM.
 """
 
-import csv
-import io
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as parquet
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import presets
-from civiclake.functions.expressions import first_true
-from civiclake.functions.json import is_json_value, quote_numbers, read_json, utf8_text
+from civiclake.functions import csv
+from civiclake.functions.expressions import bind, first_true
+from civiclake.functions.json import is_json_value, json_records, utf8_text
 from civiclake.operators.common.columns import with_costly_columns
+from civiclake.operators.common.skew import look_up
 from civiclake.schemas import text_schema
-from civiclake.sources.files import has_extension
+from civiclake.sources.files import Folder, has_extension
+from civiclake.sources.pieces import (
+    CSV,
+    JSON,
+    Syntax,
+    parquet_pieces,
+    read_parquet_piece,
+    text_pieces,
+)
+from civiclake.storage import checkpoint, stage
 
 TABULAR_EXTENSIONS = ("csv", "parquet")
 
 
-def _csv_columns(content: bytes, fields: Sequence[str]) -> dict[str, pa.Array]:
-    """Split with the standard library's C parser, and gather the columns in Arrow.
+class Decoded(NamedTuple):
+    """The `records` of the sound files, and the `path` and `reason` of the `refused` ones.
 
-    Arrow's own parser takes neither short nor long rows, and lets an unclosed quote pass.
+    Beside its fields and `path`, a record has a `place` that rises through its file, and lists the
+    fields that the file lacks as `absent_columns`.
     """
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
-    lines = filter(None, csv.reader(text, strict=True))
-    header, records = next(lines, []), pa.array(lines, pa.list_(pa.string()))
-    starts, widths = records.offsets.to_numpy()[:-1], np.diff(records.offsets)
-    places = {name: header.index(name) for name in fields if name in header}
-    return {
-        name: records.values.take(pa.array(starts + place, mask=widths <= place))
-        for name, place in places.items()
-    }
-
-
-def _parquet_columns(content: bytes, fields: Sequence[str]) -> dict[str, pa.ChunkedArray]:
-    source = parquet.ParquetFile(pa.BufferReader(content))
-    present = [name for name in fields if name in source.schema_arrow.names]
-    table = source.read(present, use_threads=False)
-    return {name: table[name].cast(pa.string()) for name in present}
-
-
-def decode_tabular_files(
-    files: DataFrame,
-    fields: Sequence[str],
-    key: str,
-    null_tokens: Sequence[str] = presets.NULL_TOKENS,
-) -> DataFrame:
-    """Decode CSV and Parquet files, matching columns by name in each file.
-
-    Spark's readers take CSV columns by position and cannot say which files they skipped, so the
-    tasks decode their own files. A file must have the `key` column. Each record also lists the
-    fields that its file lacks, as `absent_columns`.
-    """
-
-    def table_of(path: str, content: bytes, reason: str | None) -> pa.Table:
-        columns = {}
-        if reason is None:
-            read = _csv_columns if path.lower().endswith(".csv") else _parquet_columns
-            try:
-                columns = read(content, fields)
-                reason = None if key in columns else f"no_{key}_column"
-            except (csv.Error, UnicodeDecodeError, pa.ArrowException, OSError, KeyError):
-                reason = "unreadable"
-        columns, count = ({}, 1) if reason else (columns, len(columns[key]))
-        absent = ",".join(name for name in fields if name not in columns)
-        constants = dict(path=path, reason=reason, absent_columns=absent) | dict.fromkeys(fields)
-        filled = {name: pa.scalar(text, pa.string()) for name, text in constants.items()}
-        return pa.table({name: pa.repeat(text, count) for name, text in filled.items()} | columns)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if tables := [table_of(**file) for file in batch.to_pylist()]:
-                yield from pa.concat_tables(tables).combine_chunks().to_batches(10_000)
-
-    supported = has_extension(*TABULAR_EXTENSIONS)
-    faults = {"unsupported_extension": ~supported, "empty": F.length("content") == 0}
-    decoded = files.select(
-        "path",
-        F.when(supported, F.col("content")).alias("content"),
-        first_true(faults).alias("reason"),
-    ).mapInArrow(decode, text_schema("path", "reason", "absent_columns", *fields))
-    from_csv = has_extension("csv")
-    return decoded.withColumns(
-        {name: F.when(~(from_csv & F.col(name).isin(*null_tokens)), F.col(name)) for name in fields}
-        | {"absent_columns": F.array_remove(F.split("absent_columns", ","), "")}
+    records: DataFrame
+    refused: DataFrame
+
+    def table(self) -> DataFrame:
+        """The records with only their `path` and their fields."""
+        return self.records.drop("place", "absent_columns")
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """Some files of a folder. They are listed once, so that all steps see the same ones."""
+
+    folder: Folder
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, folder: Folder) -> "Deliveries":
+        """All files of a folder."""
+        return cls(folder, checkpoint(folder.listing))
+
+    def where(self, condition: Column) -> "Deliveries":
+        """Those whose `path`, `size` and `modified_at` meet a condition. No other is opened."""
+        return replace(self, entries=self.entries.where(condition))
+
+    def stream(self) -> DataFrame:
+        """The files in chunks, for `files.open_files`."""
+        return self.folder.stream(self.entries)
+
+    def fingerprints(self) -> DataFrame:
+        """The entries with their `sha256`, and with their size as `content_length`."""
+        hashed = self.folder.spread(self.entries).withColumn("sha256", self.folder.sha256())
+        return hashed.withColumnRenamed("size", "content_length")
+
+    def inspect(self) -> DataFrame:
+        """The fingerprints with a `verdict`: empty, invalid_json or accepted."""
+        texts = self._texts("json", JSON)
+        broken = texts.where(~_is_sound_json()).groupBy("path").count()
+        faults = {"empty": F.col("content_length") == 0, "invalid_json": F.col("count").isNotNull()}
+        judged = self.fingerprints().join(broken.hint("merge"), "path", "left")
+        return judged.withColumn("verdict", first_true(faults, "accepted")).drop("count")
+
+    def tabular_records(
+        self, fields: Sequence[str], key: str, null_tokens: Sequence[str] = presets.NULL_TOKENS
+    ) -> Decoded:
+        """Decode the CSV and Parquet files, matching columns by name. Each must have the `key`."""
+        in_parquet = self.entries.where(has_extension("parquet"))
+        from_parquet = _parquet_rows(parquet_pieces(self.folder, in_parquet), fields, key)
+        from_csv = _csv_rows(self._texts("csv", CSV), fields, key, null_tokens)
+        return _sorted_out(from_csv.unionByName(from_parquet))
+
+    def json_records(self, fields: Sequence[str]) -> Decoded:
+        """Decode the .json files that hold exactly one array of objects. Numbers stay as written."""
+        return _sorted_out(_json_rows(self._texts("json", JSON), fields))
+
+    def _texts(self, extension: str, syntax: Syntax) -> DataFrame:
+        """Pieces with their `text`, which is null unless they are UTF-8, and any evident `fault`."""
+        cut = text_pieces(self.folder, self.entries.where(has_extension(extension)), syntax)
+        faults = {"record_too_long": F.col("content").isNull(), "empty": F.length("content") == 0}
+        read = with_costly_columns(cut, text=utf8_text("content"), fault=first_true(faults))
+        return read.drop("content")
+
+
+def _is_sound_json() -> Column:
+    """Whether a piece is JSON. A part with nothing in it comes from one comma too many."""
+    is_hollow = F.col("is_part") & F.col("text").rlike(r"\A\s*+[\[{]\s*+[\]}]")
+    return (is_json_value("text") & ~is_hollow).eqNullSafe(True)
+
+
+def _one_row_per_record(judged: DataFrame, records: Column, *carried: str) -> DataFrame:
+    """Each `record` of the sound pieces with its `place`, and one row for each other piece."""
+    sound = F.col("reason").isNull()
+    listed = F.posexplode_outer(F.when(sound, records)).alias("number", "record")
+    return (
+        judged.select("path", "is_part", "reason", "start", *carried, listed)
+        .where(~sound | F.col("number").isNotNull())
+        # A record takes at least one byte, so this rises from piece to piece.
+        .withColumn("place", F.col("start") + F.col("number"))
+        .drop("start", "number")
     )
 
 
-def decode_json_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Decode .json files that each hold exactly one array of objects.
-
-    A number keeps the digits with which it was written.
-    """
-    text, schema = utf8_text("content"), f"array<struct<{text_schema(*fields)}>>"
-    parsed = with_costly_columns(
-        files.where(has_extension("json")),
-        is_json=is_json_value(text),
-        records=F.when(text.rlike(r"\A\s*\["), read_json(text, schema)),
+def _csv_rows(
+    texts: DataFrame, fields: Sequence[str], key: str, null_tokens: Sequence[str]
+) -> DataFrame:
+    def sound_records(text: Column) -> Column:
+        return F.when(csv.is_sound_csv(text), csv.csv_records(text))
+
+    records, header, wanted = F.col("records"), F.col("header"), F.lit(list(fields))
+    text = csv.without_byte_order_mark(F.col("text"))
+    split = with_costly_columns(texts, records=bind(text, sound_records)).drop("text")
+    names = F.transform(csv.csv_fields(F.coalesce(F.get(records, 0), F.lit(""))), csv.unquote)
+    faults = {"unreadable": records.isNull(), f"no_{key}_column": ~F.array_contains(header, key)}
+    judged = with_costly_columns(split, header=names).withColumns(
+        {
+            "reason": F.coalesce("fault", first_true(faults)),
+            "columns": F.transform(wanted, lambda name: F.array_position(header, name).cast("int")),
+            "absent_columns": F.array_except(wanted, header),
+        }
     )
-    all_objects = F.forall("records", lambda item: item.isNotNull())
-    faults = {
-        "empty": F.length("content") == 0,
-        "invalid_json": ~F.col("is_json"),
-        "not_an_array_of_objects": ~all_objects.eqNullSafe(True),
-    }
-    # Spark rewrites every number but a plain integer, so files with such numbers are read again.
-    rewritten = text.rlike(r'"\s*+:\s*+(?:-0|-?\d++[.eE])')
-    exact = F.when(rewritten, read_json(quote_numbers(text), schema)).otherwise(F.col("records"))
-    readings = F.when(F.col("reason").isNull(), F.arrays_zip("records", exact.alias("exact")))
-
-    def as_written(name: str) -> Column:
-        plain = F.col("reading.records")[name]
-        is_nested = plain.startswith("[") | plain.startswith("{")
-        return F.when(is_nested, plain).otherwise(F.col("reading.exact")[name]).alias(name)
-
+    below_header = F.slice(records, 2, F.size(records))
+    rows = _one_row_per_record(judged, below_header, "absent_columns", "columns")
+    written = {name: F.get("record", F.col("columns")[at] - 1) for at, name in enumerate(fields)}
     return (
-        parsed.withColumn("reason", first_true(faults))
-        .select("path", "reason", F.explode_outer(readings).alias("reading"))
-        .where(F.col("reason").isNotNull() | F.col("reading").isNotNull())
-        .select("path", "reason", *map(as_written, fields))
+        rows.withColumn("record", csv.csv_fields(F.col("record")))
+        .withColumns(written)
+        .withColumns({name: csv.unquote(F.col(name)) for name in fields})
+        .withColumns({name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in fields})
+        .drop("record", "columns")
     )
 
 
-def split_refusals(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A decoder's records, and the `path` and `reason` of the files that it refused."""
-    refused = F.col("reason").isNotNull()
-    records = decoded.where(~refused).drop("reason", "absent_columns")
-    return records, decoded.where(refused).select("path", "reason")
+def _parquet_rows(groups: DataFrame, fields: Sequence[str], key: str) -> DataFrame:
+    def table_of(piece: dict) -> pa.Table:
+        try:
+            table = read_parquet_piece(piece, fields)
+            columns = {name: table[name].cast(pa.string()) for name in table.column_names}
+            reason = None if key in columns else f"no_{key}_column"
+        except (pa.ArrowException, OSError, LookupError, ValueError):
+            reason = "empty" if piece["content"] == b"" and not piece["is_part"] else "unreadable"
+        columns, count = ({}, 1) if reason else (columns, len(table))
+        absent = [name for name in fields if name not in columns]
+        constants = {
+            "path": pa.scalar(piece["path"]),
+            "is_part": pa.scalar(piece["is_part"]),
+            "absent_columns": pa.scalar(absent, pa.list_(pa.string())),
+            "reason": pa.scalar(reason, pa.string()),
+            **dict.fromkeys(fields, pa.scalar(None, pa.string())),
+        }
+        filled = {name: pa.repeat(value, count) for name, value in constants.items()}
+        return pa.table({"place": piece["rows_before"] + np.arange(count), **filled, **columns})
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                yield from table_of(*batch[at : at + 1].to_pylist()).to_batches(10_000)
+
+    about = "place bigint, path string, is_part boolean, absent_columns array<string>"
+    return groups.mapInArrow(decode, f"{about}, {text_schema('reason', *fields)}")
+
+
+def _json_rows(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    records = F.col("records")
+    # Only a piece that gives no records is parsed a second time, to name what is wrong with it.
+    faults = {"invalid_json": ~_is_sound_json(), "not_an_array_of_objects": records.isNull()}
+    doubtful = records.isNull() | (F.size(records) == 0)
+    parsed = with_costly_columns(texts, records=json_records(F.col("text"), fields))
+    judged = parsed.withColumn("reason", F.coalesce("fault", F.when(doubtful, first_true(faults))))
+    rows = _one_row_per_record(judged, records)
+    return rows.withColumns({name: F.col("record")[name] for name in fields}).drop("record")
+
+
+def _sorted_out(rows: DataFrame) -> Decoded:
+    rows, reason = stage(rows), F.col("reason")
+    # Where the pieces of a file disagree, damage comes before a wrong shape.
+    gravest = F.min_by(reason, F.struct(reason.startswith("no"), reason)).alias("reason")
+    faults, records = rows.where(reason.isNotNull()), rows.where(reason.isNull()).drop("reason")
+    refused = faults.groupBy("path").agg(gravest)
+    if faults.where("is_part").count():
+        records = look_up(records, refused, ["path"], ["place"]).where(reason.isNull())
+    return Decoded(records.drop("reason", "is_part"), refused)

@@ -1,48 +1,50 @@
-"""Folders of raw files, listed, read and written by the executors.
+"""Folders of raw files on any file system that Spark reads, listed, read and written by executors.
 
-A file is a row with a relative `path` and its `content`. Paths come from outside, so the few
-characters that would leave the folder, hide a file from Spark or upset Hadoop are percent-encoded
-on disk and decoded again on reading. Where one name is wanted both for a file and for a folder, the
-later comer gets a mark that is dropped on reading too.
+A file is first a row of metadata in a listing. Its bytes are fetched only when asked for: by range,
+as a stream, or into a hash. So a file may be of any size. `HadoopFiles.java` makes the calls.
+
+Paths come from outside, so the few characters that would leave the folder, pass for bookkeeping or
+upset Hadoop are percent-encoded on disk and decoded again on reading. Where one name is wanted both
+for a file and for a folder, the later comer gets a mark that is dropped on reading too.
 """
 
-import re
-import time
-import uuid
-from collections import deque
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import batched
+import io
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from importlib.resources import files as package_files
+from itertools import groupby
+from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.compute as arrow_compute
-import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, BooleanType, StringType, StructType
 
 from civiclake import storage
-from civiclake.functions.expressions import any_of
+from civiclake.functions.expressions import any_of, record
+from civiclake.jvm import JavaObject, load_java
 from civiclake.session import is_local, shuffle_width
 
+CHUNK_BYTES = 4 << 20
+
+# What writers leave beside the data: markers, work folders, checksums and unfinished copies.
+_MARKERS = "(?:SUCCESS|COMMITTED|temporary|versions|spark_metadata)"
+_SIDE_FILES = r"[^/]*\.(?:crc|partial)"
+BOOKKEEPING = rf"(?s)_{_MARKERS}|\.{_SIDE_FILES}|.*\._COPYING_"
+
 _CLASH_MARK = "%00"
 
 # Each escape, what it stands for, and where in a path it is needed.
 _ESCAPES = (
     ("%25", "%", r"%(?=00|25|2E|2F|3A|5F)"),
     (_CLASH_MARK, "", r"\A\z"),
-    ("%2E", ".", r"(?<![^/])\.|\.(?=_COPYING_)"),
+    ("%2E", ".", rf"(?<![^/])\.(?=(?:\.?|{_SIDE_FILES})(?![^/]))|\.(?=_COPYING_)"),
     ("%2F", "/", r"(?<![^/])/|/\z"),
     ("%3A", ":", r":"),
-    ("%5F", "_", r"(?<![^/])_"),
+    ("%5F", "_", rf"(?<![^/])_(?={_MARKERS}(?![^/]))"),
 )
 
-_LISTING = pa.schema(
-    {"name": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_ns": pa.int64()}
-)
-_ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 << 20
+_COMPILING = threading.Lock()
 
 
 def has_extension(*extensions: str) -> Column:
@@ -53,121 +55,123 @@ def has_extension(*extensions: str) -> Column:
 def _name_on_disk(path: Column) -> Column:
     for escape, _, where in _ESCAPES:
         path = F.regexp_replace(path, where, escape)
-    return path
+    return F.concat(F.lit("/"), path)
 
 
 def _delivered_path(name: Column) -> Column:
     for escape, character, _ in reversed(_ESCAPES):
         name = F.replace(name, F.lit(escape), F.lit(character))
-    return name
-
-
-def connect(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and root path for a qualified Hadoop path."""
-    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", folder).groups()
-    scheme = "s3" if scheme == "s3a" else scheme
-    file_system, bucket = arrow_fs.FileSystem.from_uri(f"{scheme}://{host or ''}/")
-    return file_system, bucket.rstrip("/") + path
-
-
-def _open_folders(
-    batches: Iterator[pa.RecordBatch], folder: str, enough: float = float("inf")
-) -> Iterator[pa.RecordBatch]:
-    """Replace the folders in a listing by what they hold, until `enough` folders are waiting."""
-    file_system, root = connect(folder)
-
-    def entries(waiting: deque) -> Iterator[dict]:
-        while 0 < len(waiting) < enough:
-            for info in file_system.get_file_info(arrow_fs.FileSelector(root + waiting.popleft())):
-                name = info.path.removeprefix(root)
-                if info.base_name.startswith((".", "_")) or name.endswith("._COPYING_"):
-                    continue
-                if info.is_file:
-                    yield dict(zip(_LISTING.names, (name, False, info.size, info.mtime_ns)))
-                elif info.type == arrow_fs.FileType.Directory:
-                    waiting.append(name)
-        yield from ({"name": name, "is_folder": True} for name in waiting)
-
-    for batch in batches:
-        yield batch.filter(arrow_compute.invert(batch["is_folder"])).cast(_LISTING)
-        folders = deque(batch.filter(batch["is_folder"])["name"].to_pylist())
-        for found in batched(entries(folders), _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(found), _LISTING)
-
-
-def _read_contents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Add the `content` of the file with each `name`, in batches of bounded size."""
-    file_system, root = connect(folder)
-
-    def read(name: str) -> bytes:
-        with file_system.open_input_stream(root + name, compression=None) as stream:
-            return stream.read()
-
-    for batch in batches:
-        contents, held = [], 0
-        for row, name in enumerate(batch["name"].to_pylist(), 1):
-            contents.append(name and read(name))
-            held += len(contents[-1] or b"")
-            if held >= _BYTES_PER_BATCH or row == len(batch):
-                files = batch[row - len(contents) : row]
-                yield files.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+    return F.substr(name, F.lit(2))
+
+
+@lru_cache(maxsize=1)
+def _library(spark: SparkSession) -> JavaObject:
+    source = package_files(__package__).joinpath("HadoopFiles.java").read_text("utf-8")
+    jar_path = f"{storage.new_folder(spark, 'hadoop-files')}.jar"
+    return load_java(spark, "civiclake.HadoopFiles", source, jar_path)
+
+
+def _files_below(spark: SparkSession, root: str) -> JavaObject:
+    with _COMPILING:
+        return _library(spark).below(spark, root.rstrip("/"))
 
 
 class Folder:
     """The files below a folder, or a single file. No list of them reaches the session's process.
 
-    `listing` has each file's `path`, its `name` on disk, its `size` and `modified_at`. One task
-    opens folders until it has found one for every task, and the others list on from there. The
-    entries of any single folder come from one call to the file system.
+    `listing` has each file's `path`, its `name` on disk, its `size` and `modified_at`, and opens
+    no file. Empty files count, and so do all names but those that match `skipped`. One task opens
+    folders until it has found one for every task, and the others list on from there.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, skipped: str = BOOKKEEPING):
         if not storage.exists(spark, path):
             raise FileNotFoundError(f"No folder at {path}")
-        self.root = storage.qualified(spark, path)
-        seed = spark.range(1, numPartitions=1)
+        root, seed = storage.qualified(spark, path), spark.range(1, numPartitions=1)
         cores = spark.sparkContext.defaultParallelism
         self.tasks = cores if is_local(spark) else max(cores, shuffle_width(seed))
 
-        def entry(*values) -> DataFrame:
-            fields = zip(values, from_arrow_schema(_LISTING))
-            return seed.select(*(F.lit(it).cast(to.dataType).alias(to.name) for it, to in fields))
-
-        def opened(entries: DataFrame, **options) -> DataFrame:
-            opener = partial(_open_folders, folder=self.root, **options)
-            return entries.mapInArrow(opener, from_arrow_schema(_LISTING))
+        def entry(name: str, *numbers: int | None) -> DataFrame:
+            values = F.lit(name), *(F.lit(number).cast("bigint") for number in numbers)
+            return seed.select(*values).toDF("name", "size", "modified_ms")
 
         if storage.is_file(spark, path):
-            size, modified_ms = storage.size_and_time(spark, path)
-            self.root, _, name = self.root.rpartition("/")
-            found = entry(f"/{name}", False, size, modified_ms * 10**6)
+            root, _, name = root.rpartition("/")
+            self.access = _files_below(spark, root)
+            found = entry(f"/{name}", *storage.size_and_time(spark, path))
         else:
-            top = opened(entry("", True, None, None), enough=self.tasks)
-            found = opened(self.spread(top))
+            self.access = _files_below(spark, root)
+            top = self.access.list(entry("", None, None), skipped, self.tasks)
+            found = self.access.list(self.spread(top), skipped, 2**31 - 1)
         self.listing = found.select(
-            _delivered_path(F.substr("name", F.lit(2))).alias("path"),
+            _delivered_path(F.col("name")).alias("path"),
             "name",
             "size",
-            F.timestamp_micros(F.expr("modified_ns div 1000")).alias("modified_at"),
+            F.timestamp_millis("modified_ms").alias("modified_at"),
         )
 
     def spread(self, entries: DataFrame) -> DataFrame:
         """Deal entries to all tasks; they are tiny, but the work behind them is not."""
         return entries.repartition(self.tasks, "name")
 
+    def bytes_between(self, start: Column, end: Column) -> Column:
+        """A range of the bytes of the file with a row's `name`."""
+        offset, length = start.cast("bigint"), (end - start).cast("bigint")
+        return self.access.read(record(name="name", offset=offset, length=length))
+
+    def sha256(self) -> Column:
+        """The hash of the file with a row's `name`, which passes through a small fixed buffer."""
+        return self.access.sha256(F.struct("name"))
+
     def read(self, entries: DataFrame, wanted: Column | None = None) -> DataFrame:
-        """Add the `content` to some of the listing. It is null for files that are not `wanted`."""
-        entries = self.spread(entries)
-        if wanted is not None:
-            entries = entries.withColumn("name", F.when(wanted, F.col("name")))
-        schema = StructType(list(entries.schema)).add("content", BinaryType())
-        files = entries.mapInArrow(partial(_read_contents, folder=self.root), schema)
-        return files.drop("name", "size")
+        """Add the whole `content` of small files. It is null for files that are not `wanted`."""
+        content = self.bytes_between(F.lit(0), F.col("size"))
+        content = content if wanted is None else F.when(wanted, content)
+        return self.spread(entries).withColumn("content", content).drop("name", "size")
+
+    def stream(self, entries: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+        """Files as consecutive rows of `path`, `name` and a chunk of `content`, for `open_files`."""
+        start = F.col("start")
+        starts = F.sequence(F.lit(0).cast("bigint"), "size", F.lit(chunk_bytes))
+        content = self.bytes_between(start, F.least(start + chunk_bytes, "size"))
+        chunks = self.spread(entries).withColumn("start", F.explode(starts))
+        return chunks.select("path", "name", content.alias("content"))
+
+
+class _Chunks(io.RawIOBase):
+    """Consecutive chunks of bytes as one file that can be read forwards."""
+
+    def __init__(self, chunks: Iterator[pa.Buffer]):
+        self._chunks, self._rest = chunks, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readall(self) -> bytes:
+        rest, self._rest = self._rest, memoryview(b"")
+        return b"".join([rest, *self._chunks])
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self._rest and (chunk := next(self._chunks, None)) is not None:
+            self._rest = memoryview(chunk).cast("B")
+        count = min(len(buffer), len(self._rest))
+        buffer[:count], self._rest = self._rest[:count], self._rest[count:]
+        return count
+
+
+def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    """Inside a task, the path and a reader of each file of `Folder.stream`, one after the other."""
+    chunks = (
+        chunk
+        for batch in batches
+        for chunk in zip(batch["path"].to_pylist(), batch["name"].to_pylist(), batch["content"])
+    )
+    for (path, _), of_file in groupby(chunks, lambda chunk: chunk[:2]):
+        yield path, io.BufferedReader(_Chunks(content.as_buffer() for *_, content in of_file))
 
 
 def scan_files(spark: SparkSession, path: str, extensions: Sequence[str] = ()) -> DataFrame:
-    """The `path`, `modified_at` and `content` of the files below a folder, empty ones included.
+    """The `path`, `modified_at` and whole `content` of the files below a folder, empty ones too.
 
     With `extensions`, other files are not opened. A single file may be given instead of a folder.
     """
@@ -176,83 +180,38 @@ def scan_files(spark: SparkSession, path: str, extensions: Sequence[str] = ()) -
     return folder.read(entries.where(has_extension(*extensions)) if extensions else entries)
 
 
-def _holds(file_system: arrow_fs.FileSystem, target: str, content: pa.Buffer, days: float) -> bool:
-    """Whether the target is at most so many days old and has exactly this content."""
-    info = file_system.get_file_info(target)
-    if info.size != content.size or time.time() - info.mtime_ns / 1e9 > days * 86400:
-        return False
-    with file_system.open_input_file(target) as stored:
-        return stored.read_buffer().equals(content)
-
-
-def write_atomically(file_system: arrow_fs.FileSystem, target: str, content: pa.Buffer) -> None:
-    """Write under a hidden name, then move, so that no half-written file is ever visible."""
-    parent = target.rpartition("/")[0]
-    hidden = f"{parent}/.{uuid.uuid4().hex}.partial"
-    file_system.create_dir(parent)
-    with file_system.open_output_stream(hidden, compression=None) as stream:
-        stream.write(content)
-    try:
-        file_system.move(hidden, target)
-    except OSError:
-        file_system.delete_file(hidden)
-        raise
-
-
-def _free_name(file_system: arrow_fs.FileSystem, root: str, name: str) -> str:
-    """Mark each step of a name at which a file stands for a folder, or a folder for the file."""
-    *folders, file = name.split("/")
-    steps = [(folder, arrow_fs.FileType.File) for folder in folders]
-    free = ""
-    for step, obstacle in [*steps, (file, arrow_fs.FileType.Directory)]:
-        free += f"/{step}"
-        if file_system.get_file_info(root + free).type == obstacle:
-            free += _CLASH_MARK
-    return free[1:]
-
-
-def store_files(files: DataFrame, folder: str, reuse_days: float | None = None) -> DataFrame:
-    """Write each file byte for byte under its path, once the result is computed.
-
-    The result has the other columns of `files`, the name on disk as `stored_as`, and `reused` for
-    a file that was already there with the same bytes and at most `reuse_days` old. Rows with null
-    content only pass through. Repeating a task is harmless.
+def store_files(
+    files: DataFrame,
+    folder: str,
+    reuse_days: float | None = None,
+    origin: Folder | None = None,
+    keep_times: bool = False,
+) -> DataFrame:
+    """Write each file byte for byte under its `path`, once the result is computed.
+
+    The bytes are the row's `content`, or stream from the file of the `origin` with its `name`. Rows
+    in which that column is null only pass through. In its place, the result has the name on disk
+    as `stored_as`, and `reused` for a file that was already there with the same bytes and at most
+    `reuse_days` old. With `keep_times`, files get their `modified_at`. Repeating a task is harmless.
     """
-    storage.make_folder(files.sparkSession, folder)
-    folder = storage.qualified(files.sparkSession, folder)
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = connect(folder)
-
-        def reuse_or_write(name: str, content: pa.Buffer) -> tuple[str, bool]:
-            target = f"{root}/{name}"
-            if reuse_days is not None and _holds(file_system, target, content, reuse_days):
-                return name, True
-            try:
-                write_atomically(file_system, target, content)
-            except OSError:
-                if (free := _free_name(file_system, root, name)) == name:
-                    raise
-                return reuse_or_write(free, content)
-            return name, False
-
-        for batch in batches:
-            outcomes = [
-                reuse_or_write(name, content.as_buffer()) if content.is_valid else (None, None)
-                for name, content in zip(batch["_name"].to_pylist(), batch["content"])
-            ]
-            yield (
-                batch.drop_columns(["_name", "content"])
-                .append_column("stored_as", pa.array([name for name, _ in outcomes], pa.string()))
-                .append_column("reused", pa.array([reused for _, reused in outcomes], pa.bool_()))
-            )
-
-    others = StructType(list(files.drop("content").schema))
-    schema = others.add("stored_as", StringType()).add("reused", BooleanType())
-    return files.withColumn("_name", _name_on_disk(F.col("path"))).mapInArrow(store, schema)
+    spark, source = files.sparkSession, "content" if origin is None else "name"
+    storage.make_folder(spark, folder)
+    max_age_ms = F.lit(None if reuse_days is None else round(reuse_days * 86_400_000))
+    modified_ms = F.greatest(F.unix_millis("modified_at"), F.lit(0)) if keep_times else F.lit(None)
+    order = record(
+        name=_name_on_disk(F.col("path")),
+        source=source,
+        modified_ms=modified_ms.cast("bigint"),
+        reuse_since_ms=F.unix_millis(F.current_timestamp()) - max_age_ms.cast("bigint"),
+    )
+    outcome = _files_below(spark, storage.qualified(spark, folder)).store(
+        F.when(F.col(source).isNotNull(), order), origin and origin.access, _CLASH_MARK
+    )
+    return files.withColumn("_outcome", outcome).select("*", "_outcome.*").drop(source, "_outcome")
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
-    """Restore an archive table of files to a folder, and return that folder."""
-    store_files(files.select("path", "content"), folder).write.format("noop").mode("append").save()
+    """Restore an archive table of files to a folder, with their times if it has them."""
+    stored = store_files(files, folder, keep_times="modified_at" in files.columns)
+    stored.select("reused").write.format("noop").mode("append").save()
     return folder

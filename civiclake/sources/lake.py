@@ -6,17 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake import presets, schemas, storage
-from civiclake.operators.common.columns import require_columns
-from civiclake.operators.common.ranking import sort_nulls_last
+from civiclake import jvm, presets, schemas, storage
+from civiclake.operators.common.columns import present_columns, require_columns
+from civiclake.operators.common.ranking import INPUT_ORDER, sort_nulls_last, with_input_order
 from civiclake.session import run_together
-from civiclake.sources.tables import read_table, write_table
+from civiclake.sources.tables import earlier_paths, read_table, replace_table
 
 
 @dataclass(frozen=True)
 class Dataset:
     """Where and how a table is stored. It is read back from the first of its formats.
 
+    Rows that tie in `order` go by the columns in `ties`, or without those keep their input order.
     A `cheap` dataset comes straight from a scan or a shuffle, so it is not worth a checkpoint.
     """
 
@@ -26,6 +27,7 @@ class Dataset:
     order: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     cheap: bool = False
+    ties: tuple[str, ...] | None = None
 
 
 PARQUET_AND_CSV = ("parquet", "csv")
@@ -36,19 +38,25 @@ AUTHORITIES = Dataset(
     PARQUET_AND_CSV,
     order=("territorial_level", "authority_type", "authority_name_standardized", "entry_id"),
     required=schemas.REQUIRED_AUTHORITY_COLUMNS,
+    ties=(),
 )
 WORKBOOK_AUTHORITIES = Dataset("workbook_authorities", "clean", PARQUET_AND_CSV)
 LEGAL_ACTS = Dataset("legal_acts", "clean", order=("publication_date", "act_id"), cheap=True)
 LEGAL_PROVISIONS = Dataset("legal_provisions", "clean", order=schemas.PLACE_COLUMNS)
-PROCEDURES = Dataset("administrative_procedures", "clean", order=("procedure_id",), cheap=True)
+PROCEDURES = Dataset(
+    "administrative_procedures", "clean", order=("procedure_id",), cheap=True, ties=()
+)
 CUBE_CATALOG = Dataset("cube_catalog", "clean")
-CUBE_OBSERVATIONS = Dataset("cube_observations", "clean", order=presets.CUBE_DIMENSIONS)
+CUBE_OBSERVATIONS = Dataset(
+    "cube_observations", "clean", order=presets.CUBE_DIMENSIONS, ties=("document_id", "position")
+)
 SOURCE_INVENTORY = Dataset(
     "source_inventory",
     "processed",
     ("csv",),
     order=("source_category", "source_id"),
     required=schemas.INVENTORY_COLUMNS,
+    ties=(),
 )
 INDICATORS = Dataset(
     "indicators",
@@ -56,6 +64,7 @@ INDICATORS = Dataset(
     PARQUET_AND_CSV,
     order=("dimension", "indicator_code", "territorial_code", "reference_period", "breakdown_code"),
     required=schemas.REQUIRED_INDICATOR_COLUMNS,
+    ties=("indicator_id", "value"),
 )
 TERRITORIAL_COMPARISONS = Dataset(
     "territorial_comparisons",
@@ -63,6 +72,7 @@ TERRITORIAL_COMPARISONS = Dataset(
     PARQUET_AND_CSV,
     order=("indicator_name", "territorial_code", "reference_period"),
     required=schemas.REQUIRED_COMPARISON_COLUMNS,
+    ties=(),
 )
 QUALITY_REPORT = Dataset(
     "data_quality_report", "quality", ("csv",), order=("severity", "dataset_name", "check_name")
@@ -93,26 +103,26 @@ class Lake:
         return self.folder(dataset.layer, f"{dataset.name}.{file_format or dataset.formats[0]}")
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        """Replace a dataset in all its formats, and return it as stored.
+        """Replace a dataset in all its formats at once, and return it as stored.
 
         Sorting samples its input, so a checkpoint sees to it that the rows are computed once. That
         is the only scratch copy: all formats are written from the files of one sort.
         """
         require_columns(rows, dataset.required, dataset.name)
-        several_formats = len(dataset.formats) > 1
-        computed = unsorted = rows
-        if not dataset.cheap and (dataset.order or several_formats):
-            computed = unsorted = storage.checkpoint(rows)
-            if computed.rdd.getNumPartitions() == 1:
+        order, ties = present_columns(rows, dataset.order), dataset.ties
+        ready, scratch, several_formats = rows, [], len(dataset.formats) > 1
+        if not dataset.cheap and (order or several_formats):
+            if order and ties is None:
+                ready, ties = with_input_order(rows), [INPUT_ORDER]
+            scratch.append(ready := storage.checkpoint(ready))
+            if jvm.partition_count(ready) == 1:
                 # Told that there is one partition, Spark sorts without sampling or shuffling.
-                unsorted = computed.coalesce(1)
-        ready = sort_nulls_last(unsorted, dataset.order)
-        if dataset.order and several_formats:
-            ready = storage.shuffle_once(ready)
-        paths = [self.path(dataset, file_format) for file_format in dataset.formats]
-        run_together(self.spark, [partial(write_table, ready, path) for path in paths])
-        if computed is not rows:
-            storage.release(computed)
+                ready = ready.coalesce(1)
+        ready = sort_nulls_last(ready, order, ties)
+        if order and several_formats:
+            ready = jvm.shuffle_once(ready)
+        replace_table(ready, [self.path(dataset, file_format) for file_format in dataset.formats])
+        storage.release(*scratch)
         return read_table(self.spark, self.path(dataset), rows.schema)
 
     def publish_all(self, outputs: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
@@ -130,6 +140,11 @@ class Lake:
         except FileNotFoundError:
             return None
 
+    def previous(self, dataset: Dataset, schema: str | None = None) -> DataFrame | None:
+        """A dataset as it was before it was last replaced, or None."""
+        earlier = earlier_paths(self.spark, self.path(dataset))
+        return read_table(self.spark, earlier[0], schema) if earlier else None
+
     def read(self, dataset: Dataset, schema: str | None = None) -> DataFrame:
         """A stored dataset that an earlier step must have published."""
         rows = self.find(dataset, schema)

@@ -1,16 +1,16 @@
 """A folder of deliveries, each with the sidecar that was written beside it, if any."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import first_true
 from civiclake.functions.json import utf8_text
 from civiclake.operators.common.skew import latest_per_key
-from civiclake.sources.files import Folder, has_extension
+from civiclake.sources.deliveries import Deliveries
+from civiclake.sources.files import Folder, unpack_files
 from civiclake.sources.manifests import parse_manifests
-from civiclake.storage import checkpoint
+from civiclake.sources.tables import load_input
+from civiclake.storage import checkpoint, new_folder
 
 SIDECAR_SUFFIX = ".metadata.json"
 
@@ -22,6 +22,16 @@ PROVENANCE = {
 }
 
 
+def find_deliveries(
+    spark: SparkSession, data_dir: str, landing_dir: str | None, wanted: Column
+) -> Deliveries:
+    """The `wanted` files of a landing folder, or else of the archive, restored to a scratch one."""
+    if landing_dir is None:
+        archive = load_input(spark, data_dir, "landed_files").where(wanted)
+        landing_dir = unpack_files(archive, new_folder(spark, "landing"))
+    return Deliveries.of(Folder(spark, landing_dir)).where(wanted)
+
+
 def sidecar_path() -> Column:
     """Where the sidecar of `path` lies: the suffix takes the place of its last extension."""
     return F.concat(F.regexp_replace("path", r"\.[^./]*\z", ""), F.lit(SIDECAR_SUFFIX))
@@ -53,13 +63,9 @@ class LandingZone:
             listing = listing.join(known, "path", "left")
             is_sidecar &= F.col("known").isNull()
         listing = checkpoint(listing)
-        self.deliveries = listing.where(~is_sidecar).drop("known")
+        self.deliveries = Deliveries(folder, listing.where(~is_sidecar).drop("known"))
         self.sidecars = listing.where(is_sidecar).drop("known")
 
-    def read(self, extensions: Sequence[str]) -> DataFrame:
-        """The deliveries with one of the extensions, and their `content`."""
-        return self.folder.read(self.deliveries.where(has_extension(*extensions)))
-
     def provenance(self) -> DataFrame:
         """Each delivery's `sidecar_state` (absent, broken or ok), and what its sidecar says."""
         bodies = self.folder.read(self.sidecars).select(
@@ -68,7 +74,7 @@ class LandingZone:
         sidecars = parse_manifests(bodies, text_members=tuple(PROVENANCE.values()))
         states = {"absent": F.col("is_object").isNull(), "broken": ~F.col("is_object")}
         return (
-            self.deliveries.select("path", sidecar_path().alias("sidecar"))
+            self.deliveries.entries.select("path", sidecar_path().alias("sidecar"))
             .join(sidecars, "sidecar", "left")
             .select(
                 "path",
@@ -79,5 +85,5 @@ class LandingZone:
 
     def orphaned_sidecars(self) -> DataFrame:
         """The `path` of each sidecar whose delivery is gone."""
-        wanted = self.deliveries.select(sidecar_path().alias("path"))
+        wanted = self.deliveries.entries.select(sidecar_path().alias("path"))
         return self.sidecars.select("path").join(wanted, "path", "left_anti")

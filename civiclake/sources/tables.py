@@ -1,7 +1,8 @@
 """Tables in Parquet, CSV, JSON and workbooks, with the format chosen by the path's extension."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import PurePosixPath
 
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civiclake import storage
+from civiclake import jvm, storage
 from civiclake.operators.common.ranking import sort_nulls_last
 from civiclake.schemas import INPUT_SCHEMAS
+from civiclake.session import run_together
+from civiclake.sources import large_text
+from civiclake.sources.versions import Versions
 from civiclake.sources.workbooks import read_first_sheets
 
 log = logging.getLogger(__name__)
@@ -32,6 +36,11 @@ _READ_OPTIONS = {
     "csv": {"header": True, "escape": '"', "multiLine": True},
     "json": {},
 }
+# The reader options, in lower case, that change where a record or the header ends.
+_DIALECT_OPTIONS = set(
+    "charset comment delimiter encoding escape header linesep multiline quote sep".split()
+)
+_REPLACED = "replaced"
 
 # Stored bytes per task: fewer are not worth a task, and more are not worth spreading by a shuffle.
 _MIN_TASK_BYTES = 128 * 1024
@@ -45,6 +54,45 @@ def _format_of(path: str, known: Sequence[str]) -> str:
     return extension
 
 
+def _history(spark: SparkSession, path: str) -> tuple[Versions, str]:
+    """The versions that all formats of a table share, and the name of this format's folder."""
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return Versions(spark, f"{parent}{slash}_versions/{PurePosixPath(name).stem}"), name
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where a table lies: at its path, unless its writer stopped just before moving it there."""
+    versions, name = _history(spark, path)
+    waiting = (current := versions.current()) and storage.join_path(current, name)
+    return waiting if waiting and storage.exists(spark, waiting) else str(path)
+
+
+def earlier_paths(spark: SparkSession, path: str) -> list[str]:
+    """Where the tables that were replaced at a path are kept, the latest first."""
+    versions, name = _history(spark, path)
+    kept = (storage.join_path(folder, _REPLACED, name) for folder in versions.newest_first())
+    return [earlier for earlier in kept if storage.exists(spark, earlier)]
+
+
+def _load(spark: SparkSession, path: str, file_format: str, schema, given: Mapping) -> DataFrame:
+    options = _READ_OPTIONS[file_format] | dict(given)
+    if file_format == "json" and "multiLine" not in options:
+        # Cut at commas, not even an array on one endless line is held whole.
+        opening = spark.read.text(path, lineSep=",").where(F.col("value").rlike(r"\S")).first()
+        options["multiLine"] = bool(opening and opening.value.lstrip().startswith("["))
+    is_own_dialect = _DIALECT_OPTIONS & {name.lower() for name in given}
+    must_cut = options.get("multiLine") and not is_own_dialect and large_text.is_large(spark, path)
+    if must_cut and file_format == "csv" and large_text.has_one_record_per_line(spark, path):
+        options["multiLine"] = must_cut = False
+    try:
+        rows = spark.read.load(path, file_format, schema, **options)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raise FileNotFoundError(f"No table at {path}: the folder has no data files") from error
+    return large_text.read_in_pieces(rows, path, file_format, options) if must_cut else rows
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -56,46 +104,78 @@ def read_table(
 
     CSV and workbook cells are text unless a schema or `inferSchema=True` says otherwise, so codes
     keep their leading zeros. JSON may hold one record per line or one array of records per file.
-    Texts in `null_tokens` become null. Other options go to Spark's reader.
+    Texts in `null_tokens` become null. Other options go to Spark's reader. A large CSV file or JSON
+    array is shared among several tasks, unless the options change how records are delimited.
     """
-    path = str(path)
-    file_format = _format_of(path, [*_READ_OPTIONS, "xlsx"])
+    file_format, path = _format_of(path, [*_READ_OPTIONS, "xlsx"]), current_path(spark, path)
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
     if file_format == "xlsx":
         rows = read_first_sheets(spark, path)
     else:
-        options = _READ_OPTIONS[file_format] | options
-        if file_format == "json" and "multiLine" not in options:
-            first_line = spark.read.text(path).where("trim(value) != ''").first()
-            options["multiLine"] = bool(first_line and first_line.value.lstrip().startswith("["))
-        try:
-            rows = spark.read.load(path, file_format, schema, **options)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            raise FileNotFoundError(f"No table at {path}: the folder has no data files") from error
+        rows = _load(spark, path, file_format, schema, options)
     return rows.replace(list(null_tokens), None) if null_tokens else rows
 
 
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows as they are to a new folder of part files, whose name ends in its format."""
+    file_format = _format_of(path, list(_WRITE_OPTIONS))
+    options = _WRITE_OPTIONS[file_format]
+    rows.write.save(str(path), file_format, "error", list(partition_by) or None, **options)
+
+
+def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    _format_of(path, list(_WRITE_OPTIONS))
+    if not storage.exists(spark, storage.join_path(path, "_SUCCESS")):
+        unfinished_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
+        for name in storage.child_names(spark, path):
+            if not name.startswith(unfinished_parts):
+                raise FileExistsError(f"Refusing to replace {path}: {name} is not part of a table")
+
+
+def _move_into_place(versions: Versions) -> None:
+    """Move the tables of the current version to their paths, and keep those that lay there."""
+    spark, folder = versions.spark, versions.current()
+    parent = versions.root.rpartition("_versions/")[0]
+    for name in list(storage.child_names(spark, folder)) if folder else ():
+        if PurePosixPath(name).suffix[1:].lower() in _WRITE_OPTIONS:
+            if storage.exists(spark, parent + name):
+                storage.move(spark, parent + name, storage.join_path(folder, _REPLACED, name))
+            storage.move(spark, storage.join_path(folder, name), parent + name)
+
+
+def replace_table(rows: DataFrame, paths: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Replace a table in several formats at once. The paths differ only in their extension.
+
+    All formats are first written to a new version beside them, in `_versions`. One marker then
+    switches `read_table` over, so a failure at any moment leaves either the earlier table or the
+    new one, whole and in every format. Last, the folders are moved to their plain paths for other
+    tools. Nothing is deleted: see `earlier_paths`. A table must have one writer at a time, and a
+    path that holds anything but an earlier table is refused.
+    """
+    spark = rows.sparkSession
+    histories, names = zip(*(_history(spark, path) for path in paths))
+    if len({versions.root for versions in histories}) > 1:
+        raise ValueError(f"These are not formats of one table: {', '.join(map(str, paths))}")
+    _move_into_place(versions := histories[0])
+    for path in paths:
+        _require_replaceable(spark, path, partition_by)
+    with versions.next() as folder:
+        targets = (storage.join_path(folder, name) for name in names)
+        run_together(spark, [partial(save_table, rows, it, partition_by) for it in targets])
+    _move_into_place(versions)
+
+
 def write_table(
     rows: DataFrame, path: str, order: Sequence[str] = (), partition_by: Sequence[str] = ()
 ) -> None:
     """Replace the table at `path`, a folder of part files whose name ends in its format.
 
     Rows are sorted by those of the `order` columns that exist, nulls last, across the part files.
-    A path that holds anything but an earlier table is refused.
+    Ties keep their input order. A write that fails leaves the earlier table as it was.
     """
-    path = str(path)
-    file_format = _format_of(path, list(_WRITE_OPTIONS))
-    if not storage.exists(rows.sparkSession, storage.join_path(path, "_SUCCESS")):
-        unfinished_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
-        for name in storage.child_names(rows.sparkSession, path):
-            if not name.startswith(unfinished_parts):
-                raise FileExistsError(f"Refusing to replace {path}: {name} is not part of a table")
-    sort_nulls_last(rows, [*partition_by, *order] if order else []).write.save(
-        path, file_format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS[file_format]
-    )
+    ordered = sort_nulls_last(rows, [*partition_by, *order] if order else [])
+    replace_table(ordered, [path], partition_by)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -123,7 +203,7 @@ def load_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     if not spread:
         return rows
     # Spark has listed the table already, so asking it for the size opens no folder again.
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = jvm.estimated_bytes(rows)
     tasks = useful_tasks(spark, size)
     is_lumpy = size <= tasks * _MAX_SPREAD_BYTES and len(rows.inputFiles()) < tasks
     return rows.repartition(tasks) if is_lumpy else rows

@@ -11,7 +11,7 @@ from civiclake import presets, schemas
 from civiclake.functions.expressions import first_true
 from civiclake.functions.text import normalize_header
 from civiclake.sources import xlsx
-from civiclake.sources.files import has_extension, scan_files
+from civiclake.sources.files import Folder, has_extension, open_files
 from civiclake.storage import stage
 
 _SHEET_ROWS = pa.schema(
@@ -28,14 +28,14 @@ _MAX_COLUMNS = 16384
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def sheet_rows() -> Iterator[dict]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                try:
-                    for number, cells in xlsx.first_sheet_rows(content.as_py()):
-                        yield {"path": path, "sheet_row": number, "cells": cells}
-                    yield {"path": path}
-                except xlsx.DAMAGE as error:
-                    yield {"path": path, "damage": ascii(error)}
+        for path, file in open_files(batches):
+            content = file.read()
+            try:
+                for number, cells in xlsx.first_sheet_rows(content):
+                    yield {"path": path, "sheet_row": number, "cells": cells}
+                yield {"path": path}
+            except xlsx.DAMAGE as error:
+                yield {"path": path, "damage": ascii(error)}
 
     rows = sheet_rows()
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
@@ -43,12 +43,12 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def unpack_workbooks(files: DataFrame) -> DataFrame:
-    """The non-empty rows of each .xlsx file's first sheet, as `sheet_row` and `cells`.
+    """The non-empty rows of each workbook's first sheet, as `sheet_row` and `cells`.
 
-    Each file also gets a closing row without cells, whose `damage` says why reading broke off.
+    The files come in chunks, as from `Folder.stream`. A task holds one of them at a time, still
+    zipped. Each also gets a closing row without cells, whose `damage` says why reading broke off.
     """
-    workbooks = files.where(has_extension("xlsx")).select("path", "content")
-    return workbooks.mapInArrow(
+    return files.select("path", "name", "content").mapInArrow(
         _unpack, "path string, sheet_row int, cells array<string>, damage string"
     )
 
@@ -135,7 +135,8 @@ def workbook_records(
 
 def read_first_sheets(spark: SparkSession, path: str) -> DataFrame:
     """A workbook, or a folder of them, as a text table under the headers as written."""
-    sheet_rows = stage(unpack_workbooks(scan_files(spark, path, ["xlsx"])))
+    folder = Folder(spark, path)
+    sheet_rows = stage(unpack_workbooks(folder.stream(folder.listing.where(has_extension("xlsx")))))
     layouts = workbook_layouts(sheet_rows, required=())
     if bad := layouts.where(F.col("verdict").isin("unreadable", "header_clash")).first():
         raise ValueError(f"Cannot read workbook {bad.path}: {bad.damage or bad.verdict}")

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.jvm import checkpoint_folder, hadoop_path
 from civiclake.session import is_local
 
 # Where `checkpoint` and `stage` note on their result the folder they made. No other is removed.
@@ -17,46 +18,41 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.isFile(location)
 
 
 def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below a path, and their bytes."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     summary = file_system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 
 
 def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     """A file's bytes, and when it was last changed, in milliseconds since 1970."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     status = file_system.getFileStatus(location)
     return status.getLen(), status.getModificationTime()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme and without percent-encoding."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield the names directly inside a folder; nothing if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     if file_system.exists(location):
         children = file_system.listStatusIterator(location)
         while children.hasNext():
@@ -65,13 +61,21 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken, on the same file system."""
+    (file_system, origin), (_, location) = hadoop_path(spark, path), hadoop_path(spark, target)
+    file_system.mkdirs(file_system.makeQualified(location).getParent())
+    if file_system.exists(location) or not file_system.rename(origin, location):
+        raise OSError(f"Cannot move {path} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file; fail if it is already there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     file_system.create(location, False).close()
 
 
@@ -98,7 +102,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, keeping them in the shared folder."""
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    vars(saved)[_OWN_FOLDER] = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    vars(saved)[_OWN_FOLDER] = checkpoint_folder(saved)
     return saved
 
 
@@ -115,17 +119,6 @@ def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     return saved
 
 
-def shuffle_once(rows: DataFrame) -> DataFrame:
-    """Run the shuffles behind `rows` now, and let every later action read their files.
-
-    Nothing is copied, all actions see the same partitions, and a lost shuffle file is made again.
-    """
-    spark, plan = rows.sparkSession, rows._jdf
-    partitions = plan.queryExecution().toRdd()
-    same = spark._jsparkSession.internalCreateDataFrame(partitions, plan.schema(), False)
-    return DataFrame(same, spark)
-
-
 def release(*tables: DataFrame) -> None:
     """Free the space of results of `checkpoint` or `stage` that nothing will read again.
 
@@ -133,5 +126,5 @@ def release(*tables: DataFrame) -> None:
     """
     for rows in tables:
         if folder := vars(rows).pop(_OWN_FOLDER, None):
-            file_system, location = _locate(rows.sparkSession, folder)
+            file_system, location = hadoop_path(rows.sparkSession, folder)
             file_system.delete(location, True)
