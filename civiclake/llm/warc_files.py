@@ -1,10 +1,8 @@
 """Folders of WARC files as tables with one `record` per row. Each task streams its own files."""
 
 import gzip
-import io
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclake import storage
 from civiclake.llm.warc import RECORD_END, MalformedRecord, Message, declared_length
-from civiclake.sources.files import Folder, connect, has_extension, unpack_files
+from civiclake.sources.files import Folder, has_extension, open_files, unpack_files
 
 ARCHIVE_BYTES = 32 << 20
 
@@ -63,23 +61,19 @@ def _in_groups(items: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
         yield group
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = connect(folder)
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        with file_system.open_input_stream(root + file["name"], compression=None) as raw:
-            stream = io.BufferedReader(raw, _READ_BYTES)
-            if stream.peek(2).startswith(b"\x1f\x8b"):
-                stream = gzip.GzipFile(fileobj=stream, mode="rb")
-            for records in _in_groups(split_records(stream), _BATCH_BYTES):
-                yield pa.record_batch({"path": [file["path"]] * len(records), "record": records})
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, stream in open_files(batches):
+        if stream.peek(2).startswith(b"\x1f\x8b"):
+            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+        for records in _in_groups(split_records(stream), _BATCH_BYTES):
+            yield pa.record_batch({"path": [path] * len(records), "record": records})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The `path` and each `record` of the .warc, .wat, .wet and .gz files below a folder."""
     folder = Folder(spark, path)
     archives = folder.listing.where(has_extension("warc", "wat", "wet", "gz"))
-    files = folder.spread(archives).select("path", "name")
-    return files.mapInArrow(partial(_read_files, folder=folder.root), "path string, record binary")
+    return folder.stream(archives).mapInArrow(_read_files, "path string, record binary")
 
 
 def write_archives(
