@@ -9,7 +9,7 @@ chains those few numbers, and the segments are then repaired side by side, with
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -57,10 +57,15 @@ def _with_faults(segments: DataFrame, is_repeat: Column) -> DataFrame:
     return judged.withColumn("pattern", F.array_join(F.zip_with("rows", "faults", letters), ""))
 
 
-def _layers(pattern: str, costs: Costs) -> list[turn_order.Layer]:
-    faults = {fault[0]: fault for fault in FAULTS}
-    rows = zip(pattern[::2], map(faults.get, pattern[1::2]))
-    return [turn_order.row_layer(initial, fault, costs) for initial, fault in rows]
+def _layer_reader(costs: Costs) -> Callable[[str], list[turn_order.Layer]]:
+    """A function from a pattern to the layers of its rows."""
+    faults = {fault[0]: fault for fault in FAULTS} | {"-": None}
+    layers = {
+        initial + letter: turn_order.row_layer(initial, fault, costs)
+        for initial in "suax"
+        for letter, fault in faults.items()
+    }
+    return lambda pattern: [layers[pattern[at : at + 2]] for at in range(0, len(pattern), 2)]
 
 
 def _packed(turns: DataFrame) -> DataFrame:
@@ -109,9 +114,10 @@ def _cut_conversations(turns: DataFrame, segment_rows: int) -> DataFrame:
 
 def _chained(segments: DataFrame, costs: Costs) -> DataFrame:
     """Tell each segment its `entry` and `goal` on the best path, and the row `before` it."""
+    layers_of = _layer_reader(costs)
 
     def condense(patterns: pa.Array) -> pa.Array:
-        layers = (turn_order.condense(_layers(it, costs)) for it in patterns.to_pylist())
+        layers = (turn_order.condense(layers_of(it)) for it in patterns.to_pylist())
         edges = [[edge[:4] for edge in layer] for layer in layers]
         return pa.array(edges, pa.list_(pa.list_(pa.int64())))
 
@@ -139,10 +145,11 @@ def _chained(segments: DataFrame, costs: Costs) -> DataFrame:
 
 def _repaired(segments: DataFrame, costs: Costs) -> DataFrame:
     """Each segment's `steps` from its entry to its goal, its `gaps` and its `illegal` pairs."""
+    layers_of, closing = _layer_reader(costs), turn_order.closing_layer(costs)
 
     def plan_of(task: str) -> list[tuple]:
-        entry, goal, layers = int(task[0]), int(task[1]), _layers(task[2:], costs)
-        layers += [turn_order.closing_layer(costs)] * (goal == END)
+        entry, goal, layers = int(task[0]), int(task[1]), layers_of(task[2:])
+        layers += [closing] * (goal == END)
         path = enumerate(turn_order.best_path(layers, entry, goal))
         return [(*it, None if it.letter == "I" else at) for at, edge in path for it in edge.edits]
 

@@ -12,7 +12,6 @@ audit in alphabetical order, and its low digits spell that audit. No back pointe
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import cache
 from typing import NamedTuple
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT, END = range(5)
@@ -69,7 +68,6 @@ def _edge(source: int, target: int, *edits: Edit) -> Edge:
     return Edge(source, target, sum(edit.cost for edit in edits), int(digits, 8), edits)
 
 
-@cache
 def row_layer(initial: str, fault: str | None, costs: Costs) -> Layer:
     """The ways to take a row with this role initial and fault.
 
@@ -97,7 +95,6 @@ def row_layer(initial: str, fault: str | None, costs: Costs) -> Layer:
     return edges
 
 
-@cache
 def closing_layer(costs: Costs) -> Layer:
     """The insertions that finish a conversation from each state."""
     user, assistant = (Edit("I", role, costs.insert) for role in ("user", "assistant"))
