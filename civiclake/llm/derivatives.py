@@ -6,17 +6,16 @@ the response in their order, with the digests as claimed and as found. Ids are d
 response, so a repeated task or run writes the same bytes.
 """
 
-import codecs
 import json
-import re
 import uuid
-import zlib
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.llm.corpus import extend
 from civiclake.llm.html_text import Page
+from civiclake.llm.http_body import characters_of, entity_of
 from civiclake.llm.warc import (
     MalformedRecord,
     Message,
@@ -28,8 +27,6 @@ from civiclake.llm.warc import (
 from civiclake.llm.warc_files import read_archives, write_archives
 from civiclake.storage import join_path, stage
 
-MAX_INFLATED_BYTES = 256 << 20
-
 _COLUMNS = {
     "response_id": "string",
     "target_uri": "string",
@@ -42,69 +39,23 @@ _COLUMNS = {
     "text": "string",
     "problem": "string",
 }
-_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[^\n]*\n")
-_CHARSET = re.compile(rb"""(?i)charset\s*=\s*["']?([\w.:-]+)""")
-_BYTE_ORDER_MARKS = {
-    codecs.BOM_UTF8: "utf-8-sig",
-    codecs.BOM_UTF16_LE: "utf-16",
-    codecs.BOM_UTF16_BE: "utf-16",
-}
-# HTML requires a page to name its character set within so many bytes.
-_CHARSET_REACH = 1024
-
-
-def _entity(payload: bytes, headers: dict[str, str]) -> bytes:
-    """Undo chunking and compression. Crawlers often do so already but leave the header."""
-    if "chunked" in headers.get("transfer-encoding", "").lower() and _CHUNK_HEAD.match(payload):
-        chunks, done = [], 0
-        while (head := _CHUNK_HEAD.match(payload, done)) and (size := int(head[1], 16)):
-            done = head.end() + size
-            chunks.append(payload[head.end() : done])
-        payload = b"".join(chunks)
-    coding = headers.get("content-encoding", "").lower().removeprefix("x-")
-    if coding in ("", "identity") or coding == "gzip" and not payload.startswith(b"\x1f\x8b"):
-        return payload
-    if coding not in ("gzip", "deflate"):
-        raise MalformedRecord("unsupported_encoding")
-    has_header = payload.startswith((b"\x1f\x8b", b"\x78"))
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
-    try:
-        entity = inflater.decompress(payload, MAX_INFLATED_BYTES + 1)
-    except zlib.error as error:
-        raise MalformedRecord("broken_encoding") from error
-    if len(entity) > MAX_INFLATED_BYTES:
-        raise MalformedRecord("inflates_too_far")
-    return entity
-
-
-def _characters(entity: bytes, content_type: str) -> str:
-    """Decode by byte-order mark, by the header, by the page's own word, or else as UTF-8."""
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if entity.startswith(mark)]
-    named = (_CHARSET.search(place) for place in (content_type.encode(), entity[:_CHARSET_REACH]))
-    for charset in marked or (found[1].decode() for found in named if found):
-        try:
-            text = entity.decode(charset, "replace")
-            text.encode()
-            return text
-        except (LookupError, UnicodeError):
-            continue
-    return entity.decode("utf-8", "replace")
 
 
-def _content(http: Message) -> tuple[str, dict | None]:
-    """The plain text of a response, and what there is to say about it if it is a page."""
+def _content(http: Message, max_inflated_bytes: int | None) -> tuple[str, dict | None, bool]:
+    """The plain text of a response, what there is to say of it as a page, and if it is whole."""
     headers = http.by_name()
     content_type = headers.get("content-type", "text/html").lower()
     if not content_type.startswith(("text/html", "application/xhtml", "text/plain")):
         raise MalformedRecord("not_text")
-    characters = _characters(_entity(http.body, headers), content_type)
+    entity = entity_of(http.body, headers, max_inflated_bytes)
+    characters = characters_of(entity.content, content_type)
     if content_type.startswith("text/plain"):
-        return characters, None
+        return characters, None, entity.is_whole
     page = Page(characters)
-    return page.text(), {"title": page.title(), "links": page.links()}
+    return page.text(), {"title": page.title(), "links": page.links()}, entity.is_whole
 
 
-def _derive(record: bytes) -> dict:
+def _derive(record: bytes, max_inflated_bytes: int | None) -> dict:
     """The values of `_COLUMNS` for one record."""
     source = Message.parse(record, "WARC")
     fields = source.by_name()
@@ -139,16 +90,18 @@ def _derive(record: bytes) -> dict:
         checks["payload"] = matches_digest(http.body, fields.get("warc-payload-digest"))
         about["http"] = {"status_line": http.first_line, "fields": http.fields}
         about["payload"] = {"length": len(http.body), "digest": row["payload_digest"]}
-        row["text"], about["html"] = _content(http)
+        row["text"], about["html"], is_whole = _content(http, max_inflated_bytes)
     except MalformedRecord as problem:
         row["problem"] = about["problem"] = str(problem)
     else:
+        if not is_whole:
+            row["problem"] = about["problem"] = "incomplete_body"
         payload_digest = fields.get("warc-payload-digest", row["payload_digest"])
         add_record(
             "conversion",
             "text/plain; charset=utf-8",
             row["text"],
-            ("WARC-Truncated", fields.get("warc-truncated")),
+            ("WARC-Truncated", fields.get("warc-truncated", None if is_whole else "unspecified")),
             ("WARC-Source-Block-Digest", fields.get("warc-block-digest")),
             ("WARC-Source-Payload-Digest", payload_digest),
         )
@@ -160,35 +113,40 @@ def _derive(record: bytes) -> dict:
     return row
 
 
-def _derive_all(records: pa.Array) -> dict:
+def _derive_all(records: pa.Array, max_inflated_bytes: int | None) -> dict:
     rows = []
     for record in records.to_pylist():
         try:
-            rows.append(_derive(record or b""))
+            rows.append(_derive(record or b"", max_inflated_bytes))
         except MalformedRecord as problem:
             rows.append({"problem": str(problem)})
     return {name: [row.get(name) for row in rows] for name in _COLUMNS}
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, max_inflated_bytes: int | None = None) -> DataFrame:
     """Add to each WARC `record` its `metadata_record` and `conversion_record`, without a shuffle.
 
     Beside them come their ids, the `response_id`, `target_uri`, `payload_digest` and `text`, and
     whether the response's own `digests_match`, which is null if it claims none.
 
-    Every row stays, and `problem` says why it lacks a derivative. A null, damaged or non-response
-    record has neither. A response that holds no readable text, or that would inflate beyond
-    `MAX_INFLATED_BYTES`, has only metadata. An empty page has an empty text, and a long one is
-    converted whole. Repeated records give identical derivatives. An empty table gives an empty
-    table, and other columns are kept.
+    Every row stays, and `problem` says what it lacks. A null, damaged or non-response record has
+    neither derivative. A response that holds no readable text has only metadata. One whose body
+    breaks off is an `incomplete_body`: its text is kept as far as it goes, and marked as truncated.
+    An empty page has an empty text, and one of any length is converted whole, unless a guard
+    against compression bombs is asked for with `max_inflated_bytes`. Repeated records give
+    identical derivatives. An empty table gives an empty table, and other columns are kept.
     """
     fields = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return extend(records, "record", _derive_all, fields)
+    derive = partial(_derive_all, max_inflated_bytes=max_inflated_bytes)
+    return extend(records, "record", derive, fields)
 
 
-def convert_archives(spark: SparkSession, warc_dir: str, output_dir: str) -> DataFrame:
+def convert_archives(
+    spark: SparkSession, warc_dir: str, output_dir: str, max_inflated_bytes: int | None = None
+) -> DataFrame:
     """Turn a folder of WARC files into the folders `wat` and `wet`, and report on each record."""
-    derived = stage(build_derivatives(read_archives(spark, warc_dir)).drop("record", "text"))
+    crawled = read_archives(spark, warc_dir)
+    derived = stage(build_derivatives(crawled, max_inflated_bytes).drop("record", "text"))
     for kind, column in (("wat", "metadata_record"), ("wet", "conversion_record")):
         records = derived.select(column).toDF("record")
         write_archives(records, join_path(output_dir, kind), f"warc.{kind}.gz")

@@ -1,7 +1,8 @@
 """The visible text, title and links of HTML pages, however badly they are formed.
 
-Every pattern here runs in time proportional to the page: an element that is never closed simply
-lasts to the end.
+Tags, comments and hidden elements are found in one pass from the left, so what only looks like one
+of them inside another, or inside a quoted attribute, is never taken for it. Every pattern here runs
+in time proportional to the page: an element that is never closed simply lasts to the end.
 """
 
 import re
@@ -18,53 +19,61 @@ _BLOCKS = (
     " hr li main nav ol option p pre section table td th title tr ul"
 ).split()
 
-# These three patterns mean the same in Python and in Java.
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+>?"""
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|$)|(script|style|template)\b.*?(?:</\1\s*>|$))"
-_TAG = rf"<[a-zA-Z/!?]{_TAG_REST}"
-
-_HIDDEN_PARTS = re.compile(_HIDDEN)
-_TAGS = re.compile(_TAG)
-_BLOCK_TAGS = re.compile(rf"(?i)</?(?:{'|'.join(_BLOCKS)})(?![\w-])")
-_TITLE = re.compile(rf"(?i)<title\b{_TAG_REST}([^<]*)")
-_LINK_TAGS = re.compile(rf"(?i)<(a|link|img|iframe)(\s{_TAG_REST})")
+# These patterns mean the same in Python and in Java.
+_NAME_END = r"(?![^\s/>])"
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+>?+"""
+_HIDDEN = (
+    rf"(?i:(script|style|template){_NAME_END}{_TAG_REST}"
+    rf"(?:(?<=/>)|.*?(?:</\1{_NAME_END}{_TAG_REST}|$)))"
+)
+_MARKUP = rf"(?s)<(?:!--(?:-?>|.*?(?:--!?>|$))|{_HIDDEN}|([a-zA-Z/!?]{_TAG_REST}))"
+
+_MARKUP_PARTS = re.compile(_MARKUP, re.ASCII)
+_BLOCK_TAG = re.compile(rf"(?i)/?(?:{'|'.join(_BLOCKS)}){_NAME_END}")
+_TITLE_TAG = re.compile(rf"(?i)title{_NAME_END}")
+_LINK_TAG = re.compile(r"(?i)(a|link|img|iframe)\s")
 _TARGET = re.compile(r"""(?i)\s(?:href|src)\s*+=\s*+(?:"([^"]*)|'([^']*)|([^\s>]+))""")
-_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 
 def _unescape(text: str) -> str:
-    """Resolve entities. Python would refuse to read a number of thousands of digits."""
-    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+    """Resolve entities. Python refuses thousands of digits, and eight are beyond Unicode anyway."""
+    return unescape(_LONG_NUMBER.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
 
 
 def visible_text_column(html: ColumnOrName) -> Column:
     """A page without its scripts, styles, comments, tags and entities, computed in the JVM."""
-    return F.regexp_replace(html, rf"{_HIDDEN}|{_TAG}|&#?\w++;", " ")
+    return F.regexp_replace(html, rf"{_MARKUP}|&#?\w++;", " ")
 
 
 class Page:
-    """An HTML page without its scripts, styles and comments."""
+    """An HTML page as its tags, each with the text after it. What is hidden is an empty tag."""
 
     def __init__(self, html: str):
-        self._markup = _HIDDEN_PARTS.sub("", html)
+        parts = _MARKUP_PARTS.split(html)
+        self._tags, self._texts = ["", *(tag or "" for tag in parts[2::3])], parts[::3]
 
     def title(self) -> str | None:
         """The text of the first title element."""
-        found = _TITLE.search(self._markup)
-        return " ".join(_unescape(found[1]).split()) if found else None
+        for tag, text in zip(self._tags, self._texts):
+            if _TITLE_TAG.match(tag):
+                return " ".join(_unescape(text).split())
+        return None
 
     def links(self) -> list[dict[str, str]]:
         """The `tag` and `url` of every link and embedded resource, as written."""
-        targets = ((tag, _TARGET.search(rest)) for tag, rest in _LINK_TAGS.findall(self._markup))
         return [
-            {"tag": tag.lower(), "url": _unescape(found[found.lastindex])}
-            for tag, found in targets
-            if found
+            {"tag": link[1].lower(), "url": _unescape(found[found.lastindex])}
+            for link in filter(None, map(_LINK_TAG.match, self._tags))
+            if (found := _TARGET.search(link.string))
         ]
 
     def text(self) -> str:
         """The words that a reader sees, with one line for each block."""
-        flat = self._markup.replace("\n", " ")
-        blocks = _TAGS.sub(lambda tag: "\n" if _BLOCK_TAGS.match(tag[0]) else "", flat)
-        lines = (" ".join(line.split()) for line in _unescape(blocks).split("\n"))
+        blocks = [[]]
+        for tag, text in zip(self._tags, self._texts):
+            if _BLOCK_TAG.match(tag):
+                blocks.append([])
+            blocks[-1].append(_unescape(text) if "&" in text else text)
+        lines = (" ".join("".join(block).split()) for block in blocks)
         return "\n".join(filter(None, lines))

@@ -1,12 +1,17 @@
 """All records and pages here are made up for the tests, and some are deliberately damaged."""
 
+import base64
+import email
 import gzip
+import hashlib
 import json
+import random
 import time
+from html.parser import HTMLParser
 
 import pytest
 
-from civiclake.llm.derivatives import build_derivatives, convert_archives
+from civiclake.llm.derivatives import _derive, build_derivatives, convert_archives
 from civiclake.llm.html_text import Page
 from civiclake.llm.warc import Message, digest, format_record, matches_digest
 from civiclake.llm.warc_files import read_archives, write_archives
@@ -113,6 +118,10 @@ def test_odd_rows_stay_with_the_reason(spark):
         ('<p title="1 > 0">1 < 2 &lt;p&gt;\n  and<LI>on', "1 < 2 <p> and\non"),
         ("kept<script>never closed", "kept"),
         ("<p class=it's>text", "text"),
+        ("<style-guide>a</style-guide>b", "ab"),
+        ('a<img alt="a <script> tag">b<input value="<!--">c', "abc"),
+        ('a<script src="a.js"/>b', "ab"),
+        pytest.param(f"&#{'0' * 5000}65;", "A", id="leading zeros"),
         pytest.param(f"&#{'9' * 5000};&#xD800;", "\N{REPLACEMENT CHARACTER}" * 2, id="bad codes"),
     ],
 )
@@ -150,3 +159,75 @@ def test_archives_are_read_past_damage_and_converted(spark, tmp_path):
         assert stored == in_order((row[column],) for row in expected)
     with pytest.raises(FileExistsError):
         write_archives(frame(spark, "record binary", []), crawl)
+
+
+def test_a_body_is_whole_or_says_that_it_is_not(spark):
+    text = corpora.prose(1, 5000)
+    body, packed = text.encode(), gzip.compress(text.encode())
+    zipped, chunked = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+    whole = {
+        response(gzip.compress(body[:99]) + gzip.compress(body[99:]), zipped): text,
+        response(b"Dear reader\r\n" + body, chunked): f"Dear reader {text}",
+        response(b"12\r\n" + body, chunked): f"12 {text}",
+        response(b"0\r\n\r\n" + body, chunked): f"0 {text}",
+        response(b"2024\nwas a year", chunked): "2024 was a year",
+        response(b"<!--%b--><meta charset=cp1252>\xe8" % body): "è",
+    }
+    cut_off = [
+        response(packed[: len(packed) // 2], zipped),
+        response(b"%x\r\n%b" % (len(body), body[:-9]), chunked),
+        response(b"63\r\n%b\r\n" % body[:99], chunked),
+        response(body[:-9], f"Content-Length: {len(body)}"),
+    ]
+    rows = derive(spark, *cut_off, *whole)
+    assert [(row.text, row.problem) for row in rows[4:]] == [(it, None) for it in whole.values()]
+    for row in rows[:4]:
+        assert row.problem == "incomplete_body" and row.text and text.startswith(row.text)
+        assert opened(row.conversion_record)[0]["warc-truncated"] == "unspecified"
+
+
+def test_no_body_is_too_large_unless_a_limit_is_asked_for():
+    member = gzip.compress(b"word" * (1 << 18))
+    record = response(member * 257, "Content-Type: text/plain", "Content-Encoding: gzip")
+    assert len(_derive(record, None)["text"]) == 257 << 20
+    assert _derive(record, 1 << 20)["problem"] == "inflates_too_far"
+
+
+class PlainReader(HTMLParser):
+    """The standard library's reading of a page, for the few elements of the generated ones."""
+
+    text, hidden = "", False
+
+    def handle_starttag(self, tag, attributes):
+        self.hidden = tag in ("script", "style")
+        self.text += "\n" * (tag in ("p", "br", "li"))
+
+    def handle_endtag(self, tag):
+        self.handle_starttag(tag, [])
+        self.hidden = False
+
+    def handle_data(self, data):
+        self.text += "" if self.hidden else data.replace("\n", " ")
+
+
+def test_generated_pages_match_the_standard_parsers(spark):
+    parts = [
+        *"word è 1<2 > &amp; &#233; &lt;p&gt; <p> </p> <BR/> <li> <b> </b> <style-guide>".split(),
+        *(" ", "\n", "<!-- <p> ' -->", "<!DOCTYPE html>", '<script src="a.js"/>', "<a href=x>"),
+        *('<img alt="a <script> tag">', "<input value='<!--'>", '<p title="1 > 0">'),
+        *('<script>if (a<b) "</p>"</script>', "<STYLE media='>'>p > b {}</style >"),
+    ]
+    pages = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(300)]
+    rows = derive(spark, *(response(page.encode(), name=str(at)) for at, page in enumerate(pages)))
+    for at, (page, row) in enumerate(zip(pages, rows, strict=True)):
+        reader = PlainReader()
+        reader.feed(page)
+        reader.close()
+        lines = (" ".join(line.split()) for line in reader.text.split("\n"))
+        expected = "\n".join(filter(None, lines)).encode()
+        record = email.message_from_bytes(bytes(row.conversion_record).removeprefix(b"WARC/1.1\r\n"))
+        sha1 = base64.b32encode(hashlib.sha1(expected).digest()).decode()
+        assert record.get_payload(decode=True) == expected + b"\r\n\r\n"
+        assert record["Content-Length"] == str(len(expected))
+        assert record["WARC-Block-Digest"] == f"sha1:{sha1}"
+        assert record["WARC-Refers-To"] == f"<urn:test:{at}>"
