@@ -2,11 +2,13 @@
 
 A signature is a common anchor word with a chain of the content words that follow it. Prose is full
 of anchors, while menus, adverts and footers have few, so the signatures describe a page's article
-and ignore its frame.
+and ignore its frame. Far from any anchor every word starts a chain, so that lists, code and other
+languages are described too, and not just by the odd English line in them.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from civiclake.functions.expressions import ColumnOrName
 from civiclake.llm import arrays
 from civiclake.llm.arrays import Words
-from civiclake.llm.corpus import slab_udf
+from civiclake.llm.corpus import one_row_per_id, slab_udf
 from civiclake.llm.set_join import BLOCK_SETS, InvertedLists, Tile, similarity_classes
+from civiclake.storage import release, stage
 
 # Articles and forms of "to be" in English, German, French, Spanish and Italian.
 ANCHORS = (
@@ -49,22 +52,25 @@ class SpotSigs:
     """Signatures that chain `chain_length` content words, taking every `distance`-th one.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. The end of
-    the text cuts a chain short. In a text without anchors every word serves as one, so that such
-    texts still differ. Only a null or wordless text has no signatures. Texts are used whole.
+    the text cuts a chain short. A word with no anchor within `reach` words on either side serves as
+    one. So only a null or wordless text has no signatures. Texts are used whole.
     """
 
     anchors: Sequence[str] = ANCHORS
     function_words: Sequence[str] = FUNCTION_WORDS
     chain_length: int = 3
     distance: int = 1
+    reach: int = 8
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct signature hashes of each text, and its offset in them."""
         words = Words.of(texts, lower=True, separators=_SEPARATORS)
         hashes, owners = words.hashes(), arrays.owners_of(words.offsets)
         is_anchor = _is_one_of(hashes, self.anchors)
-        lacks_anchors = arrays.sums_by(is_anchor, words.offsets) == 0
-        spots = np.flatnonzero(is_anchor | lacks_anchors[owners])
+        anchors_before, places = arrays.offsets_of(is_anchor), np.arange(len(hashes))
+        first = np.maximum(places - self.reach, words.offsets[owners])
+        stop = np.minimum(places + self.reach + 1, words.offsets[owners + 1])
+        spots = np.flatnonzero(is_anchor | (anchors_before[first] == anchors_before[stop]))
         is_content = ~_is_one_of(hashes, [*self.anchors, *self.function_words])
 
         content, content_before = hashes[is_content], arrays.offsets_of(is_content)
@@ -102,9 +108,12 @@ class SpotSigs:
         `doc_id` become one, with the greatest text. An empty table gives an empty table, and other
         columns are ignored.
         """
-        classes = similarity_classes(
-            docs, self.sets, pruned_matches, percent, block_sets, count_links
-        )
+        # Signatures are far smaller than their texts, so they take the place of those in the join.
+        packed = slab_udf(lambda texts: arrays.to_blobs(*self.sets(texts)), "binary")("text")
+        signed = stage(one_row_per_id(docs.select("doc_id", "text")).withColumn("text", packed))
+        unpack = partial(arrays.from_blobs, dtype=np.uint64)
+        classes = similarity_classes(signed, unpack, pruned_matches, percent, block_sets, count_links)
+        release(signed)
         return classes.withColumnsRenamed({"size": "n_signatures", "component_id": "class_id"})
 
 

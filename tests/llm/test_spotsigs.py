@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, frame
 def plain_signatures(text: str | None, how: SpotSigs = SpotSigs()) -> set[tuple]:
     tokens = re.findall("[a-z0-9]+", (text or "").lower())
     skipped = {*how.anchors, *how.function_words}
-    spots = [at for at, word in enumerate(tokens) if word in how.anchors] or range(len(tokens))
+    anchors = [at for at, word in enumerate(tokens) if word in how.anchors]
+    near = {at + step for at in anchors for step in range(-how.reach, how.reach + 1)}
+    spots = [*anchors, *set(range(len(tokens))) - near]
     chains = ([word for word in tokens[at + 1 :] if word not in skipped] for at in spots)
     return {
         (tokens[at], *chain[how.distance - 1 :: how.distance][: how.chain_length])
@@ -28,7 +30,9 @@ def test_signatures_are_anchors_with_the_content_words_after_them():
 
 @given(
     st.lists(st.lists(st.sampled_from("The a of x y, z".split())).map(" ".join), max_size=4),
-    st.builds(SpotSigs, chain_length=st.integers(1, 3), distance=st.integers(1, 2)),
+    st.builds(
+        SpotSigs, chain_length=st.integers(1, 3), distance=st.integers(1, 2), reach=st.integers(0, 9)
+    ),
 )
 def test_hashed_sets_overlap_as_the_plain_ones_do(texts, how):
     hashes, offsets = how.sets(pa.array(texts, pa.string()))
@@ -75,6 +79,15 @@ def test_classes_stay_exact_when_links_are_not_counted(spark):
     assert_same_rows(result, [row[:3] for row in corpora.classes_by_all_pairs(sets, 75)])
 
 
+def test_a_shared_footer_does_not_make_texts_without_anchors_alike(spark):
+    def russian(stem: str) -> str:
+        return " ".join(f"{stem}{at}" for at in range(60)) + " Follow the site for more news"
+
+    rows = [(1, russian("слово")), (2, russian("текст")), (3, f"Новое {russian('слово')}")]
+    classes = SpotSigs().near_duplicates(documents(spark, rows)).select("doc_id", "class_id")
+    assert_same_rows(classes, [(1, 1), (2, 2), (3, 1)])
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert SpotSigs().near_duplicates(docs).isEmpty()
