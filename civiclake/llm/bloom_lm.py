@@ -32,6 +32,8 @@ _FINGERPRINT = np.uint32
 _NO_CEILING = 64
 # The middle of the counts that share a level: 0, 1, 2.5, 5.5 and so on.
 _EXPECTED_COUNTS = np.append(0, 1.5 * 2.0 ** np.arange(_NO_CEILING) - 0.5)
+_MIN_SHARDS = 16
+_ROW_BYTES = 32
 _CACHE_BITS = 20
 _LINE_WORDS = 8
 # Patterns of three bits, one in each third of a word, chosen by the scrambled numbers from 0 on.
@@ -149,13 +151,14 @@ class Smoothing:
     """Interpolation of each order with the one below, under a Dirichlet prior.
 
     P(w | h) = (c(h w) + `prior_weight` * P(w | shorter h)) / (c(h) + `prior_weight`), and single
-    tokens are smoothed by adding one. As the counts are quantised, probabilities sum only roughly
-    to one.
+    tokens are smoothed by adding one. `tokens` adds up their counts as the filter gives them back,
+    so their probabilities sum to one. After a history they do so only as nearly as its quantised
+    count matches the sum of those of its continuations.
     """
 
     order: int
     prior_weight: float
-    tokens: int
+    tokens: float
     distinct_tokens: int
 
     def log_probabilities(self, tokens: Tokens, levels_of) -> np.ndarray:
@@ -190,8 +193,8 @@ class BloomLanguageModel:
 
     Tokens are words with A to Z lower-cased, and one end mark. So a null or empty text is that
     mark alone. Texts of any length are used whole. Repeated rows count each time and score alike,
-    and ids play no part. A model of an empty table gives every text the score 0. Scoring an empty
-    table gives an empty table, and other columns are kept.
+    and neither ids nor partitions play a part. A model of an empty table gives every text the score
+    0. Scoring an empty table gives an empty table, and other columns are kept.
     """
 
     shards: DataFrame
@@ -206,20 +209,23 @@ class BloomLanguageModel:
         """Count all n-grams of all texts up to `order`. At 8 bits, 1 probe in 40 passes wrongly."""
         if order < 1 or bits_per_entry < 2 or prior_weight <= 0:
             raise ValueError("order and prior_weight must be positive, bits_per_entry at least 2")
-        shard_count = exchange.slab_count(docs, keys_per_word=max(1, order - 1))
+        # The shards decide which probes pass wrongly, so their number follows from the rows alone.
+        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
+        shard_count = max(_MIN_SHARDS, 1 + size * max(1, order - 1) // arrays.SLAB_BYTES)
 
         def count(slab: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             return Tokens(slab["text"]).counted(order, first_place=1)
 
         def build(cells: pa.Table) -> pa.Table:
             keys, counts, _ = exchange.sum_counts(cells, _FINGERPRINT)
-            single = counts[keys & 1 == 1]
-            bits = LogFrequencyFilter.build(keys, counts, bits_per_entry).words.tobytes()
-            summary = {"bits": [bits], "tokens": [single.sum()], "distinct": [len(single)]}
+            shard, single = LogFrequencyFilter.build(keys, counts, bits_per_entry), keys[keys & 1 == 1]
+            stored = _EXPECTED_COUNTS.take(shard.levels(single, np.zeros(len(single), np.int64)))
+            summary = {"bits": [shard.words.tobytes()], "tokens": [stored.sum()]}
+            summary["distinct"] = [len(single)]
             return pa.table({"bucket": cells["bucket"][:1], **summary})
 
         by_bucket = exchange.counts_by_bucket(docs.select("text"), count, shard_count, _FINGERPRINT)
-        schema = "bucket bigint, bits binary, tokens bigint, distinct bigint"
+        schema = "bucket bigint, bits binary, tokens double, distinct bigint"
         shards = exchange.settle(by_bucket.applyInArrow(build, schema))
         sums = (F.zeroifnull(F.sum(of)) for of in (F.octet_length("bits"), "tokens", "distinct"))
         filter_bytes, *totals = shards.agg(*sums).first()

@@ -24,13 +24,13 @@ def plain_scores(training: list, texts: list, order: int, prior: float) -> list[
     counts = Counter(
         gram[skip:] for text in training for gram in histories(text) for skip in range(len(gram))
     )
-    singles = [count for gram, count in counts.items() if len(gram) == 1]
-    mass = sum(singles) + len(singles) + 1
 
     def quantised(gram) -> float:
         low = 2 ** counts[gram].bit_length() // 2
         return (3 * low - 1) / 2 if low else 0
 
+    mass = sum(quantised(gram) + 1 for gram in counts if len(gram) == 1) + 1
+
     def probability(gram) -> float:
         if len(gram) == 1:
             return (quantised(gram) + 1) / mass
@@ -65,6 +65,31 @@ def test_both_ways_of_scoring_match_a_dictionary_even_among_odd_rows(spark, orde
         corpora.assert_other_columns_kept(scored, "score")
 
 
+def zipf_texts(count: int) -> list[str]:
+    chance, weights = random.Random(0), [1 / rank for rank in range(1, 2001)]
+    return [" ".join(map(str, chance.choices(range(2000), weights, k=200))) for _ in range(count)]
+
+
+def test_default_scores_are_near_the_dictionary_at_any_partition_count(spark, settings):
+    texts, runs = zipf_texts(300), []
+    for partitions in (4, 5, 211):
+        settings({"spark.sql.shuffle.partitions": str(partitions)})
+        docs = documents(spark, enumerate(texts)).repartition(partitions % 7)
+        model = BloomLanguageModel.train(docs.where("doc_id < 250"))
+        runs.append([row.score for row in sorted(model.score(docs).collect())])
+    assert runs[0] == runs[1] == runs[2]
+    assert runs[0] == pytest.approx(plain_scores(texts[:250], texts, 3, 1000.0), rel=0.03)
+
+
+@pytest.mark.parametrize("texts", [["a b c"] * 1024, zipf_texts(50)], ids=["copies", "zipf"])
+def test_the_probabilities_of_single_tokens_sum_to_one(spark, texts):
+    model = BloomLanguageModel.train(documents(spark, enumerate(texts)), order=1)
+    vocabulary = ["", "unseen", *{word for text in texts for word in text.split()}]
+    scored = sorted(model.score(documents(spark, enumerate(vocabulary))).collect())
+    end, *with_end = (10**row.score for row in scored)
+    assert end + sum(with_end) / end == pytest.approx(1, abs=0.001)
+
+
 def test_word_order_matters_in_held_out_text(spark):
     chance, phrases = random.Random(0), [prose(seed, 6) for seed in range(30)]
     texts = [" ".join(chance.choices(phrases, k=20)) for _ in range(301)]
