@@ -14,10 +14,11 @@ from civiclake.llm.debruijn import remove_repeated_spans
 from civiclake.llm.decontamination import BenchmarkIndex
 from civiclake.llm.exchange import settle
 from civiclake.llm.fair_mixing import Mix, repeating_weights
+from civiclake.llm.html_text import visible_text_column
 from civiclake.llm.jaccard_join import jaccard_components
 from civiclake.llm.quality_rules import FORM_RULES, fails_base_rules, text_measures
 from civiclake.llm.subword_classifier import SubwordClassifier
-from civiclake.llm.url_templates import TemplateFilter, is_bad_page
+from civiclake.llm.url_templates import TemplateFilter
 from civiclake.sources.tables import load_input
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -39,9 +40,14 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_input(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _in_fold(folds: int, fold: int) -> Column:
+def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = load_input(spark, data_dir, "labels", spread=False)
+    return labels.select("doc_id", F.col("quality").alias("label"))
+
+
+def _in_fold(folds: int, fold: int, id_column: str = "doc_id") -> Column:
     """A split by id that any other tool can repeat. A row without id is in no fold."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+    return (F.crc32(F.col(id_column).cast("string")) % folds).eqNullSafe(fold)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +92,7 @@ def token_digests(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality with a classifier that never sees a third of the labels."""
     docs, held_out = _texts(spark, data_dir), _in_fold(3, 1)
-    labels = load_input(spark, data_dir, "labels", spread=False).where(~held_out)
-    model = SubwordClassifier.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    model = SubwordClassifier.train(docs, _quality_labels(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -111,10 +116,33 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL: by rule, or else by how the pages of its template read."""
-    pages = load_input(spark, data_dir, "pages")
-    judged = TemplateFilter().decide(pages, is_bad_page("html"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+    """Allow or block each page's URL: by rule, or else by how the pages of its template read.
+
+    A page `is_bad` if the quality classifier, trained on the labelled documents, says so of its
+    visible text. The labels of a fifth of the pages are `held_out` from the tree.
+    """
+    model = SubwordClassifier.train(_texts(spark, data_dir), _quality_labels(spark, data_dir))
+    pages = load_input(spark, data_dir, "pages").withColumn("text", visible_text_column("html"))
+    is_bad = F.when(F.col("html").isNotNull(), F.col("score") < 0.5).alias("is_bad")
+    held_out = _in_fold(5, 0, "page_id").alias("held_out")
+    labelled = settle(model.score(pages).select("page_id", "url", is_bad, held_out))
+    judged = TemplateFilter().decide(labelled, F.expr("if(held_out, NULL, is_bad)"), URL_RULES)
+    return judged.select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity", "is_bad", "held_out"
+    )
+
+
+def url_filter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the templates foresee the labels of the held-out pages that no rule covers."""
+    unseen = url_verdicts(spark, data_dir).where("held_out AND rule IS NULL AND is_bad IS NOT NULL")
+    blocked, is_bad = F.col("verdict") == "block", F.col("is_bad")
+    return unseen.agg(
+        F.count("*").alias("pages"),
+        F.count_if(is_bad).alias("bad_pages"),
+        F.count_if(blocked).alias("blocked_pages"),
+        F.try_divide(F.count_if(blocked & is_bad), F.count_if(blocked)).alias("precision"),
+        F.try_divide(F.count_if(blocked & is_bad), F.count_if(is_bad)).alias("recall"),
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,38 +5,57 @@ The paths of each host form a tree, which is generalised from the root down:
 
 - numbers and long hex ids become `{n}` and `{id}`;
 - sibling segments that each lead to only a few URLs are variable, and become `*`;
-- larger siblings whose shares of bad labels cannot be told apart merge into one branch, named
-  after the first of them with a `+`.
+- larger siblings are sorted by their share of bad labels, and neighbours that cannot be told apart
+  merge into one branch, named after the first of them with a `+`.
 
 A template is rejected if its smoothed share of bad labels is high, and so are all its URLs,
-labelled or not. The tree is a table and each level is an aggregate with salted joins, so a host of
-any size is spread over the cluster.
+labelled or not. A subtree of bounded size is finished in one task. Only larger ones take a step as
+an aggregate with salted joins, so a host of any size is spread over the cluster, and a deep one
+holds up no other.
 """
 
+import math
 import string
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import ColumnOrName, bind, first_true, record
+from civiclake.functions.expressions import ColumnOrName, named, record
 from civiclake.llm.corpus import spare_name, spread_last, text_or_empty
-from civiclake.llm.html_text import visible_text_column
-from civiclake.llm.quality_rules import FORM_RULES
 from civiclake.operators.common.columns import present_columns
 from civiclake.operators.common.skew import look_up, salted_lookup, with_group_aggregates
+from civiclake.session import shuffle_width
 from civiclake.storage import release, stage
 
-# Words that mark gambling, pornography and pill spam.
-SPAM_WORDS = ("casino", "poker", "betting", "porn", "xxx", "viagra", "cialis", "pills")
-
 # The parts of a path that are variable by their look alone.
 _VARIABLES = {
     "{id}": r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?!\d+\b)[0-9a-f]{16,})\b",
     "{n}": r"\d+",
 }
 _COUNTS = ("urls", "labelled", "bad")
+# Sibling branches are pooled by grade: one of these two, or else their whole percentage of bad labels.
+_RARE, _UNLABELLED = -2, -1
+
+
+class _Pool(NamedTuple):
+    """Some sibling branches: how many they are, the `first` of their names, and their labels."""
+
+    grade: int
+    members: int
+    first: str
+    labelled: int
+    bad: int
+
+    def merged(self, other: "_Pool") -> "_Pool":
+        members, first = self.members + other.members, min(self.first, other.first)
+        labelled, bad = self.labelled + other.labelled, self.bad + other.bad
+        return _Pool(self.grade, members, first, labelled, bad)
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -50,17 +69,6 @@ def path_of(url: ColumnOrName) -> Column:
     return F.regexp_extract(text_or_empty(url), "://[^/?#]*([^?#]*)", 1)
 
 
-def is_bad_page(html: ColumnOrName) -> Column:
-    """A weak label: whether a page's text has a spam word or the form of junk; null for no page."""
-    spam = rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b"
-
-    def is_bad(text: Column) -> Column:
-        flaws = {"spam": text.rlike(spam)} | {name: rule(text) for name, rule in FORM_RULES.items()}
-        return F.when(text.isNotNull(), first_true(flaws).isNotNull())
-
-    return bind(visible_text_column(html), is_bad)
-
-
 def _longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
     """The longest rule that fits, with its verdict; of equally long ones, the earlier."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -79,12 +87,14 @@ class TemplateFilter:
     Siblings with fewer than `min_support` URLs each are variable. Two shares of bad labels differ
     if they are over `max_deviation` standard errors apart. A template's purity is its share of bad
     labels after adding `smoothing` labels of each kind, and from `min_purity` on it is rejected.
+    `task_leaves` bounds the subtrees that one task finishes, and changes no result.
     """
 
     min_support: int = 5
     max_deviation: float = 2.0
     smoothing: float = 2.0
     min_purity: float = 0.8
+    task_leaves: int = 50_000
 
     def decide(self, pages: DataFrame, is_bad: Column, rules: Mapping[str, str]) -> DataFrame:
         """Add to each `url` its `host`, `path`, `rule`, `verdict`, `template` and `purity`.
@@ -123,75 +133,131 @@ class TemplateFilter:
         return spread_last(judged.select("row.*", added.alias(spare_name(pages))))
 
     def _templates(self, labels: DataFrame) -> DataFrame:
-        """The `template` and `purity` of each distinct `leaf`."""
+        """The `template` and `purity` of each distinct `leaf`.
+
+        On the way, a leaf hangs from a `node`, which is its host with the generalised segments
+        `above`, and has the `rest` of its segments still before it.
+        """
         counts = F.count("*"), F.count("is_bad"), F.count_if("is_bad")
+        root = record(host="leaf.host", above=F.array().cast("array<string>"))
         leaves = labels.groupBy("leaf").agg(*counts).toDF("leaf", *_COUNTS)
-        leaves = stage(leaves.withColumn("segments", F.split("leaf.shape", "/")))
-        depth = 0
-        while depth := self._next_fork(leaves, depth):
-            earlier, leaves = leaves, stage(self._generalise(leaves, depth))
-            release(earlier)
+        waiting = stage(leaves.withColumns({"node": root, "rest": F.split("leaf.shape", "/")}))
+        tasks = max(shuffle_width(labels), waiting.count() // self.task_leaves)
+        scratch, retired = [waiting], []
+        while (large := self._large_nodes(waiting)).count():
+            scratch.append(marked := stage(salted_lookup(waiting, large, ["node"], ["leaf"])))
+            goes_on = (F.size("rest") > F.col("shared")).eqNullSafe(True)
+            retired.append(self._descend(marked.where(~goes_on)))
+            scratch.append(waiting := stage(self._generalise(self._descend(marked.where(goes_on)))))
 
-        named = leaves.select("*", "leaf.host", F.array_join("segments", "/").alias("template"))
+        small = reduce(DataFrame.unionByName, retired, waiting)
+        schema = leaves.withColumn("template", F.lit("")).schema.toNullable()
+        finished = stage(
+            small.withColumn("task", F.pmod(F.xxhash64("node"), F.lit(tasks)))
+            .groupBy("task")
+            .applyInArrow(lambda subtrees: self._finish(subtrees), schema)
+        )
+        release(*scratch)
         totals = {"all_labelled": "labelled", "all_bad": "bad"}
-        pooled = with_group_aggregates(named, ["host", "template"], ["leaf"], F.sum, totals)
+        by_host = finished.withColumn("host", F.col("leaf.host"))
+        pooled = with_group_aggregates(by_host, ["host", "template"], ["leaf"], F.sum, totals)
         purity = (F.col("all_bad") + self.smoothing) / (F.col("all_labelled") + 2 * self.smoothing)
-        return stage(pooled.select("leaf", "template", purity.alias("purity")))
+        templates = stage(pooled.select("leaf", "template", purity.alias("purity")))
+        release(finished)
+        return templates
+
+    def _differ(self, one: _Pool, other: _Pool) -> bool:
+        """The two-proportion test."""
+        share = (one.bad + other.bad) / (one.labelled + other.labelled)
+        error = math.sqrt(share * (1 - share) * (1 / one.labelled + 1 / other.labelled))
+        return abs(one.bad / one.labelled - other.bad / other.labelled) > self.max_deviation * error
+
+    def _new_names(self, pools: Iterable[_Pool]) -> Iterator[tuple[int, str]]:
+        """The grades whose branches merge, each with its new name.
+
+        A grade is tested against all that its run has gathered, so that a slope of small steps
+        does not join the clean branches with the bad ones.
+        """
+        runs = []
+        for pool in sorted(pools):
+            gathered, grades = runs[-1] if runs else (None, [])
+            if gathered and gathered.grade >= 0 and not self._differ(gathered, pool):
+                runs[-1] = gathered.merged(pool), [*grades, pool.grade]
+            else:
+                runs.append((pool, [pool.grade]))
+        for run, grades in runs:
+            if run.members > 1 and run.grade != _UNLABELLED:
+                yield from ((grade, "*" if grade == _RARE else f"{run.first}+") for grade in grades)
+
+    def _finish(self, subtrees: pa.Table) -> pa.Table:
+        """Generalise whole subtrees down to their leaves, and add the `template` of each."""
+        leaves, nodes = subtrees.to_pylist(), defaultdict(list)
+        for leaf in leaves:
+            nodes[leaf["node"]["host"], *leaf["node"]["above"]].append(leaf)
+        waiting = [(below, 0) for below in nodes.values()]
+        while waiting:
+            below, depth = waiting.pop()
+            branches, pools, grades = defaultdict(list), {}, {}
+            for leaf in below:
+                if depth < len(leaf["rest"]):
+                    branches[leaf["rest"][depth]].append(leaf)
+            for name, branch in branches.items():
+                urls, labelled, bad = (sum(leaf[count] for leaf in branch) for count in _COUNTS)
+                percent = 100 * bad // labelled if labelled else _UNLABELLED
+                grade = grades[name] = _RARE if urls < self.min_support else percent
+                pool = _Pool(grade, 1, name, labelled, bad)
+                pools[grade] = pools[grade].merged(pool) if grade in pools else pool
+            new_names, children = dict(self._new_names(pools.values())), defaultdict(list)
+            for name, branch in branches.items():
+                for leaf in branch:
+                    leaf["rest"][depth] = new_names.get(grades[name], name)
+                    children[leaf["rest"][depth]].append(leaf)
+            waiting += [(child, depth + 1) for child in children.values() if len(child) > 1]
+        templates = ["/".join(leaf["node"]["above"] + leaf["rest"]) for leaf in leaves]
+        return subtrees.select(["leaf", *_COUNTS]).append_column("template", [templates])
+
+    def _large_nodes(self, leaves: DataFrame) -> DataFrame:
+        """The nodes with too many leaves for a task, and how many segments all of those have `shared`."""
+        agree = F.zip_with(F.min("rest"), F.max("rest"), lambda one, other: one.eqNullSafe(other))
+        shared = F.array_position(F.array_append(agree, False), False).cast("int") - 1
+        sized = leaves.groupBy("node").agg(F.count("*").alias("count"), shared.alias("shared"))
+        return sized.where(F.col("count") > self.task_leaves).drop("count")
 
     @staticmethod
-    def _next_fork(leaves: DataFrame, depth: int) -> int | None:
-        """The first depth below `depth` at which some node has two children."""
-        node = F.xxhash64("leaf.host", F.slice("segments", 1, depth)).alias("node")
-        return (
-            leaves.select(node, F.posexplode("segments"))
-            .where(F.col("pos") >= depth)
-            .groupBy("node", "pos")
-            .agg((F.min(F.xxhash64("col")) != F.max(F.xxhash64("col"))).alias("forks"))
-            .agg(F.min(F.when(F.col("forks"), F.col("pos") + 1)))
-            .first()[0]
-        )
+    def _descend(leaves: DataFrame) -> DataFrame:
+        """Move each leaf's first `shared` segments, if any, from its rest to its node."""
+        steps = F.zeroifnull("shared")
+        above = F.concat("node.above", F.slice("rest", 1, steps))
+        rest = F.slice("rest", steps + 1, F.size("rest"))
+        moved = leaves.withColumns({"node": F.col("node").withField("above", above), "rest": rest})
+        return moved.drop("shared")
 
-    def _generalise(self, leaves: DataFrame, depth: int) -> DataFrame:
-        """Replace the segments at one depth that are variable or merge with their siblings."""
-        above = F.slice("segments", 1, depth - 1)
-        branch = record(host="leaf.host", above=above, segment=F.get("segments", depth - 1))
-        placed = leaves.withColumn("branch", branch)
-        urls, labelled, bad = map(F.col, _COUNTS)
-        kind = (
-            F.when(urls < self.min_support, "rare")
-            .when(labelled == 0, "unlabelled")
-            .when(2 * bad > labelled, "bad")
-            .otherwise("good")
-        )
+    def _generalise(self, leaves: DataFrame) -> DataFrame:
+        """Take large nodes one level down. However many its branches, a node has few grades."""
+        urls, labelled = F.col("urls"), F.col("labelled")
+        percent = F.when(labelled > 0, F.expr("100 * bad div labelled")).otherwise(_UNLABELLED)
+        placed = leaves.withColumn("segment", F.col("rest")[0])
         branches = (
-            placed.where(F.size("segments") >= depth)
-            .groupBy("branch")
-            .sum(*_COUNTS)
-            .toDF("branch", *_COUNTS)
-            .withColumn("peers", record(host="branch.host", above="branch.above", kind=kind))
-        )
-        pools = (
-            branches.groupBy("peers")
-            .agg(
-                F.count("*").alias("members"),
-                F.try_divide(F.sum(bad), F.sum(labelled)).alias("share"),
-                F.min("branch.segment").alias("first"),
-            )
-            .where("members > 1")
+            placed.groupBy("node", "segment")
+            .agg(*named({name: F.sum(name) for name in _COUNTS}))
+            .withColumn("grade", F.when(urls < self.min_support, _RARE).otherwise(percent))
         )
-        share = F.col("share")
-        spread = self.max_deviation * F.sqrt(labelled * share * (1 - share))
-        wildcard = F.when(F.col("peers.kind") == "rare", "*").when(
-            F.abs(bad - labelled * share) <= spread, F.concat("first", F.lit("+"))
+        pools = branches.groupBy("node", "grade").agg(
+            F.count("*"), F.min("segment"), F.sum(labelled), F.sum("bad")
         )
-        renamed = (
-            salted_lookup(branches, pools, ["peers"], ["branch"], "inner")
-            .select("branch", wildcard.alias("wildcard"))
-            .dropna()
-        )
-        new_name = F.col("wildcard")
-        segments = F.transform(
-            "segments", lambda name, at: F.coalesce(F.when(at == depth - 1, new_name), name)
+
+        def merge(grades: pa.Table) -> pa.Table:
+            listed = grades.select(_Pool._fields).to_pylist()
+            names = dict(self._new_names(_Pool(**pool) for pool in listed))
+            column = pa.array((names.get(pool["grade"]) for pool in listed), pa.string())
+            return grades.select(["node", "grade"]).append_column("name", column)
+
+        schema = pools.select("node", "grade", F.lit("").alias("name")).schema.toNullable()
+        names = pools.toDF("node", *_Pool._fields).groupBy("node").applyInArrow(merge, schema)
+        renamed = salted_lookup(branches, names, ["node", "grade"], ["segment"], "inner")
+        keys = ["node", "segment"]
+        matched = salted_lookup(placed, renamed.select(*keys, "name"), keys, ["leaf"])
+        rest = F.array_prepend(F.slice("rest", 2, F.size("rest")), F.coalesce("name", "segment"))
+        return self._descend(
+            matched.withColumns({"rest": rest, "shared": F.lit(1)}).drop("segment", "name")
         )
-        matched = salted_lookup(placed, renamed, ["branch"], ["leaf"])
-        return matched.select("leaf", *_COUNTS, segments.alias("segments"))

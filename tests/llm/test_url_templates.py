@@ -1,11 +1,17 @@
 """All URLs and pages here are made up for the tests."""
 
+import random
+from collections import defaultdict
+from itertools import groupby
+from statistics import fmean, pvariance
+
+import pytest
 from pyspark.sql import functions as F
 
-from civiclake.llm.jobs import URL_RULES
-from civiclake.llm.url_templates import TemplateFilter, is_bad_page
+from civiclake.llm.jobs import URL_RULES, url_filter_accuracy
+from civiclake.llm.url_templates import TemplateFilter
 from tests.llm import corpora
-from tests.support import assert_same_rows, evaluate, frame
+from tests.support import assert_same_rows, frame, tuples
 
 
 def judged(spark, rows, rules=URL_RULES):
@@ -63,15 +69,80 @@ def test_branches_that_clearly_differ_stay_apart(spark):
     assert_same_rows(result, [("/all/{n}", "block"), ("/most/{n}", "allow")])
 
 
-def test_pages_are_labelled_by_their_visible_text(spark):
-    article = corpora.prose(1, 60)
-    pages = [
-        f"<script>casino && '</p>'</script><p title='a > poker'>{article} &amp; more",
-        f"<p>{article}<footer>Best Casino</footer>",
-        f"<p>{article.replace(' ', '*** ')}",
-        None,
-    ]
-    assert evaluate(spark, is_bad_page, pages) == [False, True, True, None]
+def test_similar_siblings_merge_on_either_side_of_half_and_beside_an_outlier(spark):
+    shares = {"h/a": 100, "h/b": 101, "g/a": 200, "g/b": 200, "g/c": 120}
+    rows = [(f"s://{branch}/{n}", n < bad) for branch, bad in shares.items() for n in range(200)]
+    result = judged(spark, rows, {}).select("host", "template").distinct()
+    assert_same_rows(result, [("h", "/a+/{n}"), ("g", "/a+/{n}"), ("g", "/c/{n}")])
+
+
+def plain_trie(pages: list[tuple], above: list[str]) -> dict[str, str]:
+    """The template of each (url, remaining segments, label), by recursion."""
+    templates, branches = {}, defaultdict(list)
+    for url, segments, label in pages:
+        if segments:
+            branches[segments[0]].append((url, segments[1:], label))
+        else:
+            templates[url] = "/".join(above)
+
+    def labels(names: list[str]) -> list[bool]:
+        return [label for name in names for *_, label in branches[name] if label is not None]
+
+    def percent(name: str) -> int:
+        return 100 * sum(labels([name])) // len(labels([name]))
+
+    def alike(one: list[bool], other: list[bool]) -> bool:
+        variance = pvariance(one + other) * (1 / len(one) + 1 / len(other))
+        return abs(fmean(one) - fmean(other)) <= 2 * variance**0.5
+
+    rare = [name for name in branches if len(branches[name]) < 5]
+    graded, runs = [name for name in branches if name not in rare and labels([name])], []
+    for _, (*names,) in groupby(sorted(graded, key=percent), percent):
+        if runs and alike(labels(runs[-1]), labels(names)):
+            names += runs.pop()
+        runs.append(names)
+    for run in filter(None, [rare, *runs, *([name] for name in branches.keys() - {*rare, *graded})]):
+        name = run[0] if len(run) == 1 else "*" if run is rare else f"{min(run)}+"
+        templates |= plain_trie([page for it in run for page in branches[it]], [*above, name])
+    return templates
+
+
+@pytest.mark.parametrize("task_leaves", [40, 50_000])
+def test_templates_are_those_of_a_recursive_trie(spark, task_leaves):
+    chance, pages = random.Random(0), []
+    for _ in range(1500):
+        segments = chance.choices("abcdefgh", [30, 20, 10, 5, 3, 1, 1, 1], k=chance.randint(0, 4))
+        bad_share = random.Random(str(segments[:2])).choice([0.05, 0.5, 0.95])
+        label = chance.choice([None, chance.random() < bad_share])
+        pages.append(("/".join(["s://h/all", *segments]), ["", "all", *segments], label))
+    table = frame(spark, "url string, bad boolean", [(url, label) for url, _, label in pages])
+    result = TemplateFilter(task_leaves=task_leaves).decide(table, F.col("bad"), {})
+    assert dict(tuples(result, "url", "template")) == plain_trie(pages, [])
+
+
+def test_a_host_that_forks_at_every_depth_takes_no_step_of_the_whole_table(spark, monkeypatch):
+    monkeypatch.delattr(TemplateFilter, "_generalise")
+    rows = [(f"s://trap{'/x' * depth}/end", True) for depth in range(300) for _ in range(6)]
+    assert judged(spark, rows, {}).where("verdict = 'block'").count() == len(rows)
+
+
+def test_a_template_of_junk_is_blocked_for_pages_that_the_tree_never_saw(spark, tmp_path):
+    def text(seed: int) -> str:
+        return corpora.prose(seed, 30).replace(" ", "$$$ " if seed % 2 else " ")
+
+    def page(seed: int) -> tuple:
+        hidden = f"<script>{text(seed + 1) * 9}</script>"
+        return seed, f"s://h/{['news', 'tag'][seed % 2]}/{seed}", f"{hidden}<p>{text(seed)}"
+
+    tables = {
+        "documents": corpora.documents(spark, [(seed, text(seed)) for seed in range(100)]),
+        "labels": spark.range(100).selectExpr("id AS doc_id", "int(1 - id % 2) AS quality"),
+        "pages": frame(spark, "page_id long, url string, html string", map(page, range(200, 400))),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = url_filter_accuracy(spark, str(tmp_path)).first()
+    assert 10 < report.bad_pages < report.pages and report.precision == report.recall == 1
 
 
 def test_an_empty_table(spark):
