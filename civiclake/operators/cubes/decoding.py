@@ -1,7 +1,7 @@
 """Tables made from statistical cubes: catalogue, code lists, full grid and observations."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +61,9 @@ def full_grid(documents: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_cells(documents: DataFrame, **per_cube: Column) -> DataFrame:
+def _numeric_cells(cubes: DataFrame, **per_cube: Column) -> DataFrame:
     """The cells that hold a number, each with the `per_cube` columns of its document."""
-    cubes = with_costly_columns(jsonstat.valid_cubes(documents), **per_cube)
+    cubes = with_costly_columns(cubes, **per_cube)
     return jsonstat.expand_cells(jsonstat.stored_blocks(jsonstat.with_stored_cells(cubes)))
 
 
@@ -100,18 +100,23 @@ def observations(
     dimensions: Sequence[str] = presets.CUBE_DIMENSIONS,
     peers_along: str | None = None,
     name_of: Callable[[Column], Column] = _plain_name,
+    where: Mapping[str, jsonstat.CodeTest] | None = None,
 ) -> DataFrame:
     """One row per numeric cell, with a code and a label column for each of `dimensions`.
 
     Dimensions are found by their plain name; the last one counts if a document repeats a name.
     With `peers_along`, cells of a document that differ only in that dimension share a `peer_group`.
+    `where` holds a test for the codes of some dimensions; cells that fail one are never expanded.
     """
 
     def axis_named(name: Column) -> Column:
         return F.try_element_at(F.filter("axes", lambda axis: name_of(axis) == name), F.lit(-1))
 
+    cubes = jsonstat.valid_cubes(documents)
+    if where:
+        cubes = jsonstat.sliced(cubes, [(axis_named(F.lit(name)), where[name]) for name in where])
     cells = _numeric_cells(
-        documents,
+        cubes,
         dimension_names=F.col("axes.name"),
         chosen=F.transform(
             F.lit(list(dimensions)).cast("array<string>"), lambda name: axis_named(name).number
@@ -153,15 +158,23 @@ def long_table(documents: DataFrame, max_dimensions: int) -> DataFrame:
     return table.drop(*ALL_DIMENSIONS)
 
 
-def slice_observations(
-    rows: DataFrame,
+def places_and_years(
     geographies: Sequence[str] = presets.COMPARED_GEOGRAPHIES,
     first_year: int = presets.FIRST_ANALYSIS_YEAR,
     last_year: int = presets.LAST_ANALYSIS_YEAR,
-) -> DataFrame:
-    """The observations of some geographies whose period, a year or part of one, is in range."""
-    year = whole_year(F.substring("time", 1, 4))
-    return rows.where(F.col("geo").isin(*geographies) & year.between(first_year, last_year))
+) -> dict[str, jsonstat.CodeTest]:
+    """The slice of some geographies whose period, a year or part of one, is in range."""
+    return {
+        "geo": lambda code: code.isin(*geographies),
+        "time": lambda code: whole_year(F.substring(code, 1, 4)).between(first_year, last_year),
+    }
+
+
+def slice_observations(rows: DataFrame, *limits, **named_limits) -> DataFrame:
+    """Cut observations that are already expanded down to some `places_and_years`."""
+    for dimension, passes in places_and_years(*limits, **named_limits).items():
+        rows = rows.where(passes(F.col(dimension)))
+    return rows
 
 
 def keyed_cells(documents: DataFrame) -> DataFrame:
@@ -169,7 +182,7 @@ def keyed_cells(documents: DataFrame) -> DataFrame:
 
     The other columns of `documents` pass through. A key can occur twice in one document.
     """
-    cells = _numeric_cells(documents, plain_names=F.col("axes.plain_name"))
+    cells = _numeric_cells(jsonstat.valid_cubes(documents), plain_names=F.col("axes.plain_name"))
     parts = F.zip_with(
         "plain_names", "categories", lambda name, category: F.concat_ws("=", name, category.code)
     )

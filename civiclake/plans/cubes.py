@@ -96,9 +96,12 @@ def slice_cube(
     first_year: int = presets.FIRST_ANALYSIS_YEAR,
     last_year: int = presets.LAST_ANALYSIS_YEAR,
 ) -> DataFrame:
-    """The observations of the compared geographies in the years under study."""
-    observations = decoding.observations(_documents(spark, data_dir))
-    return decoding.slice_observations(observations, geographies, first_year, last_year).select(
+    """The observations of the compared geographies in the years under study.
+
+    The slice is taken inside each cube, so no other cell is shuffled or expanded.
+    """
+    wanted = decoding.places_and_years(geographies, first_year, last_year)
+    return decoding.observations(_documents(spark, data_dir), where=wanted).select(
         "document_id", "position", "dataset_code", *presets.CUBE_DIMENSIONS, "value", "status"
     )
 
@@ -133,6 +136,11 @@ def cube_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.revisions(_documents(spark, data_dir))
 
 
+def cube_definition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a release changed its dataset's dimensions, codes or labels."""
+    return releases.definition_changes(_documents(spark, data_dir))
+
+
 def upsert_cube_releases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:

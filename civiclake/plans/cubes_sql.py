@@ -217,3 +217,32 @@ FROM releases LEFT JOIN (
     USING (document_id, cell_key)) USING (document_id)
 WHERE previous_document_id IS NOT NULL GROUP BY ALL
 """
+
+DEFINITION_CHANGES = f"""{DECODED},
+axes AS (
+    SELECT document_id, next_document_id, min(dimension_number) AS dimension_number, lower(trim(
+        regexp_replace(strip_accents(name), '[^A-Za-z0-9]+', '_', 'g'), '_')) AS dimension_name
+    FROM dimensions JOIN releases USING (document_id) GROUP BY ALL),
+codes AS (
+    SELECT document_id, next_document_id, axes.dimension_name, code, true AS listed,
+        first({clean("label")} ORDER BY ordinal) AS label
+    FROM axes JOIN categories USING (document_id, dimension_number) GROUP BY ALL),
+sides AS (
+    FROM (SELECT document_id, dimension_name, true AS has_new FROM axes)
+    FULL JOIN (SELECT next_document_id AS document_id, dimension_name, true AS has_old FROM axes)
+    USING (document_id, dimension_name)),
+paired AS (
+    SELECT document_id AS id, dimension_name AS axis, code, o.label AS old_label,
+        n.label AS new_label, o.listed AS was_listed, n.listed AS is_listed
+    FROM codes n FULL JOIN (SELECT * REPLACE (next_document_id AS document_id) FROM codes) o
+    USING (document_id, dimension_name, code))
+SELECT document_id, dataset_code, previous_document_id, dimension_name, code,
+    CASE WHEN has_old IS NULL THEN 'dimension_added' WHEN has_new IS NULL THEN 'dimension_removed'
+        WHEN is_listed AND was_listed IS NULL THEN 'code_added'
+        WHEN was_listed AND is_listed IS NULL THEN 'code_removed'
+        WHEN old_label IS DISTINCT FROM new_label THEN 'label_changed' END AS change_kind,
+    old_label, new_label
+FROM releases JOIN sides USING (document_id)
+LEFT JOIN paired ON id = document_id AND axis = if(has_old AND has_new, dimension_name, NULL)
+WHERE previous_document_id IS NOT NULL AND change_kind IS NOT NULL
+"""

@@ -7,7 +7,7 @@ they need, and the blocks are spread over the cluster, so the work and the shuff
 number of cells and no single task has to expand a large cube.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ _HEADER = (
 # The columns that `inspect_documents` adds.
 FINDINGS = ("dimensions", "label", "source", "updated", "dimension_count", "cell_count", "error")
 
+CodeTest = Callable[[Column], Column]
+
 
 @reusable
 def _typed(schema: str) -> Column:
@@ -219,26 +221,52 @@ def valid_cubes(documents: DataFrame) -> DataFrame:
     return with_costly_columns(cubes, **_layout()).drop("dimensions")
 
 
-def _by_position(text: Column) -> Column:
-    """The non-empty or overriding entries of a value or status store, keyed by position."""
-    listed = F.transform(
-        _items(text),
-        lambda item, place: F.when(item.isNotNull(), record(key=place.cast("bigint"), value=item)),
-    )
-    keyed = F.transform(
-        _members(text),
-        lambda member: F.when(
-            member.key.rlike(r"\A(?:0|[1-9][0-9]{0,17})\z"),
-            record(key=member.key.cast("bigint"), value=member.value),
-        ),
+def sliced(cubes: DataFrame, tests: Sequence[tuple[Column, CodeTest]]) -> DataFrame:
+    """Narrow cubes to the cells whose code on each of some axes passes a test.
+
+    Each test runs once per code, and leaves a mask of ordinals in the column `masks`. A cube that
+    lacks such an axis or code is dropped with its values unread. In the others, `with_stored_cells`
+    tells from a cell's position alone whether it is wanted, before it is parsed, sorted or shuffled.
+    """
+    masks = (
+        record(
+            stride=axis.stride,
+            size=axis.size,
+            wanted=F.transform(F.get("code_lists", axis.number).code, lambda code: passes(code)),
+        )
+        for axis, passes in tests
     )
-    return F.array_compact(F.coalesce(listed, keyed, F.array()))
+    with_cells = cubes.where(F.forall("axes", lambda axis: axis.size > 0))
+    masked = with_costly_columns(with_cells, masks=F.array(*masks))
+    return masked.where(F.forall("masks", lambda mask: F.array_contains(mask.wanted, True)))
+
+
+def _by_position(text: Column, is_sliced: bool) -> Column:
+    """The non-empty or overriding entries of a value or status store, keyed by position."""
+
+    def entry(position: Column, value: Column, counts: Column) -> Column:
+        if is_sliced:
+            in_slice = F.forall(
+                "masks", lambda mask: F.get(mask.wanted, ordinal(mask, position).cast("int"))
+            )
+            counts = in_slice & counts
+        return F.when(counts, record(key=position, value=value))
+
+    def listed(item: Column, place: Column) -> Column:
+        return entry(place.cast("bigint"), item, item.isNotNull())
+
+    def keyed(member: Column) -> Column:
+        is_position = member.key.rlike(r"\A(?:0|[1-9][0-9]{0,17})\z")
+        return entry(member.key.try_cast("bigint"), member.value, is_position)
+
+    entries = F.transform(_items(text), listed), F.transform(_members(text), keyed)
+    return F.array_compact(F.coalesce(*entries, F.array()))
 
 
 @reusable
-def _cells(keep_empty: bool) -> Column:
+def _cells(keep_empty: bool, is_sliced: bool) -> Column:
     values, statuses = (
-        _by_position(_unless_string(F.col("stores")[name], F.col("typed")[name]))
+        _by_position(_unless_string(F.col("stores")[name], F.col("typed")[name]), is_sliced)
         for name in ("value", "status")
     )
     if keep_empty:
@@ -266,7 +294,8 @@ def with_stored_cells(cubes: DataFrame, keep_empty: bool = False) -> DataFrame:
         stores=read_json("payload", "value string, status string"),
         typed=_typed("value variant, status variant"),
     )
-    return with_costly_columns(stores, cells=_cells(keep_empty)).drop("payload", "stores", "typed")
+    cells = _cells(keep_empty, "masks" in cubes.columns)
+    return with_costly_columns(stores, cells=cells).drop("payload", "stores", "typed", "masks")
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:

@@ -62,6 +62,7 @@ STATEMENTS = {
     "gap_to_european_value": cubes_sql.GAPS_TO_EUROPE,
     "series_trend": cubes_sql.LINEAR_TRENDS,
     "cube_revisions": cubes_sql.REVISIONS,
+    "cube_definition_changes": cubes_sql.DEFINITION_CHANGES,
     "upsert_cube_releases": cubes_sql.MERGED_CELLS,
     "registry_indicators": indicators_sql.REGISTRY_INDICATORS,
     "build_indicators": indicators_sql.ALL_INDICATORS,

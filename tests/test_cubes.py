@@ -283,3 +283,52 @@ def test_merging_releases_ignores_order_and_repeats(spark, successive, tmp_path)
         ("geo=IT|time=3", 3.5, "r", 2),
         ("geo=IT|time=4", 4.0, None, 1),
     ]
+
+
+def test_a_slice_has_the_cells_that_filtering_the_whole_cube_gives(spark):
+    chance, payloads = random.Random(5), []
+    for _ in range(120):
+        axes = {
+            "geo": chance.choices(["IT", "it", "DE", "AT", None], k=chance.randint(0, 4)),
+            "TIME": chance.sample(["2021", "2022", "2024-Q1", "2027", "x"], 3),
+            "unit": ["a", "b"],
+            "Geo": ["FR", "PL"],
+        }
+        axes = {name: axes[name] for name in chance.sample(list(axes), chance.randint(2, 4))}
+        sparse = {str(chance.randrange(-3, 60)): chance.choice([1, "2", None]) for _ in range(40)}
+        stores = [sparse, list(range(chance.randrange(50)))]
+        payloads.append(cube(axes, chance.choice(stores), status=chance.choice(stores)))
+    table = documents(spark, *payloads)
+    expected = tuples(decoding.slice_observations(decoding.observations(table)))
+    assert len(expected) > 50
+    assert tuples(decoding.observations(table, where=decoding.places_and_years())) == expected
+
+
+def test_only_the_cells_of_a_slice_are_shuffled_and_expanded(spark):
+    def measure(other_places: int) -> tuple[int, int]:
+        places = ["IT", *(f"X{at}" for at in range(other_places))]
+        axes = {"unit": list(map(str, range(500))), "geo": places, "time": ["2020", "2023"]}
+        table = documents(spark, cube(axes, [1] * (1000 * len(places))))
+        cells = decoding.observations(table, where=decoding.places_and_years())
+        return len(cells.collect()), shuffled_bytes(cells)
+
+    (few, small), (many, large) = measure(0), measure(49)
+    assert few == many == 500 and large < 1.1 * small
+
+
+def test_changed_definitions_are_listed_and_mere_reordering_is_not(spark):
+    def geo(**labels) -> dict:
+        return {"index": list(labels), "label": labels}
+
+    first = cube({"geo": geo(IT="Italy", DE="Germany", FR=None, ES="Spain"), "unit": ["PC"]}, [1])
+    moved = cube({"UNIT": ["PC"], "geo": geo(ES="Spain", FR="FR", DE=" Germany", IT="Italy")}, [2])
+    changed = cube({"geo": geo(IT="ITALY", DE=" ", FR="FR", PL="Poland"), "Geo": ["x"], "sex": []}, [])
+    table = documents(spark, first, moved, "broken", changed, changed)
+    assert tuples(releases.definition_changes(table).drop("dataset_code")) == [
+        (3, 1, "geo", "DE", "label_changed", "Germany", None),
+        (3, 1, "geo", "ES", "code_removed", "Spain", None),
+        (3, 1, "geo", "IT", "label_changed", "Italy", "ITALY"),
+        (3, 1, "geo", "PL", "code_added", None, "Poland"),
+        (3, 1, "sex", None, "dimension_added", None, None),
+        (3, 1, "unit", None, "dimension_removed", None, None),
+    ]
