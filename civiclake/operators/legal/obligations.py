@@ -6,6 +6,7 @@ the verb or else after it, and each coordinated action is a duty of its own. Neg
 duties of "nessuno" are exemptions and give no record.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -66,21 +67,33 @@ OBLIGATION_TYPES = {
 # Verbs of sending. Unless their object says more, the duty is to hand over documents.
 SENDING_VERBS = "presenta|trasmett|invia|inoltra|deposita|consegna|esibi|allega|produ|forni"
 
-# Numbers of days that deadlines spell out.
-NUMBER_WORDS = {
-    "tre": 3,
-    "cinque": 5,
-    "sette": 7,
-    "dieci": 10,
-    "quindici": 15,
-    "venti": 20,
-    "trenta": 30,
-    "quarantacinque": 45,
-    "sessanta": 60,
-    "novanta": 90,
-    "centoventi": 120,
-    "centottanta": 180,
-}
+# The numerals from which those below a thousand are made: 1 to 19, and the tens from 20 on.
+SMALL_NUMERALS = (
+    "uno due tre quattro cinque sei sette otto nove dieci undici dodici tredici quattordici"
+    " quindici sedici diciassette diciotto diciannove"
+).split()
+TENS = "venti trenta quaranta cinquanta sessanta settanta ottanta novanta".split()
+
+# Abbreviations in citations, whose full stop ends no sentence. Neither does that of a lone letter.
+ABBREVIATIONS = "art artt lett co nn lgs dlgs dpr reg dir cod civ cost all par cfr cd ss mm ii".split()
+
+
+def spelled_numbers() -> dict[str, int]:
+    """The Italian words for 1 to 999. A part loses its last vowel before "uno" and "otto"."""
+
+    def joined(high: str, low: str) -> set[str]:
+        return {high + low, high[:-1] + low if low.startswith(("u", "o")) else high + low}
+
+    small = {word: value for value, word in enumerate(SMALL_NUMERALS, 1)} | {"un": 1, "tré": 3}
+    units = {"": 0} | {word: value for word, value in small.items() if value < 10}
+    below_100 = units | small
+    for value, tens in zip(range(20, 100, 10), TENS):
+        below_100 |= {word: value + units[unit] for unit in units for word in joined(tens, unit)}
+    numbers = dict(below_100)
+    for value, count in zip(range(100, 1000, 100), ["", *SMALL_NUMERALS[1:]]):
+        for rest, added in below_100.items():
+            numbers |= dict.fromkeys(joined(f"{count}cento", rest), value + added)
+    return {word: value for word, value in numbers.items() if value}
 
 
 def _either(patterns: Iterable[str]) -> str:
@@ -110,7 +123,7 @@ _DUTY_VERB = (
     rf"(?<!{_PREPOSITION}|{_START}(?:{_ARTICLE}|ogni |si )|{_RELATIVE}(?:non )?)"
 )
 _DUTY = rf"{_START}(?:{_DUTY_PHRASE}|{_DUTY_VERB})"
-_SENTENCE_END = r"(?<!\b(?:art|artt|lett|co|[a-z]))[.;!?](?: |\z)"
+_SENTENCE_END = rf"(?:[;!?]|\.(?<!\b{_either([*ABBREVIATIONS, '[a-z]'])}\.))(?: |\z)"
 _JOINT = r"(?:,? (?:ed?|ma|mentre)|,) "
 # A noun phrase opens a clause if a duty follows it, but not just after "e". Another noun phrase in
 # between takes its place, unless that stands in a relative clause about a known kind of party.
@@ -127,7 +140,7 @@ _NEXT_ACTION = (
 )
 # A subject's kind is told by its head and its genitives, not by where or with what it is found.
 _SUBJECT_TAIL = r" (?:che|di cui|con|in|per|presso|(?:a|da|ne|su)(?:l|ll|llo|lla|i|gli|lle)?)\b.*"
-_DEADLINE = rf"(?:entro|non oltre) (?:il termine di )?([0-9]+|{_either(NUMBER_WORDS)}) giorn[oi]"
+_DEADLINE = r"(?:entro|non oltre) (?:il termine di )?([0-9]+|\p{L}+) giorn[oi]"
 _FREQUENCY = r"con cadenza \p{L}+|(?:annual|semestral|trimestral|mensil)mente"
 _SANCTION = r"(?<!senza |senza alcuna )(?:sanzion[ei]|decadenza)"
 
@@ -184,9 +197,9 @@ def _obligation_type(action: Column) -> Column:
 
 
 def _deadline_days(text: Column) -> Column:
-    spelled = F.create_map(*(F.lit(item) for pair in NUMBER_WORDS.items() for item in pair))
+    spelled = F.from_json(F.lit(json.dumps(spelled_numbers())), "map<string, int>")
     found = F.regexp_extract_all(text, F.lit(whole_words(_DEADLINE)), 1)
-    return F.transform(found, lambda days: F.coalesce(spelled[days], days.try_cast("int")))
+    return F.array_compact(F.transform(found, lambda it: F.coalesce(it.try_cast("int"), spelled[it])))
 
 
 def _duties_in(clause: Column) -> Column:

@@ -11,6 +11,7 @@ LONG_ASIDE = "che gestisce il bar e la mensa " + "di un lontano borgo montano "
 KINDS = {
     "Ai fini del rinnovo della licenza, l'impresa deve presentare la domanda.": ["impresa domanda"],
     "È tenuto a presentare la domanda il titolare.": ["impresa domanda"],
+    "L'impresa di cui al d.lgs. 81/2008 deve presentare la domanda.": ["impresa domanda"],
     "Nessuna impresa deve presentare la domanda.": [],
     "Non deve pagare il canone nessun utente, né alcun erede.": [],
     "In caso di avviso del comune il gestore comunica i turni.": ["impresa comunicazione"],
@@ -52,6 +53,10 @@ def test_kinds_of_subject_and_of_duty(spark):
 
 def test_every_deadline_of_the_whole_clause_is_kept(spark):
     cases = {
+        "L'ente deve presentare la domanda di cui al d.lgs. 81/2008 entro 30 giorni.": [[30]],
+        "L'ente deve pagare entro quaranta giorni o entro trecentosessantacinque giorni": [[40, 365]],
+        "L'ente deve pagare entro ventun giorni, non oltre centottanta giorni.": [[21, 180]],
+        "L'ente deve pagare entro ventitré giorni, anzi entro pochi giorni.": [[23]],
         "Entro 30 giorni l'impresa deve pagare.": [[30]],
         "L'impresa, entro trenta giorni, deve pagare.": [[30]],
         "L'ente deve pagare entro 60 giorni ovvero, nelle isole, entro 240 giorni.": [[60, 240]],
