@@ -2,17 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import presets
 from civiclake.functions.dates import parse_date
-from civiclake.functions.expressions import named
+from civiclake.functions.expressions import named, record
 from civiclake.functions.numbers import safe_share
 from civiclake.functions.text import clean_lower, has_text
+from civiclake.operators.common.sequences import Sequences
 from civiclake.operators.common.skew import latest_harvest, latest_per_key, look_up
-from civiclake.operators.legal.screening import ANY_FLAG, latest_flags
+from civiclake.operators.common.word_diff import words_in_common
+from civiclake.operators.legal.screening import ANY_FLAG, FLAG_PREFIX, latest_flags, single_flags
 from civiclake.schemas import PLACE_COLUMNS
+from civiclake.session import shuffle_width
 from civiclake.storage import checkpoint
 
 ACT_DATES = ("publication_date", "effective_date", "repeal_date")
@@ -75,7 +78,7 @@ def _dated_wordings(provisions: DataFrame) -> DataFrame:
         latest_harvest(wordings, "provision_id")
         .withColumns(_parsed("valid_from"))
         .dropna(subset=["act_id", "valid_from"])
-        .select(*PLACE_COLUMNS, "valid_from")
+        .drop("retrieved_at")
     )
 
 
@@ -94,6 +97,51 @@ def amendments(provisions: DataFrame) -> DataFrame:
     return places.withColumn("mean_days_between", safe_share(days, "amendment_count"))
 
 
+def successive_wordings(provisions: DataFrame) -> DataFrame:
+    """Each wording of a place but the earliest, with the `previous_provision_id` that it replaced.
+
+    Of the wordings that start on one day, only that with the greatest id counts. No text is read.
+    """
+    daily = _dated_wordings(provisions).groupBy(*PLACE_COLUMNS, "valid_from")
+    wordings = daily.agg(F.max("provision_id").alias("provision_id"))
+    chain = Sequences.of(wordings, PLACE_COLUMNS, ["valid_from"])
+    linked = chain.with_columns(previous={"previous_provision_id": F.col("provision_id")})
+    return linked.rows.dropna(subset="previous_provision_id")
+
+
+def amendment_effects(provisions: DataFrame) -> DataFrame:
+    """The fewest words that each amendment added and removed, and the flags that came and went.
+
+    Texts are compared cleaned, in lower case and whole. If either is blank, the effects are null.
+    Texts travel only by the ids of their wordings, so a much amended place is no hot key.
+    """
+    flagged = latest_flags(provisions, "provision_text")
+    flags = (F.when(F.col(it), it.removeprefix(FLAG_PREFIX)) for it in sorted(single_flags(flagged)))
+    wording = record(text="provision_text", flags=F.array_compact(F.array(*flags)))
+    wordings = flagged.select("provision_id", wording)
+    # Comparing costs more than the bytes suggest, so the last join keeps all its tasks.
+    earlier = wordings.toDF("previous_provision_id", "old").hint("merge")
+    pairs = (
+        successive_wordings(provisions)
+        .join(wordings.toDF("provision_id", "new").hint("merge"), "provision_id")
+        .repartition(shuffle_width(provisions), "previous_provision_id")
+        .join(earlier, "previous_provision_id")
+        .withColumns({f"{side}_text": clean_lower(f"{side}.text") for side in ("old", "new")})
+        .withColumn("kept", words_in_common("old_text", "new_text"))
+    )
+
+    def only_in(side: str, other: str) -> tuple[Column, Column]:
+        flags = F.array_except(f"{side}.flags", f"{other}.flags")
+        kept = F.col("kept")
+        return F.size(F.split(f"{side}_text", " ")) - kept, F.when(kept.isNotNull(), flags)
+
+    (added, gained), (removed, lost) = only_in("new", "old"), only_in("old", "new")
+    effects = dict(words_added=added, words_removed=removed, flags_gained=gained, flags_lost=lost)
+    return pairs.select(
+        "provision_id", "previous_provision_id", "act_id", "valid_from", *named(effects)
+    )
+
+
 def _changes_by_scope(provisions: DataFrame) -> DataFrame:
     """For each act and each article, its `places`, its `changes` and their distinct `days`.
 

@@ -117,6 +117,11 @@ def amendment_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return legislation.amendments(_provisions(spark, data_dir))
 
 
+def amendment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much text each amendment rewrote, and which duties, deadlines or sanctions it moved."""
+    return legislation.amendment_effects(_provisions(spark, data_dir))
+
+
 def provisions_in_force(
     spark: SparkSession, data_dir: str, day: date = presets.LAW_AS_OF
 ) -> DataFrame:

@@ -99,6 +99,25 @@ SELECT act_id, article, paragraph, letter, count(DISTINCT valid_from) - 1 AS ame
 FROM {_DATED_PROVISIONS} WHERE valid_from IS NOT NULL GROUP BY act_id, article, paragraph, letter
 """
 
+# The fewest edits are beyond SQL, but their balance is not.
+AMENDMENT_BALANCES = f"""
+SELECT provision_id, previous_provision_id, act_id, valid_from, words - old_words AS words_gained,
+    if(words_gained IS NULL, NULL, list_filter(flags, lambda it: it NOT IN old_flags))
+        AS flags_gained,
+    if(words_gained IS NULL, NULL, list_filter(old_flags, lambda it: it NOT IN flags)) AS flags_lost
+FROM (
+    SELECT *, lag(provision_id) OVER place AS previous_provision_id,
+        lag(words) OVER place AS old_words, lag(flags) OVER place AS old_flags
+    FROM (
+        SELECT *, len(string_split({clean("provision_text")}, ' ')) AS words,
+            list_sort(list_where({list(SCREENING_RULES)}, {FLAG_VALUES})) AS flags
+        FROM {_DATED_PROVISIONS} WHERE valid_from IS NOT NULL
+        QUALIFY provision_id = max(provision_id) OVER (
+            PARTITION BY act_id, article, paragraph, letter, valid_from))
+    WINDOW place AS (PARTITION BY act_id, article, paragraph, letter ORDER BY valid_from))
+WHERE previous_provision_id IS NOT NULL
+"""
+
 WORDINGS_IN_FORCE = f"""
 SELECT provision_id, act_id, article, paragraph, letter, valid_from, valid_to,
     count(*) OVER place AS applying_count, candidate_for_review
