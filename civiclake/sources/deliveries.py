@@ -170,7 +170,8 @@ def _parquet_rows(groups: DataFrame, fields: Sequence[str], key: str) -> DataFra
             "reason": pa.scalar(reason, pa.string()),
             **dict.fromkeys(fields, pa.scalar(None, pa.string())),
         }
-        filled = {name: pa.repeat(value, count) for name, value in constants.items()}
+        every_row = np.zeros(count, np.int32)
+        filled = {name: pa.repeat(value, 1).take(every_row) for name, value in constants.items()}
         return pa.table({"place": piece["rows_before"] + np.arange(count), **filled, **columns})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
