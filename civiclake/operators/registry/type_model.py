@@ -4,9 +4,13 @@ The model is a table of counts by word and type, and scoring is a join with it.
 every word is kept, however many there are and however rare they become as the registry grows.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.expressions import named
 from civiclake.functions.numbers import safe_share
 from civiclake.operators.common.learning import holdout_split, words
 from civiclake.operators.common.skew import look_up
@@ -24,52 +28,112 @@ def _each_word() -> Column:
     return F.explode(F.array_distinct(words(_NAME))).alias("word")
 
 
-def _count_words(train: DataFrame) -> DataFrame:
-    """For each word, its `word_rows`, and its `uses`: the types it occurs in, and how often."""
-    types = checkpoint(train.groupBy(_TYPE).agg(F.count("*").alias("type_rows")))
-    pairs = train.select(_TYPE, _each_word()).groupBy(_TYPE, "word").count()
-    uses = F.collect_list(F.struct(_TYPE, "type_rows", "count")).alias("uses")
-    by_word = look_up(pairs, types, [_TYPE], ["word"]).groupBy("word")
-    return checkpoint(by_word.agg(F.sum("count").alias("word_rows"), uses))
+@dataclass(frozen=True)
+class _Model:
+    """The `count` of each word and type in `pairs`, each with its `type_rows`."""
 
+    pairs: DataFrame
+    train_rows: int
+    largest_type_rows: int
 
-def _likeliest_types(names: DataFrame, counts: DataFrame, train_rows: int) -> DataFrame:
-    """The `predicted_type` of each name, among the types that share a word with it."""
-    type_rows = F.col("type_rows")
+    @classmethod
+    def fit(cls, train: DataFrame) -> "_Model":
+        types = checkpoint(train.groupBy(_TYPE).agg(F.count("*").alias("type_rows")))
+        pairs = train.select(_TYPE, _each_word()).groupBy(_TYPE, "word").count()
+        totals = types.agg(F.sum("type_rows"), F.max("type_rows")).fillna(1).first()
+        return cls(checkpoint(look_up(pairs, types, [_TYPE], ["word"])), *totals)
 
-    def smoothing(word_rows: Column) -> Column:
+    def _smoothing(self, word_rows: Column, type_rows: Column) -> Column:
         """The count that chance would give a word in a type, but below one.
 
         A fixed count would swamp a small type and let a large one claim that type's own words.
         """
-        expected = word_rows * (type_rows / train_rows)
+        expected = word_rows * (type_rows / self.train_rows)
         return expected / (1 + expected)
 
-    def add_unseen(total: Column, word_rows: Column) -> Column:
-        return total + F.log(smoothing(word_rows) / type_rows)
-
-    gain = F.sum(F.log1p(F.col("count") / smoothing(F.col("word.word_rows"))))
-    score = F.aggregate("frequencies", F.log(type_rows), add_unseen) + gain
-    return (
-        look_up(names.select(_NAME, _each_word()), counts, ["word"], [_NAME], "inner")
-        .groupBy(_NAME)
-        .agg(F.collect_list(F.struct("word_rows", "uses")).alias("known"))
-        .selectExpr(_NAME, "known.word_rows AS frequencies", "explode(known) AS word")
-        .select("*", F.inline("word.uses"))
-        .groupBy(_NAME, "frequencies", _TYPE, "type_rows")
-        .agg(F.round(score, 9).alias("score"))
-        .groupBy(_NAME)
-        .agg(F.max_by(_TYPE, F.struct("score", "type_rows", _TYPE)).alias("predicted_type"))
-    )
-
-
-def predict_types(authorities: DataFrame) -> DataFrame:
-    """Propose a type for every named body. A name with no known word gets the commonest type."""
+    def known_words(self, names: DataFrame) -> DataFrame:
+        """Each name's `known` words, with their rows, their number of types and their best share."""
+        share = (F.col("count") + 1) / F.col("type_rows")
+        facts = {"word_rows": F.sum("count"), "types": F.count("*"), "best": F.max(share)}
+        by_word = checkpoint(self.pairs.groupBy("word").agg(*named(facts)))
+        return (
+            look_up(names.select(_NAME, _each_word()), by_word, ["word"], [_NAME], "inner")
+            .groupBy(_NAME)
+            .agg(F.sort_array(F.collect_list(F.struct("word", *facts))).alias("known"))
+        )
+
+    def candidates(self, phrases: DataFrame, max_types: int) -> DataFrame:
+        """The `score` of each type that a phrase's words of at most `max_types` types occur in."""
+        type_rows, narrow = F.col("type_rows"), F.col("types") <= max_types
+        gain = F.log1p(F.col("count") / self._smoothing(F.col("word_rows"), type_rows))
+        keys = ["known", _TYPE, "type_rows"]
+        asked = phrases.select("known", F.inline("known")).where(narrow)
+        uses = (
+            self.pairs.join(asked.select("word").distinct(), "word")
+            .groupBy("word")
+            .agg(F.collect_list(F.struct(_TYPE, "type_rows", "count")).alias("uses"))
+        )
+        found = (
+            look_up(asked, checkpoint(uses), ["word"], ["known"], "inner")
+            .select("known", "word_rows", F.inline("uses"))
+            .groupBy(*keys)
+            .agg(F.sum(gain).alias("gain"))
+        )
+        wide = F.filter("known", lambda word: word.types > max_types)
+        if not phrases.where(F.size(wide) > 0).isEmpty():
+            others = checkpoint(found).select("*", F.inline_outer(wide))
+            counted = look_up(others, self.pairs.drop("type_rows"), ["word", _TYPE], ["known"])
+            total = F.first("gain") + F.zeroifnull(F.sum(gain))
+            found = counted.groupBy(*keys).agg(total.alias("gain"))
+
+        def add_unseen(total: Column, word: Column) -> Column:
+            return total + F.log(self._smoothing(word.word_rows, type_rows) / type_rows)
+
+        score = F.aggregate("known", F.log(type_rows), add_unseen) + F.col("gain")
+        return found.select(*keys, F.round(score, 9).alias("score"))
+
+    def ceiling(self, max_types: int) -> Column:
+        """A bound on the score of any type that is no candidate; null if there is no such type.
+
+        Such a type lacks all narrow words. Each costs it at least that word's overall rarity, and
+        the commonest of them also caps the weight that it can have from its size.
+        """
+        narrow = F.filter("known", lambda word: word.types <= max_types).word_rows
+        wide = F.filter("known", lambda word: word.types > max_types).best
+        largest = float(self.largest_type_rows)
+        weight = largest / (1 + F.array_max(narrow) * largest / self.train_rows)
+        factors = F.concat(F.transform(narrow, lambda rows: rows / self.train_rows), wide)
+        bound = F.aggregate(factors, F.log(weight), lambda total, factor: total + F.log(factor))
+        return F.when(F.size(wide) > 0, bound)
+
+
+def _likeliest_types(names: DataFrame, model: _Model, max_types: int) -> DataFrame:
+    """The `predicted_type` of each name, among the types that share a word with it.
+
+    A word like "DI" would pair every name with every type. So candidates come from a name's narrow
+    words, and wider ones are consulted only while some other type could still win.
+    """
+    named_phrases = checkpoint(model.known_words(names))
+    waiting, answers = named_phrases.select("known").distinct(), []
+    while not answers or not waiting.isEmpty():
+        best = F.max(F.struct("score", "type_rows", _TYPE)).alias("best")
+        is_settled = ~(F.col("best.score") <= model.ceiling(max_types) + 1e-8).eqNullSafe(True)
+        winners = model.candidates(waiting, max_types).groupBy("known").agg(best).where(is_settled)
+        answers.append(checkpoint(winners.select("known", F.col("best")[_TYPE].alias("predicted_type"))))
+        waiting, max_types = checkpoint(waiting.join(answers[-1], "known", "left_anti")), 8 * max_types
+    return look_up(named_phrases, reduce(DataFrame.union, answers), ["known"], [_NAME]).drop("known")
+
+
+def predict_types(authorities: DataFrame, narrow_types: int = 32) -> DataFrame:
+    """Propose a type for every named body. A name with no known word gets the commonest type.
+
+    Words of up to `narrow_types` types are consulted first, which changes only the work.
+    """
     split = holdout_split(_TYPE, "authority_id").alias("split")
     rows = checkpoint(authorities.where(F.col(_NAME) != "").select("entry_id", split, _TYPE, _NAME))
     train = rows.where("split = 'train'")
     names = rows.select(_NAME).distinct()
-    proposals = checkpoint(_likeliest_types(names, _count_words(train), train.count()))
+    proposals = checkpoint(_likeliest_types(names, _Model.fit(train), narrow_types))
     predicted = F.coalesce("predicted_type", _commonest_type(rows)).alias("predicted_type")
     answered = look_up(rows, proposals, [_NAME], ["entry_id"])
     return answered.select("entry_id", "split", _TYPE, predicted)

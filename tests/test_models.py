@@ -51,6 +51,27 @@ def test_every_one_of_many_types_is_learned(spark):
     assert tuples(type_model.type_accuracy(predictions)) == [(600, 1.0, 1 / 600)]
 
 
+def test_common_words_do_not_pair_every_name_with_every_type(spark, monkeypatch):
+    scored, candidates = [], type_model._Model.candidates
+
+    def counted(*arguments):
+        scored.append((rows := candidates(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(type_model._Model, "candidates", counted)
+    kinds = ["".join(letters) for letters in itertools.product("ABCDEFG", repeat=3)]
+    rows = [(0, "f", f"ENTE DI {kind}", kind) for kind in kinds]
+    predictions = type_model.predict_types(frame(spark, AUTHORITIES, rows))
+    assert predictions.where("predicted_type != authority_type").isEmpty()
+    assert scored == [len(kinds)]
+
+
+def test_consulting_narrow_words_first_changes_no_answer(spark, tiny_dir):
+    authorities = registry.load_authorities(spark, tiny_dir)
+    pruned, whole = (tuples(type_model.predict_types(authorities, types)) for types in (4, 10**6))
+    assert pruned == whole
+
+
 def test_a_rare_type_is_not_forgotten_in_a_large_registry(spark):
     rare = F.col("id") < 30
     place = F.translate((F.col("id") % 20_000).cast("string"), "0123456789", "ABCDEFGHIJ")
