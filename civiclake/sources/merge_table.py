@@ -72,7 +72,7 @@ class MergeTable:
 
     def compact(self) -> None:
         """Fold the pending changes into a snapshot, which is read without a shuffle."""
-        if any(step.endswith("changes") for step in self._live_steps()):
+        if any(not step.endswith("snapshot") for step in self._live_steps()):
             self._commit("snapshot", self.read(), self.receipts())
 
     def superseded(self) -> list[str]:

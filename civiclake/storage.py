@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from civiclake.session import is_local
 
 # Where `checkpoint` and `stage` note on their result the folder they made. No other is removed.
 _OWN_FOLDER = "_own_scratch_folder"
+_MADE_IN_STEP: ContextVar[list[DataFrame]] = ContextVar("made_in_step")
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -98,12 +100,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def _owning(saved: DataFrame, folder: str) -> DataFrame:
+    vars(saved)[_OWN_FOLDER] = folder
+    _MADE_IN_STEP.get([]).append(saved)
+    return saved
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, keeping them in the shared folder."""
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    vars(saved)[_OWN_FOLDER] = checkpoint_folder(saved)
-    return saved
+    return _owning(saved, checkpoint_folder(saved))
 
 
 def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -115,8 +122,7 @@ def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     saved = (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
-    vars(saved)[_OWN_FOLDER] = folder
-    return saved
+    return _owning(saved, folder)
 
 
 def release(*tables: DataFrame) -> None:
@@ -128,3 +134,14 @@ def release(*tables: DataFrame) -> None:
         if folder := vars(rows).pop(_OWN_FOLDER, None):
             file_system, location = hadoop_path(rows.sparkSession, folder)
             file_system.delete(location, True)
+
+
+def without_leftovers(step: Callable[[], DataFrame]) -> DataFrame:
+    """Run a step that returns a stored table, and `release` every other that it made on the way."""
+    made, result = [], None
+    outer = _MADE_IN_STEP.set(made)
+    try:
+        return (result := step())
+    finally:
+        _MADE_IN_STEP.reset(outer)
+        release(*(rows for rows in made if rows is not result))

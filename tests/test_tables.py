@@ -91,6 +91,8 @@ def test_only_scratch_copies_are_ever_released(spark, tmp_path):
     assert len(scratch() - before) == 2
     storage.release(stored, *copies)
     assert not scratch() - before and stored.count() == 3
+    kept = storage.without_leftovers(lambda: storage.stage(storage.stage(storage.checkpoint(stored))))
+    assert len(scratch() - before) == 1 and kept.count() == 3
 
 
 @pytest.mark.parametrize("ids", [[], [5], [-3, 0, 0, 1, 2**63 - 1]])
@@ -128,6 +130,8 @@ def test_small_changes_are_gathered_without_rewriting_a_large_snapshot(spark, to
     assert snapshot < set(totals.read().inputFiles())
     assert len({file.rpartition("/")[0] for file in totals.read().inputFiles()}) == 2
     assert tuples(totals.read().where("key = '0'")) == [("0", 4)] and totals.receipts().count() == 6
+    totals.compact()
+    assert all("snapshot" in file for file in totals.read().inputFiles())
 
 
 def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(spark, totals):
