@@ -1,9 +1,9 @@
 """Folder operations on any Hadoop file system, and scratch space that all executors share."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,8 @@ from civiclake.session import is_local
 
 # Where `checkpoint` and `stage` note on their result the folder they made. No other is removed.
 _OWN_FOLDER = "_own_scratch_folder"
-_MADE_IN_STEP: ContextVar[list[DataFrame]] = ContextVar("made_in_step")
+# By thread, the scratch folders made since `without_leftovers` began a step.
+_MADE_IN_STEP: dict[int, list[str]] = {}
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -102,7 +103,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def _owning(saved: DataFrame, folder: str) -> DataFrame:
     vars(saved)[_OWN_FOLDER] = folder
-    _MADE_IN_STEP.get([]).append(saved)
+    _MADE_IN_STEP.get(threading.get_ident(), []).append(folder)
     return saved
 
 
@@ -125,6 +126,11 @@ def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     return _owning(saved, folder)
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = hadoop_path(spark, folder)
+    file_system.delete(location, True)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of `checkpoint` or `stage` that nothing will read again.
 
@@ -132,16 +138,16 @@ def release(*tables: DataFrame) -> None:
     """
     for rows in tables:
         if folder := vars(rows).pop(_OWN_FOLDER, None):
-            file_system, location = hadoop_path(rows.sparkSession, folder)
-            file_system.delete(location, True)
+            _remove_scratch(rows.sparkSession, folder)
 
 
 def without_leftovers(step: Callable[[], DataFrame]) -> DataFrame:
     """Run a step that returns a stored table, and `release` every other that it made on the way."""
-    made, result = [], None
-    outer = _MADE_IN_STEP.set(made)
+    made = _MADE_IN_STEP[threading.get_ident()] = []
     try:
-        return (result := step())
+        result = step()
     finally:
-        _MADE_IN_STEP.reset(outer)
-        release(*(rows for rows in made if rows is not result))
+        _MADE_IN_STEP.pop(threading.get_ident(), None)
+    for folder in set(made) - {vars(result)[_OWN_FOLDER]}:
+        _remove_scratch(result.sparkSession, folder)
+    return result

@@ -4,7 +4,8 @@
 
 Each stage reads all that the one before it kept. All but the last return the columns of the
 documents table, with any further ones. Each gives an empty table for an empty table, and works on
-whole texts of any length.
+whole texts of any length. A further column is kept whatever its name, even one that an operator
+uses for its own work; only `text` and `n_chars` are ever replaced.
 """
 
 import argparse
@@ -22,7 +23,7 @@ from civiclake.llm.jaccard_join import drop_near_duplicates
 from civiclake.llm.jobs import SOURCE_WEIGHTS, load_vocabulary
 from civiclake.session import build_session
 from civiclake.sources.tables import load_input, write_table
-from civiclake.storage import release
+from civiclake.storage import release, without_leftovers
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,12 +83,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in a data folder.
 
     What a stage keeps is written as Parquet to the shared checkpoint folder and read back, so a
-    lost executor never sets the run back further than the start of a stage.
+    lost executor never sets the run back further than the start of a stage. Only the last of these
+    tables is left in that folder.
     """
     docs = load_input(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, function in cleaning:
-        earlier, docs = docs, settle(function(spark, docs, sf_dir))
+        earlier = docs
+        docs = without_leftovers(lambda: settle(function(spark, earlier, sf_dir)))
         release(earlier)
     return last(spark, docs, sf_dir)
 
