@@ -79,6 +79,27 @@ def _surplus(edges: np.ndarray, copies: int) -> tuple[np.ndarray, np.ndarray]:
     return order[late], order[late - 1]
 
 
+def _surplus_runs(
+    docs: np.ndarray,
+    positions: np.ndarray,
+    first: np.ndarray,
+    origin: np.ndarray,
+    edges: np.ndarray,
+    buckets: int,
+) -> pa.RecordBatch:
+    """Runs of so many `edges` from each `first` word on, dealt evenly to the buckets."""
+    return _batch(
+        _PARCELS,
+        bucket=bucket_of(arrays.scramble(docs[first] ^ first), buckets),
+        kind=np.full(len(first), _SURPLUS),
+        doc_id=docs[first],
+        start=positions[first],
+        origin_id=docs[origin],
+        origin_start=positions[origin],
+        edges=edges,
+    )
+
+
 def _parcels(
     fields: Sequence[np.ndarray], visits: np.ndarray, bucket: np.ndarray, reach: int
 ) -> pa.RecordBatch:
@@ -98,14 +119,34 @@ def _parcels(
     return _batch(_PARCELS, bucket=bucket[cells[:-1]] // reach * reach, **packed)
 
 
-def _forward(parcels: pa.Table) -> pa.Table:
-    """Pack the visits that reach a relay by bucket. Runs of surplus edges pass as they are."""
-    fields = [arrays.from_blobs(parcels[name], dtype)[0] for name, dtype in _VISIT.items()]
+def _forward(parcels: pa.Table, buckets: int, copies: int) -> pa.Table:
+    """Thin the visits that reach a relay as a slab does its own, and pack them by bucket.
+
+    The relays of an edge's two nodes hear from the same slabs, so they agree on which of its
+    occurrences are surplus. Runs of surplus edges pass as they are.
+    """
+    fields = [arrays.from_blobs(parcels[name], dtype)[0].copy() for name, dtype in _VISIT.items()]
+    nodes, arriving, leaving, docs_high, docs_low, positions_high, positions_low = fields
+    docs, positions = docs_high << 8 | docs_low, positions_high.astype(np.int64) << 16 | positions_low
     onward, cells = arrays.from_blobs(parcels["onward"], np.uint16)
     bucket = np.repeat(parcels["bucket"].to_numpy(), np.diff(cells)) + onward
+    by_place = np.lexsort([positions, docs])
+
+    def thin(edges: np.ndarray) -> list[np.ndarray]:
+        visits = by_place[edges[by_place] != _NO_EDGE]
+        in_bucket = nodes[visits].astype(np.uint64) << 32 | edges[visits]
+        keys = arrays.chain(in_bucket, bucket[visits].astype(np.uint64))
+        late, before = (visits[found] for found in _surplus(keys, copies))
+        edges[late] = _NO_EDGE
+        return [late, before]
+
+    thin(arriving)
+    late, before = thin(leaving)
+    thinned = _surplus_runs(docs, positions, late, before, np.ones(len(late), np.int64), buckets)
     surplus = parcels.select(_PARCELS.names).filter(pc.field("kind") == _SURPLUS).to_batches()
-    visits = _parcels(fields, np.arange(len(bucket)), bucket, 1)
-    return pa.Table.from_batches([*surplus, visits], _PARCELS)
+    kept = np.flatnonzero((leaving != _NO_EDGE) | (arriving != _NO_EDGE))
+    visits = _parcels(fields, kept, bucket[kept], 1)
+    return pa.Table.from_batches([*surplus, thinned, visits], _PARCELS)
 
 
 def _walks(
@@ -124,16 +165,7 @@ def _walks(
     late, before = (starts[found] for found in _surplus(edges, copies))
     runs = arrays.run_offsets(late - np.arange(len(late)), late - before)
     first, origin = late[runs[:-1]], before[runs[:-1]]
-    yield _batch(
-        _PARCELS,
-        bucket=bucket_of(arrays.scramble(docs[first] ^ first), buckets),
-        kind=np.full(len(first), _SURPLUS),
-        doc_id=docs[first],
-        start=positions[first],
-        origin_id=docs[origin],
-        origin_start=positions[origin],
-        edges=np.diff(runs),
-    )
+    yield _surplus_runs(docs, positions, first, origin, np.diff(runs), buckets)
 
     leaving = np.full(len(owners), _NO_EDGE, np.uint32)
     leaving[starts] = np.maximum(edges.astype(np.uint32), _NO_EDGE + 1)
@@ -269,7 +301,9 @@ def _verified_repeats(slabs: Slabs, k: int, edge_copies: int) -> DataFrame:
 
     parcels = texts.mapInArrow(walks, from_arrow_schema(_PARCELS))
     if reach > 1:
-        parcels = by_relay(parcels, reach).applyInArrow(_forward, parcels.schema)
+        parcels = by_relay(parcels, reach).applyInArrow(
+            lambda received: _forward(received, buckets, edge_copies), parcels.schema
+        )
     marks = settle(parcels.groupBy("bucket").applyInArrow(_path_ends, from_arrow_schema(_MARKS)))
     claimed = _compact(marks, k)
     with_digest = claimed.withColumn("digest", F.lit(None).cast("binary")).schema
