@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from civiclake.llm import bpe
 from civiclake.llm.jobs import load_vocabulary
-from civiclake.storage import stage
+from civiclake.storage import child_names, shared_folder, stage
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tests.support import tuples
@@ -20,7 +20,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (4, prose(4, 100).replace(" ", "*** "), "b"),
     ]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(child_names(spark, shared_folder(spark)))
     result = bpe.decode(corpus_pipeline.run(spark, str(tmp_path)), load_vocabulary())
+    assert len(set(child_names(spark, shared_folder(spark))) - before) == 1
     # The budget is 690 words. Source a finishes its 260 at times 0.53 and 1.06, and b at 1.01.
     assert tuples(result, "doc_id", "decoded", "round_trip_ok") == [
         (1, rows[0][1], True),

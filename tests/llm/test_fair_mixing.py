@@ -24,6 +24,27 @@ def test_running_totals_continue_across_ranges(spark, many_ranges):
     assert_same_rows(result, zip(descending, itertools.accumulate(descending)))
 
 
+def test_the_mix_is_what_a_plain_fair_queue_serves(spark, many_ranges):
+    chance, weights = random.Random(0), {"a": 5.03, "b": 3.01, "c": 2.2}
+    rows = [(at, "w " * chance.randint(1, 40), chance.choice("aaaaabbbcc")) for at in range(200)]
+    docs = documents(spark, rows)
+    identity = F.struct("doc_id", "source", F.xxhash64("text"))
+    queues = {source: [] for source in weights}
+    for epoch in (1, 2):
+        for row in docs.orderBy(F.xxhash64(F.lit(0), F.lit(epoch), identity)).collect():
+            queues[row.source].append((len(row.text.split()), row.doc_id))
+    left, served, expected = 1.5 * sum(len(row[1].split()) for row in rows), Counter(), []
+    while True:
+        source = min(weights, key=lambda it: (served[it] + queues[it][0][0]) / weights[it])
+        size, doc_id = queues[source].pop(0)
+        if (left := left - size) < 0:
+            break
+        served[source] += size
+        expected.append(doc_id)
+    mixed = Mix.plan(docs, named_weights(weights)).apply(docs)
+    assert [row.doc_id for row in mixed.collect()] == expected
+
+
 def test_targets_are_reshared_and_every_prefix_of_the_mix_is_fair(spark, many_ranges):
     # In code point order the weights are Z 5, a 2, é 1 and null 5. Of 15,000 words, Z can give
     # only 1,000, and then null only 6,000. That leaves 8,000 for a and é, at two to one.

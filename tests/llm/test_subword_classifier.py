@@ -2,6 +2,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from civiclake.llm.subword_classifier import Settings, SubwordClassifier, _labelled_sample
@@ -46,6 +47,31 @@ def test_unseen_words_are_classified_by_their_parts(spark, model):
     assert all((row.score > 0.5) == row.doc_id % 2 for row in model.score(unseen).collect())
 
 
+def plain_probabilities(weights: np.ndarray, settings: Settings, text: str) -> np.ndarray:
+    vectors = [weights[bucket].astype(float) for bucket in settings.features(text)]
+    odds = np.exp(weights[-settings.classes :] @ (sum(vectors) / len(vectors)))
+    return odds / odds.sum()
+
+
+def test_scores_are_those_of_a_plain_forward_pass(spark, model):
+    texts = [f"{made_up_text(seed)[:20]} {made_up_text(seed + 1)[:20]}" for seed in range(20)]
+    scores = [row.score for row in sorted(model.score(documents(spark, enumerate(texts))).collect())]
+    expected = [plain_probabilities(model.weights, SMALL, text)[1] for text in texts]
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_small_step_follows_the_numerical_gradient_of_the_loss():
+    settings = Settings(bucket_bits=4, dimensions=3, cycles=1, steps=1, learning_rate=1e-5)
+    weights, text = np.random.default_rng(0).normal(size=(18, 3)), "ab ab cde"
+    stepped = SubwordClassifier(settings, weights)._descend(pa.table({"text": [text], "label": [1]}), 0)
+    losses = [
+        -np.log(plain_probabilities(weights + nudge.reshape(18, 3), settings, text)[1])
+        for nudge in [np.zeros(54), *1e-7 * np.eye(54)]
+    ]
+    gradient = (np.reshape(losses[1:], (18, 3)) - losses[0]) / 1e-7
+    np.testing.assert_allclose((weights - stepped) / settings.learning_rate, gradient, atol=1e-4)
+
+
 def test_a_rerun_gives_the_same_model(training, model):
     docs, labels = training
     again = SubwordClassifier.train(docs.repartition(7), labels, SMALL)
