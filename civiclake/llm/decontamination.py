@@ -23,8 +23,10 @@ WINDOW_WORDS = 10
 # About 200 MB as a hash table. A larger benchmark is joined by a salted shuffle instead.
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
-# Runs of ASCII letters and digits and of all other scripts; ASCII punctuation only separates.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits separates words. Listed one by one instead of in ranges, the
+# separators become a lookup table in Java, which is five times as fast.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]++"
 # A long text is worked on in overlapping blocks, in each of which so many windows start.
 _BLOCK_WORDS = 1024
 _PLACE_BITS = 16
