@@ -218,11 +218,12 @@ class BloomLanguageModel:
 
         def build(cells: pa.Table) -> pa.Table:
             keys, counts, _ = exchange.sum_counts(cells, _FINGERPRINT)
-            shard, single = LogFrequencyFilter.build(keys, counts, bits_per_entry), keys[keys & 1 == 1]
+            shard = LogFrequencyFilter.build(keys, counts, bits_per_entry)
+            single = keys[keys & 1 == 1]
             stored = _EXPECTED_COUNTS.take(shard.levels(single, np.zeros(len(single), np.int64)))
-            summary = {"bits": [shard.words.tobytes()], "tokens": [stored.sum()]}
-            summary["distinct"] = [len(single)]
-            return pa.table({"bucket": cells["bucket"][:1], **summary})
+            totals = {"tokens": [stored.sum()], "distinct": [len(single)]}
+            bits = [shard.words.tobytes()]
+            return pa.table({"bucket": cells["bucket"][:1], "bits": bits, **totals})
 
         by_bucket = exchange.counts_by_bucket(docs.select("text"), count, shard_count, _FINGERPRINT)
         schema = "bucket bigint, bits binary, tokens double, distinct bigint"

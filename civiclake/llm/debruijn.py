@@ -127,7 +127,8 @@ def _forward(parcels: pa.Table, buckets: int, copies: int) -> pa.Table:
     """
     fields = [arrays.from_blobs(parcels[name], dtype)[0].copy() for name, dtype in _VISIT.items()]
     nodes, arriving, leaving, docs_high, docs_low, positions_high, positions_low = fields
-    docs, positions = docs_high << 8 | docs_low, positions_high.astype(np.int64) << 16 | positions_low
+    docs = docs_high << 8 | docs_low
+    positions = positions_high.astype(np.int64) << 16 | positions_low
     onward, cells = arrays.from_blobs(parcels["onward"], np.uint16)
     bucket = np.repeat(parcels["bucket"].to_numpy(), np.diff(cells)) + onward
     by_place = np.lexsort([positions, docs])

@@ -1,10 +1,10 @@
 """Finding benchmark passages in training documents by winnowing, all in the JVM.
 
 Every k consecutive words are hashed, and each window of words keeps only the least of the hashes
-inside it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). That choice depends on nothing outside
-the window, so a document and a benchmark item that share a window share its fingerprint, while
-only about a third of the hashes take part in the join. Each hit is then extended to the windows
-around it, and those are compared word for word, so a colliding hash marks nothing.
+inside it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). That choice depends on the window
+alone, so a document and a benchmark item that share a window share its fingerprint, while only
+about a third of the hashes take part in the join. Each hit is then extended to the windows around
+it, and those are compared word for word, so a colliding hash marks nothing.
 """
 
 import string

@@ -112,7 +112,9 @@ class SpotSigs:
         packed = slab_udf(lambda texts: arrays.to_blobs(*self.sets(texts)), "binary")("text")
         signed = stage(one_row_per_id(docs.select("doc_id", "text")).withColumn("text", packed))
         unpack = partial(arrays.from_blobs, dtype=np.uint64)
-        classes = similarity_classes(signed, unpack, pruned_matches, percent, block_sets, count_links)
+        classes = similarity_classes(
+            signed, unpack, pruned_matches, percent, block_sets, count_links
+        )
         release(signed)
         return classes.withColumnsRenamed({"size": "n_signatures", "component_id": "class_id"})
 

@@ -39,7 +39,7 @@ _VARIABLES = {
     "{n}": r"\d+",
 }
 _COUNTS = ("urls", "labelled", "bad")
-# Sibling branches are pooled by grade: one of these two, or else their whole percentage of bad labels.
+# Siblings are pooled by grade: one of these two, or else their whole percentage of bad labels.
 _RARE, _UNLABELLED = -2, -1
 
 
@@ -217,7 +217,7 @@ class TemplateFilter:
         return subtrees.select(["leaf", *_COUNTS]).append_column("template", [templates])
 
     def _large_nodes(self, leaves: DataFrame) -> DataFrame:
-        """The nodes with too many leaves for a task, and how many segments all of those have `shared`."""
+        """The nodes with too many leaves for a task, and the segments `shared` by all of those."""
         agree = F.zip_with(F.min("rest"), F.max("rest"), lambda one, other: one.eqNullSafe(other))
         shared = F.array_position(F.array_append(agree, False), False).cast("int") - 1
         sized = leaves.groupBy("node").agg(F.count("*").alias("count"), shared.alias("shared"))

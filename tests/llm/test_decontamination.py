@@ -69,8 +69,10 @@ def test_a_passage_is_found_at_any_place_of_a_long_text_and_a_shorter_one_is_not
 
 def test_odd_rows(spark):
     first, second = prose(1, 12), prose(2, 12)
-    items = [(10, first), (10, first), (9, first), (None, second), (3, None), (4, "?!"), (5, "Solo")]
-    docs = [(1, first), (1, first), (1, "clean"), (None, second), (None, None), (2, ""), (3, "solo?")]
+    items = [(10, first), (10, first), (9, first), (None, second)]
+    items += [(3, None), (4, "?!"), (5, "Solo")]
+    docs = [(1, first), (1, first), (1, "clean"), (None, second)]
+    docs += [(None, None), (2, ""), (3, "solo?")]
     index, table = index_of(spark, items), with_clashing_columns(documents(spark, docs))
     marked = index.mark(table)
     assert tuples(marked, *SHOWN) == by_every_window(docs, items)

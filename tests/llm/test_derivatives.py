@@ -225,7 +225,8 @@ def test_generated_pages_match_the_standard_parsers(spark):
         reader.close()
         lines = (" ".join(line.split()) for line in reader.text.split("\n"))
         expected = "\n".join(filter(None, lines)).encode()
-        record = email.message_from_bytes(bytes(row.conversion_record).removeprefix(b"WARC/1.1\r\n"))
+        message = bytes(row.conversion_record).removeprefix(b"WARC/1.1\r\n")
+        record = email.message_from_bytes(message)
         sha1 = base64.b32encode(hashlib.sha1(expected).digest()).decode()
         assert record.get_payload(decode=True) == expected + b"\r\n\r\n"
         assert record["Content-Length"] == str(len(expected))

@@ -31,7 +31,10 @@ def test_signatures_are_anchors_with_the_content_words_after_them():
 @given(
     st.lists(st.lists(st.sampled_from("The a of x y, z".split())).map(" ".join), max_size=4),
     st.builds(
-        SpotSigs, chain_length=st.integers(1, 3), distance=st.integers(1, 2), reach=st.integers(0, 9)
+        SpotSigs,
+        chain_length=st.integers(1, 3),
+        distance=st.integers(1, 2),
+        reach=st.integers(0, 9),
     ),
 )
 def test_hashed_sets_overlap_as_the_plain_ones_do(texts, how):

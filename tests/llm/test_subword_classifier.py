@@ -55,7 +55,8 @@ def plain_probabilities(weights: np.ndarray, settings: Settings, text: str) -> n
 
 def test_scores_are_those_of_a_plain_forward_pass(spark, model):
     texts = [f"{made_up_text(seed)[:20]} {made_up_text(seed + 1)[:20]}" for seed in range(20)]
-    scores = [row.score for row in sorted(model.score(documents(spark, enumerate(texts))).collect())]
+    scored = model.score(documents(spark, enumerate(texts)))
+    scores = [row.score for row in sorted(scored.collect())]
     expected = [plain_probabilities(model.weights, SMALL, text)[1] for text in texts]
     assert scores == pytest.approx(expected, abs=1e-5)
 
@@ -63,7 +64,8 @@ def test_scores_are_those_of_a_plain_forward_pass(spark, model):
 def test_a_small_step_follows_the_numerical_gradient_of_the_loss():
     settings = Settings(bucket_bits=4, dimensions=3, cycles=1, steps=1, learning_rate=1e-5)
     weights, text = np.random.default_rng(0).normal(size=(18, 3)), "ab ab cde"
-    stepped = SubwordClassifier(settings, weights)._descend(pa.table({"text": [text], "label": [1]}), 0)
+    example = pa.table({"text": [text], "label": [1]})
+    stepped = SubwordClassifier(settings, weights)._descend(example, 0)
     losses = [
         -np.log(plain_probabilities(weights + nudge.reshape(18, 3), settings, text)[1])
         for nudge in [np.zeros(54), *1e-7 * np.eye(54)]

@@ -101,7 +101,8 @@ def plain_trie(pages: list[tuple], above: list[str]) -> dict[str, str]:
         if runs and alike(labels(runs[-1]), labels(names)):
             names += runs.pop()
         runs.append(names)
-    for run in filter(None, [rare, *runs, *([name] for name in branches.keys() - {*rare, *graded})]):
+    unlabelled = ([name] for name in branches.keys() - {*rare, *graded})
+    for run in filter(None, [rare, *runs, *unlabelled]):
         name = run[0] if len(run) == 1 else "*" if run is rare else f"{min(run)}+"
         templates |= plain_trie([page for it in run for page in branches[it]], [*above, name])
     return templates
