@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import presets, schemas
-from civiclake.functions.expressions import first_true
+from civiclake.functions.expressions import first_true, named
 from civiclake.functions.json import is_json_value, utf8_text
 from civiclake.operators.common.columns import require_columns
 from civiclake.operators.common.sequences import Sequences
@@ -159,3 +159,22 @@ def download_history(manifests: DataFrame) -> DataFrame:
         F.col("before.retrieved_at").alias("previous_retrieved_at"),
         (F.col("sha256") != F.col("before.sha256")).alias("content_changed"),
     )
+
+
+def folder_inventory(listing: DataFrame, as_of: datetime) -> DataFrame:
+    """Per top folder and extension, the number, bytes and ages of the files in a listing."""
+    figures = {
+        "file_count": F.count("*"),
+        "total_bytes": F.sum("content_length"),
+        "largest_bytes": F.max("content_length"),
+        "empty_count": F.count_if(F.col("content_length") == 0),
+        "fresh_count": F.count_if(is_fresh(as_of)),
+        "first_modified_at": F.min("modified_at"),
+        "last_modified_at": F.max("modified_at"),
+    }
+    groups = {
+        "folder": F.regexp_extract("path", r"\A([^/]*)/", 1),
+        "extension": F.lower(F.regexp_extract("path", r"\.([^./]*)\z", 1)),
+    }
+    files = listing.withColumnRenamed("size", "content_length")
+    return files.groupBy(*named(groups)).agg(*named(figures))

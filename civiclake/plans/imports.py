@@ -72,6 +72,15 @@ class ProcedureCatalogue:
         settings = [as_of.timestamp(), *self.sort_by]
         return self.releases.publish(checkpoint(manifest), settings, sorted_rows)
 
+    def publish_in_turn(self, files: Deliveries, interim: datetime, as_of: datetime) -> set[int]:
+        """Release the files modified before `interim`, then all, and return the numbers."""
+        earlier = self.publish(files.where(F.col("modified_at") < interim), interim)
+        return {earlier, self.publish(files, as_of)}
+
+    def deliveries(self, number: int) -> DataFrame:
+        """The files behind a release, as they were when it was made."""
+        return self.releases.deliveries(number).select(F.lit(number).alias("release_number"), "*")
+
     def read(self, number: int) -> DataFrame:
         """A release's rows in each `file_format`, and whether their file `is_fresh`."""
         copies = (
@@ -322,11 +331,23 @@ def publish_procedure_releases(
     """
     files = find_deliveries(spark, data_dir, landing_dir, has_extension(*TABULAR_EXTENSIONS))
     catalogue = ProcedureCatalogue(Lake(spark, output_dir), sort_by)
-    numbers = {
-        catalogue.publish(files.where(F.col("modified_at") < interim), interim),
-        catalogue.publish(files, as_of),
-    }
+    numbers = catalogue.publish_in_turn(files, interim, as_of)
     return reduce(DataFrame.union, map(catalogue.read, numbers)).select(
         *("release_number", "file_format", "position", "path", "is_fresh", "procedure_id"),
         *("procedure_name_original", "procedure_type", "territorial_code", "fee_eur"),
     )
+
+
+def procedure_release_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Trace every release of the procedure catalogue to its files, with their sizes and hashes.
+
+    Without `output_dir`, the releases are first published from the archive to a scratch folder.
+    """
+    catalogue = ProcedureCatalogue(Lake(spark, output_dir))
+    if output_dir is None:
+        files = find_deliveries(spark, data_dir, None, has_extension(*TABULAR_EXTENSIONS))
+        catalogue.publish_in_turn(files, presets.INTERIM_RELEASE, presets.COLLECTION_END)
+    later = map(catalogue.deliveries, range(2, catalogue.releases.count() + 1))
+    return reduce(DataFrame.union, later, catalogue.deliveries(1))

@@ -16,3 +16,13 @@ FROM (
 """
 
 FILE_FINGERPRINTS = f"SELECT path, sha256, content_length, verdict FROM ({DELIVERY_VERDICTS})"
+
+RELEASE_DELIVERIES = r"""
+SELECT release_number, path, octet_length(content) AS content_length,
+    date_trunc('millisecond', f.modified_at) AS modified_at, sha256(content) AS sha256, as_of,
+    content_length > 0 AND f.modified_at >= as_of - INTERVAL 168 HOURS AS is_fresh
+FROM landed_files f JOIN (
+    VALUES (1, TIMESTAMPTZ '2026-03-01 00:00:00+00'), (2, TIMESTAMPTZ '2026-04-01 00:00:00+00')
+) releases(release_number, as_of) ON release_number = 2 OR f.modified_at < as_of
+WHERE regexp_matches(lower(path), '\.(csv|parquet)$')
+"""

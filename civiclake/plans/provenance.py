@@ -11,7 +11,7 @@ from civiclake.operators.common.skew import latest_per_key, look_up
 from civiclake.sources.deliveries import Deliveries
 from civiclake.sources.files import Folder, store_files
 from civiclake.sources.lake import SOURCE_INVENTORY, Dataset, Lake, quarantine
-from civiclake.sources.landing import LandingZone
+from civiclake.sources.landing import LandingZone, find_deliveries
 from civiclake.sources.manifests import parse_manifests
 from civiclake.sources.merge_table import MergeTable
 from civiclake.sources.tables import load_input, load_optional_input
@@ -145,6 +145,17 @@ def file_freshness(
     return provenance.freshness(files, expected, as_of, force)
 
 
+def landing_inventory(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = presets.COLLECTION_END,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """How much lies in each part of the landing zone and how fresh it is, opening no file."""
+    files = find_deliveries(spark, data_dir, landing_dir, F.lit(True))
+    return provenance.folder_inventory(files.entries, as_of)
+
+
 def verify_landed_files(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:

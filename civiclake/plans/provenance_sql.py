@@ -85,3 +85,17 @@ FROM (
     WHERE downloaded AND retrieved_at IS NOT NULL AND sha256 IS NOT NULL)
 WINDOW file AS (PARTITION BY path ORDER BY retrieved_at, sha256)
 """
+
+# Hadoop gives the times of files in milliseconds.
+LANDING_INVENTORY = r"""
+SELECT regexp_extract(path, '^([^/]*)/', 1) AS folder,
+    lower(regexp_extract(path, '\.([^./]*)$', 1)) AS extension, count(*) AS file_count,
+    sum(size)::BIGINT AS total_bytes, max(size) AS largest_bytes,
+    count(*) FILTER (size = 0) AS empty_count,
+    count(*) FILTER (size > 0 AND moment >= TIMESTAMPTZ '2026-03-25 00:00:00+00') AS fresh_count,
+    min(moment) AS first_modified_at, max(moment) AS last_modified_at
+FROM (
+    SELECT path, octet_length(content) AS size, date_trunc('millisecond', modified_at) AS moment
+    FROM landed_files)
+GROUP BY ALL
+"""

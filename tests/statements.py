@@ -24,10 +24,12 @@ STATEMENTS = {
     "invalid_source_statuses": provenance_sql.INVALID_STATUSES,
     "land_raw_files": provenance_sql.DELIVERY_VERDICTS,
     "file_freshness": provenance_sql.FILE_FRESHNESS,
+    "landing_inventory": provenance_sql.LANDING_INVENTORY,
     "verify_landed_files": provenance_sql.FILE_AUDIT,
     "download_change_history": provenance_sql.DOWNLOAD_HISTORY,
     "import_act_files": imports_sql.IMPORTED_ACTS,
     "file_manifest": imports_sql.FILE_FINGERPRINTS,
+    "procedure_release_deliveries": imports_sql.RELEASE_DELIVERIES,
     "clean_registry": registry_sql.AUTHORITIES,
     "standardize_names": registry_sql.STANDARD_NAMES,
     "standardize_codes": registry_sql.STANDARD_CODES,
