@@ -37,7 +37,7 @@ def longest_common_subsequence(old: Sequence, new: Sequence, strip: int = STRIP_
 
 
 def words_in_common(old: ColumnOrName, new: ColumnOrName) -> Column:
-    """The most space-separated words that can stay when one text becomes the other; null for null."""
+    """The most words, split at spaces, that stay as one text becomes the other; null for null."""
 
     def measure(olds: pa.Array, news: pa.Array) -> pa.Array:
         lengths = (

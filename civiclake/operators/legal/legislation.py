@@ -116,7 +116,8 @@ def amendment_effects(provisions: DataFrame) -> DataFrame:
     Texts travel only by the ids of their wordings, so a much amended place is no hot key.
     """
     flagged = latest_flags(provisions, "provision_text")
-    flags = (F.when(F.col(it), it.removeprefix(FLAG_PREFIX)) for it in sorted(single_flags(flagged)))
+    columns = sorted(single_flags(flagged))
+    flags = (F.when(F.col(name), name.removeprefix(FLAG_PREFIX)) for name in columns)
     wording = record(text="provision_text", flags=F.array_compact(F.array(*flags)))
     wordings = flagged.select("provision_id", wording)
     # Comparing costs more than the bytes suggest, so the last join keeps all its tasks.

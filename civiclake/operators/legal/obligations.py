@@ -75,7 +75,7 @@ SMALL_NUMERALS = (
 TENS = "venti trenta quaranta cinquanta sessanta settanta ottanta novanta".split()
 
 # Abbreviations in citations, whose full stop ends no sentence. Neither does that of a lone letter.
-ABBREVIATIONS = "art artt lett co nn lgs dlgs dpr reg dir cod civ cost all par cfr cd ss mm ii".split()
+ABBREVIATIONS = "art artt co lett nn par all lgs dlgs dpr reg dir cod cfr ss mm".split()
 
 
 def spelled_numbers() -> dict[str, int]:
@@ -199,7 +199,8 @@ def _obligation_type(action: Column) -> Column:
 def _deadline_days(text: Column) -> Column:
     spelled = F.from_json(F.lit(json.dumps(spelled_numbers())), "map<string, int>")
     found = F.regexp_extract_all(text, F.lit(whole_words(_DEADLINE)), 1)
-    return F.array_compact(F.transform(found, lambda it: F.coalesce(it.try_cast("int"), spelled[it])))
+    numbers = F.transform(found, lambda days: F.coalesce(days.try_cast("int"), spelled[days]))
+    return F.array_compact(numbers)
 
 
 def _duties_in(clause: Column) -> Column:

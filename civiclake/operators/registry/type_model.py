@@ -52,7 +52,7 @@ class _Model:
         return expected / (1 + expected)
 
     def known_words(self, names: DataFrame) -> DataFrame:
-        """Each name's `known` words, with their rows, their number of types and their best share."""
+        """Each name's `known` words, with their rows, number of types and best share."""
         share = (F.col("count") + 1) / F.col("type_rows")
         facts = {"word_rows": F.sum("count"), "types": F.count("*"), "best": F.max(share)}
         by_word = checkpoint(self.pairs.groupBy("word").agg(*named(facts)))
@@ -119,9 +119,11 @@ def _likeliest_types(names: DataFrame, model: _Model, max_types: int) -> DataFra
         best = F.max(F.struct("score", "type_rows", _TYPE)).alias("best")
         is_settled = ~(F.col("best.score") <= model.ceiling(max_types) + 1e-8).eqNullSafe(True)
         winners = model.candidates(waiting, max_types).groupBy("known").agg(best).where(is_settled)
-        answers.append(checkpoint(winners.select("known", F.col("best")[_TYPE].alias("predicted_type"))))
-        waiting, max_types = checkpoint(waiting.join(answers[-1], "known", "left_anti")), 8 * max_types
-    return look_up(named_phrases, reduce(DataFrame.union, answers), ["known"], [_NAME]).drop("known")
+        answers.append(checkpoint(winners.selectExpr("known", f"best.{_TYPE} AS predicted_type")))
+        waiting = checkpoint(waiting.join(answers[-1], "known", "left_anti"))
+        max_types *= 8
+    answered = look_up(named_phrases, reduce(DataFrame.union, answers), ["known"], [_NAME])
+    return answered.drop("known")
 
 
 def predict_types(authorities: DataFrame, narrow_types: int = 32) -> DataFrame:

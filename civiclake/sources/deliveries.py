@@ -22,14 +22,8 @@ from civiclake.operators.common.columns import with_costly_columns
 from civiclake.operators.common.skew import look_up
 from civiclake.schemas import text_schema
 from civiclake.sources.files import Folder, has_extension
-from civiclake.sources.pieces import (
-    CSV,
-    JSON,
-    Syntax,
-    parquet_pieces,
-    read_parquet_piece,
-    text_pieces,
-)
+from civiclake.sources.pieces import CSV, JSON, Syntax, text_pieces
+from civiclake.sources.row_groups import DAMAGE, parquet_pieces, read_parquet_piece
 from civiclake.storage import checkpoint, stage
 
 TABULAR_EXTENSIONS = ("csv", "parquet")
@@ -93,11 +87,11 @@ class Deliveries:
         return _sorted_out(from_csv.unionByName(from_parquet))
 
     def json_records(self, fields: Sequence[str]) -> Decoded:
-        """Decode the .json files that hold exactly one array of objects. Numbers stay as written."""
+        """Decode the .json files that are exactly one array of objects. Numbers stay as written."""
         return _sorted_out(_json_rows(self._texts("json", JSON), fields))
 
     def _texts(self, extension: str, syntax: Syntax) -> DataFrame:
-        """Pieces with their `text`, which is null unless they are UTF-8, and any evident `fault`."""
+        """Pieces with their `text`, null unless they are UTF-8, and any evident `fault`."""
         cut = text_pieces(self.folder, self.entries.where(has_extension(extension)), syntax)
         faults = {"record_too_long": F.col("content").isNull(), "empty": F.length("content") == 0}
         read = with_costly_columns(cut, text=utf8_text("content"), fault=first_true(faults))
@@ -144,11 +138,12 @@ def _csv_rows(
     below_header = F.slice(records, 2, F.size(records))
     rows = _one_row_per_record(judged, below_header, "absent_columns", "columns")
     written = {name: F.get("record", F.col("columns")[at] - 1) for at, name in enumerate(fields)}
+    stated = {name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in fields}
     return (
         rows.withColumn("record", csv.csv_fields(F.col("record")))
         .withColumns(written)
         .withColumns({name: csv.unquote(F.col(name)) for name in fields})
-        .withColumns({name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in fields})
+        .withColumns(stated)
         .drop("record", "columns")
     )
 
@@ -159,7 +154,7 @@ def _parquet_rows(groups: DataFrame, fields: Sequence[str], key: str) -> DataFra
             table = read_parquet_piece(piece, fields)
             columns = {name: table[name].cast(pa.string()) for name in table.column_names}
             reason = None if key in columns else f"no_{key}_column"
-        except (pa.ArrowException, OSError, LookupError, ValueError):
+        except DAMAGE:
             reason = "empty" if piece["content"] == b"" and not piece["is_part"] else "unreadable"
         columns, count = ({}, 1) if reason else (columns, len(table))
         absent = [name for name in fields if name not in columns]

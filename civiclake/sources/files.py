@@ -130,7 +130,7 @@ class Folder:
         return self.spread(entries).withColumn("content", content).drop("name", "size")
 
     def stream(self, entries: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-        """Files as consecutive rows of `path`, `name` and a chunk of `content`, for `open_files`."""
+        """Files as consecutive rows of `path`, `name` and some `content`, for `open_files`."""
         start = F.col("start")
         starts = F.sequence(F.lit(0).cast("bigint"), "size", F.lit(chunk_bytes))
         content = self.bytes_between(start, F.least(start + chunk_bytes, "size"))
@@ -192,7 +192,7 @@ def store_files(
     The bytes are the row's `content`, or stream from the file of the `origin` with its `name`. Rows
     in which that column is null only pass through. In its place, the result has the name on disk
     as `stored_as`, and `reused` for a file that was already there with the same bytes and at most
-    `reuse_days` old. With `keep_times`, files get their `modified_at`. Repeating a task is harmless.
+    `reuse_days` old. With `keep_times`, files get their `modified_at`. Tasks may be repeated.
     """
     spark, source = files.sparkSession, "content" if origin is None else "name"
     storage.make_folder(spark, folder)

@@ -226,7 +226,7 @@ def sliced(cubes: DataFrame, tests: Sequence[tuple[Column, CodeTest]]) -> DataFr
 
     Each test runs once per code, and leaves a mask of ordinals in the column `masks`. A cube that
     lacks such an axis or code is dropped with its values unread. In the others, `with_stored_cells`
-    tells from a cell's position alone whether it is wanted, before it is parsed, sorted or shuffled.
+    tells from a cell's position alone whether it is wanted, before it is parsed or shuffled.
     """
     masks = (
         record(

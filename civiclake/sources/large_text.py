@@ -25,7 +25,7 @@ def is_large(spark: SparkSession, path: str) -> bool:
 
 
 def has_one_record_per_line(spark: SparkSession, path: str) -> bool:
-    """Whether no CSV line leaves a quote open. Spark would also drop a line of spaces if it split."""
+    """Whether no CSV line leaves a quote open, or is all spaces and would be dropped."""
     line = F.col("value")
     is_odd = ~csv.is_sound_csv(line) | line.rlike(r"\A[\x00- ]++\z")
     return spark.read.text(path, recursiveFileLookup=True).where(is_odd).isEmpty()

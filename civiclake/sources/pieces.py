@@ -1,6 +1,6 @@
-"""Large CSV, JSON and Parquet files, cut between records into pieces that tasks read side by side.
+"""Large CSV and JSON files, cut between records into pieces that tasks read side by side.
 
-A piece of text is a file of its format in its own right: a CSV piece repeats the header, and a JSON
+A piece is a file of its format in its own right: a CSV piece repeats the header, and a JSON
 piece is a whole array. So one decoder serves small files and pieces alike.
 
 Whether a line break or a comma ends a record depends on all the quotes before it. Each stretch of a
@@ -9,15 +9,13 @@ same time. Chaining those few numbers per stretch then tells the true states, an
 (Ge and others, "Speculative distributed CSV data parsing for big data analytics", 2019).
 """
 
-import io
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as parquet
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import jvm
@@ -29,7 +27,7 @@ PIECE_BYTES = 8 << 20
 # A header must end within so many bytes for its file to be cut.
 _HEAD_BYTES = 1 << 20
 # Spark cannot hold a longer text in one value.
-_MAX_PIECE_BYTES = 1 << 30
+MAX_PIECE_BYTES = 1 << 30
 _PIECES_PER_TASK = 8
 
 
@@ -113,16 +111,17 @@ def _chain(stretches: pa.Table) -> pa.Table:
     return file.append_column("start", [starts]).append_column("end", [ends])
 
 
-def _piece_bytes(entries: DataFrame) -> int:
+def piece_bytes(entries: DataFrame) -> int:
+    """`PIECE_BYTES` or the session's `spark.sql.files.maxPartitionBytes`, whichever is less."""
     return min(PIECE_BYTES, jvm.split_bytes(entries.sparkSession))
 
 
-def _tasks_for(folder: Folder, entries: DataFrame) -> int:
+def tasks_for_cutting(folder: Folder, entries: DataFrame) -> int:
     """How many tasks should share these files if any needs cutting; otherwise 0."""
     largest, total = entries.agg(F.max("size"), F.sum("size")).first()
-    if (largest or 0) <= _piece_bytes(entries):
+    if (largest or 0) <= piece_bytes(entries):
         return 0
-    return max(folder.tasks, total // (_piece_bytes(entries) * _PIECES_PER_TASK))
+    return max(folder.tasks, total // (piece_bytes(entries) * _PIECES_PER_TASK))
 
 
 def _as_one_range(entries: DataFrame) -> DataFrame:
@@ -133,8 +132,10 @@ def _as_one_range(entries: DataFrame) -> DataFrame:
 
 def _cut_ranges(folder: Folder, entries: DataFrame, syntax: Syntax, tasks: int) -> DataFrame:
     """The `start` and `end` of each piece, and the length of the `head` that goes before it."""
-    size, start, step = F.col("size"), F.col("start"), _piece_bytes(entries)
-    opening = F.decode(folder.bytes_between(F.lit(0), F.least(size, F.lit(_HEAD_BYTES))), "ISO-8859-1")
+    size, start, step = F.col("size"), F.col("start"), piece_bytes(entries)
+    first_bytes = folder.bytes_between(F.lit(0), F.least(size, F.lit(_HEAD_BYTES)))
+    # In this character set, every byte is one character.
+    opening = F.decode(first_bytes, "ISO-8859-1")
     head = F.when(size > step, F.length(F.regexp_extract(opening, syntax.head, 0))).otherwise(0)
     files = folder.spread(entries).select("path", "name", "size", head.cast("bigint").alias("head"))
 
@@ -157,13 +158,14 @@ def _cut_ranges(folder: Folder, entries: DataFrame, syntax: Syntax, tasks: int)
 def text_pieces(folder: Folder, entries: DataFrame, syntax: Syntax) -> DataFrame:
     """The `path`, `start` and `content` of the pieces of some listed files, which are read twice.
 
-    A piece is about as long as `PIECE_BYTES` or `spark.sql.files.maxPartitionBytes`, whichever is
-    less, and never cuts a record. `is_part` is false for a piece that is its whole file. The content
-    is null if a single record, or a quote that is never closed, runs on for over a gigabyte.
+    A piece has about `piece_bytes`, and never cuts a record. `is_part` is false for a piece that is
+    its whole file. The content is null if a single record, or a quote that is never closed, runs on
+    for over a gigabyte.
     """
-    if tasks := _tasks_for(folder, entries):
+    if tasks := tasks_for_cutting(folder, entries):
         cut = checkpoint(_cut_ranges(folder, entries, syntax, tasks))
-        ranges = cut.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start")
+        order = "path", "start"
+        ranges = cut.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     else:
         ranges = folder.spread(_as_one_range(entries))
     head, start, end, size = map(F.col, ("head", "start", "end", "size"))
@@ -175,92 +177,5 @@ def text_pieces(folder: Folder, entries: DataFrame, syntax: Syntax) -> DataFrame
         "path",
         "start",
         (head + end - start < size).alias("is_part"),
-        F.when(end - start <= _MAX_PIECE_BYTES, F.concat(*parts)).alias("content"),
+        F.when(end - start <= MAX_PIECE_BYTES, F.concat(*parts)).alias("content"),
     )
-
-
-def _row_groups(footers: pa.Array) -> pa.Array:
-    """For each footer, the start and end of every row group and the rows before it, if sound."""
-
-    def described(footer: bytes) -> Iterator[tuple[int, int, int]]:
-        metadata, rows = parquet.read_metadata(pa.BufferReader(footer)), 0
-        for group in map(metadata.row_group, range(metadata.num_row_groups)):
-            chunks = [group.column(number) for number in range(group.num_columns)]
-            starts = [chunk.dictionary_page_offset or chunk.data_page_offset for chunk in chunks]
-            ends = [start + chunk.total_compressed_size for start, chunk in zip(starts, chunks)]
-            yield min(starts), max(ends), rows
-            rows += group.num_rows
-
-    def if_sound(footer: bytes | None) -> list | None:
-        try:
-            return footer and list(described(footer))
-        except (pa.ArrowException, OSError, ValueError):
-            return None
-
-    return pa.array([if_sound(it.as_py()) for it in footers], pa.list_(pa.list_(pa.int64())))
-
-
-def parquet_pieces(folder: Folder, entries: DataFrame) -> DataFrame:
-    """Small Parquet files whole, and large ones by row group, as rows for `read_parquet_piece`."""
-    size, nothing = F.col("size"), F.lit(None)
-    files = folder.spread(entries.select("path", "name", "size"))
-    if tasks := _tasks_for(folder, entries):
-        # The file ends in the length of its footer, least byte first, and four letters.
-        digits = F.hex(folder.bytes_between(size - 8, size - 4))
-        length = F.conv(F.regexp_replace(digits, "(..)(..)(..)(..)", "$4$3$2$1"), 16, 10)
-        reach = F.when(size > max(12, _piece_bytes(entries)), length.cast("bigint") + 8)
-        possible = F.when(F.col("reach") <= F.least(size, F.lit(_MAX_PIECE_BYTES)), F.col("reach"))
-        footer = folder.bytes_between(size - F.col("reach"), size)
-        listed = F.arrow_udf(_row_groups, "array<array<bigint>>")("footer")
-        footer = F.when(F.col("reach").isNotNull(), footer)
-        groups = (
-            files.withColumn("reach", reach)
-            .withColumn("reach", F.when(F.col("reach").isNotNull(), F.coalesce(possible, F.lit(8))))
-            .withColumn("footer", footer)
-            .select(*files.columns, "reach", F.posexplode_outer(listed).alias("group", "at"))
-            .repartition(tasks, "name", "group")
-            .withColumn("footer", footer)
-        )
-    else:
-        types = {"footer": "binary", "group": "int", "at": "array<bigint>"}
-        groups = files.withColumns({name: nothing.cast(kind) for name, kind in types.items()})
-
-    def bound(at: int, otherwise: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(F.coalesce(F.col("at")[at], otherwise), size))
-
-    is_part = F.col("footer").isNotNull()
-    start = bound(0, F.lit(0))
-    end = F.greatest(start, bound(1, F.when(is_part, 0).otherwise(size)))
-    return groups.select(
-        "path",
-        is_part.alias("is_part"),
-        F.zeroifnull(F.col("at")[2]).alias("rows_before"),
-        "footer",
-        "group",
-        start.alias("start"),
-        F.when(end - start <= _MAX_PIECE_BYTES, folder.bytes_between(start, end)).alias("content"),
-    )
-
-
-class _Excerpt(io.BytesIO):
-    """Some bytes of a file, addressed by their places in the whole."""
-
-    def __init__(self, content: bytes, start: int):
-        super().__init__(content)
-        self._start = start
-
-    def seek(self, place: int, whence: int = io.SEEK_SET) -> int:
-        return self._start + super().seek(place - self._start * (whence == io.SEEK_SET), whence)
-
-    def tell(self) -> int:
-        return self._start + super().tell()
-
-
-def read_parquet_piece(piece: dict, columns: list[str]) -> pa.Table:
-    """Inside a task, those of the `columns` that a row of `parquet_pieces` has."""
-    metadata = parquet.read_metadata(pa.BufferReader(piece["footer"])) if piece["is_part"] else None
-    source = parquet.ParquetFile(_Excerpt(piece["content"], piece["start"]), metadata=metadata)
-    groups = range(source.num_row_groups) if piece["group"] is None else [piece["group"]]
-    present = [name for name in columns if name in source.schema_arrow.names]
-    filled = [group for group in groups if source.metadata.row_group(group).num_rows]
-    return source.read_row_groups(filled, present, use_threads=False)

@@ -29,7 +29,7 @@ def _identity(deliveries: DataFrame, settings: Sequence) -> str:
 
 
 class Releases:
-    """The releases of the table `name` in a folder, numbered from 1. There is one writer at a time."""
+    """The releases of the table `name` in a folder, numbered from 1, by one writer at a time."""
 
     def __init__(
         self,

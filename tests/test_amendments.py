@@ -56,7 +56,7 @@ def test_the_sample_matches_sql_and_the_table(spark, sample_dir):
 
     harvests = sorted(read_input(sample_dir, "legal_provisions"), key=lambda it: it["retrieved_at"])
     texts = {row["provision_id"]: row["provision_text"] or "" for row in harvests}
-    words = {key: unicodedata.normalize("NFKC", text).lower().split() for key, text in texts.items()}
+    words = {key: unicodedata.normalize("NFKC", texts[key]).lower().split() for key in texts}
     for row in effects.dropna().collect():
         old, new = words[row.previous_provision_id], words[row.provision_id]
         if len(old) * len(new) < 10**6:

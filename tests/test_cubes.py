@@ -322,7 +322,8 @@ def test_changed_definitions_are_listed_and_mere_reordering_is_not(spark):
 
     first = cube({"geo": geo(IT="Italy", DE="Germany", FR=None, ES="Spain"), "unit": ["PC"]}, [1])
     moved = cube({"UNIT": ["PC"], "geo": geo(ES="Spain", FR="FR", DE=" Germany", IT="Italy")}, [2])
-    changed = cube({"geo": geo(IT="ITALY", DE=" ", FR="FR", PL="Poland"), "Geo": ["x"], "sex": []}, [])
+    relabelled = geo(IT="ITALY", DE=" ", FR="FR", PL="Poland")
+    changed = cube({"geo": relabelled, "Geo": ["x"], "sex": []}, [])
     table = documents(spark, first, moved, "broken", changed, changed)
     assert tuples(releases.definition_changes(table).drop("dataset_code")) == [
         (3, 1, "geo", "DE", "label_changed", "Germany", None),

@@ -58,8 +58,9 @@ def test_a_folder_is_landed_and_verified_by_streaming(spark, tmp_path, mounted):
     write_files(tmp_path / "zone", files)
     body = f'{{"sha256": "{hashlib.sha256(b"1,2").hexdigest()}", "content_length": 3}}'
     write_inputs(tmp_path, source_catalogue=[], download_manifests=[(1, "s", "_a.csv", NOON, body)])
+    zone, output = f"{mounted}/zone", f"{mounted}/out"
     for force in (False, True):
-        landed = provenance.land_raw_files(spark, mounted, f"{mounted}/out", force, f"{mounted}/zone")
+        landed = provenance.land_raw_files(spark, mounted, output, force, zone)
     assert tuples(landed, "path", "source_id", "verdict") == [
         ("_a.csv", "s", "accepted"),
         ("d/bad.json", None, "invalid_json"),

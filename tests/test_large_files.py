@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civiclake.sources import pieces
 from civiclake.sources.deliveries import Deliveries
 from civiclake.sources.files import Folder
+from civiclake.sources.row_groups import parquet_pieces
 from civiclake.sources.tables import read_table
 from tests.support import in_order, plan_of, tuples
 
@@ -56,7 +57,7 @@ def csv_file(chance: random.Random) -> bytes:
     for _ in range(chance.randrange(12)):
         writer.writerow(awkward(chance) for _ in range(chance.randint(1, 4)))
         text.write(chance.choice(["", "", '5" disk,12"\n']))
-    return damaged((chance.choice(["", "﻿", "\n"]) + text.getvalue()).encode(), chance)
+    return damaged((chance.choice(["", "\ufeff", "\n"]) + text.getvalue()).encode(), chance)
 
 
 def plain_csv(content: bytes) -> list | None:
@@ -65,8 +66,9 @@ def plain_csv(content: bytes) -> list | None:
         header, *lines = filter(None, csv.reader(text, strict=True))
     except (csv.Error, ValueError):
         return None
-    records = [dict(zip(header, line)) for line in lines]
-    return [tuple(it.get(name) or None for name in FIELDS) for it in records] if "id" in header else None
+    if "id" not in header:
+        return None
+    return [tuple(dict(zip(header, line)).get(name) or None for name in FIELDS) for line in lines]
 
 
 def json_file(chance: random.Random) -> bytes:
@@ -88,7 +90,9 @@ def plain_json(content: bytes) -> list | None:
 
 
 @pytest.mark.parametrize("piece_bytes", [13, 1 << 20])
-def test_csv_files_give_the_same_records_however_they_are_cut(spark, tmp_path, monkeypatch, piece_bytes):
+def test_csv_files_give_the_same_records_however_they_are_cut(
+    spark, tmp_path, monkeypatch, piece_bytes
+):
     monkeypatch.setattr(pieces, "PIECE_BYTES", piece_bytes)
     files = {f"{seed}.csv": csv_file(random.Random(seed)) for seed in range(250)}
     expected = {name: plain_csv(content) for name, content in files.items()}
@@ -98,11 +102,14 @@ def test_csv_files_give_the_same_records_however_they_are_cut(spark, tmp_path, m
 
 
 @pytest.mark.parametrize("piece_bytes", [11, 1 << 20])
-def test_json_arrays_give_the_same_records_however_they_are_cut(spark, tmp_path, monkeypatch, piece_bytes):
+def test_json_arrays_give_the_same_records_however_they_are_cut(
+    spark, tmp_path, monkeypatch, piece_bytes
+):
     monkeypatch.setattr(pieces, "PIECE_BYTES", piece_bytes)
     many, gap = ", ".join(['{"id": 1}'] * 9), " " * 30
-    shapes = [f"[{many}{gap},{gap}]", f"[{gap},{many}]", f"[{many}],[{many}]", f"[{many}, 1, {many}]"]
-    shapes += [f'{{"a": [{many}], "b": [{many}]}}', f'[{many}, {{"id": +INF}}]', f'"{gap}"', f"[{many}}}"]
+    shapes = [f"[{many}{gap},{gap}]", f"[{gap},{many}]", f"[{many}],[{many}]"]
+    shapes += [f"[{many}, 1, {many}]", f'"{gap}"', f"[{many}}}"]
+    shapes += [f'{{"a": [{many}], "b": [{many}]}}', f'[{many}, {{"id": +INF}}]']
     shapes += [f'[{many}, {{"id": tru, "note": "x"}}]', f'[{{"note": "\\q", "id": 1}}, {many}]']
     contents = [*(json_file(random.Random(seed)) for seed in range(250)), *map(str.encode, shapes)]
     files = {f"{at}.json": content for at, content in enumerate(contents)}
@@ -122,7 +129,8 @@ def test_json_arrays_give_the_same_records_however_they_are_cut(spark, tmp_path,
 
 def test_large_parquet_files_are_read_by_row_group(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(pieces, "PIECE_BYTES", 200)
-    table = pa.table({"other": range(50), "note": ["a", None] * 25, "id": range(50)})
+    padding = [random.Random(at).randbytes(200) for at in range(50)]
+    table = pa.table({"other": padding, "note": ["a", None] * 25, "id": range(50)})
 
     def written(rows: pa.Table) -> bytes:
         parquet.write_table(rows, content := io.BytesIO(), row_group_size=7)
@@ -138,13 +146,18 @@ def test_large_parquet_files_are_read_by_row_group(spark, tmp_path, monkeypatch)
         "spoiled.parquet": sound[:start] + b"\xff" * 9 + sound[start + 9 :],
         "tiny.parquet": b"PAR1",
     }
-    found = by_file(delivered(spark, tmp_path, files).tabular_records(FIELDS, "id"))
+    deliveries = delivered(spark, tmp_path, files)
+    cut = parquet_pieces(deliveries.folder, deliveries.entries.where("path = 'sound.parquet'"))
+    assert 1 < cut.count() < 8
+    found = by_file(deliveries.tabular_records(FIELDS, "id"))
     assert found.pop("sound.parquet") == [(str(at), None if at % 2 else "a") for at in range(50)]
     assert found == dict.fromkeys(list(files)[2:])
 
 
 @pytest.mark.parametrize("extension", ["csv", "json"])
-def test_one_file_is_shared_among_tasks_and_no_row_holds_it_whole(spark, tmp_path, settings, extension):
+def test_one_file_is_shared_among_tasks_and_no_row_holds_it_whole(
+    spark, tmp_path, settings, extension
+):
     records = [{"id": f"{at:05}", "note": f'two\n"lines", {at}'} for at in range(5000)]
     path = tmp_path / f"large.{extension}"
     with open(path, "w", newline="") as file:

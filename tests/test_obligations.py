@@ -54,7 +54,7 @@ def test_kinds_of_subject_and_of_duty(spark):
 def test_every_deadline_of_the_whole_clause_is_kept(spark):
     cases = {
         "L'ente deve presentare la domanda di cui al d.lgs. 81/2008 entro 30 giorni.": [[30]],
-        "L'ente deve pagare entro quaranta giorni o entro trecentosessantacinque giorni": [[40, 365]],
+        "Deve pagare entro quaranta giorni o entro trecentosessantacinque giorni": [[40, 365]],
         "L'ente deve pagare entro ventun giorni, non oltre centottanta giorni.": [[21, 180]],
         "L'ente deve pagare entro ventitré giorni, anzi entro pochi giorni.": [[23]],
         "Entro 30 giorni l'impresa deve pagare.": [[30]],

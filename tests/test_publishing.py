@@ -29,7 +29,9 @@ def fail_on_csv(rows, path, *rest, save=tables.save_table):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_ties_keep_the_order_of_their_files_at_any_partition_count(spark, tmp_path, settings, file_format):
+def test_ties_keep_the_order_of_their_files_at_any_partition_count(
+    spark, tmp_path, settings, file_format
+):
     # Spark hands out the largest file first, which here is the last.
     rows = [{"id": f"{at:04}", "key": [None, "b", "a"][at % 3]} for at in range(600)]
     (source := tmp_path / f"in.{file_format}").mkdir()
@@ -98,7 +100,9 @@ def deliver(folder, name: str, days_before_interim: float, lines: list[str]) ->
     os.utime(folder / name, (0, moment.timestamp()))
 
 
-def test_releases_are_ordered_traceable_and_survive_a_failure(spark, tmp_path, settings, monkeypatch):
+def test_releases_are_ordered_traceable_and_survive_a_failure(
+    spark, tmp_path, settings, monkeypatch
+):
     settings(NO_COALESCING | {"spark.sql.shuffle.partitions": "3"})
     zone, lake = tmp_path / "zone", Lake(spark, tmp_path / "out")
     deliver(zone, "_old.csv", 8, ["9,,a", "8,01,a", "7,01,a", "7,01,a"])
@@ -133,7 +137,7 @@ def test_releases_are_ordered_traceable_and_survive_a_failure(spark, tmp_path, s
     assert len(parts) > 1 and [int(line["position"]) for line in lines] == [*range(1, 9)]
     contents = {name: (zone / name).read_bytes() for name in (".week.csv", "_old.csv")}
     assert tuples(stored.deliveries(1), "path", "content_length", "sha256") == [
-        (name, len(content), hashlib.sha256(content).hexdigest()) for name, content in contents.items()
+        (name, len(body), hashlib.sha256(body).hexdigest()) for name, body in contents.items()
     ]
 
 

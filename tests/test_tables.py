@@ -91,7 +91,7 @@ def test_only_scratch_copies_are_ever_released(spark, tmp_path):
     assert len(scratch() - before) == 2
     storage.release(stored, *copies)
     assert not scratch() - before and stored.count() == 3
-    kept = storage.without_leftovers(lambda: storage.stage(storage.stage(storage.checkpoint(stored))))
+    kept = storage.without_leftovers(lambda: storage.stage(storage.checkpoint(stored)))
     assert len(scratch() - before) == 1 and kept.count() == 3
 
 
