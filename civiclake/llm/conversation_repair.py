@@ -9,7 +9,7 @@ chains those few numbers, and the segments are then repaired side by side, with
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -68,15 +68,15 @@ def _layer_reader(costs: Costs) -> Callable[[str], list[turn_order.Layer]]:
     return lambda pattern: [layers[pattern[at : at + 2]] for at in range(0, len(pattern), 2)]
 
 
-def _packed(turns: DataFrame) -> DataFrame:
+def _packed(turns: DataFrame, keys: Sequence[str] = _SEGMENT) -> DataFrame:
     rows = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("rows")
-    return turns.repartition(*_SEGMENT).groupBy(*_SEGMENT).agg(rows)
+    return turns.repartition(*keys).groupBy(*keys).agg(rows)
 
 
 def _whole_conversations(turns: DataFrame) -> DataFrame:
     """Conversations that are one segment each."""
     said = F.col("said")
-    segments = _packed(turns.withColumn("segment", F.lit(0).cast("bigint")))
+    segments = _packed(turns, ["conv_id"]).withColumn("segment", F.lit(0).cast("bigint"))
     is_repeat = F.transform(said, lambda words, place: F.array_position(said, words) <= place)
     return _with_faults(
         segments.withColumn("said", F.arrays_zip("rows.role", "rows.text")), is_repeat
