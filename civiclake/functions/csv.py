@@ -8,8 +8,11 @@ instead of saying so, and needs the number of columns beforehand.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+)?+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'(?:"[^"]*+")++'
+_FIELD = rf"{_QUOTED}|[^,]*+"
+# These two leap from quote to quote, and look back only there to see whether a field begins.
+_SOUND = rf'\A(?:[^"]++|(?<![^,\r\n]){_QUOTED}(?![^,\r\n])|(?<=[^,\r\n])")*+\z'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -19,12 +22,12 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def is_sound_csv(text: Column) -> Column:
     """Whether every quoted field is closed, and ends where it is closed."""
-    return ~text.contains('"') | text.rlike(rf"\A{_RECORD}(?:[\r\n]++{_RECORD})*+\z")
+    return ~text.contains('"') | text.rlike(_SOUND)
 
 
 def csv_records(text: Column) -> Column:
     """The records of a text, as written. Empty lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(r'(?:"[^"]*+"?|[^",\r\n][^,\r\n]*+|,)++'), 0)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def csv_fields(record: Column) -> Column:

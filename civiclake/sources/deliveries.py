@@ -137,15 +137,13 @@ def _csv_rows(
     )
     below_header = F.slice(records, 2, F.size(records))
     rows = _one_row_per_record(judged, below_header, "absent_columns", "columns")
-    written = {name: F.get("record", F.col("columns")[at] - 1) for at, name in enumerate(fields)}
-    stated = {name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in fields}
-    return (
-        rows.withColumn("record", csv.csv_fields(F.col("record")))
-        .withColumns(written)
-        .withColumns({name: csv.unquote(F.col(name)) for name in fields})
-        .withColumns(stated)
-        .drop("record", "columns")
-    )
+
+    picked = F.transform("columns", lambda column: csv.unquote(F.get("written", column - 1)))
+    stated = F.transform(picked, lambda value: F.when(~value.isin(*null_tokens), value))
+    parted = with_costly_columns(rows, written=csv.csv_fields(F.col("record")))
+    values = {name: F.col("values")[at] for at, name in enumerate(fields)}
+    filled = with_costly_columns(parted, values=stated).withColumns(values)
+    return filled.drop("record", "columns", "written", "values")
 
 
 def _parquet_rows(groups: DataFrame, fields: Sequence[str], key: str) -> DataFrame:

@@ -67,9 +67,14 @@ def _scan_csv(stretch: bytes) -> list[Scan]:
     scans = []
     for lead in (b"", b'"', b"x"):
         text = lead + stretch
-        closed, record = _CSV_CLOSED_FIELDS.match(text).end(), _CSV_REST_OF_RECORD.match(text)
-        state = {b"": 0, b'"': 1}.get(text[closed : closed + 1], 2)
-        scans.append(Scan(state, 0, record.end() - len(lead) if record else -1, 0))
+        cut = record.end() - len(lead) if (record := _CSV_REST_OF_RECORD.match(text)) else -1
+        if lead and record and _CSV_CLOSED_FIELDS.fullmatch(stretch, 0, cut + 1):
+            # The first scan ended a record here too, and from then on the two agree.
+            state = scans[0].state
+        else:
+            closed = _CSV_CLOSED_FIELDS.match(text).end()
+            state = {b"": 0, b'"': 1}.get(text[closed : closed + 1], 2)
+        scans.append(Scan(state, 0, cut, 0))
     return scans
 
 
