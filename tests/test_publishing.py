@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from civiclake import presets, schemas, storage
 from civiclake.operators.common.ranking import sort_nulls_last
-from civiclake.plans import imports
+from civiclake.plans import imports, legal
 from civiclake.sources import releases, tables
-from civiclake.sources.lake import PARQUET_AND_CSV, Dataset, Lake
+from civiclake.sources.lake import LEGAL_ACTS, LEGAL_PROVISIONS, PARQUET_AND_CSV, Dataset, Lake
 from civiclake.sources.tables import earlier_paths, read_table, write_table
-from tests.support import in_order, tuples
+from tests.support import in_order, read_input, tuples
 
 BOTH_FORMATS = Dataset("t", "clean", PARQUET_AND_CSV, ("key",))
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -56,6 +56,15 @@ def test_ties_of_a_computed_table_keep_their_order(spark, settings):
     assert ids == [*range(298, -1, -2), *range(299, 0, -2)]
 
 
+def test_published_legal_tables_are_in_the_order_of_a_stable_sort(spark, sample_dir, tmp_path):
+    legal.screen_legal_provisions(spark, sample_dir, tmp_path)
+    for dataset in (LEGAL_PROVISIONS, LEGAL_ACTS):
+        delivered = read_input(sample_dir, dataset.name)
+        delivered.sort(key=lambda row: [(row[key] is None, row[key]) for key in dataset.order])
+        parts = sorted(tmp_path.glob(f"clean/{dataset.name}.parquet/part-*"))
+        assert parquet.read_table(parts, columns=list(delivered[0])).to_pylist() == delivered
+
+
 def test_a_write_that_fails_halfway_leaves_the_earlier_table(spark, tmp_path):
     path = tmp_path / "t.parquet"
     write_table(spark.range(3), path)
