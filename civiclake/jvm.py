@@ -53,6 +53,13 @@ def shuffle_once(rows: DataFrame) -> DataFrame:
     return DataFrame(same, spark)
 
 
+def read_texts(texts: DataFrame, file_format: str, options: Mapping[str, str]) -> DataFrame:
+    """Spark's CSV or JSON reader on a table's only column; PySpark would send it through Python."""
+    spark = texts.sparkSession
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(getattr(spark.read.options(**options)._jreader, file_format)(strings), spark)
+
+
 class JavaObject:
     """An object in the JVM whose methods take and return PySpark's sessions, tables and columns."""
 

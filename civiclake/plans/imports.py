@@ -92,7 +92,10 @@ class ProcedureCatalogue:
         return rows.withColumn("release_number", F.lit(number))
 
 
-def _archived_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _layouts(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    if landing_dir is not None:
+        landed = find_deliveries(spark, data_dir, landing_dir, has_extension("xlsx"))
+        return workbooks.workbook_layouts(workbooks.read_sheet_rows(landed.folder, landed.entries))
     archive = load_input(spark, data_dir, "landed_files").where(has_extension("xlsx"))
     files = archive.withColumn("name", F.col("path"))
     return workbooks.workbook_layouts(workbooks.unpack_workbooks(files))
@@ -100,7 +103,7 @@ def _archived_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_workbooks(files: Deliveries) -> Decoded:
     """The registry rows of the sound workbooks, and the others' faults. Each is opened once."""
-    sheet_rows = checkpoint(workbooks.unpack_workbooks(files.stream()))
+    sheet_rows = checkpoint(workbooks.read_sheet_rows(files.folder, files.entries))
     layouts = workbooks.workbook_layouts(sheet_rows)
     refused = layouts.where("verdict != 'ok'").select(
         "path", F.col("verdict").alias("reason"), "missing_required", "damage"
@@ -109,7 +112,7 @@ def _read_workbooks(files: Deliveries) -> Decoded:
 
 
 def _as_authorities(records: DataFrame, origins: DataFrame) -> DataFrame:
-    authorities = standardize_registry(records.join(origins, "path", "left"))
+    authorities = standardize_registry(look_up(records, origins, ["path"], ["sheet_row"]))
     return authorities.select("path", "sheet_row", *schemas.AUTHORITY_COLUMNS)
 
 
@@ -131,14 +134,18 @@ def _publish_import(lake: Lake, name: str, records: DataFrame, refused: DataFram
     return lake.publish_all({imported: records, quarantine(f"{name}_files"): refused})[imported]
 
 
-def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_headers(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """The headers of every delivered workbook, with their plain and their standard names."""
-    return workbooks.header_mapping(_archived_layouts(spark, data_dir))
+    return workbooks.header_mapping(_layouts(spark, data_dir, landing_dir))
 
 
-def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_schema_check(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """Check every delivered workbook for damage, missing columns and changes of layout."""
-    return _archived_layouts(spark, data_dir).select(
+    return _layouts(spark, data_dir, landing_dir).select(
         "path", "verdict", "row_count", "missing_required", "unknown_columns"
     )
 
@@ -189,7 +196,7 @@ def ingest_registry_workbooks(
         origins = beside.unionByName(origins.join(beside, "path", "left_anti"))
     records, refused = _read_workbooks(files)
     outputs = {
-        WORKBOOK_AUTHORITIES: _as_authorities(records, origins),
+        WORKBOOK_AUTHORITIES: _as_authorities(records, checkpoint(origins)),
         quarantine("workbooks"): refused,
     }
     return Lake(spark, output_dir).publish_all(outputs)[WORKBOOK_AUTHORITIES]

@@ -60,10 +60,6 @@ class Deliveries:
         """Those whose `path`, `size` and `modified_at` meet a condition. No other is opened."""
         return replace(self, entries=self.entries.where(condition))
 
-    def stream(self) -> DataFrame:
-        """The files in chunks, for `files.open_files`."""
-        return self.folder.stream(self.entries)
-
     def fingerprints(self) -> DataFrame:
         """The entries with their `sha256`, and with their size as `content_length`."""
         hashed = self.folder.spread(self.entries).withColumn("sha256", self.folder.sha256())

@@ -5,11 +5,11 @@ record, which a scan for open quotes shows, and can then be split by Spark itsel
 JSON arrays, are cut into `pieces` and parsed by Spark's own functions, in the order of the files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from civiclake import jvm, storage
 from civiclake.functions import csv
@@ -36,24 +36,35 @@ def _or_fail(value: Column) -> Column:
     return F.coalesce(value, F.raise_error(where))
 
 
-def read_in_pieces(whole: DataFrame, path: str, file_format: str, options: Mapping) -> DataFrame:
-    """The rows of `whole`, Spark's reading of a path by whole files, shared among many tasks.
+def read_in_pieces(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    options: Mapping,
+    read_whole: Callable[[], DataFrame],
+    infer_types: bool,
+) -> DataFrame:
+    """The rows of `read_whole`, Spark's reading of a path by whole files, shared among many tasks.
 
-    Compressed files and partitioned tables are left to Spark.
+    With `infer_types`, so is the pass that finds the schema. Compressed files and partitioned
+    tables are left to Spark.
     """
-    spark, texts = whole.sparkSession, {key: str(value) for key, value in options.items()}
+    texts = {key: str(value) for key, value in options.items()}
     folder = Folder(spark, path, _HIDDEN_FROM_SPARK)
     entries = storage.checkpoint(folder.listing)
     is_plain = has_extension(file_format) & ~F.col("path").contains("/")
     if not entries.agg(F.bool_and(is_plain) & (F.max("size") > jvm.split_bytes(spark))).first()[0]:
-        return whole
+        return read_whole()
     text = csv.without_byte_order_mark(_or_fail(F.col("content")).cast("string"))
+
+    def schema_of(values: DataFrame) -> StructType:
+        return (jvm.read_texts(values, file_format, texts) if infer_types else read_whole()).schema
+
     if file_format == "json":
-        records = _or_fail(F.from_json(text, ArrayType(whole.schema), texts))
-        return pieces.text_pieces(folder, entries, pieces.JSON).select(F.inline(records))
-    return (
-        pieces.text_pieces(folder, entries, pieces.CSV)
-        .select(F.posexplode(csv.csv_records(text)))
-        .where("pos > 0")
-        .select(F.inline(F.array(F.from_csv("col", whole.schema.toDDL(), texts))))
-    )
+        arrays = pieces.text_pieces(folder, entries, pieces.JSON)
+        records = F.from_json(text, ArrayType(schema_of(arrays.select(text))), texts)
+        return arrays.select(F.inline(_or_fail(records)))
+    cut = pieces.text_pieces(folder, entries, pieces.CSV)
+    lines = cut.select(F.posexplode(csv.csv_records(text)))
+    fields = F.from_csv("col", schema_of(lines.select("col")).toDDL(), texts)
+    return lines.where("pos > 0").select(F.inline(F.array(fields)))

@@ -16,8 +16,9 @@ from civiclake.operators.common.ranking import sort_nulls_last
 from civiclake.schemas import INPUT_SCHEMAS
 from civiclake.session import run_together
 from civiclake.sources import large_text
+from civiclake.sources.cell_types import infer_schema, with_schema
 from civiclake.sources.versions import Versions
-from civiclake.sources.workbooks import read_first_sheets
+from civiclake.sources.workbooks import read_sheets
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +75,21 @@ def earlier_paths(spark: SparkSession, path: str) -> list[str]:
     return [earlier for earlier in kept if storage.exists(spark, earlier)]
 
 
+def _asks_for_types(options: Mapping) -> bool:
+    return str(options.get("inferSchema")).lower() == "true"
+
+
+def _load_whole(
+    spark: SparkSession, path: str, file_format: str, schema, options: Mapping
+) -> DataFrame:
+    try:
+        return spark.read.load(path, file_format, schema, **options)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raise FileNotFoundError(f"No table at {path}: the folder has no data files") from error
+
+
 def _load(spark: SparkSession, path: str, file_format: str, schema, given: Mapping) -> DataFrame:
     options = _READ_OPTIONS[file_format] | dict(given)
     if file_format == "json" and "multiLine" not in options:
@@ -84,13 +100,26 @@ def _load(spark: SparkSession, path: str, file_format: str, schema, given: Mappi
     must_cut = options.get("multiLine") and not is_own_dialect and large_text.is_large(spark, path)
     if must_cut and file_format == "csv" and large_text.has_one_record_per_line(spark, path):
         options["multiLine"] = must_cut = False
-    try:
-        rows = spark.read.load(path, file_format, schema, **options)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        raise FileNotFoundError(f"No table at {path}: the folder has no data files") from error
-    return large_text.read_in_pieces(rows, path, file_format, options) if must_cut else rows
+    read_whole = partial(_load_whole, spark, path, file_format, schema, options)
+    if not must_cut:
+        return read_whole()
+    infer_types = schema is None and (file_format == "json" or _asks_for_types(options))
+    return large_text.read_in_pieces(spark, path, file_format, options, read_whole, infer_types)
+
+
+def _without_tokens(rows: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
+    return rows.replace(list(null_tokens), None) if null_tokens else rows
+
+
+def _load_sheets(
+    spark: SparkSession, path: str, schema, null_tokens: Sequence[str], options: Mapping
+) -> DataFrame:
+    if unknown := sorted(set(options) - {"sheet", "inferSchema"}):
+        raise ValueError(f"Workbooks take the options sheet and inferSchema, not {unknown[0]}")
+    texts = _without_tokens(read_sheets(spark, path, options.get("sheet", 0)), null_tokens)
+    if schema is None and _asks_for_types(options):
+        schema = infer_schema(texts)
+    return texts if schema is None else with_schema(texts, schema)
 
 
 def read_table(
@@ -106,15 +135,16 @@ def read_table(
     keep their leading zeros. JSON may hold one record per line or one array of records per file.
     Texts in `null_tokens` become null. Other options go to Spark's reader. A large CSV file or JSON
     array is shared among several tasks, unless the options change how records are delimited.
+
+    So is a large workbook. Its first sheet is read, or the one whose name or place from 0 is given
+    as `sheet`. A schema picks its columns by header, and a cell that does not fit is an error.
     """
     file_format, path = _format_of(path, [*_READ_OPTIONS, "xlsx"]), current_path(spark, path)
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
     if file_format == "xlsx":
-        rows = read_first_sheets(spark, path)
-    else:
-        rows = _load(spark, path, file_format, schema, options)
-    return rows.replace(list(null_tokens), None) if null_tokens else rows
+        return _load_sheets(spark, path, schema, null_tokens, options)
+    return _without_tokens(_load(spark, path, file_format, schema, options), null_tokens)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -1,6 +1,7 @@
 """Many workbooks as one table. Tasks unpack the cells; Spark matches headers and checks layouts."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -12,7 +13,9 @@ from civiclake.functions.expressions import first_true
 from civiclake.functions.text import normalize_header
 from civiclake.sources import xlsx
 from civiclake.sources.files import Folder, has_extension, open_files
-from civiclake.storage import stage
+from civiclake.sources.pieces import piece_bytes, tasks_for_cutting
+from civiclake.sources.sheet_pieces import unpack_in_pieces
+from civiclake.storage import checkpoint
 
 _SHEET_ROWS = pa.schema(
     {
@@ -23,15 +26,18 @@ _SHEET_ROWS = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 2048
+_ROWS_PER_BLOCK = 2048
 _MAX_COLUMNS = 16384
+# About so many times larger is the XML of a workbook than its file.
+_INFLATION = 8
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(sheet: str | int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def sheet_rows() -> Iterator[dict]:
         for path, file in open_files(batches):
             content = file.read()
             try:
-                for number, cells in xlsx.first_sheet_rows(content):
+                for number, cells in xlsx.Sheet(content, sheet).rows():
                     yield {"path": path, "sheet_row": number, "cells": cells}
                 yield {"path": path}
             except xlsx.DAMAGE as error:
@@ -42,17 +48,28 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(chunk, _SHEET_ROWS)
 
 
-def unpack_workbooks(files: DataFrame) -> DataFrame:
-    """The non-empty rows of each workbook's first sheet, as `sheet_row` and `cells`.
+def unpack_workbooks(files: DataFrame, sheet: str | int = 0) -> DataFrame:
+    """The non-empty rows of one sheet of each workbook, as `sheet_row` and `cells`.
 
     The files come in chunks, as from `Folder.stream`. A task holds one of them at a time, still
     zipped. Each also gets a closing row without cells, whose `damage` says why reading broke off.
     """
     return files.select("path", "name", "content").mapInArrow(
-        _unpack, "path string, sheet_row int, cells array<string>, damage string"
+        partial(_unpack, sheet), "path string, sheet_row int, cells array<string>, damage string"
     )
 
 
+def read_sheet_rows(folder: Folder, entries: DataFrame, sheet: str | int = 0) -> DataFrame:
+    """Unpack some listed workbooks: small ones whole, and large ones in pieces by many tasks."""
+    inflated = F.col("size") * _INFLATION
+    tasks = tasks_for_cutting(folder, entries.withColumn("size", inflated))
+    if not tasks:
+        return unpack_workbooks(folder.stream(entries), sheet)
+    is_large = inflated > piece_bytes(entries)
+    small, large = folder.stream(entries.where(~is_large)), folder.stream(entries.where(is_large))
+    return unpack_workbooks(small, sheet).unionByName(unpack_in_pieces(large, tasks, sheet))
+
+
 def workbook_layouts(
     sheet_rows: DataFrame,
     fields: Sequence[str] = schemas.REGISTRY_FIELDS,
@@ -64,6 +81,7 @@ def workbook_layouts(
         F.max("damage").alias("damage"),
         F.coalesce(header_cells, F.array()).alias("headers"),
         F.count_if(F.col("sheet_row") > 1).alias("row_count"),
+        F.max("sheet_row").alias("last_row"),
     )
     readable, names = F.col("damage").isNull(), F.array_compact("names")
     findings = {
@@ -108,16 +126,18 @@ def _match_columns(
 ) -> DataFrame:
     """The data rows, with one column per wanted header wherever each workbook keeps it.
 
-    The format limits a sheet to about a million rows, which bounds the join's largest key.
+    One workbook may hold most of the rows, so its layout meets them block by block.
     """
     places = F.transform(
         F.lit(list(wanted)).cast("array<string>"),
         lambda name: F.array_position(header_list, name).cast("int") - 1,
     )
     cells = (F.get("cells", F.col("places")[index]) for index in range(len(wanted)))
+    blocks = F.expr(f"explode(sequence(0, last_row div {_ROWS_PER_BLOCK})) AS block")
     return (
         sheet_rows.where(F.col("sheet_row") > 1)
-        .join(layouts.select("path", places.alias("places")), "path")
+        .withColumn("block", F.expr(f"sheet_row div {_ROWS_PER_BLOCK}"))
+        .join(layouts.select("path", places.alias("places"), blocks), ["path", "block"])
         .select("path", "sheet_row", *(cell.alias(name) for cell, name in zip(cells, wanted)))
     )
 
@@ -133,11 +153,12 @@ def workbook_records(
     return records.replace(list(null_tokens), None, list(fields))
 
 
-def read_first_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """A workbook, or a folder of them, as a text table under the headers as written."""
+def read_sheets(spark: SparkSession, path: str, sheet: str | int = 0) -> DataFrame:
+    """A sheet of a workbook, or of a folder of them, as text under the headers as written."""
     folder = Folder(spark, path)
-    sheet_rows = stage(unpack_workbooks(folder.stream(folder.listing.where(has_extension("xlsx")))))
-    layouts = workbook_layouts(sheet_rows, required=())
+    entries = checkpoint(folder.listing.where(has_extension("xlsx")))
+    sheet_rows = checkpoint(read_sheet_rows(folder, entries, sheet))
+    layouts = checkpoint(workbook_layouts(sheet_rows, required=()))
     if bad := layouts.where(F.col("verdict").isin("unreadable", "header_clash")).first():
         raise ValueError(f"Cannot read workbook {bad.path}: {bad.damage or bad.verdict}")
     columns = (

@@ -1,20 +1,23 @@
-"""The cell texts of a workbook's first sheet. Spark has no reader for this zipped XML format."""
+"""The cell texts of a workbook's sheet. Spark has no reader for this zipped XML format."""
 
 import io
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from datetime import datetime, timedelta
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers.expat import ExpatError
 
 # What reading a damaged, encrypted or foreign file can raise.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    ExpatError,
     ArithmeticError,
     EOFError,
     LookupError,
@@ -39,14 +42,13 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[Element]:
+def _elements(xml: BinaryIO, tag: str) -> Iterator[Element]:
     """Stream a part's elements of one kind without keeping their content in memory."""
-    if part:
-        with archive.open(part) as xml:
-            for _, element in ElementTree.iterparse(xml):
-                if element.tag.rpartition("}")[2] == tag:
-                    yield element
-                    element.clear()
+    with xml:
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
 
 
 def _joined_text(item: Element) -> str:
@@ -55,16 +57,16 @@ def _joined_text(item: Element) -> str:
     return re.sub("_x(00[0-9A-F]{2})_", lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _date_styles(archive: zipfile.ZipFile, part: str | None) -> set[str]:
+def _date_styles(archive: zipfile.ZipFile, part: str) -> set[str]:
     """The numbers of the cell styles that show a date."""
     formats = set(_DATE_FORMAT_IDS)
-    for custom in _elements(archive, part, "numFmt"):
+    for custom in _elements(archive.open(part), "numFmt"):
         placeholders = re.sub(r'"[^"]*"|\[[^]]*]|[\\_].', "", custom.attrib["formatCode"])
         if re.search("[dmyhs]", placeholders, re.IGNORECASE):
             formats.add(int(custom.attrib["numFmtId"]))
     return {
         str(number)
-        for styles in _elements(archive, part, "cellXfs")
+        for styles in _elements(archive.open(part), "cellXfs")
         for number, style in enumerate(styles)
         if int(style.get("numFmtId", 0)) in formats
     }
@@ -75,26 +77,58 @@ def _column_number(address: str) -> int:
     return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Yield the number and the cells of each row that has text; empty cells are None."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    has_root = "_rels/.rels" in archive.namelist()
-    main = _related_parts(archive, "")["officeDocument"] if has_root else "xl/workbook.xml"
-    workbook, parts = ElementTree.fromstring(archive.read(main)), _related_parts(archive, main)
-    sheet = workbook.findall("{*}sheets/{*}sheet")[0]
-    (sheet_part,) = (parts[link] for key, link in sheet.items() if key.endswith("}id"))
-    shared = [_joined_text(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
-    date_styles = _date_styles(archive, parts.get("styles"))
-    from_1904 = any(setting.get("date1904") in ("1", "true") for setting in workbook)
+class Sheet:
+    """One sheet of a zipped workbook, chosen by its name or by its place, counted from 0.
 
-    def text_of(cell: Element) -> str | None:
+    `part` holds its rows, and `strings_part` the texts that all sheets share, if there are any.
+    """
+
+    def __init__(self, content: bytes, choice: str | int = 0):
+        self.archive = archive = zipfile.ZipFile(io.BytesIO(content))
+        has_root = "_rels/.rels" in archive.namelist()
+        main = _related_parts(archive, "")["officeDocument"] if has_root else "xl/workbook.xml"
+        workbook, parts = ElementTree.fromstring(archive.read(main)), _related_parts(archive, main)
+        sheets = enumerate(workbook.findall("{*}sheets/{*}sheet"))
+        sheet = next((it for place, it in sheets if choice in (place, it.get("name"))), None)
+        if sheet is None:
+            raise LookupError(f"there is no sheet {choice}")
+        (self.part,) = (parts[link] for key, link in sheet.items() if key.endswith("}id"))
+        self.strings_part = parts.get("sharedStrings")
+        self.date_styles = _date_styles(archive, parts["styles"]) if "styles" in parts else set()
+        self.from_1904 = any(setting.get("date1904") in ("1", "true") for setting in workbook)
+
+    def rows(self) -> Iterator[tuple[int, list[str | None]]]:
+        """Yield the number and the cells of each row that has text; empty cells are None."""
+        texts = shared_strings(self.archive.open(self.strings_part)) if self.strings_part else ()
+        shared = dict(enumerate(texts)).__getitem__
+        return parse_rows(self.archive.open(self.part), shared, self.date_styles, self.from_1904)
+
+
+def shared_strings(xml: BinaryIO) -> Iterator[str]:
+    """The texts of a table of shared strings, in order."""
+    return map(_joined_text, _elements(xml, "si"))
+
+
+def parse_rows(
+    xml: BinaryIO,
+    shared: Callable[[int], str | int],
+    date_styles: Collection[str],
+    from_1904: bool,
+    row_number: int = 0,
+) -> Iterator[tuple[int, list[str | int | None]]]:
+    """The rows of a sheet, or of a piece of it that follows `row_number`.
+
+    A cell that refers to a shared string holds what `shared` gives for the string's number.
+    """
+
+    def text_of(cell: Element) -> str | int | None:
         kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
         if kind == "inlineStr":
             return "".join(map(_joined_text, cell.findall("{*}is")))
         if not stored or kind == "e":
             return None
         if kind == "s":
-            return shared[int(stored)]
+            return shared(int(stored))
         if kind == "b":
             return str(stored == "1")
         if kind == "d":
@@ -108,8 +142,7 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
             return (start + timedelta(seconds=round(number * 86400))).isoformat(" ")
         return str(int(number) if number == int(number) else number)
 
-    row_number = 0
-    for row in _elements(archive, sheet_part, "row"):
+    for row in _elements(xml, "row"):
         row_number = int(row.get("r", row_number + 1))
         if not 1 <= row_number <= _MAX_ROWS:
             raise ValueError(f"row {row_number} is outside the sheet")

@@ -181,3 +181,20 @@ def test_a_csv_file_without_quoted_line_breaks_is_split_by_spark(spark, tmp_path
     table = read_table(spark, path)
     assert table.rdd.getNumPartitions() >= 4 and "Scan csv" in plan_of(table)
     assert tuples(table) == [(f"{at:05}", 'a,"b"') for at in range(5000)]
+
+
+@pytest.mark.parametrize("extension", ["csv", "json"])
+def test_types_are_inferred_from_all_pieces(spark, settings, monkeypatch, tmp_path, extension):
+    records = [{"id": at, "fee": at, "note": f"line\n{at}", "late": None} for at in range(300)]
+    records.append({"id": 2**40, "fee": 0.5, "note": "last", "late": True})
+    with open(path := tmp_path / f"fees.{extension}", "w", newline="") as file:
+        if extension == "json":
+            json.dump(records, file)
+        else:
+            csv.writer(file).writerows([records[0], *(record.values() for record in records)])
+    whole = read_table(spark, path, inferSchema=True)
+    settings({SPLIT: "500"})
+    monkeypatch.setattr(type(spark.read), "load", lambda *_, **__: pytest.fail("read as one file"))
+    cut = read_table(spark, path, inferSchema=True)
+    assert cut.dtypes == whole.dtypes
+    assert [row.asDict() for row in cut.collect()] == records

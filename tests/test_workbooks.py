@@ -10,7 +10,7 @@ from civiclake.operators.quality import MostlyFilled, UniqueKey, run_checks
 from civiclake.operators.registry.cleaning import standardize_registry
 from civiclake.plans import imports, registry
 from civiclake.sources.tables import read_table
-from civiclake.sources.xlsx import first_sheet_rows
+from civiclake.sources.xlsx import Sheet
 from tests.support import read_input, tuples, write_inputs
 from tests.workbook_files import text_rows, workbook
 
@@ -47,13 +47,13 @@ def test_every_kind_of_cell_becomes_text():
         '<c s="3"><v>30</v></c>': "30",
     }
     content = workbook(f"<row>{''.join(cells)}</row>", shared)
-    assert list(first_sheet_rows(content)) == [(1, list(cells.values()))]
+    assert list(Sheet(content).rows()) == [(1, list(cells.values()))]
 
 
 def test_skipped_cells_and_rows_keep_their_numbers():
     rows = '<row r="2"><c r="A2"/></row><row r="5"><c r="AB5" s="1"><v>1</v></c></row>'
     content = workbook(rows, settings='<workbookPr date1904="1"/>')
-    assert list(first_sheet_rows(content)) == [(5, [None] * 27 + ["1904-01-02 00:00:00"])]
+    assert list(Sheet(content).rows()) == [(5, [None] * 27 + ["1904-01-02 00:00:00"])]
 
 
 @pytest.fixture(scope="module")
