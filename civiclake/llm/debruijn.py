@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from civiclake.llm import arrays
 from civiclake.llm.arrays import Words
 from civiclake.llm.corpus import one_row_per_id
-from civiclake.llm.exchange import Slabs, bucket_of, by_relay, relay_reach, settle
+from civiclake.llm.exchange import Slabs, bucket_of, by_relay, grouped, relay_reach, settle
 from civiclake.operators.common.skew import salted_lookup
 from civiclake.storage import release
 
@@ -305,7 +305,8 @@ def _verified_repeats(slabs: Slabs, k: int, edge_copies: int) -> DataFrame:
         parcels = by_relay(parcels, reach).applyInArrow(
             lambda received: _forward(received, buckets, edge_copies), parcels.schema
         )
-    marks = settle(parcels.groupBy("bucket").applyInArrow(_path_ends, from_arrow_schema(_MARKS)))
+    by_bucket = grouped(parcels, "bucket", buckets)
+    marks = settle(by_bucket.applyInArrow(_path_ends, from_arrow_schema(_MARKS)))
     claimed = _compact(marks, k)
     with_digest = claimed.withColumn("digest", F.lit(None).cast("binary")).schema
     spans = settle(slabs.meet(_addressed(claimed, slabs), _read_back, with_digest))

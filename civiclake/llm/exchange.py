@@ -29,6 +29,8 @@ ANSWERS = "slab bigint, bucket bigint, answers binary"
 
 # Up to this many buckets, a slab of prose has ten keys or more for each and needs no relay.
 DIRECT_BUCKETS = 1 << 16
+# How many slabs, buckets or relays one task works through at most, on average.
+GROUPS_PER_TASK = 8
 
 _ROW_BYTES = 32
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,6 +69,20 @@ def relay_reach(buckets: int) -> int:
     return 1 if buckets <= DIRECT_BUCKETS else math.isqrt(buckets)
 
 
+def dealt(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Shuffle rows by a key with so many values, over more tasks than the session's if need be.
+
+    A task thus reads about as much of a large corpus as of a small one.
+    """
+    tasks = math.ceil(groups / GROUPS_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > shuffle_width(rows) else rows.repartition(key)
+
+
+def grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """The groups of rows that were `dealt` by their key."""
+    return dealt(rows, key, groups).groupBy(key)
+
+
 def by_relay(cells: DataFrame, reach: int) -> GroupedData:
     """Group cells by `relay`: each stretch of buckets has `reach` of them, which share the senders.
 
@@ -74,7 +90,7 @@ def by_relay(cells: DataFrame, reach: int) -> GroupedData:
     """
     sender = F.col("slab") if "slab" in cells.columns else F.spark_partition_id()
     relay = F.col("bucket") - F.col("bucket") % reach + sender % reach
-    return cells.withColumn("relay", relay).repartition("relay").groupBy("relay")
+    return grouped(cells.withColumn("relay", relay), "relay", reach**2)
 
 
 def _pack_counts(
@@ -114,7 +130,7 @@ def _forward(relays: GroupedData, buckets: int, key_type) -> GroupedData:
         merged = _pack_counts(keys, totals, buckets, key_type, 1, np.uint64)
         return _as_questions(merged, cells["relay"][0])
 
-    return relays.applyInArrow(merge, QUESTIONS).groupBy("bucket")
+    return grouped(relays.applyInArrow(merge, QUESTIONS), "bucket", buckets)
 
 
 def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
@@ -136,7 +152,7 @@ def counts_by_bucket(
 
     cells = docs.mapInArrow(pack, COUNTED_KEYS)
     if reach == 1:
-        return cells.groupBy("bucket")
+        return grouped(cells, "bucket", buckets)
     return _forward(by_relay(cells, reach), buckets, key_type)
 
 
@@ -171,7 +187,7 @@ class Slabs:
         key = F.xxhash64("doc_id", "text")
         slab = self.slab_of(F.coalesce("doc_id", key) if by_id else key)
         plain = with_plain_names(docs, "doc_id", "text", *visible)
-        self.rows = plain.withColumn("slab", slab).repartition("slab")
+        self.rows = dealt(plain.withColumn("slab", slab), "slab", self.count)
 
     def slab_of(self, key: Column) -> Column:
         """The slab that holds an id."""
@@ -196,10 +212,10 @@ class Slabs:
 
         questions = self.rows.groupBy("slab").applyInArrow(pack, QUESTIONS)
         if reach == 1:
-            return respond(questions.groupBy("bucket"))
+            return respond(grouped(questions, "bucket", buckets))
         relays = by_relay(questions, reach)
-        answers = respond(_forward(relays, buckets, key_type))
-        return relays.cogroup(answers.groupBy("slab")).applyInArrow(_hand_back, ANSWERS)
+        answers = grouped(respond(_forward(relays, buckets, key_type)), "slab", reach**2)
+        return relays.cogroup(answers).applyInArrow(_hand_back, ANSWERS)
 
     def corpus_counts(self, count_keys: KeyCounter, key_type) -> DataFrame:
         """`ANSWERS` that tell each slab the total count of its keys, as 64-bit integers."""
@@ -216,7 +232,7 @@ class Slabs:
         self, others: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema
     ) -> DataFrame:
         """Combine each slab with the rows of `others` that are addressed to it."""
-        pairs = self.rows.groupBy("slab").cogroup(others.groupBy("slab"))
+        pairs = self.rows.groupBy("slab").cogroup(grouped(others, "slab", self.count))
         return pairs.applyInArrow(lambda slab, mail: combine(slab, mail), schema)
 
     def extend(

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from civiclake.llm.debruijn import remove_repeated_spans
 from civiclake.llm.jaccard_join import jaccard_components
 from tests.llm import corpora
 from tests.llm.corpora import documents
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def scores_from_shards(docs):
@@ -30,6 +32,16 @@ def test_relays_change_no_result(spark, monkeypatch, operator):
     assert tuples(operator(docs)) == direct
 
 
+@pytest.mark.parametrize("operator", [scores_from_shards, remove_repeated_spans])
+def test_tasks_grow_with_the_slabs_and_change_no_result(spark, monkeypatch, operator):
+    docs = documents(spark, enumerate([*corpora.families(3, 80), None, ""]))
+    expected = tuples(operator(docs))
+    monkeypatch.setattr(exchange, "slab_count", lambda _: 11 * exchange.GROUPS_PER_TASK)
+    result = operator(docs)
+    assert set(re.findall(r"hashpartitioning\(slab#\w+, (\d+)", plan_of(result))) == {"11"}
+    assert tuples(result) == expected
+
+
 def test_relays_merge_the_cells_of_a_hot_key_and_count_beyond_32_bits(spark, monkeypatch):
     slabs, buckets, each = 12, 10, 2**31
     keys = np.sort(arrays.scramble(np.arange(500)))
