@@ -5,9 +5,14 @@ inside it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). That choice depen
 alone, so a document and a benchmark item that share a window share its fingerprint, while only
 about a third of the hashes take part in the join. Each hit is then extended to the windows around
 it, and those are compared word for word, so a colliding hash marks nothing.
+
+An item that is shorter than a window needs narrower windows, and each width costs a pass over the
+words. Items of similar length share a pass: they are found by as many of their first words as the
+shortest of them has.
 """
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +47,20 @@ def _gram_words(width: Column) -> Column:
     return F.shiftright(width, 1) + 1
 
 
+def _passes(widths: Iterable[int]) -> list[list[int]]:
+    """Part the widths into rising lists that span less than a factor of two.
+
+    The greatest stays alone, as it has nearly all windows and gains most from long k-grams.
+    """
+    *shorter, greatest = sorted(widths)
+    passes = []
+    for width in shorter:
+        if not passes or width >= 2 * passes[-1][0]:
+            passes.append([])
+        passes[-1].append(width)
+    return [*passes, [greatest]]
+
+
 def _winnow(words: Column, width: Column) -> Column:
     """The distinct marks that the windows keep: a k-gram's hash, with its place in the low bits.
 
@@ -81,7 +100,7 @@ def _runs(places: Column) -> Column:
 class BenchmarkIndex:
     """The stored `windows` of a benchmark with their items, and the fingerprints of those.
 
-    A window is `window_words` consecutive words of an item, or all of a shorter item; `widths` are
+    A window is `window_words` consecutive words of an item, or all of a shorter item; `passes` has
     the lengths that occur. Words have A to Z lower-cased, and punctuation plays no part.
 
     Null and wordless texts neither hit nor are hit. Texts of any length are used whole. Items that
@@ -92,7 +111,7 @@ class BenchmarkIndex:
 
     windows: DataFrame
     fingerprints: DataFrame
-    widths: list[int]
+    passes: list[list[int]]
 
     @classmethod
     def build(cls, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> "BenchmarkIndex":
@@ -115,9 +134,12 @@ class BenchmarkIndex:
         )
         words = F.col("words")
         split = windows.select(F.split("window", " ").alias("words"))
-        fingerprints = split.select(_fingerprint(_winnow(words, F.size(words))[0])).distinct()
-        widths = split.agg(F.collect_set(F.size(words))).first()[0]
-        return cls(windows, stage(fingerprints), sorted(widths) or [window_words])
+        passes = _passes(split.agg(F.collect_set(F.size(words))).first()[0] or [window_words])
+        narrowest = F.lit([widths[0] for widths in passes])
+        width = F.array_max(F.filter(narrowest, lambda width: width <= F.size(words)))
+        first_mark = _winnow(words, F.col("width"))[0]
+        fingerprints = split.withColumn("width", width).select(_fingerprint(first_mark))
+        return cls(windows, stage(fingerprints.distinct()), passes)
 
     def mark(
         self, docs: DataFrame, max_broadcast_fingerprints: int = MAX_BROADCAST_FINGERPRINTS
@@ -150,9 +172,10 @@ class BenchmarkIndex:
     def _seeds(self, docs: DataFrame, max_broadcast_fingerprints: int) -> DataFrame:
         """The fingerprints that a document shares with the benchmark.
 
-        Each has the `context` of all windows that hold its k-gram, and the `offset` of that.
+        Each has the `context` of all windows that it may stand for, with their `widths`, and the
+        `offset` of that context.
         """
-        reach = _BLOCK_WORDS + self.widths[-1] - 1
+        reach = _BLOCK_WORDS + self.passes[-1][-1] - 1
 
         def blocks_of(words: Column) -> Column:
             offsets = F.sequence(F.lit(0), F.size(words), F.lit(_BLOCK_WORDS))
@@ -165,17 +188,18 @@ class BenchmarkIndex:
         first = F.greatest(place + _gram_words(width) - width, F.lit(1))
         winnowed = (
             docs.select(_document(), F.inline(bind(_words(F.col("text")), blocks_of)))
-            .withColumn("width", F.explode(F.lit(self.widths)))
+            .withColumn("widths", F.explode(F.lit(self.passes)))
+            .withColumn("width", F.array_min("widths"))
             .where(F.size(words) >= width)
             .withColumn("marks", _winnow(words, width))
             # An inner explode would make Spark winnow a second time, to filter out empty arrays.
             .withColumn("mark", F.explode_outer("marks"))
             .select(
                 "document",
-                "width",
+                "widths",
                 _fingerprint(mark),
                 (F.col("at") + first - 1).alias("offset"),
-                F.slice(words, first, place + width - first).alias("context"),
+                F.slice(words, first, place + F.array_max("widths") - first).alias("context"),
             )
         )
         if self.fingerprints.count() <= max_broadcast_fingerprints:
@@ -186,7 +210,8 @@ class BenchmarkIndex:
     def _extended(self, seeds: DataFrame) -> DataFrame:
         """Per document, what the windows around its seeds cover where the benchmark has them."""
         width, start = F.col("width"), F.col("start")
-        candidates = seeds.withColumn(
+        fitting = seeds.withColumn("width", F.explode("widths")).where(F.size("context") >= width)
+        candidates = fitting.withColumn(
             "start", F.explode(F.sequence(F.lit(1), F.size("context") - width + 1))
         ).select(
             "document",

@@ -67,6 +67,22 @@ def test_a_passage_is_found_at_any_place_of_a_long_text_and_a_shorter_one_is_not
     assert spans == {-1: [], -2: [(1, 30), (32, 43)]} | {at: [(at + 1, at + 10)] for at in starts}
 
 
+def test_items_of_every_length_are_found_in_five_passes(spark):
+    chance, filler = random.Random(0), [f"w{at}" for at in range(1030)]
+
+    def babble(length: int) -> str:
+        return " ".join(chance.choices("abcd", k=length))
+
+    items = [(at, babble(3 + at % 9)) for at in range(27)] + [(27, "solo"), (28, "a solo")]
+    docs = [(at, babble(at)) for at in range(60)]
+    for at, text in items:
+        docs.append((100 + at, " ".join([*filler[: 1015 + at % 11], text])))
+        docs.append((200 + at, f"{text[:-1]} x {text} {text[:-1]}"))
+    index = index_of(spark, items)
+    assert index.passes == [[1], [2, 3], [4, 5, 6, 7], [8, 9], [10]]
+    assert tuples(index.mark(documents(spark, docs)), *SHOWN) == by_every_window(docs, items)
+
+
 def test_odd_rows(spark):
     first, second = prose(1, 12), prose(2, 12)
     items = [(10, first), (10, first), (9, first), (None, second)]
