@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civiclake.llm import bpe
 from civiclake.llm.bloom_lm import BloomLanguageModel, with_unigram_baseline
 from civiclake.llm.cascade import Cascade
+from civiclake.llm.conversation_repair import Repair
 from civiclake.llm.corpus import words_of
 from civiclake.llm.debruijn import remove_repeated_spans
 from civiclake.llm.decontamination import BenchmarkIndex
@@ -17,8 +18,10 @@ from civiclake.llm.fair_mixing import Mix, repeating_weights
 from civiclake.llm.html_text import visible_text_column
 from civiclake.llm.jaccard_join import jaccard_components
 from civiclake.llm.quality_rules import FORM_RULES, fails_base_rules, text_measures
+from civiclake.llm.spotsigs import SpotSigs
 from civiclake.llm.subword_classifier import SubwordClassifier
 from civiclake.llm.url_templates import TemplateFilter
+from civiclake.llm.whitening import Whitening, distinct_vectors
 from civiclake.sources.tables import load_input
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -156,3 +159,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str, percent: int = 75) -> DataFrame:
+    """Each document's class of near duplicates by spot signatures, and its number of links."""
+    return SpotSigs().near_duplicates(_texts(spark, data_dir), percent)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Each embedding's leading whitened coordinates, by a fit in which copies count once."""
+    rows = load_input(spark, data_dir, "embeddings")
+    model = Whitening.fit(settle(distinct_vectors(rows)), max_components=components)
+    return model.apply(rows).select("vec_id", "whitened")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make its roles alternate."""
+    return Repair.of(load_input(spark, data_dir, "conversations", spread=False)).turns()

@@ -1,8 +1,11 @@
 """The jobs on the sample tables, against SQL, labels and held-out text."""
 
+import re
 import shutil
+from itertools import groupby
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from civiclake.llm import jobs, jobs_sql
@@ -69,3 +72,23 @@ def test_benchmark_overlap_matches_sql(spark, sample_dir):
     overlap = jobs.benchmark_overlap(spark, sample_dir)
     assert_matches_sql(overlap, sample_dir, jobs_sql.BENCHMARK_OVERLAP)
     assert not overlap.where("contaminated").isEmpty()
+
+
+def test_copies_of_a_text_fall_into_one_fingerprint_class(spark, tiny_dir):
+    classes = jobs.fingerprint_classes(spark, tiny_dir).where("n_signatures > 0")
+    by_text = classes.join(load_input(spark, tiny_dir, "documents"), "doc_id").groupBy("text")
+    groups = by_text.agg(F.count("*").alias("copies"), F.count_distinct("class_id").alias("kinds"))
+    assert set(tuples(groups.where("copies > 1"), "kinds")) == {(1,)}
+
+
+def test_the_distinct_whitened_embeddings_have_unit_covariance(spark, tiny_dir):
+    whitened = jobs.whitened_embeddings(spark, tiny_dir, components=5).dropna()
+    rows = whitened.join(load_input(spark, tiny_dir, "embeddings"), "vec_id").collect()
+    distinct = np.array(list({tuple(row.embedding): row.whitened for row in rows}.values()))
+    np.testing.assert_allclose(np.cov(distinct.T, bias=True), np.eye(5), atol=1e-9)
+
+
+def test_the_roles_of_repaired_conversations_alternate(spark, tiny_dir):
+    turns = jobs.repaired_conversations(spark, tiny_dir).orderBy("conv_id", "position").collect()
+    initials = {"".join(it.role[0] for it in own) for _, own in groupby(turns, lambda it: it[0])}
+    assert initials and all(re.fullmatch("s?(ua)+", pattern) for pattern in initials)
