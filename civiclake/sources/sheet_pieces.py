@@ -43,9 +43,10 @@ _PARSED = pa.schema(
 
 # Comments, literal text and instructions: the only places where "<" opens no tag.
 _NOT_MARKUP = re.compile(rb"(?s)<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:]]>|\Z)|\?.*?(?:\?>|\Z))")
-_ATTRIBUTE = rb"""\s+[^\s=<>]+\s*=\s*(?:"[^"]*"|'[^']*')"""
+_ATTRIBUTE = rb"""\s+[^\s=<>]+\s*=\s*(?:"[^"<]*"|'[^'<]*')"""
 # What follows the name in a start tag, as far as the value of its attribute r, if it has one.
-_NUMBERED = rb"""(?=[\s/>])(?:(?:%b)*?\s+r\s*=\s*.([^"']*))?""" % _ATTRIBUTE
+_NUMBERED = rb"""(?=[\s/>])(?:(?:%b)*?\s+r\s*=\s*["']([^"'<]*))?""" % _ATTRIBUTE
+_BEFORE_NAME = re.compile(rb"<(?:[^\s<>/:]+:)?")
 
 
 def _markup_only(xml: bytes) -> bytes:
@@ -62,13 +63,21 @@ def _closing_tags(head: bytes) -> list[bytes]:
     return [f"</{name}>".encode() for name in reversed(names)]
 
 
+def _start_tags(markup: bytes, tag: bytes) -> Iterator[tuple[int, bytes | None]]:
+    """Where each element of this name starts, whatever its prefix, and its attribute r."""
+    # A pattern that begins with the name, not with "<", lets the search leap over all other tags.
+    for name in re.finditer(rb"%b(?<=[<:]%b)%b" % (tag, tag, _NUMBERED), markup):
+        start = markup.rfind(b"<", 0, name.start())
+        if _BEFORE_NAME.fullmatch(markup, start, name.start()):
+            yield start, name[1]
+
+
 def cut_between(xml: BinaryIO, tag: str, size: int) -> Iterator[tuple[int, bytes]]:
     """Cut a list of `tag` elements into whole documents of about `size` bytes.
 
     With each comes the number of the element before its first. Elements count from 1, unless their
     attribute r says otherwise. A document in UTF-16 stays in one piece.
     """
-    first_item = re.compile(rb"<(?:[\w.-]+:)?%b(?=[\s/>])" % tag.encode())
     head, rest, before = b"", b"", 0
     while more := xml.read(max(size, len(rest))):
         rest += more
@@ -76,18 +85,19 @@ def cut_between(xml: BinaryIO, tag: str, size: int) -> Iterator[tuple[int, bytes
             raise ValueError(f"one {tag} element is too long")
         markup = _markup_only(rest)
         if not head:
-            if not (first := first_item.search(markup)):
+            start, _ = next(_start_tags(markup, tag.encode()), (None, None))
+            if not start:
                 continue
-            start = first.start()
             head, rest, markup = rest[:start], rest[start:], markup[start:]
-            closing, item = _closing_tags(head), re.compile(re.escape(first[0]) + _NUMBERED)
-        items = list(item.finditer(markup.partition(closing[0][:-1])[0]))
+            if not (closing := _closing_tags(head)):
+                raise ValueError(f"a {tag} element stands after the end of its document")
+        items = list(_start_tags(markup.partition(closing[0][:-1])[0], tag.encode()))
         if len(items) > 1:
-            cut = items.pop().start()
+            cut, _ = items.pop()
             yield before, b"".join([head, rest[:cut], *closing])
             rest = rest[cut:]
-            for passed in items:
-                before = int(html.unescape(passed[1].decode())) if passed[1] else before + 1
+            for _, number in items:
+                before = int(html.unescape(number.decode())) if number else before + 1
     yield before, head + rest
 
 

@@ -34,6 +34,7 @@ FRAGMENTS = [
     "<!-- <{p}row r='2'/> </{p}data> -->",
     "<?keep <{p}row/>?>",
     "<{p}rows/>",
+    "<x:row>a:row r='</x:row>",
 ]
 
 
