@@ -139,8 +139,6 @@ class Folder:
 
 
 class _Chunks(io.RawIOBase):
-    """Consecutive chunks of bytes as one file that can be read forwards."""
-
     def __init__(self, chunks: Iterator[pa.Buffer]):
         self._chunks, self._rest = chunks, memoryview(b"")
 
@@ -159,6 +157,11 @@ class _Chunks(io.RawIOBase):
         return count
 
 
+def joined_chunks(chunks: Iterator[pa.Buffer]) -> BinaryIO:
+    """Consecutive chunks of bytes as one file that can be read forwards."""
+    return io.BufferedReader(_Chunks(chunks))
+
+
 def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
     """Inside a task, the path and a reader of each file of `Folder.stream`, one after the other."""
     chunks = (
@@ -167,7 +170,7 @@ def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryI
         for chunk in zip(batch["path"].to_pylist(), batch["name"].to_pylist(), batch["content"])
     )
     for (path, _), of_file in groupby(chunks, lambda chunk: chunk[:2]):
-        yield path, io.BufferedReader(_Chunks(content.as_buffer() for *_, content in of_file))
+        yield path, joined_chunks(content.as_buffer() for *_, content in of_file)
 
 
 def scan_files(spark: SparkSession, path: str, extensions: Sequence[str] = ()) -> DataFrame:

@@ -1,16 +1,19 @@
 """Large workbooks, cut between rows into pieces that tasks parse side by side.
 
-A zipped part can only be inflated from its start, but that is a small share of the work. So one
-task inflates a sheet and its table of shared strings, and cuts both into XML documents of bounded
-size without parsing them. The pieces are dealt to all tasks. Each piece of the sheet then names
-the strings that it uses, once each, and a join fetches them. No task holds all strings, and a text
-that fills a whole column is asked for only once per piece.
+A zipped part can only be inflated from its start, but that is a small share of the work. So a sheet
+streams through one task and its table of shared strings through another, which cut them into XML
+documents of bounded size without parsing them. Other sheets and pictures are not read.
+
+The pieces are dealt to all tasks. Each piece of the sheet then names the strings that it uses, once
+each, and a join fetches them. No task holds all strings, and a text that fills a whole column is
+asked for only once per piece.
 """
 
 import html
 import io
 import re
 from collections.abc import Iterator
+from itertools import count
 from typing import BinaryIO
 from xml.parsers import expat
 
@@ -21,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from civiclake.functions.expressions import record
 from civiclake.sources import xlsx
-from civiclake.sources.files import open_files
+from civiclake.sources.excerpts import locate_parts, open_parts, stream_parts
+from civiclake.sources.files import CHUNK_BYTES, Folder
 from civiclake.sources.pieces import MAX_PIECE_BYTES, piece_bytes
 from civiclake.storage import checkpoint
 
@@ -101,28 +105,43 @@ def cut_between(xml: BinaryIO, tag: str, size: int) -> Iterator[tuple[int, bytes
     yield before, head + rest
 
 
-def _pieces_of(sheet: xlsx.Sheet, size: int) -> Iterator[dict]:
+def _pieces_of(sheet: xlsx.Sheet, tag: str, size: int) -> Iterator[dict]:
     dates = {"date_styles": sorted(sheet.date_styles), "from_1904": sheet.from_1904}
-    for tag, part in (("si", sheet.strings_part), ("row", sheet.part)):
-        for before, xml in cut_between(sheet.archive.open(part), tag, size) if part else ():
-            yield {"tag": tag, "before": before, "xml": xml, **dates}
+    # The two parts are cut by different tasks, so one takes the even numbers and one the odd.
+    part, numbers = (sheet.part, count(0, 2)) if tag == "row" else (sheet.strings_part, count(1, 2))
+    for number, (before, xml) in zip(numbers, cut_between(sheet.archive.open(part), tag, size)):
+        yield {"piece": number, "tag": tag, "before": before, "xml": xml, **dates}
+
+
+def workbook_parts(folder: Folder, entries: DataFrame, sheet: str | int = 0) -> DataFrame:
+    """Where the rows and the shared strings of a sheet lie in each listed workbook."""
+
+    def locate(file: BinaryIO) -> dict[str, tuple[int, int]]:
+        try:
+            found = xlsx.Sheet(file, sheet)
+            strings = {"si": found.bounds_of(found.strings_part)} if found.strings_part else {}
+            return {"row": found.bounds_of(found.part), **strings}
+        except xlsx.DAMAGE:
+            # The task that would cut the rows meets the same damage, and reports it.
+            return {"row": (0, 0)}
+
+    return locate_parts(folder, entries, locate)
 
 
-def workbook_pieces(files: DataFrame, sheet: str | int = 0) -> DataFrame:
-    """The `xml` pieces of each workbook of a `Folder.stream`, or the `damage` that ended them."""
-    size = piece_bytes(files)
+def workbook_pieces(folder: Folder, entries: DataFrame, sheet: str | int = 0) -> DataFrame:
+    """The `xml` pieces of each listed workbook, or the `damage` that ended them."""
+    size = piece_bytes(entries)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, file in open_files(batches):
-            content = file.read()
+        for path, tag, file in open_parts(batches):
             try:
-                for number, piece in enumerate(_pieces_of(xlsx.Sheet(content, sheet), size)):
-                    addressed = dict(piece, path=path, piece=number)
-                    yield pa.RecordBatch.from_pylist([addressed], _PIECES)
+                for piece in _pieces_of(xlsx.Sheet(file, sheet), tag, size):
+                    yield pa.RecordBatch.from_pylist([dict(piece, path=path)], _PIECES)
             except xlsx.DAMAGE as error:
                 yield pa.RecordBatch.from_pylist([{"path": path, "damage": ascii(error)}], _PIECES)
 
-    return files.select("path", "name", "content").mapInArrow(cut, from_arrow_schema(_PIECES))
+    chunks = stream_parts(folder, workbook_parts(folder, entries, sheet), min(size, CHUNK_BYTES))
+    return chunks.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def _content_of(piece: dict) -> dict:
@@ -171,9 +190,11 @@ def _with_shared_strings(parsed: DataFrame) -> DataFrame:
     return pieces.join(answers.hint("merge"), ["path", "piece"], "left")
 
 
-def unpack_in_pieces(files: DataFrame, tasks: int, sheet: str | int = 0) -> DataFrame:
+def unpack_in_pieces(
+    folder: Folder, entries: DataFrame, tasks: int, sheet: str | int = 0
+) -> DataFrame:
     """What `unpack_workbooks` gives, parsed by so many tasks, with a closing row for each piece."""
-    pieces = workbook_pieces(files, sheet).repartition(tasks, "path", "piece")
+    pieces = workbook_pieces(folder, entries, sheet).repartition(tasks, "path", "piece")
     parsed = checkpoint(pieces.mapInArrow(_parse, from_arrow_schema(_PARSED)))
 
     def text_of(own: Column, slot: Column) -> Column:

@@ -66,8 +66,8 @@ def read_sheet_rows(folder: Folder, entries: DataFrame, sheet: str | int = 0) ->
     if not tasks:
         return unpack_workbooks(folder.stream(entries), sheet)
     is_large = inflated > piece_bytes(entries)
-    small, large = folder.stream(entries.where(~is_large)), folder.stream(entries.where(is_large))
-    return unpack_workbooks(small, sheet).unionByName(unpack_in_pieces(large, tasks, sheet))
+    small = unpack_workbooks(folder.stream(entries.where(~is_large)), sheet)
+    return small.unionByName(unpack_in_pieces(folder, entries.where(is_large), tasks, sheet))
 
 
 def workbook_layouts(

@@ -29,6 +29,8 @@ DAMAGE = (
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _MAX_ROWS = 1_048_576
+# What may stand before a zipped part: fixed fields, a name and extra fields.
+_MAX_PART_HEADER_BYTES = 30 + 2 * 0xFFFF
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -83,8 +85,9 @@ class Sheet:
     `part` holds its rows, and `strings_part` the texts that all sheets share, if there are any.
     """
 
-    def __init__(self, content: bytes, choice: str | int = 0):
-        self.archive = archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, content: bytes | BinaryIO, choice: str | int = 0):
+        file = io.BytesIO(content) if isinstance(content, bytes) else content
+        self.archive = archive = zipfile.ZipFile(file)
         has_root = "_rels/.rels" in archive.namelist()
         main = _related_parts(archive, "")["officeDocument"] if has_root else "xl/workbook.xml"
         workbook, parts = ElementTree.fromstring(archive.read(main)), _related_parts(archive, main)
@@ -97,6 +100,12 @@ class Sheet:
         self.date_styles = _date_styles(archive, parts["styles"]) if "styles" in parts else set()
         self.from_1904 = any(setting.get("date1904") in ("1", "true") for setting in workbook)
 
+    def bounds_of(self, part: str) -> tuple[int, int]:
+        """The start and the end of a stretch of the file that holds all of a zipped part."""
+        entry = self.archive.getinfo(part)
+        start = entry.header_offset
+        return start, start + _MAX_PART_HEADER_BYTES + entry.compress_size
+
     def rows(self) -> Iterator[tuple[int, list[str | None]]]:
         """Yield the number and the cells of each row that has text; empty cells are None."""
         texts = shared_strings(self.archive.open(self.strings_part)) if self.strings_part else ()

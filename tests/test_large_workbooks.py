@@ -6,6 +6,7 @@ All workbooks are made up, and many are damaged on purpose. Tiny pieces stand in
 import io
 import random
 import re
+import zipfile
 from datetime import datetime
 from xml.etree import ElementTree
 
@@ -15,9 +16,9 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from civiclake.plans import imports
-from civiclake.sources import xlsx
+from civiclake.sources import excerpts, xlsx
 from civiclake.sources.files import Folder
-from civiclake.sources.sheet_pieces import cut_between, workbook_pieces
+from civiclake.sources.sheet_pieces import cut_between, workbook_parts, workbook_pieces
 from civiclake.sources.tables import read_table
 from civiclake.sources.workbooks import read_sheet_rows
 from tests.support import plan_of, read_input, tuples
@@ -93,7 +94,11 @@ def read_whole(content: bytes) -> list[tuple] | None:
         return None
 
 
-def test_cut_workbooks_give_the_same_cells_and_refusals(spark, settings, tmp_path):
+@pytest.mark.parametrize("excerpt_bytes", [30, excerpts.EXCERPT_BYTES])
+def test_cut_workbooks_give_the_same_cells_and_refusals(
+    spark, settings, monkeypatch, tmp_path, excerpt_bytes
+):
+    monkeypatch.setattr(excerpts, "EXCERPT_BYTES", excerpt_bytes)
     chance = random.Random(0)
     files = {f"{at}.xlsx": random_workbook(chance) for at in range(80)} | {"empty.xlsx": b""}
     for name, content in files.items():
@@ -119,13 +124,41 @@ def test_no_piece_and_no_join_key_holds_a_whole_sheet(spark, settings, tmp_path)
     (path := tmp_path / "one.xlsx").write_bytes(workbook(rows, shared))
     settings({SPLIT: "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     folder = Folder(spark, path)
-    sizes = [len(piece.xml) for piece in workbook_pieces(folder.stream(folder.listing)).collect()]
+    sizes = [len(piece.xml) for piece in workbook_pieces(folder, folder.listing).collect()]
     assert len(sizes) > 40 and max(sizes) < 4400
     table = read_table(spark, path)
     assert re.search(r"hashpartitioning\(path#\d+, block#", plan_of(table))
     assert set(tuples(table)) == {(f"name {at}",) for at in range(1, 3000)}
 
 
+def test_pictures_between_the_parts_of_a_workbook_are_not_read(spark, tmp_path):
+    rows = text_rows(["name"]) + '<row><c t="s"><v>0</v></c></row>'
+    plain = zipfile.ZipFile(io.BytesIO(workbook(rows, "<si><t>shared</t></si>")))
+    with zipfile.ZipFile(path := tmp_path / "album.xlsx", "w") as album:
+        for at, name in enumerate(plain.namelist()):
+            album.writestr(name, plain.read(name), zipfile.ZIP_DEFLATED)
+            album.writestr(f"xl/media/{at}.png", bytes(8 << 20))
+        # So many names that the table of contents does not fit the first excerpt.
+        for at in range(2000):
+            album.writestr(f"xl/drawings/{at}.xml", "")
+    folder = Folder(spark, path)
+    parts = workbook_parts(folder, folder.listing).collect()
+    fetched = sum(len(excerpt.content) for excerpt in parts[0].excerpts)
+    assert sorted(part.part for part in parts) == ["row", "si"]
+    assert fetched + sum(part.end - part.start for part in parts) < path.stat().st_size / 10
+    assert tuples(read_table(spark, path)) == [("shared",)]
+
+
+def test_a_workbook_that_no_value_can_hold_is_read(spark, tmp_path):
+    plain = zipfile.ZipFile(io.BytesIO(workbook(text_rows(["code"], ["007"]))))
+    with open(path := tmp_path / "sparse.xlsx", "wb") as file:
+        file.seek(2**32)
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as wide:
+            for name in plain.namelist():
+                wide.writestr(name, plain.read(name))
+    assert tuples(read_table(spark, path)) == [("007",)]
+
+
 @pytest.mark.parametrize(
     "job", [imports.scan_workbooks, imports.workbook_schema_check, imports.normalize_headers]
 )
