@@ -19,14 +19,14 @@ from civiclake.operators.common.skew import look_up
 from civiclake.operators.provenance import current_manifests, is_fresh
 from civiclake.operators.registry.cleaning import standardize_registry
 from civiclake.session import run_together
-from civiclake.sources import landing, workbooks
+from civiclake.sources import landing, ledger, workbooks
 from civiclake.sources.deliveries import TABULAR_EXTENSIONS, Decoded, Deliveries
 from civiclake.sources.files import Folder, has_extension, unpack_files
 from civiclake.sources.lake import WORKBOOK_AUTHORITIES, Dataset, Lake, quarantine
 from civiclake.sources.landing import LandingZone, find_deliveries
 from civiclake.sources.manifests import parse_manifests
 from civiclake.sources.releases import Releases
-from civiclake.sources.tables import load_input, load_optional_input
+from civiclake.sources.tables import empty_table, load_input, load_optional_input
 from civiclake.storage import checkpoint, new_folder
 
 # The dataset that deliveries with these extensions belong to.
@@ -46,6 +46,10 @@ PROCEDURE_DELIVERY_RULES = (
 DELIVERY_REPORT = Dataset(
     "procedure_delivery_report", "quality", ("csv",), order=("severity", "path", "check_name")
 )
+LANDING_MANIFEST = Dataset("landing_manifest", "manifests")
+LANDING_MANIFEST_SCHEMA = (
+    "path string, sha256 string, content_length bigint, modified_at timestamp, verdict string"
+)
 RELEASE_ORDER = ("territorial_code", "procedure_type")
 
 
@@ -124,6 +128,17 @@ def _decode_acts(files: Deliveries) -> Decoded:
     return files.json_records(schemas.ACT_FIELDS)
 
 
+def synced_import(lake: Lake, dataset_name: str) -> ledger.SyncedImport:
+    """The all-text records that `sync_landing_folder` keeps for one of the `DELIVERED_DATASETS`."""
+    decoders = {
+        "authorities": _read_workbooks,
+        "administrative_procedures": _decode_procedures,
+        "legal_acts": _decode_acts,
+    }
+    root = lake.folder("clean", "synced", dataset_name)
+    return ledger.SyncedImport(lake.spark, root, decoders[dataset_name])
+
+
 def _unsupported(files: DataFrame) -> DataFrame:
     known = (extension for extensions in DELIVERED_DATASETS.values() for extension in extensions)
     return files.where(~has_extension(*known)).select("path", F.lit("unsupported_extension"))
@@ -240,6 +255,60 @@ def file_manifest(spark: SparkSession, data_dir: str, landing_dir: str | None =
     return files.select("path", "sha256", "content_length", "verdict")
 
 
+def update_file_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    rehash: bool = False,
+) -> DataFrame:
+    """Bring the stored manifest of a folder up to date, and say what became of each file.
+
+    Only files whose size or time has moved since the last run are hashed, or all with `rehash`.
+    Only those with new content are validated.
+    """
+    lake = Lake(spark, output_dir)
+    files = find_deliveries(spark, data_dir, landing_dir, F.lit(True))
+    recorded = lake.find(LANDING_MANIFEST, LANDING_MANIFEST_SCHEMA)
+    recorded = empty_table(spark, LANDING_MANIFEST_SCHEMA) if recorded is None else recorded
+    changes = ledger.find_changes(files, recorded, rehash)
+    kept_verdict = F.when(F.col("change").isin(*ledger.SAME_CONTENT), F.col("earlier.verdict"))
+    report = checkpoint(
+        changes.join(ledger.with_new_content(files, changes).verdicts(), "path", "left")
+        .withColumn("verdict", F.coalesce("verdict", kept_verdict))
+        .select(*recorded.columns, "change")
+    )
+    lake.publish(LANDING_MANIFEST, report.where("change != 'removed'").drop("change"))
+    return report.drop("modified_at")
+
+
+def sync_landing_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    rehash: bool = False,
+) -> DataFrame:
+    """Import what has arrived or changed in a folder since the last run, and withdraw what is gone.
+
+    The records are read through `synced_import`. The result says for each delivery what changed,
+    and how many rows it has or why it has none. Each dataset moves on in a step of its own.
+    """
+    lake = Lake(spark, output_dir)
+    if landing_dir is None:
+        files = find_deliveries(spark, data_dir, None, F.lit(True))
+    else:
+        files = LandingZone(Folder(spark, landing_dir)).deliveries
+
+    def sync(name: str) -> DataFrame:
+        own = files.where(has_extension(*DELIVERED_DATASETS[name]))
+        return synced_import(lake, name).sync(own, rehash).withColumn("dataset_name", F.lit(name))
+
+    reports = run_together(spark, [partial(sync, name) for name in DELIVERED_DATASETS])
+    others = _unsupported(files.entries).toDF("path", "reason").withColumn("row_count", F.lit(0))
+    return reduce(DataFrame.union, reports).unionByName(others, allowMissingColumns=True)
+
+
 def check_procedure_deliveries(
     spark: SparkSession,
     data_dir: str,

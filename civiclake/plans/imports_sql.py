@@ -17,6 +17,8 @@ FROM (
 
 FILE_FINGERPRINTS = f"SELECT path, sha256, content_length, verdict FROM ({DELIVERY_VERDICTS})"
 
+FIRST_FILE_MANIFEST = f"SELECT *, 'added' AS change FROM ({FILE_FINGERPRINTS})"
+
 RELEASE_DELIVERIES = r"""
 SELECT release_number, path, octet_length(content) AS content_length,
     date_trunc('millisecond', f.modified_at) AS modified_at, sha256(content) AS sha256, as_of,

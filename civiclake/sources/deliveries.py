@@ -67,11 +67,11 @@ class Deliveries:
 
     def inspect(self) -> DataFrame:
         """The fingerprints with a `verdict`: empty, invalid_json or accepted."""
-        texts = self._texts("json", JSON)
-        broken = texts.where(~_is_sound_json()).groupBy("path").count()
-        faults = {"empty": F.col("content_length") == 0, "invalid_json": F.col("count").isNotNull()}
-        judged = self.fingerprints().join(broken.hint("merge"), "path", "left")
-        return judged.withColumn("verdict", first_true(faults, "accepted")).drop("count")
+        return self._judged(self.fingerprints(), F.col("content_length"))
+
+    def verdicts(self) -> DataFrame:
+        """Only each `path` and its `verdict`, for which none but JSON files are opened."""
+        return self._judged(self.entries, F.col("size")).select("path", "verdict")
 
     def tabular_records(
         self, fields: Sequence[str], key: str, null_tokens: Sequence[str] = presets.NULL_TOKENS
@@ -86,6 +86,12 @@ class Deliveries:
         """Decode the .json files that are exactly one array of objects. Numbers stay as written."""
         return _sorted_out(_json_rows(self._texts("json", JSON), fields))
 
+    def _judged(self, files: DataFrame, size: Column) -> DataFrame:
+        broken = self._texts("json", JSON).where(~_is_sound_json()).groupBy("path").count()
+        faults = {"empty": size == 0, "invalid_json": F.col("count").isNotNull()}
+        judged = files.join(broken.hint("merge"), "path", "left")
+        return judged.withColumn("verdict", first_true(faults, "accepted")).drop("count")
+
     def _texts(self, extension: str, syntax: Syntax) -> DataFrame:
         """Pieces with their `text`, null unless they are UTF-8, and any evident `fault`."""
         cut = text_pieces(self.folder, self.entries.where(has_extension(extension)), syntax)

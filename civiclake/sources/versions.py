@@ -24,6 +24,10 @@ class Versions:
         self.spark = spark
         self.root = str(root)
 
+    def folder(self, number: int) -> str:
+        """Where the version with this number lies."""
+        return storage.join_path(self.root, f"{number:09d}")
+
     def newest_first(self) -> Iterator[str]:
         """The folders of the finished versions."""
         for name in reversed(self._names()):
@@ -38,8 +42,7 @@ class Versions:
     @contextmanager
     def next(self) -> Iterator[str]:
         """A new folder to write to, which becomes current if the block ends without an error."""
-        number = 1 + max(map(int, self._names()), default=0)
-        folder = storage.join_path(self.root, f"{number:09d}")
+        folder = self.folder(1 + max(map(int, self._names()), default=0))
         # Of two writers that pick the same number, the second fails here.
         storage.touch(self.spark, storage.join_path(folder, _CLAIM))
         yield folder

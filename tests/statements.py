@@ -29,6 +29,7 @@ STATEMENTS = {
     "download_change_history": provenance_sql.DOWNLOAD_HISTORY,
     "import_act_files": imports_sql.IMPORTED_ACTS,
     "file_manifest": imports_sql.FILE_FINGERPRINTS,
+    "update_file_manifest": imports_sql.FIRST_FILE_MANIFEST,
     "procedure_release_deliveries": imports_sql.RELEASE_DELIVERIES,
     "clean_registry": registry_sql.AUTHORITIES,
     "standardize_names": registry_sql.STANDARD_NAMES,
