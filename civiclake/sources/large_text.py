@@ -6,6 +6,7 @@ JSON arrays, are cut into `pieces` and parsed by Spark's own functions, in the o
 """
 
 from collections.abc import Callable, Mapping
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,13 @@ from civiclake.functions import csv
 from civiclake.sources import pieces
 from civiclake.sources.files import Folder, has_extension
 
-_HIDDEN_FROM_SPARK = r"(?s)[_.].*|.*\._COPYING_"
+_HIDDEN_FROM_SPARK = r"(?s)_[^=]*|\..*|.*\._COPYING_"
+# The reader options, in lower case, that decide which files make up a table.
+_FILE_CHOICE_OPTIONS = set(
+    "basepath modifiedafter modifiedbefore pathglobfilter recursivefilelookup".split()
+)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STEPS = "_steps_of_path"
 
 
 def is_large(spark: SparkSession, path: str) -> bool:
@@ -36,6 +43,13 @@ def _or_fail(value: Column) -> Column:
     return F.coalesce(value, F.raise_error(where))
 
 
+def _partition_value(folder_name: Column) -> Column:
+    """The text that a folder named `column=value` stands for."""
+    written = F.regexp_extract(folder_name, "(?s)=(.*)", 1)
+    value = F.coalesce(F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B"))), written)
+    return F.when(written != _NULL_PARTITION, value)
+
+
 def read_in_pieces(
     spark: SparkSession,
     path: str,
@@ -46,25 +60,40 @@ def read_in_pieces(
 ) -> DataFrame:
     """The rows of `read_whole`, Spark's reading of a path by whole files, shared among many tasks.
 
-    With `infer_types`, so is the pass that finds the schema. Compressed files and partitioned
-    tables are left to Spark.
+    With `infer_types`, so is the pass that finds the schema. Folders such as `year=2026` give their
+    columns as usual. Compressed files, and options that choose among the files, are left to Spark.
     """
+    if _FILE_CHOICE_OPTIONS & {name.lower() for name in options}:
+        return read_whole()
     texts = {key: str(value) for key, value in options.items()}
     folder = Folder(spark, path, _HIDDEN_FROM_SPARK)
-    entries = storage.checkpoint(folder.listing)
-    is_plain = has_extension(file_format) & ~F.col("path").contains("/")
+    # The names of a table are escaped by Spark's rules, not by those for deliveries.
+    entries = storage.checkpoint(folder.listing.withColumn("path", F.substr("name", F.lit(2))))
+    partitions = spark.read.load(path, file_format, "_unused string").schema[1:]
+    steps = F.split("path", "/")
+    is_plain = has_extension(file_format) & (F.size(steps) == len(partitions) + 1)
     if not entries.agg(F.bool_and(is_plain) & (F.max("size") > jvm.split_bytes(spark))).first()[0]:
         return read_whole()
     text = csv.without_byte_order_mark(_or_fail(F.col("content")).cast("string"))
+    stated = partitions if infer_types else read_whole().schema
+    by_name = {field.name.lower(): field for field in stated}
+    from_folders = {
+        field.name: _partition_value(F.col(_STEPS)[depth]).cast(field.dataType)
+        for depth, field in enumerate(by_name[name.lower()] for name in partitions.names)
+    }
 
     def schema_of(values: DataFrame) -> StructType:
-        return (jvm.read_texts(values, file_format, texts) if infer_types else read_whole()).schema
+        if infer_types:
+            return jvm.read_texts(values, file_format, texts).schema
+        return StructType([*dropwhile(lambda it: it.name in from_folders, stated[::-1])][::-1])
 
     if file_format == "json":
         arrays = pieces.text_pieces(folder, entries, pieces.JSON)
         records = F.from_json(text, ArrayType(schema_of(arrays.select(text))), texts)
-        return arrays.select(F.inline(_or_fail(records)))
-    cut = pieces.text_pieces(folder, entries, pieces.CSV)
-    lines = cut.select(F.posexplode(csv.csv_records(text)))
-    fields = F.from_csv("col", schema_of(lines.select("col")).toDDL(), texts)
-    return lines.where("pos > 0").select(F.inline(F.array(fields)))
+        rows = arrays.select(F.inline(_or_fail(records)), steps.alias(_STEPS))
+    else:
+        cut = pieces.text_pieces(folder, entries, pieces.CSV)
+        lines = cut.select(F.posexplode(csv.csv_records(text)), steps.alias(_STEPS))
+        fields = F.from_csv("col", schema_of(lines.select("col")).toDDL(), texts)
+        rows = lines.where("pos > 0").select(F.inline(F.array(fields)), _STEPS)
+    return rows.withColumns(from_folders).drop(_STEPS)

@@ -198,3 +198,35 @@ def test_types_are_inferred_from_all_pieces(spark, settings, monkeypatch, tmp_pa
     cut = read_table(spark, path, inferSchema=True)
     assert cut.dtypes == whole.dtypes
     assert [row.asDict() for row in cut.collect()] == records
+
+
+@pytest.mark.parametrize(
+    "extension, schema",
+    [("csv", None), ("json", None), ("csv", "id int, year string, note string")],
+)
+def test_large_files_of_a_partitioned_table_are_cut_too(
+    spark, settings, tmp_path, extension, schema
+):
+    records = [{"id": at, "note": f"line\n{at}"} for at in range(100)]
+    path = tmp_path / f"fees.{extension}"
+    places = ["Valle d%27Aosta", "a+b%2F%252F", "100%", "è", "__HIVE_DEFAULT_PARTITION__"]
+    for at, place in enumerate(places):
+        (folder := path / f"year=0{at}" / f"_place={place}").mkdir(parents=True)
+        with open(folder / f"{at}.{extension}", "w", newline="") as file:
+            if extension == "json":
+                json.dump(records, file)
+            else:
+                csv.writer(file).writerows([FIELDS, *(record.values() for record in records)])
+    whole = read_table(spark, path, schema)
+    settings({SPLIT: "500"})
+    cut = read_table(spark, path, schema)
+    assert "hadoop_file" in plan_of(cut) and "hadoop_file" not in plan_of(whole)
+    assert cut.dtypes == whole.dtypes and tuples(cut) == tuples(whole)
+
+
+def test_a_choice_among_files_holds_for_a_large_table(spark, settings, tmp_path):
+    (path := tmp_path / "notes.json").mkdir()
+    for name in ("wanted", "other"):
+        (path / f"{name}.json").write_text(json.dumps([{"note": name}] * 100))
+    settings({SPLIT: "500"})
+    assert tuples(read_table(spark, path, pathGlobFilter="w*")) == [("wanted",)] * 100
