@@ -32,6 +32,7 @@ MAX_BROADCAST_FINGERPRINTS = 4_000_000
 # separators become a lookup table in Java, which is five times as fast.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]++"
+_WORD_AS_WRITTEN = f"[{_SEPARATORS}]*+{_WORD}[{_SEPARATORS}]*+"
 # A long text is worked on in overlapping blocks, in each of which so many windows start.
 _BLOCK_WORDS = 1024
 _PLACE_BITS = 16
@@ -96,6 +97,19 @@ def _runs(places: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: record(first=first, last=last))
 
 
+def _candidates(seeds: DataFrame) -> DataFrame:
+    """Each `window` around a seed with its `span`. Neighbouring seeds may give the same one."""
+    width, start = F.col("width"), F.col("start")
+    fitting = seeds.withColumn("width", F.explode("widths")).where(F.size("context") >= width)
+    return fitting.withColumn(
+        "start", F.explode(F.sequence(F.lit(1), F.size("context") - width + 1))
+    ).select(
+        "document",
+        F.concat_ws(" ", F.slice("context", start, width)).alias("window"),
+        record(first=F.col("offset") + start, width=width).alias("span"),
+    )
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """The stored `windows` of a benchmark with their items, and the fingerprints of those.
@@ -169,6 +183,65 @@ class BenchmarkIndex:
         marked = self.mark(docs.select("doc_id", "text", F.struct("*").alias("original")))
         return marked.where(F.col("n_hit") <= max_hit_share * F.col("n_words")).select("original.*")
 
+    def clean_passages(
+        self, docs: DataFrame, margin_words: int = 0, min_words: int = 1
+    ) -> DataFrame:
+        """Cut the hit words out, and `margin_words` on either side, instead of dropping documents.
+
+        Each stretch of `min_words` or more that is left becomes a row, with its `text` as written
+        and its number from 1 as `passage`. They are not joined, as a seam could spell a window. A
+        document without hits stays as it is, however short, as passage 1.
+        """
+        if margin_words < 0 or min_words < 1:
+            raise ValueError("margin_words must be at least 0, and min_words at least 1")
+        spans, text = F.col("hit_spans"), F.col("text")
+        after_hits = F.transform(spans, lambda span: span.last + margin_words + 1)
+        before_hits = F.transform(spans, lambda span: span.first - margin_words - 1)
+        stretches = F.zip_with(
+            F.array_prepend(after_hits, 1),
+            F.array_append(before_hits, F.col("n_words").cast("int")),
+            lambda first, last: record(first=first, words=last - first + 1),
+        )
+
+        def texts_of(words: Column) -> Column:
+            kept = F.filter(stretches, lambda stretch: stretch.words >= min_words)
+            return F.transform(kept, lambda it: F.concat_ws("", F.slice(words, it.first, it.words)))
+
+        written = F.regexp_extract_all(text, F.lit(_WORD_AS_WRITTEN), 0)
+        passages = F.when(F.col("contaminated"), bind(written, texts_of)).otherwise(F.array(text))
+        marked = self.mark(docs.select("doc_id", "text", F.struct("*").alias("original")))
+        cut = marked.select("original", F.posexplode(passages).alias("place", "text"))
+        added = record(text="text", passage=F.col("place") + 1)
+        return spread_last(cut.select("original.*", added.alias(spare_name(docs))))
+
+    def leaked_items(
+        self, docs: DataFrame, max_broadcast_fingerprints: int = MAX_BROADCAST_FINGERPRINTS
+    ) -> DataFrame:
+        """How much of each item the documents give away, to tell which test scores to distrust.
+
+        Of an item's `n_windows` distinct windows, `n_leaked` occur in some document, and the most
+        widespread one in `n_documents`; repeated rows count once. Wordless items are not listed.
+        Documents are counted per window, and so are never paired with items.
+        """
+        seeds = settle(self._seeds(docs, max_broadcast_fingerprints))
+        known = self.windows.select("window")
+        found = settle(
+            look_up(_candidates(seeds), known, ["window"], ["document"], "inner")
+            .groupBy("window")
+            .agg(F.count_distinct("document").alias("documents"))
+        )
+        release(seeds)
+        return (
+            self.windows.join(found, "window", "left")
+            .select(F.explode("item_ids").alias("item_id"), "documents")
+            .groupBy("item_id")
+            .agg(
+                F.count("*").alias("n_windows"),
+                F.count("documents").alias("n_leaked"),
+                F.zeroifnull(F.max("documents")).alias("n_documents"),
+            )
+        )
+
     def _seeds(self, docs: DataFrame, max_broadcast_fingerprints: int) -> DataFrame:
         """The fingerprints that a document shares with the benchmark.
 
@@ -209,15 +282,6 @@ class BenchmarkIndex:
 
     def _extended(self, seeds: DataFrame) -> DataFrame:
         """Per document, what the windows around its seeds cover where the benchmark has them."""
-        width, start = F.col("width"), F.col("start")
-        fitting = seeds.withColumn("width", F.explode("widths")).where(F.size("context") >= width)
-        candidates = fitting.withColumn(
-            "start", F.explode(F.sequence(F.lit(1), F.size("context") - width + 1))
-        ).select(
-            "document",
-            F.concat_ws(" ", F.slice("context", start, width)).alias("window"),
-            record(first=F.col("offset") + start, width=width).alias("span"),
-        )
         owners = F.collect_set("item_ids")
         covered = F.transform(
             F.collect_set("span"), lambda span: F.sequence(span.first, span.first + span.width - 1)
@@ -227,7 +291,7 @@ class BenchmarkIndex:
             return F.sort_array(F.array_distinct(F.flatten(lists)))
 
         return (
-            look_up(candidates, self.windows, ["window"], ["document"], "inner")
+            look_up(_candidates(seeds), self.windows, ["window"], ["document"], "inner")
             .groupBy("document")
             .agg(united(covered).alias("places"), united(owners).alias("item_ids"))
             .select(

@@ -161,6 +161,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many windows of each benchmark item stand in the documents, and in how many of those."""
+    index = BenchmarkIndex.build(load_input(spark, data_dir, "benchmark"))
+    return index.leaked_items(_texts(spark, data_dir))
+
+
+def decontaminated_passages(
+    spark: SparkSession, data_dir: str, margin_words: int = 0, min_words: int = 20
+) -> DataFrame:
+    """The documents with all benchmark text cut out, as one row for each passage that is left."""
+    index = BenchmarkIndex.build(load_input(spark, data_dir, "benchmark"))
+    return index.clean_passages(load_input(spark, data_dir, "documents"), margin_words, min_words)
+
+
 def fingerprint_classes(spark: SparkSession, data_dir: str, percent: int = 75) -> DataFrame:
     """Each document's class of near duplicates by spot signatures, and its number of links."""
     return SpotSigs().near_duplicates(_texts(spark, data_dir), percent)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import pytest
 
@@ -104,6 +105,61 @@ def test_empty_tables(spark):
     assert tuples(marked, *SHOWN) == [(1, 2, 0, [], False)]
 
 
+def test_passages_and_leaks_of_empty_tables(spark):
+    index, nothing = index_of(spark, [(1, "a")]), documents(spark, [])
+    assert index.clean_passages(nothing).isEmpty()
+    assert tuples(index.leaked_items(nothing)) == [("1", 1, 0, 0)]
+
+
+def windows_of(text: str | None, width: int) -> list[tuple]:
+    words = plain_words(text)
+    return [words[start : start + width] for start in range(len(words) - width + 1)]
+
+
+@pytest.fixture(scope="module")
+def babbled() -> tuple[list, list]:
+    """Items of four words or more, and documents that share many windows with them by chance."""
+    chance = random.Random(4)
+
+    def babble(length: int) -> str:
+        return "".join(chance.choices(["a ", "B, ", "é\n\n", "c_"], k=length))
+
+    items = [(at, babble(4 + at)) for at in range(8)] + [(None, babble(4)), (7, babble(5)), (8, "")]
+    docs = [(at, f"({babble(at)}") for at in range(40)] + [(40, babble(3000)), (41, items[0][1])]
+    return items, [*docs, docs[39], (None, babble(50)), (42, None), (43, "")]
+
+
+@pytest.mark.parametrize("margin, least", [(0, 1), (2, 3)])
+def test_clean_passages_are_the_stretches_between_hits_as_written(spark, babbled, margin, least):
+    items, docs = babbled
+    known, expected = {window for _, text in items for window in windows_of(text, 4)}, []
+    for doc_id, text in docs:
+        starts = [at for at, window in enumerate(windows_of(text, 4)) if window in known]
+        cut = {start + step for start in starts for step in range(-margin, 4 + margin)}
+        words = enumerate(re.findall(r"\(?[aBéc][ ,_\n]*", text or ""))
+        runs = [list(run) for is_cut, run in groupby(words, lambda it: it[0] in cut) if not is_cut]
+        kept = ["".join(word for _, word in run) for run in runs if len(run) >= least]
+        expected += [(doc_id, *numbered) for numbered in enumerate(kept if cut else [text], 1)]
+    table = with_clashing_columns(documents(spark, docs))
+    passages = index_of(spark, items, window_words=4).clean_passages(table, margin, least)
+    assert tuples(passages, "doc_id", "passage", "text") == in_order(expected)
+    assert not any(known.intersection(windows_of(text, 4)) for *_, text in expected)
+    assert_other_columns_kept(passages, "passage")
+
+
+def test_leaks_are_those_of_comparing_every_item_with_every_document(spark, babbled):
+    items, docs = babbled
+    docs = [doc for doc in docs if len(doc[1] or "") < 60]
+    held, expected = [set(windows_of(text, 4)) for _, text in set(docs)], []
+    for item_id in range(8):
+        own = {it for owner, text in items if owner == item_id for it in windows_of(text, 4)}
+        counts = [sum(window in windows for windows in held) for window in own]
+        expected.append((str(item_id), len(own), sum(map(bool, counts)), max(counts)))
+    leaks = index_of(spark, items, window_words=4).leaked_items(documents(spark, docs * 2))
+    assert tuples(leaks) == in_order(expected)
+    assert any(0 < leaked < windows for _, windows, leaked, _ in expected)
+
+
 def test_only_a_part_of_the_hashes_is_joined_and_no_python_runs(spark):
     text = prose(1, 3000)
     index = index_of(spark, [(1, text)])
