@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.expressions import ColumnOrName, as_column
@@ -124,6 +124,37 @@ class Whitening:
         sums = totals["sums"].to_pylist()
         return cls(count, sums, origin, drift, components[:, kept], variances[kept], total)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, as one row per dimension.
+
+        Vectors compare only if one model whitened them, so keep it with whatever it has whitened.
+        """
+        rows = len(self.origin)
+        table = pa.table(
+            {
+                "dimension": np.arange(rows),
+                "sum": pa.array(self.sums, None if any(self.sums) else pa.float64()),
+                "origin": self.origin,
+                "drift": self.drift,
+                "loadings": pa.array(list(self.components), pa.list_(pa.float64())),
+                # That of the component with the row's number; 0 beyond the last that was kept.
+                "variance": np.pad(self.variances, (0, rows - len(self.variances))),
+                "count": np.full(rows, self.count),
+                "total_variance": np.full(rows, self.total_variance),
+            }
+        )
+        spark.createDataFrame(table).coalesce(1).write.parquet(str(path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that `save` wrote, to the last bit."""
+        table = spark.read.parquet(str(path)).toArrow().sort_by("dimension")
+        origin, drift, variances = (table[it].to_numpy() for it in ("origin", "drift", "variance"))
+        count, total = (max(table[it].to_pylist(), default=0) for it in ("count", "total_variance"))
+        variances = variances[variances > 0]
+        components = _as_matrix(table["loadings"].combine_chunks(), len(variances))
+        return cls(count, table["sum"].to_pylist(), origin, drift, components, variances, total)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -98,3 +98,14 @@ def test_directions_without_variance_are_left_out(spark, vectors, components):
 def test_too_many_dimensions_are_an_error(spark):
     with pytest.raises(ValueError, match="max_dimensions"):
         Whitening.fit(embeddings(spark, [[1.0] * 9]), max_dimensions=8)
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_model_comes_back_to_the_last_bit(spark, tmp_path, count):
+    entries = np.random.default_rng(0).integers(2**52, 2**52 + 1000, (count, 4))
+    rows = frame(spark, "embedding array<bigint>", [(vector,) for vector in entries.tolist()])
+    model = Whitening.fit(rows, max_components=3)
+    model.save(spark, tmp_path / "model")
+    loaded = Whitening.load(spark, tmp_path / "model")
+    np.testing.assert_equal(vars(loaded), vars(model))
+    assert loaded.identity_error(rows) < 1e-9
