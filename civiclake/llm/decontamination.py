@@ -62,22 +62,37 @@ def _passes(widths: Iterable[int]) -> list[list[int]]:
     return [*passes, [greatest]]
 
 
-def _winnow(words: Column, width: Column) -> Column:
-    """The distinct marks that the windows keep: a k-gram's hash, with its place in the low bits.
+def _marks(words: Column, width: Column) -> Column:
+    """The hash of each k-gram, with its place in the low bits. There must be `width` words or more.
 
-    There must be at least `width` words. Of equal hashes the leftmost is kept.
+    All hashes grow by a word at a time, as a slice for each would be slow in an interpreted lambda.
     """
     k = _gram_words(width)
+    count = F.size(words) - k + 1
 
-    def mark(place: Column) -> Column:
-        return F.shiftleft(F.xxhash64(width, F.slice(words, place, k)), _PLACE_BITS) + place
+    def grown(hashes: Column, step: Column) -> Column:
+        return F.zip_with(hashes, F.slice(words, step, count), lambda a, b: F.xxhash64(a, b))
 
-    def least_per_window(marks: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-        return F.transform(starts, lambda start: F.array_min(F.slice(marks, start, width - k + 1)))
+    hashes = F.aggregate(F.sequence(F.lit(1), k), F.array_repeat(F.xxhash64(width), count), grown)
+    return F.transform(hashes, lambda gram, at: F.shiftleft(gram, _PLACE_BITS) + at + 1)
 
-    marks = F.transform(F.sequence(F.lit(1), F.size(words) - k + 1), mark)
-    return F.array_distinct(bind(marks, least_per_window))
+
+def _kept_mark(marks: Column, start: Column, width: Column) -> Column:
+    """The least of the marks in the window that begins at `start`; of equal hashes the leftmost."""
+    return F.array_min(F.slice(marks, start, width - _gram_words(width) + 1))
+
+
+def _winnow(blocks: DataFrame) -> DataFrame:
+    """One row for each distinct `mark` that the windows of `width` `words` keep."""
+    words, width, marks, start = map(F.col, ("words", "width", "marks", "start"))
+    previous = _kept_mark(marks, F.greatest(start - 1, F.lit(1)), width)
+    return (
+        blocks.where(F.size(words) >= width)
+        .withColumn("marks", _marks(words, width))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words) - width + 1)))
+        .withColumn("mark", _kept_mark(marks, start, width))
+        .where((start == 1) | (F.col("mark") != previous))
+    )
 
 
 def _fingerprint(mark: Column) -> Column:
@@ -151,7 +166,7 @@ class BenchmarkIndex:
         passes = _passes(split.agg(F.collect_set(F.size(words))).first()[0] or [window_words])
         narrowest = F.lit([widths[0] for widths in passes])
         width = F.array_max(F.filter(narrowest, lambda width: width <= F.size(words)))
-        first_mark = _winnow(words, F.col("width"))[0]
+        first_mark = _kept_mark(_marks(words, F.col("width")), F.lit(1), F.col("width"))
         fingerprints = split.withColumn("width", width).select(_fingerprint(first_mark))
         return cls(windows, stage(fingerprints.distinct()), passes)
 
@@ -259,21 +274,18 @@ class BenchmarkIndex:
         words, width, mark = F.col("words"), F.col("width"), F.col("mark")
         place = mark.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
         first = F.greatest(place + _gram_words(width) - width, F.lit(1))
-        winnowed = (
-            docs.select(_document(), F.inline(bind(_words(F.col("text")), blocks_of)))
+        blocks = (
+            docs.select(_document(), "text")
+            .select("document", F.inline(bind(_words(F.col("text")), blocks_of)))
             .withColumn("widths", F.explode(F.lit(self.passes)))
             .withColumn("width", F.array_min("widths"))
-            .where(F.size(words) >= width)
-            .withColumn("marks", _winnow(words, width))
-            # An inner explode would make Spark winnow a second time, to filter out empty arrays.
-            .withColumn("mark", F.explode_outer("marks"))
-            .select(
-                "document",
-                "widths",
-                _fingerprint(mark),
-                (F.col("at") + first - 1).alias("offset"),
-                F.slice(words, first, place + F.array_max("widths") - first).alias("context"),
-            )
+        )
+        winnowed = _winnow(blocks).select(
+            "document",
+            "widths",
+            _fingerprint(mark),
+            (F.col("at") + first - 1).alias("offset"),
+            F.slice(words, first, place + F.array_max("widths") - first).alias("context"),
         )
         if self.fingerprints.count() <= max_broadcast_fingerprints:
             return winnowed.join(F.broadcast(self.fingerprints), "fingerprint", "left_semi")
