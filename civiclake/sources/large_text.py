@@ -43,6 +43,11 @@ def _or_fail(value: Column) -> Column:
     return F.coalesce(value, F.raise_error(where))
 
 
+def _partition_columns(spark: SparkSession, path: str, file_format: str) -> StructType:
+    """The columns that Spark finds in the names of a table's folders. No file is opened."""
+    return spark.read.load(path, file_format, "_unused string").schema[1:]
+
+
 def _partition_value(folder_name: Column) -> Column:
     """The text that a folder named `column=value` stands for."""
     written = F.regexp_extract(folder_name, "(?s)=(.*)", 1)
@@ -69,10 +74,16 @@ def read_in_pieces(
     folder = Folder(spark, path, _HIDDEN_FROM_SPARK)
     # The names of a table are escaped by Spark's rules, not by those for deliveries.
     entries = storage.checkpoint(folder.listing.withColumn("path", F.substr("name", F.lit(2))))
-    partitions = spark.read.load(path, file_format, "_unused string").schema[1:]
     steps = F.split("path", "/")
-    is_plain = has_extension(file_format) & (F.size(steps) == len(partitions) + 1)
-    if not entries.agg(F.bool_and(is_plain) & (F.max("size") > jvm.split_bytes(spark))).first()[0]:
+    levels = F.size(steps) - 1
+    is_plain = F.bool_and(has_extension(file_format)) & (F.min(levels) == F.max(levels))
+    needs_cutting, nesting = entries.agg(
+        is_plain & (F.max("size") > jvm.split_bytes(spark)), F.max(levels)
+    ).first()
+    if not needs_cutting:
+        return read_whole()
+    partitions = _partition_columns(spark, path, file_format) if nesting else StructType()
+    if len(partitions) != nesting:
         return read_whole()
     text = csv.without_byte_order_mark(_or_fail(F.col("content")).cast("string"))
     stated = partitions if infer_types else read_whole().schema
