@@ -1,22 +1,31 @@
 """A body's type, learned from its name by naive Bayes.
 
-The model is a table of counts by word and type, and scoring is a join with it. So every type and
-every word is kept, however many there are and however rare they become as the registry grows.
+The model is a table of counts by word and type. So every type and every word is kept, however many
+there are and however rare they become as the registry grows. The commonest words are broadcast, as
+far as they fit a fixed size, and all others reach their names by a join. Types are then compared
+in the task that holds the name, so pairs of names and types are neither shuffled nor stored.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.expressions import named
 from civiclake.functions.numbers import safe_share
 from civiclake.operators.common.learning import holdout_split, words
+from civiclake.operators.common.ranking import with_positions
 from civiclake.operators.common.skew import look_up
-from civiclake.storage import checkpoint
+from civiclake.operators.registry.type_scores import WordCounts
+from civiclake.storage import checkpoint, release, stage
+
+MAX_BROADCAST_BYTES = 16 << 20
 
 _NAME, _TYPE = "authority_name_standardized", "authority_type"
+_USE_BYTES = 24
 
 
 def _commonest_type(rows: DataFrame) -> Column:
@@ -24,106 +33,88 @@ def _commonest_type(rows: DataFrame) -> Column:
     return counts.orderBy(F.desc("count"), _TYPE).limit(1).select(_TYPE).scalar()
 
 
+def _distinct_words() -> Column:
+    return F.sort_array(F.array_distinct(words(_NAME)))
+
+
 def _each_word() -> Column:
-    return F.explode(F.array_distinct(words(_NAME))).alias("word")
+    return F.explode(_distinct_words()).alias("word")
 
 
 @dataclass(frozen=True)
 class _Model:
-    """The `count` of each word and type in `pairs`, each with its `type_rows`."""
+    """The `types`, with their `position` by size and name, and each word's `uses` in them."""
 
-    pairs: DataFrame
+    types: DataFrame
+    vocabulary: DataFrame
     train_rows: int
     largest_type_rows: int
 
     @classmethod
     def fit(cls, train: DataFrame) -> "_Model":
-        types = checkpoint(train.groupBy(_TYPE).agg(F.count("*").alias("type_rows")))
+        sizes = train.groupBy(_TYPE).agg(F.count("*").alias("type_rows"))
+        types = checkpoint(with_positions(sizes.orderBy("type_rows", _TYPE)))
         pairs = train.select(_TYPE, _each_word()).groupBy(_TYPE, "word").count()
-        totals = types.agg(F.sum("type_rows"), F.max("type_rows")).fillna(1).first()
-        return cls(checkpoint(look_up(pairs, types, [_TYPE], ["word"])), *totals)
-
-    def _smoothing(self, word_rows: Column, type_rows: Column) -> Column:
-        """The count that chance would give a word in a type, but below one.
-
-        A fixed count would swamp a small type and let a large one claim that type's own words.
-        """
-        expected = word_rows * (type_rows / self.train_rows)
-        return expected / (1 + expected)
-
-    def known_words(self, names: DataFrame) -> DataFrame:
-        """Each name's `known` words, with their rows, number of types and best share."""
-        share = (F.col("count") + 1) / F.col("type_rows")
-        facts = {"word_rows": F.sum("count"), "types": F.count("*"), "best": F.max(share)}
-        by_word = checkpoint(self.pairs.groupBy("word").agg(*named(facts)))
-        return (
-            look_up(names.select(_NAME, _each_word()), by_word, ["word"], [_NAME], "inner")
-            .groupBy(_NAME)
-            .agg(F.sort_array(F.collect_list(F.struct("word", *facts))).alias("known"))
-        )
-
-    def candidates(self, phrases: DataFrame, max_types: int) -> DataFrame:
-        """The `score` of each type that a phrase's words of at most `max_types` types occur in."""
-        type_rows, narrow = F.col("type_rows"), F.col("types") <= max_types
-        gain = F.log1p(F.col("count") / self._smoothing(F.col("word_rows"), type_rows))
-        keys = ["known", _TYPE, "type_rows"]
-        asked = phrases.select("known", F.inline("known")).where(narrow)
-        uses = (
-            self.pairs.join(asked.select("word").distinct(), "word")
+        uses = F.sort_array(F.collect_list(F.struct("position", "type_rows", "count")))
+        vocabulary = (
+            look_up(pairs, types, [_TYPE], ["word"])
             .groupBy("word")
-            .agg(F.collect_list(F.struct(_TYPE, "type_rows", "count")).alias("uses"))
+            .agg(F.sum("count").alias("word_rows"), uses.alias("uses"))
         )
+        totals = types.agg(F.sum("type_rows"), F.max("type_rows")).fillna(1).first()
+        return cls(types, stage(vocabulary), *totals)
+
+    def _is_common(self) -> Column:
+        """Whether a word is among the commonest, which together fit `MAX_BROADCAST_BYTES`."""
+        level = F.floor(F.log2("word_rows"))
+        size = F.sum(F.octet_length("word") + F.size("uses").cast("bigint") * _USE_BYTES)
+        room = MAX_BROADCAST_BYTES
+        for found, needed in sorted(self.vocabulary.groupBy(level).agg(size).collect())[::-1]:
+            if (room := room - needed) < 0:
+                return level > found
+        return F.lit(True)
+
+    def candidates(self, names: DataFrame, max_types: int) -> DataFrame:
+        """Each name that has a known word, with the `position` of its likeliest type."""
+        is_common, totals = self._is_common(), (self.train_rows, self.largest_type_rows)
+        common = self.vocabulary.where(is_common).select("word", "uses")
+        rare = self.vocabulary.where(~is_common).select("word", "uses")
+        asked = names.select("name_id", _each_word()).join(F.broadcast(common), "word", "left_anti")
         found = (
-            look_up(asked, checkpoint(uses), ["word"], ["known"], "inner")
-            .select("known", "word_rows", F.inline("uses"))
-            .groupBy(*keys)
-            .agg(F.sum(gain).alias("gain"))
+            look_up(asked, rare, ["word"], ["name_id"], "inner")
+            .groupBy("name_id")
+            .agg(F.collect_list(F.struct("word", "uses")).alias("rare"))
+        )
+        shared = names.sparkSession.sparkContext.broadcast(common.toArrow())
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch["words"].flatten()
+                joined = pa.table(pa.RecordBatch.from_struct_array(batch["rare"].flatten()))
+                in_use = shared.value.filter(pc.is_in(shared.value["word"], texts))
+                known = pa.concat_tables([in_use.cast(joined.schema), joined])
+                numbers = pc.index_in(texts, known["word"]).fill_null(-1).to_numpy().astype(int)
+                owners = np.repeat(np.arange(len(batch)), batch["words"].value_lengths())
+                counts = WordCounts(known["uses"].combine_chunks(), *totals)
+                best = counts.likeliest(owners[numbers >= 0], numbers[numbers >= 0], max_types)
+                rows = np.flatnonzero(best)
+                yield pa.record_batch({_NAME: batch[_NAME].take(rows), "position": best[rows]})
+
+        return (
+            names.join(found.hint("merge"), "name_id", "left")
+            .select(_NAME, _distinct_words().alias("words"), "rare")
+            .mapInArrow(choose, f"{_NAME} string, position bigint")
         )
-        wide = F.filter("known", lambda word: word.types > max_types)
-        if not phrases.where(F.size(wide) > 0).isEmpty():
-            others = checkpoint(found).select("*", F.inline_outer(wide))
-            counted = look_up(others, self.pairs.drop("type_rows"), ["word", _TYPE], ["known"])
-            total = F.first("gain") + F.zeroifnull(F.sum(gain))
-            found = counted.groupBy(*keys).agg(total.alias("gain"))
-
-        def add_unseen(total: Column, word: Column) -> Column:
-            return total + F.log(self._smoothing(word.word_rows, type_rows) / type_rows)
-
-        score = F.aggregate("known", F.log(type_rows), add_unseen) + F.col("gain")
-        return found.select(*keys, F.round(score, 9).alias("score"))
-
-    def ceiling(self, max_types: int) -> Column:
-        """A bound on the score of any type that is no candidate; null if there is no such type.
-
-        Such a type lacks all narrow words. Each costs it at least that word's overall rarity, and
-        the commonest of them also caps the weight that it can have from its size.
-        """
-        narrow = F.filter("known", lambda word: word.types <= max_types).word_rows
-        wide = F.filter("known", lambda word: word.types > max_types).best
-        largest = float(self.largest_type_rows)
-        weight = largest / (1 + F.array_max(narrow) * largest / self.train_rows)
-        factors = F.concat(F.transform(narrow, lambda rows: rows / self.train_rows), wide)
-        bound = F.aggregate(factors, F.log(weight), lambda total, factor: total + F.log(factor))
-        return F.when(F.size(wide) > 0, bound)
 
 
 def _likeliest_types(names: DataFrame, model: _Model, max_types: int) -> DataFrame:
-    """The `predicted_type` of each name, among the types that share a word with it.
-
-    A word like "DI" would pair every name with every type. So candidates come from a name's narrow
-    words, and wider ones are consulted only while some other type could still win.
-    """
-    named_phrases = checkpoint(model.known_words(names))
-    waiting, answers = named_phrases.select("known").distinct(), []
-    while not answers or not waiting.isEmpty():
-        best = F.max(F.struct("score", "type_rows", _TYPE)).alias("best")
-        is_settled = ~(F.col("best.score") <= model.ceiling(max_types) + 1e-8).eqNullSafe(True)
-        winners = model.candidates(waiting, max_types).groupBy("known").agg(best).where(is_settled)
-        answers.append(checkpoint(winners.selectExpr("known", f"best.{_TYPE} AS predicted_type")))
-        waiting = checkpoint(waiting.join(answers[-1], "known", "left_anti"))
-        max_types *= 8
-    answered = look_up(named_phrases, reduce(DataFrame.union, answers), ["known"], [_NAME])
-    return answered.drop("known")
+    """The `predicted_type` of each name, among the types that share a word with it."""
+    # A number stands in for the name, which would otherwise travel once for each of its words.
+    numbered = stage(names.withColumn("name_id", F.monotonically_increasing_id()))
+    winners = stage(model.candidates(numbered, max_types))
+    release(numbered)
+    types = model.types.select("position", F.col(_TYPE).alias("predicted_type"))
+    return look_up(winners, types, ["position"], [_NAME]).drop("position")
 
 
 def predict_types(authorities: DataFrame, narrow_types: int = 32) -> DataFrame:
@@ -132,10 +123,10 @@ def predict_types(authorities: DataFrame, narrow_types: int = 32) -> DataFrame:
     Words of up to `narrow_types` types are consulted first, which changes only the work.
     """
     split = holdout_split(_TYPE, "authority_id").alias("split")
-    rows = checkpoint(authorities.where(F.col(_NAME) != "").select("entry_id", split, _TYPE, _NAME))
-    train = rows.where("split = 'train'")
-    names = rows.select(_NAME).distinct()
-    proposals = checkpoint(_likeliest_types(names, _Model.fit(train), narrow_types))
+    rows = stage(authorities.where(F.col(_NAME) != "").select("entry_id", split, _TYPE, _NAME))
+    model = _Model.fit(rows.where("split = 'train'"))
+    proposals = _likeliest_types(rows.select(_NAME).distinct(), model, narrow_types)
+    release(model.vocabulary)
     predicted = F.coalesce("predicted_type", _commonest_type(rows)).alias("predicted_type")
     answered = look_up(rows, proposals, [_NAME], ["entry_id"])
     return answered.select("entry_id", "split", _TYPE, predicted)

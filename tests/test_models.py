@@ -1,14 +1,19 @@
 """The learned models, measured on held-out rows and tried on degenerate input."""
 
 import itertools
+import math
+import random
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake import storage
 from civiclake.operators.legal import scoring
-from civiclake.operators.registry import type_model
+from civiclake.operators.registry import type_model, type_scores
 from civiclake.plans import legal, registry
 from civiclake.sources.tables import read_table
 from tests.support import frame, read_input, tuples
@@ -72,6 +77,66 @@ def test_consulting_narrow_words_first_changes_no_answer(spark, tiny_dir):
     assert pruned == whole
 
 
+def random_bodies(count: int, kinds: int, length: int) -> list[tuple]:
+    """Training rows with made-up names, whose words occur in many types."""
+    chance = random.Random(0)
+    vocabulary = ["".join(letters) for letters in itertools.product("ABCDEFG", repeat=3)]
+    names = (" ".join(chance.sample(vocabulary, length)) for _ in range(count))
+    return [(at, "f", name, f"kind {chance.randrange(kinds)}") for at, name in enumerate(names)]
+
+
+def test_scratch_space_follows_the_names_and_not_their_possible_types(spark, monkeypatch):
+    stored, owning = [], storage._owning
+
+    def measured(saved, folder):
+        stored.append(storage.usage(spark, folder)[1])
+        return owning(saved, folder)
+
+    monkeypatch.setattr(storage, "_owning", measured)
+    rows = random_bodies(600, kinds=40, length=60)
+    assert type_model.predict_types(frame(spark, AUTHORITIES, rows)).count() == len(rows)
+    assert sum(stored) < 6 * sum(len(name) for _, _, name, _ in rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 20_000, 1 << 20])
+def test_broadcast_and_joined_words_give_the_answers_of_plain_naive_bayes(
+    spark, monkeypatch, broadcast_bytes
+):
+    rows = random_bodies(400, kinds=12, length=4)
+    sizes = Counter(kind for *_, kind in rows)
+    counts = Counter((word, kind) for *_, name, kind in rows for word in name.split())
+    word_rows = Counter(word for *_, name, _ in rows for word in name.split())
+
+    def rank(name: str, kind: str) -> tuple:
+        score = math.log(sizes[kind])
+        for word in name.split():
+            expected = word_rows[word] * sizes[kind] / len(rows)
+            score += math.log((counts[word, kind] + expected / (1 + expected)) / sizes[kind])
+        return any(counts[word, kind] for word in name.split()), round(score, 9), sizes[kind], kind
+
+    monkeypatch.setattr(type_model, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    predictions = type_model.predict_types(frame(spark, AUTHORITIES, rows), narrow_types=2)
+    expected = {at: max(rank(name, kind) for kind in sizes)[-1] for at, _, name, _ in rows}
+    assert dict(tuples(predictions, "entry_id", "predicted_type")) == expected
+
+
+def test_a_task_scores_few_of_very_many_types_and_in_bounded_blocks(monkeypatch):
+    cells, scores, kinds = [], type_scores.WordCounts.scores, 10_000
+
+    def counted(self, words, starts, types):
+        cells.append(len(words) * types.shape[1])
+        return scores(self, words, starts, types)
+
+    monkeypatch.setattr(type_scores.WordCounts, "scores", counted)
+    uses = [{"position": at + 1, "type_rows": 1, "count": 1} for at in range(kinds)]
+    of_type = pa.list_(pa.struct([(field, pa.int64()) for field in uses[0]]))
+    counts = type_scores.WordCounts(pa.array([uses, *([use] for use in uses)], of_type), kinds, 1)
+    own_words = np.arange(1, kinds + 1)
+    words = np.column_stack([np.zeros_like(own_words), own_words]).ravel()
+    assert (counts.likeliest(np.arange(kinds).repeat(2), words, 32) == own_words).all()
+    assert max(cells) <= type_scores.MAX_CELLS and sum(cells) < len(words) * kinds / 10
+
+
 def test_a_rare_type_is_not_forgotten_in_a_large_registry(spark):
     rare = F.col("id") < 30
     place = F.translate((F.col("id") % 20_000).cast("string"), "0123456789", "ABCDEFGHIJ")
