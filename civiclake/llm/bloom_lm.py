@@ -6,16 +6,22 @@ that. A lookup probes level after level until the filter says no, so it can over
 never understate it. No n-gram is pruned, and the filter is sized to what it has to hold.
 
 The filter is built in shards, one per bucket of n-grams. If it fits the broadcast limit, scoring
-needs no shuffle. Otherwise the slabs send their probes to the shards, with the same result.
+needs no shuffle: each executor gets it as one file, which all its Python workers map into memory
+instead of loading a copy each. Otherwise the slabs send their probes to the shards, with the same
+result.
 """
 
+import hashlib
 import itertools
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -97,6 +103,13 @@ class LogFrequencyFilter:
                     marks[64 * places + bits.take(patterns)] = True
         return cls(np.packbits(marks, bitorder="little").view("<u8"), np.array([0, size]))
 
+    @classmethod
+    def mapped(cls, name: str, offsets: np.ndarray):
+        """The filter in a file that was added to the session. An empty file cannot be mapped."""
+        if not offsets[-1]:
+            return cls(np.zeros(0, "<u8"), offsets)
+        return cls(np.asarray(np.memmap(SparkFiles.get(name), "<u8", "r")), offsets)
+
     def levels(
         self, keys: np.ndarray, shards: np.ndarray, ceilings: np.ndarray | int = _NO_CEILING
     ) -> np.ndarray:
@@ -130,12 +143,16 @@ class _CachedLevels:
     def __init__(self, load: Callable[[], LogFrequencyFilter]):
         self._load = load
 
+    @cached_property
+    def _whole(self) -> LogFrequencyFilter:
+        return self._load()
+
     @cached_property
     def _slots(self) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(1 << _CACHE_BITS, np.uint64), np.zeros(1 << _CACHE_BITS, np.uint8)
 
     def __call__(self, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-        whole, (known_keys, known_levels) = self._load(), self._slots
+        whole, (known_keys, known_levels) = self._whole, self._slots
         slots = (keys >> (64 - _CACHE_BITS)).view(np.int64)
         levels, new = known_levels.take(slots), np.flatnonzero(known_keys.take(slots) != keys)
         shards = exchange.bucket_of(keys[new], len(whole.offsets) - 1)
@@ -239,16 +256,28 @@ class BloomLanguageModel:
             return self._score_by_broadcast(docs)
         return self._score_by_shuffle(docs)
 
-    def _score_by_broadcast(self, docs: DataFrame) -> DataFrame:
-        smoothing, shard_count = self.smoothing, self.shard_count
-        sizes = np.zeros(shard_count, np.int64)
+    @cached_property
+    def _sent_filter(self) -> Callable[[], LogFrequencyFilter]:
+        """Send the whole filter to the executors as a file, and return what opens it in a task.
+
+        Spark keeps the file until the session ends. Named by its content, it is sent only once.
+        """
+        sizes = np.zeros(self.shard_count, np.int64)
         for bucket, size in self.shards.select("bucket", F.octet_length("bits")).collect():
             sizes[bucket] = size
-        bits, offsets = np.empty(self.filter_bytes, np.uint8), arrays.offsets_of(sizes)
-        for bucket, content in self.shards.toLocalIterator():
-            bits[offsets[bucket] : offsets[bucket + 1]] = np.frombuffer(content, np.uint8)
-        shared = docs.sparkSession.sparkContext.broadcast((bits.view(np.uint64), offsets // 8))
-        levels_of = _CachedLevels(lambda: LogFrequencyFilter(*shared.value))
+        offsets = arrays.offsets_of(sizes)
+        draft = Path(SparkFiles.getRootDirectory(), f"filter-{uuid.uuid4().hex}")
+        with draft.open("x+b") as file:
+            for bucket, content in self.shards.toLocalIterator():
+                file.seek(offsets[bucket])
+                file.write(content)
+            file.seek(0)
+            name = f"filter-{hashlib.file_digest(file, 'sha256').hexdigest()}"
+        self.shards.sparkSession.sparkContext.addFile(str(draft.replace(draft.with_name(name))))
+        return partial(LogFrequencyFilter.mapped, name, offsets // 8)
+
+    def _score_by_broadcast(self, docs: DataFrame) -> DataFrame:
+        smoothing, levels_of = self.smoothing, _CachedLevels(self._sent_filter)
 
         def compute(texts: pa.Array) -> dict:
             return {"score": smoothing.log_probabilities(Tokens(texts), levels_of)}

@@ -106,7 +106,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = BloomLanguageModel.train(docs.where("NOT held_out"))
     # With the text's hash, and as a struct, even null and repeated ids find their own score.
     document = F.struct("doc_id", F.xxhash64("text")).alias("document")
-    baseline = with_unigram_baseline(docs, "held_out").select("*", document)
+    # Settled first, the baseline's shuffles are gone before the filter is copied to the executors.
+    baseline = settle(with_unigram_baseline(docs, "held_out").select("*", document).drop("text"))
     scores = model.score(docs).groupBy(document).agg(F.max("score").alias("score"))
     return baseline.join(settle(scores), "document").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"

@@ -1,11 +1,14 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake.llm import bloom_lm
 from civiclake.llm.bloom_lm import BloomLanguageModel, LogFrequencyFilter, with_unigram_baseline
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, words
@@ -65,6 +68,24 @@ def test_both_ways_of_scoring_match_a_dictionary_even_among_odd_rows(spark, orde
         corpora.assert_other_columns_kept(scored, "score")
 
 
+def test_scoring_holds_no_private_copy_of_the_filter(spark, monkeypatch):
+    shard_count, shard_bytes = 256, 1 << 18
+    bits = F.repeat(F.lit("\0"), shard_bytes).cast("binary").alias("bits")
+    shards = spark.range(shard_count, numPartitions=32).select(F.col("id").alias("bucket"), bits)
+    smoothing = bloom_lm.Smoothing(order=1, prior_weight=1.0, tokens=8.0, distinct_tokens=1)
+    model = BloomLanguageModel(shards, shard_count, shard_count * shard_bytes, smoothing)
+    # The work of a task is done in this process, where its allocations can be traced.
+    monkeypatch.setattr(bloom_lm, "extend", lambda _, __, compute, ___: compute(pa.array(["a b"])))
+    docs = documents(spark, [])
+    tracemalloc.start()
+    try:
+        scored, peak = model.score(docs), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored["score"] == pytest.approx([-3])
+    assert peak < model.filter_bytes / 2
+
+
 def zipf_texts(count: int) -> list[str]:
     chance, weights = random.Random(0), [1 / rank for rank in range(1, 2001)]
     return [" ".join(map(str, chance.choices(range(2000), weights, k=200))) for _ in range(count)]
