@@ -4,6 +4,7 @@ import hashlib
 import os
 import uuid
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,20 @@ def test_chunks_join_up_to_their_files(spark, tmp_path):
     assert chunks.agg(F.max(F.length("content"))).first()[0] == 10
     opened = open_files(chunks.toArrow().to_batches(3))
     assert {path: file.read(13) + file.read() for path, file in opened} == files
+
+
+def test_restoring_an_archive_starts_no_process_per_file_or_folder(spark, tmp_path):
+    def page_faults_of_child_processes() -> int:
+        status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/stat").read_text()
+        return int(status.rpartition(")")[2].split()[8])
+
+    files = [(f"{at % 200}/{at}.csv", b"a,b") for at in range(400)]
+    archive = frame(spark, "path string, content binary", files)
+    before = page_faults_of_child_processes()
+    unpack_files(archive, str(tmp_path))
+    # Even the smallest process causes dozens of page faults.
+    assert page_faults_of_child_processes() - before < 10 * len(files)
+    stored = [tmp_path / path for path, _ in files]
+    assert {path.read_bytes() for path in stored} == {b"a,b"}
+    assert {path.stat().st_mode & 0o777 for path in stored} == {0o644}
+    assert {path.parent.stat().st_mode & 0o777 for path in stored} == {0o755}
