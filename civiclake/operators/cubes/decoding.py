@@ -61,10 +61,10 @@ def full_grid(documents: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_cells(cubes: DataFrame, **per_cube: Column) -> DataFrame:
+def _numeric_cells(cubes: DataFrame, tasks: int | None = None, **per_cube: Column) -> DataFrame:
     """The cells that hold a number, each with the `per_cube` columns of its document."""
     cubes = with_costly_columns(cubes, **per_cube)
-    return jsonstat.expand_cells(jsonstat.stored_blocks(jsonstat.with_stored_cells(cubes)))
+    return jsonstat.expand_cells(jsonstat.stored_blocks(jsonstat.with_stored_cells(cubes), tasks))
 
 
 def _plain_name(axis: Column) -> Column:
@@ -101,12 +101,14 @@ def observations(
     peers_along: str | None = None,
     name_of: Callable[[Column], Column] = _plain_name,
     where: Mapping[str, jsonstat.CodeTest] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per numeric cell, with a code and a label column for each of `dimensions`.
 
     Dimensions are found by their plain name; the last one counts if a document repeats a name.
     With `peers_along`, cells of a document that differ only in that dimension share a `peer_group`.
     `where` holds a test for the codes of some dimensions; cells that fail one are never expanded.
+    The cells are expanded by so many `tasks`, by default as many as in any shuffle of the session.
     """
 
     def axis_named(name: Column) -> Column:
@@ -117,6 +119,7 @@ def observations(
         cubes = jsonstat.sliced(cubes, [(axis_named(F.lit(name)), where[name]) for name in where])
     cells = _numeric_cells(
         cubes,
+        tasks,
         dimension_names=F.col("axes.name"),
         chosen=F.transform(
             F.lit(list(dimensions)).cast("array<string>"), lambda name: axis_named(name).number

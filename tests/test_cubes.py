@@ -4,11 +4,14 @@ import itertools
 import json
 import random
 
+import pyarrow.parquet as parquet
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake.operators.common import ranking
 from civiclake.operators.cubes import decoding, releases, series
 from civiclake.plans import cubes as jobs
+from civiclake.sources import jsonstat
 from civiclake.sources.lake import CUBE_OBSERVATIONS, Lake
 from tests.support import assert_same_rows, frame, in_order, shuffled_bytes, tuples, write_inputs
 
@@ -180,6 +183,32 @@ def test_dimensions_are_found_by_plain_name_and_the_last_counts(spark, tmp_path)
     assert tuples(jobs.cube_long_table(spark, data_dir), "eta", "eta_label") == [("Y1", "Y1")]
 
 
+def test_more_cells_are_expanded_and_sorted_by_more_tasks(spark, tmp_path, monkeypatch, settings):
+    expanded_by, publish = [], Lake.publish
+
+    def watched(lake, dataset, rows):
+        if dataset == CUBE_OBSERVATIONS:
+            expanded_by.append(rows.rdd.getNumPartitions())
+        return publish(lake, dataset, rows)
+
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(Lake, "publish", watched)
+    monkeypatch.setattr(jsonstat, "TASK_CELLS", 500)
+    monkeypatch.setattr(ranking, "SORT_TASK_BYTES", 200_000)
+    places = [f"P{at:02}" for at in range(100)]
+    payloads = [cube({"geo": places[::-1]}, list(range(100)))] * 40
+    data_dir = write_inputs(tmp_path, cube_documents=stored(cube({"x": ["y"]}, [1]), *payloads))
+    jobs.clean_cube_observations(spark, data_dir, tmp_path / "out")
+
+    files = sorted((tmp_path / "out/clean/cube_observations.parquet").glob("part-*"))
+    parts = [parquet.read_table(file).to_pylist() for file in files]
+    assert expanded_by == [9] and max(map(len, parts)) < 1000
+    assert [(row["geo"], row["document_id"]) for part in parts for row in part] == [
+        *itertools.product(places, range(1, 41)),
+        (None, 0),
+    ]
+
+
 def test_every_dimension_gets_its_own_columns_whatever_its_name(spark):
     names = ["STATUS", "value", "φύλο", "φύλο 1", "έτος 1", "geo", "geo_label", "..."]
     table = documents(spark, cube({name: [f"of {name}"] for name in names}, [1], status=["p"]))
