@@ -33,6 +33,12 @@ def write_files(folder, files: dict[str, bytes]) -> None:
         (folder / name).write_bytes(content)
 
 
+def page_faults_of_children(spark) -> int:
+    """A count that grows by dozens with each process that the session's JVM starts."""
+    status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/stat").read_text()
+    return int(status.rpartition(")")[2].split()[8])
+
+
 def test_every_file_of_a_mounted_folder_is_accounted_for(spark, tmp_path, mounted):
     files = {
         "_b.json": b'[{"act_id": "x"}]',
@@ -127,3 +133,74 @@ def test_restoring_an_archive_starts_no_process_per_file_or_folder(spark, tmp_pa
     assert {path.read_bytes() for path in stored} == {b"a,b"}
     assert {path.stat().st_mode & 0o777 for path in stored} == {0o644}
     assert {path.parent.stat().st_mode & 0o777 for path in stored} == {0o755}
+
+
+def test_restoring_to_a_mounted_folder_starts_no_process_and_adds_no_file(spark, tmp_path, mounted):
+    files = {f"{at % 200}/{at}.csv": b"a,b" for at in range(400)}
+    archive = frame(spark, "path string, content binary", list(files.items()))
+    before = page_faults_of_children(spark)
+    unpack_files(archive, f"{mounted}/zone")
+    assert page_faults_of_children(spark) - before < 10 * len(files)
+    zone = tmp_path / "zone"
+    stored = [path for path in zone.rglob("*") if path.is_file()]
+    assert {str(path.relative_to(zone)): path.read_bytes() for path in stored} == files
+    assert {path.stat().st_mode & 0o777 for path in stored} == {0o644}
+    assert {path.parent.stat().st_mode & 0o777 for path in stored} == {0o755}
+
+
+def test_a_replaced_file_is_not_refused_for_its_earlier_checksum(spark, tmp_path, mounted):
+    write_files(tmp_path, {"a.csv": b"old", ".a.csv.crc": b"crc\0\0\0\2\0" + bytes(4)})
+    unpack_files(frame(spark, "path string, content binary", [("a.csv", b"newer")]), mounted)
+    assert tuples(scan_files(spark, mounted), "path", "content") == [("a.csv", b"newer")]
+
+
+def test_a_file_never_takes_the_place_of_a_link_to_a_folder(spark, tmp_path):
+    write_files(tmp_path, {"elsewhere/a": b"1", "zone/b": b"2"})
+    (tmp_path / "zone/link").symlink_to(tmp_path / "elsewhere")
+    archive = frame(spark, "path string, content binary", [("link", b"3")])
+    restored = scan_files(spark, unpack_files(archive, str(tmp_path / "zone")))
+    assert tuples(restored, "path", "content") == [("b", b"2"), ("link", b"3"), ("link/a", b"1")]
+
+
+def test_a_mount_inside_a_mounted_folder_gets_its_own_files(spark, tmp_path):
+    table = f"t{uuid.uuid4().hex}"
+    links = {
+        f"fs.viewfs.mounttable.{table}.link./data": tmp_path / "outer",
+        f"fs.viewfs.mounttable.{table}.link./data/sub": tmp_path / "inner",
+    }
+    for link, target in links.items():
+        target.mkdir()
+        spark.conf.set(link, target.as_uri())
+    archive = frame(spark, "path string, content binary", [("a", b"1"), ("sub/b", b"2")])
+    try:
+        unpack_files(archive, f"viewfs://{table}/data")
+    finally:
+        for link in links:
+            spark.conf.unset(link)
+    assert [(tmp_path / path).read_bytes() for path in ("outer/a", "inner/b")] == [b"1", b"2"]
+
+
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_all_tasks_share_the_listing_of_one_large_folder(spark, tmp_path, mounted, is_mounted):
+    tasks = spark.sparkContext.defaultParallelism
+    files = {f"large/{at}.csv": bytes(at % 7) for at in range(4000)}
+    files |= {f"large/sub{at}/deep/a.csv": b"1" for at in range(50)}
+    files |= {f"small{at}/a.csv": b"22" for at in range(tasks)}
+    write_files(tmp_path, files | {f"large/.{at}.partial": b"" for at in range(50)})
+    for at in range(50):
+        (tmp_path / f"large/broken{at}").symlink_to(tmp_path / "nowhere")
+    for path in files:
+        os.utime(tmp_path / path, (0, NOON.timestamp()))
+    listing = Folder(spark, mounted if is_mounted else tmp_path).listing
+    expected = sorted((path, len(content), NOON) for path, content in files.items())
+    assert sorted(tuples(listing, "path", "size", "modified_at")) == expected
+    per_task = listing.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 2 * len(files) / tasks
+
+
+def test_a_folder_that_is_gone_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (zone := tmp_path / "zone").mkdir()
+    folder = Folder(spark, zone)
+    zone.rmdir()
+    with pytest.raises(Exception, match="NoSuchFile|FileNotFound"):
+        folder.listing.collect()
